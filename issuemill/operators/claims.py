@@ -1,0 +1,92 @@
+"""First come, first served: which of a key's overlapping claims are granted.
+
+A claim is granted if it starts after the last granted one has ended. That is one sequential walk
+per key, which is all that a key of ordinary size needs. A hot key is cut into slices that are
+walked side by side, once it is known at which claim the walk enters each slice:
+
+1. Each claim points to the first claim that starts after its end.
+2. Within each slice these pointers are followed until they leave the slice.
+3. Pointer doubling marks the hops that lead on from the key's first claim, in a number of passes
+   that is logarithmic in the number of slices.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from issuemill.operators.keyed import lookup
+from issuemill.operators.running import IS_HOT, SLICE, accumulate, running_sum, slice_hot_keys
+from issuemill.sources.scratch import materialize
+
+
+def granted_claims(claims: DataFrame, key: str) -> DataFrame:
+    """The claims that are granted.
+
+    ``start`` and ``end`` are structs of one type whose fields are not null; a claim ends after it
+    starts, and no two claims of a key start together.
+    """
+    sliced = slice_hot_keys(materialize(claims), key, ["start"])
+    walkable = sliced.rows
+    if sliced.most_slices > 1:
+        hot = materialize(walkable.where(IS_HOT))
+        entries = F.broadcast(_slice_entries(hot, key, sliced.most_slices))
+        from_entry = hot.join(entries, [key, SLICE]).where(F.col("start") >= F.col("entry")).drop("entry")
+        walkable = walkable.where(~F.col(IS_HOT)).unionByName(from_entry)
+    in_order = walkable.repartition(key, SLICE).sortWithinPartitions(key, "start").select(claims.columns)
+    return in_order.mapInArrow(partial(_walk, key), in_order.schema)
+
+
+def _walk(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    holder = held_until = None
+    for batch in batches:
+        granted = np.zeros(batch.num_rows, dtype=bool)
+        starts, ends = (zip(*(field.to_pylist() for field in batch[name].flatten())) for name in ("start", "end"))
+        for index, (owner, start, end) in enumerate(zip(batch[key].to_pylist(), starts, ends)):
+            if held_until is None or owner != holder or start > held_until:
+                granted[index], holder, held_until = True, owner, end
+        yield batch.filter(granted)
+
+
+def _slice_entries(hot: DataFrame, key: str, most_slices: int) -> DataFrame:
+    """The start, as ``entry``, of the first granted claim of each slice that has one."""
+    links = _link_to_followers(hot, key)
+    exits = materialize(links.groupBy(key, "part").applyInArrow(_leave_slice, links.schema))
+    targets = exits.select(key, F.explode(F.array("follower", F.lit(1))).alias("number")).distinct()
+    hops = exits.join(targets, [key, "number"]).withColumn("reached", F.col("number") == 1)
+    for _ in range((most_slices - 1).bit_length()):
+        hops = materialize(hops)
+        # The walk enters a slice at most once, so there is at most one such row per slice.
+        arrivals = hops.where("reached").select(key, F.col("follower").alias("number"), F.lit(True).alias("arrived"))
+        onward = hops.select(key, F.col("number").alias("follower"), F.col("follower").alias("onward"))
+        doubled = lookup(hops.join(F.broadcast(arrivals), [key, "number"], "left"), onward, [key, "follower"])
+        hops = doubled.withColumns({"follower": F.col("onward"), "reached": F.coalesce("arrived", "reached")})
+        hops = hops.drop("arrived", "onward")
+    return hops.where("reached").select(key, F.col("part").alias(SLICE), F.col("start").alias("entry"))
+
+
+def _link_to_followers(hot: DataFrame, key: str) -> DataFrame:
+    """Each claim's ``number`` within its key, its slice as ``part``, and the number of its ``follower``."""
+    edges = F.array(*(F.struct(F.col(edge).alias("place"), F.lit(edge == "end").alias("is_end")) for edge in ("start", "end")))
+    marks = hot.select(key, F.col(SLICE).alias("part"), "start", F.inline(edges))
+    counted = accumulate(marks, key, ["place", "is_end", "start"], {"started": running_sum(~F.col("is_end"))})
+    return counted.groupBy(key, "part", "start").agg(
+        F.min("started").alias("number"), (F.max("started") + 1).alias("follower")
+    )
+
+
+def _leave_slice(links: pa.Table) -> pa.Table:
+    """Replace each claim's follower by the first one beyond this slice that the walk would come to."""
+    links = links.sort_by("number")
+    own = np.arange(links.num_rows)
+    step = links["follower"].to_numpy() - links["number"][0].as_py()
+    last_inside = np.where(step < links.num_rows, step, own)
+    for _ in range(links.num_rows.bit_length()):
+        last_inside = last_inside[last_inside]
+    column = links.schema.get_field_index("follower")
+    return links.set_column(column, links.schema.field(column), links["follower"].take(last_inside))

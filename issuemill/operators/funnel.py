@@ -1,0 +1,59 @@
+"""Accounting for the rows that a sequence of cleaning rules removes, and for missing values."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+FAILED_RULE = "failed_rule"
+
+
+def first_failed_rule(passes: Mapping[str, Column]) -> Column:
+    """The name of the first rule that a row does not pass; null if it passes all. Use it as a column of its own.
+
+    The one-element ``explode`` keeps a filter on the result from being pushed below the text
+    cleaning that the rules look at, which would then be done twice.
+    """
+    return F.explode(F.array(F.coalesce(*(F.when(~passed, name) for name, passed in passes.items()))))
+
+
+def funnel(screened: DataFrame, rules: Sequence[str], identity: Column, duplicate_stage: str) -> DataFrame:
+    """The rows removed and left at each stage: the input, each rule, and the removal of duplicates.
+
+    A row is charged to its ``FAILED_RULE``. Rows that fail none are duplicates if they share their
+    ``identity``, null included.
+    """
+    failed = F.col(FAILED_RULE)
+    kept = F.count_distinct(F.when(failed.isNull(), F.struct(identity)))
+    removed = {
+        "input": F.lit(0).cast("bigint"),
+        **{rule: F.count_if(failed == rule) for rule in rules},
+        duplicate_stage: F.count_if(failed.isNull()) - kept,
+    }
+    stages, left = [], F.count("*")
+    for number, (stage, rows) in enumerate(removed.items()):
+        left = left - rows
+        stages.append(
+            F.struct(
+                F.lit(number).alias("stage_no"),
+                F.lit(stage).alias("stage"),
+                rows.alias("rows_removed"),
+                left.alias("rows_left"),
+            )
+        )
+    return screened.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
+
+
+def null_profile(rows: DataFrame) -> DataFrame:
+    """One row per column, with the number of rows and of nulls in it, from a single pass."""
+    columns = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("total_rows"),
+            F.count_if(F.col(name).isNull()).alias("null_rows"),
+        )
+        for name in rows.columns
+    ]
+    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
