@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+import string
 from collections.abc import Iterable
 from functools import reduce
 
@@ -14,6 +15,9 @@ WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if char
 
 CODE_FENCE = "```"
 
+# Spelled out, because Java matches a list of characters several times faster than a union of ranges.
+_WORD_CHARACTERS = string.ascii_lowercase + string.digits + "_-"
+
 
 def or_empty(text: Column | str) -> Column:
     """The text, with null read as ''."""
@@ -41,7 +45,7 @@ def plain_words(text: Column | str) -> Column:
     """Lower-case ASCII words only: links are dropped and each fenced block becomes the word 'code'."""
     without_links = F.regexp_replace(F.lower(or_empty(text)), r"(?U)http[^\s\x1c-\x1f]+", " ")
     without_code = F.regexp_replace(without_links, f"(?s){CODE_FENCE}.*?{CODE_FENCE}", " code ")
-    return F.trim(F.regexp_replace(without_code, r"[^a-z0-9_-]+", " "))
+    return F.trim(F.regexp_replace(without_code, f"[^{_WORD_CHARACTERS}]+", " "))
 
 
 def code_block_count(text: Column | str, count_unclosed: bool = False) -> Column:

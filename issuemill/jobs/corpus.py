@@ -62,10 +62,12 @@ def top_up_corpus(pages: DataFrame, corpus_csv: str, stored: DataFrame | None =
     spark = pages.sparkSession
     has_csv = find_csv(spark, corpus_csv) is not None
     if has_csv:
-        corpus = read_corpus(spark, corpus_csv)
+        corpus = materialize(read_corpus(spark, corpus_csv).select("row_no", "url"))
+        # Stored urls are compared stripped, so one that was appended with padding would not be recognised.
+        added = top_up_rows(pages, corpus).join(corpus.select("url").distinct(), "url", "left_anti")
     else:
         corpus = empty_table(spark, "labeled_issues") if stored is None else stored
-    added = top_up_rows(pages, corpus)
+        added = top_up_rows(pages, corpus)
     summary = harvest.harvest_summary(added, corpus)
     leading = summary.orderBy(F.desc("level"), F.desc("added"), "difficulty_label", "repo_name").limit(REPORT_LINES)
     total, *lines = leading.collect()

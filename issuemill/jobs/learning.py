@@ -28,10 +28,7 @@ def report_unknown_labels(corpus: DataFrame) -> dict[str | None, int]:
 
 def save_vocabulary(documents: DataFrame, folder: str, rules: terms.VocabularyRules = terms.VocabularyRules()) -> Outcome:
     """Learn the vocabulary of training rows and save it as Parquet, for use on unseen text."""
-    vocabulary = terms.fit_vocabulary(materialize(documents), "row_no", rules)
-    with folders.new_version(documents.sparkSession, folder) as path:
-        vocabulary.write.parquet(path)
-    return reported("save_vocabulary", documents.sparkSession.read.schema(vocabulary.schema).parquet(path), {"path": path})
+    return Outcome(folders.publish_parquet(terms.fit_vocabulary(materialize(documents), "row_no", rules), folder))
 
 
 def train_difficulty_classifier(

@@ -18,9 +18,7 @@ from issuemill.sources.tables import TableSource
 def publish_feeds(tables: TableSource, output: str, size: int = feeds.FEED_SIZE) -> Outcome:
     """Write the rule-based recommendations of all users as Parquet."""
     rows = feeds.recommend_issues(*map(tables.read, ("app_users", "issues", "enrollments", "repos")), size)
-    with folders.new_version(rows.sparkSession, output) as path:
-        rows.write.parquet(path)
-    return reported("publish_feeds", rows.sparkSession.read.schema(rows.schema).parquet(path), {"path": path})
+    return Outcome(folders.publish_parquet(rows, output))
 
 
 def embed_issues(store: Store, encoder: Encoder | None = None) -> Outcome:

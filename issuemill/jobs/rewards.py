@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from issuemill.jobs.entities import insertion
 from issuemill.jobs.outcome import Outcome, log
 from issuemill.operators import badges, enrollments, settlement
-from issuemill.operators.badges import CATALOG, Badge
 from issuemill.session import in_parallel
 from issuemill.sources.scratch import materialize
 from issuemill.sources.store import INSERT, REPLACE, UPSERT, Change, Store
@@ -29,7 +28,8 @@ def settle_rewards(store: Store, requests: DataFrame) -> Outcome:
     accepted = enrollments.verify_contributions(requests, stored).dropna(subset=["completed_at"])
     standings = settlement.opening_standings(users, stored, store.read("points_log"), store.read("user_badges"))
     claims, opening = in_parallel(store.spark, materialize, [accepted, standings])
-    results = [settlement.reward_events(claims, opening), settlement.closing_standings(claims, opening)]
+    on_offer = _awardable(store, settlement.CLAIM_BADGES)
+    results = (step(claims, opening, on_offer) for step in (settlement.reward_events, settlement.closing_standings))
     events, closing = in_parallel(store.spark, materialize, results)
 
     finished = claims.select(F.col("enrollment_id").alias("id"), F.lit("completed").alias("status"), "completed_at")
@@ -46,14 +46,10 @@ def settle_rewards(store: Store, requests: DataFrame) -> Outcome:
     return Outcome(closing)
 
 
-def backfill_milestone_badges(store: Store, catalog: Sequence[Badge] = CATALOG) -> Outcome:
-    """Award the milestone badges that users earned but never got. One that the catalog lacks is skipped."""
-    listed = {entry.badge for entry in catalog}
-    for badge in badges.MILESTONES:
-        if badge not in listed:
-            log.warning("The badge %s is not in the catalog and is not awarded", badge)
+def backfill_milestone_badges(store: Store) -> Outcome:
+    """Award the milestone badges that users earned but never got."""
     due = badges.milestone_badges(store.read("enrollments"), store.read("app_users"), store.read("user_badges"))
-    return _award(store, due.where(F.col("badge").isin(sorted(listed))))
+    return _award(store, due.where(F.col("badge").isin(_awardable(store, badges.MILESTONES))))
 
 
 def award_participation_badges(store: Store) -> Outcome:
@@ -71,6 +67,19 @@ def promote_mentors(store: Store) -> Outcome:
     return Outcome(promotions)
 
 
+def _awardable(store: Store, wanted: Collection[str]) -> list[str]:
+    """Those of a few badges that are in the store's catalog or, if it has none, the built-in one. Warns of the rest."""
+    if store.has("badges"):
+        entries = store.read("badges").where(F.col("badge").isin(*wanted)).select("badge").distinct().collect()
+    else:
+        entries = badges.CATALOG
+    listed = {entry.badge for entry in entries}
+    for badge in wanted:
+        if badge not in listed:
+            log.warning("The badge %s is not in the catalog and is not awarded", badge)
+    return [badge for badge in wanted if badge in listed]
+
+
 def _award(store: Store, due: DataFrame) -> Outcome:
     change = _badge_insertion(store, due)
     store.commit(change)

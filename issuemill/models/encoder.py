@@ -41,8 +41,10 @@ def fit_encoder(issues: DataFrame, seed: int = DEFAULT_SEED) -> Encoder:
         _normal_equations, "feature bigint, sums array<double>"
     )
     equations = partial_sums.groupBy("feature").agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
-    solution = equations.groupBy().applyInArrow(lambda rows: _solve(rows, seed), "feature bigint, weights array<double>")
-    projection = matrix(solution.toArrow().sort_by("feature")["weights"])
+    prior = np.random.default_rng(seed).normal(size=(_FEATURES, EMBEDDING_SIZE)) / np.sqrt(EMBEDDING_SIZE)
+    solution = equations.groupBy().applyInArrow(lambda rows: _solve(rows, prior), "feature bigint, weights array<double>")
+    weights = solution.toArrow().sort_by("feature")["weights"]
+    projection = matrix(weights) if len(weights) else prior
 
     @F.arrow_udf("array<float>")
     def project(words: pa.Array) -> pa.Array:
@@ -54,7 +56,7 @@ def fit_encoder(issues: DataFrame, seed: int = DEFAULT_SEED) -> Encoder:
 
 
 def _hashed_words(text: Column) -> Column:
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}_]+"), 0)
+    words = F.regexp_extract_all(F.lower(text), F.lit(r"(?U)\w+"), 0)
     return F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(_FEATURES - 1)))
 
 
@@ -74,8 +76,7 @@ def _normal_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     yield pa.record_batch({"feature": np.arange(_FEATURES), "sums": list(sums)})
 
 
-def _solve(equations: pa.Table, seed: int) -> pa.Table:
+def _solve(equations: pa.Table, prior: np.ndarray) -> pa.Table:
     gram, moments = np.hsplit(matrix(equations.sort_by("feature")["sums"]), [_FEATURES])
-    prior = np.random.default_rng(seed).normal(size=moments.shape) / np.sqrt(EMBEDDING_SIZE)
     weights = np.linalg.solve(gram + _RIDGE * np.eye(_FEATURES), moments + _RIDGE * prior)
     return pa.table({"feature": np.arange(_FEATURES), "weights": list(weights)})

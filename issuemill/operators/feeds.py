@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.functions.text import or_empty
-from issuemill.operators.keyed import lookup
+from issuemill.operators.keyed import broadcast_if_few, lookup
 from issuemill.operators.shelves import ANY_LANGUAGE, SHELF, first_untaken, shelve
 
 FEED_SIZE = 10
@@ -92,7 +92,7 @@ def page_of_matches(
         F.col("id").alias("user_id"), F.col("skill_level").alias("difficulty"), F.lit(ANY_LANGUAGE).alias("shelf_language")
     )
     pages = first_untaken(wants, shelves, enrollments, limit, offset)
-    stock = shelves.groupBy(*SHELF).agg(F.count("*").alias("stock"))
+    stock = broadcast_if_few(shelves.groupBy(*SHELF).agg(F.count("*").alias("stock")))
     taken = lookup(enrollments.select("user_id", "issue_id"), shelves, "issue_id", "inner")
     taken_counts = taken.groupBy("user_id", *SHELF).agg(F.count_distinct("issue_id").alias("taken"))
     want = ["user_id", *SHELF]

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from issuemill.sources.scratch import materialize
+
 Keys = str | Sequence[str]
 
 # Up to this many rows per key, Spark applies a rank filter before the shuffle as well as after it.
@@ -35,6 +37,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left") ->
     return joined.drop("_key_hash")
 
 
+def broadcast_if_few(table: DataFrame, most_rows: int = 10_000) -> DataFrame:
+    """Materialize and count a table, and mark it for broadcast if it has few rows.
+
+    For a ``lookup`` by a key with only a handful of values. There the other side must not be
+    shuffled at all, because it would end up in as few partitions.
+    """
+    table = materialize(table)
+    return F.broadcast(table) if table.count() <= most_rows else table
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
     """The row that sorts first for each key; null keys form one group. Each task ships one row per key."""
     return rows.groupBy(*keys).agg(F.min_by(F.struct(*rows.columns), F.struct(*order)).alias("_row")).select("_row.*")
@@ -62,12 +74,3 @@ def in_fixed_order(rows: DataFrame, keys: Sequence[str], total: int) -> DataFram
     cores = rows.sparkSession.sparkContext.defaultParallelism
     partitions = max(min(total // _MIN_FIT_ROWS, cores), total // _MAX_FIT_ROWS + 1)
     return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits, ahead of costly per-row work.
-
-    A large table already has more splits than there are cores and is returned as it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, rows.columns[0])

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from issuemill.operators.keyed import Keys, key_list, lookup
+from issuemill.session import shuffle_partitions
 from issuemill.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -160,7 +161,7 @@ def _accumulate_slices(
 
 def _slice_count(rows: DataFrame) -> int:
     """Enough slices for every shuffle partition to get a few."""
-    return min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
+    return min(4 * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
 
 
 def _place(order: Sequence[Column | str]) -> Column:

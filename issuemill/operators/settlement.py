@@ -6,6 +6,8 @@ first. So one numbering of the claims is the only step that looks at their order
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def opening_standings(users: DataFrame, enrollments: DataFrame, ledger: DataFram
     return standings.fillna(0, ["completed", "points_total"]).withColumn("held", F.coalesce("held", F.array()))
 
 
-def reward_events(claims: DataFrame, standings: DataFrame) -> DataFrame:
+def reward_events(claims: DataFrame, standings: DataFrame, badges: Sequence[str] = CLAIM_BADGES) -> DataFrame:
     """One audit row per points entry and per new badge that the accepted claims of known users bring."""
     numbered = number_rows(claims, "user_id", ["completed_at", "request_id"], "claim_no")
     claim_no = F.col("claim_no")
@@ -45,7 +47,7 @@ def reward_events(claims: DataFrame, standings: DataFrame) -> DataFrame:
     events = F.array(
         F.when(F.col("completed") + claim_no == 1, points_event("first_contribution")),
         points_event("merged_pr"),
-        *map(badge_event, CLAIM_BADGES),
+        *map(badge_event, badges),
     )
     return (
         lookup(numbered, standings, "user_id", "inner")
@@ -60,11 +62,11 @@ def reward_events(claims: DataFrame, standings: DataFrame) -> DataFrame:
     )
 
 
-def closing_standings(claims: DataFrame, standings: DataFrame) -> DataFrame:
+def closing_standings(claims: DataFrame, standings: DataFrame, badges: Sequence[str] = CLAIM_BADGES) -> DataFrame:
     """Each user's standing after all their accepted claims, with what the settlement added."""
     claim_counts = claims.groupBy("user_id").agg(F.count("*").alias("claims"))
     count = F.zeroifnull("claims")
-    gained = (F.when(_has_earned(badge, count) & ~F.array_contains("held", badge), badge) for badge in CLAIM_BADGES)
+    gained = (F.when(_has_earned(badge, count) & ~F.array_contains("held", badge), badge) for badge in badges)
     return standings.join(claim_counts, "user_id", "left").select(
         "user_id",
         (F.col("completed") + count).alias("completed"),

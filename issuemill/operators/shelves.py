@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.functions.text import or_empty
-from issuemill.operators.keyed import MAX_TOP_ROWS, Keys, lookup, top_per_key
+from issuemill.operators.keyed import MAX_TOP_ROWS, Keys, broadcast_if_few, lookup, top_per_key
 from issuemill.operators.running import number_rows
 from issuemill.sources.scratch import materialize
 
 SHELF = ("difficulty", "shelf_language")
 ANY_LANGUAGE = ""
 
+# The fronts of this many shelves, a million ids at most, are broadcast.
+_FEW_SHELVES = 1000
+
 
 def shelve(issues: DataFrame, *columns: str) -> DataFrame:
     """One row per open issue and shelf that it stands on, with the given columns of the issue."""
@@ -50,9 +53,10 @@ def first_untaken(
 
 def _from_front(wants: DataFrame, shelves: DataFrame, taken: DataFrame, count: int, skip: int, depth: int) -> DataFrame:
     """Serve wants from arrays that hold at most ``depth`` ids: a shelf's front, and what a user took of it."""
-    front = top_per_key(shelves, SHELF, ["issue_id"], depth).drop("position")
-    fronts = front.groupBy(*SHELF).agg(F.sort_array(F.collect_list("issue_id")).alias("front"))
-    gaps = lookup(taken, front, "issue_id", "inner").groupBy("user_id", *SHELF).agg(F.collect_set("issue_id").alias("gaps"))
+    leading = top_per_key(shelves, SHELF, ["issue_id"], depth)
+    fronts = broadcast_if_few(leading.groupBy(*SHELF).agg(F.sort_array(F.collect_list("issue_id")).alias("front")), _FEW_SHELVES)
+    taken_from_front = lookup(taken, fronts.select(*SHELF, F.explode("front").alias("issue_id")), "issue_id", "inner")
+    gaps = taken_from_front.groupBy("user_id", *SHELF).agg(F.collect_set("issue_id").alias("gaps"))
     taken_ids = F.coalesce("gaps", F.array().cast("array<bigint>"))
     untaken = F.array_except(F.slice("front", 1, skip + count + F.size(taken_ids)), taken_ids)
     served = lookup(wants.join(gaps, ["user_id", *SHELF], "left"), fronts, SHELF, "inner")
@@ -61,7 +65,7 @@ def _from_front(wants: DataFrame, shelves: DataFrame, taken: DataFrame, count: i
 
 def _from_anywhere(wants: DataFrame, shelves: DataFrame, taken: DataFrame, count: int, skip: int, section: int) -> DataFrame:
     """Serve wants by joining each to as many sections of its shelf as its ``reach`` covers."""
-    wanted_shelves = materialize(lookup(shelves, wants.select(*SHELF).distinct(), SHELF, "left_semi"))
+    wanted_shelves = materialize(lookup(shelves, broadcast_if_few(wants.select(*SHELF).distinct()), SHELF, "left_semi"))
     placed = number_rows(wanted_shelves, SHELF, ["issue_id"], "place")
     sections = placed.select(*SHELF, F.ceil(F.col("place") / section).alias("section"), "issue_id")
     covered = F.sequence(F.lit(1).cast("bigint"), F.ceil(F.col("reach") / section))

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from issuemill.functions.text import plain_words, strip
+from issuemill.functions.vectors import unit_length
+from issuemill.session import shuffle_partitions
 
 # The classifier's labels. A label's code is its index.
 LABELS = ("Advanced", "Beginner", "Intermediate")
@@ -61,29 +63,13 @@ def unknown_labels(corpus: DataFrame) -> DataFrame:
     return unknown.groupBy("difficulty_label").agg(F.count("*").alias("label_rows"))
 
 
-def tokens(text: Column | str) -> Column:
-    """The words of at least two characters in a text from ``plain_words``."""
-    return F.regexp_extract_all(text, F.lit("[a-z0-9_]{2,}"), 0)
-
-
-def term_counts(documents: DataFrame, key: str) -> DataFrame:
-    """How often, as ``tf``, each word and each pair of successive words occurs in each document's ``text``.
-
-    The documents are shuffled by their key once, while they are still one row each. Counting terms,
-    scaling weights and gathering vectors all reuse that partitioning.
-    """
-    words = documents.select(key, "text").repartition(key).select(key, tokens("text").alias("words"))
-    placed = words.select(key, "words", F.posexplode_outer("words").alias("index", "word"))
-    pair = F.concat("word", F.lit(" "), F.get("words", F.col("index") + 1))
-    occurrences = placed.select(key, F.explode(F.array("word", pair)).alias("term")).where(F.col("term").isNotNull())
-    return occurrences.groupBy(key, "term").agg(F.count("*").alias("tf"))
-
-
 def fit_vocabulary(documents: DataFrame, key: str, rules: VocabularyRules = VocabularyRules()) -> DataFrame:
-    """The kept terms with their index, counts and smoothed inverse document frequency; at most ``rules.size`` rows."""
+    """The kept terms, at most ``rules.size``, with their index, counts and smoothed inverse document frequency."""
     total = documents.count()
-    counted = term_counts(documents, key).groupBy("term").agg(F.sum("tf").alias("term_count"), F.count("*").alias("doc_count"))
-    eligible = counted.where(F.col("doc_count").between(rules.min_documents, total * rules.max_document_percent // 100))
+    most_documents = total * rules.max_document_percent // 100
+    per_document = _occurrences(documents, key).groupBy(key, "term").count()
+    counted = per_document.groupBy("term").agg(F.sum("count").alias("term_count"), F.count("*").alias("doc_count"))
+    eligible = counted.where(F.col("doc_count").between(rules.min_documents, most_documents))
     kept = eligible.orderBy(F.desc("term_count"), "term").limit(rules.size)
     return kept.select(
         "term",
@@ -95,15 +81,36 @@ def fit_vocabulary(documents: DataFrame, key: str, rules: VocabularyRules = Voca
 
 
 def term_weights(documents: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
-    """One row per document and vocabulary term in it, with the term's columns, ``tf`` and unit-length ``weight``."""
-    known = term_counts(documents, key).join(F.broadcast(vocabulary), "term")
-    raw = known.withColumn("weight", (1 + F.log("tf")) * F.col("idf"))
+    """One row per document and vocabulary ``term`` in it, with its count ``tf`` and its unit-length ``weight``."""
     length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy(key)))
-    return raw.withColumn("weight", F.col("weight") / length)
+    weights = _raw_weights(documents, key, vocabulary).withColumn("weight", F.col("weight") / length)
+    return weights.join(F.broadcast(vocabulary), "term_index").select(key, "term", "tf", "weight")
 
 
 def term_vectors(documents: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
-    """The ``term_weights`` as ascending ``term_indexes`` and their ``weights``; documents without any have no row."""
+    """The ``term_weights`` as ascending ``term_indexes`` and their ``weights``; a document without any has no row."""
     entries = F.sort_array(F.collect_list(F.struct("term_index", "weight")))
-    gathered = term_weights(documents, key, vocabulary).groupBy(key).agg(entries.alias("entries"))
-    return gathered.select(key, F.col("entries.term_index").alias("term_indexes"), F.col("entries.weight").alias("weights"))
+    gathered = _raw_weights(documents, key, vocabulary).groupBy(key).agg(entries.alias("entries"))
+    return gathered.select(
+        key, F.col("entries.term_index").alias("term_indexes"), unit_length("entries.weight").alias("weights")
+    )
+
+
+def _occurrences(documents: DataFrame, key: str) -> DataFrame:
+    """One row per word of two or more characters in a document's ``text``, and one per two such words in a row.
+
+    The documents are shuffled by their key once, while they are still one row each. Counting terms,
+    scaling weights and gathering vectors all reuse that partitioning. The number of partitions is
+    fixed, or adaptive execution would merge them without knowing how much the rows will grow.
+    """
+    by_key = documents.select(key, "text").repartition(shuffle_partitions(documents.sparkSession), key)
+    words = by_key.select(key, F.regexp_extract_all("text", F.lit(r"\w\w+"), 0).alias("words"))
+    placed = words.select(key, "words", F.posexplode_outer("words").alias("index", "word"))
+    pair = F.concat("word", F.lit(" "), F.get("words", F.col("index") + 1))
+    return placed.select(key, F.explode(F.array("word", pair)).alias("term")).where(F.col("term").isNotNull())
+
+
+def _raw_weights(documents: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
+    known = _occurrences(documents, key).join(F.broadcast(vocabulary), "term")
+    weight = (1 + F.log(F.count("*"))) * F.max("idf")
+    return known.groupBy(key, "term_index").agg(F.count("*").alias("tf"), weight.alias("weight"))

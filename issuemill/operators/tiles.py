@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from issuemill.operators.keyed import Keys, key_list, lookup, top_per_key
+from issuemill.operators.keyed import Keys, broadcast_if_few, key_list, lookup, top_per_key
 
 # Scores are compared at this many decimals; ties go to the lowest item id.
 SCORE_DECIMALS = 6
@@ -28,6 +28,7 @@ QUERY_BATCH = 64
 # Takes a tile's queries and items. Yields one row of scores per query, with -inf for items that it must not get.
 Scorer = Callable[[pa.Table, pa.Table], Iterator[np.ndarray]]
 
+_SIDES = ("query", "item")
 _MATCHES = "query_id bigint, item_id bigint, score double, rounded double"
 _STRIPES_PER_MATCH = 8
 
@@ -42,11 +43,11 @@ def in_tiles(
     if they are costly to compute.
     """
     keys = key_list(keys)
-    query_parts, item_parts = (
-        side.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).cast("int").alias(name))
-        for side, name in ((queries, "query_parts"), (items, "item_parts"))
+    members = queries.select(*keys, F.lit("query").alias("side")).union(items.select(*keys, F.lit("item")))
+    part_counts = (
+        F.ceil(F.count_if(F.col("side") == side) / tile_rows).cast("int").alias(f"{side}_parts") for side in _SIDES
     )
-    grid = query_parts.join(item_parts, keys)
+    grid = broadcast_if_few(members.groupBy(*keys).agg(*part_counts).where(F.least("query_parts", "item_parts") > 0))
 
     def placed(rows: DataFrame) -> DataFrame:
         """Put each row in its own part of a side whose id it has, and in every part of the other side."""
@@ -54,7 +55,7 @@ def in_tiles(
             F.pmod(F.hash(f"{side}_id"), F.col(f"{side}_parts")).alias(f"{side}_part")
             if f"{side}_id" in rows.columns
             else F.explode(F.sequence(F.lit(0), F.col(f"{side}_parts") - 1)).alias(f"{side}_part")
-            for side in ("query", "item")
+            for side in _SIDES
         ]
         return lookup(rows, grid, keys, "inner").select(*(F.col(name).alias(name) for name in rows.columns), *parts)
 

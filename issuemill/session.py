@@ -44,6 +44,11 @@ def build_session(
     return builder.getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle before adaptive execution merges any."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run a Spark action for each of a handful of items at once, and return the results in order."""
     items = list(items)

@@ -1,7 +1,8 @@
 """Exchanging issue text as standard CSV: UTF-8, a header, and doubled quotes inside quoted fields.
 
 Every value survives a round trip, except that an empty string comes back as null. Texts such as
-'NA' stay text.
+'NA' stay text. Other tools' files may end their records with CRLF; Spark then reads a CRLF inside
+a field as LF.
 """
 
 from __future__ import annotations

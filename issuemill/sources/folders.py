@@ -16,7 +16,7 @@ import posixpath
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _MARKER = "_PUBLISHED"
 _VERSION_DIGITS = 9
@@ -54,6 +54,13 @@ def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
     write_text(spark, f"{version}/{_MARKER}", "")
 
 
+def publish_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    """Replace the folder's content by the rows, as Parquet, and return them as read from there."""
+    with new_version(rows.sparkSession, folder) as version:
+        rows.write.parquet(version)
+    return rows.sparkSession.read.schema(rows.schema).parquet(version)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file, which must not exist yet."""
     file_system, location = _locate(spark, path)
