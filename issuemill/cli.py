@@ -19,6 +19,7 @@ from issuemill.models.boosting import BoostingSettings, TextClassifier
 from issuemill.operators.archive import ISSUE_DAYS, MERGE_DAYS
 from issuemill.operators.enrollments import STALE_AFTER_DAYS
 from issuemill.operators.webhooks import SignaturePolicy
+from issuemill.plans.catalog import QUERIES
 from issuemill.session import build_session
 from issuemill.sources.archive_shards import write_shards
 from issuemill.sources.csv_files import read_csv
@@ -31,6 +32,7 @@ from issuemill.streaming import aggregates, ingest, lifecycle
 # Every option of every command. A command takes the options that its function has parameters for.
 _OPTIONS: dict[str, dict[str, Any]] = {
     "tables": {"required": True, "help": "folder of input tables, each as NAME.parquet"},
+    "name": {"required": True, "choices": list(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "store": {"required": True, "help": "folder of the store; tables that it lacks are read from --tables"},
     "source": {"required": True, "help": "the output of the previous step"},
     "output": {"required": True, "help": "folder in which the result is published"},
@@ -88,6 +90,12 @@ def _policy(secret_file: Path, signed_only: bool = False) -> SignaturePolicy:
     return SignaturePolicy(secret_file.read_text().rstrip("\n"), allow_unsigned=not signed_only)
 
 
+@_command
+def query(spark, tables, name, output):
+    """Run a ready-made query and write its rows as Parquet."""
+    publish_parquet(QUERIES[name](spark, tables), output).show()
+
+
 @_command
 def shard_archive(spark, tables, output):
     """Rewrite the event archive in monthly shards."""
@@ -232,8 +240,11 @@ def settle_rewards(spark, tables, store):
 @_command
 def award_overdue(spark, tables, store):
     """Award the badges and promotions that users have earned but not received."""
-    for job in (rewards.backfill_milestone_badges, rewards.award_participation_badges, rewards.promote_mentors):
-        job(_store(spark, tables, store))
+    opened = _store(spark, tables, store)
+    rewards.backfill_milestone_badges(opened)
+    rewards.award_participation_badges(opened)
+    rewards.award_streak_badges(opened)
+    rewards.promote_mentors(opened)
 
 
 @_command

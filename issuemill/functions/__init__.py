@@ -1 +1 @@
-"""Column expressions, all composed of Spark's built-in functions."""
+"""Column expressions composed of Spark's built-in functions, and two conversions for Arrow batches."""

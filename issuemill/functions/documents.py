@@ -23,7 +23,9 @@ def parse(text: Column | str) -> Column:
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]")))
 
     def unwrap(array: Column) -> Column:
-        return F.when(F.try_variant_get(array, "$[1]", "bigint") == checksum, F.try_variant_get(array, "$[0]", "variant"))
+        return F.when(
+            F.try_variant_get(array, "$[1]", "bigint") == checksum, F.try_variant_get(array, "$[0]", "variant")
+        )
 
     return F.explode(F.transform(F.array(wrapped), unwrap))
 

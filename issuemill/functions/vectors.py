@@ -18,9 +18,9 @@ _SPARSE = 0
 def is_usable(embedding: Column | str) -> Column:
     """Whether an embedding has exactly ``EMBEDDING_SIZE`` finite numbers that are not all zero."""
     lowest, highest, infinity = F.array_min(embedding), F.array_max(embedding), float("inf")
-    # Nulls sort first, and NaN sorts above infinity.
-    is_whole = (F.array_size(embedding) == EMBEDDING_SIZE) & F.get(F.sort_array(embedding), 0).isNotNull()
-    is_finite = (lowest > -infinity) & (highest < infinity)
+    is_whole = F.array_size(embedding) == EMBEDDING_SIZE
+    # The search is null if it meets a null number, and NaN counts as greater than infinity.
+    is_finite = ~F.array_contains(embedding, F.lit(-infinity).cast("float")) & (highest < infinity)
     return F.coalesce(is_whole & is_finite & ((lowest != 0) | (highest != 0)), F.lit(False))
 
 
@@ -52,7 +52,9 @@ def sparse_vector(size: int, indexes: Column, values: Column) -> Column:
 
     MLlib has no function for this, but Spark reads its vector type from JSON, which keeps the rows in the JVM.
     """
-    parts = F.struct(F.lit(_SPARSE).alias("type"), F.lit(size).alias("size"), indexes.alias("indices"), values.alias("values"))
+    parts = F.struct(
+        F.lit(_SPARSE).alias("type"), F.lit(size).alias("size"), indexes.alias("indices"), values.alias("values")
+    )
     return F.from_json(F.to_json(F.struct(parts.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
 
 

@@ -12,7 +12,6 @@ from issuemill.domain import DEFAULT_SEED
 from issuemill.functions.times import DateRange
 from issuemill.jobs.outcome import Outcome, measure, reported, rows_per_tier
 from issuemill.operators import archive, preparation
-from issuemill.operators.funnel import funnel
 from issuemill.operators.sampling import sample_rows, shuffle_rows
 from issuemill.sources import folders
 from issuemill.sources.csv_files import find_csv, read_csv, write_csv
@@ -47,7 +46,7 @@ def prepare_training_data(spark: SparkSession, export: str, output: str, seed: i
     if find_csv(spark, export) is None:
         raise FileNotFoundError(f"There is no labelled export at {export}; run the archive labelling first")
     screened = materialize(preparation.screen_export(read_csv(spark, export, ARCHIVE_EXPORT)))
-    stages = funnel(screened, preparation.RULES, preparation.issue_identity(), preparation.DUPLICATE_STAGE)
+    stages = preparation.preparation_funnel(screened)
     training = materialize(preparation.training_set(screened))
     report = {
         "path": write_csv(shuffle_rows(training, "event_id", seed), f"{output}/training_data"),

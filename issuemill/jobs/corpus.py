@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuemill.domain import DEFAULT_SEED
+from issuemill.domain import DEFAULT_SEED, TIERS
 from issuemill.jobs.outcome import REPORT_LINES, Outcome, log, measure, reported, rows_per_tier
 from issuemill.operators import cleaning, harvest
-from issuemill.operators.funnel import FAILED_RULE
+from issuemill.operators.reports import FAILED_RULE
 from issuemill.operators.running import with_new_ids
 from issuemill.operators.sampling import shuffle_positions, shuffle_rows
 from issuemill.sources.csv_files import FILE_ORDER, append_csv, csv_header, find_csv, read_csv, write_csv
@@ -57,7 +57,8 @@ def top_up_corpus(pages: DataFrame, corpus_csv: str, stored: DataFrame | None =
     """Append the top-up crawl's unseen issues to the CSV corpus in a folder.
 
     If the folder has no corpus yet, it starts as a copy of ``stored``, or else empty. Whatever an
-    earlier run appended, finished or not, is known by its url and not appended again.
+    earlier run appended, finished or not, is known by its url and not appended again. The additions
+    per repo are too many for the log, so the report names a CSV file of them.
     """
     spark = pages.sparkSession
     has_csv = find_csv(spark, corpus_csv) is not None
@@ -65,22 +66,19 @@ def top_up_corpus(pages: DataFrame, corpus_csv: str, stored: DataFrame | None =
         corpus = materialize(read_corpus(spark, corpus_csv).select("row_no", "url"))
         # Stored urls are compared stripped, so one that was appended with padding would not be recognised.
         added = top_up_rows(pages, corpus).join(corpus.select("url").distinct(), "url", "left_anti")
+        append_csv(added, corpus_csv)
     else:
         corpus = empty_table(spark, "labeled_issues") if stored is None else stored
         added = top_up_rows(pages, corpus)
-    summary = harvest.harvest_summary(added, corpus)
-    leading = summary.orderBy(F.desc("level"), F.desc("added"), "difficulty_label", "repo_name").limit(REPORT_LINES)
-    total, *lines = leading.collect()
-    if has_csv:
-        append_csv(added, corpus_csv)
-    else:
         write_csv(corpus.unionByName(added), corpus_csv)
+    summary = materialize(harvest.harvest_summary(added, corpus))
+    total, *tiers = summary.where(F.col("level") != "repo").orderBy(F.desc("level")).head(1 + len(TIERS))
     report = {
         "stored_urls": total.existing_urls,
         "added": total.added,
         "target_reached": total.target_reached,
-        "added_per_tier": {line.difficulty_label: line.added for line in lines if line.level == "tier"},
-        "leading_repos": [[line.difficulty_label, line.repo_name, line.added] for line in lines if line.level == "repo"],
+        "added_per_tier": {tier.difficulty_label: tier.added for tier in tiers},
+        "added_per_repo": write_csv(summary, f"{corpus_csv}/_top_up_summary"),
     }
     return reported("top_up_corpus", added, report)
 

@@ -21,8 +21,12 @@ def enroll_users(store: Store, requests: DataFrame) -> Outcome:
     """Judge the enrollment requests that have no verdict yet, and store an enrollment for each accepted one."""
     stored = store.read("enrollments")
     unjudged = lookup(requests, store.read("enrollment_verdicts").select("request_id"), "request_id", "left_anti")
-    verdicts = materialize(enrollments.judge_enrollments(unjudged, store.read("app_users"), stored, store.read("issues")))
-    opened = verdicts.dropna(subset=["enrolled_at"]).withColumns({"id": F.col("request_id"), "status": F.lit("enrolled")})
+    verdicts = materialize(
+        enrollments.judge_enrollments(unjudged, store.read("app_users"), stored, store.read("issues"))
+    )
+    opened = verdicts.dropna(subset=["enrolled_at"]).withColumns(
+        {"id": F.col("request_id"), "status": F.lit("enrolled")}
+    )
     store.commit(
         Change(INSERT, "enrollment_verdicts", verdicts),
         Change(INSERT, "enrollments", opened.join(stored.select("id"), "id", "left_anti")),
@@ -38,10 +42,15 @@ def withdraw_enrollments(store: Store, requests: DataFrame) -> Outcome:
 
 
 def sweep_stale_enrollments(store: Store, as_of: datetime, days: int = STALE_AFTER_DAYS) -> Outcome:
-    """Mark enrollments active for more than ``days`` as stale and nudge their users. The outcome has all enrollments."""
+    """Mark enrollments active for more than ``days`` as stale and nudge their users.
+
+    The outcome has all enrollments.
+    """
     after = enrollments.expire(store.read("enrollments"), as_of, days)
     expired = after.where("expired")
-    store.commit(Change(UPSERT, "enrollments", expired), notification_change(store, notifications.nudges(expired, as_of, days)))
+    store.commit(
+        Change(UPSERT, "enrollments", expired), notification_change(store, notifications.nudges(expired, as_of, days))
+    )
     return Outcome(after)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.domain import DEFAULT_SEED
@@ -12,6 +12,7 @@ from issuemill.jobs.outcome import REPORT_LINES, Outcome, log, reported
 from issuemill.models import difficulty, evaluation, merge_success
 from issuemill.models.boosting import BoostingSettings, TextClassifier
 from issuemill.operators import terms
+from issuemill.operators.reports import tabulate
 from issuemill.operators.sampling import stratified_split
 from issuemill.sources import folders
 from issuemill.sources.scratch import materialize
@@ -26,7 +27,9 @@ def report_unknown_labels(corpus: DataFrame) -> dict[str | None, int]:
     return counts
 
 
-def save_vocabulary(documents: DataFrame, folder: str, rules: terms.VocabularyRules = terms.VocabularyRules()) -> Outcome:
+def save_vocabulary(
+    documents: DataFrame, folder: str, rules: terms.VocabularyRules = terms.VocabularyRules()
+) -> Outcome:
     """Learn the vocabulary of training rows and save it as Parquet, for use on unseen text."""
     return Outcome(folders.publish_parquet(terms.fit_vocabulary(materialize(documents), "row_no", rules), folder))
 
@@ -49,13 +52,16 @@ def train_archive_classifier(
 def classify_issues(issues: DataFrame, model_folder: str) -> Outcome:
     """Predict every issue's difficulty with the saved classifier, or fall back to the default answer without one."""
     classified = difficulty.classify_issues(issues, TextClassifier.load(issues.sparkSession, model_folder))
-    return Outcome(
-        classified.select(F.col("id").alias("issue_id"), F.col("difficulty").alias("stored_difficulty"), "predicted", "is_fallback")
-    )
+    renamed = classified.withColumnsRenamed({"id": "issue_id", "difficulty": "stored_difficulty"})
+    return Outcome(renamed.select("issue_id", "stored_difficulty", "predicted", "is_fallback"))
 
 
 def retrain_classifier(
-    corpus: DataFrame, pages: DataFrame, corpus_folder: str, model_folder: str, settings: BoostingSettings = BoostingSettings()
+    corpus: DataFrame,
+    pages: DataFrame,
+    corpus_folder: str,
+    model_folder: str,
+    settings: BoostingSettings = BoostingSettings(),
 ) -> Outcome:
     """Top up the corpus from saved pages, clean and write it, and replace the saved classifier by a new one.
 
@@ -64,34 +70,35 @@ def retrain_classifier(
     added = materialize(corpus_jobs.top_up_rows(pages, corpus))
     clean = corpus_jobs.clean_corpus(corpus.unionByName(added), corpus_folder).rows
     splits = train_difficulty_classifier(clean, model_folder, settings).rows.select("row_no", "label", "split")
-    test_documents = terms.training_rows(clean.join(evaluation.held_out(splits), "row_no", "left_semi"))
-    answers = TextClassifier.load(corpus.sparkSession, model_folder).predict(materialize(test_documents), "row_no")
-    rows = splits.join(answers.select("row_no", "predicted"), "row_no", "left").join(
-        added.select("row_no", F.lit(True).alias("is_added")), "row_no", "left"
+    test_issues = clean.join(evaluation.held_out(splits), "row_no", "left_semi")
+    answers = difficulty.classify_issues(
+        test_issues, TextClassifier.load(corpus.sparkSession, model_folder), key="row_no", body="body"
     )
-    counted = {
-        "corpus_rows": F.lit(True),
-        "added_rows": F.col("is_added"),
-        "test_rows": F.col("split") == "test",
-        "correct_rows": F.col("predicted") == F.col("label"),
-    }
-    lines = [
-        F.struct(
-            F.lit(label).alias("label"),
-            *(F.count_if((F.col("label") == label) & condition).alias(name) for name, condition in counted.items()),
-        )
-        for label in terms.LABELS
-    ]
-    return Outcome(rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines")))
+    rows = splits.join(answers.select("row_no", "predicted"), "row_no", "left")
+    rows = rows.join(added.select("row_no", F.lit(True).alias("is_added")), "row_no", "left")
+
+    def line(label: str) -> dict[str, Column | str]:
+        has_label = F.col("label") == label
+        return {
+            "label": label,
+            "corpus_rows": F.count_if(has_label),
+            "added_rows": F.count_if(has_label & F.col("is_added")),
+            "test_rows": F.count_if(has_label & (F.col("split") == "test")),
+            "correct_rows": F.count_if(has_label & (F.col("predicted") == label)),
+        }
+
+    return Outcome(tabulate(rows, map(line, terms.LABELS)))
 
 
 def train_merge_success(table: DataFrame, model_folder: str, seed: int = DEFAULT_SEED) -> Outcome:
     """Fit the forest to four fifths of a ``merge_success.training_table``, judge it on the rest, and publish it."""
     rows = materialize(stratified_split(materialize(table), "merged", "enrollment_id", seed=seed))
     model = merge_success.fit_forest(rows.where(F.col("split") == "train"), seed=seed)
+    scored = merge_success.with_probability(rows, model).select("enrollment_id", "merged", "split", "probability")
+    if model is None:
+        return _nothing_learned(scored)
     with folders.new_version(table.sparkSession, model_folder) as path:
         model.save(f"{path}/forest")
-    scored = materialize(merge_success.with_probability(rows, model).select("enrollment_id", "merged", "split", "probability"))
     test = evaluation.held_out(scored).withColumn("label", F.col("merged").cast("double"))
     area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(test)
     return reported("train_merge_success", scored, {"path": path, "area_under_roc": area})
@@ -99,14 +106,21 @@ def train_merge_success(table: DataFrame, model_folder: str, seed: int = DEFAULT
 
 def _publish(job: str, training: difficulty.Training, model_folder: str) -> Outcome:
     """Judge a classifier on its test rows, and publish it together with its class report and confusion matrix."""
-    predictions, labels = materialize(training.predictions()), training.classifier.labels
+    predictions, classifier = materialize(training.predictions()), training.classifier
+    if not classifier.boosters:
+        return _nothing_learned(predictions)
     test = evaluation.held_out(predictions)
-    scores = evaluation.overall_scores(test, labels).first().asDict()
+    scores = evaluation.overall_scores(test, classifier.labels).first().asDict()
     with folders.new_version(predictions.sparkSession, model_folder) as path:
-        training.classifier.write(path)
-        evaluation.class_report(test, labels).write.json(f"{path}/class_report")
-        evaluation.confusion_matrix(test, labels).write.json(f"{path}/confusion_matrix")
+        classifier.write(path)
+        evaluation.class_report(test, classifier.labels).write.json(f"{path}/class_report")
+        evaluation.confusion_matrix(test, classifier.labels).write.json(f"{path}/confusion_matrix")
     if not scores["target_met"]:
-        log.warning("The held-out accuracy of %s misses the target of %s", scores["accuracy"], evaluation.TARGET_ACCURACY)
+        log.warning("The held-out accuracy is %s, not the %s aimed for", scores["accuracy"], evaluation.TARGET_ACCURACY)
     counts = {"train_rows": training.real_counts, "balanced_rows": training.balanced_counts}
     return reported(job, predictions, {"path": path, **counts, **scores})
+
+
+def _nothing_learned(no_rows: DataFrame) -> Outcome:
+    log.warning("There are no labelled rows to train on; any model that was saved before stays in use")
+    return Outcome(no_rows)

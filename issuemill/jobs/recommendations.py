@@ -30,7 +30,9 @@ def embed_issues(store: Store, encoder: Encoder | None = None) -> Outcome:
     return Outcome(embedded)
 
 
-def index_issue_vectors(issues: DataFrame, output: str, count: int = cells.INDEX_CELLS, seed: int = DEFAULT_SEED) -> Outcome:
+def index_issue_vectors(
+    issues: DataFrame, output: str, count: int = cells.INDEX_CELLS, seed: int = DEFAULT_SEED
+) -> Outcome:
     """Divide the issues' vectors into cells, and write the ``centres`` and the ``vectors``, a folder per cell."""
     centres, members = cells.index_vectors(issues, count, seed)
     with folders.new_version(issues.sparkSession, output) as path:

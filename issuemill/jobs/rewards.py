@@ -58,12 +58,21 @@ def award_participation_badges(store: Store) -> Outcome:
     return _award(store, badges.participation_badges(*tables))
 
 
+def award_streak_badges(store: Store) -> Outcome:
+    """Award the missing badges for seven days of contributions in a row."""
+    return _award(store, badges.streak_badges(*map(store.read, ("enrollments", "app_users", "user_badges"))))
+
+
 def promote_mentors(store: Store) -> Outcome:
     """Make mentors of the users who qualified, and give each the badge unless they hold it."""
     users = store.read("app_users")
     promotions = materialize(badges.mentor_promotions(users, store.read("points_log"), store.read("enrollments")))
-    earned = promotions.select("user_id", F.lit(badges.MENTOR_BADGE).alias("badge"), F.col("promoted_at").alias("earned_at"))
-    store.commit(_promotion(users, promotions), _badge_insertion(store, badges.not_yet_held(earned, store.read("user_badges"))))
+    earned = promotions.select(
+        "user_id", F.lit(badges.MENTOR_BADGE).alias("badge"), F.col("promoted_at").alias("earned_at")
+    )
+    store.commit(
+        _promotion(users, promotions), _badge_insertion(store, badges.not_yet_held(earned, store.read("user_badges")))
+    )
     return Outcome(promotions)
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.domain import TIERS
-from issuemill.models.boosting import BoostingSettings, FeatureSpace, TextClassifier, fit_boosters, telling_terms
+from issuemill.models.boosting import BoostingSettings, TextClassifier, fit_boosters
+from issuemill.models.features import FeatureSpace, telling_terms
 from issuemill.operators import oversampling, terms
 from issuemill.operators.neighbours import Approximation, approximate_neighbours
 from issuemill.operators.sampling import stratified_split
@@ -58,17 +59,17 @@ def train_on_archive(training_set: DataFrame, settings: BoostingSettings = Boost
     return _train(documents, TIERS, ARCHIVE_FEATURES, settings, balance=False)
 
 
-def classify_issues(issues: DataFrame, classifier: TextClassifier | None) -> DataFrame:
-    """Add the ``predicted`` difficulty to tracked issues; ``is_fallback`` says that it is only the default answer."""
+def classify_issues(
+    issues: DataFrame, classifier: TextClassifier | None, key: str = "id", body: str = "description"
+) -> DataFrame:
+    """Add each issue's ``predicted`` difficulty; ``is_fallback`` says that it is only the default answer."""
     if classifier is None:
         log.warning("No difficulty classifier has been saved; every issue is classified as %s", FALLBACK_LABEL)
         return issues.withColumns({"predicted": F.lit(FALLBACK_LABEL), "is_fallback": F.lit(True)})
-    documents = materialize(terms.with_model_text(issues, "description").select("id", "text"))
-    is_fallback = F.col("text") == ""
-    answers = classifier.predict(documents.withColumn("is_fallback", is_fallback), "id").select(
-        "id", F.when(F.col("is_fallback"), FALLBACK_LABEL).otherwise(F.col("predicted")).alias("predicted"), "is_fallback"
-    )
-    return issues.join(answers, "id")
+    documents = materialize(terms.with_model_text(issues, body).select(key, "text"))
+    answers = classifier.predict(documents.withColumn("is_fallback", F.col("text") == ""), key)
+    predicted = F.when(F.col("is_fallback"), FALLBACK_LABEL).otherwise(F.col("predicted"))
+    return issues.join(answers.select(key, predicted.alias("predicted"), "is_fallback"), key)
 
 
 def _train(
@@ -79,11 +80,10 @@ def _train(
     split = stratified_split(materialize(documents), "label", "row_no", seed=settings.seed)
     documents = materialize(split.drop("label_test_rows"))
     real_counts = oversampling.label_sizes(documents.where(is_train))
-    if not real_counts:
-        raise ValueError("There are no labelled rows to train on")
-
     vocabulary = materialize(terms.fit_vocabulary(documents.where(is_train), "row_no"))
-    vectors = materialize(documents.drop("text").join(terms.term_vectors(documents, "row_no", vocabulary), "row_no", "left"))
+    vectors = materialize(
+        documents.drop("text").join(terms.term_vectors(documents, "row_no", vocabulary), "row_no", "left")
+    )
     train_vectors = vectors.where(is_train).dropna(subset=["weights"])
     space = FeatureSpace(vocabulary, telling_terms(train_vectors, real_counts, settings.tree_terms), numeric)
     featured = materialize(space.from_vectors(vectors))
@@ -93,7 +93,9 @@ def _train(
         synthetic = space.from_vectors(_synthetic_vectors(train_vectors, real_counts, settings.seed))
         examples = materialize(examples.union(synthetic.select("label", "sample_no", F.lit(True), "features")))
     balanced_counts = oversampling.label_sizes(examples)
-    boosters = fit_boosters(examples, ["row_no", "is_synthetic", "label"], sum(balanced_counts.values()), labels, settings)
+    boosters = fit_boosters(
+        examples, ["row_no", "is_synthetic", "label"], sum(balanced_counts.values()), labels, settings
+    )
     return Training(TextClassifier(space, labels, boosters), featured, real_counts, balanced_counts)
 
 

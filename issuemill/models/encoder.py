@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.domain import DEFAULT_SEED
+from issuemill.functions.arrays import matrix, ragged
 from issuemill.functions.vectors import EMBEDDING_SIZE
 from issuemill.operators.cells import unit_vectors
-from issuemill.operators.tiles import matrix, ragged
 
 # Turns a column of texts into one of embeddings, for instance a pandas UDF around a sentence model.
 Encoder = Callable[[Column], Column]
@@ -40,9 +40,13 @@ def fit_encoder(issues: DataFrame, seed: int = DEFAULT_SEED) -> Encoder:
     partial_sums = examples.coalesce(issues.sparkSession.sparkContext.defaultParallelism).mapInArrow(
         _normal_equations, "feature bigint, sums array<double>"
     )
-    equations = partial_sums.groupBy("feature").agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
+    equations = partial_sums.groupBy("feature").agg(
+        vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")
+    )
     prior = np.random.default_rng(seed).normal(size=(_FEATURES, EMBEDDING_SIZE)) / np.sqrt(EMBEDDING_SIZE)
-    solution = equations.groupBy().applyInArrow(lambda rows: _solve(rows, prior), "feature bigint, weights array<double>")
+    solution = equations.groupBy().applyInArrow(
+        lambda rows: _solve(rows, prior), "feature bigint, weights array<double>"
+    )
     weights = solution.toArrow().sort_by("feature")["weights"]
     projection = matrix(weights) if len(weights) else prior
 
@@ -50,7 +54,9 @@ def fit_encoder(issues: DataFrame, seed: int = DEFAULT_SEED) -> Encoder:
     def project(words: pa.Array) -> pa.Array:
         vectors = _word_features(words) @ projection
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-        return pa.ListArray.from_arrays(np.arange(0, vectors.size + 1, EMBEDDING_SIZE), vectors.astype("float32").ravel())
+        return pa.ListArray.from_arrays(
+            np.arange(0, vectors.size + 1, EMBEDDING_SIZE), vectors.astype("float32").ravel()
+        )
 
     return lambda text: project(_hashed_words(text))
 

@@ -8,6 +8,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from issuemill.operators.reports import tabulate
 from issuemill.operators.terms import LABELS
 
 TARGET_ACCURACY = 0.8
@@ -27,7 +28,9 @@ def held_out(predictions: DataFrame) -> DataFrame:
     return predictions.where(F.col("split") == "test")
 
 
-def overall_scores(predictions: DataFrame, labels: Sequence[str] = LABELS, target: float = TARGET_ACCURACY) -> DataFrame:
+def overall_scores(
+    predictions: DataFrame, labels: Sequence[str] = LABELS, target: float = TARGET_ACCURACY
+) -> DataFrame:
     """One row with the number of rows, the log loss, the accuracy and whether that reaches the target."""
     of_true_label = F.coalesce(*(F.when(F.col("label") == label, F.col(probability_column(label))) for label in labels))
     accuracy = F.avg((F.col("predicted") == F.col("label")).cast("int"))
@@ -41,46 +44,43 @@ def overall_scores(predictions: DataFrame, labels: Sequence[str] = LABELS, targe
 
 def confusion_matrix(predictions: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
     """The rows per true and predicted label, empty cells included, and each true label's support."""
-    cells = [
-        F.struct(
-            F.lit(true).alias("true_label"),
-            F.lit(predicted).alias("predicted_label"),
-            F.count_if((F.col("label") == true) & (F.col("predicted") == predicted)).alias("issue_rows"),
-            F.count_if(F.col("label") == true).alias("support"),
-        )
+    cells = (
+        {
+            "true_label": true,
+            "predicted_label": predicted,
+            "issue_rows": F.count_if((F.col("label") == true) & (F.col("predicted") == predicted)),
+            "support": F.count_if(F.col("label") == true),
+        }
         for true, predicted in product(labels, labels)
-    ]
-    return predictions.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+    )
+    return tabulate(predictions, cells)
 
 
 def class_report(predictions: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
     """Precision, recall and F1 per label, then their 'macro avg' and 'weighted avg'; 0 where undefined."""
-    counted = predictions.agg(*(_class_counts(label).alias(label) for label in labels))
-    lines = {label: _class_line(F.col(label)) for label in labels}
-    classes = list(lines.values())
+    classes = [_class_line(label) for label in labels]
     totals = {name: sum(line[name] for line in classes) for name in _COUNTS}
-    lines["macro avg"] = totals | {name: sum(line[name] for line in classes) / len(classes) for name in _MEASURES}
-    lines["weighted avg"] = totals | {
+    plain = {name: sum(line[name] for line in classes) / len(classes) for name in _MEASURES}
+    weighted = {
         name: _ratio(sum(line[name] * line["support"] for line in classes), totals["support"]) for name in _MEASURES
     }
-    rows = (
-        F.struct(F.lit(label).alias("label"), *(figure.alias(name) for name, figure in line.items()))
-        for label, line in lines.items()
-    )
-    return counted.select(F.inline(F.array(*rows)))
+    means = [{"label": "macro avg", **totals, **plain}, {"label": "weighted avg", **totals, **weighted}]
+    return tabulate(predictions, classes + means)
 
 
-def _class_counts(label: str) -> Column:
+def _class_line(label: str) -> dict[str, Column | str]:
     is_true, is_predicted = F.col("label") == label, F.col("predicted") == label
-    conditions = (is_true, is_predicted, is_true & is_predicted)
-    return F.struct(*(F.count_if(condition).alias(name) for name, condition in zip(_COUNTS, conditions)))
-
-
-def _class_line(counts: Column) -> dict[str, Column]:
-    support, predicted, correct = (counts[name] for name in _COUNTS)
-    measures = (_ratio(correct, predicted), _ratio(correct, support), _ratio(2 * correct, support + predicted))
-    return dict(zip((*_COUNTS, *_MEASURES), (support, predicted, correct, *measures)))
+    support, predicted, correct = F.count_if(is_true), F.count_if(is_predicted), F.count_if(is_true & is_predicted)
+    return {
+        "label": label,
+        "support": support,
+        "predicted_rows": predicted,
+        "correct_rows": correct,
+        "precision": _ratio(correct, predicted),
+        "recall": _ratio(correct, support),
+        "f1": _ratio(2 * correct, support + predicted),
+    }
 
 
 def _ratio(numerator: Column, denominator: Column) -> Column:
-    return F.when(denominator > 0, numerator / denominator).otherwise(0.0)
+    return F.zeroifnull(F.try_divide(numerator, denominator))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuemill.domain import DEFAULT_SEED
+from issuemill.functions.hashing import draw
 from issuemill.operators.keyed import in_fixed_order, lookup
 from issuemill.operators.points import completions
 from issuemill.operators.running import count_earlier
@@ -28,6 +29,8 @@ DEFAULT_PROBABILITY = 0.75
 # The commonest values of the categorical features get an indicator each; rarer and unseen ones have none.
 _MAX_INDICATORS = 256
 
+_FOLDS = 32
+
 
 def training_table(enrollments: DataFrame, users: DataFrame, issues: DataFrame) -> DataFrame:
     """One row per finished enrollment with whether it was ``merged``, and only what was known when it began."""
@@ -38,7 +41,9 @@ def training_table(enrollments: DataFrame, users: DataFrame, issues: DataFrame)
     # A completion that is dated before its own enrollment is not prior experience.
     counts_itself = F.col("merged") & (F.col("completed_at") < F.col("enrolled_at"))
     with_record = counted.withColumn("prior_merged", F.col("earlier") - F.zeroifnull(counts_itself.cast("int")))
-    return _with_pair_features(with_record, users, issues).select("enrollment_id", "user_id", "issue_id", *FEATURES, "merged")
+    return _with_pair_features(with_record, users, issues).select(
+        "enrollment_id", "user_id", "issue_id", *FEATURES, "merged"
+    )
 
 
 def current_features(pairs: DataFrame, enrollments: DataFrame, users: DataFrame, issues: DataFrame) -> DataFrame:
@@ -47,18 +52,27 @@ def current_features(pairs: DataFrame, enrollments: DataFrame, users: DataFrame,
     return _with_pair_features(lookup(pairs, records, "user_id").fillna({"prior_merged": 0}), users, issues)
 
 
-def fit_forest(train: DataFrame, trees: int = 100, depth: int = 6, seed: int = DEFAULT_SEED) -> PipelineModel:
-    """Fit a random forest to rows of the ``training_table``."""
-    total = train.count()
+def fit_forest(train: DataFrame, trees: int = 100, depth: int = 6, seed: int = DEFAULT_SEED) -> PipelineModel | None:
+    """Fit a random forest to rows of the ``training_table``; None if there are no rows.
+
+    The features take few values, so equal rows enter as one with their number as its weight. They
+    are first dealt into ``_FOLDS`` piles, which leaves the trees' bootstrap something to vary.
+    """
+    fold = F.pmod(draw(seed, "fold", "enrollment_id"), F.lit(_FOLDS)).alias("fold")
+    piles = materialize(train.groupBy(*FEATURES, F.col("merged").cast("double").alias("label"), fold).count())
+    total = piles.count()
     if total == 0:
-        raise ValueError("There are no finished enrollments to train on")
-    rows = materialize(_with_categories(in_fixed_order(train, ["enrollment_id"], total)).withColumn("label", F.col("merged").cast("double")))
-    counted = rows.select(F.explode("categories").alias("category")).groupBy("category").count()
-    commonest = [row.category for row in counted.orderBy(F.desc("count"), "category").limit(_MAX_INDICATORS).collect()]
+        return None
+    rows = materialize(_with_categories(in_fixed_order(piles, [*FEATURES, "label", "fold"], total)))
+    counted = rows.select(F.explode("categories").alias("category"), "count").groupBy("category").sum("count")
+    commonest = counted.orderBy(F.desc("sum(count)"), "category").limit(_MAX_INDICATORS).collect()
+    forest = RandomForestClassifier(
+        numTrees=trees, maxDepth=depth, minInstancesPerNode=10, seed=seed, weightCol="count", probabilityCol="chances"
+    )
     stages = [
-        CountVectorizerModel.from_vocabulary(commonest, inputCol="categories", outputCol="indicators"),
+        CountVectorizerModel.from_vocabulary([row.category for row in commonest], "categories", "indicators"),
         VectorAssembler(inputCols=["prior_merged", "indicators"], outputCol="features"),
-        RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=10, seed=seed, probabilityCol="chances"),
+        forest,
     ]
     return Pipeline(stages=stages).fit(rows)
 

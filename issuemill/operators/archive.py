@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from issuemill.functions import documents
 from issuemill.functions.text import char_count, code_block_count
 from issuemill.functions.times import DateRange, parse_instant, utc_date, whole_days_between
 from issuemill.operators.keyed import lookup
+from issuemill.operators.reports import tabulate
 from issuemill.operators.running import count_earlier
 
 ISSUE_DAYS = DateRange.parse("2018-01-01..2019-12-31")
@@ -119,7 +118,9 @@ def with_experience_at_close(issues: DataFrame, merges: DataFrame) -> DataFrame:
     return count_earlier(issues, merges, "resolver", "closed_at", "prior_prs")
 
 
-def label_archive(events: DataFrame, issue_days: DateRange = ISSUE_DAYS, merge_days: DateRange = MERGE_DAYS) -> DataFrame:
+def label_archive(
+    events: DataFrame, issue_days: DateRange = ISSUE_DAYS, merge_days: DateRange = MERGE_DAYS
+) -> DataFrame:
     """Every resolved issue with the tier of its resolver as ``difficulty``, and simple text measures."""
     issues = long_enough_to_label(closed_issues(events, issue_days))
     return with_resolver_experience(issues, merged_prs(events, merge_days)).select(
@@ -159,19 +160,14 @@ def label_leakage(issues: DataFrame, merges: DataFrame) -> DataFrame:
         experience_tier(F.col("resolver_prior_prs")).alias("all_time"),
         experience_tier(F.col("prior_prs")).alias("as_of"),
     )
-    cells = []
-    for all_time, as_of in product(TIERS, TIERS):
+
+    def cell(all_time: str, as_of: str) -> dict[str, Column | str]:
         in_row = F.col("all_time") == all_time
-        issue_rows = F.count_if(in_row & (F.col("as_of") == as_of))
-        cells.append(
-            F.struct(
-                F.lit(all_time).alias("all_time_label"),
-                F.lit(as_of).alias("as_of_label"),
-                issue_rows.alias("issue_rows"),
-                F.zeroifnull(F.try_divide(issue_rows, F.count_if(in_row))).alias("share"),
-            )
-        )
-    return labels.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+        rows = F.count_if(in_row & (F.col("as_of") == as_of))
+        share = F.zeroifnull(F.try_divide(rows, F.count_if(in_row)))
+        return {"all_time_label": all_time, "as_of_label": as_of, "issue_rows": rows, "share": share}
+
+    return tabulate(labels, (cell(all_time, as_of) for all_time in TIERS for as_of in TIERS))
 
 
 def approximate_profile(labelled: DataFrame) -> DataFrame:

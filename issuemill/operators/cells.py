@@ -42,6 +42,10 @@ def index_vectors(issues: DataFrame, cells: int = INDEX_CELLS, seed: int = DEFAU
         members = vectors.withColumn("cell", F.lit(0))
     else:
         members = with_cells(vectors, fit_cells(vectors, cells, seed))
-    centres = materialize(members.groupBy("cell").agg(elementwise(F.avg, "vector").alias("centre"), F.count("*").alias("members")))
+    centres = materialize(
+        members.groupBy("cell").agg(elementwise(F.avg, "vector").alias("centre"), F.count("*").alias("members"))
+    )
     placed = members.join(F.broadcast(centres), "cell")
-    return centres, placed.select("issue_id", "cell", squared_distance("vector", "centre").alias("squared_distance"), "vector")
+    return centres, placed.select(
+        "issue_id", "cell", squared_distance("vector", "centre").alias("squared_distance"), "vector"
+    )

@@ -72,7 +72,9 @@ def _slice_entries(hot: DataFrame, key: str, most_slices: int) -> DataFrame:
 
 def _link_to_followers(hot: DataFrame, key: str) -> DataFrame:
     """Each claim's ``number`` within its key, its slice as ``part``, and the number of its ``follower``."""
-    edges = F.array(*(F.struct(F.col(edge).alias("place"), F.lit(edge == "end").alias("is_end")) for edge in ("start", "end")))
+    edges = F.array(
+        *(F.struct(F.col(edge).alias("place"), F.lit(edge == "end").alias("is_end")) for edge in ("start", "end"))
+    )
     marks = hot.select(key, F.col(SLICE).alias("part"), "start", F.inline(edges))
     counted = accumulate(marks, key, ["place", "is_end", "start"], {"started": running_sum(~F.col("is_end"))})
     return counted.groupBy(key, "part", "start").agg(

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.domain import DEFAULT_SEED, TIERS
 from issuemill.functions.text import contains_any, non_ascii_share, or_empty, or_null, strip
-from issuemill.operators.funnel import FAILED_RULE, first_failed_rule, funnel
 from issuemill.operators.keyed import first_per_key
+from issuemill.operators.reports import FAILED_RULE, first_failed_rule, funnel
 from issuemill.operators.running import number_rows
 from issuemill.operators.sampling import sample_rows
 from issuemill.sources.scratch import materialize
@@ -49,7 +49,6 @@ BOT_BODY_PHRASES = (
 
 NOISE_FLAGS = ("bot_title", "uptime_title", "bot_body", "non_ascii_title")
 RULES = ("length", "label", *NOISE_FLAGS)
-DUPLICATE_STAGE = "duplicate_url"
 
 
 @dataclass(frozen=True)
@@ -100,7 +99,7 @@ def clean_corpus(corpus: DataFrame, rules: CleaningRules = CleaningRules()) -> D
 
 def cleaning_funnel(screened: DataFrame) -> DataFrame:
     """How many of the screened rows each rule removes, and how many are duplicates."""
-    return funnel(screened, RULES, or_empty("url"), DUPLICATE_STAGE)
+    return funnel(screened, RULES, or_empty("url"), "duplicate_url")
 
 
 def label_counts(rows: DataFrame, column: str = "difficulty_label") -> DataFrame:

@@ -25,7 +25,10 @@ def is_active() -> Column:
 
 
 def judge_enrollments(requests: DataFrame, users: DataFrame, enrollments: DataFrame, issues: DataFrame) -> DataFrame:
-    """A verdict on each 'enroll' request. A user without an active enrollment gets the first open issue they ask for."""
+    """A verdict on each 'enroll' request.
+
+    A user without an active enrollment gets the first open issue they ask for.
+    """
     issue_states = issues.select(F.col("id").alias("issue_id"), F.col("state").eqNullSafe("open").alias("is_open"))
     asked = lookup(_requests_of_kind(requests, "enroll", "issue_id"), issue_states, "issue_id")
     first_valid = asked.where("is_open").groupBy("user_id").agg(F.min(request_order()).alias("first_valid"))

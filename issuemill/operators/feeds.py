@@ -65,7 +65,9 @@ def with_issue_columns(recommended: DataFrame, issues: DataFrame, *columns: str)
 
 def with_details(recommended: DataFrame, issues: DataFrame, repos: DataFrame) -> DataFrame:
     """Add what a feed shows of each recommended open issue and of its repo, which may be missing."""
-    names = repos.select(F.col("id").alias("repo_id"), F.col("name").alias("repo_name"), F.col("owner").alias("repo_owner"))
+    names = repos.select(
+        F.col("id").alias("repo_id"), F.col("name").alias("repo_name"), F.col("owner").alias("repo_owner")
+    )
     described = lookup(issues.where(F.col("state") == "open"), names, "repo_id").fillna({"difficulty": "unknown"})
     return with_issue_columns(recommended, described, "title", "difficulty", "language", "repo_name", "repo_owner")
 
@@ -75,7 +77,9 @@ def recommend_issues(
 ) -> DataFrame:
     """Every user's feed, one row per issue, ready to be shown."""
     detailed = with_details(recommendations(feeds(users, issues, enrollments, size)), issues, repos)
-    return detailed.select("user_id", "position", "issue_id", "title", "difficulty", "language", "repo_name", "repo_owner")
+    return detailed.select(
+        "user_id", "position", "issue_id", "title", "difficulty", "language", "repo_name", "repo_owner"
+    )
 
 
 def page_of_matches(
@@ -89,7 +93,9 @@ def page_of_matches(
     in_language = issues if language is None else issues.where(F.col("language") == language)
     shelves = shelve(in_language.withColumn("language", F.lit(ANY_LANGUAGE)))
     wants = users.select(
-        F.col("id").alias("user_id"), F.col("skill_level").alias("difficulty"), F.lit(ANY_LANGUAGE).alias("shelf_language")
+        F.col("id").alias("user_id"),
+        F.col("skill_level").alias("difficulty"),
+        F.lit(ANY_LANGUAGE).alias("shelf_language"),
     )
     pages = first_untaken(wants, shelves, enrollments, limit, offset)
     stock = broadcast_if_few(shelves.groupBy(*SHELF).agg(F.count("*").alias("stock")))

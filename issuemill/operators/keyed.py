@@ -30,11 +30,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left") ->
     directly, which is not so when the table was just aggregated by the same key. Adding the key's
     hash to the join columns gives the join shuffles of its own.
     """
-    keys = key_list(keys)
-    key_hash = F.xxhash64(*keys)
-    table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys})
-    joined = rows.withColumn("_key_hash", key_hash).join(table.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how)
-    return joined.drop("_key_hash")
+    keys, types = key_list(keys), dict(rows.dtypes)
+    # Equal numbers of different widths hash differently, so both sides hash the keys in the rows' types.
+    key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
+    rows, table = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
+    return rows.join(table, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def broadcast_if_few(table: DataFrame, most_rows: int = 10_000) -> DataFrame:

@@ -93,7 +93,9 @@ def _attempts(log: DataFrame, days: int) -> DataFrame:
         ["user_id", "enrollment_id"],
         "inner",
     )
-    first_named = named.where(F.col("moment") > F.col("start")).groupBy("enrollment_id").agg(F.min(ending).alias("named"))
+    first_named = named.where(F.col("moment") > F.col("start")).groupBy("enrollment_id").agg(
+        F.min(ending).alias("named")
+    )
 
     next_merge = {"merged": running_min(F.when(kind == "merge", ending))}
     attempts = (

@@ -49,7 +49,9 @@ def leaderboard(user_totals: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFra
     """The users with the most points, numbered from 1. Only those few rows pass through the window."""
     order = (F.desc("points_total"), "user_id")
     top = user_totals.orderBy(*order).limit(size)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "user_id", "username", "points_total")
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).alias("position"), "user_id", "username", "points_total"
+    )
 
 
 def points_ledger(replayed: DataFrame) -> DataFrame:
@@ -61,13 +63,16 @@ def points_ledger(replayed: DataFrame) -> DataFrame:
 
     def entry(reason: str, number: Column, balance: Column) -> Column:
         fields = {"entry_no": number, "points": F.lit(POINTS[reason]), "balance": balance}
-        return F.struct(F.lit(reason).alias("reason"), *(value.cast("bigint").alias(name) for name, value in fields.items()))
+        return F.struct(
+            F.lit(reason).alias("reason"), *(value.cast("bigint").alias(name) for name, value in fields.items())
+        )
 
     bonuses = F.col("first.paid").cast("int")
     bonus = entry("first_contribution", F.lit(1), F.lit(POINTS["first_contribution"]))
     balance = F.col("checks") * POINTS["merged_pr"] + bonuses * POINTS["first_contribution"]
     award = entry("merged_pr", F.col("checks") + bonuses, balance)
-    entries = F.when(F.col("enrollment_id") == F.col("first.enrollment_id"), F.array(bonus, award)).otherwise(F.array(award))
+    is_first = F.col("enrollment_id") == F.col("first.enrollment_id")
+    entries = F.when(is_first, F.array(bonus, award)).otherwise(F.array(award))
     return paid.select("user_id", "enrollment_id", F.col("ended_at").alias("created_at"), F.inline(entries)).select(
         "user_id", "entry_no", "enrollment_id", "reason", "points", "created_at", "balance"
     )
@@ -98,7 +103,11 @@ def contribution_streaks(enrollments: DataFrame, min_days: int = STREAK_DAYS) ->
     return (
         days.withColumn("run", run)
         .groupBy("user_id", "run")
-        .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").cast("int").alias("streak_days"))
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.count("*").cast("int").alias("streak_days"),
+        )
         .where(F.col("streak_days") >= min_days)
         .withColumn("streak_points", F.floor(F.col("streak_days") / STREAK_DAYS) * POINTS["streak"])
         .drop("run")

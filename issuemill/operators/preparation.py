@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.domain import TIERS
 from issuemill.functions.text import char_count, code_block_count, linked_issue_count, normalize
-from issuemill.operators.funnel import FAILED_RULE, first_failed_rule
 from issuemill.operators.keyed import first_per_key
+from issuemill.operators.reports import FAILED_RULE, first_failed_rule, funnel
 
 MIN_TITLE_CHARS = 10
 MIN_DESCRIPTION_CHARS = 20
@@ -17,7 +17,6 @@ MIN_DESCRIPTION_CHARS = 20
 MAX_DESCRIPTION_CHARS = 10_000
 
 RULES = ("nulls", "length", "label")
-DUPLICATE_STAGE = "duplicate_issue"
 
 
 def normalize_text(issues: DataFrame) -> DataFrame:
@@ -46,18 +45,18 @@ def screen_export(export: DataFrame) -> DataFrame:
     return tidy.withColumn(FAILED_RULE, first_failed_rule(passes)).drop("_is_filled")
 
 
-def issue_identity() -> Column:
-    """What makes exported rows copies of one issue."""
-    return F.col("github_issue_id")
-
-
 def training_set(screened: DataFrame) -> DataFrame:
     """Each issue's earliest close among the rows that passed ``screen_export``, with its features."""
     passed = screened.where(F.col(FAILED_RULE).isNull()).drop(FAILED_RULE)
-    unique = first_per_key(passed, [issue_identity()], ["closed_at", "event_id"])
+    unique = first_per_key(passed, ["github_issue_id"], ["closed_at", "event_id"])
     return with_text_features(unique.fillna(0, ["comment_count", "days_open", "resolver_prior_prs"]))
 
 
+def preparation_funnel(screened: DataFrame) -> DataFrame:
+    """How many of the screened rows each rule removes, and how many repeat an issue."""
+    return funnel(screened, RULES, "github_issue_id", "duplicate_issue")
+
+
 def dataset_stats(training: DataFrame) -> DataFrame:
     """One row with the size and label mix of a training set and the means of its features."""
     rows_of = {tier: F.count_if(F.col("difficulty") == tier) for tier in TIERS}

@@ -1,8 +1,8 @@
-"""Accounting for the rows that a sequence of cleaning rules removes, and for missing values."""
+"""Reports with a fixed set of lines: what a sequence of cleaning rules removes, and missing values."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 FAILED_RULE = "failed_rule"
 
 
+def tabulate(rows: DataFrame, lines: Iterable[Mapping[str, Column | str | int]]) -> DataFrame:
+    """One row per line, whose cells are constants or aggregates of the rows.
+
+    All lines come from a single pass, and each is there even if no row counts toward it.
+    """
+    structs = (F.struct(*(F.lit(cell).alias(name) for name, cell in line.items())) for line in lines)
+    return rows.agg(F.array(*structs).alias("lines")).select(F.inline("lines"))
+
+
 def first_failed_rule(passes: Mapping[str, Column]) -> Column:
     """The name of the first rule that a row does not pass; null if it passes all. Use it as a column of its own.
 
@@ -19,7 +28,7 @@ def first_failed_rule(passes: Mapping[str, Column]) -> Column:
     return F.explode(F.array(F.coalesce(*(F.when(~passed, name) for name, passed in passes.items()))))
 
 
-def funnel(screened: DataFrame, rules: Sequence[str], identity: Column, duplicate_stage: str) -> DataFrame:
+def funnel(screened: DataFrame, rules: Sequence[str], identity: Column | str, duplicate_stage: str) -> DataFrame:
     """The rows removed and left at each stage: the input, each rule, and the removal of duplicates.
 
     A row is charged to its ``FAILED_RULE``. Rows that fail none are duplicates if they share their
@@ -32,28 +41,17 @@ def funnel(screened: DataFrame, rules: Sequence[str], identity: Column, duplicat
         **{rule: F.count_if(failed == rule) for rule in rules},
         duplicate_stage: F.count_if(failed.isNull()) - kept,
     }
-    stages, left = [], F.count("*")
+    lines, left = [], F.count("*")
     for number, (stage, rows) in enumerate(removed.items()):
         left = left - rows
-        stages.append(
-            F.struct(
-                F.lit(number).alias("stage_no"),
-                F.lit(stage).alias("stage"),
-                rows.alias("rows_removed"),
-                left.alias("rows_left"),
-            )
-        )
-    return screened.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
+        lines.append({"stage_no": number, "stage": stage, "rows_removed": rows, "rows_left": left})
+    return tabulate(screened, lines)
 
 
 def null_profile(rows: DataFrame) -> DataFrame:
-    """One row per column, with the number of rows and of nulls in it, from a single pass."""
-    columns = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("total_rows"),
-            F.count_if(F.col(name).isNull()).alias("null_rows"),
-        )
+    """One row per column, with the number of rows and of nulls in it."""
+    lines = (
+        {"column_name": name, "total_rows": F.count("*"), "null_rows": F.count_if(F.col(name).isNull())}
         for name in rows.columns
-    ]
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    )
+    return tabulate(rows, lines)

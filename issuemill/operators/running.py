@@ -26,7 +26,10 @@ IS_HOT = "_is_hot"
 
 # Session setting: a key is never cut into slices of fewer rows than this.
 MIN_SLICE_ROWS = "spark.issuemill.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 25_000
+_DEFAULT_MIN_SLICE_ROWS = 5_000
+
+# An input that would give no more slices than this is not worth searching for hot keys.
+_FEW_SLICES = 8
 
 # Bounds the sample, the cut points and the carried totals, whatever the size of the input.
 _MAX_SLICES = 16_384
@@ -65,7 +68,7 @@ def slice_hot_keys(rows: DataFrame, keys: Keys, order: Sequence[Column | str]) -
     total = rows.count()
     smallest = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
     slice_rows = max(smallest, total // _slice_count(rows), 1)
-    if total <= slice_rows:
+    if total <= _FEW_SLICES * smallest:
         return Sliced(whole, 1)
 
     step = min(_SAMPLES_PER_SLICE, slice_rows)
@@ -129,7 +132,9 @@ def count_earlier(rows: DataFrame, events: DataFrame, key: str, time: str, name:
     reduced to one timeline row per key and instant first, so copies of a row cost nothing.
     """
     marks = rows.select(key, time, F.lit(0).alias("_events")).union(events.select(key, time, F.lit(1)))
-    timeline = marks.dropna().groupBy(key, time).agg(F.sum("_events").alias("_events"), F.min("_events").alias("_least"))
+    timeline = marks.dropna().groupBy(key, time).agg(
+        F.sum("_events").alias("_events"), F.min("_events").alias("_least")
+    )
     timeline = accumulate(materialize(timeline), key, [time], {"_so_far": running_sum(F.col("_events"))})
     counts = timeline.where(F.col("_least") == 0).select(key, time, (F.col("_so_far") - F.col("_events")).alias(name))
     return lookup(rows, counts, [key, time]).withColumn(name, F.zeroifnull(name))
@@ -141,7 +146,9 @@ def _accumulate_slices(
     direction = F.desc if backwards else F.asc
     own_slice = Window.partitionBy(*keys, SLICE).orderBy(*map(direction, order))
     own_slice = own_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = sliced.rows.withColumns({name: total.aggregate(total.value).over(own_slice) for name, total in totals.items()})
+    rows = sliced.rows.withColumns(
+        {name: total.aggregate(total.value).over(own_slice) for name, total in totals.items()}
+    )
     if sliced.most_slices > 1:
         slice_key = F.struct(*keys, SLICE)
         earlier_slices = Window.partitionBy(*keys).orderBy(direction(SLICE)).rowsBetween(Window.unboundedPreceding, -1)

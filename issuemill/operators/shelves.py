@@ -7,12 +7,13 @@ issues among a shelf's first k + n. So the work grows with users plus enrollment
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.functions.text import or_empty
 from issuemill.operators.keyed import MAX_TOP_ROWS, Keys, broadcast_if_few, lookup, top_per_key
 from issuemill.operators.running import number_rows
+from issuemill.session import shuffle_partitions
 from issuemill.sources.scratch import materialize
 
 SHELF = ("difficulty", "shelf_language")
@@ -21,6 +22,8 @@ ANY_LANGUAGE = ""
 # The fronts of this many shelves, a million ids at most, are broadcast.
 _FEW_SHELVES = 1000
 
+_STRETCH = 10_000
+
 
 def shelve(issues: DataFrame, *columns: str) -> DataFrame:
     """One row per open issue and shelf that it stands on, with the given columns of the issue."""
@@ -35,45 +38,62 @@ def first_untaken(
 ) -> DataFrame:
     """For each user and shelf in ``wants``, the ``issue_ids`` of the first ``count`` untaken issues after ``skip``.
 
-    A want that finds nothing has an empty list or no row. Most are served from the first ``front``
-    issues of each shelf. Only users with too many enrollments for that have the shelves that
-    they want numbered in full.
+    A want that finds nothing has an empty list or no row. Wants are served from at most the first
+    ``front`` issues of each shelf. Only if a user has taken nearly all of those is that shelf
+    numbered in full.
     """
     taken = enrollments.select("user_id", "issue_id")
-    loads = taken.groupBy("user_id").agg(F.count("*").alias("load"))
-    reach = skip + count + (loads.agg(F.max("load")).first()[0] or 0)
+    reach = skip + count + (taken.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0)
+    served = _from_front(wants, shelves, taken, count, skip, min(reach, front))
     if reach <= front:
-        return _from_front(wants, shelves, taken, count, skip, reach)
+        return served.drop("ran_out")
 
-    reaching = wants.join(loads, "user_id", "left").withColumn("reach", skip + count + F.zeroifnull("load"))
-    near = _from_front(reaching.where(F.col("reach") <= front), shelves, taken, count, skip, front)
-    far = materialize(reaching.where(F.col("reach") > front))
-    return near.unionByName(_from_anywhere(far, shelves, taken, count, skip, front))
+    served = materialize(served)
+    unserved = served.where("ran_out").select("user_id", *SHELF)
+    from_front = served.where(~F.col("ran_out")).drop("ran_out")
+    if unserved.isEmpty():
+        return from_front
+    return from_front.unionByName(_from_anywhere(unserved, shelves, taken, count, skip))
 
 
 def _from_front(wants: DataFrame, shelves: DataFrame, taken: DataFrame, count: int, skip: int, depth: int) -> DataFrame:
     """Serve wants from arrays that hold at most ``depth`` ids: a shelf's front, and what a user took of it."""
     leading = top_per_key(shelves, SHELF, ["issue_id"], depth)
-    fronts = broadcast_if_few(leading.groupBy(*SHELF).agg(F.sort_array(F.collect_list("issue_id")).alias("front")), _FEW_SHELVES)
+    fronts = broadcast_if_few(leading.groupBy(*SHELF).agg(_sorted_ids().alias("front")), _FEW_SHELVES)
     taken_from_front = lookup(taken, fronts.select(*SHELF, F.explode("front").alias("issue_id")), "issue_id", "inner")
     gaps = taken_from_front.groupBy("user_id", *SHELF).agg(F.collect_set("issue_id").alias("gaps"))
     taken_ids = F.coalesce("gaps", F.array().cast("array<bigint>"))
     untaken = F.array_except(F.slice("front", 1, skip + count + F.size(taken_ids)), taken_ids)
-    served = lookup(wants.join(gaps, ["user_id", *SHELF], "left"), fronts, SHELF, "inner")
-    return served.select("user_id", *SHELF, F.slice(untaken, skip + 1, count).alias("issue_ids"))
-
-
-def _from_anywhere(wants: DataFrame, shelves: DataFrame, taken: DataFrame, count: int, skip: int, section: int) -> DataFrame:
-    """Serve wants by joining each to as many sections of its shelf as its ``reach`` covers."""
-    wanted_shelves = materialize(lookup(shelves, broadcast_if_few(wants.select(*SHELF).distinct()), SHELF, "left_semi"))
-    placed = number_rows(wanted_shelves, SHELF, ["issue_id"], "place")
-    sections = placed.select(*SHELF, F.ceil(F.col("place") / section).alias("section"), "issue_id")
-    covered = F.sequence(F.lit(1).cast("bigint"), F.ceil(F.col("reach") / section))
-    within_reach = wants.select("user_id", *SHELF, F.explode(covered).alias("section")).join(sections, [*SHELF, "section"])
-    own = lookup(taken, wants.select("user_id").distinct(), "user_id", "left_semi").distinct()
+    return (
+        lookup(wants.join(gaps, ["user_id", *SHELF], "left"), fronts, SHELF, "inner")
+        .withColumn("issue_ids", F.slice(untaken, skip + 1, count))
+        .withColumn("ran_out", (F.size("issue_ids") < count) & (F.size("front") == depth))
+        .select("user_id", *SHELF, "issue_ids", "ran_out")
+    )
+
+
+def _from_anywhere(wants: DataFrame, shelves: DataFrame, taken: DataFrame, count: int, skip: int) -> DataFrame:
+    """Serve wants by looking up, one row each, all the places on the shelf that they can need."""
+    wanted_shelves = lookup(shelves, broadcast_if_few(wants.select(*SHELF).distinct()), SHELF, "left_semi")
+    placed = number_rows(materialize(wanted_shelves), SHELF, ["issue_id"], "place")
+    own = materialize(lookup(taken.distinct(), wants.select("user_id").distinct(), "user_id", "left_semi"))
+    reaching = wants.join(own.groupBy("user_id").count(), "user_id", "left").select(
+        "user_id", *SHELF, (skip + count + F.zeroifnull("count")).alias("reach")
+    )
+    # One user's places are listed stretch by stretch, in many tasks.
+    first, last = F.col("first"), F.least(F.col("first") + _STRETCH - 1, F.col("reach"))
+    stretches = reaching.withColumn("first", F.explode(F.sequence(F.lit(1), "reach", F.lit(_STRETCH))))
+    places = stretches.repartition(shuffle_partitions(wants.sparkSession), "user_id", "first").select(
+        "user_id", *SHELF, F.explode(F.sequence(first, last)).alias("place")
+    )
+    # Spark takes the exploded places for as small as the stretches, and would broadcast them without the hint.
+    within_reach = lookup(places.hint("merge"), placed, [*SHELF, "place"], "inner")
     untaken = _leading(within_reach.join(own, ["user_id", "issue_id"], "left_anti"), ["user_id", *SHELF], skip + count)
-    page = untaken.where(F.col("position") > skip)
-    return page.groupBy("user_id", *SHELF).agg(F.sort_array(F.collect_list("issue_id")).alias("issue_ids"))
+    return untaken.where(F.col("position") > skip).groupBy("user_id", *SHELF).agg(_sorted_ids().alias("issue_ids"))
+
+
+def _sorted_ids() -> Column:
+    return F.sort_array(F.collect_list("issue_id"))
 
 
 def _leading(rows: DataFrame, keys: Keys, count: int) -> DataFrame:

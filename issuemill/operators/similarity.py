@@ -8,8 +8,7 @@ inequality, could still hold an issue as good as the user's last.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,12 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.domain import DEFAULT_SEED
+from issuemill.functions.arrays import matrix
 from issuemill.functions.vectors import dot, elementwise, is_usable, unit_length
 from issuemill.operators.cells import fit_cells, unit_vectors, with_cells
 from issuemill.operators.feeds import FEED_SIZE, feeds
-from issuemill.operators.keyed import lookup
+from issuemill.operators.keyed import broadcast_if_few, lookup
 from issuemill.operators.shelves import ANY_LANGUAGE, SHELF, shelve
-from issuemill.operators.tiles import QUERY_BATCH, SCORE_DECIMALS, best_matches, in_tiles, matrix, tile_matches
+from issuemill.operators.tiles import SCORE_DECIMALS, TileSize, best_matches, in_tiles, tile_matches
 from issuemill.session import in_parallel
 from issuemill.sources.scratch import materialize
 
@@ -35,15 +35,21 @@ _VISITS = "query_id bigint, difficulty string, shelf_language string, vector arr
 _MAX_CELLS = 4096
 _CLUSTERING_PASSES = 10
 
+# While cells are chosen, a tile holds all cells of a shelf.
+_CHOOSING_TILE = TileSize(queries=2048, items=_MAX_CELLS)
+
 
 @dataclass(frozen=True)
 class Search:
-    """From what size shelves are divided into cells, and how much of a shelf the first pass scores."""
+    """From what size a shelf is divided into cells, how large they are, and how many the first pass scores.
+
+    Sending a user to a cell costs as much as scoring thousands of issues, so small cells do not pay.
+    """
 
-    whole_shelf_rows: int = 50_000
-    first_pass_cells: int = 16
-    first_pass_rows: int = 4096
-    tile_rows: int = 8192
+    whole_shelf_rows: int = 250_000
+    cell_rows: int = 4096
+    first_pass_cells: int = 10
+    tile: TileSize = TileSize(queries=8192, items=32_768)
     seed: int = DEFAULT_SEED
 
 
@@ -70,43 +76,63 @@ def rank_by_similarity(
     The candidates are those of the rule-based feed before its cut; pass ``user_feeds`` if they are at hand.
     """
     user_feeds = feeds(users, issues, enrollments, size=1) if user_feeds is None else user_feeds
-    shelf_language = F.when(F.col("in_list"), F.col("primary_language")).otherwise(ANY_LANGUAGE)
-    seekers = (
-        users.withColumnRenamed("id", "user_id")
-        .join(user_feeds, "user_id")
-        .join(taste_profiles(enrollments, issues), "user_id")
-        .select(F.col("user_id").alias("query_id"), F.col("skill_level"), shelf_language, "vector", "load")
-        .toDF("query_id", *SHELF, "vector", "load")
+    profiled = users.withColumnRenamed("id", "user_id").join(taste_profiles(enrollments, issues), "user_id")
+    seekers = profiled.join(user_feeds, "user_id").select(
+        F.col("user_id").alias("query_id"),
+        F.col("skill_level").alias("difficulty"),
+        F.when(F.col("in_list"), F.col("primary_language")).otherwise(ANY_LANGUAGE).alias("shelf_language"),
+        "vector",
+        "load",
     )
-    stock = shelve(unit_vectors(issues), "vector").withColumnRenamed("issue_id", "item_id")
+    stock = shelve(issues.where(is_usable("embedding")), "embedding").withColumnRenamed("issue_id", "item_id")
     seekers, stock = in_parallel(users.sparkSession, materialize, [seekers, stock])
 
-    largest = stock.groupBy(*SHELF).count().agg(F.max("count")).first()[0] or 0
-    if largest <= search.whole_shelf_rows:
+    large_shelves = stock.groupBy(*SHELF).count().where(F.col("count") > search.whole_shelf_rows)
+    if large_shelves.isEmpty():
         matches = _score(seekers, stock, SHELF, enrollments, size, search)
     else:
-        matches = _search_cells(seekers, stock, enrollments, largest, size, exact, search)
+        matches = _search_cells(seekers, *_divide(stock, large_shelves, search), enrollments, size, exact, search)
     return best_matches(matches, size).select(
-        F.col("query_id").alias("user_id"), "position", F.col("item_id").alias("issue_id"), F.greatest(F.least("score", F.lit(1.0)), F.lit(0.0)).alias("match_score")
+        F.col("query_id").alias("user_id"),
+        "position",
+        F.col("item_id").alias("issue_id"),
+        F.greatest(F.least("score", F.lit(1.0)), F.lit(0.0)).alias("match_score"),
     )
 
 
-def _search_cells(
-    seekers: DataFrame, stock: DataFrame, enrollments: DataFrame, largest: int, size: int, exact: bool, search: Search
-) -> DataFrame:
-    cell_count = min(max(math.isqrt(largest) // 2, 2), _MAX_CELLS)
-    model = fit_cells(stock.where(F.col("shelf_language") == ANY_LANGUAGE), cell_count, search.seed, _CLUSTERING_PASSES)
+def _divide(stock: DataFrame, large_shelves: DataFrame, search: Search) -> tuple[DataFrame, np.ndarray]:
+    """The stock with each issue's ``cell`` and its cosine ``to_axis``, and the cells' axes.
+
+    A small shelf is one cell.
+    """
+    large_shelves = broadcast_if_few(large_shelves)
+    cell_count = min(large_shelves.agg(F.max("count")).first()[0] // search.cell_rows + 2, _MAX_CELLS)
+    sized, is_large = unit_vectors(lookup(stock, large_shelves, SHELF)), F.col("count").isNotNull()
+    each_issue_once = sized.where(is_large & (F.col("shelf_language") == ANY_LANGUAGE))
+    model = fit_cells(each_issue_once, cell_count, search.seed, _CLUSTERING_PASSES)
     axes = np.array([centre if centre.any() else np.ones_like(centre) for centre in model.clusterCenters()])
     axes /= np.linalg.norm(axes, axis=1, keepdims=True)
-    stock = materialize(with_cells(stock, model))
-    axis_table = stock.sparkSession.createDataFrame(pa.table({"cell": np.arange(len(axes), dtype="int32"), "axis": list(axes)}))
-    cones = stock.join(F.broadcast(axis_table), "cell").groupBy(*_CELL)
-    cones = materialize(cones.agg(F.count("*").alias("members"), F.min(dot("vector", "axis")).alias("rim")))
+
+    axis_table = pa.table({"cell": np.arange(len(axes), dtype="int32"), "axis": list(axes)})
+    placed = with_cells(sized, model).withColumn("cell", F.when(is_large, F.col("cell")).otherwise(0))
+    with_axes = placed.join(F.broadcast(stock.sparkSession.createDataFrame(axis_table)), "cell")
+    return materialize(with_axes.select(*stock.columns, "cell", dot("vector", "axis").alias("to_axis"))), axes
+
+
+def _search_cells(
+    seekers: DataFrame,
+    stock: DataFrame,
+    axes: np.ndarray,
+    enrollments: DataFrame,
+    size: int,
+    exact: bool,
+    search: Search,
+) -> DataFrame:
+    cones = materialize(stock.groupBy(*_CELL).agg(F.count("*").alias("members"), F.min("to_axis").alias("rim")))
 
     def score_pass(queries: DataFrame) -> DataFrame:
-        # A tile holds up to _MAX_CELLS cells, so every user meets all cells of their shelf at once.
-        tiles = in_tiles(queries, cones.withColumn("item_id", F.col("cell")), SHELF, _MAX_CELLS)
-        visits = materialize(tiles.applyInArrow(partial(_choose_cells, axes, size, search), _VISITS))
+        tiles = in_tiles(queries, cones.withColumn("item_id", F.col("cell")), SHELF, _CHOOSING_TILE)
+        visits = materialize(tiles.applyInArrow(partial(_choose_cells, axes, size, search.first_pass_cells), _VISITS))
         return _score(visits, stock, _CELL, enrollments, size, search)
 
     near = score_pass(seekers)
@@ -117,7 +143,7 @@ def _search_cells(
     return near.drop("position").unionByName(score_pass(seekers.join(last_scores, "query_id")))
 
 
-def _choose_cells(axes: np.ndarray, size: int, search: Search, seekers: pa.Table, cones: pa.Table) -> pa.Table:
+def _choose_cells(axes: np.ndarray, size: int, first_pass_cells: int, seekers: pa.Table, cones: pa.Table) -> pa.Table:
     """Pair users with the cells of the first pass or, given their ``score_to_beat``, with those of the second."""
     cones = cones.sort_by("cell")
     chosen = np.zeros((seekers.num_rows, cones.num_rows), dtype=bool)
@@ -125,13 +151,13 @@ def _choose_cells(axes: np.ndarray, size: int, search: Search, seekers: pa.Table
         angles = np.arccos((matrix(seekers["vector"]) @ axes[cones["cell"].to_numpy()].T).clip(-1, 1))
         nearest_first = np.argsort(angles.round(9), axis=1, kind="stable")
         members = cones["members"].to_numpy()[nearest_first]
-        # However many of the issues the user has taken already, enough others remain.
-        enough = seekers["load"].to_numpy()[:, None] + max(size, search.first_pass_rows)
-        is_near = (members.cumsum(axis=1) - members < enough) | (np.arange(cones.num_rows) < search.first_pass_cells)
-        np.put_along_axis(chosen, nearest_first, is_near, axis=1)
+        # The first pass goes on until it fills the feed even if the user's own issues are all among those seen.
+        is_needed = members.cumsum(axis=1) - members < seekers["load"].to_numpy()[:, None] + size
+        np.put_along_axis(chosen, nearest_first, is_needed | (np.arange(cones.num_rows) < first_pass_cells), axis=1)
         if "score_to_beat" in seekers.column_names:
-            best_possible = (1 + np.cos(np.maximum(angles - np.arccos(cones["rim"].to_numpy().clip(-1, 1)), 0))) / 2
-            chosen = ~chosen & (best_possible >= seekers["score_to_beat"].to_numpy()[:, None] - 2 * 10.0**-SCORE_DECIMALS)
+            least_angles = np.maximum(angles - np.arccos(cones["rim"].to_numpy().clip(-1, 1)), 0)
+            to_tie = seekers["score_to_beat"].to_numpy()[:, None] - 2 * 10.0**-SCORE_DECIMALS
+            chosen = ~chosen & ((1 + np.cos(least_angles)) / 2 >= to_tie)
     rows, columns = np.nonzero(chosen)
     return seekers.select(["query_id", *SHELF, "vector"]).take(rows).append_column("cell", cones["cell"].take(columns))
 
@@ -142,12 +168,14 @@ def _score(
     """The ``tile_matches`` of users with the issues that share their keys and that they have not taken."""
     taken = enrollments.select(F.col("user_id").alias("query_id"), F.col("issue_id").alias("item_id")).distinct()
     barred = lookup(taken, stock.select("item_id", *keys), "item_id", "inner")
-    return tile_matches(queries.select("query_id", *keys, "vector"), stock, keys, _match_scores, size, search.tile_rows, barred)
+    queries, items = queries.select("query_id", *keys, "vector"), stock.select("item_id", *keys, "embedding")
+    return tile_matches(queries, items, keys, _match_scores, size, search.tile, barred)
 
 
-def _match_scores(queries: pa.Table, items: pa.Table) -> Iterator[np.ndarray]:
-    # With a constant added to both sides' vectors, their product is (1 + cosine) / 2 in one step.
-    profiles, issues = (np.insert(matrix(side["vector"]), 0, 1.0, axis=1) for side in (queries, items))
+def _match_scores(queries: pa.Table, items: pa.Table) -> Callable[[slice], np.ndarray]:
+    embeddings = matrix(items["embedding"]).astype(float)
+    directions = embeddings / np.linalg.norm(embeddings, axis=1, keepdims=True)
+    # With a 1 put before both sides' unit vectors, half their product is (1 + cosine) / 2.
+    profiles, issues = (np.insert(side, 0, 1.0, axis=1) for side in (matrix(queries["vector"]), directions))
     halved = np.ascontiguousarray(issues.T / 2)
-    for first in range(0, len(profiles), QUERY_BATCH):
-        yield profiles[first : first + QUERY_BATCH] @ halved
+    return lambda batch: profiles[batch] @ halved

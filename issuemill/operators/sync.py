@@ -14,7 +14,9 @@ def fresh_listings(read_pages: DataFrame, repos: DataFrame) -> DataFrame:
 
     The host treats repo names alike in any case; a shared name belongs to the lowest id.
     """
-    names = repos.select(F.lower("full_name").alias("listed_name"), F.col("id").alias("repo_id"), "language", "last_synced_at")
+    names = repos.select(
+        F.lower("full_name").alias("listed_name"), F.col("id").alias("repo_id"), "language", "last_synced_at"
+    )
     listings = read_pages.where((F.col("endpoint") == "repo") & F.col("items").isNotNull())
     tracked = lookup(
         listings.withColumn("listed_name", F.lower("repo_name")),
@@ -50,7 +52,7 @@ def outdated_issues(listed: DataFrame, issues: DataFrame) -> DataFrame:
     news = listed.select("github_url", F.struct("state", "comment_count", "updated_at").alias("listed"))
     corrected = {name: F.coalesce(F.col("listed")[name], name) for name in ("state", "comment_count", "updated_at")}
     is_later = F.col("updated_at").isNull() | (F.col("listed.updated_at") > F.col("updated_at"))
-    is_same = corrected["state"].eqNullSafe(F.col("state")) & corrected["comment_count"].eqNullSafe(F.col("comment_count"))
+    is_same = F.struct(corrected["state"], corrected["comment_count"]) == F.struct("state", "comment_count")
     return lookup(issues, news, "github_url", "inner").where(is_later & ~is_same).withColumns(corrected).drop("listed")
 
 
@@ -61,7 +63,9 @@ def missing_issues(listed: DataFrame, issues: DataFrame) -> DataFrame:
     return listed.fillna({"comment_count": 0})
 
 
-def sync_report(repos: DataFrame, listings: DataFrame, listed: DataFrame, added: DataFrame, updated: DataFrame) -> DataFrame:
+def sync_report(
+    repos: DataFrame, listings: DataFrame, listed: DataFrame, added: DataFrame, updated: DataFrame
+) -> DataFrame:
     """One row per tracked repo with what the sync read and changed, and how current the repo is afterwards."""
     counted = {"pages": listings, "listed_issues": listed, "added_issues": added, "updated_issues": updated}
     marks = listings.select("repo_id", F.lit("pages").alias("kind"), "fetched_at")

@@ -7,62 +7,70 @@ So no pair of rows is ever formed, and no task sees more than a tile however lar
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from issuemill.operators.keyed import Keys, broadcast_if_few, key_list, lookup, top_per_key
+from issuemill.session import shuffle_partitions
 
 # Scores are compared at this many decimals; ties go to the lowest item id.
 SCORE_DECIMALS = 6
 
-# A scorer yields the score matrices of this many queries at a time, small enough to stay in the CPU cache.
-QUERY_BATCH = 64
+# Takes a tile's queries and items, and returns a function from a slice of the queries to their rows
+# of the score matrix. A score of -inf keeps a query from getting that item.
+Scorer = Callable[[pa.Table, pa.Table], Callable[[slice], np.ndarray]]
 
-# Takes a tile's queries and items. Yields one row of scores per query, with -inf for items that it must not get.
-Scorer = Callable[[pa.Table, pa.Table], Iterator[np.ndarray]]
-
-_SIDES = ("query", "item")
 _MATCHES = "query_id bigint, item_id bigint, score double, rounded double"
-_STRIPES_PER_MATCH = 8
+
+# So many scores are held at a time.
+_BATCH_CELLS = 1 << 21
+_STRIPE_WIDTH = 64
+
+
+@dataclass(frozen=True)
+class TileSize:
+    """About how many queries and items a tile has at most."""
+
+    queries: int
+    items: int
 
 
 def in_tiles(
-    queries: DataFrame, items: DataFrame, keys: Keys, tile_rows: int, barred: DataFrame | None = None
+    queries: DataFrame, items: DataFrame, keys: Keys, size: TileSize, barred: DataFrame | None = None
 ) -> PandasCogroupedOps:
-    """Cogroup rows that have a ``query_id`` with rows that have an ``item_id``, about ``tile_rows`` of each at a time.
+    """Cogroup rows that have a ``query_id`` with rows that have an ``item_id``, tile by tile.
 
     A ``barred`` row has the keys and both ids. It goes to that pair's tile as one more row of the
     items, the only kind with a ``query_id``. Queries and items are read twice, so materialize them
     if they are costly to compute.
     """
     keys = key_list(keys)
-    members = queries.select(*keys, F.lit("query").alias("side")).union(items.select(*keys, F.lit("item")))
-    part_counts = (
-        F.ceil(F.count_if(F.col("side") == side) / tile_rows).cast("int").alias(f"{side}_parts") for side in _SIDES
+    members = queries.select(*keys, F.lit(True).alias("is_query")).union(items.select(*keys, F.lit(False)))
+    counted = members.groupBy(*keys).agg(
+        F.ceil(F.count_if("is_query") / size.queries).cast("int").alias("query_parts"),
+        F.ceil(F.count_if(~F.col("is_query")) / size.items).cast("int").alias("item_parts"),
     )
-    grid = broadcast_if_few(members.groupBy(*keys).agg(*part_counts).where(F.least("query_parts", "item_parts") > 0))
+    grid = broadcast_if_few(counted.where(F.least("query_parts", "item_parts") > 0))
 
     def placed(rows: DataFrame) -> DataFrame:
-        """Put each row in its own part of a side whose id it has, and in every part of the other side."""
-        parts = [
-            F.pmod(F.hash(f"{side}_id"), F.col(f"{side}_parts")).alias(f"{side}_part")
-            if f"{side}_id" in rows.columns
-            else F.explode(F.sequence(F.lit(0), F.col(f"{side}_parts") - 1)).alias(f"{side}_part")
-            for side in _SIDES
-        ]
-        return lookup(rows, grid, keys, "inner").select(*(F.col(name).alias(name) for name in rows.columns), *parts)
-
-    tile, right = (*keys, "query_part", "item_part"), placed(items)
+        # New names keep the two sides apart when both stem from one DataFrame.
+        columns = [F.col(name).alias(name) for name in rows.columns]
+        return lookup(rows, grid, keys, "inner").select(*columns, _part(rows, "query"), _part(rows, "item"))
+
+    left, right = placed(queries), placed(items)
     if barred is not None:
         right = right.unionByName(placed(barred), allowMissingColumns=True)
-    return placed(queries).groupBy(*tile).cogroup(right.groupBy(*tile))
+    # Tiles are far more work than their bytes suggest, so adaptive execution must not merge the partitions.
+    partitions, tile = shuffle_partitions(queries.sparkSession), (*keys, "query_part", "item_part")
+    left, right = (side.repartition(partitions, *tile).groupBy(*tile) for side in (left, right))
+    return left.cogroup(right)
 
 
 def tile_matches(
@@ -71,11 +79,11 @@ def tile_matches(
     keys: Keys,
     scorer: Scorer,
     count: int,
-    tile_rows: int,
+    size: TileSize,
     barred: DataFrame | None = None,
 ) -> DataFrame:
     """For each query and tile (see ``in_tiles``), the best items with their ``score``, exact and ``rounded``."""
-    return in_tiles(queries, items, keys, tile_rows, barred).applyInArrow(partial(_match_tile, scorer, count), _MATCHES)
+    return in_tiles(queries, items, keys, size, barred).applyInArrow(partial(_match_tile, scorer, count), _MATCHES)
 
 
 def best_matches(matches: DataFrame, count: int) -> DataFrame:
@@ -83,26 +91,26 @@ def best_matches(matches: DataFrame, count: int) -> DataFrame:
     return top_per_key(matches, "query_id", [F.desc("rounded"), "item_id"], count)
 
 
-def ragged(lists: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row number and the value of every element of a column of lists; a null list has none."""
-    lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
-    return np.repeat(np.arange(len(lists)), lengths), pc.list_flatten(lists).to_numpy()
-
-
-def matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """A non-empty column of equally long lists as a matrix."""
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+def _part(rows: DataFrame, side: str) -> Column:
+    """A row's own part of a side whose id it has, or else every part of that side."""
+    parts = F.col(f"{side}_parts")
+    if f"{side}_id" in rows.columns:
+        return F.pmod(F.hash(f"{side}_id"), parts).alias(f"{side}_part")
+    return F.explode(F.sequence(F.lit(0), parts - 1)).alias(f"{side}_part")
 
 
 def _match_tile(scorer: Scorer, count: int, queries: pa.Table, items: pa.Table) -> pa.Table:
     items, barred_rows, barred_columns = _set_barred_aside(queries, items.sort_by("item_id"))
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     if queries.num_rows and items.num_rows:
-        for batch, scores in enumerate(scorer(queries, items)):
-            in_batch = barred_rows // QUERY_BATCH == batch
-            scores[barred_rows[in_batch] % QUERY_BATCH, barred_columns[in_batch]] = -np.inf
-            rows, columns = _best_cells(scores, count)
-            found.append((rows + batch * QUERY_BATCH, columns, scores[rows, columns]))
+        scores_of, batch_rows = scorer(queries, items), max(_BATCH_CELLS // items.num_rows, 1)
+        for first in range(0, queries.num_rows, batch_rows):
+            scores = scores_of(slice(first, first + batch_rows))
+            barred = slice(*np.searchsorted(barred_rows, [first, first + batch_rows]))
+            scores[barred_rows[barred] - first, barred_columns[barred]] = -np.inf
+            columns, best = _best_columns(scores, count)
+            is_allowed = best > -np.inf
+            found.append((first + np.nonzero(is_allowed)[0], columns[is_allowed], best[is_allowed]))
     rows, columns, best = map(np.concatenate, zip(*found))
     return pa.table(
         {
@@ -115,25 +123,31 @@ def _match_tile(scorer: Scorer, count: int, queries: pa.Table, items: pa.Table)
 
 
 def _set_barred_aside(queries: pa.Table, rows: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-    """The true items among the rows, and the rows and columns of the barred cells of the score matrix."""
+    """The true items among the rows, and the ascending rows and the columns of the barred scores."""
     if "query_id" not in rows.column_names:
         return rows, np.empty(0, int), np.empty(0, int)
     items = rows.filter(rows["query_id"].is_null())
-    pairs = rows.filter(pc.is_in(rows["query_id"], queries["query_id"]))
-    cells = (pc.index_in(pairs[name], side[name]).to_numpy() for name, side in (("query_id", queries), ("item_id", items)))
-    return items, *cells
-
-
-def _best_cells(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns of each row's ``count`` best finite scores."""
-    floor = np.full((len(scores), 1), np.finfo(float).min)
-    stripes = min(_STRIPES_PER_MATCH * count, scores.shape[1])
-    if stripes > count:
-        # The best scores of ``count`` disjoint stripes of a row bound its ``count``-th best from below.
-        width = scores.shape[1] // stripes
-        peaks = scores[:, : stripes * width].reshape(len(scores), width, stripes).max(axis=1)
-        floor = np.maximum(floor, np.partition(peaks, -count, axis=1)[:, [-count]] - 10.0**-SCORE_DECIMALS)
-    rows, columns = np.divmod(np.flatnonzero(scores >= floor), scores.shape[1])
-    order = np.lexsort((-scores[rows, columns].round(SCORE_DECIMALS), rows))
-    is_among_best = np.arange(len(rows)) - np.searchsorted(rows, rows) < count
-    return rows[is_among_best], columns[order][is_among_best]
+    cells = {
+        "row": pc.index_in(rows["query_id"], queries["query_id"]),
+        "column": pc.index_in(rows["item_id"], items["item_id"]),
+    }
+    barred = pa.table(cells).drop_null().sort_by("row")
+    return items, barred["row"].to_numpy(), barred["column"].to_numpy()
+
+
+def _best_columns(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns and values of each row's best scores. They lie in the row's best stripes, which are found first."""
+    width = scores.shape[1]
+    starts = np.arange(0, width, _STRIPE_WIDTH)
+    best_starts = starts[_leading(np.maximum.reduceat(scores, starts, axis=1), count)]
+    columns = (best_starts[:, :, None] + np.arange(_STRIPE_WIDTH)).reshape(len(scores), -1)
+    values = np.where(columns < width, np.take_along_axis(scores, np.minimum(columns, width - 1), axis=1), -np.inf)
+    picked = _leading(values, count)
+    return np.take_along_axis(columns, picked, axis=1), np.take_along_axis(values, picked, axis=1)
+
+
+def _leading(values: np.ndarray, count: int) -> np.ndarray:
+    """The ascending columns of each row's ``count`` highest rounded values, preferring the leftmost of equal ones."""
+    width = values.shape[1]
+    order = np.arange(width) - np.rint(values * 10**SCORE_DECIMALS) * width
+    return np.sort(np.argpartition(order, min(count, width) - 1, axis=1)[:, :count], axis=1)

@@ -49,7 +49,10 @@ def new_users(summaries: DataFrame, users: DataFrame) -> DataFrame:
 def with_latest_preferences(users: DataFrame, requests: DataFrame) -> DataFrame:
     """All users with the skill level and languages of their latest valid change, made at ``changed_at``."""
     changes = requests.where((F.col("kind") == "profile") & F.col("skill_level").isin(*TIERS)).select(
-        F.col("user_id").alias("id"), F.struct("skill_level", "primary_language").alias("choice"), "requested_at", "request_id"
+        F.col("user_id").alias("id"),
+        F.struct("skill_level", "primary_language").alias("choice"),
+        "requested_at",
+        "request_id",
     )
     latest = last_per_key(changes.dropna(subset=["id"]), ["id"], [request_order()])
     was_changed = F.col("choice").isNotNull()

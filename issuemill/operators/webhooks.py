@@ -142,7 +142,8 @@ def updated_issues(routed: DataFrame, issues: DataFrame) -> DataFrame:
 def with_latest_state(issues: DataFrame, routed: DataFrame) -> DataFrame:
     """All stored issues, opened or closed as the deliveries leave them."""
     states = latest_issue_states(routed).select("github_issue_id", F.col("state").alias("new_state"))
-    return lookup(issues, states, "github_issue_id").withColumn("state", F.coalesce("new_state", "state")).drop("new_state")
+    paired = lookup(issues, states, "github_issue_id")
+    return paired.withColumn("state", F.coalesce("new_state", "state")).drop("new_state")
 
 
 def _issue_deliveries(routed: DataFrame) -> DataFrame:
@@ -197,7 +198,9 @@ def _interpret(screened: DataFrame) -> DataFrame:
         .when(F.col("merge").isNotNull(), "pr_merged")
         .otherwise("ignored")
     )
-    parts = {"issue": F.when(is_about_issue, issue), "repo": F.when(is_about_issue, repo), "merge": F.when(is_merge, merge)}
+    parts = {
+        "issue": F.when(is_about_issue, issue), "repo": F.when(is_about_issue, repo), "merge": F.when(is_merge, merge)
+    }
     return (
         screened.withColumn("action", F.when(accepted, or_empty(text("action"))))
         .withColumns(parts)

@@ -5,19 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from issuemill.jobs import archive as jobs
-from issuemill.operators import archive, preparation
-from issuemill.operators.funnel import null_profile
-from issuemill.plans.context import table
+from issuemill.operators import archive
+from issuemill.operators.reports import null_profile
+from issuemill.plans.context import table, text_table
+from issuemill.plans.training import archive_training_set
 from issuemill.session import in_parallel
 from issuemill.sources.archive_shards import read_shards, write_shards
-from issuemill.sources.csv_files import as_read_back, write_csv
+from issuemill.sources.csv_files import write_csv
 from issuemill.sources.scratch import materialize, scratch_folder
 
 
 def scan_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard the archive by month, and read back the daily volume of issue events in the labelled period."""
     folder = scratch_folder(spark, "shards")
-    write_shards(_events(spark, data_dir), folder)
+    write_shards(table(spark, data_dir, "archive_events"), folder)
     return archive.daily_volume(read_shards(spark, folder, archive.ISSUE_DAYS, "IssuesEvent"))
 
 
@@ -75,16 +76,11 @@ def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, label mix and feature means of the training set, which are also written as JSON."""
-    return jobs.write_stats(training_set(spark, data_dir), scratch_folder(spark, "stats")).rows
-
-
-def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of ``prepare_training_data`` without the detour through files."""
-    return preparation.training_set(preparation.screen_export(as_read_back(_labelled(spark, data_dir))))
+    return jobs.write_stats(archive_training_set(spark, data_dir), scratch_folder(spark, "stats")).rows
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "archive_events")
+    return text_table(spark, data_dir, "archive_events")
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,16 @@
 """The archive queries in plain SQL for DuckDB."""
 
-from issuemill.plans.fragments_sql import TIERS, fences, in_years, instant, integer, normalized, scalar, tier, valid_json
+from issuemill.plans.fragments_sql import (
+    TIERS,
+    fences,
+    in_years,
+    instant,
+    integer,
+    normalized,
+    scalar,
+    tier,
+    valid_json,
+)
 
 _EVENTS = f"(SELECT *, {valid_json('payload')} AS doc FROM archive_events)"
 
@@ -62,7 +72,8 @@ WHERE length(title) > 10 AND length(description) > 20
 """
 
 _LABELLED_AS_OF = f"""(
-    SELECT *, (SELECT count(*) FROM {_MERGES} m WHERE m.contributor = l.resolver AND m.created_at < l.closed_at) AS prior_prs
+    SELECT *, (SELECT count(*) FROM {_MERGES} m
+               WHERE m.contributor = l.resolver AND m.created_at < l.closed_at) AS prior_prs
     FROM ({LABEL_ARCHIVE}) l
 )"""
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from issuemill.jobs import corpus as jobs
 from issuemill.operators import cleaning, harvest, preparation
-from issuemill.plans.context import table
+from issuemill.plans.context import table, text_table
 from issuemill.sources.csv_files import read_csv, write_csv
 from issuemill.sources.scratch import scratch_folder
 
@@ -90,7 +90,7 @@ def shuffle_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "api_pages")
+    return text_table(spark, data_dir, "api_pages")
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,7 +96,8 @@ def _mentions(column: str, phrases: tuple[str, ...]) -> str:
 FLAG_CORPUS_NOISE = rf"""
 SELECT row_no, {_mentions('title', BOT_TITLE_PHRASES)} AS bot_title,
        {_mentions('title', UPTIME_TITLE_PHRASES)} AS uptime_title, {_mentions('body', BOT_BODY_PHRASES)} AS bot_body,
-       coalesce(10 * length(regexp_replace(title, '[\x00-\x7f]', '', 'g')) > 3 * length(title), false) AS non_ascii_title
+       coalesce(10 * length(regexp_replace(title, '[\x00-\x7f]', '', 'g')) > 3 * length(title), false)
+           AS non_ascii_title
 FROM labeled_issues
 """
 
@@ -137,7 +138,10 @@ TEXT_FEATURES = rf"""
 SELECT *, length(title) AS title_char_count, length(description) AS description_char_count,
        {fences('description')} // 2 AS code_block_count,
        len(regexp_extract_all(description, '#\p{{Nd}}')) AS linked_issue_count
-FROM (SELECT row_no, {normalized('title')} AS title, left({normalized('body')}, 10000) AS description FROM labeled_issues)
+FROM (
+    SELECT row_no, {normalized('title')} AS title, left({normalized('body')}, 10000) AS description
+    FROM labeled_issues
+)
 """
 
 CORPUS_CSV_ROUND_TRIP = """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from issuemill.jobs import enrollments as enrollment_jobs
 from issuemill.jobs import webhooks as webhook_jobs
 from issuemill.operators import enrollments, lifecycle, notifications, webhooks
-from issuemill.plans.context import CLOSING_TIME, EXPORT_TIME, SAMPLE_POLICY, scratch_store, table, tables
+from issuemill.plans.context import CLOSING_TIME, EXPORT_TIME, SAMPLE_POLICY, scratch_store, table, tables, webhook_log
 
 
 def enroll_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,13 +37,17 @@ def sweep_stale_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
 def complete_on_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrollments that the webhook log's merges complete; they are stored and their users notified."""
     store = scratch_store(spark, data_dir)
-    completed = webhook_jobs.complete_on_merge(store, store.read("webhook_deliveries"), SAMPLE_POLICY).rows
-    return completed.select(F.col("id").alias("enrollment_id"), "user_id", "issue_id", "status", "seq", "pr_url", "completed_at")
+    completed = webhook_jobs.complete_on_merge(store, webhook_log(spark, data_dir), SAMPLE_POLICY).rows
+    return completed.select(
+        F.col("id").alias("enrollment_id"), "user_id", "issue_id", "status", "seq", "pr_url", "completed_at"
+    )
 
 
 def match_prs_by_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active enrollments whose issue is mentioned by a merged pull request of their user."""
-    matched = enrollments.complete_by_mention(_merges(spark, data_dir), *tables(spark, data_dir, "enrollments", "issues"))
+    matched = enrollments.complete_by_mention(
+        _merges(spark, data_dir), *tables(spark, data_dir, "enrollments", "issues")
+    )
     return matched.select(F.col("id").alias("enrollment_id"), "user_id", "issue_id", "seq", "pr_url", "completed_at")
 
 
@@ -61,7 +65,7 @@ def enrollment_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def transition_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message that each webhook completion and each expiry adds to the outbox."""
     store = scratch_store(spark, data_dir)
-    return enrollment_jobs.notify_transitions(store, store.read("webhook_deliveries"), SAMPLE_POLICY, CLOSING_TIME).rows
+    return enrollment_jobs.notify_transitions(store, webhook_log(spark, data_dir), SAMPLE_POLICY, CLOSING_TIME).rows
 
 
 def pending_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,5 +74,5 @@ def pending_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merges(spark: SparkSession, data_dir: str) -> DataFrame:
-    log, users = tables(spark, data_dir, "webhook_deliveries", "app_users")
-    return webhooks.user_merges(webhooks.route_deliveries(log, SAMPLE_POLICY, ["merge"]), users)
+    routed = webhooks.route_deliveries(webhook_log(spark, data_dir), SAMPLE_POLICY, ["merge"])
+    return webhooks.user_merges(routed, table(spark, data_dir, "app_users"))

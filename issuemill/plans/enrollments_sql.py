@@ -3,6 +3,7 @@
 from issuemill.plans.entities_sql import USER_MERGES
 
 _FORTNIGHT = "INTERVAL 336 HOURS"
+_EXPORT_TIME = "TIMESTAMPTZ '2025-10-01 00:00:00+00'"
 _CLOSING_TIME = "TIMESTAMPTZ '2025-12-01 00:00:00+00'"
 
 ENROLL_USERS = """
@@ -38,14 +39,15 @@ WITHDRAW_ENROLLMENTS = """
 SELECT e.id AS enrollment_id, e.user_id, e.issue_id, if(count(request_id) > 0, 'dropped', e.status) AS status,
        min(requested_at) AS withdrawn_at
 FROM enrollments e
-LEFT JOIN app_requests r ON kind = 'withdraw' AND r.enrollment_id = e.id AND r.user_id = e.user_id AND e.status = 'enrolled'
+LEFT JOIN app_requests r
+  ON kind = 'withdraw' AND r.enrollment_id = e.id AND r.user_id = e.user_id AND e.status = 'enrolled'
 GROUP BY e.id, e.user_id, e.issue_id, e.status
 """
 
 SWEEP_STALE_ENROLLMENTS = f"""
 SELECT * REPLACE (if(expired, 'stale', status) AS status)
 FROM (
-    SELECT *, (status = 'enrolled' AND enrolled_at + {_FORTNIGHT} < TIMESTAMPTZ '2025-10-01 00:00:00+00') IS TRUE AS expired
+    SELECT *, (status = 'enrolled' AND enrolled_at + {_FORTNIGHT} < {_EXPORT_TIME}) IS TRUE AS expired
     FROM enrollments
 )
 """

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from issuemill.jobs import entities as entity_jobs
 from issuemill.jobs import webhooks as webhook_jobs
 from issuemill.operators import constraints, webhooks
-from issuemill.operators.keyed import lookup
-from issuemill.plans.context import SAMPLE_POLICY, scratch_store, table
+from issuemill.plans.context import SAMPLE_POLICY, scratch_store, table, webhook_log
+from issuemill.plans.views import issues_with_repos, with_stored_ids
 from issuemill.sources.schemas import ENTITY_TABLES
 from issuemill.sources.scratch import scratch_folder
 from issuemill.sources.store import Store
@@ -30,21 +30,26 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each webhook delivery's signature and body."""
-    screened = webhooks.screen_deliveries(table(spark, data_dir, "webhook_deliveries"), SAMPLE_POLICY)
+    screened = webhooks.screen_deliveries(webhook_log(spark, data_dir), SAMPLE_POLICY)
     return screened.select("seq", "delivery_id", "verdict", "accepted")
 
 
 def route_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route of each webhook delivery; faulty ones are also written to a rejects table."""
     store = scratch_store(spark, data_dir)
-    routed = webhook_jobs.route_events(store, store.read("webhook_deliveries"), SAMPLE_POLICY).rows
+    routed = webhook_jobs.route_events(store, webhook_log(spark, data_dir), SAMPLE_POLICY).rows
     return routed.select("seq", "event", "action", "route")
 
 
+def rejected_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The webhook deliveries that were refused or incomplete, with their body and the reason."""
+    return webhooks.rejects(webhooks.route_deliveries(webhook_log(spark, data_dir), SAMPLE_POLICY, ["faulty_body"]))
+
+
 def upsert_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repo table after the webhook log has added the repos that it mentions first."""
     store = scratch_store(spark, data_dir)
-    webhook_jobs.upsert_repos(store, store.read("webhook_deliveries"), SAMPLE_POLICY)
+    webhook_jobs.upsert_repos(store, webhook_log(spark, data_dir), SAMPLE_POLICY)
     columns = ("owner", "name", "full_name", "language", "stars", "description")
     return with_stored_ids(store, "repos").select("github_repo_id", "stored_id", *columns)
 
@@ -52,7 +57,7 @@ def upsert_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The issue table after the webhook log has been replayed into it."""
     store = scratch_store(spark, data_dir)
-    webhook_jobs.upsert_issues(store, store.read("webhook_deliveries"), SAMPLE_POLICY)
+    webhook_jobs.upsert_issues(store, webhook_log(spark, data_dir), SAMPLE_POLICY)
     return issues_with_repos(store).drop("repo_full_name")
 
 
@@ -75,16 +80,3 @@ def sync_tracked_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the tracked repos' issues from the saved listings, and report on each repo."""
     store = scratch_store(spark, data_dir)
     return entity_jobs.sync_tracked_repos(store, store.read("api_pages")).rows
-
-
-def with_stored_ids(store: Store, name: str) -> DataFrame:
-    """A table of the store with ``stored_id``: its id if the store's source has the row, and null if it is new."""
-    highest_stored = store.source.read(name).agg(F.max("id")).first()[0]
-    return store.read(name).withColumn("stored_id", F.when(F.col("id") <= F.lit(highest_stored), F.col("id")))
-
-
-def issues_with_repos(store: Store) -> DataFrame:
-    """The store's issues under the host's ids, with the full name of their repo."""
-    repos = store.read("repos").select(F.col("id").alias("repo_id"), "github_repo_id", F.col("full_name").alias("repo_full_name"))
-    columns = ("title", "description", "difficulty", "language", "state", "github_url", "comment_count", "repo_full_name")
-    return lookup(with_stored_ids(store, "issues"), repos, "repo_id").select("github_issue_id", "stored_id", "github_repo_id", *columns)

@@ -58,6 +58,12 @@ GROUP BY ALL
 
 ROUTE_EVENTS = f"SELECT seq, event, action, route FROM {_ROUTED}"
 
+REJECTED_DELIVERIES = f"""
+SELECT seq, delivery_id, received_at, event, if(route = 'rejected', verdict, route) AS reason, body
+FROM {_ROUTED}
+WHERE route IN ('rejected', 'incomplete')
+"""
+
 USER_MERGES = f"""
 SELECT user_id, seq, received_at, coalesce({scalar('doc', 'pull_request.html_url')}, '') AS pr_url,
        {scalar('doc', 'pull_request.body')} AS pr_body, {scalar('doc', 'repository.full_name')} AS full_name
@@ -66,7 +72,7 @@ FROM {_ROUTED} JOIN (SELECT github_username, min(id) AS user_id FROM app_users G
 WHERE route = 'pr_merged'
 """
 
-_ISSUE_DELIVERIES = f"""(
+ISSUE_DELIVERIES = f"""(
     SELECT seq, doc, {integer(scalar('doc', 'issue.id'))} AS github_issue_id,
            {integer(scalar('doc', 'repository.id'))} AS github_repo_id
     FROM {_ROUTED}
@@ -79,12 +85,12 @@ UNION ALL
 SELECT github_repo_id, NULL, {scalar('doc', 'repository.owner.login')}, {scalar('doc', 'repository.name')},
        {scalar('doc', 'repository.full_name')}, {scalar('doc', 'repository.language')},
        coalesce({integer(scalar('doc', 'repository.stargazers_count'))}, 0), {scalar('doc', 'repository.description')}
-FROM {_ISSUE_DELIVERIES} ANTI JOIN repos USING (github_repo_id)
+FROM {ISSUE_DELIVERIES} ANTI JOIN repos USING (github_repo_id)
 QUALIFY row_number() OVER (PARTITION BY github_repo_id ORDER BY seq) = 1
 """
 
 INGESTED_ISSUES = f"""
-WITH deliveries AS MATERIALIZED {_ISSUE_DELIVERIES},
+WITH deliveries AS MATERIALIZED {ISSUE_DELIVERIES},
 latest AS (
     SELECT github_issue_id, {scalar('doc', 'issue.state')} AS state,
            coalesce({integer(scalar('doc', 'issue.comments'))}, 0) AS comment_count
@@ -137,7 +143,8 @@ QUALIFY row_number() OVER (PARTITION BY u.id ORDER BY requested_at DESC, request
 
 def _violations(table: str, filled: str, length: str, enum: str, same: str, orphan: str) -> str:
     return f"""
-    SELECT '{table}' AS table_name, count(*) FILTER ({' OR '.join(f'{name} IS NULL' for name in filled.split())}) AS not_null,
+    SELECT '{table}' AS table_name,
+           count(*) FILTER ({' OR '.join(f'{name} IS NULL' for name in filled.split())}) AS not_null,
            count(*) FILTER ({length}) AS length, count(*) FILTER ({enum}) AS enum,
            count(*) FILTER (EXISTS (FROM {table} o WHERE o.id < t.id AND ({same}))) AS "unique",
            count(*) FILTER ({orphan}) AS foreign_key
@@ -149,7 +156,8 @@ _TABLE_VIOLATIONS = (
     _violations(
         "app_users",
         "id github_username github_id skill_level is_mentor",
-        "length(github_username) > 100 OR length(email) > 255 OR length(avatar_url) > 500 OR length(primary_language) > 50",
+        "length(github_username) > 100 OR length(email) > 255 "
+        "OR length(avatar_url) > 500 OR length(primary_language) > 50",
         f"skill_level NOT IN {TIERS}",
         "o.github_username = t.github_username OR o.github_id = t.github_id",
         "false",
@@ -179,7 +187,9 @@ _TABLE_VIOLATIONS = (
         f"{_NO_USER} OR issue_id NOT IN (SELECT id FROM issues)",
     ),
     _violations("points_log", "id user_id points reason", "length(reason) > 100", "false", "false", _NO_USER),
-    _violations("user_badges", "id user_id badge", "false", "false", "o.user_id = t.user_id AND o.badge = t.badge", _NO_USER),
+    _violations(
+        "user_badges", "id user_id badge", "false", "false", "o.user_id = t.user_id AND o.badge = t.badge", _NO_USER
+    ),
     _violations("notifications", "id user_id message is_read", "false", "false", "false", _NO_USER),
 )
 

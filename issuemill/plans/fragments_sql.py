@@ -37,7 +37,8 @@ def integer(text: str) -> str:
 
 
 def instant(text: str) -> str:
-    return f"(CASE WHEN regexp_full_match({text}, '[0-9-]+T[0-9:.]+(Z|[+-][0-9:]+)') THEN try_cast({text} AS TIMESTAMPTZ) END)"
+    has_zone = f"regexp_full_match({text}, '[0-9-]+T[0-9:.]+(Z|[+-][0-9:]+)')"
+    return f"(CASE WHEN {has_zone} THEN try_cast({text} AS TIMESTAMPTZ) END)"
 
 
 def in_years(timestamp: str, first: int, last: int) -> str:

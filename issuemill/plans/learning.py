@@ -7,22 +7,16 @@ from pyspark.sql import functions as F
 
 from issuemill.jobs import learning as jobs
 from issuemill.models import difficulty, evaluation, merge_success
-from issuemill.models.boosting import BoostingSettings
-from issuemill.operators import cleaning, feeds
-from issuemill.plans.archive import training_set
+from issuemill.operators import feeds
 from issuemill.plans.context import table, tables
+from issuemill.plans.training import archive_training_set, boosting_settings, clean_rows, saved_classifier
 from issuemill.sources.scratch import scratch_folder
 
-# Session setting: the boosting rounds of these queries. They are meant to answer within a minute,
-# so they stop far short of the rounds that the training jobs run by default.
-QUERY_BOOSTING_ROUNDS = "spark.issuemill.queryBoostingRounds"
-_DEFAULT_QUERY_ROUNDS = 20
-
 
 def train_difficulty_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, judge and save the difficulty classifier; return its prediction for every train and test row."""
     folder = scratch_folder(spark, "classifier")
-    return jobs.train_difficulty_classifier(_clean_corpus(spark, data_dir), folder, _settings(spark)).rows
+    return jobs.train_difficulty_classifier(clean_rows(spark, data_dir), folder, boosting_settings(spark)).rows
 
 
 def classifier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +37,7 @@ def classifier_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame
 def classifier_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out log loss and accuracy after each boosting round."""
     training = _training(spark, data_dir)
-    curve = training.classifier.loss_curve(evaluation.held_out(training.rows))
-    return curve.withColumn("target_met", F.col("accuracy") >= evaluation.TARGET_ACCURACY)
+    return training.classifier.loss_curve(evaluation.held_out(training.rows))
 
 
 def classify_issues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +49,14 @@ def retrain_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top up and clean the corpus, train again, and count each label's rows and right answers."""
     folder = scratch_folder(spark, "retraining")
     corpus, pages = tables(spark, data_dir, "labeled_issues", "api_pages")
-    return jobs.retrain_classifier(corpus, pages, f"{folder}/corpus", f"{folder}/model", _settings(spark)).rows
+    return jobs.retrain_classifier(corpus, pages, f"{folder}/corpus", f"{folder}/model", boosting_settings(spark)).rows
 
 
 def train_archive_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a classifier on the archive's experience labels; return its prediction for every row."""
-    outcome = jobs.train_archive_classifier(training_set(spark, data_dir), scratch_folder(spark, "classifier"), _settings(spark))
+    outcome = jobs.train_archive_classifier(
+        archive_training_set(spark, data_dir), scratch_folder(spark, "classifier"), boosting_settings(spark)
+    )
     return outcome.rows.select("event_id", "difficulty", "split", "predicted")
 
 
@@ -87,20 +82,5 @@ def score_pr_success(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("user_id", "position", "issue_id", F.col("prior_merged").alias("merged_count"), "probability")
 
 
-def saved_classifier(spark: SparkSession, data_dir: str) -> str:
-    """Train the difficulty classifier and return the folder in which it is saved."""
-    folder = scratch_folder(spark, "classifier")
-    jobs.train_difficulty_classifier(_clean_corpus(spark, data_dir), folder, _settings(spark))
-    return folder
-
-
-def _settings(spark: SparkSession) -> BoostingSettings:
-    return BoostingSettings(rounds=int(spark.conf.get(QUERY_BOOSTING_ROUNDS, str(_DEFAULT_QUERY_ROUNDS))))
-
-
-def _clean_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_corpus(table(spark, data_dir, "labeled_issues"))
-
-
 def _training(spark: SparkSession, data_dir: str) -> difficulty.Training:
-    return difficulty.train_on_corpus(_clean_corpus(spark, data_dir), _settings(spark))
+    return difficulty.train_on_corpus(clean_rows(spark, data_dir), boosting_settings(spark))

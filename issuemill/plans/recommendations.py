@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from issuemill.jobs import recommendations as jobs
 from issuemill.operators import feeds, similarity, webhooks
 from issuemill.operators.users import with_latest_preferences
-from issuemill.plans.context import SAMPLE_POLICY, scratch_store, table, tables
+from issuemill.plans.context import SAMPLE_POLICY, scratch_store, table, tables, webhook_log
 from issuemill.session import in_parallel
 from issuemill.sources.scratch import materialize, scratch_folder
 
@@ -69,10 +69,11 @@ def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommendations that appear and disappear once the webhook log has closed and reopened issues."""
-    users, issues, enrollments, log = tables(spark, data_dir, *_FEED_INPUTS, "webhook_deliveries")
-    current = webhooks.with_latest_state(issues, webhooks.route_deliveries(log, SAMPLE_POLICY, ["issue"]))
-    current = materialize(current.select("id", "difficulty", "language", "state"))
-    return feeds.feed_changes(*in_parallel(spark, lambda stock: feeds.feeds(users, stock, enrollments), [issues, current]))
+    users, issues, enrollments = tables(spark, data_dir, *_FEED_INPUTS)
+    routed = webhooks.route_deliveries(webhook_log(spark, data_dir), SAMPLE_POLICY, ["issue"])
+    current = materialize(webhooks.with_latest_state(issues, routed).select("id", "difficulty", "language", "state"))
+    old, new = in_parallel(spark, lambda stock: feeds.feeds(users, stock, enrollments), [issues, current])
+    return feeds.feed_changes(old, new)
 
 
 def embed_issues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,8 @@ def embed_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_issue_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the issue vectors into cells and save them; return each issue's cell and distance from its centre."""
-    return jobs.index_issue_vectors(table(spark, data_dir, "issues"), scratch_folder(spark, "index")).rows.drop("vector")
+    outcome = jobs.index_issue_vectors(table(spark, data_dir, "issues"), scratch_folder(spark, "index"))
+    return outcome.rows.drop("vector")
 
 
 def _recommended_with(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -27,7 +27,8 @@ def _first_ten(candidates: str) -> str:
 
 _FEEDS = _first_ten(_candidates(_untaken()))
 _DETAILS = """(
-    SELECT i.id AS issue_id, title, name AS repo_name, owner AS repo_owner FROM issues i LEFT JOIN repos r ON r.id = repo_id
+    SELECT i.id AS issue_id, title, name AS repo_name, owner AS repo_owner
+    FROM issues i LEFT JOIN repos r ON r.id = repo_id
 )"""
 
 RECOMMEND_ISSUES = f"""
@@ -39,14 +40,16 @@ PAGE_RECOMMENDATIONS = f"""
 SELECT id AS user_id, coalesce(len(ids), 0) AS total, coalesce(len(ids[6:15]), 0)::INT AS page_size,
        coalesce(array_to_string(ids[6:15], ','), '') AS issue_ids
 FROM app_users
-LEFT JOIN (SELECT user_id, list(issue_id ORDER BY issue_id) AS ids FROM {_untaken()} WHERE language = 'Python' GROUP BY ALL) m
-  ON m.user_id = id
+LEFT JOIN (
+    SELECT user_id, list(issue_id ORDER BY issue_id) AS ids FROM {_untaken()} WHERE language = 'Python' GROUP BY ALL
+) m ON m.user_id = id
 """
 
 FILTER_FEED = f"""
 SELECT difficulty_facet, language_facet, user_id, position, issue_id, difficulty, language
 FROM {_FEEDS}
-JOIN (VALUES ('beginner', 'all'), ('all', 'Python'), ('intermediate', 'JavaScript')) facets(difficulty_facet, language_facet)
+JOIN (VALUES ('beginner', 'all'), ('all', 'Python'), ('intermediate', 'JavaScript'))
+     facets(difficulty_facet, language_facet)
   ON (difficulty_facet = 'all' OR difficulty_facet = lower(difficulty))
  AND (language_facet = 'all' OR language_facet = language)
 """
@@ -74,7 +77,8 @@ profiles AS (
     SELECT user_id, list(mean ORDER BY dimension) AS p
     FROM (
         SELECT user_id, dimension, avg(v[dimension]) AS mean
-        FROM (SELECT DISTINCT user_id, issue_id FROM enrollments) JOIN usable USING (issue_id), range(1, 33) r(dimension)
+        FROM (SELECT DISTINCT user_id, issue_id FROM enrollments) JOIN usable USING (issue_id),
+             range(1, 33) r(dimension)
         GROUP BY ALL
     )
     GROUP BY user_id

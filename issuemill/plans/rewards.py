@@ -69,6 +69,11 @@ def participation_badges(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.award_participation_badges(scratch_store(spark, data_dir)).rows
 
 
+def streak_badges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Award the missing badges for seven days of contributions in a row."""
+    return jobs.award_streak_badges(scratch_store(spark, data_dir)).rows
+
+
 def mentor_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote the users who qualified as mentors, and return when each did."""
     return jobs.promote_mentors(scratch_store(spark, data_dir)).rows

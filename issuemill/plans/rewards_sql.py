@@ -35,7 +35,8 @@ SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY earned_at DESC
 FROM user_badges JOIN (
     VALUES ('first_enrollment', 1, 'First Step'), ('first_pr_merged', 2, 'First Merge'),
            ('5_prs_merged', 3, 'On a Roll'), ('10_prs_merged', 4, 'Open Source Hero'), ('mentor_promoted', 5, 'Mentor'),
-           ('7_day_streak', 6, 'Week Warrior'), ('helped_mentee', 7, 'Helper'), ('3_languages_contributed', 8, 'Polyglot')
+           ('7_day_streak', 6, 'Week Warrior'), ('helped_mentee', 7, 'Helper'),
+           ('3_languages_contributed', 8, 'Polyglot')
 ) catalog(badge, badge_id, name) USING (badge)
 """
 
@@ -61,7 +62,10 @@ FROM (
     WHERE status = 'completed'
     GROUP BY user_id
 ) FULL JOIN (
-    SELECT user_id, sum(points) AS logged FROM points_log WHERE reason IN ('merged_pr', 'first_contribution') GROUP BY ALL
+    SELECT user_id, sum(points) AS logged
+    FROM points_log
+    WHERE reason IN ('merged_pr', 'first_contribution')
+    GROUP BY ALL
 ) USING (user_id)
 WHERE difference <> 0
 """
@@ -99,8 +103,9 @@ awards AS (
     UNION ALL
     SELECT request_id, user_id, completed_at, place, 'badge_earned', NULL, badge
     FROM checks
-    JOIN (VALUES (3, 'first_pr_merged', 1), (4, '5_prs_merged', 5), (5, '10_prs_merged', 10), (6, 'mentor_promoted', 10))
-         rules(place, badge, needed) ON n >= needed AND (badge <> 'mentor_promoted' OR balance >= 500)
+    JOIN (VALUES (3, 'first_pr_merged', 1), (4, '5_prs_merged', 5), (5, '10_prs_merged', 10),
+                 (6, 'mentor_promoted', 10)) rules(place, badge, needed)
+      ON n >= needed AND (badge <> 'mentor_promoted' OR balance >= 500)
     ANTI JOIN user_badges USING (user_id, badge)
     QUALIFY row_number() OVER (PARTITION BY user_id, badge ORDER BY n) = 1
 )"""
@@ -147,6 +152,17 @@ FROM (
 WHERE earned_at IS NOT NULL AND user_id IN (SELECT id FROM app_users)
 """
 
+STREAK_BADGES = f"""
+SELECT *
+FROM (
+    SELECT user_id, '7_day_streak' AS badge, min(completed_at) AS earned_at
+    FROM enrollments JOIN ({CONTRIBUTION_STREAKS}) USING (user_id)
+    WHERE status = 'completed' AND (completed_at AT TIME ZONE 'UTC')::DATE = first_day + 6
+    GROUP BY user_id
+) ANTI JOIN user_badges USING (user_id, badge)
+WHERE user_id IN (SELECT id FROM app_users)
+"""
+
 MENTOR_PROMOTIONS = """
 SELECT user_id, id AS entry_id, created_at AS promoted_at, balance, completions
 FROM (

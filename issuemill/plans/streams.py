@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from issuemill.models.boosting import TextClassifier
 from issuemill.plans.context import CLOSING_TIME, SAMPLE_POLICY, scratch_store, stream
-from issuemill.plans.entities import issues_with_repos, with_stored_ids
-from issuemill.plans.learning import saved_classifier
+from issuemill.plans.training import saved_classifier
+from issuemill.plans.views import issues_with_repos, with_stored_ids
 from issuemill.streaming import aggregates, ingest, lifecycle
 
 
@@ -23,7 +23,8 @@ def classify_on_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the issue webhooks, giving each delivered issue without a difficulty a predicted one."""
     store = scratch_store(spark, data_dir)
     step = ingest.store_classified_issues(TextClassifier.load(spark, saved_classifier(spark, data_dir)))
-    ingest.ingest_webhooks(store, stream(spark, data_dir, "webhook_deliveries"), SAMPLE_POLICY, [step]).awaitTermination()
+    log = stream(spark, data_dir, "webhook_deliveries")
+    ingest.ingest_webhooks(store, log, SAMPLE_POLICY, [step]).awaitTermination()
     predicted = store.read("predicted_issues").withColumn("is_predicted", F.lit(True))
     issues = with_stored_ids(store, "issues").join(predicted, "id", "left").fillna({"is_predicted": False})
     return issues.select("github_issue_id", "stored_id", "state", "is_predicted", "difficulty")

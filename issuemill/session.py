@@ -25,6 +25,11 @@ SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Keeps the padded HMAC keys of the webhook signature check out of printed and logged plans.
     "spark.sql.redaction.string.regex": "0x[0-9A-F]{128}",
+    # Without a watermark a stream's state only grows, so it belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

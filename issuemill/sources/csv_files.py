@@ -40,8 +40,8 @@ def find_csv(spark: SparkSession, path: str) -> str | None:
 
     The path is a folder written by ``write_csv``, or another tool's CSV file or folder of such files.
     """
-    is_plain = (path.endswith(".csv") and folders.exists(spark, path)) or folders.matching(spark, f"{path}/*.csv")
-    return folders.current_version(spark, path) or (path if is_plain else None)
+    plain_files = folders.matching(spark, path if path.endswith(".csv") else f"{path}/*.csv")
+    return folders.current_version(spark, path) or (path if any(plain_files) else None)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, with_file_order: bool = False) -> DataFrame:

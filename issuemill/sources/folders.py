@@ -12,7 +12,6 @@ path that a caller names is ever deleted. One job at a time may write to a folde
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
@@ -29,27 +28,29 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    file_system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
 
 
-def versions(spark: SparkSession, folder: str) -> list[str]:
-    """The published versions of a folder, oldest first."""
-    return [posixpath.dirname(marker) for marker in matching(spark, f"{folder}/{_VERSION_PATTERN}/{_MARKER}")]
+def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern, in descending order."""
+    file_system, location = _locate(spark, pattern)
+    return (status.getPath().toString() for status in reversed(file_system.globStatus(location) or []))
 
 
 def current_version(spark: SparkSession, folder: str) -> str | None:
     """The latest published version of a folder, if there is one."""
-    return max(versions(spark, folder), default=None)
+    begun = matching(spark, f"{folder}/{_VERSION_PATTERN}")
+    return next((version for version in begun if exists(spark, f"{version}/{_MARKER}")), None)
 
 
 @contextmanager
 def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
     """Yield the path of the folder's next version, and publish it if the block ends without an error."""
-    numbers = [int(path[-_VERSION_DIGITS:]) for path in matching(spark, f"{folder}/{_VERSION_PATTERN}")]
-    version = f"{folder}/v{max(numbers, default=0) + 1:0{_VERSION_DIGITS}d}"
+    last_begun = next(matching(spark, f"{folder}/{_VERSION_PATTERN}"), "0")
+    version = f"{folder}/v{int(last_begun[-_VERSION_DIGITS:]) + 1:0{_VERSION_DIGITS}d}"
     yield version
     write_text(spark, f"{version}/{_MARKER}", "")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql.types import StructType
 
@@ -15,7 +16,7 @@ class TableSchema:
     key: tuple[str, ...] = ("id",)
     required: tuple[str, ...] = ()
 
-    @property
+    @cached_property
     def struct(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 

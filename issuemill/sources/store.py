@@ -6,6 +6,7 @@ store's folder (see ``folders``)::
     store/v000000001/enrollments.replace/
     store/v000000002/enrollments.upsert/
     store/v000000002/notifications.insert/
+    store/v000000002/tables.json            the folders that each table now consists of
 
 A stopped job has therefore changed nothing and is simply run again. A table is its last full
 copy with the later changes applied, so a micro-batch writes only the rows that it touches.
@@ -13,6 +14,7 @@ copy with the later changes applied, so a micro-batch writes only the rows that
 
 from __future__ import annotations
 
+import json
 import posixpath
 from collections import defaultdict
 from collections.abc import Sequence
@@ -29,6 +31,8 @@ from issuemill.sources.tables import TableSource, conform, empty_table
 
 REPLACE, INSERT, UPSERT, DELETE = "replace", "insert", "upsert", "delete"
 
+_CONTENTS = "tables.json"
+
 
 @dataclass(frozen=True)
 class Change:
@@ -38,6 +42,10 @@ class Change:
     table: str
     rows: DataFrame
 
+    @property
+    def name(self) -> str:
+        return f"{self.table}.{self.action}"
+
 
 @dataclass(frozen=True)
 class Store:
@@ -52,14 +60,13 @@ class Store:
     max_changes: int = 24
 
     def has(self, table: str) -> bool:
-        return bool(self._history(table)) or (self.source is not None and self.source.has(table))
+        return table in self._contents() or (self.source is not None and self.source.has(table))
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now. Later commits do not alter the returned rows."""
-        history = self._history(table)
-        if history:
+        if parts := self._contents().get(table):
             reader = self.spark.read.schema(SCHEMAS[table].ddl)
-            copy, *changes = (Change(_action(path), table, reader.parquet(path)) for path in history)
+            copy, *changes = (Change(_action(part), table, reader.parquet(f"{self.folder}/{part}")) for part in parts)
             return _apply(copy.rows, changes)
         if self.source is not None and table in INPUT_TABLES:
             return self.source.read(table)
@@ -67,17 +74,21 @@ class Store:
 
     def commit(self, *changes: Change) -> None:
         """Apply all the changes or none. Within a commit, no key may be changed twice."""
-        writes = []
+        contents, writes = self._contents(), []
         for table in dict.fromkeys(change.table for change in changes):
             own = _one_per_action([change for change in changes if change.table == table])
             if any(change.action == REPLACE for change in own):
                 if len(own) > 1:
                     raise ValueError(f"A commit that replaces {table} cannot change it as well")
-            elif not 0 < len(self._history(table)) <= self.max_changes:
+            elif table not in contents or len(contents[table]) > self.max_changes:
                 own = [Change(REPLACE, table, _apply(self.read(table), own))]
             writes += own
         with folders.new_version(self.spark, self.folder) as version:
-            in_parallel(self.spark, lambda c: c.rows.write.parquet(f"{version}/{c.table}.{c.action}"), writes)
+            in_parallel(self.spark, lambda change: change.rows.write.parquet(f"{version}/{change.name}"), writes)
+            for change in writes:
+                earlier = [] if change.action == REPLACE else contents[change.table]
+                contents[change.table] = [*earlier, f"{posixpath.basename(version)}/{change.name}"]
+            folders.write_text(self.spark, f"{version}/{_CONTENTS}", json.dumps(contents, indent=2))
 
     def highest_id(self, table: str) -> int:
         """The highest id in use, counting dangling foreign keys, which a new row must not adopt."""
@@ -88,13 +99,10 @@ class Store:
                     used = used.union(self.read(child).select(column))
         return used.agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
 
-    def _history(self, table: str) -> list[str]:
-        """The folders of the table's last full copy and of the changes since then, oldest first."""
-        published = set(folders.versions(self.spark, self.folder))
-        written = folders.matching(self.spark, f"{self.folder}/*/{table}.*") if published else []
-        paths = [path for path in written if posixpath.dirname(path) in published]
-        copies = [index for index, path in enumerate(paths) if _action(path) == REPLACE]
-        return paths[copies[-1] :] if copies else []
+    def _contents(self) -> dict[str, list[str]]:
+        """Per table, the folders of its last full copy and of the changes since then, oldest first."""
+        version = folders.current_version(self.spark, self.folder)
+        return json.loads(folders.read_text(self.spark, f"{version}/{_CONTENTS}")) if version else {}
 
 
 def _action(path: str) -> str:

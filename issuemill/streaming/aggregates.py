@@ -22,7 +22,9 @@ def track_experience(
     store: Store, events: DataFrame, days: DateRange = archive.MERGE_DAYS, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``contributor_experience`` current from a stream of archive events."""
-    return _track(store, "contributor_experience", archive.contributor_experience(archive.merged_prs(events, days)), interval)
+    return _track(
+        store, "contributor_experience", archive.contributor_experience(archive.merged_prs(events, days)), interval
+    )
 
 
 def track_points(store: Store, ledger: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -30,7 +32,9 @@ def track_points(store: Store, ledger: DataFrame, interval: str | None = None) -
     return _track(store, "points_totals", points.ledger_totals(ledger), interval)
 
 
-def track_deliveries(store: Store, log: DataFrame, policy: SignaturePolicy, interval: str | None = None) -> StreamingQuery:
+def track_deliveries(
+    store: Store, log: DataFrame, policy: SignaturePolicy, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``delivery_counts`` current from a stream of webhook deliveries; late ones correct past hours."""
     return _track(store, "delivery_counts", webhooks.hourly_verdicts(webhooks.screen_deliveries(log, policy)), interval)
 

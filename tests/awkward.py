@@ -170,8 +170,12 @@ def _delivery(dice: _Dice, seq: int) -> Record:
             "comments": dice.mostly(dice.randint(0, 9), None),
         }
         action = dice.choice(("opened", "edited", "closed", "reopened", "labeled"))
-        payload = issue_payload(dice.mostly(dice.hot(range(90, 150)), "91", 9.5), dice.hot(range(1, 14)), action, **issue)
-        extras = {"language": dice.choice(LANGUAGES), "stargazers_count": dice.mostly(seq, None), "description": dice.text(3)}
+        payload = issue_payload(
+            dice.mostly(dice.hot(range(90, 150)), "91", 9.5), dice.hot(range(1, 14)), action, **issue
+        )
+        extras = {
+            "language": dice.choice(LANGUAGES), "stargazers_count": dice.mostly(seq, None), "description": dice.text(3)
+        }
         payload["issue"] = dice.without_some_key(payload["issue"])
         payload["repository"] = dice.without_some_key(payload["repository"] | extras)
     body = dice.as_json(payload)
@@ -253,7 +257,9 @@ def _enrollment(dice: _Dice, enrollment_id: int) -> Record:
         "id": enrollment_id,
         "user_id": _owner(enrollment_id),
         "issue_id": dice.mostly(dice.hot(ISSUE_IDS), 999),
-        "status": dice.mostly("enrolled" if is_newcomer else dice.hot(("completed", "enrolled")), "stale", "dropped", "done", None),
+        "status": dice.mostly(
+            "enrolled" if is_newcomer else dice.hot(("completed", "enrolled")), "stale", "dropped", "done", None
+        ),
         "pr_url": dice.choice((None, None, "", "pr/1")),
         "enrolled_at": dice.mostly(dice.moment(-25, -5), None),
         "completed_at": dice.mostly(dice.moment(-20, -1), None),
@@ -282,4 +288,6 @@ def _badge(dice: _Dice, badge_id: int) -> Record:
 
 def _notification(dice: _Dice, notification_id: int) -> Record:
     message = dice.mostly(dice.text(30) or "", "🎉" * 90)
-    return {"id": notification_id, "user_id": dice.hot((*USER_IDS, 999)), "message": message, "is_read": dice.random() < 0.5}
+    return {
+        "id": notification_id, "user_id": dice.hot((*USER_IDS, 999)), "message": message, "is_read": dice.random() < 0.5
+    }

@@ -44,7 +44,9 @@ def executed_plan(rows: DataFrame) -> str:
 
 
 def _columns(rows: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in rows.schema]
+    return [
+        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in rows.schema
+    ]
 
 
 def _sorted_rows(rows: pa.Table) -> list[tuple]:

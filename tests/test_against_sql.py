@@ -6,30 +6,18 @@ from importlib import import_module
 
 import pytest
 
-from issuemill.plans import archive_sql, enrollments_sql, entities_sql, rewards_sql, streams
+from issuemill.plans.catalog import QUERIES
 from tests.comparison import assert_same_rows, run_sql
 
-STREAMS = (
-    (streams.ingest_webhook_stream, entities_sql.INGESTED_ISSUES),
-    (streams.stream_enrollment_lifecycle, enrollments_sql.ENROLLMENT_LIFECYCLE),
-    (streams.stream_contributor_experience, archive_sql.CONTRIBUTOR_EXPERIENCE),
-    (streams.stream_points_totals, rewards_sql.POINTS_STANDINGS),
-    (streams.stream_delivery_counts, entities_sql.DELIVERY_COUNTS),
-)
-
 
-def _namesakes():
-    """Each query for which the SQL module beside it has a statement of the same name."""
-    for topic in ("archive", "corpus", "features", "learning", "recommendations", "entities", "enrollments", "rewards"):
-        queries, statements = (import_module(f"issuemill.plans.{name}") for name in (topic, f"{topic}_sql"))
-        for name, query in vars(queries).items():
-            is_own = getattr(query, "__module__", None) == queries.__name__ and not name.startswith("_")
-            if is_own and hasattr(statements, name.upper()):
-                yield query, getattr(statements, name.upper())
+def statement_of(query):
+    """The statement of the same name in the SQL module beside the query's own, if there is one."""
+    return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
 
 
 each_query = pytest.mark.parametrize(
-    "query, sql", [pytest.param(query, sql, id=query.__name__) for query, sql in (*_namesakes(), *STREAMS)]
+    "query, sql",
+    [pytest.param(query, statement_of(query), id=name) for name, query in QUERIES.items() if statement_of(query)],
 )
 
 

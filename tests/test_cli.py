@@ -70,7 +70,9 @@ def test_from_saved_pages_to_a_clean_corpus(spark, awkward_dir, tmp_path, caplog
     added = run_sql(awkward_dir, corpus_sql.TOP_UP_CORPUS.replace("labeled_issues", f"({corpus_sql.HARVEST_CORPUS})"))
     grown = corpus.read_corpus(spark, folder)
     assert_same_rows(grown.where(grown.row_no <= harvested.count()).drop("row_no"), harvested)
-    assert_same_rows(grown.where(grown.row_no > harvested.count()).drop("row_no"), as_read_back(spark.createDataFrame(added)))
+    assert_same_rows(
+        grown.where(grown.row_no > harvested.count()).drop("row_no"), as_read_back(spark.createDataFrame(added))
+    )
 
     run("clean-corpus", source=folder, output=tmp_path / "clean")
     report = corpus.clean_corpus(corpus.read_corpus(spark, str(tmp_path / "clean")), str(tmp_path / "clean")).report

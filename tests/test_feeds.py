@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from issuemill.operators import feeds, shelves, similarity
+from issuemill.operators.tiles import TileSize
 from issuemill.plans import recommendations_sql
 from tests.builders import frame, table_of, tuples
 from tests.comparison import assert_same_rows, run_sql
@@ -15,7 +16,7 @@ from tests.comparison import assert_same_rows, run_sql
 FEED_INPUTS = ("app_users", "issues", "enrollments")
 
 # Divides even the small shelves of the test tables into cells and tiles.
-IN_CELLS = similarity.Search(whole_shelf_rows=10, first_pass_cells=1, first_pass_rows=1, tile_rows=40)
+IN_CELLS = similarity.Search(whole_shelf_rows=10, cell_rows=12, first_pass_cells=1, tile=TileSize(40, 10))
 
 
 def feed_of(spark, language, taken=(), size=10):
@@ -54,7 +55,9 @@ def test_users_who_took_most_of_a_shelf_are_served_from_its_back(spark, tiny_sli
     taken = {0: stock[:1200:3] + stock[:1200], 1: stock, 2: stock[:-2], 3: [], 4: [1, 2, 2], 5: dice.sample(stock, 60)}
     found = shelves.first_untaken(
         frame(spark, "user_id bigint, difficulty string, shelf_language string", [(user, "any", "") for user in taken]),
-        frame(spark, "difficulty string, shelf_language string, issue_id bigint", [("any", "", issue) for issue in stock]),
+        frame(
+            spark, "difficulty string, shelf_language string, issue_id bigint", [("any", "", issue) for issue in stock]
+        ),
         frame(spark, "user_id bigint, issue_id bigint", [(user, issue) for user in taken for issue in taken[user]]),
         count=5,
         skip=skip,
@@ -81,7 +84,7 @@ def test_pruning_keeps_ties_between_copies_of_a_vector(store, awkward_dir):
 
 
 def test_the_approximate_ranking_gives_true_candidates_that_are_nearly_the_best(samples, sample_dir):
-    search = similarity.Search(whole_shelf_rows=10, first_pass_cells=5, first_pass_rows=1)
+    search = similarity.Search(whole_shelf_rows=10, cell_rows=12)
     ranked = similarity.rank_by_similarity(*map(samples.read, FEED_INPUTS), exact=False, search=search).toPandas()
     everything = run_sql(sample_dir, recommendations_sql.RANK_BY_SIMILARITY.replace("<= 10", "> 0")).to_pandas()
     best = everything[everything.position <= 10].groupby("user_id")

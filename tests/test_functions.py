@@ -88,7 +88,9 @@ def test_only_a_whole_json_object_is_one(spark):
 def test_a_path_yields_only_scalars(spark):
     values = ['" x\\n"', "12", "true", '"{}"', "null", "{}", '{"b": 1}', "[]"]
     texts = [f'{{"a": {value}}}' for value in values] + ['{"A": 1}']
-    assert read_json(spark, texts, documents.text_at(F.col("document"), "a")) == [" x\n", "12", "true", "{}", *[None] * 5]
+    assert read_json(spark, texts, documents.text_at(F.col("document"), "a")) == [
+        " x\n", "12", "true", "{}", *[None] * 5
+    ]
     assert read_json(spark, texts, documents.has_key(F.col("document"), "a")) == [True] * 8 + [False]
 
 

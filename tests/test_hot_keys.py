@@ -19,14 +19,21 @@ def skewed(spark):
     """A third of the rows have key 0 and many have none; ``rank`` has ties and nulls."""
     dice = random.Random(3)
     rows = [
-        (number, dice.choice((0, 0, None, *[dice.randint(1, 200)] * 3)), dice.choice((None, 1, number)), dice.randint(-5, 9))
+        (
+            number,
+            dice.choice((0, 0, None, *[dice.randint(1, 200)] * 3)),
+            dice.choice((None, 1, number)),
+            dice.randint(-5, 9),
+        )
         for number in range(1500)
     ]
     return frame(spark, "id bigint, key bigint, rank bigint, value bigint", rows)
 
 
 def test_a_hot_key_is_cut_into_even_slices_even_if_its_times_are_equal(spark):
-    rows = spark.range(900_000).select("id", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000).alias("key"))
+    rows = spark.range(900_000).select(
+        "id", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000).alias("key")
+    )
     sliced = running.slice_hot_keys(rows.withColumn("time", F.lit(7)), "key", ["time", "id"])
     sizes = sliced.rows.groupBy("key", running.SLICE).count()
     assert sliced.most_slices >= 8
@@ -58,7 +65,9 @@ def test_count_earlier_equals_counting_pairs(skewed, tiny_slices):
 @pytest.mark.parametrize("lengths", [(1, 1), (1, 12), (150, 150), (1, 700)], ids=str)
 def test_granted_claims_equal_one_walk_per_key(spark, tiny_slices, lengths):
     dice = random.Random(5)
-    claims = [(dice.choice((0, 0, 0, 1, dice.randint(2, 60))), start, start + dice.randint(*lengths)) for start in range(1500)]
+    claims = [
+        (dice.choice((0, 0, 0, 1, dice.randint(2, 60))), start, start + dice.randint(*lengths)) for start in range(1500)
+    ]
     expected, held_until = [], {}
     for key, start, end in claims:
         if start > held_until.get(key, -1):

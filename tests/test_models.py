@@ -14,8 +14,9 @@ from issuemill.models.boosting import BoostingSettings, TextClassifier
 from issuemill.operators import cleaning, terms
 from issuemill.plans import corpus_sql, entities_sql, learning, recommendations_sql, streams
 from issuemill.plans.context import SAMPLE_POLICY
+from issuemill.plans.training import QUERY_BOOSTING_ROUNDS
 from issuemill.streaming import ingest
-from tests.builders import frame, table_of, tuples
+from tests.builders import at, frame, table_of, tuples
 from tests.comparison import assert_same_rows, run_sql
 
 QUICK = BoostingSettings(rounds=10)
@@ -63,7 +64,9 @@ def test_scores_report_and_matrix_of_known_predictions(spark):
     }
     matrix = evaluation.confusion_matrix(predictions)
     assert matrix.count() == 9
-    assert tuples(matrix.where("issue_rows > 0"), "*") == [("Advanced", "Beginner", 1, 1), ("Beginner", "Beginner", 3, 3)]
+    assert tuples(matrix.where("issue_rows > 0"), "*") == [
+        ("Advanced", "Beginner", 1, 1), ("Beginner", "Beginner", 3, 3)
+    ]
 
 
 def test_the_classifier_beats_guessing_on_held_out_rows(trained):
@@ -81,7 +84,8 @@ def test_training_balances_the_labels_and_writes_its_reports(spark, trained):
     report = trained.report
     assert set(report["balanced_rows"].values()) == {max(report["train_rows"].values())}
     assert spark.read.json(f"{report['path']}/class_report").count() == 5
-    assert spark.read.json(f"{report['path']}/confusion_matrix").agg(F.sum("issue_rows")).first()[0] == report["test_rows"]
+    matrix = spark.read.json(f"{report['path']}/confusion_matrix")
+    assert matrix.agg(F.sum("issue_rows")).first()[0] == report["test_rows"]
 
 
 def test_the_reloaded_classifier_predicts_the_same(trained, classifier, clean):
@@ -93,7 +97,8 @@ def test_the_loss_curve_ends_at_the_saved_model(trained, classifier, clean):
     test_rows = terms.training_rows(clean).join(evaluation.held_out(trained.rows), "row_no", "left_semi")
     curve = tuples(classifier.loss_curve(classifier.space.from_text(test_rows, "row_no")), "*")
     assert [line[0] for line in curve] == list(range(1, QUICK.rounds + 1))
-    assert curve[-1][1:] == pytest.approx([trained.report[name] for name in ("test_rows", "log_loss", "accuracy")])
+    figures = ("test_rows", "log_loss", "accuracy", "target_met")
+    assert curve[-1][1:] == pytest.approx([trained.report[name] for name in figures])
     assert curve[-1][2] < curve[0][2]
 
 
@@ -106,9 +111,27 @@ def test_neither_test_rows_nor_the_layout_influence_the_model(store):
     assert_same_rows(second.where("split = 'train'"), first.where("split = 'train'"))
 
 
-def test_training_on_nothing_fails_clearly(spark):
-    with pytest.raises(ValueError, match="no labelled rows"):
-        difficulty.train_on_corpus(table_of(spark, "labeled_issues", [{"row_no": 1, "difficulty_label": "unrated"}]))
+def test_training_on_nothing_warns_and_publishes_nothing(spark, empty_dir, tmp_path, caplog):
+    corpus = table_of(spark, "labeled_issues", [{"row_no": 1, "difficulty_label": "unrated"}])
+    outcome = jobs.retrain_classifier(corpus, table_of(spark, "api_pages", []), f"{tmp_path}/corpus", str(tmp_path))
+    assert tuples(outcome.rows, "*") == [(label, 0, 0, 0, 0) for label in terms.LABELS]
+    assert "no labelled rows" in caplog.text and TextClassifier.load(spark, str(tmp_path)) is None
+    assert learning.classifier_loss_curve(spark, empty_dir).isEmpty()
+    assert learning.score_pr_success(spark, empty_dir).isEmpty()
+
+
+def test_models_learn_from_a_single_row(spark, tmp_path):
+    corpus = table_of(spark, "labeled_issues", [{"row_no": 1, "title": "just one", "difficulty_label": "advanced"}])
+    outcome = jobs.train_difficulty_classifier(corpus, f"{tmp_path}/text", replace(QUICK, rounds=2))
+    assert tuples(outcome.rows, "split", "predicted") == [("train", "Advanced")]
+    table = merge_success.training_table(
+        table_of(
+            spark, "enrollments", [{"id": 1, "user_id": 1, "issue_id": 1, "status": "stale", "enrolled_at": at()}]
+        ),
+        table_of(spark, "app_users", [{"id": 1, "skill_level": "beginner"}]),
+        table_of(spark, "issues", [{"id": 1}]),
+    )
+    assert tuples(jobs.train_merge_success(table, f"{tmp_path}/forest").rows, "probability") == [(0.0,)]
 
 
 def test_unknown_labels_are_reported(spark):
@@ -125,7 +148,9 @@ def test_tracked_issues_are_classified_better_than_by_guessing(samples, trained,
 def test_an_empty_text_or_a_missing_model_gives_the_default_answer(spark, classifier, tmp_path, caplog):
     titles = ["Redesign the deadlock in the scheduler", "REDESIGN the deadlock, in the scheduler!", "日本語", "zzqq"]
     issues = table_of(spark, "issues", [{"id": number, "title": title} for number, title in enumerate(titles)])
-    plain, loud, foreign, unknown = tuples(difficulty.classify_issues(issues, classifier), "id", "predicted", "is_fallback")
+    plain, loud, foreign, unknown = tuples(
+        difficulty.classify_issues(issues, classifier), "id", "predicted", "is_fallback"
+    )
     assert plain[1:] == loud[1:] and foreign[1:] == ("Beginner", True) and not unknown[2]
     assert set(tuples(jobs.classify_issues(issues, str(tmp_path)).rows, "predicted")) == {("Beginner",)}
     assert "No difficulty classifier" in caplog.text
@@ -145,15 +170,20 @@ def test_issues_are_classified_once_as_they_are_ingested(store, awkward_dir, cla
 
 
 def test_classifying_on_ingest_keeps_every_issue(spark, awkward_dir, configure):
-    configure(learning.QUERY_BOOSTING_ROUNDS, 1)
+    configure(QUERY_BOOSTING_ROUNDS, 1)
     issues = streams.classify_on_ingest(spark, awkward_dir)
-    expected = run_sql(awkward_dir, f"SELECT github_issue_id, stored_id, state FROM ({entities_sql.UPSERT_ISSUES})")
-    assert_same_rows(issues.select(expected.column_names), expected)
-    assert issues.where("stored_id IS NULL AND NOT is_predicted OR is_predicted AND difficulty IS NULL").isEmpty()
+    expected = f"""
+        SELECT github_issue_id, stored_id, state,
+               difficulty IS NULL AND github_issue_id IN (
+                   SELECT d.github_issue_id FROM {entities_sql.ISSUE_DELIVERIES} d) AS is_predicted
+        FROM ({entities_sql.UPSERT_ISSUES})
+    """
+    assert_same_rows(issues.drop("difficulty"), run_sql(awkward_dir, expected))
+    assert issues.where("is_predicted AND difficulty IS NULL").isEmpty()
 
 
 def test_retraining_learns_from_the_topped_up_corpus(spark, sample_dir, configure):
-    configure(learning.QUERY_BOOSTING_ROUNDS, QUICK.rounds)
+    configure(QUERY_BOOSTING_ROUNDS, QUICK.rounds)
     lines = learning.retrain_classifier(spark, sample_dir).toArrow()
     added = f"SELECT 1e6::BIGINT + row_number() OVER (), * FROM ({corpus_sql.TOP_UP_CORPUS})"
     clean = corpus_sql.CLEAN_CORPUS.replace("labeled_issues", "grown")
@@ -168,7 +198,7 @@ def test_retraining_learns_from_the_topped_up_corpus(spark, sample_dir, configur
 
 
 def test_the_archive_classifier_beats_guessing(spark, sample_dir, configure):
-    configure(learning.QUERY_BOOSTING_ROUNDS, QUICK.rounds)
+    configure(QUERY_BOOSTING_ROUNDS, QUICK.rounds)
     predictions = learning.train_archive_classifier(spark, sample_dir)
     assert beats_the_commonest_label(tuples(evaluation.held_out(predictions), "difficulty", "predicted"))
 

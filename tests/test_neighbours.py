@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from issuemill.operators import neighbours, oversampling, terms
+from issuemill.operators.tiles import TileSize
 from issuemill.plans import features, features_sql
 from issuemill.sources.scratch import materialize
 from tests.builders import frame, tuples
@@ -19,7 +20,9 @@ VECTORS = "row_no bigint, label string, term_indexes array<int>, weights array<d
 def vectors(samples):
     documents = materialize(terms.training_rows(samples.read("labeled_issues")))
     vocabulary = materialize(terms.fit_vocabulary(documents, "row_no"))
-    return materialize(documents.select("row_no", "label").join(terms.term_vectors(documents, "row_no", vocabulary), "row_no"))
+    return materialize(
+        documents.select("row_no", "label").join(terms.term_vectors(documents, "row_no", vocabulary), "row_no")
+    )
 
 
 def dense(indexes, weights):
@@ -39,7 +42,9 @@ def test_copies_strangers_and_loners(spark):
 
 
 def test_small_tiles_find_the_same_neighbours(vectors):
-    assert_same_rows(neighbours.nearest_neighbours(vectors, tile_rows=70), neighbours.nearest_neighbours(vectors))
+    assert_same_rows(
+        neighbours.nearest_neighbours(vectors, tile=TileSize(150, 70)), neighbours.nearest_neighbours(vectors)
+    )
 
 
 def test_approximate_neighbours_have_true_distances_within_the_tolerance(vectors):
@@ -70,10 +75,15 @@ def test_synthetic_examples_lie_between_a_row_and_one_of_its_neighbours(spark, r
     pairs = run_sql(data_dir, features_sql.SAME_CLASS_NEIGHBOURS).to_pandas()
     sizes = run_sql(data_dir, features_sql.TRAINING_ROWS).to_pandas().label.value_counts()
     indexed = f"SELECT * FROM ({features_sql.TFIDF_WEIGHTS}) JOIN ({features_sql.FIT_VOCABULARY}) USING (term)"
-    by_row = {row_no: dense(own.term_index, own.weight) for row_no, own in run_sql(data_dir, indexed).to_pandas().groupby("row_no")}
+    by_row = {
+        row_no: dense(own.term_index, own.weight)
+        for row_no, own in run_sql(data_dir, indexed).to_pandas().groupby("row_no")
+    }
 
     numbers = {label: sorted(own) for label, own in examples.groupby("label").sample_no}
-    assert numbers == {label: list(range(1, sizes.max() - size + 1)) for label, size in sizes.items() if size < sizes.max()}
+    assert numbers == {
+        label: list(range(1, sizes.max() - size + 1)) for label, size in sizes.items() if size < sizes.max()
+    }
     chosen = set(zip(examples.label, examples.base_row_no, examples.neighbour_row_no))
     assert chosen <= set(zip(pairs.label, pairs.row_no, pairs.neighbour_row_no))
     assert len(chosen) > 0.7 * len(examples) and abs(examples.gap.mean() - 0.5) < 0.06

@@ -81,7 +81,9 @@ def test_the_archive_profile_is_close_to_the_exact_figures(spark, request, folde
         rows = labelled[labelled.difficulty == line.difficulty]
         assert line.issue_rows == len(rows)
         estimates = (line.distinct_issues, line.distinct_resolvers, line.distinct_repos)
-        assert estimates == pytest.approx(tuple(rows[["github_issue_id", "resolver", "repo_full_name"]].nunique()), rel=0.03)
+        assert estimates == pytest.approx(
+            tuple(rows[["github_issue_id", "resolver", "repo_full_name"]].nunique()), rel=0.03
+        )
         days = np.sort(rows.days_open.dropna())
         for share, value in ((0.5, line.days_open_p50), (0.9, line.days_open_p90)):
             assert np.abs(np.flatnonzero(days == value) + 1 - share * len(days)).min() <= 0.01 * len(days) + 1

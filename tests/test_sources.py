@@ -107,7 +107,9 @@ def test_store_applies_changes_in_order(spark, tmp_path, max_changes):
     store, table = Store(spark, str(tmp_path), max_changes=max_changes), "contributor_experience"
     store.commit(Change(INSERT, table, experience(spark, ("a", 1), (None, 1))))
     first = store.read(table)
-    store.commit(Change(INSERT, table, experience(spark, ("b", 1))), Change(UPSERT, table, experience(spark, (None, 2))))
+    store.commit(
+        Change(INSERT, table, experience(spark, ("b", 1))), Change(UPSERT, table, experience(spark, (None, 2)))
+    )
     store.commit(Change(DELETE, table, experience(spark, ("a", 0))), Change(UPSERT, table, experience(spark, ("b", 3))))
     assert stored_experience(store) == [(None, 2), ("b", 3)]
     store.commit(Change(UPSERT, table, experience(spark, ("a", 4))))
@@ -120,7 +122,9 @@ def test_store_applies_changes_in_order(spark, tmp_path, max_changes):
 def test_a_failed_commit_changes_no_table(spark, store):
     failing = spark.range(1).select(F.raise_error("stopped").cast("bigint").alias("id"))
     with pytest.raises(SPARK_ERRORS):
-        store.commit(Change(INSERT, "contributor_experience", experience(spark, ("a", 1))), Change(INSERT, "repos", failing))
+        store.commit(
+            Change(INSERT, "contributor_experience", experience(spark, ("a", 1))), Change(INSERT, "repos", failing)
+        )
     assert stored_experience(store) == []
     assert_same_rows(store.read("repos"), store.source.read("repos"))
 
@@ -131,7 +135,11 @@ def test_new_ids_start_above_dangling_foreign_keys(store):
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):
-    assert scratch.scratch_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
+    configured = spark.conf.get("spark.checkpoint.dir")
+    assert scratch.scratch_folder(spark, "test").startswith(configured)
+    before = set(Path(configured).glob("*/rdd-*"))
+    kept = scratch.materialize(spark.range(3))
+    assert set(Path(configured).glob("*/rdd-*")) - before and kept.count() == 3
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -85,7 +85,9 @@ def test_seeding_copies_whole_tables_and_skips_those_with_rows(spark, store, tmp
 
 def test_a_second_load_writes_nothing(spark, store, awkward_dir):
     sizes = {table: store.read(table).count() for table in ENTITY_TABLES}
-    expected = [line for table, rows in sizes.items() for line in ((table, 1, 0, rows, rows), (table, 2, rows, 0, rows))]
+    expected = [
+        line for table, rows in sizes.items() for line in ((table, 1, 0, rows, rows), (table, 2, rows, 0, rows))
+    ]
     assert tuples(entity_plans.seed_entity_tables(spark, awkward_dir), "*") == sorted(expected)
 
 
@@ -100,7 +102,9 @@ def test_a_second_load_writes_nothing(spark, store, awkward_dir):
     ],
 )
 def test_the_signature_policy_decides_what_is_accepted(spark, policy, accepted):
-    log = [delivery(1, "ping", {}), delivery(2, "ping", {}, signature=""), delivery(3, "ping", {}, signature="sha256=0")]
+    log = [
+        delivery(1, "ping", {}), delivery(2, "ping", {}, signature=""), delivery(3, "ping", {}, signature="sha256=0")
+    ]
     screened = screen_deliveries(table_of(spark, "webhook_deliveries", log), policy)
     assert [verdict for _, verdict in tuples(screened, "seq", "accepted")] == accepted
 
@@ -116,7 +120,9 @@ def test_faulty_deliveries_are_kept_with_their_reason_and_create_nothing(spark,
     store, log = Store(spark, str(tmp_path)), table_of(spark, "webhook_deliveries", rows)
     webhooks.route_events(store, log, SAMPLE_POLICY)
     reasons = ("bad_json", "bad_signature", "incomplete")
-    assert tuples(store.read("rejected_deliveries"), "reason", "body") == [(why, row["body"]) for why, row in zip(reasons, rows)]
+    assert tuples(store.read("rejected_deliveries"), "reason", "body") == [
+        (why, row["body"]) for why, row in zip(reasons, rows)
+    ]
     assert webhooks.upsert_issues(store, log, SAMPLE_POLICY).rows.isEmpty() and store.read("repos").isEmpty()
 
 
@@ -127,7 +133,8 @@ def test_a_merge_is_used_up_even_if_it_completed_nothing(spark, tmp_path):
     opened = table_of(spark, "enrollments", [{"id": 1, "user_id": 1, "issue_id": 1, "status": "enrolled"}])
     store.commit(Change(INSERT, "enrollments", opened))
     for row in (first, redelivered):
-        assert webhooks.complete_on_merge(store, table_of(spark, "webhook_deliveries", [row]), SAMPLE_POLICY).rows.isEmpty()
+        log = table_of(spark, "webhook_deliveries", [row])
+        assert webhooks.complete_on_merge(store, log, SAMPLE_POLICY).rows.isEmpty()
 
 
 def test_each_transition_changes_one_enrollment_and_sends_one_message(store):
@@ -151,7 +158,9 @@ def test_accepted_requests_become_enrollments(store):
     accepted = JOBS["enroll_users"](store).rows.where("status_code = 201").withColumnRenamed("request_id", "id")
     columns = ("id", "user_id", "issue_id", "enrolled_at")
     assert not accepted.isEmpty()
-    assert_same_rows(added_to(store, "enrollments").where("status = 'enrolled'").select(*columns), accepted.select(*columns))
+    assert_same_rows(
+        added_to(store, "enrollments").where("status = 'enrolled'").select(*columns), accepted.select(*columns)
+    )
 
 
 def test_a_settlement_leaves_all_its_tables_in_agreement(store):
@@ -159,10 +168,14 @@ def test_a_settlement_leaves_all_its_tables_in_agreement(store):
     events, completed = store.read("reward_events"), added_to(store, "enrollments")
     paid = events.where("event_type = 'merged_pr'")
     of_known_users = completed.where(F.col("user_id").isin(*USER_IDS))
-    assert tuples(of_known_users, "user_id", "completed_at", "status") == tuples(paid, "user_id", "created_at", F.lit("completed"))
+    assert tuples(of_known_users, "user_id", "completed_at", "status") == tuples(
+        paid, "user_id", "created_at", F.lit("completed")
+    )
     assert completed.select("id", "pr_url").exceptAll(store.source.read("enrollments").select("id", "pr_url")).isEmpty()
     entries, awards = events.dropna(subset=["points"]), events.dropna(subset=["badge"])
-    assert tuples(added_to(store, "points_log"), "user_id", "reason", "points") == tuples(entries, "user_id", "event_type", "points")
+    assert tuples(added_to(store, "points_log"), "user_id", "reason", "points") == tuples(
+        entries, "user_id", "event_type", "points"
+    )
     assert tuples(added_to(store, "user_badges"), "user_id", "badge") == tuples(awards, "user_id", "badge")
     assert tuples(store.read("app_users"), "id", "is_mentor") == tuples(closing, "user_id", "is_mentor")
     totals = store.read("points_log").where(F.col("user_id").isin(*USER_IDS)).groupBy("user_id").agg(F.sum("points"))
@@ -199,7 +212,14 @@ def test_a_badge_that_the_catalog_lacks_is_skipped_with_a_warning(store, caplog)
 def test_a_sync_adds_missing_issues_and_corrects_older_states(spark, tmp_path):
     def page(page_id, day, repo_name, *items):
         body = json.dumps([{"title": "Listed", "state": "closed", **item} for item in items])
-        return {"page_id": page_id, "endpoint": "repo", "repo_name": repo_name, "http_status": 200, "fetched_at": at(day), "body": body}
+        return {
+            "page_id": page_id,
+            "endpoint": "repo",
+            "repo_name": repo_name,
+            "http_status": 200,
+            "fetched_at": at(day),
+            "body": body,
+        }
 
     stored = {"repo_id": 1, "title": "Stored", "state": "open"}
     store = store_with(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from issuemill.plans import archive_sql, enrollments_sql, entities_sql, rewards_sql
 from issuemill.plans.context import CLOSING_TIME, SAMPLE_POLICY
-from issuemill.plans.entities import issues_with_repos
+from issuemill.plans.views import issues_with_repos
 from issuemill.sources.store import Store
 from issuemill.sources.tables import Tables
 from issuemill.streaming import aggregates, ingest, lifecycle
@@ -95,8 +95,8 @@ def test_webhook_ingestion(store, awkward_dir, run_with_a_crash):
     assert_same_rows(issues_with_repos(store), run_sql(awkward_dir, entities_sql.INGESTED_ISSUES))
 
     completions = run_sql(awkward_dir, enrollments_sql.COMPLETE_ON_MERGE).drop_columns("seq")
-    changed = store.read("enrollments").exceptAll(store.source.read("enrollments")).withColumnRenamed("id", "enrollment_id")
-    assert_same_rows(changed.select(completions.column_names), completions)
+    changed = store.read("enrollments").exceptAll(store.source.read("enrollments"))
+    assert_same_rows(changed.withColumnRenamed("id", "enrollment_id").select(completions.column_names), completions)
     messages = store.read("notifications").join(store.source.read("notifications"), "id", "left_anti")
     assert tuples(messages, "user_id", "created_at") == tuples(changed, "user_id", "completed_at")
     faulty = f"SELECT seq FROM ({entities_sql.ROUTE_EVENTS}) WHERE route IN ('rejected', 'incomplete')"
@@ -123,7 +123,13 @@ def test_late_commands_correct_what_the_stream_had_concluded(store, inbox):
     issue_id = store.read("issues").where("state = 'open'").agg(F.min("id")).first()[0]
 
     def enroll(request_id, user_id, day):
-        return {"request_id": request_id, "requested_at": at(day), "kind": "enroll", "user_id": user_id, "issue_id": issue_id}
+        return {
+            "request_id": request_id,
+            "requested_at": at(day),
+            "kind": "enroll",
+            "user_id": user_id,
+            "issue_id": issue_id,
+        }
 
     def statuses_after(requests, deliveries=()):
         inbox.receive("app_requests", requests)

@@ -19,7 +19,9 @@ from tests.comparison import assert_same_rows
 
 
 def unit_vectors(issues):
-    vectors = {issue_id: np.array(values, dtype=float) for issue_id, values in tuples(issues, "id", "embedding") if values}
+    vectors = {
+        issue_id: np.array(values, dtype=float) for issue_id, values in tuples(issues, "id", "embedding") if values
+    }
     return {
         issue_id: vector / np.linalg.norm(vector)
         for issue_id, vector in vectors.items()
@@ -42,13 +44,17 @@ def test_cells_are_settled_and_saved(spark, request, tmp_path, folder):
     assert (distances <= to_centres.min(axis=1) + 1e-9).mean() >= 0.99
 
     saved = outcome.report["path"]
-    assert np.allclose([centre for _, centre in tuples(spark.read.parquet(f"{saved}/centres"), "cell", "centre")], centres)
+    assert np.allclose(
+        [centre for _, centre in tuples(spark.read.parquet(f"{saved}/centres"), "cell", "centre")], centres
+    )
     assert tuples(spark.read.parquet(f"{saved}/vectors"), "issue_id", "cell") == list(zip(ids, own_cells))
 
 
 def test_cells_do_not_depend_on_the_layout_of_the_input(store):
     issues = store.read("issues")
-    first, second = (cells.index_vectors(rows)[1].select("issue_id", "cell") for rows in (issues, issues.repartition(5)))
+    first, second = (
+        cells.index_vectors(rows)[1].select("issue_id", "cell") for rows in (issues, issues.repartition(5))
+    )
     assert_same_rows(first, second)
 
 
