@@ -45,6 +45,7 @@ def index_vectors(issues: DataFrame, cells: int = INDEX_CELLS, seed: int = DEFAU
     centres = materialize(
         members.groupBy("cell").agg(elementwise(F.avg, "vector").alias("centre"), F.count("*").alias("members"))
     )
+    # The broadcast has at most ``cells`` rows.
     placed = members.join(F.broadcast(centres), "cell")
     return centres, placed.select(
         "issue_id", "cell", squared_distance("vector", "centre").alias("squared_distance"), "vector"

@@ -115,6 +115,7 @@ def label_distribution(corpus: DataFrame, rules: CleaningRules = CleaningRules()
     counts = materialize(raw_counts.union(label_counts(clean).withColumn("stage", F.lit("clean"))))
     stage_rows = counts.groupBy("stage").agg(F.sum("label_rows").alias("stage_rows"))
     ranked = number_rows(counts, "stage", [-F.col("label_rows"), "label"], "position")
+    # The broadcast has one row for each of the two stages.
     return ranked.join(F.broadcast(stage_rows), "stage").select(
         "stage",
         "label",

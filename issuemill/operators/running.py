@@ -160,6 +160,7 @@ def _accumulate_slices(
             .agg(*per_slice)
             .select(slice_key.alias("_slice_key"), F.struct(*before).alias("_carried"))
         )
+        # The broadcast has one row per slice of a hot key, which ``_MAX_SLICES`` bounds.
         rows = rows.join(F.broadcast(carried), slice_key == F.col("_slice_key"), "left").withColumns(
             {name: total.combine(F.col(name), F.col("_carried")[name]) for name, total in totals.items()}
         )

@@ -45,6 +45,7 @@ def stratified_split(
     be a non-null class out of a small, fixed set.
     """
     quotas = rows.groupBy(label).agg(F.round(F.count("*") * test_share).cast("bigint").alias("label_test_rows"))
-    numbered = number_by_draw(rows, label, draw(seed, "split", key), [key], "_number").join(F.broadcast(quotas), label)
+    numbered = number_by_draw(rows, label, draw(seed, "split", key), [key], "_number")
     split = F.when(F.col("_number") <= F.col("label_test_rows"), "test").otherwise("train")
-    return numbered.select(*rows.columns, split.alias("split"), "label_test_rows")
+    # The broadcast has one row per class.
+    return numbered.join(F.broadcast(quotas), label).select(*rows.columns, split.alias("split"), "label_test_rows")

@@ -23,6 +23,7 @@ from issuemill.functions.vectors import dot, elementwise, is_usable, unit_length
 from issuemill.operators.cells import fit_cells, unit_vectors, with_cells
 from issuemill.operators.feeds import FEED_SIZE, feeds
 from issuemill.operators.keyed import broadcast_if_few, lookup
+from issuemill.operators.sampling import sample_rows
 from issuemill.operators.shelves import ANY_LANGUAGE, SHELF, shelve
 from issuemill.operators.tiles import SCORE_DECIMALS, TileSize, best_matches, in_tiles, tile_matches
 from issuemill.session import in_parallel
@@ -41,14 +42,17 @@ _CHOOSING_TILE = TileSize(queries=2048, items=_MAX_CELLS)
 
 @dataclass(frozen=True)
 class Search:
-    """From what size a shelf is divided into cells, how large they are, and how many the first pass scores.
+    """From what size a shelf is divided into cells, how large they are, and how good the first pass must be.
 
     Sending a user to a cell costs as much as scoring thousands of issues, so small cells do not pay.
+    The first pass scores as many cells as it takes to find the share ``recall`` of the best issues
+    of ``checked_users`` random users.
     """
 
     whole_shelf_rows: int = 250_000
     cell_rows: int = 4096
-    first_pass_cells: int = 10
+    recall: float = 0.96
+    checked_users: int = 1000
     tile: TileSize = TileSize(queries=8192, items=32_768)
     seed: int = DEFAULT_SEED
 
@@ -116,7 +120,8 @@ def _divide(stock: DataFrame, large_shelves: DataFrame, search: Search) -> tuple
     axis_table = pa.table({"cell": np.arange(len(axes), dtype="int32"), "axis": list(axes)})
     placed = with_cells(sized, model).withColumn("cell", F.when(is_large, F.col("cell")).otherwise(0))
     with_axes = placed.join(F.broadcast(stock.sparkSession.createDataFrame(axis_table)), "cell")
-    return materialize(with_axes.select(*stock.columns, "cell", dot("vector", "axis").alias("to_axis"))), axes
+    placement = ("cell", is_large.alias("is_divided"), dot("vector", "axis").alias("to_axis"))
+    return materialize(with_axes.select(*stock.columns, *placement)), axes
 
 
 def _search_cells(
@@ -129,10 +134,13 @@ def _search_cells(
     search: Search,
 ) -> DataFrame:
     cones = materialize(stock.groupBy(*_CELL).agg(F.count("*").alias("members"), F.min("to_axis").alias("rim")))
+    choose_cells = partial(
+        _choose_cells, axes, size, _cells_for_recall(seekers, stock, axes, enrollments, size, search)
+    )
 
     def score_pass(queries: DataFrame) -> DataFrame:
         tiles = in_tiles(queries, cones.withColumn("item_id", F.col("cell")), SHELF, _CHOOSING_TILE)
-        visits = materialize(tiles.applyInArrow(partial(_choose_cells, axes, size, search.first_pass_cells), _VISITS))
+        visits = materialize(tiles.applyInArrow(choose_cells, _VISITS))
         return _score(visits, stock, _CELL, enrollments, size, search)
 
     near = score_pass(seekers)
@@ -143,6 +151,23 @@ def _search_cells(
     return near.drop("position").unionByName(score_pass(seekers.join(last_scores, "query_id")))
 
 
+def _cells_for_recall(
+    seekers: DataFrame, stock: DataFrame, axes: np.ndarray, enrollments: DataFrame, size: int, search: Search
+) -> int:
+    """Score a few users against their whole shelves, and see among how many nearest cells their best issues lie."""
+    checked = materialize(sample_rows(seekers, search.checked_users, "query_id", search.seed))
+    best = materialize(
+        best_matches(_score(checked, stock, SHELF, enrollments, size, search), size).join(checked, "query_id")
+    )
+    # At most ``size`` rows per checked user are broadcast and collected.
+    found = stock.where("is_divided").join(F.broadcast(best), ["item_id", *SHELF]).select("vector", "cell").toArrow()
+    if found.num_rows == 0:
+        return 1
+    closeness = matrix(found["vector"]) @ axes.T
+    of_own_cell = np.take_along_axis(closeness, found["cell"].to_numpy()[:, None], axis=1)
+    return int(np.quantile((closeness >= of_own_cell).sum(axis=1), search.recall, method="higher"))
+
+
 def _choose_cells(axes: np.ndarray, size: int, first_pass_cells: int, seekers: pa.Table, cones: pa.Table) -> pa.Table:
     """Pair users with the cells of the first pass or, given their ``score_to_beat``, with those of the second."""
     cones = cones.sort_by("cell")

@@ -111,6 +111,7 @@ def _occurrences(documents: DataFrame, key: str) -> DataFrame:
 
 
 def _raw_weights(documents: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
+    # A vocabulary has at most ``VocabularyRules.size`` rows, whatever the size of the corpus.
     known = _occurrences(documents, key).join(F.broadcast(vocabulary), "term")
     weight = (1 + F.log(F.count("*"))) * F.max("idf")
     return known.groupBy(key, "term_index").agg(F.count("*").alias("tf"), weight.alias("weight"))

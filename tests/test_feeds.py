@@ -16,7 +16,7 @@ from tests.comparison import assert_same_rows, run_sql
 FEED_INPUTS = ("app_users", "issues", "enrollments")
 
 # Divides even the small shelves of the test tables into cells and tiles.
-IN_CELLS = similarity.Search(whole_shelf_rows=10, cell_rows=12, first_pass_cells=1, tile=TileSize(40, 10))
+IN_CELLS = similarity.Search(whole_shelf_rows=10, cell_rows=12, recall=0.1, tile=TileSize(40, 10))
 
 
 def feed_of(spark, language, taken=(), size=10):
@@ -84,7 +84,7 @@ def test_pruning_keeps_ties_between_copies_of_a_vector(store, awkward_dir):
 
 
 def test_the_approximate_ranking_gives_true_candidates_that_are_nearly_the_best(samples, sample_dir):
-    search = similarity.Search(whole_shelf_rows=10, cell_rows=12)
+    search = similarity.Search(whole_shelf_rows=10, cell_rows=12, checked_users=60)
     ranked = similarity.rank_by_similarity(*map(samples.read, FEED_INPUTS), exact=False, search=search).toPandas()
     everything = run_sql(sample_dir, recommendations_sql.RANK_BY_SIMILARITY.replace("<= 10", "> 0")).to_pandas()
     best = everything[everything.position <= 10].groupby("user_id")

@@ -48,7 +48,7 @@ def test_small_tiles_find_the_same_neighbours(vectors):
 
 
 def test_approximate_neighbours_have_true_distances_within_the_tolerance(vectors):
-    effort = neighbours.Approximation(block_rows=16, first_orderings=1, checked_rows=50)
+    effort = neighbours.Approximation(block_rows=16, first_orderings=1, checked_rows=50, relative_cost=1)
     found = neighbours.approximate_neighbours(vectors, effort=effort).toPandas().sort_values(["row_no", "position"])
     exact = neighbours.nearest_neighbours(vectors).toPandas()
     by_row = {row.row_no: (row.label, dense(row.term_indexes, row.weights)) for row in vectors.collect()}
