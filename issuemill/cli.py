@@ -21,7 +21,7 @@ from issuemill.operators.enrollments import STALE_AFTER_DAYS
 from issuemill.operators.webhooks import SignaturePolicy
 from issuemill.plans.catalog import QUERIES
 from issuemill.session import build_session
-from issuemill.sources.archive_shards import write_shards
+from issuemill.sources.archive_shards import read_shards, write_shards
 from issuemill.sources.csv_files import read_csv
 from issuemill.sources.folders import publish_parquet
 from issuemill.sources.schemas import ARCHIVE_EXPORT, TRAINING_FILE
@@ -108,6 +108,13 @@ def label_archive(spark, tables, output, issue_days, merge_days):
     archive.export_labels(_read(spark, tables, "archive_events"), output, issue_days, merge_days)
 
 
+@_command
+def label_shards(spark, source, output, issue_days, merge_days):
+    """Like label-archive, but from the monthly shards, of which only the needed ones are opened."""
+    needed = DateRange(min(issue_days.first, merge_days.first), max(issue_days.last, merge_days.last))
+    archive.export_labels(read_shards(spark, source, needed), output, issue_days, merge_days)
+
+
 @_command
 def sample_export(spark, source, output, seed):
     """Draw the fixed-size random sample of a labelled export."""

@@ -76,4 +76,4 @@ def contains_any(text: Column, phrases: Iterable[str]) -> Column:
 
 def repo_from_url(url: Column | str) -> Column:
     """The 'owner/name' that a repository URL ends in; '' for a null URL."""
-    return F.substring_index(F.rtrim(or_empty(url), F.lit("/")), "/", -2)
+    return F.substring_index(F.regexp_replace(or_empty(url), r"/+\z", ""), "/", -2)

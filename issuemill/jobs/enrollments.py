@@ -19,14 +19,11 @@ from issuemill.sources.store import INSERT, UPSERT, Change, Store
 
 def enroll_users(store: Store, requests: DataFrame) -> Outcome:
     """Judge the enrollment requests that have no verdict yet, and store an enrollment for each accepted one."""
-    stored = store.read("enrollments")
+    users, stored, issues = map(store.read, ("app_users", "enrollments", "issues"))
     unjudged = lookup(requests, store.read("enrollment_verdicts").select("request_id"), "request_id", "left_anti")
-    verdicts = materialize(
-        enrollments.judge_enrollments(unjudged, store.read("app_users"), stored, store.read("issues"))
-    )
-    opened = verdicts.dropna(subset=["enrolled_at"]).withColumns(
-        {"id": F.col("request_id"), "status": F.lit("enrolled")}
-    )
+    verdicts = materialize(enrollments.judge_enrollments(unjudged, users, stored, issues))
+    accepted = verdicts.dropna(subset=["enrolled_at"])
+    opened = accepted.withColumns({"id": F.col("request_id"), "status": F.lit("enrolled")})
     store.commit(
         Change(INSERT, "enrollment_verdicts", verdicts),
         Change(INSERT, "enrollments", opened.join(stored.select("id"), "id", "left_anti")),
@@ -48,9 +45,8 @@ def sweep_stale_enrollments(store: Store, as_of: datetime, days: int = STALE_AFT
     """
     after = enrollments.expire(store.read("enrollments"), as_of, days)
     expired = after.where("expired")
-    store.commit(
-        Change(UPSERT, "enrollments", expired), notification_change(store, notifications.nudges(expired, as_of, days))
-    )
+    nudges = notifications.nudges(expired, as_of, days)
+    store.commit(Change(UPSERT, "enrollments", expired), notification_change(store, nudges))
     return Outcome(after)
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from issuemill.jobs.outcome import Outcome, reported
 from issuemill.operators import harvest, sync, users
 from issuemill.operators.badges import CATALOG, Badge, catalog_table
-from issuemill.operators.running import with_new_ids
+from issuemill.operators.keyed import lookup
+from issuemill.operators.running import number_rows, with_new_ids
 from issuemill.session import in_parallel
 from issuemill.sources.schemas import ENTITY_TABLES
 from issuemill.sources.scratch import materialize
@@ -45,6 +46,21 @@ def seed_tables(store: Store, source: TableSource, tables: Sequence[str] = ENTIT
     return reported("seed_tables", store.spark.createDataFrame(pa.Table.from_pylist(lines)), {"tables": lines})
 
 
+def seed_issues(store: Store, issues: DataFrame) -> Outcome:
+    """Load starter issues as open ones, unless the store has issues.
+
+    Having been written before any id was given out, they name their repo by ``repo_position``: its
+    place, from 0, among the stored repos in the order of their ids.
+    """
+    if store.read("issues").isEmpty():
+        numbered = number_rows(store.read("repos"), [], ["id"], "number")
+        positions = numbered.select((F.col("number") - 1).alias("repo_position"), F.col("id").alias("repo_id"))
+        repo_id = F.coalesce("repo_id", F.raise_error("A starter issue names a repo position that does not exist"))
+        placed = lookup(issues, positions, "repo_position").withColumns({"repo_id": repo_id, "state": F.lit("open")})
+        store.commit(insertion(store, "issues", placed, ["github_issue_id"]))
+    return Outcome(store.read("issues"))
+
+
 def seed_badges(store: Store, catalog: Sequence[Badge] = CATALOG) -> Outcome:
     """Write the badge catalog to the store, unless it has one."""
     if store.read("badges").isEmpty():

@@ -49,30 +49,28 @@ def settle_rewards(store: Store, requests: DataFrame) -> Outcome:
 def backfill_milestone_badges(store: Store) -> Outcome:
     """Award the milestone badges that users earned but never got."""
     due = badges.milestone_badges(store.read("enrollments"), store.read("app_users"), store.read("user_badges"))
-    return _award(store, due.where(F.col("badge").isin(_awardable(store, badges.MILESTONES))))
+    return _award(store, due, badges.MILESTONES)
 
 
 def award_participation_badges(store: Store) -> Outcome:
     """Award the missing badges for a first enrollment and for contributions in three languages."""
-    tables = (store.read(table) for table in ("enrollments", "issues", "app_users", "user_badges"))
-    return _award(store, badges.participation_badges(*tables))
+    due = badges.participation_badges(*map(store.read, ("enrollments", "issues", "app_users", "user_badges")))
+    return _award(store, due, [badges.FIRST_STEP_BADGE, badges.POLYGLOT_BADGE])
 
 
 def award_streak_badges(store: Store) -> Outcome:
     """Award the missing badges for seven days of contributions in a row."""
-    return _award(store, badges.streak_badges(*map(store.read, ("enrollments", "app_users", "user_badges"))))
+    due = badges.streak_badges(*map(store.read, ("enrollments", "app_users", "user_badges")))
+    return _award(store, due, [badges.STREAK_BADGE])
 
 
 def promote_mentors(store: Store) -> Outcome:
     """Make mentors of the users who qualified, and give each the badge unless they hold it."""
     users = store.read("app_users")
     promotions = materialize(badges.mentor_promotions(users, store.read("points_log"), store.read("enrollments")))
-    earned = promotions.select(
-        "user_id", F.lit(badges.MENTOR_BADGE).alias("badge"), F.col("promoted_at").alias("earned_at")
-    )
-    store.commit(
-        _promotion(users, promotions), _badge_insertion(store, badges.not_yet_held(earned, store.read("user_badges")))
-    )
+    earned = promotions.withColumns({"badge": F.lit(badges.MENTOR_BADGE), "earned_at": F.col("promoted_at")})
+    new_badges = badges.not_yet_held(earned, store.read("user_badges"))
+    store.commit(_promotion(users, promotions), _badge_insertion(store, new_badges, [badges.MENTOR_BADGE]))
     return Outcome(promotions)
 
 
@@ -89,14 +87,15 @@ def _awardable(store: Store, wanted: Collection[str]) -> list[str]:
     return [badge for badge in wanted if badge in listed]
 
 
-def _award(store: Store, due: DataFrame) -> Outcome:
-    change = _badge_insertion(store, due)
+def _award(store: Store, due: DataFrame, names: Collection[str]) -> Outcome:
+    change = _badge_insertion(store, due, names)
     store.commit(change)
     return Outcome(change.rows.drop("id"))
 
 
-def _badge_insertion(store: Store, earned: DataFrame) -> Change:
-    return insertion(store, "user_badges", earned, ["earned_at", "user_id", "badge"])
+def _badge_insertion(store: Store, due: DataFrame, names: Collection[str]) -> Change:
+    listed = due.where(F.col("badge").isin(_awardable(store, names)))
+    return insertion(store, "user_badges", listed, ["earned_at", "user_id", "badge"])
 
 
 def _promotion(users: DataFrame, mentors: DataFrame) -> Change:

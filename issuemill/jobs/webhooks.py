@@ -45,10 +45,12 @@ def log_of_merges(store: Store, log: DataFrame, policy: SignaturePolicy) -> Data
 
 
 def reject_change(routed: DataFrame) -> Change:
+    """The change that records the faulty deliveries, each once however often the log is routed."""
     return Change(UPSERT, "rejected_deliveries", webhooks.rejects(routed))
 
 
 def repo_change(store: Store, routed: DataFrame) -> Change:
+    """The change that adds the unseen repos, in the order in which the log mentions them."""
     return insertion(store, "repos", webhooks.new_repos(routed, store.read("repos")), ["seq"])
 
 
@@ -76,4 +78,5 @@ def merge_changes(store: Store, routed: DataFrame) -> tuple[DataFrame, list[Chan
 
 
 def notification_change(store: Store, messages: DataFrame) -> Change:
+    """The change that puts messages at the end of the outbox, oldest first."""
     return insertion(store, "notifications", messages, ["created_at", "enrollment_id"])

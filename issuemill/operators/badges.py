@@ -49,6 +49,9 @@ MENTOR_COMPLETIONS = 10
 # The ledger entries after which a promotion is considered.
 PROMOTING_REASONS = ("merged_pr", "streak")
 
+FIRST_STEP_BADGE = "first_enrollment"
+STREAK_BADGE = "7_day_streak"
+POLYGLOT_BADGE = "3_languages_contributed"
 POLYGLOT_LANGUAGES = 3
 
 
@@ -102,8 +105,8 @@ def participation_badges(
     debuts = done.groupBy("user_id", "language").agg(F.min("completed_at").alias("earned_at"))
     earliest = top_per_key(debuts, "user_id", ["earned_at"], POLYGLOT_LANGUAGES)
     polyglots = earliest.where(F.col("position") == POLYGLOT_LANGUAGES)
-    earned = first_steps.select("user_id", F.lit("first_enrollment").alias("badge"), "earned_at").union(
-        polyglots.select("user_id", F.lit("3_languages_contributed"), "earned_at")
+    earned = first_steps.select("user_id", F.lit(FIRST_STEP_BADGE).alias("badge"), "earned_at").union(
+        polyglots.select("user_id", F.lit(POLYGLOT_BADGE), "earned_at")
     )
     return not_yet_held(_of_known_users(earned, users), user_badges)
 
@@ -114,7 +117,7 @@ def streak_badges(enrollments: DataFrame, users: DataFrame, user_badges: DataFra
     deciding_days = streaks.agg(F.date_add(F.min("first_day"), STREAK_DAYS - 1).alias("day"))
     days = completions(enrollments).groupBy("user_id", utc_date("completed_at").alias("day"))
     earned = days.agg(F.min("completed_at").alias("earned_at")).join(deciding_days, ["user_id", "day"])
-    named = earned.select("user_id", F.lit("7_day_streak").alias("badge"), "earned_at")
+    named = earned.select("user_id", F.lit(STREAK_BADGE).alias("badge"), "earned_at")
     return not_yet_held(_of_known_users(named, users), user_badges)
 
 

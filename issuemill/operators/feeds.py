@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.functions.text import or_empty
-from issuemill.operators.keyed import broadcast_if_few, lookup
+from issuemill.operators.keyed import broadcast_if_few, lookup, top_per_key
 from issuemill.operators.shelves import ANY_LANGUAGE, SHELF, first_untaken, shelve
 
 FEED_SIZE = 10
 MAX_PAGE_SIZE = 50
 
+# The match score of a candidate that no model has judged.
+NEUTRAL_SCORE = 0.75
+
 # The facet value that lets everything pass.
 ALL = "all"
 
@@ -58,6 +61,15 @@ def recommendations(user_feeds: DataFrame) -> DataFrame:
     return listed.select("user_id", (F.col("index") + 1).alias("position"), "issue_id", "in_list")
 
 
+def rank_candidates(candidates: DataFrame, size: int = FEED_SIZE, score: Column | None = None) -> DataFrame:
+    """Each user's best among given pairs of ``user_id`` and ``issue_id``, with ``match_score`` and ``position``.
+
+    For candidates and scores from elsewhere. Without a score all are equally good, and the lowest ids win.
+    """
+    scored = candidates.withColumn("match_score", F.lit(NEUTRAL_SCORE) if score is None else score)
+    return top_per_key(scored, "user_id", [F.desc("match_score"), "issue_id"], size)
+
+
 def with_issue_columns(recommended: DataFrame, issues: DataFrame, *columns: str) -> DataFrame:
     """Add the named columns of each recommended issue."""
     return lookup(recommended, issues.select(F.col("id").alias("issue_id"), *columns), "issue_id", "inner")

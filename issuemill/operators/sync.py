@@ -67,16 +67,10 @@ def sync_report(
     repos: DataFrame, listings: DataFrame, listed: DataFrame, added: DataFrame, updated: DataFrame
 ) -> DataFrame:
     """One row per tracked repo with what the sync read and changed, and how current the repo is afterwards."""
-    counted = {"pages": listings, "listed_issues": listed, "added_issues": added, "updated_issues": updated}
-    marks = listings.select("repo_id", F.lit("pages").alias("kind"), "fetched_at")
-    for kind in list(counted)[1:]:
-        marks = marks.union(counted[kind].select("repo_id", F.lit(kind), F.lit(None)))
-    per_repo = marks.groupBy("repo_id").agg(
-        *(F.count_if(F.col("kind") == kind).alias(kind) for kind in counted), F.max("fetched_at").alias("fetched_at")
-    )
-    return repos.withColumnRenamed("id", "repo_id").join(per_repo, "repo_id", "left").select(
-        "repo_id",
-        "full_name",
-        *(F.zeroifnull(kind).alias(kind) for kind in counted),
-        F.coalesce("fetched_at", "last_synced_at").alias("last_synced_at"),
-    )
+    counted = {"listed_issues": listed, "added_issues": added, "updated_issues": updated}
+    fetched = listings.groupBy("repo_id").agg(F.count("*").alias("pages"), F.max("fetched_at").alias("fetched_at"))
+    report = repos.withColumnRenamed("id", "repo_id").join(fetched, "repo_id", "left")
+    for name, issues in counted.items():
+        report = report.join(issues.groupBy("repo_id").agg(F.count("*").alias(name)), "repo_id", "left")
+    synced_at = F.coalesce("fetched_at", "last_synced_at").alias("last_synced_at")
+    return report.select("repo_id", "full_name", "pages", *counted, synced_at).fillna(0, ["pages", *counted])

@@ -31,6 +31,10 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A micro-batch generates more classes than the default cache holds, and would compile them anew each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds artifacts, and without their class loader generated code compiles faster.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -17,8 +17,9 @@ def write_shards(events: DataFrame, folder: str) -> None:
     skip the row groups of the others.
     """
     sharded = events.withColumn("month", F.trunc(utc_date("created_at"), "month")).hint("rebalance", "month")
+    in_order = sharded.sortWithinPartitions("month", "type", "created_at")
     with folders.new_version(events.sparkSession, folder) as version:
-        sharded.sortWithinPartitions("month", "type", "created_at").write.partitionBy("month").parquet(version)
+        in_order.write.mode("append").partitionBy("month").parquet(version)
 
 
 def read_shards(spark: SparkSession, folder: str, days: DateRange, event_type: str | None = None) -> DataFrame:

@@ -32,7 +32,7 @@ def write_csv(rows: DataFrame, folder: str) -> str:
 def append_csv(rows: DataFrame, folder: str) -> None:
     """Add files to the folder's CSV content, with the columns that its header names."""
     files = _files(rows.sparkSession, folder)
-    _writer(rows.select(csv_header(rows.sparkSession, files))).mode("append").csv(files)
+    _writer(rows.select(csv_header(rows.sparkSession, files))).csv(files)
 
 
 def find_csv(spark: SparkSession, path: str) -> str | None:
@@ -82,7 +82,7 @@ def _reader(spark: SparkSession) -> DataFrameReader:
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.options(
+    return rows.write.mode("append").options(
         **_DIALECT,
         lineSep="\n",
         quoteAll=True,

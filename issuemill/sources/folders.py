@@ -48,9 +48,11 @@ def current_version(spark: SparkSession, folder: str) -> str | None:
 
 @contextmanager
 def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Yield the path of the folder's next version, and publish it if the block ends without an error."""
+    """Yield the folder's next version, still empty, and publish it if the block ends without an error."""
     last_begun = next(matching(spark, f"{folder}/{_VERSION_PATTERN}"), "0")
     version = f"{folder}/v{int(last_begun[-_VERSION_DIGITS:]) + 1:0{_VERSION_DIGITS}d}"
+    file_system, location = _locate(spark, version)
+    file_system.mkdirs(location)
     yield version
     write_text(spark, f"{version}/{_MARKER}", "")
 
@@ -58,7 +60,7 @@ def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
 def publish_parquet(rows: DataFrame, folder: str) -> DataFrame:
     """Replace the folder's content by the rows, as Parquet, and return them as read from there."""
     with new_version(rows.sparkSession, folder) as version:
-        rows.write.parquet(version)
+        rows.write.mode("append").parquet(version)
     return rows.sparkSession.read.schema(rows.schema).parquet(version)
 
 

@@ -34,6 +34,10 @@ REPLACE, INSERT, UPSERT, DELETE = "replace", "insert", "upsert", "delete"
 _CONTENTS = "tables.json"
 
 
+class ConcurrentChange(RuntimeError):
+    """Another job committed to the store after this one began to read it. Nothing was changed; run it again."""
+
+
 @dataclass(frozen=True)
 class Change:
     """Rows that ``REPLACE`` a table, or that are to be inserted, upserted or deleted by its key."""
@@ -47,24 +51,33 @@ class Change:
         return f"{self.table}.{self.action}"
 
 
-@dataclass(frozen=True)
 class Store:
-    """The tables in ``folder``. One that no job has changed yet is read from ``source``, which is never written.
+    """The tables in ``folder``, as they were when it was opened plus what has been committed through it since.
 
-    After ``max_changes`` changes to a table, the next commit writes a full copy of it again.
+    A table that no job has changed yet is read from ``source``, which is never written. After
+    ``max_changes`` changes to a table, the next commit writes a full copy of it again.
     """
 
-    spark: SparkSession
-    folder: str
-    source: TableSource | None = None
-    max_changes: int = 24
+    def __init__(self, spark: SparkSession, folder: str, source: TableSource | None = None, max_changes: int = 24):
+        self.spark = spark
+        self.folder = folder
+        self.source = source
+        self.max_changes = max_changes
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Catch up with whatever other jobs have committed."""
+        self._version = folders.current_version(self.spark, self.folder)
+        listing = folders.read_text(self.spark, f"{self._version}/{_CONTENTS}") if self._version else "{}"
+        # Per table, the folders of its last full copy and of the changes since then, oldest first.
+        self._contents: dict[str, list[str]] = json.loads(listing)
 
     def has(self, table: str) -> bool:
-        return table in self._contents() or (self.source is not None and self.source.has(table))
+        return table in self._contents or (self.source is not None and self.source.has(table))
 
     def read(self, table: str) -> DataFrame:
-        """The table as it is now. Later commits do not alter the returned rows."""
-        if parts := self._contents().get(table):
+        """The table's rows, which later commits do not alter."""
+        if parts := self._contents.get(table):
             reader = self.spark.read.schema(SCHEMAS[table].ddl)
             copy, *changes = (Change(_action(part), table, reader.parquet(f"{self.folder}/{part}")) for part in parts)
             return _apply(copy.rows, changes)
@@ -74,21 +87,18 @@ class Store:
 
     def commit(self, *changes: Change) -> None:
         """Apply all the changes or none. Within a commit, no key may be changed twice."""
-        contents, writes = self._contents(), []
-        for table in dict.fromkeys(change.table for change in changes):
-            own = _one_per_action([change for change in changes if change.table == table])
-            if any(change.action == REPLACE for change in own):
-                if len(own) > 1:
-                    raise ValueError(f"A commit that replaces {table} cannot change it as well")
-            elif table not in contents or len(contents[table]) > self.max_changes:
-                own = [Change(REPLACE, table, _apply(self.read(table), own))]
-            writes += own
+        tables = dict.fromkeys(change.table for change in changes)
+        writes = [write for table in tables for write in self._writes_for(table, changes)]
         with folders.new_version(self.spark, self.folder) as version:
-            in_parallel(self.spark, lambda change: change.rows.write.parquet(f"{version}/{change.name}"), writes)
-            for change in writes:
-                earlier = [] if change.action == REPLACE else contents[change.table]
-                contents[change.table] = [*earlier, f"{posixpath.basename(version)}/{change.name}"]
+            in_parallel(self.spark, lambda write: write.rows.write.parquet(f"{version}/{write.name}"), writes)
+            contents = dict(self._contents)
+            for write in writes:
+                earlier = [] if write.action == REPLACE else contents[write.table]
+                contents[write.table] = [*earlier, f"{posixpath.basename(version)}/{write.name}"]
             folders.write_text(self.spark, f"{version}/{_CONTENTS}", json.dumps(contents, indent=2))
+            if folders.current_version(self.spark, self.folder) != self._version:
+                raise ConcurrentChange(f"Another job has changed the store at {self.folder}")
+        self.refresh()
 
     def highest_id(self, table: str) -> int:
         """The highest id in use, counting dangling foreign keys, which a new row must not adopt."""
@@ -99,24 +109,27 @@ class Store:
                     used = used.union(self.read(child).select(column))
         return used.agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
 
-    def _contents(self) -> dict[str, list[str]]:
-        """Per table, the folders of its last full copy and of the changes since then, oldest first."""
-        version = folders.current_version(self.spark, self.folder)
-        return json.loads(folders.read_text(self.spark, f"{version}/{_CONTENTS}")) if version else {}
+    def _writes_for(self, table: str, changes: Sequence[Change]) -> list[Change]:
+        """A table's changes as one per action, or as a full copy if the table is due for one."""
+        by_action = defaultdict(list)
+        for change in changes:
+            if change.table == table:
+                by_action[change.action].append(conform(change.rows, table))
+        writes = [Change(action, table, reduce(DataFrame.union, rows)) for action, rows in by_action.items()]
+        if REPLACE in by_action:
+            if len(writes) > 1:
+                raise ValueError(f"A commit that replaces {table} cannot change it as well")
+        elif table not in self._contents or len(self._contents[table]) > self.max_changes:
+            return [Change(REPLACE, table, _apply(self.read(table), writes))]
+        return writes
 
 
 def _action(path: str) -> str:
     return path.rpartition(".")[2]
 
 
-def _one_per_action(changes: Sequence[Change]) -> list[Change]:
-    table, parts = changes[0].table, defaultdict(list)
-    for change in changes:
-        parts[change.action].append(conform(change.rows, table))
-    return [Change(action, table, reduce(DataFrame.union, rows)) for action, rows in parts.items()]
-
-
 def _apply(rows: DataFrame, changes: Sequence[Change]) -> DataFrame:
+    """The rows after the changes, of which the last one to touch a key wins."""
     if all(change.action == INSERT for change in changes):
         return reduce(DataFrame.unionByName, (change.rows for change in changes), rows)
     key = F.struct(*SCHEMAS[changes[0].table].key)

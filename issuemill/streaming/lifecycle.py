@@ -72,15 +72,13 @@ def _corrections(live: DataFrame, known: DataFrame, new: DataFrame, clock: datet
     earliest = new.groupBy("user_id").agg(F.min("moment").alias("earliest"))
     begun_before = lookup(live, earliest, "user_id", "inner").where(start < F.col("earliest"))
     last_begun = begun_before.groupBy("user_id").agg(F.max(start).alias("last_begun"))
-    restarts = earliest.join(last_begun, "user_id", "left").select(
-        "user_id", F.coalesce("last_begun", "earliest").alias("restart")
-    )
+    restart = F.coalesce("last_begun", "earliest").alias("restart")
+    restarts = earliest.join(last_begun, "user_id", "left").select("user_id", restart)
 
     again = lookup(known, restarts, "user_id", "inner").where(F.col("moment") >= F.col("restart")).drop("restart")
     replayed = materialize(lifecycle.replay(again.unionByName(new), clock))
-    marked = lookup(live, restarts, "user_id").withColumn(
-        "is_replayed", F.coalesce(start >= F.col("restart"), F.lit(False))
-    )
+    is_replayed = F.coalesce(start >= F.col("restart"), F.lit(False))
+    marked = lookup(live, restarts, "user_id").withColumn("is_replayed", is_replayed)
     undone = marked.where("is_replayed").join(replayed.select("enrollment_id"), "enrollment_id", "left_anti")
     return [
         Change(UPSERT, "live_enrollments", replayed),
@@ -91,6 +89,5 @@ def _corrections(live: DataFrame, known: DataFrame, new: DataFrame, clock: datet
 
 def _expired(live: DataFrame, now: datetime) -> DataFrame:
     deadline = F.timestamp_micros(F.unix_micros("enrolled_at") + STALE_AFTER_DAYS * MICROS_PER_DAY)
-    return enrollments.expire(live, now).where("expired").withColumns(
-        {"ended_at": deadline, "ended_by": F.lit("expiry")}
-    )
+    overdue = enrollments.expire(live, now).where("expired")
+    return overdue.withColumns({"ended_at": deadline, "ended_by": F.lit("expiry")})

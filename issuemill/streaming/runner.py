@@ -24,10 +24,16 @@ def start(
     resumes it. Spark repeats the batch that was running at a stop, which ``apply_batch`` must
     therefore be able to see twice.
     """
+
+    def on_batch(batch: DataFrame, _: int) -> None:
+        # Other jobs may have committed since the last batch.
+        store.refresh()
+        apply_batch(batch)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, _: apply_batch(batch))
+        .foreachBatch(on_batch)
         .option("checkpointLocation", f"{store.folder}/_streams/{name}")
         .trigger(**trigger)
         .start()

@@ -22,6 +22,8 @@ from tests.builders import write_table
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.driver.memory": "6g",
+        # Many tiny queries gain nothing from the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # Far from UTC and off the full hour, so that any dependence on the session's time zone shows.

@@ -2,37 +2,52 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
+from issuemill.operators.running import MIN_SLICE_ROWS
+from issuemill.plans import streams
 from issuemill.plans.catalog import QUERIES
 from tests.comparison import assert_same_rows, run_sql
 
-
-def statement_of(query):
-    """The statement of the same name in the SQL module beside the query's own, if there is one."""
-    return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
-
-
-each_query = pytest.mark.parametrize(
-    "query, sql",
-    [pytest.param(query, statement_of(query), id=name) for name, query in QUERIES.items() if statement_of(query)],
-)
-
-
-@each_query
-def test_on_sample_tables(spark, sample_dir, query, sql):
-    assert_same_rows(query(spark, sample_dir), run_sql(sample_dir, sql))
-
-
-@each_query
-def test_on_awkward_tables_with_hot_keys_split(spark, awkward_dir, tiny_slices, query, sql):
-    expected = run_sql(awkward_dir, sql)
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, awkward_dir), expected)
-
-
-@each_query
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_same_rows(query(spark, empty_dir), run_sql(empty_dir, sql))
+# Each query's statement has its name, in the SQL module beside the query's own.
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, sample_dir, awkward_dir, empty_dir):
+    """The future result of each selected test's query.
+
+    On such small tables a query mostly waits for Spark to plan and schedule it, so a few run at
+    once. Streams run one after the other. On the awkward tables, keys of a few rows count as hot.
+    """
+    slicing = spark.newSession()
+    slicing.conf.set(MIN_SLICE_ROWS, "4")
+    inputs = {"sample_dir": (spark, sample_dir), "awkward_dir": (slicing, awkward_dir), "empty_dir": (spark, empty_dir)}
+
+    def run(name, folder):
+        return QUERIES[name](*inputs[folder]).toArrow()
+
+    batch_pool, stream_pool, futures = ThreadPoolExecutor(3), ThreadPoolExecutor(1), {}
+    for test in request.session.items:
+        if test.module is request.module:
+            name, folder = test.callspec.params["name"], test.callspec.params["folder"]
+            pool = stream_pool if QUERIES[name].__module__ == streams.__name__ else batch_pool
+            futures[name, folder] = pool.submit(run, name, folder)
+    yield futures
+    for pool in (batch_pool, stream_pool):
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_a_query_equals_its_sql(request, results, folder, name):
+    expected = run_sql(request.getfixturevalue(folder), STATEMENTS[name])
+    assert expected.num_rows > 0 or folder == "empty_dir"
+    assert_same_rows(results[name, folder].result(), expected)

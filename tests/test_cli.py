@@ -24,7 +24,8 @@ def run(command, **options):
 
 
 def test_from_the_archive_to_a_training_file(spark, awkward_dir, tmp_path):
-    run("label-archive", tables=awkward_dir, output=tmp_path / "export", issue_days="2018-01-01..2019-12-31")
+    run("shard-archive", tables=awkward_dir, output=tmp_path / "shards")
+    run("label-shards", source=tmp_path / "shards", output=tmp_path / "export", issue_days="2018-01-01..2019-12-31")
     run("sample-export", source=tmp_path / "export", output=tmp_path / "sample")
     run("prepare-training-data", source=tmp_path / "sample", output=tmp_path)
 

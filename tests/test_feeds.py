@@ -48,6 +48,13 @@ def test_a_feed_of_no_size_is_empty(spark):
     assert feed_of(spark, "Python", size=0) == []
 
 
+def test_given_candidates_are_ranked_by_any_score_or_by_id(spark):
+    candidates = frame(spark, "user_id bigint, issue_id bigint", [(1, 3), (1, 1), (1, 2), (2, 9)])
+    unscored, scored = (feeds.rank_candidates(candidates, 1, score) for score in (None, F.col("issue_id") / 10))
+    assert tuples(unscored, "user_id", "issue_id", "match_score") == [(1, 1, 0.75), (2, 9, 0.75)]
+    assert tuples(scored, "user_id", "issue_id", "match_score") == [(1, 3, 0.3), (2, 9, 0.9)]
+
+
 @pytest.mark.parametrize("front, skip", [(8, 0), (30, 7), (1000, 1100)])
 def test_users_who_took_most_of_a_shelf_are_served_from_its_back(spark, tiny_slices, front, skip):
     dice = random.Random(2)

@@ -16,7 +16,7 @@ from issuemill.functions.times import DateRange
 from issuemill.sources import folders, scratch
 from issuemill.sources.archive_shards import read_shards, write_shards
 from issuemill.sources.csv_files import read_csv, write_csv
-from issuemill.sources.store import DELETE, INSERT, REPLACE, UPSERT, Change, Store
+from issuemill.sources.store import DELETE, INSERT, REPLACE, UPSERT, Change, ConcurrentChange, Store
 from issuemill.sources.tables import DatabaseTables, Tables
 from tests.builders import at, frame, table_of, tuples
 from tests.comparison import assert_same_rows
@@ -65,7 +65,7 @@ def test_a_new_version_replaces_the_old_one_only_once_it_is_whole(spark, tmp_pat
     for number in (1, 2):
         write_csv(spark.range(number), folder)
     with pytest.raises(KeyboardInterrupt), folders.new_version(spark, folder) as version:
-        spark.range(9).write.csv(version, header=True)
+        spark.range(9).write.csv(version, mode="append", header=True)
         raise KeyboardInterrupt
     assert read_csv(spark, folder, "id bigint").count() == 2
     write_csv(spark.range(3), folder)
@@ -129,6 +129,17 @@ def test_a_failed_commit_changes_no_table(spark, store):
     assert_same_rows(store.read("repos"), store.source.read("repos"))
 
 
+def test_a_commit_based_on_outdated_rows_is_refused(spark, tmp_path):
+    slow, quick = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
+    quick.commit(Change(INSERT, "contributor_experience", experience(spark, ("quick", 1))))
+    late = Change(INSERT, "contributor_experience", experience(spark, ("slow", 1)))
+    with pytest.raises(ConcurrentChange):
+        slow.commit(late)
+    slow.refresh()
+    slow.commit(late)
+    assert stored_experience(Store(spark, str(tmp_path))) == [("quick", 1), ("slow", 1)]
+
+
 def test_new_ids_start_above_dangling_foreign_keys(store):
     assert store.read("repos").agg(F.max("id")).first()[0] == 8
     assert store.highest_id("repos") == 10

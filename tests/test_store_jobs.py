@@ -16,7 +16,7 @@ from issuemill.plans.context import CLOSING_TIME, EXPORT_TIME, SAMPLE_POLICY
 from issuemill.sources.schemas import ENTITY_TABLES, SCHEMAS
 from issuemill.sources.store import INSERT, REPLACE, Change, Store
 from tests.awkward import USER_IDS
-from tests.builders import at, delivery, issue_payload, merge_payload, table_of, tuples
+from tests.builders import at, delivery, frame, issue_payload, merge_payload, table_of, tuples
 from tests.comparison import assert_same_rows
 
 
@@ -42,6 +42,7 @@ JOBS = {
     "settle_rewards": with_table(rewards.settle_rewards, "app_requests"),
     "backfill_milestone_badges": rewards.backfill_milestone_badges,
     "award_participation_badges": rewards.award_participation_badges,
+    "award_streak_badges": rewards.award_streak_badges,
     "promote_mentors": rewards.promote_mentors,
 }
 
@@ -83,6 +84,16 @@ def test_seeding_copies_whole_tables_and_skips_those_with_rows(spark, store, tmp
     assert entities.seed_badges(target).rows.count() == entities.seed_badges(target, CATALOG[:1]).rows.count() == 8
 
 
+def test_starter_issues_find_their_repo_by_position(spark, tmp_path):
+    store = store_with(spark, tmp_path, repos=[{"id": 30}, {"id": 7}])
+    starters = frame(spark, "github_issue_id bigint, repo_position int", [(101, 1), (102, 0)])
+    for _ in range(2):
+        seeded = entities.seed_issues(store, starters).rows
+        assert tuples(seeded, "id", "github_issue_id", "repo_id", "state") == [
+            (1, 101, 30, "open"), (2, 102, 7, "open")
+        ]
+
+
 def test_a_second_load_writes_nothing(spark, store, awkward_dir):
     sizes = {table: store.read(table).count() for table in ENTITY_TABLES}
     expected = [
