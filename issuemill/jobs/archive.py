@@ -12,7 +12,7 @@ from issuemill.domain import DEFAULT_SEED
 from issuemill.functions.times import DateRange
 from issuemill.jobs.outcome import Outcome, measure, reported, rows_per_tier
 from issuemill.operators import archive, preparation
-from issuemill.operators.sampling import sample_rows, shuffle_rows
+from issuemill.operators.sampling import sample_distinct, shuffle_rows
 from issuemill.sources import folders
 from issuemill.sources.csv_files import find_csv, read_csv, write_csv
 from issuemill.sources.schemas import ARCHIVE_EXPORT
@@ -37,7 +37,7 @@ def export_labels(
 
 def export_sample(labelled: DataFrame, output: str, size: int = SAMPLE_ROWS, seed: int = DEFAULT_SEED) -> Outcome:
     """Export a random sample of the distinct labelled rows as CSV, in random order."""
-    sample = sample_rows(materialize(labelled.distinct()), size, "event_id", seed)
+    sample = sample_distinct(labelled, size, "event_id", seed)
     return reported("export_sample", sample, {"path": write_csv(sample, output)})
 
 
@@ -45,9 +45,8 @@ def prepare_training_data(spark: SparkSession, export: str, output: str, seed: i
     """Clean an export into ``output/training_data``, shuffled, and describe it in ``output/stats``."""
     if find_csv(spark, export) is None:
         raise FileNotFoundError(f"There is no labelled export at {export}; run the archive labelling first")
-    screened = materialize(preparation.screen_export(read_csv(spark, export, ARCHIVE_EXPORT)))
-    stages = preparation.preparation_funnel(screened)
-    training = materialize(preparation.training_set(screened))
+    sifted = materialize(preparation.sift_export(read_csv(spark, export, ARCHIVE_EXPORT)))
+    training, stages = preparation.training_set(sifted), preparation.preparation_funnel(sifted)
     report = {
         "path": write_csv(shuffle_rows(training, "event_id", seed), f"{output}/training_data"),
         "rows_left": {stage.stage: stage.rows_left for stage in stages.collect()},

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from issuemill.domain import DEFAULT_SEED, TIERS
 from issuemill.jobs.outcome import REPORT_LINES, Outcome, log, measure, reported, rows_per_tier
 from issuemill.operators import cleaning, harvest
-from issuemill.operators.reports import FAILED_RULE
 from issuemill.operators.running import with_new_ids
 from issuemill.operators.sampling import shuffle_positions, shuffle_rows
+from issuemill.operators.screening import survivors
 from issuemill.sources.csv_files import FILE_ORDER, append_csv, csv_header, find_csv, read_csv, write_csv
 from issuemill.sources.schemas import HARVESTED_CORPUS, SCHEMAS
 from issuemill.sources.scratch import materialize
@@ -32,7 +32,7 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
 def harvest_corpus(pages: DataFrame, output: str, target_rows: int = harvest.TARGET_ROWS) -> Outcome:
     """Build the corpus from the first crawl's tag searches and write it as CSV."""
     searches = pages.where((F.col("crawl") == "first") & (F.col("endpoint") == "search"))
-    read = materialize(harvest.read_pages(searches))
+    read = harvest.read_pages(searches)
     corpus = materialize(harvest.harvest_corpus(harvest.flatten_items(read)))
     report = {
         "path": write_csv(corpus, output),
@@ -85,17 +85,17 @@ def top_up_corpus(pages: DataFrame, corpus_csv: str, stored: DataFrame | None =
 
 def clean_corpus(corpus: DataFrame, output: str, rules: cleaning.CleaningRules = cleaning.CleaningRules()) -> Outcome:
     """Write the rows of a corpus that are fit to learn from as CSV; see ``read_corpus`` for the input."""
-    screened = materialize(cleaning.screen_corpus(corpus, rules))
-    clean = materialize(cleaning.keep_clean(screened))
+    sifted = materialize(cleaning.sift_corpus(corpus, rules))
+    clean = survivors(sifted)
+    read, *filters, duplicates = cleaning.cleaning_funnel(sifted).collect()
     raw_labels = cleaning.label_counts(corpus).orderBy(F.desc("label_rows"), "label").limit(REPORT_LINES)
-    before = measure(screened, rows_read=F.count("*"), filtered_out=F.count(FAILED_RULE))
-    after = measure(clean, total_rows=F.count("*"), labels=rows_per_tier("difficulty_label"))
     report = {
         "path": write_csv(clean, output),
         "raw_labels": dict(raw_labels.collect()),
-        **before,
-        "duplicates_removed": before["rows_read"] - before["filtered_out"] - after["total_rows"],
-        **after,
+        "rows_read": read.rows_left,
+        "filtered_out": sum(stage.rows_removed for stage in filters),
+        "duplicates_removed": duplicates.rows_removed,
+        **measure(clean, total_rows=F.count("*"), labels=rows_per_tier("difficulty_label")),
     }
     return reported("clean_corpus", clean, report)
 

@@ -33,8 +33,8 @@ def enroll_users(store: Store, requests: DataFrame) -> Outcome:
 
 def withdraw_enrollments(store: Store, requests: DataFrame) -> Outcome:
     """Drop the active enrollments whose owners asked to. The outcome has all enrollments."""
-    after = materialize(enrollments.withdraw(store.read("enrollments"), requests))
-    store.commit(Change(UPSERT, "enrollments", after.dropna(subset=["withdrawn_at"])))
+    after = enrollments.withdraw(store.read("enrollments"), requests)
+    store.commit(Change(UPSERT, "enrollments", materialize(after.where(F.col("withdrawn_at").isNotNull()))))
     return Outcome(after)
 
 

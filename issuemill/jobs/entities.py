@@ -80,8 +80,8 @@ def upsert_users(store: Store, requests: DataFrame) -> Outcome:
 
 def update_preferences(store: Store, requests: DataFrame) -> Outcome:
     """Store each user's latest skill level and languages. The outcome has all users, with ``changed_at``."""
-    updated = materialize(users.with_latest_preferences(store.read("app_users"), requests))
-    store.commit(Change(UPSERT, "app_users", updated.dropna(subset=["changed_at"])))
+    updated = users.with_latest_preferences(store.read("app_users"), requests)
+    store.commit(Change(UPSERT, "app_users", materialize(updated.where(F.col("changed_at").isNotNull()))))
     return Outcome(updated)
 
 

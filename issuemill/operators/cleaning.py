@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,9 @@ from pyspark.sql import functions as F
 
 from issuemill.domain import DEFAULT_SEED, TIERS
 from issuemill.functions.text import contains_any, non_ascii_share, or_empty, or_null, strip
-from issuemill.operators.keyed import first_per_key
-from issuemill.operators.reports import FAILED_RULE, first_failed_rule, funnel
 from issuemill.operators.running import number_rows
 from issuemill.operators.sampling import sample_rows
+from issuemill.operators.screening import funnel, sift, survivors
 from issuemill.sources.scratch import materialize
 
 # Phrases in the titles of issues that bots file.
@@ -75,31 +75,30 @@ def with_noise_flags(corpus: DataFrame, rules: CleaningRules = CleaningRules())
     return corpus.withColumns(dict(zip(NOISE_FLAGS, flags)))
 
 
-def screen_corpus(corpus: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """Name the first of ``RULES`` that each row fails, leaving the row itself as it is."""
+def sift_corpus(
+    corpus: DataFrame, rules: CleaningRules = CleaningRules(), columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Apply the ``RULES`` and keep the first row per url, or only some columns of it; see ``screening``.
+
+    Rows without a url count as copies of each other.
+    """
     is_long = (F.length(strip("title")) >= rules.min_title_chars) & (F.length(strip("body")) >= rules.min_body_chars)
     passes = {
         "length": is_long,
         "label": F.lower(or_empty("difficulty_label")).isin(*TIERS),
         **{flag: ~F.col(flag) for flag in NOISE_FLAGS},
     }
-    return with_noise_flags(corpus, rules).withColumn(FAILED_RULE, first_failed_rule(passes)).drop(*NOISE_FLAGS)
-
-
-def keep_clean(screened: DataFrame) -> DataFrame:
-    """The first row per url among those that passed ``screen_corpus``; rows without a url count as one."""
-    passed = screened.where(F.col(FAILED_RULE).isNull()).drop(FAILED_RULE)
-    return first_per_key(passed, [or_empty("url")], ["row_no"])
+    return sift(with_noise_flags(corpus, rules), passes, or_empty("url"), ["row_no"], columns or corpus.columns)
 
 
 def clean_corpus(corpus: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The corpus rows that are fit to learn from, unchanged."""
-    return keep_clean(screen_corpus(corpus, rules))
+    return survivors(sift_corpus(corpus, rules))
 
 
-def cleaning_funnel(screened: DataFrame) -> DataFrame:
-    """How many of the screened rows each rule removes, and how many are duplicates."""
-    return funnel(screened, RULES, or_empty("url"), "duplicate_url")
+def cleaning_funnel(sifted: DataFrame) -> DataFrame:
+    """How many rows each rule of ``sift_corpus`` removed, and how many were duplicates."""
+    return funnel(sifted, RULES, "duplicate_url")
 
 
 def label_counts(rows: DataFrame, column: str = "difficulty_label") -> DataFrame:
@@ -110,7 +109,7 @@ def label_counts(rows: DataFrame, column: str = "difficulty_label") -> DataFrame
 
 def label_distribution(corpus: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The count, percentage and rank of each label in the 'raw' and in the 'clean' corpus."""
-    clean = keep_clean(screen_corpus(corpus, rules).select("row_no", "url", "difficulty_label", FAILED_RULE))
+    clean = survivors(sift_corpus(corpus, rules, ["difficulty_label"]))
     raw_counts = label_counts(corpus).withColumn("stage", F.lit("raw"))
     counts = materialize(raw_counts.union(label_counts(clean).withColumn("stage", F.lit("clean"))))
     stage_rows = counts.groupBy("stage").agg(F.sum("label_rows").alias("stage_rows"))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from issuemill.domain import TIERS
 from issuemill.functions.text import char_count, code_block_count, linked_issue_count, normalize
-from issuemill.operators.keyed import first_per_key
-from issuemill.operators.reports import FAILED_RULE, first_failed_rule, funnel
+from issuemill.operators.screening import funnel, sift, survivors
 
 MIN_TITLE_CHARS = 10
 MIN_DESCRIPTION_CHARS = 20
@@ -36,25 +35,23 @@ def with_text_features(issues: DataFrame, max_chars: int = MAX_DESCRIPTION_CHARS
     )
 
 
-def screen_export(export: DataFrame) -> DataFrame:
-    """Normalise the text of the exported rows and name the first of ``RULES`` that each one fails."""
+def sift_export(export: DataFrame) -> DataFrame:
+    """Normalise the exported text, apply the ``RULES`` and keep each issue's earliest close; see ``screening``."""
     is_filled = F.col("title").isNotNull() & F.col("difficulty").isNotNull()
     is_long = (F.length("title") >= MIN_TITLE_CHARS) & (F.length("description") >= MIN_DESCRIPTION_CHARS)
     passes = dict(zip(RULES, (F.col("_is_filled"), is_long, F.col("difficulty").isin(*TIERS))))
     tidy = normalize_text(export.withColumn("_is_filled", is_filled))
-    return tidy.withColumn(FAILED_RULE, first_failed_rule(passes)).drop("_is_filled")
+    return sift(tidy, passes, "github_issue_id", ["closed_at", "event_id"], export.columns)
 
 
-def training_set(screened: DataFrame) -> DataFrame:
-    """Each issue's earliest close among the rows that passed ``screen_export``, with its features."""
-    passed = screened.where(F.col(FAILED_RULE).isNull()).drop(FAILED_RULE)
-    unique = first_per_key(passed, ["github_issue_id"], ["closed_at", "event_id"])
-    return with_text_features(unique.fillna(0, ["comment_count", "days_open", "resolver_prior_prs"]))
+def training_set(sifted: DataFrame) -> DataFrame:
+    """The rows that ``sift_export`` kept, with their features and with 0 for a missing count."""
+    return with_text_features(survivors(sifted).fillna(0, ["comment_count", "days_open", "resolver_prior_prs"]))
 
 
-def preparation_funnel(screened: DataFrame) -> DataFrame:
-    """How many of the screened rows each rule removes, and how many repeat an issue."""
-    return funnel(screened, RULES, "github_issue_id", "duplicate_issue")
+def preparation_funnel(sifted: DataFrame) -> DataFrame:
+    """How many rows each rule of ``sift_export`` removed, and how many repeated an issue."""
+    return funnel(sifted, RULES, "duplicate_issue")
 
 
 def dataset_stats(training: DataFrame) -> DataFrame:

@@ -1,14 +1,12 @@
-"""Reports with a fixed set of lines: what a sequence of cleaning rules removes, and missing values."""
+"""Reports with a fixed set of lines."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FAILED_RULE = "failed_rule"
-
 
 def tabulate(rows: DataFrame, lines: Iterable[Mapping[str, Column | str | int]]) -> DataFrame:
     """One row per line, whose cells are constants or aggregates of the rows.
@@ -19,35 +17,6 @@ def tabulate(rows: DataFrame, lines: Iterable[Mapping[str, Column | str | int]])
     return rows.agg(F.array(*structs).alias("lines")).select(F.inline("lines"))
 
 
-def first_failed_rule(passes: Mapping[str, Column]) -> Column:
-    """The name of the first rule that a row does not pass; null if it passes all. Use it as a column of its own.
-
-    The one-element ``explode`` keeps a filter on the result from being pushed below the text
-    cleaning that the rules look at, which would then be done twice.
-    """
-    return F.explode(F.array(F.coalesce(*(F.when(~passed, name) for name, passed in passes.items()))))
-
-
-def funnel(screened: DataFrame, rules: Sequence[str], identity: Column | str, duplicate_stage: str) -> DataFrame:
-    """The rows removed and left at each stage: the input, each rule, and the removal of duplicates.
-
-    A row is charged to its ``FAILED_RULE``. Rows that fail none are duplicates if they share their
-    ``identity``, null included.
-    """
-    failed = F.col(FAILED_RULE)
-    kept = F.count_distinct(F.when(failed.isNull(), F.struct(identity)))
-    removed = {
-        "input": F.lit(0).cast("bigint"),
-        **{rule: F.count_if(failed == rule) for rule in rules},
-        duplicate_stage: F.count_if(failed.isNull()) - kept,
-    }
-    lines, left = [], F.count("*")
-    for number, (stage, rows) in enumerate(removed.items()):
-        left = left - rows
-        lines.append({"stage_no": number, "stage": stage, "rows_removed": rows, "rows_left": left})
-    return tabulate(screened, lines)
-
-
 def null_profile(rows: DataFrame) -> DataFrame:
     """One row per column, with the number of rows and of nulls in it."""
     lines = (

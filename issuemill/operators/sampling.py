@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from issuemill.domain import DEFAULT_SEED
 from issuemill.functions.hashing import draw, unit_interval
-from issuemill.operators.keyed import MAX_TOP_ROWS
+from issuemill.operators.keyed import MAX_TOP_ROWS, broadcast_if_few
 from issuemill.operators.running import number_by_draw
+from issuemill.sources.scratch import materialize
 
 TEST_SHARE = 0.2
 
+_FEW_KEYS = 1_000_000
+
 
 def sample_rows(rows: DataFrame, size: int, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer, without replacement and in random order.
@@ -26,6 +29,16 @@ def sample_rows(rows: DataFrame, size: int, key: str, seed: int = DEFAULT_SEED)
     return rows.orderBy(drawn, key).limit(size)
 
 
+def sample_distinct(rows: DataFrame, size: int, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Like ``sample_rows``, for rows that are copies of each other if they share the key.
+
+    The keys are sampled alone, so the other columns are only ever shuffled for the rows that were drawn.
+    """
+    drawn_keys = sample_rows(materialize(rows.select(key).distinct()), size, key, seed)
+    drawn = rows.join(broadcast_if_few(drawn_keys, _FEW_KEYS), key, "left_semi").distinct()
+    return materialize(drawn).orderBy(draw(seed, "sample", key), key)
+
+
 def shuffle_rows(rows: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """All rows in a random order, range-partitioned so that written files follow that order."""
     return rows.orderBy(draw(seed, "shuffle", key), key)

@@ -64,7 +64,7 @@ def clean_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many corpus rows each cleaning rule removes."""
-    return cleaning.cleaning_funnel(cleaning.screen_corpus(_corpus(spark, data_dir)))
+    return cleaning.cleaning_funnel(cleaning.sift_corpus(_corpus(spark, data_dir)))
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def boosting_settings(spark: SparkSession) -> BoostingSettings:
 def archive_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the archive's training file, without the detour through its CSV export."""
     export = as_read_back(archive.label_archive(text_table(spark, data_dir, "archive_events")))
-    return preparation.training_set(preparation.screen_export(export))
+    return preparation.training_set(preparation.sift_export(export))
 
 
 def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,12 @@ def test_a_sample_is_the_rows_with_the_lowest_draws(spark, size):
     assert tuples(sample, "id") != tuples(sampling.sample_rows(rows, size, "id", seed=1), "id")
 
 
+def test_copies_of_a_row_do_not_raise_its_chance(spark):
+    rows = spark.range(3000).withColumn("text", F.col("id").cast("string"))
+    with_copies = rows.union(rows.where("id < 1000")).union(rows.where("id < 500"))
+    assert_same_rows(sampling.sample_distinct(with_copies, 1200, "id"), sampling.sample_rows(rows, 1200, "id"))
+
+
 def test_a_small_archive_is_sampled_whole_and_without_copies(spark, awkward_dir):
     expected = run_sql(awkward_dir, f"SELECT DISTINCT * FROM ({archive_sql.LABEL_ARCHIVE})")
     assert_same_rows(archive.sample_archive_export(spark, awkward_dir), expected)
