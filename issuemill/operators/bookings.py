@@ -1,12 +1,12 @@
-"""First come, first served: which of a key's overlapping claims are granted.
+"""First come, first served: which of a key's overlapping bookings are granted.
 
-A claim is granted if it starts after the last granted one has ended. That is one sequential walk
+A booking is granted if it starts after the last granted one has ended. That is one sequential walk
 per key, which is all that a key of ordinary size needs. A hot key is cut into slices that are
-walked side by side, once it is known at which claim the walk enters each slice:
+walked side by side, once it is known at which booking the walk enters each slice:
 
-1. Each claim points to the first claim that starts after its end.
+1. Each booking points to the first booking that starts after its end.
 2. Within each slice these pointers are followed until they leave the slice.
-3. Pointer doubling marks the hops that lead on from the key's first claim, in a number of passes
+3. Pointer doubling marks the hops that lead on from the key's first booking, in a number of passes
    that is logarithmic in the number of slices.
 """
 
@@ -25,20 +25,21 @@ from issuemill.operators.running import IS_HOT, SLICE, accumulate, running_sum,
 from issuemill.sources.scratch import materialize
 
 
-def granted_claims(claims: DataFrame, key: str) -> DataFrame:
-    """The claims that are granted.
+def granted_bookings(bookings: DataFrame, key: str) -> DataFrame:
+    """The bookings that are granted.
 
-    ``start`` and ``end`` are structs of one type whose fields are not null; a claim ends after it
-    starts, and no two claims of a key start together.
+    ``start`` and ``end`` are structs of one type whose fields are not null; a booking ends after it
+    starts, and no two bookings of a key start together.
     """
-    sliced = slice_hot_keys(materialize(claims), key, ["start"])
+    sliced = slice_hot_keys(materialize(bookings), key, ["start"])
     walkable = sliced.rows
     if sliced.most_slices > 1:
         hot = materialize(walkable.where(IS_HOT))
+        # The broadcast has at most one row per slice.
         entries = F.broadcast(_slice_entries(hot, key, sliced.most_slices))
         from_entry = hot.join(entries, [key, SLICE]).where(F.col("start") >= F.col("entry")).drop("entry")
         walkable = walkable.where(~F.col(IS_HOT)).unionByName(from_entry)
-    in_order = walkable.repartition(key, SLICE).sortWithinPartitions(key, "start").select(claims.columns)
+    in_order = walkable.repartition(key, SLICE).sortWithinPartitions(key, "start").select(bookings.columns)
     return in_order.mapInArrow(partial(_walk, key), in_order.schema)
 
 
@@ -54,7 +55,7 @@ def _walk(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _slice_entries(hot: DataFrame, key: str, most_slices: int) -> DataFrame:
-    """The start, as ``entry``, of the first granted claim of each slice that has one."""
+    """The start, as ``entry``, of the first granted booking of each slice that has one."""
     links = _link_to_followers(hot, key)
     exits = materialize(links.groupBy(key, "part").applyInArrow(_leave_slice, links.schema))
     targets = exits.select(key, F.explode(F.array("follower", F.lit(1))).alias("number")).distinct()
@@ -71,7 +72,7 @@ def _slice_entries(hot: DataFrame, key: str, most_slices: int) -> DataFrame:
 
 
 def _link_to_followers(hot: DataFrame, key: str) -> DataFrame:
-    """Each claim's ``number`` within its key, its slice as ``part``, and the number of its ``follower``."""
+    """Each booking's ``number`` within its key, its slice as ``part``, and the number of its ``follower``."""
     edges = F.array(
         *(F.struct(F.col(edge).alias("place"), F.lit(edge == "end").alias("is_end")) for edge in ("start", "end"))
     )
@@ -83,7 +84,7 @@ def _link_to_followers(hot: DataFrame, key: str) -> DataFrame:
 
 
 def _leave_slice(links: pa.Table) -> pa.Table:
-    """Replace each claim's follower by the first one beyond this slice that the walk would come to."""
+    """Replace each booking's follower by the first one beyond this slice that the walk would come to."""
     links = links.sort_by("number")
     own = np.arange(links.num_rows)
     step = links["follower"].to_numpy() - links["number"][0].as_py()

@@ -49,21 +49,19 @@ def check_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
         if name in UNIQUE_KEYS:
             parts.append(_repeated_rows(rows, UNIQUE_KEYS[name]))
         if name in FOREIGN_KEYS:
-            parts.append(
-                _orphaned_rows(rows, {column: tables[parent] for column, parent in FOREIGN_KEYS[name].items()})
-            )
+            parents = {column: tables[parent] for column, parent in FOREIGN_KEYS[name].items()}
+            parts.append(_orphaned_rows(rows, parents))
         counts += [part.select(F.lit(name).alias("table_name"), "rule", "violations") for part in parts]
     return reduce(DataFrame.union, counts).groupBy("table_name", "rule").agg(F.sum("violations").alias("violations"))
 
 
 def _row_rule_counts(name: str, rows: DataFrame) -> DataFrame:
     """The counts of the rules that a single row can break, and a zero for each of the others."""
+    own = rows.columns
     broken = {
         "not_null": _any(F.col(column).isNull() for column in SCHEMAS[name].required),
-        "length": _any(F.length(column) > most for column, most in MAX_LENGTHS.items() if column in rows.columns),
-        "enum": _any(
-            ~F.col(column).isin(*values) for column, values in ALLOWED_VALUES.items() if column in rows.columns
-        ),
+        "length": _any(F.length(column) > most for column, most in MAX_LENGTHS.items() if column in own),
+        "enum": _any(~F.col(column).isin(*values) for column, values in ALLOWED_VALUES.items() if column in own),
         "unique": F.lit(False),
         "foreign_key": F.lit(False),
     }

@@ -46,7 +46,9 @@ def feeds(
         F.explode(F.array_union(languages, F.array(F.lit(ANY_LANGUAGE)))).alias("shelf_language"),
     )
     is_preferred = F.col("shelf_language") != ANY_LANGUAGE
-    found = first_untaken(wants, shelve(issues), enrollments, size).groupBy("user_id").agg(
+    per_shelf = first_untaken(wants, shelve(issues), enrollments, size)
+    # A user has one short list for each language that they name, and one more.
+    found = per_shelf.groupBy("user_id").agg(
         F.flatten(F.collect_list(F.when(is_preferred, F.col("issue_ids")))).alias("preferred"),
         F.flatten(F.collect_list(F.when(~is_preferred, F.col("issue_ids")))).alias("others"),
     )

@@ -2,7 +2,7 @@
 
 How an enrollment would end does not depend on whether it is granted: it is the first of the
 user's next merge, the first later check or withdrawal that names it, and its expiry. So every
-attempt gets its ending from joins and windows, and ``claims`` decides which attempts are granted.
+attempt gets its ending from joins and windows, and ``bookings`` decides which attempts are granted.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.functions.times import MICROS_PER_DAY, epoch_micros
-from issuemill.operators.claims import granted_claims
+from issuemill.operators.bookings import granted_bookings
 from issuemill.operators.enrollments import STALE_AFTER_DAYS
 from issuemill.operators.keyed import lookup
 from issuemill.operators.running import accumulate, running_min
@@ -67,7 +67,7 @@ def replay(log: DataFrame, closing_time: datetime, days: int = STALE_AFTER_DAYS)
     log = materialize(log)
     closing = epoch_micros(closing_time)
     clocks = log.where(F.col("moment.micros") > closing).groupBy("user_id").agg(F.max("moment.micros").alias("clock"))
-    granted = lookup(granted_claims(_attempts(log, days), "user_id"), clocks, "user_id")
+    granted = lookup(granted_bookings(_attempts(log, days), "user_id"), clocks, "user_id")
     has_ended = (F.col("kind") != "expiry") | (F.col("end.micros") < F.coalesce("clock", F.lit(closing)))
     final_status = F.create_map(*(F.lit(word) for pair in FINAL_STATUS.items() for word in pair))[F.col("kind")]
     return granted.select(

@@ -49,9 +49,8 @@ def leaderboard(user_totals: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFra
     """The users with the most points, numbered from 1. Only those few rows pass through the window."""
     order = (F.desc("points_total"), "user_id")
     top = user_totals.orderBy(*order).limit(size)
-    return top.select(
-        F.row_number().over(Window.orderBy(*order)).alias("position"), "user_id", "username", "points_total"
-    )
+    position = F.row_number().over(Window.orderBy(*order))
+    return top.select(position.alias("position"), "user_id", "username", "points_total")
 
 
 def points_ledger(replayed: DataFrame) -> DataFrame:
@@ -62,20 +61,23 @@ def points_ledger(replayed: DataFrame) -> DataFrame:
     paid = accumulate(done, "user_id", order, totals).where("paid")
 
     def entry(reason: str, number: Column, balance: Column) -> Column:
-        fields = {"entry_no": number, "points": F.lit(POINTS[reason]), "balance": balance}
         return F.struct(
-            F.lit(reason).alias("reason"), *(value.cast("bigint").alias(name) for name, value in fields.items())
+            number.cast("bigint").alias("entry_no"),
+            "enrollment_id",
+            F.lit(reason).alias("reason"),
+            F.lit(POINTS[reason]).cast("bigint").alias("points"),
+            F.col("ended_at").alias("created_at"),
+            balance.cast("bigint").alias("balance"),
         )
 
+    # A user whose first completion was a merge never gets the bonus.
     bonuses = F.col("first.paid").cast("int")
     bonus = entry("first_contribution", F.lit(1), F.lit(POINTS["first_contribution"]))
     balance = F.col("checks") * POINTS["merged_pr"] + bonuses * POINTS["first_contribution"]
     award = entry("merged_pr", F.col("checks") + bonuses, balance)
     is_first = F.col("enrollment_id") == F.col("first.enrollment_id")
     entries = F.when(is_first, F.array(bonus, award)).otherwise(F.array(award))
-    return paid.select("user_id", "enrollment_id", F.col("ended_at").alias("created_at"), F.inline(entries)).select(
-        "user_id", "entry_no", "enrollment_id", "reason", "points", "created_at", "balance"
-    )
+    return paid.select("user_id", F.inline(entries))
 
 
 def reconcile_points(enrollments: DataFrame, ledger: DataFrame) -> DataFrame:

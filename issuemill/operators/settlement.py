@@ -25,9 +25,8 @@ BADGE_EVENT = "badge_earned"
 def opening_standings(users: DataFrame, enrollments: DataFrame, ledger: DataFrame, user_badges: DataFrame) -> DataFrame:
     """Each user's completions, points, mentor flag and ``held`` claim badges before a settlement."""
     completed = completions(enrollments).groupBy("user_id").agg(F.count("*").alias("completed"))
-    held = user_badges.where(F.col("badge").isin(*CLAIM_BADGES)).groupBy("user_id").agg(
-        F.collect_set("badge").alias("held")
-    )
+    relevant = user_badges.where(F.col("badge").isin(*CLAIM_BADGES))
+    held = relevant.groupBy("user_id").agg(F.collect_set("badge").alias("held"))
     standings = users.select(F.col("id").alias("user_id"), "is_mentor")
     for per_user in (completed, ledger_totals(ledger).drop("entries"), held):
         standings = standings.join(per_user, "user_id", "left")

@@ -22,6 +22,7 @@ ANY_LANGUAGE = ""
 # The fronts of this many shelves, a million ids at most, are broadcast.
 _FEW_SHELVES = 1000
 
+# The places on a shelf that one row stands for before they are listed.
 _STRETCH = 10_000
 
 

@@ -133,10 +133,13 @@ def _search_cells(
     exact: bool,
     search: Search,
 ) -> DataFrame:
+    """The matches in each user's nearest cells and, if ``exact``, in all others that cannot be ruled out.
+
+    A cell's issues lie in a cone around its axis, whose ``rim`` is their lowest cosine to that axis.
+    """
     cones = materialize(stock.groupBy(*_CELL).agg(F.count("*").alias("members"), F.min("to_axis").alias("rim")))
-    choose_cells = partial(
-        _choose_cells, axes, size, _cells_for_recall(seekers, stock, axes, enrollments, size, search)
-    )
+    first_pass_cells = _cells_for_recall(seekers, stock, axes, enrollments, size, search)
+    choose_cells = partial(_choose_cells, axes, size, first_pass_cells)
 
     def score_pass(queries: DataFrame) -> DataFrame:
         tiles = in_tiles(queries, cones.withColumn("item_id", F.col("cell")), SHELF, _CHOOSING_TILE)
@@ -156,9 +159,8 @@ def _cells_for_recall(
 ) -> int:
     """Score a few users against their whole shelves, and see among how many nearest cells their best issues lie."""
     checked = materialize(sample_rows(seekers, search.checked_users, "query_id", search.seed))
-    best = materialize(
-        best_matches(_score(checked, stock, SHELF, enrollments, size, search), size).join(checked, "query_id")
-    )
+    matches = _score(checked, stock, SHELF, enrollments, size, search)
+    best = materialize(best_matches(matches, size).join(checked, "query_id"))
     # At most ``size`` rows per checked user are broadcast and collected.
     found = stock.where("is_divided").join(F.broadcast(best), ["item_id", *SHELF]).select("vector", "cell").toArrow()
     if found.num_rows == 0:

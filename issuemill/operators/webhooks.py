@@ -27,6 +27,17 @@ ISSUE_ACTIONS = ("opened", "edited", "reopened", "closed")
 # What a routed delivery can carry along: its parsed issue, repo or merge, and the body of a faulty one.
 DETAILS = ("issue", "repo", "merge", "faulty_body")
 
+# What an issue delivery must have to be applied, besides a known state.
+_REQUIRED = (
+    "issue.github_issue_id",
+    "issue.title",
+    "issue.github_url",
+    "repo.github_repo_id",
+    "repo.owner",
+    "repo.name",
+    "repo.full_name",
+)
+
 
 @dataclass(frozen=True)
 class SignaturePolicy:
@@ -87,7 +98,7 @@ def route_deliveries(
 
 def first_sightings(routed: DataFrame) -> DataFrame:
     """The id and place in the log of each delivery that was accepted for the first time."""
-    return routed.where(F.col("accepted") & (F.col("route") != "duplicate")).select("delivery_id", "seq")
+    return routed.where(F.col("accepted") & (F.col("route") != "duplicate")).select("delivery_id", "seq").dropna()
 
 
 def rejects(routed: DataFrame) -> DataFrame:
@@ -186,10 +197,8 @@ def _interpret(screened: DataFrame) -> DataFrame:
     accepted, action, event = F.col("accepted"), F.col("action"), F.col("event")
     is_about_issue = (event == "issues") & action.isin(*ISSUE_ACTIONS)
     is_merge = (event == "pull_request") & (action == "closed") & documents.is_true_at(body, "pull_request.merged")
-    required = ["issue.github_issue_id", "issue.title", "issue.github_url"]
-    required += ["repo.github_repo_id", "repo.owner", "repo.name", "repo.full_name"]
     is_complete = F.col("issue.state").isin(*ISSUE_STATES)
-    for name in required:
+    for name in _REQUIRED:
         is_complete &= F.col(name).isNotNull()
     route = (
         F.when(~accepted, "rejected")
@@ -199,7 +208,9 @@ def _interpret(screened: DataFrame) -> DataFrame:
         .otherwise("ignored")
     )
     parts = {
-        "issue": F.when(is_about_issue, issue), "repo": F.when(is_about_issue, repo), "merge": F.when(is_merge, merge)
+        "issue": F.when(is_about_issue, issue),
+        "repo": F.when(is_about_issue, repo),
+        "merge": F.when(is_merge, merge),
     }
     return (
         screened.withColumn("action", F.when(accepted, or_empty(text("action"))))

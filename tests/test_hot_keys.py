@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from issuemill.operators import keyed, running
-from issuemill.operators.claims import granted_claims
+from issuemill.operators.bookings import granted_bookings
 from tests.builders import frame, tuples
 from tests.comparison import assert_same_rows, executed_plan
 
@@ -63,20 +63,20 @@ def test_count_earlier_equals_counting_pairs(skewed, tiny_slices):
 
 
 @pytest.mark.parametrize("lengths", [(1, 1), (1, 12), (150, 150), (1, 700)], ids=str)
-def test_granted_claims_equal_one_walk_per_key(spark, tiny_slices, lengths):
+def test_granted_bookings_equal_one_walk_per_key(spark, tiny_slices, lengths):
     dice = random.Random(5)
-    claims = [
+    bookings = [
         (dice.choice((0, 0, 0, 1, dice.randint(2, 60))), start, start + dice.randint(*lengths)) for start in range(1500)
     ]
     expected, held_until = [], {}
-    for key, start, end in claims:
+    for key, start, end in bookings:
         if start > held_until.get(key, -1):
             held_until[key] = end
             expected.append((start, key))
 
-    rows = frame(spark, "key bigint, start bigint, end bigint", claims)
+    rows = frame(spark, "key bigint, start bigint, end bigint", bookings)
     as_structs = rows.withColumns({edge: F.struct(F.col(edge).alias("at")) for edge in ("start", "end")})
-    assert tuples(granted_claims(as_structs, "key"), "start.at", "key") == expected
+    assert tuples(granted_bookings(as_structs, "key"), "start.at", "key") == expected
 
 
 def test_lookup_lets_spark_split_a_hot_key_against_a_fresh_aggregate(spark, configure):

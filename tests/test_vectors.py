@@ -58,6 +58,12 @@ def test_cells_do_not_depend_on_the_layout_of_the_input(store):
     assert_same_rows(first, second)
 
 
+def test_copies_of_one_direction_make_one_cell(spark):
+    issues = table_of(spark, "issues", [{"id": number, "embedding": [2.0**number] * 32} for number in range(5)])
+    _, members = cells.index_vectors(issues)
+    assert tuples(members, "cell", "squared_distance") == [(0, pytest.approx(0))] * 5
+
+
 def test_the_encoder_puts_new_texts_near_the_stored_vectors_of_their_topic(spark):
     dice = random.Random(4)
     topics = [[f"{topic}{number}" for number in range(20)] for topic in ("cache", "docs", "gpu")]
