@@ -48,6 +48,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "days": {"type": int, "default": STALE_AFTER_DAYS, "help": "days after which an enrollment is stale"},
     "secret_file": {"type": Path, "required": True, "help": "file with the webhook secret; empty to check nothing"},
     "signed_only": {"action": "store_true", "help": "reject deliveries without a signature"},
+    "files_per_batch": {"type": int, "help": "most input files in a micro-batch; by default all that are new"},
     "interval": {"help": "keep running with a batch this often, like '1 minute'; by default catch up and stop"},
 }
 
@@ -255,40 +256,41 @@ def award_overdue(spark, tables, store):
 
 
 @_command
-def ingest_webhooks(spark, tables, store, secret_file, signed_only, classifier, interval):
+def ingest_webhooks(spark, tables, store, secret_file, signed_only, classifier, files_per_batch, interval):
     """Stream the webhook log into repos, issues, enrollments and notifications."""
     issue_step = ingest.store_issues
     if classifier:
         issue_step = ingest.store_classified_issues(TextClassifier.load(spark, classifier))
-    log, policy = Tables(spark, tables).stream("webhook_deliveries"), _policy(secret_file, signed_only)
-    steps = [issue_step, ingest.store_merges]
+    log = Tables(spark, tables).stream("webhook_deliveries", files_per_batch)
+    policy, steps = _policy(secret_file, signed_only), [issue_step, ingest.store_merges]
     ingest.ingest_webhooks(_store(spark, tables, store), log, policy, steps, interval).awaitTermination()
 
 
 @_command
-def track_enrollments(spark, tables, store, secret_file, signed_only, interval):
+def track_enrollments(spark, tables, store, secret_file, signed_only, files_per_batch, interval):
     """Stream requests and merges into the table of live enrollments."""
-    requests, log = map(Tables(spark, tables).stream, ("app_requests", "webhook_deliveries"))
+    requests = Tables(spark, tables).stream("app_requests", files_per_batch)
+    log = Tables(spark, tables).stream("webhook_deliveries", files_per_batch)
     opened, policy = _store(spark, tables, store), _policy(secret_file, signed_only)
     lifecycle.track_enrollments(opened, requests, log, policy, interval=interval).awaitTermination()
 
 
 @_command
-def track_experience(spark, tables, store, merge_days, interval):
+def track_experience(spark, tables, store, merge_days, files_per_batch, interval):
     """Stream the archive into the table of contributors' experience."""
-    events = Tables(spark, tables).stream("archive_events")
+    events = Tables(spark, tables).stream("archive_events", files_per_batch)
     aggregates.track_experience(_store(spark, tables, store), events, merge_days, interval).awaitTermination()
 
 
 @_command
-def track_points(spark, tables, store, interval):
+def track_points(spark, tables, store, files_per_batch, interval):
     """Stream the ledger into the table of points totals."""
-    ledger = Tables(spark, tables).stream("points_log")
+    ledger = Tables(spark, tables).stream("points_log", files_per_batch)
     aggregates.track_points(_store(spark, tables, store), ledger, interval).awaitTermination()
 
 
 @_command
-def track_deliveries(spark, tables, store, secret_file, interval):
+def track_deliveries(spark, tables, store, secret_file, files_per_batch, interval):
     """Stream the webhook log into hourly counts by verdict."""
-    log = Tables(spark, tables).stream("webhook_deliveries")
+    log = Tables(spark, tables).stream("webhook_deliveries", files_per_batch)
     aggregates.track_deliveries(_store(spark, tables, store), log, _policy(secret_file), interval).awaitTermination()

@@ -69,7 +69,7 @@ def promote_mentors(store: Store) -> Outcome:
     users = store.read("app_users")
     promotions = materialize(badges.mentor_promotions(users, store.read("points_log"), store.read("enrollments")))
     earned = promotions.withColumns({"badge": F.lit(badges.MENTOR_BADGE), "earned_at": F.col("promoted_at")})
-    new_badges = badges.not_yet_held(earned, store.read("user_badges"))
+    new_badges = badges.not_yet_held(earned, store.read_or_empty("user_badges"))
     store.commit(_promotion(users, promotions), _badge_insertion(store, new_badges, [badges.MENTOR_BADGE]))
     return Outcome(promotions)
 

@@ -51,13 +51,13 @@ def reject_change(routed: DataFrame) -> Change:
 
 def repo_change(store: Store, routed: DataFrame) -> Change:
     """The change that adds the unseen repos, in the order in which the log mentions them."""
-    return insertion(store, "repos", webhooks.new_repos(routed, store.read("repos")), ["seq"])
+    return insertion(store, "repos", webhooks.new_repos(routed, store.read_or_empty("repos")), ["seq"])
 
 
 def issue_changes(store: Store, routed: DataFrame) -> tuple[Change, Change, Change]:
     """The changes that add repos, add issues and update issues."""
     added_repos, issues = repo_change(store, routed), store.read("issues")
-    repos = store.read("repos").unionByName(added_repos.rows, allowMissingColumns=True)
+    repos = store.read_or_empty("repos").unionByName(added_repos.rows, allowMissingColumns=True)
     return (
         added_repos,
         insertion(store, "issues", webhooks.new_issues(routed, issues, repos), ["seq"]),

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,25 +24,30 @@ def unit_vectors(issues: DataFrame) -> DataFrame:
     return issues.where(is_usable("embedding")).withColumn("vector", unit_length("embedding"))
 
 
-def fit_cells(vectors: DataFrame, cells: int, seed: int = DEFAULT_SEED, passes: int = _MAX_PASSES) -> KMeansModel:
-    """Fit k-means to a non-empty ``vector`` column. Copies of a vector enter once, with their number as weight."""
-    distinct = materialize(vectors.groupBy("vector").agg(F.count("*").alias("copies")))
-    points = in_fixed_order(distinct, ["vector"], distinct.count()).withColumn("features", array_to_vector("vector"))
-    return KMeans(k=cells, seed=seed, maxIter=passes, weightCol="copies", predictionCol="cell").fit(materialize(points))
+def with_cells(
+    vectors: DataFrame, fitted_to: DataFrame, cells: int, seed: int = DEFAULT_SEED, passes: int = _MAX_PASSES
+) -> tuple[DataFrame, np.ndarray]:
+    """Fit k-means to one ``vector`` column and add the nearest ``cell`` to the rows of another; also give the centres.
 
-
-def with_cells(vectors: DataFrame, model: KMeansModel) -> DataFrame:
-    """Add the ``cell`` whose centre is nearest to each ``vector``."""
-    return model.transform(vectors.withColumn("features", array_to_vector("vector"))).drop("features")
+    Copies of a vector enter the fit once, with their number as weight.
+    """
+    distinct = materialize(fitted_to.groupBy("vector").agg(F.count("*").alias("copies")))
+    total = distinct.count()
+    if total < 2:
+        # MLlib needs two points to tell apart.
+        return vectors.withColumn("cell", F.lit(0)), np.array([row.vector for row in distinct.head(1)])
+    features = array_to_vector("vector")
+    points = materialize(in_fixed_order(distinct, ["vector"], total).withColumn("features", features))
+    # The block solver fails when the seeding finds fewer than k centres, as it may among near copies.
+    learner = KMeans(k=cells, seed=seed, maxIter=passes, weightCol="copies", predictionCol="cell", solver="row")
+    model = learner.fit(points)
+    return model.transform(vectors.withColumn("features", features)).drop("features"), np.array(model.clusterCenters())
 
 
 def index_vectors(issues: DataFrame, cells: int = INDEX_CELLS, seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
     """The cells' centres, and each issue's unit vector with its cell and its squared distance from the centre."""
     vectors = materialize(unit_vectors(issues).select(F.col("id").alias("issue_id"), "vector"))
-    if vectors.isEmpty():
-        members = vectors.withColumn("cell", F.lit(0))
-    else:
-        members = with_cells(vectors, fit_cells(vectors, cells, seed))
+    members, _ = with_cells(vectors, vectors, cells, seed)
     centres = materialize(
         members.groupBy("cell").agg(elementwise(F.avg, "vector").alias("centre"), F.count("*").alias("members"))
     )

@@ -117,8 +117,10 @@ def complete_by_mention(merges: DataFrame, enrollments: DataFrame, issues: DataF
     return first_per_key(matches, ["id"], ["seq"])
 
 
-def enrollment_history(enrollments: DataFrame, issues: DataFrame) -> DataFrame:
-    """Each user's enrollments, newest first, with their issue and the user's totals."""
+def enrollment_history(enrollments: DataFrame, issues: DataFrame, status: str | None = None) -> DataFrame:
+    """Each user's enrollments, or only those of one status, newest first, with their issue and the user's totals."""
+    if status is not None:
+        enrollments = enrollments.where(F.col("status") == status)
     own = enrollments.select(F.col("id").alias("enrollment_id"), "user_id", "status", "enrolled_at", "issue_id")
     per_status = own.groupBy("user_id", F.struct("status").alias("status_key")).agg(F.count("*").alias("status_total"))
     per_user = per_status.groupBy("user_id").agg(F.sum("status_total").alias("user_total"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from issuemill.domain import DEFAULT_SEED
 from issuemill.functions.arrays import matrix
 from issuemill.functions.vectors import dot, elementwise, is_usable, unit_length
-from issuemill.operators.cells import fit_cells, unit_vectors, with_cells
+from issuemill.operators.cells import unit_vectors, with_cells
 from issuemill.operators.feeds import FEED_SIZE, feeds
 from issuemill.operators.keyed import broadcast_if_few, lookup
 from issuemill.operators.sampling import sample_rows
@@ -113,12 +113,12 @@ def _divide(stock: DataFrame, large_shelves: DataFrame, search: Search) -> tuple
     cell_count = min(large_shelves.agg(F.max("count")).first()[0] // search.cell_rows + 2, _MAX_CELLS)
     sized, is_large = unit_vectors(lookup(stock, large_shelves, SHELF)), F.col("count").isNotNull()
     each_issue_once = sized.where(is_large & (F.col("shelf_language") == ANY_LANGUAGE))
-    model = fit_cells(each_issue_once, cell_count, search.seed, _CLUSTERING_PASSES)
-    axes = np.array([centre if centre.any() else np.ones_like(centre) for centre in model.clusterCenters()])
+    placed, centres = with_cells(sized, each_issue_once, cell_count, search.seed, _CLUSTERING_PASSES)
+    axes = np.array([centre if centre.any() else np.ones_like(centre) for centre in centres])
     axes /= np.linalg.norm(axes, axis=1, keepdims=True)
 
     axis_table = pa.table({"cell": np.arange(len(axes), dtype="int32"), "axis": list(axes)})
-    placed = with_cells(sized, model).withColumn("cell", F.when(is_large, F.col("cell")).otherwise(0))
+    placed = placed.withColumn("cell", F.when(is_large, F.col("cell")).otherwise(0))
     with_axes = placed.join(F.broadcast(stock.sparkSession.createDataFrame(axis_table)), "cell")
     placement = ("cell", is_large.alias("is_divided"), dot("vector", "axis").alias("to_axis"))
     return materialize(with_axes.select(*stock.columns, *placement)), axes

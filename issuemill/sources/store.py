@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuemill.session import in_parallel
@@ -71,20 +71,25 @@ class Store:
         listing = folders.read_text(self.spark, f"{self._version}/{_CONTENTS}") if self._version else "{}"
         # Per table, the folders of its last full copy and of the changes since then, oldest first.
         self._contents: dict[str, list[str]] = json.loads(listing)
+        self._opened: dict[str, DataFrame] = {}
 
     def has(self, table: str) -> bool:
         return table in self._contents or (self.source is not None and self.source.has(table))
 
     def read(self, table: str) -> DataFrame:
         """The table's rows, which later commits do not alter."""
-        if parts := self._contents.get(table):
-            reader = self.spark.read.schema(SCHEMAS[table].ddl)
-            copy, *changes = (Change(_action(part), table, reader.parquet(f"{self.folder}/{part}")) for part in parts)
-            return _apply(copy.rows, changes)
+        if table in self._contents:
+            if table not in self._opened:
+                self._opened[table] = self._open(table)
+            return self._opened[table]
         if self.source is not None and table in INPUT_TABLES:
             return self.source.read(table)
         return empty_table(self.spark, table)
 
+    def read_or_empty(self, table: str) -> DataFrame:
+        """Like ``read``, for a table that a job only adds to, and that therefore need not exist beforehand."""
+        return self.read(table) if self.has(table) else empty_table(self.spark, table)
+
     def commit(self, *changes: Change) -> None:
         """Apply all the changes or none. Within a commit, no key may be changed twice."""
         tables = dict.fromkeys(change.table for change in changes)
@@ -102,13 +107,25 @@ class Store:
 
     def highest_id(self, table: str) -> int:
         """The highest id in use, counting dangling foreign keys, which a new row must not adopt."""
-        used = self.read(table).select("id")
+        used = self.read_or_empty(table).select("id")
         for child, links in FOREIGN_KEYS.items():
             for column, parent in links.items():
-                if parent == table and self.has(child):
-                    used = used.union(self.read(child).select(column))
+                if parent == table:
+                    used = used.union(self.read_or_empty(child).select(column))
         return used.agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
 
+    def _open(self, table: str) -> DataFrame:
+        """The table's full copy with its changes, which are read in one scan and ordered by their paths."""
+        reader = self.spark.read.schema(SCHEMAS[table].ddl)
+        copy, *changes = (f"{self.folder}/{part}" for part in self._contents[table])
+        if all(path.endswith(INSERT) for path in changes):
+            return reader.parquet(copy, *changes)
+        path = F.col("_metadata.file_path")
+        log = reader.parquet(*changes).select(_key(table), F.struct("*").alias("_row"), path.alias("_path"))
+        latest = log.groupBy("_key").agg(F.max_by("_row", "_path").alias("_row"), F.max("_path").alias("_path"))
+        current = latest.where(~F.col("_path").contains(f"/{table}.{DELETE}/")).select("_row.*")
+        return _without_keys(reader.parquet(copy), table, log).unionByName(current)
+
     def _writes_for(self, table: str, changes: Sequence[Change]) -> list[Change]:
         """A table's changes as one per action, or as a full copy if the table is due for one."""
         by_action = defaultdict(list)
@@ -120,27 +137,22 @@ class Store:
             if len(writes) > 1:
                 raise ValueError(f"A commit that replaces {table} cannot change it as well")
         elif table not in self._contents or len(self._contents[table]) > self.max_changes:
-            return [Change(REPLACE, table, _apply(self.read(table), writes))]
+            return [Change(REPLACE, table, _apply(self.read_or_empty(table), writes))]
         return writes
 
 
-def _action(path: str) -> str:
-    return path.rpartition(".")[2]
+def _apply(rows: DataFrame, changes: Sequence[Change]) -> DataFrame:
+    """The rows after the changes of one commit."""
+    for change in changes:
+        if change.action != INSERT:
+            rows = _without_keys(rows, change.table, change.rows.select(_key(change.table)))
+    return reduce(DataFrame.unionByName, (change.rows for change in changes if change.action != DELETE), rows)
+
 
+def _key(table: str) -> Column:
+    """The table's key as one struct, in which nulls compare as equal."""
+    return F.struct(*SCHEMAS[table].key).alias("_key")
 
-def _apply(rows: DataFrame, changes: Sequence[Change]) -> DataFrame:
-    """The rows after the changes, of which the last one to touch a key wins."""
-    if all(change.action == INSERT for change in changes):
-        return reduce(DataFrame.unionByName, (change.rows for change in changes), rows)
-    key = F.struct(*SCHEMAS[changes[0].table].key)
-    numbered = (
-        change.rows.select(key.alias("_key"), F.lit(number).alias("_number"), F.struct("*").alias("_row"))
-        for number, change in enumerate(changes)
-    )
-    log = reduce(DataFrame.union, numbered)
-    latest = log
-    if len(changes) > 1:
-        latest = log.groupBy("_key").agg(F.max("_number").alias("_number"), F.max_by("_row", "_number").alias("_row"))
-    deletions = [number for number, change in enumerate(changes) if change.action == DELETE]
-    untouched = rows.join(log.select("_key"), key == F.col("_key"), "left_anti")
-    return untouched.unionByName(latest.where(~F.col("_number").isin(deletions)).select("_row.*"))
+
+def _without_keys(rows: DataFrame, table: str, keys: DataFrame) -> DataFrame:
+    return rows.select("*", _key(table)).join(keys.select("_key"), "_key", "left_anti").drop("_key")

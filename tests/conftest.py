@@ -29,7 +29,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         # Far from UTC and off the full hour, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("issuemill-tests", "local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("issuemill-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

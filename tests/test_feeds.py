@@ -90,6 +90,18 @@ def test_pruning_keeps_ties_between_copies_of_a_vector(store, awkward_dir):
     assert_same_rows(ranked, run_sql(awkward_dir, recommendations_sql.RANK_BY_SIMILARITY))
 
 
+def test_a_large_shelf_of_one_vector_is_ranked_by_id(spark):
+    issue = {"difficulty": "beginner", "state": "open", "embedding": [0.5] * 32}
+    ranked = similarity.rank_by_similarity(
+        table_of(spark, "app_users", [{"id": 1, "skill_level": "beginner"}]),
+        table_of(spark, "issues", [{**issue, "id": number} for number in range(200)]),
+        table_of(spark, "enrollments", [{"user_id": 1, "issue_id": 1}]),
+        size=3,
+        search=IN_CELLS,
+    )
+    assert tuples(ranked, "position", "issue_id") == [(1, 0), (2, 2), (3, 3)]
+
+
 def test_the_approximate_ranking_gives_true_candidates_that_are_nearly_the_best(samples, sample_dir):
     search = similarity.Search(whole_shelf_rows=10, cell_rows=12, checked_users=60)
     ranked = similarity.rank_by_similarity(*map(samples.read, FEED_INPUTS), exact=False, search=search).toPandas()

@@ -6,6 +6,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from issuemill.jobs import enrollments, entities, rewards, webhooks
@@ -15,8 +16,9 @@ from issuemill.plans import entities as entity_plans
 from issuemill.plans.context import CLOSING_TIME, EXPORT_TIME, SAMPLE_POLICY
 from issuemill.sources.schemas import ENTITY_TABLES, SCHEMAS
 from issuemill.sources.store import INSERT, REPLACE, Change, Store
+from issuemill.sources.tables import Tables
 from tests.awkward import USER_IDS
-from tests.builders import at, delivery, frame, issue_payload, merge_payload, table_of, tuples
+from tests.builders import at, delivery, frame, issue_payload, merge_payload, table_of, tuples, write_table
 from tests.comparison import assert_same_rows
 
 
@@ -165,6 +167,16 @@ def test_an_enrollment_goes_stale_only_after_the_full_period(spark, tmp_path):
     assert (user_id, is_read) == (2, False) and "issue #2000 has been marked stale after 3 days" in message
 
 
+def test_a_missing_outbox_starts_empty_but_a_missing_input_is_an_error(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"), Tables(spark, str(tmp_path)))
+    with pytest.raises(AnalysisException, match="enrollments"):
+        enrollments.sweep_stale_enrollments(store, at())
+    overdue = {"id": 1, "user_id": 2, "issue_id": 3, "status": "enrolled", "enrolled_at": at(-20)}
+    write_table(tmp_path / "enrollments.parquet", "enrollments", [overdue])
+    enrollments.sweep_stale_enrollments(store, at())
+    assert tuples(store.read("notifications"), "id", "user_id") == [(1, 2)]
+
+
 def test_accepted_requests_become_enrollments(store):
     accepted = JOBS["enroll_users"](store).rows.where("status_code = 201").withColumnRenamed("request_id", "id")
     columns = ("id", "user_id", "issue_id", "enrolled_at")

@@ -58,10 +58,18 @@ def test_cells_do_not_depend_on_the_layout_of_the_input(store):
     assert_same_rows(first, second)
 
 
-def test_copies_of_one_direction_make_one_cell(spark):
-    issues = table_of(spark, "issues", [{"id": number, "embedding": [2.0**number] * 32} for number in range(5)])
-    _, members = cells.index_vectors(issues)
-    assert tuples(members, "cell", "squared_distance") == [(0, pytest.approx(0))] * 5
+@pytest.mark.parametrize("directions", [1, 2, 5])
+def test_with_few_directions_each_gets_its_own_cell(spark, directions):
+    rows = [{"id": number, "embedding": list(np.eye(32)[number % directions] * (number + 1))} for number in range(20)]
+    centres, members = cells.index_vectors(table_of(spark, "issues", rows))
+    assert centres.count() == directions
+    assert tuples(members, "squared_distance") == [(0.0,)] * 20
+
+
+def test_near_copies_may_leave_some_cells_unused(spark):
+    rows = [{"id": number, "embedding": [1.0, 0.5**number, *[0.0] * 30]} for number in range(40)]
+    centres, members = cells.index_vectors(table_of(spark, "issues", rows))
+    assert 1 < centres.count() <= 32 and members.count() == 40
 
 
 def test_the_encoder_puts_new_texts_near_the_stored_vectors_of_their_topic(spark):
