@@ -219,8 +219,10 @@ class _Search:
 
     def _spans(self, shard: _Shard, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The starts and ends of the maximal stretches within a document that repeated windows cover."""
-        starts, ends = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
-        ends = ends + self.window - 1
+        goes_on = np.zeros(len(repeated) + 1, bool)
+        goes_on[1:-1] = repeated[1:] & repeated[:-1]
+        goes_on[shard.offsets] = False
+        starts, ends = np.flatnonzero(repeated & ~goes_on[:-1]), np.flatnonzero(repeated & ~goes_on[1:]) + self.window
         joined = np.flatnonzero((starts[1:] <= ends[:-1]) & (np.diff(shard.row_at(starts)) == 0))
         starts, ends = np.delete(starts, joined + 1), np.delete(ends, joined)
         if self.whole_characters:

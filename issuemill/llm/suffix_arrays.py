@@ -19,7 +19,7 @@ def substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width:
     return rows
 
 
-def suffix_array(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def suffix_array(suffixes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order of the suffixes, which are rows of bytes, and how many bytes each shares with the one before it."""
     count, width = suffixes.shape
     order = np.argsort(suffixes.view(f"V{width}").ravel(), kind="stable")
@@ -29,7 +29,9 @@ def suffix_array(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         differs = np.ones((len(rows) - 1, width + 1), bool)
         np.not_equal(rows[1:], rows[:-1], out=differs[:, :width])
         shared[1:][part] = differs.argmax(axis=1)
-    return order, shared
+    # Rows may be equal only thanks to their filling, and then the shorter suffix comes first.
+    order = order[np.argsort(np.cumsum(shared < width) * (width + 1) + lengths[order], kind="stable")]
+    return order, np.minimum(shared, np.minimum(lengths[order], np.roll(lengths[order], 1)))
 
 
 def longest_previous_factors(suffixes: np.ndarray, lengths: np.ndarray, times: np.ndarray, least: int) -> np.ndarray:
@@ -38,9 +40,8 @@ def longest_previous_factors(suffixes: np.ndarray, lengths: np.ndarray, times: n
     No suffix may be shorter than ``least``. The best match is the nearest suffix of a smaller time
     on one side or the other in suffix order: the previous or the next smaller value.
     """
-    order, shared = suffix_array(suffixes)
-    times, lengths = times[order], lengths[order]
-    shared = np.minimum(shared, np.minimum(lengths, np.roll(lengths, 1)))
+    order, shared = suffix_array(suffixes, lengths)
+    times = times[order]
     previous = _shared_with_previous_smaller(times, shared, least)
     following = _shared_with_previous_smaller(times[::-1], np.roll(shared, -1)[::-1], least)[::-1]
     factors = np.empty_like(shared)
