@@ -7,7 +7,7 @@ halfway between them is a single flip from both.
 
 A fingerprint is cut into three segments. Four errors either put at most two into each segment, or
 leave one segment whole and put at most two into another. Each of those cases is a layout of keys,
-so two linked fingerprints are certain to share a key. Unrelated ones do so about once in three
+so two linked fingerprints are certain to share a key. Unrelated ones do so about twice in a
 million pairs, and counting their differing bits sorts them out.
 """
 
