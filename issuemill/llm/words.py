@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -10,30 +12,37 @@ import pyarrow as pa
 from issuemill.llm import arrays
 from issuemill.llm.columns import BATCH_BYTES
 
-_MAX_KNOWN_WORDS = 1_500_000
-_NO_IDS = pa.array([], pa.list_(pa.int32()))
+# The marks that are cut from a letter before them: all but those that special tokens are spelled with.
+PUNCTUATION = "".join(mark for mark in string.punctuation if mark not in "<>[]|_")
 
+_MAX_KNOWN_WORDS = 1_200_000
+_BLANK, _MARK = 1, 2
 
-def _blank_endings() -> np.ndarray:
-    """For each two bytes, whether UTF-8 text that ends in them may end in white space, of which U+3000 is the last."""
-    endings = np.zeros((256, 256), bool)
-    for blank in (chr(point).encode() for point in range(0x3001) if chr(point).isspace()):
-        endings[blank[-2] if len(blank) > 1 else slice(None), blank[-1]] = True
-    return endings
 
+def _cut_tables() -> tuple[np.ndarray, np.ndarray]:
+    """The kind of cut that each byte asks for, and the kinds that are allowed after each two bytes of UTF-8."""
+    asked, allowed = np.zeros(256, np.uint8), np.full((256, 256), _BLANK, np.uint8)
+    asked[list(b" \n")], asked[list(PUNCTUATION.encode())] = _BLANK, _MARK
+    # Two bytes hold every character below U+0800 whole, and U+3000 is the last white space.
+    letters, blanks = filter(str.isalpha, map(chr, range(0x800))), filter(str.isspace, map(chr, range(0x3001)))
+    for characters, kinds in ((letters, _BLANK | _MARK), (blanks, 0)):
+        for own in map(str.encode, characters):
+            allowed[own[-2] if len(own) > 1 else slice(None), own[-1]] = kinds
+    return asked, allowed
 
-_BLANK_ENDINGS = _blank_endings()
+
+_ASKED_CUT, _ALLOWED_CUTS = _cut_tables()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space or line feed that begins a run of white space; return words and texts' offsets.
+    """Cut texts where a space or line feed begins white space, and between a letter and punctuation.
 
-    No byte is lost: a word carries the white space before it.
+    Returns the words and the texts' offsets. No byte is lost: a word carries the white space before it.
     """
     data, offsets = arrays.unpack_bytes(texts)
-    blanks = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
+    places = np.flatnonzero(_ASKED_CUT.astype(bool)[data[2:]]) + 2
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[blanks] = ~_BLANK_ENDINGS[data[blanks - 2], data[blanks - 1]]
+    is_cut[places] = _ASKED_CUT[data[places]] & _ALLOWED_CUTS[data[places - 2], data[places - 1]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return arrays.pack_bytes(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
@@ -47,23 +56,28 @@ class WordEncoder:
 
     def __init__(self, encode_words: Callable[[list[str]], pa.Array]):
         self._encode_words = encode_words
-        self._forget()
+        self._packed_ids: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        parts = arrays.blocks(arrays.byte_lengths(texts), BATCH_BYTES)
-        return pa.concat_arrays([_NO_IDS, *(self._encode_block(texts[part]) for part in parts)])
+        blocks = (self._encode_block(texts[part]) for part in arrays.blocks(arrays.byte_lengths(texts), BATCH_BYTES))
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *blocks])
 
     def _encode_block(self, texts: pa.Array) -> pa.Array:
-        if len(self._words) > _MAX_KNOWN_WORDS:
-            self._forget()
         words, text_offsets = split_words(texts)
-        # Words are numbered in the order of their first appearance, so the known ones keep their numbers.
-        known, numbered = len(self._words), pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        if len(self._words) > known:
-            self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[known:].to_pylist())])
-        ids, word_offsets = arrays.unpack_lists(self._ids.take(numbered.indices[known:]))
+        numbered = words.dictionary_encode()
+        packed = self._look_up(_as_list(numbered.dictionary)).take(numbered.indices)
+        ids, word_offsets = arrays.unpack_bytes(packed, np.int32)
         return arrays.pack_lists(ids, word_offsets[text_offsets])
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), _NO_IDS
+    def _look_up(self, words: list[str]) -> pa.Array:
+        if len(self._packed_ids) > _MAX_KNOWN_WORDS:
+            self._packed_ids.clear()
+        if new := list(filterfalse(self._packed_ids.__contains__, words)):
+            packed = arrays.pack_bytes(*arrays.unpack_lists(self._encode_words(new)))
+            self._packed_ids.update(zip(new, _as_list(packed)))
+        return pa.array(list(map(self._packed_ids.get, words)), pa.binary())
+
+
+def _as_list(column: pa.Array) -> list:
+    """Like ``to_pylist``, but several times faster."""
+    return column.to_numpy(zero_copy_only=False).tolist()
