@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 
 from issuemill.llm import arrays
 from issuemill.llm.columns import limit_arrow_batches, shard_count, text_or_empty
-from issuemill.llm.tokenizer_files import TokenizerFile, encode_each
-from issuemill.llm.words import WordEncoder
+from issuemill.llm.tokenizer_files import TokenizerFile, word_encoder
 from issuemill.sources import folders
 
 _TOKENS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
@@ -92,7 +91,7 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _encode_shard(batches: Iterator[pa.RecordBatch], tokenizer: TokenizerFile, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder, written = WordEncoder(partial(encode_each, tokenizer.build())), 0
+    encoder, written = word_encoder(tokenizer.build()), 0
     for batch in batches:
         ids, offsets = arrays.unpack_lists(encoder.encode(batch["text"]))
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))

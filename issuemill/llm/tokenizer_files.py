@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import os
+import re
+import string
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from itertools import filterfalse
 from pathlib import Path
 
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from issuemill.llm import arrays
-from issuemill.llm.words import WordEncoder
+from issuemill.llm.words import PUNCTUATION, WordEncoder
 
-_CALL_WORDS = 10_000
-# A tokenizer that marks the start of a text, or lets a token run on into white space, gives itself away on this.
+_CALL_WORDS = 256
+_PLAIN_SAMPLE = " " + string.ascii_lowercase
+# A tokenizer that marks the start of a text, or lets a token run on past a word, gives itself away on this.
 _PROBE = "It's  one of the  \n\n texts:\n\tin New York, 12 345 (été)!\r\nend \n"
 
 
@@ -27,20 +32,42 @@ class TokenizerFile:
     def load(cls, path: str) -> TokenizerFile:
         """Read the file, refusing a tokenizer whose ids for a text are not those of its words one after another."""
         loaded = cls(Path(path).read_text(encoding="utf-8"))
-        encode = partial(encode_each, loaded.build())
-        if WordEncoder(encode).encode(pa.array([_PROBE])) != encode([_PROBE]):
+        tokenizer = loaded.build()
+        specials = (" " + token.content for token in tokenizer.get_added_tokens_decoder().values())
+        probes = [_PROBE, _PLAIN_SAMPLE, *specials, *(f"it{mark}s" for mark in PUNCTUATION)]
+        if word_encoder(tokenizer).encode(pa.array(probes)).to_pylist() != list(ids_of(tokenizer, probes)):
             raise ValueError(f"The tokenizer {path} does not encode word by word")
         return loaded
 
     def build(self) -> Tokenizer:
+        # A task has one core, but the library would start a thread for each core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
         return tokenizer
 
 
-def encode_each(tokenizer: Tokenizer, texts: list[str]) -> pa.Array:
-    """The ids of each text, without added special tokens."""
+def word_encoder(tokenizer: Tokenizer) -> WordEncoder:
+    """An encoder of whole texts that asks the tokenizer once for each distinct word.
+
+    Most words are a space and the letters a to z. If normalising and splitting leave the letters of
+    such a word alone, it goes straight to the tokenizer's model, which takes a quarter of the time.
+    """
+    sample = tokenizer.normalizer.normalize_str(_PLAIN_SAMPLE) if tokenizer.normalizer else _PLAIN_SAMPLE
+    split = tokenizer.pre_tokenizer.pre_tokenize_str(sample) if tokenizer.pre_tokenizer else []
+    marker = split[0][0].removesuffix(string.ascii_lowercase) if len(split) == 1 else None
+    is_plain = re.compile(" [a-z]+").fullmatch if marker is not None else lambda _: False
+
+    def encode_words(words: list[str]) -> pa.Array:
+        others, tokenize = ids_of(tokenizer, list(filterfalse(is_plain, words))), tokenizer.model.tokenize
+        ids = ([own.id for own in tokenize(marker + word[1:])] if is_plain(word) else next(others) for word in words)
+        return pa.array(ids, pa.list_(pa.int32()), size=len(words))
+
+    return WordEncoder(encode_words)
+
+
+def ids_of(tokenizer: Tokenizer, texts: list[str]) -> Iterator[list[int]]:
+    """The ids of each text, without added special tokens. The library's results are large, so few are held at once."""
     calls = (texts[part] for part in arrays.steps(len(texts), _CALL_WORDS))
-    ids = (encoding.ids for call in calls for encoding in tokenizer.encode_batch_fast(call, add_special_tokens=False))
-    return pa.array(ids, pa.list_(pa.int32()), size=len(texts))
+    return (encoding.ids for call in calls for encoding in tokenizer.encode_batch_fast(call, add_special_tokens=False))
