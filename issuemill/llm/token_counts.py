@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from issuemill.llm.bpe import SPLIT_PATTERN
 from issuemill.llm.columns import text_or_empty
-from issuemill.llm.tokenizer_files import TokenizerFile
+from issuemill.llm.tokenizer_files import TokenizerFile, ids_of
 from issuemill.operators.keyed import lookup
 from issuemill.sources.scratch import materialize
 
@@ -74,9 +74,9 @@ def _pre_tokens(text: Column, tokenizer: TokenizerFile) -> Column:
 def _pieces(pre_token: Column, tokenizer: TokenizerFile) -> Column:
     @F.arrow_udf("int")
     def count_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = tokenizer.build().encode_batch_fast
+        built = tokenizer.build()
         for batch in batches:
-            yield pa.array(map(len, encode(batch.to_pylist(), add_special_tokens=False)), pa.int32())
+            yield pa.array(map(len, ids_of(built, batch.to_pylist())), pa.int32())
 
     return count_pieces(pre_token)
 
