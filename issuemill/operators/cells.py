@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -9,9 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.domain import DEFAULT_SEED
-from issuemill.functions.vectors import elementwise, is_usable, squared_distance, unit_length
+from issuemill.functions.vectors import EMBEDDING_SIZE, elementwise, is_usable, squared_distance, unit_length
 from issuemill.operators.keyed import in_fixed_order
-from issuemill.sources.scratch import materialize
+from issuemill.sources.scratch import materialize, materialize_counted
+
+log = logging.getLogger(__name__)
 
 INDEX_CELLS = 32
 
@@ -25,22 +29,25 @@ def unit_vectors(issues: DataFrame) -> DataFrame:
 
 
 def with_cells(
-    vectors: DataFrame, fitted_to: DataFrame, cells: int, seed: int = DEFAULT_SEED, passes: int = _MAX_PASSES
+    vectors: DataFrame, fitted_to: DataFrame, cells: int, seed: int = DEFAULT_SEED, passes: int | None = None
 ) -> tuple[DataFrame, np.ndarray]:
     """Fit k-means to one ``vector`` column and add the nearest ``cell`` to the rows of another; also give the centres.
 
-    Copies of a vector enter the fit once, with their number as weight.
+    Copies of a vector enter the fit once, with their number as weight. Unless a number of ``passes``
+    is given, the fit goes on until the cells settle.
     """
-    distinct = materialize(fitted_to.groupBy("vector").agg(F.count("*").alias("copies")))
-    total = distinct.count()
+    distinct, total = materialize_counted(fitted_to.groupBy("vector").agg(F.count("*").alias("copies")))
     if total < 2:
         # MLlib needs two points to tell apart.
-        return vectors.withColumn("cell", F.lit(0)), np.array([row.vector for row in distinct.head(1)])
+        centre = distinct.first().vector if total else np.zeros(EMBEDDING_SIZE)
+        return vectors.withColumn("cell", F.lit(0)), np.array([centre])
     features = array_to_vector("vector")
     points = materialize(in_fixed_order(distinct, ["vector"], total).withColumn("features", features))
     # The block solver fails when the seeding finds fewer than k centres, as it may among near copies.
-    learner = KMeans(k=cells, seed=seed, maxIter=passes, weightCol="copies", predictionCol="cell", solver="row")
-    model = learner.fit(points)
+    learner = KMeans(k=cells, seed=seed, weightCol="copies", predictionCol="cell", solver="row")
+    model = learner.setMaxIter(passes or _MAX_PASSES).fit(points)
+    if passes is None and model.summary.numIter >= _MAX_PASSES:
+        log.warning("The cells may not have settled: k-means was stopped after %d passes", _MAX_PASSES)
     return model.transform(vectors.withColumn("features", features)).drop("features"), np.array(model.clusterCenters())
 
 

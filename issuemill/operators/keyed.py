@@ -7,15 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from issuemill.sources.scratch import materialize
+from issuemill.sources.scratch import materialize_measured
 
 Keys = str | Sequence[str]
 
 # Up to this many rows per key, Spark applies a rank filter before the shuffle as well as after it.
 MAX_TOP_ROWS = 1000
 
-# An iterative fit launches a task per partition and pass, which only pays off between these numbers of rows.
-_MIN_FIT_ROWS, _MAX_FIT_ROWS = 5_000, 100_000
+_MAX_BROADCAST_TEXT_BYTES = 64 << 20
+_MAX_LISTED_KEYS = 1000
 
 
 def key_list(keys: Keys) -> list[str]:
@@ -38,13 +38,25 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left") ->
 
 
 def broadcast_if_few(table: DataFrame, most_rows: int = 10_000) -> DataFrame:
-    """Materialize and count a table, and mark it for broadcast if it has few rows.
+    """Materialize and measure a table, and mark it for broadcast if it has few rows and little text.
 
     For a ``lookup`` by a key with only a handful of values. There the other side must not be
     shuffled at all, because it would end up in as few partitions.
     """
-    table = materialize(table)
-    return F.broadcast(table) if table.count() <= most_rows else table
+    texts = (F.zeroifnull(F.sum(F.octet_length(name))) for name, kind in table.dtypes if kind == "string")
+    table, size = materialize_measured(table, total=F.count("*"), text_bytes=sum(texts, F.lit(0)))
+    is_small = size["total"] <= most_rows and size["text_bytes"] <= _MAX_BROADCAST_TEXT_BYTES
+    return F.broadcast(table) if is_small else table
+
+
+def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The table, still with every row that shares its key with one of ``rows``, ahead of a join with those.
+
+    If they have few keys, these become a filter that reaches the scan. A small batch then reads only
+    the parts of a long, sorted table that hold its keys.
+    """
+    keys = rows.select(key).dropna().distinct().limit(_MAX_LISTED_KEYS + 1).toArrow()[key].to_pylist()
+    return table.where(F.col(key).isin(keys)) if len(keys) <= _MAX_LISTED_KEYS else table
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
@@ -69,8 +81,10 @@ def top_per_key(rows: DataFrame, keys: Keys, order: Sequence[Column | str], coun
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
-def in_fixed_order(rows: DataFrame, keys: Sequence[str], total: int) -> DataFrame:
-    """Partition and sort ``total`` rows by a unique key, so that a seeded fit does not depend on their layout."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(total // _MIN_FIT_ROWS, cores), total // _MAX_FIT_ROWS + 1)
-    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
+def in_fixed_order(rows: DataFrame, keys: Sequence[str], total: int, partition_rows: int = 20_000) -> DataFrame:
+    """Partition and sort ``total`` rows by a unique key.
+
+    MLlib's seeded draws follow partitions. These depend on the rows alone, so a fit is the same
+    whatever the rows' layout and the cluster's size.
+    """
+    return rows.repartition(total // partition_rows + 1, *keys).sortWithinPartitions(*keys)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from issuemill.sources import folders
 
@@ -36,6 +38,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measured(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``, and aggregates of the rows from the same pass; a struct becomes a dict."""
+    observation, named = Observation(), F.struct(*(figure.alias(name) for name, figure in figures.items()))
+    kept = materialize(rows.observe(observation, named.alias("figures")))
+    return kept, observation.get["figures"].asDict(recursive=True)
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``materialize``, and the number of rows."""
+    kept, figures = materialize_measured(rows, total=F.count("*"))
+    return kept, figures["total"]
+
+
 def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
     folder = f"{parent.rstrip('/')}/issuemill-{purpose}-{uuid.uuid4().hex}"
     folders.make_temporary(spark, folder)
