@@ -27,13 +27,8 @@ def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [table(spark, data_dir, name) for name in names]
 
 
-def text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose JSON or text the query is about to parse."""
-    return Tables(spark, data_dir).read_spread(name)
-
-
 def webhook_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text_table(spark, data_dir, "webhook_deliveries")
+    return table(spark, data_dir, "webhook_deliveries")
 
 
 def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -11,9 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from issuemill.sources import folders
 from issuemill.sources.schemas import ENTITY_TABLES, SCHEMAS
 
-_SPREAD_TASK_BYTES = 200_000
-_SPREAD_TABLE_BYTES = 12_000_000
-
 
 class TableSource(Protocol):
     """Anything that serves tables by name."""
@@ -68,17 +65,6 @@ class Tables:
             require_columns(self.spark.read.parquet(self.path(table)).columns, table)
         return self.spark.read.schema(SCHEMAS[table].ddl).parquet(self.path(table))
 
-    def read_spread(self, table: str) -> DataFrame:
-        """Read a table whose rows are costly to process, sharing it among the cores if its files do not.
-
-        Spark gives a few megabytes to a single task. A table that is any larger is returned as it is.
-        """
-        rows, cores = self.read(table), self.spark.sparkContext.defaultParallelism
-        size = folders.size_in_bytes(self.spark, self.path(table))
-        if not 2 * _SPREAD_TASK_BYTES <= size <= _SPREAD_TABLE_BYTES:
-            return rows
-        return rows.repartition(min(cores, size // _SPREAD_TASK_BYTES), *SCHEMAS[table].key)
-
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, oldest first, including files that arrive later."""
         reader = self.spark.readStream.schema(SCHEMAS[table].ddl)
