@@ -8,23 +8,26 @@ from pyspark.sql import functions as F
 
 from issuemill.domain import DEFAULT_SEED
 from issuemill.jobs import corpus as corpus_jobs
-from issuemill.jobs.outcome import REPORT_LINES, Outcome, log, reported
+from issuemill.jobs.outcome import Outcome, log, reported
 from issuemill.models import difficulty, evaluation, merge_success
 from issuemill.models.boosting import BoostingSettings, TextClassifier
 from issuemill.operators import terms
 from issuemill.operators.reports import tabulate
 from issuemill.operators.sampling import stratified_split
 from issuemill.sources import folders
-from issuemill.sources.scratch import materialize
+from issuemill.sources.csv_files import write_csv
+from issuemill.sources.scratch import materialize, materialize_measured
 
 
-def report_unknown_labels(corpus: DataFrame) -> dict[str | None, int]:
-    """Warn of the commonest labels that training skips, and return their row counts."""
-    commonest = terms.unknown_labels(corpus).orderBy(F.desc("label_rows"), "difficulty_label").limit(REPORT_LINES)
-    counts = dict(commonest.collect())
-    if counts:
-        log.warning("Rows with these labels are not used for training: %s", counts)
-    return counts
+def report_unknown_labels(corpus: DataFrame, output: str) -> Outcome:
+    """Write every label that training skips, with its number of rows, as CSV, and warn if there is any."""
+    unknown, totals = materialize_measured(
+        terms.unknown_labels(corpus), labels=F.count("*"), skipped_rows=F.zeroifnull(F.sum("label_rows"))
+    )
+    report = {"path": write_csv(unknown, output), **totals}
+    if report["labels"]:
+        log.warning("%(skipped_rows)d rows have one of the %(labels)d unknown labels listed in %(path)s", report)
+    return Outcome(unknown, report)
 
 
 def save_vocabulary(
@@ -38,14 +41,14 @@ def train_difficulty_classifier(
     clean_corpus: DataFrame, model_folder: str, settings: BoostingSettings = BoostingSettings()
 ) -> Outcome:
     """Train the text classifier on a clean corpus and publish it. The outcome has a prediction for every real row."""
-    return _publish("train_difficulty_classifier", difficulty.train_on_corpus(clean_corpus, settings), model_folder)
+    return publish_classifier(difficulty.train_on_corpus(clean_corpus, settings), model_folder)
 
 
 def train_archive_classifier(
     training_set: DataFrame, model_folder: str, settings: BoostingSettings = BoostingSettings()
 ) -> Outcome:
     """Train a classifier on the prepared archive labels and publish it. The outcome has a prediction for every row."""
-    outcome = _publish("train_archive_classifier", difficulty.train_on_archive(training_set, settings), model_folder)
+    outcome = publish_classifier(difficulty.train_on_archive(training_set, settings), model_folder)
     return Outcome(outcome.rows.withColumnsRenamed({"row_no": "event_id", "label": "difficulty"}), outcome.report)
 
 
@@ -104,7 +107,7 @@ def train_merge_success(table: DataFrame, model_folder: str, seed: int = DEFAULT
     return reported("train_merge_success", scored, {"path": path, "area_under_roc": area})
 
 
-def _publish(job: str, training: difficulty.Training, model_folder: str) -> Outcome:
+def publish_classifier(training: difficulty.Training, model_folder: str) -> Outcome:
     """Judge a classifier on its test rows, and publish it together with its class report and confusion matrix."""
     predictions, classifier = materialize(training.predictions()), training.classifier
     if not classifier.boosters:
@@ -118,7 +121,7 @@ def _publish(job: str, training: difficulty.Training, model_folder: str) -> Outc
     if not scores["target_met"]:
         log.warning("The held-out accuracy is %s, not the %s aimed for", scores["accuracy"], evaluation.TARGET_ACCURACY)
     counts = {"train_rows": training.real_counts, "balanced_rows": training.balanced_counts}
-    return reported(job, predictions, {"path": path, **counts, **scores})
+    return reported("publish_classifier", predictions, {"path": path, **counts, **scores})
 
 
 def _nothing_learned(no_rows: DataFrame) -> Outcome:

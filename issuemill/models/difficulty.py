@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.domain import TIERS
-from issuemill.models.boosting import BoostingSettings, TextClassifier, fit_boosters
-from issuemill.models.features import FeatureSpace, telling_terms
+from issuemill.models.boosting import BoostingSettings, TextClassifier, fit_boosters, fitting_sample
+from issuemill.models.features import FeatureSpace
 from issuemill.operators import oversampling, terms
 from issuemill.operators.neighbours import Approximation, approximate_neighbours
 from issuemill.operators.sampling import stratified_split
-from issuemill.sources.scratch import materialize
+from issuemill.sources.scratch import materialize, materialize_counted
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +35,10 @@ ARCHIVE_FEATURES = (
 
 @dataclass(frozen=True)
 class Training:
-    """A fitted classifier, its real rows with their ``split`` and ``features``, and the train rows per label."""
+    """A fitted classifier and its real rows with their ``split`` and ``features``.
+
+    The counts are each label's train rows before balancing, and the rows fitted after it.
+    """
 
     classifier: TextClassifier
     rows: DataFrame
@@ -80,23 +83,22 @@ def _train(
     split = stratified_split(materialize(documents), "label", "row_no", seed=settings.seed)
     documents = materialize(split.drop("label_test_rows"))
     real_counts = oversampling.label_sizes(documents.where(is_train))
-    vocabulary = materialize(terms.fit_vocabulary(documents.where(is_train), "row_no"))
-    vectors = materialize(
-        documents.drop("text").join(terms.term_vectors(documents, "row_no", vocabulary), "row_no", "left")
-    )
-    train_vectors = vectors.where(is_train).dropna(subset=["weights"])
-    space = FeatureSpace(vocabulary, telling_terms(train_vectors, real_counts, settings.tree_terms), numeric)
-    featured = materialize(space.from_vectors(vectors))
+    space = FeatureSpace(*materialize_counted(terms.fit_vocabulary(documents.where(is_train), "row_no")), numeric)
+    weights = terms.term_vectors(documents, "row_no", space.vocabulary)
+    vectors = materialize(documents.drop("text").join(weights, "row_no", "left"))
+    featured = space.from_vectors(vectors)
+    if not real_counts:
+        return Training(TextClassifier(space, labels, []), featured, {}, {})
 
     examples = featured.where(is_train).select("label", "row_no", F.lit(False).alias("is_synthetic"), "features")
+    most = sum(real_counts.values())
     if balance:
-        synthetic = space.from_vectors(_synthetic_vectors(train_vectors, real_counts, settings.seed))
-        examples = materialize(examples.union(synthetic.select("label", "sample_no", F.lit(True), "features")))
-    balanced_counts = oversampling.label_sizes(examples)
-    boosters = fit_boosters(
-        examples, ["row_no", "is_synthetic", "label"], sum(balanced_counts.values()), labels, settings
-    )
-    return Training(TextClassifier(space, labels, boosters), featured, real_counts, balanced_counts)
+        synthetic = _synthetic_vectors(vectors.where(is_train).dropna(subset=["weights"]), real_counts, settings.seed)
+        examples = examples.union(space.from_vectors(synthetic).select("label", "sample_no", F.lit(True), "features"))
+        most += sum(oversampling.shortfalls(real_counts).values())
+    fitted = fitting_sample(examples, ["row_no", "is_synthetic", "label"], most, settings)
+    classifier = TextClassifier(space, labels, fit_boosters(fitted, labels, settings))
+    return Training(classifier, featured, real_counts, oversampling.label_sizes(fitted))
 
 
 def _synthetic_vectors(vectors: DataFrame, sizes: dict[str, int], seed: int) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.functions.vectors import sparse_vector
@@ -15,10 +14,10 @@ from issuemill.operators.terms import term_vectors
 
 @dataclass(frozen=True)
 class FeatureSpace:
-    """Some ``numeric`` columns, then the weights of those terms of a vocabulary whose indexes are ``tree_terms``."""
+    """The weights of all the ``terms`` terms of a vocabulary, then some ``numeric`` columns."""
 
     vocabulary: DataFrame
-    tree_terms: Sequence[int]
+    terms: int
     numeric: Sequence[str] = ()
 
     def from_text(self, documents: DataFrame, key: str) -> DataFrame:
@@ -27,34 +26,7 @@ class FeatureSpace:
 
     def from_vectors(self, rows: DataFrame) -> DataFrame:
         """Replace ``term_indexes`` and ``weights``, which may be null, by ``features``."""
-        slots = self._slots_by_term_index()
-        numbers = F.array(*(_entry(F.lit(slot), F.col(name)) for slot, name in enumerate(self.numeric)))
-        terms = F.zip_with("term_indexes", "weights", lambda index, weight: _entry(F.get(slots, index), weight))
-        entries = F.concat(numbers, F.coalesce(F.filter(terms, lambda term: term["slot"].isNotNull()), F.array()))
-        size = max(len(self.numeric) + len(self.tree_terms), 1)
-        return (
-            rows.withColumn("_entries", entries)
-            .withColumn("features", sparse_vector(size, F.col("_entries.slot"), F.col("_entries.value")))
-            .drop("_entries", "term_indexes", "weights")
-        )
-
-    def _slots_by_term_index(self) -> Column:
-        slots = {term_index: slot for slot, term_index in enumerate(self.tree_terms, start=len(self.numeric))}
-        # As JSON the thousands of numbers make one literal; a list would be sent to the JVM one by one.
-        return F.from_json(F.lit(json.dumps(list(map(slots.get, range(max(slots, default=0) + 1))))), "array<int>")
-
-
-def telling_terms(vectors: DataFrame, sizes: Mapping[str, int], count: int) -> list[int]:
-    """The ascending indexes of the ``count`` terms whose weight is spread least evenly over the labels' rows."""
-    entries = vectors.select("label", F.inline(F.arrays_zip("term_indexes", "weights")).alias("term_index", "weight"))
-    chi_square = F.lit(0.0)
-    for label, size in sizes.items():
-        observed = F.sum(F.when(F.col("label") == label, F.col("weight")).otherwise(0.0))
-        expected = F.sum("weight") * (size / sum(sizes.values()))
-        chi_square += (observed - expected) ** 2 / expected
-    scored = entries.groupBy("term_index").agg(F.round(chi_square, 9).alias("chi_square"))
-    return sorted(row.term_index for row in scored.orderBy(F.desc("chi_square"), "term_index").limit(count).collect())
-
-
-def _entry(slot: Column, value: Column) -> Column:
-    return F.struct(slot.alias("slot"), value.cast("double").alias("value"))
+        size = self.terms + len(self.numeric)
+        indexes = F.concat(F.coalesce("term_indexes", F.array()), F.array(*map(F.lit, range(self.terms, size))))
+        values = F.concat(F.coalesce("weights", F.array()), F.array(*self.numeric).cast("array<double>"))
+        return rows.withColumn("features", sparse_vector(max(size, 1), indexes, values)).drop("term_indexes", "weights")

@@ -17,7 +17,7 @@ from issuemill.operators.keyed import in_fixed_order, lookup
 from issuemill.operators.points import completions
 from issuemill.operators.running import count_earlier
 from issuemill.sources import folders
-from issuemill.sources.scratch import materialize
+from issuemill.sources.scratch import materialize, materialize_counted
 
 log = logging.getLogger(__name__)
 
@@ -26,9 +26,6 @@ FEATURES = ("skill_level", "prior_merged", "difficulty", "language", "language_m
 # The answer when no model has been trained.
 DEFAULT_PROBABILITY = 0.75
 
-# The commonest values of the categorical features get an indicator each; rarer and unseen ones have none.
-_MAX_INDICATORS = 256
-
 _FOLDS = 32
 
 
@@ -57,24 +54,25 @@ def fit_forest(train: DataFrame, trees: int = 100, depth: int = 6, seed: int = D
 
     The features take few values, so equal rows enter as one with their number as its weight. They
     are first dealt into ``_FOLDS`` piles, which leaves the trees' bootstrap something to vary.
+    Every value of a categorical feature that the rows hold gets an indicator.
     """
     fold = F.pmod(draw(seed, "fold", "enrollment_id"), F.lit(_FOLDS)).alias("fold")
-    piles = materialize(train.groupBy(*FEATURES, F.col("merged").cast("double").alias("label"), fold).count())
-    total = piles.count()
+    label = F.col("merged").cast("double").alias("label")
+    piles, total = materialize_counted(train.groupBy(*FEATURES, label, fold).count())
     if total == 0:
         return None
     rows = materialize(_with_categories(in_fixed_order(piles, [*FEATURES, "label", "fold"], total)))
-    counted = rows.select(F.explode("categories").alias("category"), "count").groupBy("category").sum("count")
-    commonest = counted.orderBy(F.desc("sum(count)"), "category").limit(_MAX_INDICATORS).collect()
+    categories = sorted(rows.select(F.explode("categories")).distinct().toArrow()["col"].to_pylist())
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, minInstancesPerNode=10, seed=seed, weightCol="count", probabilityCol="chances"
     )
     stages = [
-        CountVectorizerModel.from_vocabulary([row.category for row in commonest], "categories", "indicators"),
+        CountVectorizerModel.from_vocabulary(categories, "categories", "indicators"),
         VectorAssembler(inputCols=["prior_merged", "indicators"], outputCol="features"),
         forest,
     ]
-    return Pipeline(stages=stages).fit(rows)
+    # The copy lacks the training summary, which holds the session and would travel with every task.
+    return Pipeline(stages=stages).fit(rows).copy()
 
 
 def load_forest(spark: SparkSession, folder: str) -> PipelineModel | None:

@@ -1,4 +1,4 @@
-"""Queries that train a model, save it, and judge or apply it. Each trains its own model from scratch."""
+"""Queries that train a model, save it, and judge or apply it."""
 
 from __future__ import annotations
 
@@ -6,57 +6,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuemill.jobs import learning as jobs
-from issuemill.models import difficulty, evaluation, merge_success
+from issuemill.models import evaluation, merge_success
+from issuemill.models.boosting import BoostingSettings
 from issuemill.operators import feeds
 from issuemill.plans.context import table, tables
-from issuemill.plans.training import archive_training_set, boosting_settings, clean_rows, saved_classifier
+from issuemill.plans.training import DEFAULTS, archive_training_set, saved_classifier
 from issuemill.sources.scratch import scratch_folder
 
 
-def train_difficulty_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_difficulty_classifier(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULTS) -> DataFrame:
     """Train, judge and save the difficulty classifier; return its prediction for every train and test row."""
-    folder = scratch_folder(spark, "classifier")
-    return jobs.train_difficulty_classifier(clean_rows(spark, data_dir), folder, boosting_settings(spark)).rows
+    return saved_classifier(spark, data_dir, settings).predictions
 
 
-def classifier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def classifier_scores(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULTS) -> DataFrame:
     """The classifier's held-out log loss and accuracy, and whether it meets the accuracy target."""
-    return evaluation.overall_scores(evaluation.held_out(_training(spark, data_dir).predictions()))
+    return evaluation.overall_scores(evaluation.held_out(saved_classifier(spark, data_dir, settings).predictions))
 
 
-def classifier_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def classifier_class_report(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULTS) -> DataFrame:
     """The classifier's held-out precision, recall and F1 per difficulty, with their means."""
-    return evaluation.class_report(evaluation.held_out(_training(spark, data_dir).predictions()))
+    return evaluation.class_report(evaluation.held_out(saved_classifier(spark, data_dir, settings).predictions))
 
 
-def classifier_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def classifier_confusion_matrix(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULTS) -> DataFrame:
     """Which difficulties the classifier mistakes for which on held-out issues."""
-    return evaluation.confusion_matrix(evaluation.held_out(_training(spark, data_dir).predictions()))
+    return evaluation.confusion_matrix(evaluation.held_out(saved_classifier(spark, data_dir, settings).predictions))
 
 
-def classifier_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def classifier_loss_curve(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULTS) -> DataFrame:
     """Held-out log loss and accuracy after each boosting round."""
-    training = _training(spark, data_dir)
+    training = saved_classifier(spark, data_dir, settings).training
     return training.classifier.loss_curve(evaluation.held_out(training.rows))
 
 
-def classify_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_issues(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULTS) -> DataFrame:
     """The difficulty that the saved classifier predicts for every tracked issue."""
-    return jobs.classify_issues(table(spark, data_dir, "issues"), saved_classifier(spark, data_dir)).rows
+    folder = saved_classifier(spark, data_dir, settings).folder
+    return jobs.classify_issues(table(spark, data_dir, "issues"), folder).rows
 
 
-def retrain_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_classifier(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULTS) -> DataFrame:
     """Top up and clean the corpus, train again, and count each label's rows and right answers."""
     folder = scratch_folder(spark, "retraining")
     corpus, pages = tables(spark, data_dir, "labeled_issues", "api_pages")
-    return jobs.retrain_classifier(corpus, pages, f"{folder}/corpus", f"{folder}/model", boosting_settings(spark)).rows
+    return jobs.retrain_classifier(corpus, pages, f"{folder}/corpus", f"{folder}/model", settings).rows
 
 
-def train_archive_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_archive_classifier(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULTS) -> DataFrame:
     """Train and save a classifier on the archive's experience labels; return its prediction for every row."""
-    outcome = jobs.train_archive_classifier(
-        archive_training_set(spark, data_dir), scratch_folder(spark, "classifier"), boosting_settings(spark)
-    )
+    folder = scratch_folder(spark, "classifier")
+    outcome = jobs.train_archive_classifier(archive_training_set(spark, data_dir), folder, settings)
     return outcome.rows.select("event_id", "difficulty", "split", "predicted")
 
 
@@ -80,7 +80,3 @@ def score_pr_success(spark: SparkSession, data_dir: str) -> DataFrame:
         merge_success.current_features(pairs, enrollments, users, issues), merge_success.load_forest(spark, folder)
     )
     return scored.select("user_id", "position", "issue_id", F.col("prior_merged").alias("merged_count"), "probability")
-
-
-def _training(spark: SparkSession, data_dir: str) -> difficulty.Training:
-    return difficulty.train_on_corpus(clean_rows(spark, data_dir), boosting_settings(spark))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuemill.models.boosting import TextClassifier
+from issuemill.models.boosting import BoostingSettings, TextClassifier
 from issuemill.plans.context import CLOSING_TIME, SAMPLE_POLICY, scratch_store, stream
-from issuemill.plans.training import saved_classifier
+from issuemill.plans.training import DEFAULTS, saved_classifier
 from issuemill.plans.views import issues_with_repos, with_stored_ids
 from issuemill.streaming import aggregates, ingest, lifecycle
 
@@ -19,12 +19,12 @@ def ingest_webhook_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return issues_with_repos(store)
 
 
-def classify_on_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_on_ingest(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULTS) -> DataFrame:
     """Ingest the issue webhooks, giving each delivered issue without a difficulty a predicted one."""
     store = scratch_store(spark, data_dir)
-    step = ingest.store_classified_issues(TextClassifier.load(spark, saved_classifier(spark, data_dir)))
+    classifier = TextClassifier.load(spark, saved_classifier(spark, data_dir, settings).folder)
     log = stream(spark, data_dir, "webhook_deliveries")
-    ingest.ingest_webhooks(store, log, SAMPLE_POLICY, [step]).awaitTermination()
+    ingest.ingest_webhooks(store, log, SAMPLE_POLICY, [ingest.store_classified_issues(classifier)]).awaitTermination()
     predicted = store.read("predicted_issues").withColumn("is_predicted", F.lit(True))
     issues = with_stored_ids(store, "issues").join(predicted, "id", "left").fillna({"is_predicted": False})
     return issues.select("github_issue_id", "stored_id", "state", "is_predicted", "difficulty")

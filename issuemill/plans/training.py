@@ -1,43 +1,51 @@
-"""The training sets and the size of model that the ready-made queries learn from."""
+"""The training sets of the ready-made queries, and the difficulty classifier that several of them share."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from issuemill.jobs.learning import train_difficulty_classifier
+from issuemill.jobs.learning import publish_classifier
+from issuemill.models import difficulty
 from issuemill.models.boosting import BoostingSettings
 from issuemill.operators import archive, cleaning, preparation
-from issuemill.plans.context import table, text_table
+from issuemill.plans.context import table
 from issuemill.sources.csv_files import as_read_back
 from issuemill.sources.scratch import scratch_folder
 
-# The queries are meant to answer within a minute, so they grow a much smaller model than the
-# training jobs do by default. The session settings named here override that.
-QUERY_BOOSTING_ROUNDS = "spark.issuemill.queryBoostingRounds"
-QUERY_TREE_TERMS = "spark.issuemill.queryTreeTerms"
-_SMALL_MODEL = BoostingSettings(rounds=20, tree_terms=256)
+DEFAULTS = BoostingSettings()
+
 
+@dataclass(frozen=True)
+class SavedClassifier:
+    """A training, the folder in which its classifier is published, and its prediction for every real row."""
 
-def boosting_settings(spark: SparkSession) -> BoostingSettings:
-    return BoostingSettings(
-        rounds=int(spark.conf.get(QUERY_BOOSTING_ROUNDS, str(_SMALL_MODEL.rounds))),
-        tree_terms=int(spark.conf.get(QUERY_TREE_TERMS, str(_SMALL_MODEL.tree_terms))),
-    )
+    training: difficulty.Training
+    folder: str
+    predictions: DataFrame
 
 
 def archive_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the archive's training file, without the detour through its CSV export."""
-    export = as_read_back(archive.label_archive(text_table(spark, data_dir, "archive_events")))
+    export = as_read_back(archive.label_archive(table(spark, data_dir, "archive_events")))
     return preparation.training_set(preparation.sift_export(export))
 
 
-def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus rows that are fit to learn from."""
-    return cleaning.clean_corpus(table(spark, data_dir, "labeled_issues"))
+def saved_classifier(spark: SparkSession, data_dir: str, settings: BoostingSettings) -> SavedClassifier:
+    """The difficulty classifier of the folder's corpus.
+
+    It is trained and saved when a session first asks for it, and again only if the corpus or the
+    settings have changed. So the queries that judge or apply it all speak of one model.
+    """
+    checksum = table(spark, data_dir, "labeled_issues").agg(F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()[0]
+    return _train_and_save(spark, data_dir, checksum, settings)
 
 
-def saved_classifier(spark: SparkSession, data_dir: str) -> str:
-    """Train the difficulty classifier and return the folder in which it is saved."""
+@lru_cache(maxsize=1)
+def _train_and_save(spark: SparkSession, data_dir: str, _checksum: int, settings: BoostingSettings) -> SavedClassifier:
+    training = difficulty.train_on_corpus(cleaning.clean_corpus(table(spark, data_dir, "labeled_issues")), settings)
     folder = scratch_folder(spark, "classifier")
-    train_difficulty_classifier(clean_rows(spark, data_dir), folder, boosting_settings(spark))
-    return folder
+    return SavedClassifier(training, folder, publish_classifier(training, folder).rows)

@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+import inspect
 import math
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from issuemill.jobs import corpus as corpus_jobs
 from issuemill.jobs import learning as jobs
 from issuemill.models import difficulty, evaluation, merge_success
 from issuemill.models.boosting import BoostingSettings, TextClassifier
 from issuemill.operators import cleaning, terms
 from issuemill.plans import corpus_sql, entities_sql, learning, recommendations_sql, streams
+from issuemill.plans.catalog import QUERIES
 from issuemill.plans.context import SAMPLE_POLICY
-from issuemill.plans.training import QUERY_BOOSTING_ROUNDS
+from issuemill.plans.training import saved_classifier
+from issuemill.sources.csv_files import read_csv
 from issuemill.streaming import ingest
-from tests.builders import at, frame, table_of, tuples
+from tests.builders import at, frame, table_of, tuples, write_table
 from tests.comparison import assert_same_rows, run_sql
 
-QUICK = BoostingSettings(rounds=10)
+QUICK, TINY = BoostingSettings(rounds=10), BoostingSettings(rounds=2)
 PREDICTIONS = "label string, predicted string, p_advanced double, p_beginner double, p_intermediate double"
 
 
@@ -103,7 +107,7 @@ def test_the_loss_curve_ends_at_the_saved_model(trained, classifier, clean):
 
 
 def test_neither_test_rows_nor_the_layout_influence_the_model(store):
-    corpus, settings = store.read("labeled_issues"), replace(QUICK, rounds=2)
+    corpus, settings = store.read("labeled_issues"), TINY
     first = difficulty.train_on_corpus(corpus, settings).predictions()
     is_held_out = F.col("row_no").isin([row_no for (row_no,) in tuples(evaluation.held_out(first), "row_no")])
     altered = corpus.withColumn("title", F.when(is_held_out, "words of the test rows only").otherwise(F.col("title")))
@@ -122,7 +126,7 @@ def test_training_on_nothing_warns_and_publishes_nothing(spark, empty_dir, tmp_p
 
 def test_models_learn_from_a_single_row(spark, tmp_path):
     corpus = table_of(spark, "labeled_issues", [{"row_no": 1, "title": "just one", "difficulty_label": "advanced"}])
-    outcome = jobs.train_difficulty_classifier(corpus, f"{tmp_path}/text", replace(QUICK, rounds=2))
+    outcome = jobs.train_difficulty_classifier(corpus, f"{tmp_path}/text", TINY)
     assert tuples(outcome.rows, "split", "predicted") == [("train", "Advanced")]
     table = merge_success.training_table(
         table_of(
@@ -134,10 +138,20 @@ def test_models_learn_from_a_single_row(spark, tmp_path):
     assert tuples(jobs.train_merge_success(table, f"{tmp_path}/forest").rows, "probability") == [(0.0,)]
 
 
-def test_unknown_labels_are_reported(spark):
-    labels = ["easy", "easy", None, " BEGINNER\t"]
+def test_the_label_reports_lose_none_of_many_labels(spark, tmp_path, caplog):
+    rare = {f"label {number}": 1 for number in range(40)}
+    labels = ["easy", "easy", None, "Beginner", *rare]
     corpus = table_of(spark, "labeled_issues", [{"difficulty_label": label} for label in labels])
-    assert jobs.report_unknown_labels(corpus) == {"easy": 2, None: 1}
+    unknown = jobs.report_unknown_labels(corpus, f"{tmp_path}/unknown").report["path"]
+    written = read_csv(spark, unknown, "difficulty_label string, label_rows bigint")
+    assert dict(written.collect()) == {"easy": 2, None: 1, **rare} and "43 rows" in caplog.text
+    raw = corpus_jobs.clean_corpus(corpus, f"{tmp_path}/clean").report["raw_labels"]
+    written = read_csv(spark, raw, "label string, label_rows bigint")
+    assert dict(written.collect()) == {"easy": 2, "missing": 1, "beginner": 1, **rare}
+
+
+def test_a_label_is_known_in_any_case_and_with_any_padding(spark):
+    assert terms.unknown_labels(table_of(spark, "labeled_issues", [{"difficulty_label": " BEGINNER\t"}])).isEmpty()
 
 
 def test_tracked_issues_are_classified_better_than_by_guessing(samples, trained, model_folder):
@@ -169,9 +183,50 @@ def test_issues_are_classified_once_as_they_are_ingested(store, awkward_dir, cla
     assert_same_rows(untouched.select("id", "difficulty"), stored.select("id", "difficulty"))
 
 
-def test_classifying_on_ingest_keeps_every_issue(spark, awkward_dir, configure):
-    configure(QUERY_BOOSTING_ROUNDS, 1)
-    issues = streams.classify_on_ingest(spark, awkward_dir)
+def test_the_queries_boost_with_the_full_default_settings():
+    parameters = [inspect.signature(query).parameters.get("settings") for query in QUERIES.values()]
+    full = BoostingSettings(rounds=400, depth=6, rate=0.1, row_share=0.8, feature_share=0.8, seed=42)
+    assert [parameter.default for parameter in parameters if parameter] == [full] * 9
+
+
+def test_the_trees_see_every_term_of_the_vocabulary(classifier):
+    assert {booster.numFeatures for booster in classifier.boosters} == {classifier.space.vocabulary.count()}
+    assert classifier.space.terms > 2000
+
+
+def test_a_bound_on_the_fitted_rows_still_predicts_them_all(store):
+    corpus = store.read("labeled_issues")
+    training = difficulty.train_on_corpus(corpus, replace(TINY, max_fit_rows=50))
+    assert sum(training.balanced_counts.values()) == 50 < sum(training.real_counts.values())
+    assert training.predictions().count() == terms.training_rows(corpus).count()
+
+
+def test_a_changed_corpus_is_trained_on_anew(spark, tmp_path):
+    write_table(tmp_path / "labeled_issues.parquet", "labeled_issues", [{"row_no": 1}])
+    first = saved_classifier(spark, str(tmp_path), TINY)
+    assert saved_classifier(spark, str(tmp_path), TINY) is first
+    write_table(tmp_path / "labeled_issues.parquet", "labeled_issues", [{"row_no": 2}])
+    assert saved_classifier(spark, str(tmp_path), TINY) is not first
+
+
+def test_the_queries_that_judge_and_apply_the_classifier_speak_of_one_model(spark, store, awkward_dir):
+    def run(query):
+        return query(spark, awkward_dir, TINY)
+
+    pairs = tuples(evaluation.held_out(run(learning.train_difficulty_classifier)), "label", "predicted")
+    correct = sum(label == predicted for label, predicted in pairs)
+    scores = run(learning.classifier_scores).first()
+    assert (scores.test_rows, scores.accuracy) == (len(pairs), pytest.approx(correct / len(pairs)))
+    assert tuples(run(learning.classifier_loss_curve), "*")[-1] == pytest.approx((TINY.rounds, *scores))
+    cells = tuples(run(learning.classifier_confusion_matrix), "true_label", "predicted_label", "issue_rows")
+    assert len(cells) == 9 and all(pairs.count((label, predicted)) == rows for label, predicted, rows in cells)
+    report = dict(tuples(run(learning.classifier_class_report), "label", "recall"))
+    assert report["weighted avg"] == pytest.approx(scores.accuracy)
+    assert tuples(run(learning.classify_issues), "issue_id") == tuples(store.read("issues"), "id")
+
+
+def test_classifying_on_ingest_keeps_every_issue(spark, awkward_dir):
+    issues = streams.classify_on_ingest(spark, awkward_dir, TINY)
     expected = f"""
         SELECT github_issue_id, stored_id, state,
                difficulty IS NULL AND github_issue_id IN (
@@ -182,9 +237,8 @@ def test_classifying_on_ingest_keeps_every_issue(spark, awkward_dir, configure):
     assert issues.where("is_predicted AND difficulty IS NULL").isEmpty()
 
 
-def test_retraining_learns_from_the_topped_up_corpus(spark, sample_dir, configure):
-    configure(QUERY_BOOSTING_ROUNDS, QUICK.rounds)
-    lines = learning.retrain_classifier(spark, sample_dir).toArrow()
+def test_retraining_learns_from_the_topped_up_corpus(spark, sample_dir):
+    lines = learning.retrain_classifier(spark, sample_dir, QUICK).toArrow()
     added = f"SELECT 1e6::BIGINT + row_number() OVER (), * FROM ({corpus_sql.TOP_UP_CORPUS})"
     clean = corpus_sql.CLEAN_CORPUS.replace("labeled_issues", "grown")
     expected = f"""
@@ -197,9 +251,8 @@ def test_retraining_learns_from_the_topped_up_corpus(spark, sample_dir, configur
     assert sum(lines["correct_rows"].to_pylist()) > max(lines["test_rows"].to_pylist())
 
 
-def test_the_archive_classifier_beats_guessing(spark, sample_dir, configure):
-    configure(QUERY_BOOSTING_ROUNDS, QUICK.rounds)
-    predictions = learning.train_archive_classifier(spark, sample_dir)
+def test_the_archive_classifier_beats_guessing(spark, sample_dir):
+    predictions = learning.train_archive_classifier(spark, sample_dir, QUICK)
     assert beats_the_commonest_label(tuples(evaluation.held_out(predictions), "difficulty", "predicted"))
 
 
@@ -215,6 +268,20 @@ def test_the_merge_success_model_ranks_held_out_rows_and_reloads(spark, sample_d
     assert_same_rows(again.select("enrollment_id", "probability"), outcome.rows.select("enrollment_id", "probability"))
 
 
+def test_the_forest_tells_three_hundred_languages_apart(spark):
+    rows = [(number, "beginner", 0, "beginner", f"language {number}", False, number % 2 == 0) for number in range(300)]
+    schema = "enrollment_id long, skill_level string, prior_merged long, difficulty string, language string"
+    model = merge_success.fit_forest(frame(spark, f"{schema}, language_match boolean, merged boolean", rows), trees=1)
+    assert {f"language=language {number}" for number in range(300)} < set(model.stages[0].vocabulary)
+
+
+def test_every_finished_enrollment_gets_a_split_and_a_probability(spark, awkward_dir):
+    scored = learning.train_pr_success_model(spark, awkward_dir).where(F.col("probability").between(0, 1))
+    finished = learning.pr_success_features(spark, awkward_dir)
+    assert tuples(scored, "enrollment_id", "merged") == tuples(finished, "enrollment_id", "merged")
+    assert evaluation.held_out(scored).count() == pytest.approx(finished.count() / 5, abs=1)
+
+
 def test_every_recommendation_gets_a_probability(spark, awkward_dir):
     scored = learning.score_pr_success(spark, awkward_dir).toArrow()
     expected = f"""
