@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from issuemill.domain import DEFAULT_SEED
 from issuemill.functions.times import DateRange
-from issuemill.jobs.outcome import Outcome, measure, reported, rows_per_tier
+from issuemill.jobs.outcome import Outcome, reported, rows_per_tier
 from issuemill.operators import archive, preparation
 from issuemill.operators.sampling import sample_distinct, shuffle_rows
 from issuemill.sources import folders
 from issuemill.sources.csv_files import find_csv, read_csv, write_csv
 from issuemill.sources.schemas import ARCHIVE_EXPORT
-from issuemill.sources.scratch import materialize
+from issuemill.sources.scratch import materialize, materialize_measured
 
 SAMPLE_ROWS = 60_000
 
@@ -28,11 +28,12 @@ def export_labels(
     merge_days: DateRange = archive.MERGE_DAYS,
 ) -> Outcome:
     """Label the issues closed on ``issue_days`` by the merges of ``merge_days``, and export them as CSV."""
-    labelled = materialize(archive.label_archive(events, issue_days, merge_days))
-    path = write_csv(labelled, output)
+    labelled = archive.label_archive(events, issue_days, merge_days)
     nulls = F.struct(*(F.count_if(F.col(name).isNull()).alias(name) for name in labelled.columns))
-    report = measure(labelled, total_rows=F.count("*"), labels=rows_per_tier("difficulty"), nulls=nulls)
-    return reported("export_labels", labelled, {"path": path, **report})
+    labelled, report = materialize_measured(
+        labelled, total_rows=F.count("*"), labels=rows_per_tier("difficulty"), nulls=nulls
+    )
+    return reported("export_labels", labelled, {"path": write_csv(labelled, output), **report})
 
 
 def export_sample(labelled: DataFrame, output: str, size: int = SAMPLE_ROWS, seed: int = DEFAULT_SEED) -> Outcome:

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuemill.domain import DEFAULT_SEED, TIERS
-from issuemill.jobs.outcome import REPORT_LINES, Outcome, log, measure, reported, rows_per_tier
+from issuemill.jobs.outcome import Outcome, log, measure, reported, rows_per_tier
 from issuemill.operators import cleaning, harvest
 from issuemill.operators.running import with_new_ids
 from issuemill.operators.sampling import shuffle_positions, shuffle_rows
 from issuemill.operators.screening import survivors
 from issuemill.sources.csv_files import FILE_ORDER, append_csv, csv_header, find_csv, read_csv, write_csv
 from issuemill.sources.schemas import HARVESTED_CORPUS, SCHEMAS
-from issuemill.sources.scratch import materialize
+from issuemill.sources.scratch import materialize, materialize_measured
 from issuemill.sources.tables import empty_table
 
 CORPUS = SCHEMAS["labeled_issues"]
@@ -32,13 +32,15 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
 def harvest_corpus(pages: DataFrame, output: str, target_rows: int = harvest.TARGET_ROWS) -> Outcome:
     """Build the corpus from the first crawl's tag searches and write it as CSV."""
     searches = pages.where((F.col("crawl") == "first") & (F.col("endpoint") == "search"))
-    read = harvest.read_pages(searches)
-    corpus = materialize(harvest.harvest_corpus(harvest.flatten_items(read)))
-    report = {
-        "path": write_csv(corpus, output),
-        **measure(read, pages=F.count("*"), skipped_pages=F.count_if(F.col("items").isNull())),
-        **measure(corpus, total_rows=F.count("*"), labels=rows_per_tier("difficulty_label")),
-    }
+    read, page_counts = materialize_measured(
+        harvest.read_pages(searches), pages=F.count("*"), skipped_pages=F.count("*") - F.count("items")
+    )
+    corpus, row_counts = materialize_measured(
+        harvest.harvest_corpus(harvest.flatten_items(read)),
+        total_rows=F.count("*"),
+        labels=rows_per_tier("difficulty_label"),
+    )
+    report = {"path": write_csv(corpus, output), **page_counts, **row_counts}
     if report["total_rows"] < target_rows:
         log.warning("The corpus has %d rows, short of the target of %d", report["total_rows"], target_rows)
     return reported("harvest_corpus", corpus, report)
@@ -64,8 +66,7 @@ def top_up_corpus(pages: DataFrame, corpus_csv: str, stored: DataFrame | None =
     has_csv = find_csv(spark, corpus_csv) is not None
     if has_csv:
         corpus = materialize(read_corpus(spark, corpus_csv).select("row_no", "url"))
-        # Stored urls are compared stripped, so one that was appended with padding would not be recognised.
-        added = top_up_rows(pages, corpus).join(corpus.select("url").distinct(), "url", "left_anti")
+        added = top_up_rows(pages, corpus)
         append_csv(added, corpus_csv)
     else:
         corpus = empty_table(spark, "labeled_issues") if stored is None else stored
@@ -84,14 +85,16 @@ def top_up_corpus(pages: DataFrame, corpus_csv: str, stored: DataFrame | None =
 
 
 def clean_corpus(corpus: DataFrame, output: str, rules: cleaning.CleaningRules = cleaning.CleaningRules()) -> Outcome:
-    """Write the rows of a corpus that are fit to learn from as CSV; see ``read_corpus`` for the input."""
+    """Write the rows of a corpus that are fit to learn from as CSV; see ``read_corpus`` for the input.
+
+    A raw corpus may have any number of labels, so the report names a CSV file of their counts.
+    """
     sifted = materialize(cleaning.sift_corpus(corpus, rules))
     clean = survivors(sifted)
     read, *filters, duplicates = cleaning.cleaning_funnel(sifted).collect()
-    raw_labels = cleaning.label_counts(corpus).orderBy(F.desc("label_rows"), "label").limit(REPORT_LINES)
     report = {
         "path": write_csv(clean, output),
-        "raw_labels": dict(raw_labels.collect()),
+        "raw_labels": write_csv(cleaning.label_counts(corpus), f"{output}/_raw_labels"),
         "rows_read": read.rows_left,
         "filtered_out": sum(stage.rows_removed for stage in filters),
         "duplicates_removed": duplicates.rows_removed,

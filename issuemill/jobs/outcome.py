@@ -14,9 +14,6 @@ from issuemill.domain import TIERS
 
 log = logging.getLogger("issuemill.jobs")
 
-# A logged report names only this many of the labels or repos with the most rows.
-REPORT_LINES = 25
-
 
 @dataclass(frozen=True)
 class Outcome:

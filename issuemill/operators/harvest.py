@@ -43,13 +43,13 @@ TierTags = Mapping[str, Sequence[str]]
 
 def read_pages(pages: DataFrame) -> DataFrame:
     """Replace each page's body by its list of ``items``, which is null if the page failed or is unreadable."""
-    reply = F.col("reply")
+    reply = F.col("document")
     items = (
         F.when(F.col("endpoint") == "search", documents.array_at(reply, "items"))
         .when(F.col("endpoint") == "repo", documents.array_at(reply))
     )
-    parsed = pages.withColumn("reply", documents.parse(F.when(F.col("http_status") == 200, F.col("body"))))
-    return parsed.withColumn("items", items).drop("reply", "body")
+    parsed = documents.with_document(pages, F.when(F.col("http_status") == 200, F.col("body")))
+    return parsed.withColumn("items", items).drop("document", "body")
 
 
 def page_items(pages: DataFrame) -> DataFrame:
@@ -74,9 +74,6 @@ def flatten_items(read: DataFrame) -> DataFrame:
         or_empty(documents.text_at(item, "html_url")).alias("url"),
         parse_instant(documents.text_at(item, "created_at")).alias("created_at"),
         documents.has_key(item, "pull_request").alias("is_pull_request"),
-        documents.integer_at(item, "id").alias("github_issue_id"),
-        documents.text_at(item, "state").alias("state"),
-        documents.integer_at(item, "comments", quoted=True).alias("comment_count"),
     )
     return items.withColumn("labels", F.array_join("label_names", ","))
 
@@ -130,8 +127,9 @@ def stored_urls(corpus: DataFrame) -> DataFrame:
 
 
 def top_up(items: DataFrame, corpus: DataFrame) -> DataFrame:
-    """The rows that a top-up crawl adds to a corpus: its candidates with a url that is not stored yet."""
-    return top_up_candidates(items).join(stored_urls(corpus), "url", "left_anti").select(*CORPUS_COLUMNS)
+    """The rows that a top-up crawl adds to a corpus: candidates whose url is not stored, as it is or stripped."""
+    known = corpus.select(F.explode(F.array("url", strip("url"))).alias("url")).distinct()
+    return top_up_candidates(items).join(known, "url", "left_anti").select(*CORPUS_COLUMNS)
 
 
 def harvest_summary(added: DataFrame, corpus: DataFrame, target_rows: int = TARGET_ROWS) -> DataFrame:

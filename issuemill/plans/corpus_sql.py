@@ -73,6 +73,7 @@ FROM {_ITEMS}
 WHERE crawl = 'top_up' AND url <> '' AND title <> '' AND length(body) >= 100
   AND (endpoint = 'search' OR {_IS_ADVANCED})
   AND url NOT IN (SELECT {stripped('s.url')} FROM labeled_issues s)
+  AND url NOT IN (SELECT coalesce(s.url, '') FROM labeled_issues s)
 QUALIFY row_number() OVER (PARTITION BY url ORDER BY endpoint = 'repo', page_id, item_no) = 1
 """
 
