@@ -6,12 +6,15 @@ A text is parsed once into a variant; fields are then read from that by paths su
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def parse(text: Column | str) -> Column:
-    """The JSON value of a whole text, or null if it is not valid JSON. Use it as a column of its own.
+def with_document(rows: DataFrame, text: Column | str) -> DataFrame:
+    """Add ``document``: the JSON value of a whole text, or null if it is not valid JSON.
+
+    An object may repeat a key, and then its last value counts. Spark's parser takes that from a
+    session setting, which is therefore made here, whoever built the session.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore
     wrapped in an array that ends with its checksum, which is only reached if nothing trails.
@@ -19,6 +22,7 @@ def parse(text: Column | str) -> Column:
     The result passes through a one-element ``explode``. That keeps Catalyst from copying the
     parse into every predicate that it would otherwise push below it.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     checksum = F.xxhash64(text)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]")))
 
@@ -27,7 +31,7 @@ def parse(text: Column | str) -> Column:
             F.try_variant_get(array, "$[1]", "bigint") == checksum, F.try_variant_get(array, "$[0]", "variant")
         )
 
-    return F.explode(F.transform(F.array(wrapped), unwrap))
+    return rows.withColumn("document", F.explode(F.transform(F.array(wrapped), unwrap)))
 
 
 def may_hold(text: str, word: str) -> Column:

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _SHA256_BLOCK_BYTES = 64
@@ -25,12 +26,17 @@ def unit_interval(drawn: Column) -> Column:
     return F.shiftright(drawn, 64 - _DOUBLE_MANTISSA_BITS) / float(2**_DOUBLE_MANTISSA_BITS) + 0.5
 
 
-def hmac_sha256(secret: str, message: Column) -> Column:
-    """The lower-case hex HMAC-SHA256 (RFC 2104) of a text's UTF-8 bytes."""
+def hmac_sha256(spark: SparkSession, secret: str, message: Column) -> Column:
+    """The lower-case hex HMAC-SHA256 (RFC 2104) of a text's UTF-8 bytes.
+
+    The padded keys come from a subquery on a table of one row. As literals they would show in
+    printed and logged plans, and give the secret away.
+    """
     key = secret.encode()
     if len(key) > _SHA256_BLOCK_BYTES:
         key = hashlib.sha256(key).digest()
     key = key.ljust(_SHA256_BLOCK_BYTES, b"\0")
-    inner_pad, outer_pad = (F.lit(bytes(byte ^ mask for byte in key)) for mask in (0x36, 0x5C))
-    inner = F.unhex(F.sha2(F.concat(inner_pad, message.cast("binary")), 256))
-    return F.sha2(F.concat(outer_pad, inner), 256)
+    padded = {name: bytes(byte ^ mask for byte in key) for name, mask in (("inner", 0x36), ("outer", 0x5C))}
+    pads = spark.createDataFrame(pa.table({"pads": [padded]})).scalar()
+    inner = F.unhex(F.sha2(F.concat(pads["inner"], message.cast("binary")), 256))
+    return F.sha2(F.concat(pads["outer"], inner), 256)

@@ -38,7 +38,7 @@ def daily_volume(events: DataFrame) -> DataFrame:
 def payload_fields(events: DataFrame) -> DataFrame:
     """The typed fields of every event's payload; all null where the payload is broken."""
     payload = F.col("document")
-    return events.withColumn("document", documents.parse("payload")).select(
+    return documents.with_document(events, "payload").select(
         "event_id",
         "type",
         documents.is_object("payload", payload).alias("valid_payload"),
@@ -195,5 +195,5 @@ def approximate_profile(labelled: DataFrame) -> DataFrame:
 def _closing_events(events: DataFrame, event_type: str, days: DateRange) -> DataFrame:
     """The events of a type whose action is 'closed', with the parsed payload as ``document``."""
     wanted = (F.col("type") == event_type) & days.covers("created_at") & documents.may_hold("payload", "closed")
-    parsed = events.where(wanted).withColumn("document", documents.parse("payload"))
+    parsed = documents.with_document(events.where(wanted), "payload")
     return parsed.where(documents.text_at(F.col("document"), "action") == "closed")

@@ -16,7 +16,7 @@ from issuemill.functions import documents
 from issuemill.functions.hashing import hmac_sha256
 from issuemill.functions.text import or_empty
 from issuemill.functions.times import utc_hour
-from issuemill.operators.keyed import first_per_key, last_per_key, lookup
+from issuemill.operators.keyed import first_per_key, last_per_key, lookup, narrowed_to
 from issuemill.sources.scratch import materialize
 
 VERDICTS = ("ok", "unsigned", "bad_signature", "bad_json")
@@ -52,7 +52,7 @@ def screen_deliveries(log: DataFrame, policy: SignaturePolicy) -> DataFrame:
     is_signed = or_empty("signature") != ""
     is_forged = F.lit(False)
     if policy.secret:
-        expected = F.concat(F.lit("sha256="), hmac_sha256(policy.secret, or_empty("body")))
+        expected = F.concat(F.lit("sha256="), hmac_sha256(log.sparkSession, policy.secret, or_empty("body")))
         is_forged = is_signed & (F.col("signature") != expected)
     verdict = (
         F.when(is_forged, "bad_signature")
@@ -61,7 +61,7 @@ def screen_deliveries(log: DataFrame, policy: SignaturePolicy) -> DataFrame:
         .otherwise("ok")
     )
     acceptable = ("ok", "unsigned") if policy.allow_unsigned or not policy.secret else ("ok",)
-    screened = log.withColumn("document", documents.parse("body")).withColumn("verdict", verdict)
+    screened = documents.with_document(log, "body").withColumn("verdict", verdict)
     return screened.withColumn("accepted", F.col("verdict").isin(*acceptable))
 
 
@@ -85,7 +85,8 @@ def route_deliveries(
     parsed = materialize(_interpret(screen_deliveries(log, policy)).select(*envelope, *details))
     sightings = parsed.where("accepted").select("delivery_id", "seq").dropna()
     if seen is not None:
-        sightings = sightings.unionByName(seen.join(sightings.select("delivery_id").distinct(), "delivery_id"))
+        earlier = narrowed_to(seen, sightings, "delivery_id")
+        sightings = sightings.unionByName(earlier.join(sightings.select("delivery_id").distinct(), "delivery_id"))
     redelivered = (
         sightings.groupBy("delivery_id")
         .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
@@ -145,6 +146,12 @@ def latest_issue_states(routed: DataFrame) -> DataFrame:
     return last_per_key(events, ["github_issue_id"], ["seq"]).drop("seq")
 
 
+def state_times(routed: DataFrame) -> DataFrame:
+    """When the delivery that set each issue's state was received, as ``observed_at``."""
+    events = _issue_deliveries(routed).groupBy(F.col("issue.github_issue_id").alias("github_issue_id"))
+    return events.agg(F.max_by("received_at", "seq").alias("observed_at"))
+
+
 def updated_issues(routed: DataFrame, issues: DataFrame) -> DataFrame:
     """The stored issues that have deliveries, in their new state. Edits never change the stored text."""
     return lookup(issues.drop("state", "comment_count"), latest_issue_states(routed), "github_issue_id", "inner")

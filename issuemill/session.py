@@ -22,9 +22,6 @@ SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Unlike the default INT96, these timestamps carry statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    # Keeps the padded HMAC keys of the webhook signature check out of printed and logged plans.
-    "spark.sql.redaction.string.regex": "0x[0-9A-F]{128}",
     # Without a watermark a stream's state only grows, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

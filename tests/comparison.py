@@ -40,7 +40,7 @@ def executed_plan(rows: DataFrame) -> str:
     rows.toArrow()
     with redirect_stdout(StringIO()) as printed:
         rows.explain()
-    return printed.getvalue().partition("== Initial Plan ==")[0]
+    return printed.getvalue().partition("\n+- == Initial Plan ==")[0]
 
 
 def _columns(rows: pa.Table) -> list[tuple[str, str]]:

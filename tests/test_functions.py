@@ -26,7 +26,7 @@ few_examples = settings(max_examples=5, deadline=None, derandomize=True, databas
 
 def read_json(spark, texts, expression):
     parsed = frame(spark, "number int, text string", list(enumerate(texts)))
-    return [value for _, value in tuples(parsed.withColumn("document", documents.parse("text")), "number", expression)]
+    return [value for _, value in tuples(documents.with_document(parsed, "text"), "number", expression)]
 
 
 def test_normalize_applies_its_steps_in_order(spark):
@@ -134,7 +134,7 @@ def test_a_date_range_cannot_run_backwards():
 @pytest.mark.parametrize("secret", ["short", "k" * 64, "ü" * 40])
 def test_hmac_agrees_with_the_standard_library(spark, secret):
     bodies = ["", "{}", "🐞\0" * 100]
-    signatures = evaluate(spark, F.concat(F.lit("sha256="), hmac_sha256(secret, F.col("text"))), bodies)
+    signatures = evaluate(spark, F.concat(F.lit("sha256="), hmac_sha256(spark, secret, F.col("text"))), bodies)
     assert signatures == [sign(body, secret) for body in bodies]
 
 
