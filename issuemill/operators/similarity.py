@@ -1,13 +1,15 @@
 """Ranking each user's candidate issues by how close they are to what the user took on before.
 
-A user's candidates are one shelf (see ``shelves``). Small shelves are scored whole, tile by tile.
-Large ones are divided into cells, and a user is first scored against the nearest cells only. That
-is the approximate answer. The exact one goes on to those other cells that, by the triangle
-inequality, could still hold an issue as good as the user's last.
+A user's candidates are one shelf (see ``shelves``). The issues are divided into cells, and a user is
+first scored against the nearest cells only. That is the approximate answer. The exact one goes on
+to those other cells that, by the triangle inequality, could still hold an issue as good as the
+user's last. There are as many cells as issues in each, which balances the work of choosing a
+user's cells against that of scoring them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -19,10 +21,11 @@ from pyspark.sql import functions as F
 
 from issuemill.domain import DEFAULT_SEED
 from issuemill.functions.arrays import matrix
+from issuemill.functions.hashing import draw, unit_interval
 from issuemill.functions.vectors import dot, elementwise, is_usable, unit_length
 from issuemill.operators.cells import unit_vectors, with_cells
 from issuemill.operators.feeds import FEED_SIZE, feeds
-from issuemill.operators.keyed import broadcast_if_few, lookup
+from issuemill.operators.keyed import lookup
 from issuemill.operators.sampling import sample_rows
 from issuemill.operators.shelves import ANY_LANGUAGE, SHELF, shelve
 from issuemill.operators.tiles import SCORE_DECIMALS, TileSize, best_matches, in_tiles, tile_matches
@@ -32,25 +35,20 @@ from issuemill.sources.scratch import materialize
 _CELL = (*SHELF, "cell")
 _VISITS = "query_id bigint, difficulty string, shelf_language string, vector array<double>, cell int"
 
-# The centres travel with the tasks, so their number is bounded. Tiles split whatever cell grows too large.
-_MAX_CELLS = 4096
-_CLUSTERING_PASSES = 10
-
-# While cells are chosen, a tile holds all cells of a shelf.
-_CHOOSING_TILE = TileSize(queries=2048, items=_MAX_CELLS)
+_CLUSTERING_PASSES = 5
+_CHOOSING_PAIRS = 1 << 20
 
 
 @dataclass(frozen=True)
 class Search:
-    """From what size a shelf is divided into cells, how large they are, and how good the first pass must be.
+    """How the cells are fitted, and how good the first pass must be.
 
-    Sending a user to a cell costs as much as scoring thousands of issues, so small cells do not pay.
-    The first pass scores as many cells as it takes to find the share ``recall`` of the best issues
-    of ``checked_users`` random users.
+    Their centres are fitted to a sample of about ``fitted_per_cell`` issues for each. The first pass
+    scores as many cells as it takes to find the share ``recall`` of the best issues of
+    ``checked_users`` random users.
     """
 
-    whole_shelf_rows: int = 250_000
-    cell_rows: int = 4096
+    fitted_per_cell: int = 64
     recall: float = 0.96
     checked_users: int = 1000
     tile: TileSize = TileSize(queries=8192, items=32_768)
@@ -91,11 +89,7 @@ def rank_by_similarity(
     stock = shelve(issues.where(is_usable("embedding")), "embedding").withColumnRenamed("issue_id", "item_id")
     seekers, stock = in_parallel(users.sparkSession, materialize, [seekers, stock])
 
-    large_shelves = stock.groupBy(*SHELF).count().where(F.col("count") > search.whole_shelf_rows)
-    if large_shelves.isEmpty():
-        matches = _score(seekers, stock, SHELF, enrollments, size, search)
-    else:
-        matches = _search_cells(seekers, *_divide(stock, large_shelves, search), enrollments, size, exact, search)
+    matches = _search_cells(seekers, *_divide(stock, search), enrollments, size, exact, search)
     return best_matches(matches, size).select(
         F.col("query_id").alias("user_id"),
         "position",
@@ -104,24 +98,21 @@ def rank_by_similarity(
     )
 
 
-def _divide(stock: DataFrame, large_shelves: DataFrame, search: Search) -> tuple[DataFrame, np.ndarray]:
-    """The stock with each issue's ``cell`` and its cosine ``to_axis``, and the cells' axes.
-
-    A small shelf is one cell.
-    """
-    large_shelves = broadcast_if_few(large_shelves)
-    cell_count = min(large_shelves.agg(F.max("count")).first()[0] // search.cell_rows + 2, _MAX_CELLS)
-    sized, is_large = unit_vectors(lookup(stock, large_shelves, SHELF)), F.col("count").isNotNull()
-    each_issue_once = sized.where(is_large & (F.col("shelf_language") == ANY_LANGUAGE))
-    placed, centres = with_cells(sized, each_issue_once, cell_count, search.seed, _CLUSTERING_PASSES)
+def _divide(stock: DataFrame, search: Search) -> tuple[DataFrame, np.ndarray]:
+    """The stock with each issue's ``cell`` and its cosine ``to_axis``, and the cells' axes."""
+    vectors, is_own_row = unit_vectors(stock), F.col("shelf_language") == ANY_LANGUAGE
+    cell_count = math.isqrt(stock.where(is_own_row).count()) + 1
+    is_fitted = unit_interval(draw(search.seed, "cells", "item_id")) < search.fitted_per_cell / cell_count
+    placed, centres = with_cells(
+        vectors, vectors.where(is_own_row & is_fitted), cell_count, search.seed, passes=_CLUSTERING_PASSES
+    )
     axes = np.array([centre if centre.any() else np.ones_like(centre) for centre in centres])
     axes /= np.linalg.norm(axes, axis=1, keepdims=True)
 
+    # Even a billion issues have only some 30,000 axes.
     axis_table = pa.table({"cell": np.arange(len(axes), dtype="int32"), "axis": list(axes)})
-    placed = placed.withColumn("cell", F.when(is_large, F.col("cell")).otherwise(0))
     with_axes = placed.join(F.broadcast(stock.sparkSession.createDataFrame(axis_table)), "cell")
-    placement = ("cell", is_large.alias("is_divided"), dot("vector", "axis").alias("to_axis"))
-    return materialize(with_axes.select(*stock.columns, *placement)), axes
+    return materialize(with_axes.select(*stock.columns, "cell", dot("vector", "axis").alias("to_axis"))), axes
 
 
 def _search_cells(
@@ -140,9 +131,11 @@ def _search_cells(
     cones = materialize(stock.groupBy(*_CELL).agg(F.count("*").alias("members"), F.min("to_axis").alias("rim")))
     first_pass_cells = _cells_for_recall(seekers, stock, axes, enrollments, size, search)
     choose_cells = partial(_choose_cells, axes, size, first_pass_cells)
+    # While cells are chosen, a tile holds all cells of a shelf.
+    choosing_tile = TileSize(queries=_CHOOSING_PAIRS // len(axes) + 1, items=len(axes))
 
     def score_pass(queries: DataFrame) -> DataFrame:
-        tiles = in_tiles(queries, cones.withColumn("item_id", F.col("cell")), SHELF, _CHOOSING_TILE)
+        tiles = in_tiles(queries, cones.withColumn("item_id", F.col("cell")), SHELF, choosing_tile)
         visits = materialize(tiles.applyInArrow(choose_cells, _VISITS))
         return _score(visits, stock, _CELL, enrollments, size, search)
 
@@ -162,7 +155,7 @@ def _cells_for_recall(
     matches = _score(checked, stock, SHELF, enrollments, size, search)
     best = materialize(best_matches(matches, size).join(checked, "query_id"))
     # At most ``size`` rows per checked user are broadcast and collected.
-    found = stock.where("is_divided").join(F.broadcast(best), ["item_id", *SHELF]).select("vector", "cell").toArrow()
+    found = stock.join(F.broadcast(best), ["item_id", *SHELF]).select("vector", "cell").toArrow()
     if found.num_rows == 0:
         return 1
     closeness = matrix(found["vector"]) @ axes.T

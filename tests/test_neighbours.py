@@ -41,6 +41,13 @@ def test_copies_strangers_and_loners(spark):
     ]
 
 
+def test_later_copies_of_a_vector_get_the_first_ones_as_neighbours(spark):
+    rows = [*((number, "a", [0, 1], [0.6, 0.8]) for number in range(50)), (50, "a", [1], [1.0])]
+    found = neighbours.nearest_neighbours(frame(spark, VECTORS, rows), count=2)
+    expected = [(own, other) for own in range(51) for other in [other for other in range(3) if other != own][:2]]
+    assert tuples(found, "row_no", "neighbour_row_no") == expected
+
+
 def test_small_tiles_find_the_same_neighbours(vectors):
     assert_same_rows(
         neighbours.nearest_neighbours(vectors, tile=TileSize(150, 70)), neighbours.nearest_neighbours(vectors)
@@ -48,7 +55,7 @@ def test_small_tiles_find_the_same_neighbours(vectors):
 
 
 def test_approximate_neighbours_have_true_distances_within_the_tolerance(vectors):
-    effort = neighbours.Approximation(block_rows=16, first_orderings=1, checked_rows=50, relative_cost=1)
+    effort = neighbours.Approximation(block_rows=16, first_orderings=1, checked_rows=50)
     found = neighbours.approximate_neighbours(vectors, effort=effort).toPandas().sort_values(["row_no", "position"])
     exact = neighbours.nearest_neighbours(vectors).toPandas()
     by_row = {row.row_no: (row.label, dense(row.term_indexes, row.weights)) for row in vectors.collect()}
@@ -63,9 +70,21 @@ def test_approximate_neighbours_have_true_distances_within_the_tolerance(vectors
     assert 1 < excess.max() <= 1.1
 
 
-def test_a_small_corpus_gets_exact_neighbours_from_the_approximate_search(spark, awkward_dir):
-    expected = run_sql(awkward_dir, features_sql.SAME_CLASS_NEIGHBOURS)
-    assert_same_rows(features.approx_same_class_neighbours(spark, awkward_dir), expected)
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_the_approximate_query_is_within_a_tenth_without_the_exact_search(spark, request, monkeypatch, folder):
+    monkeypatch.delattr(neighbours, "nearest_neighbours")
+    data_dir = request.getfixturevalue(folder)
+    found = features.approx_same_class_neighbours(spark, data_dir).toPandas()
+    exact = run_sql(data_dir, features_sql.SAME_CLASS_NEIGHBOURS).to_pandas()
+    assert found.groupby("row_no").neighbour_row_no.nunique().to_dict() == exact.groupby("row_no").size().to_dict()
+    excess = found.groupby("label").squared_distance.sum() / exact.groupby("label").squared_distance.sum()
+    assert excess.max() <= 1.1 and (excess.max() > 1.001 or folder == "awkward_dir")
+
+
+def test_a_missed_tolerance_is_reported(vectors, caplog):
+    effort = neighbours.Approximation(block_rows=6, first_orderings=1, most_orderings=1, tolerance=0.001)
+    assert neighbours.approximate_neighbours(vectors, effort=effort).count() == 5 * vectors.count()
+    assert "miss their tolerance" in caplog.text
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
