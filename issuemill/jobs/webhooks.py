@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from issuemill.jobs.entities import insertion
 from issuemill.jobs.outcome import Outcome
 from issuemill.operators import enrollments, notifications, webhooks
+from issuemill.operators.keyed import narrowed_to
 from issuemill.operators.webhooks import SignaturePolicy
 from issuemill.sources.scratch import materialize
 from issuemill.sources.store import INSERT, UPSERT, Change, Store
@@ -54,14 +55,15 @@ def repo_change(store: Store, routed: DataFrame) -> Change:
     return insertion(store, "repos", webhooks.new_repos(routed, store.read_or_empty("repos")), ["seq"])
 
 
-def issue_changes(store: Store, routed: DataFrame) -> tuple[Change, Change, Change]:
-    """The changes that add repos, add issues and update issues."""
+def issue_changes(store: Store, routed: DataFrame) -> tuple[Change, Change, Change, Change]:
+    """The changes that add repos, add issues, update issues, and note how recent the issues' states are."""
     added_repos, issues = repo_change(store, routed), store.read("issues")
     repos = store.read_or_empty("repos").unionByName(added_repos.rows, allowMissingColumns=True)
     return (
         added_repos,
         insertion(store, "issues", webhooks.new_issues(routed, issues, repos), ["seq"]),
         Change(UPSERT, "issues", webhooks.updated_issues(routed, issues)),
+        Change(UPSERT, "issue_observations", webhooks.state_times(routed)),
     )
 
 
@@ -71,7 +73,8 @@ def merge_changes(store: Store, routed: DataFrame) -> tuple[DataFrame, list[Chan
     A merge is used up even if it found no user or enrollment, so it cannot complete a later one.
     """
     reported_merges = routed.where(routed.route == "pr_merged")
-    fresh = reported_merges.join(store.read("applied_merges").select("seq"), "seq", "left_anti")
+    applied = narrowed_to(store.read("applied_merges"), reported_merges, "seq")
+    fresh = reported_merges.join(applied.select("seq"), "seq", "left_anti")
     merges = webhooks.user_merges(fresh, store.read("app_users"))
     completed = materialize(enrollments.complete_in_turn(merges, store.read("enrollments")))
     return completed, [Change(UPSERT, "enrollments", completed), Change(INSERT, "applied_merges", fresh)]

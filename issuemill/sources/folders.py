@@ -28,29 +28,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files in a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The paths that match a glob pattern, in descending order."""
     file_system, location = _locate(spark, pattern)
     return (status.getPath().toString() for status in reversed(file_system.globStatus(location) or []))
 
 
-def current_version(spark: SparkSession, folder: str) -> str | None:
-    """The latest published version of a folder, if there is one."""
-    begun = matching(spark, f"{folder}/{_VERSION_PATTERN}")
-    return next((version for version in begun if exists(spark, f"{version}/{_MARKER}")), None)
+def current_version(spark: SparkSession, folder: str, known: str | None = None) -> str | None:
+    """The latest published version of a folder, if there is one. A ``known`` one spares listing the older ones."""
+    return next((version for version in _begun(spark, folder, known) if exists(spark, f"{version}/{_MARKER}")), None)
 
 
 @contextmanager
-def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
+def new_version(spark: SparkSession, folder: str, known: str | None = None) -> Iterator[str]:
     """Yield the folder's next version, still empty, and publish it if the block ends without an error."""
-    last_begun = next(matching(spark, f"{folder}/{_VERSION_PATTERN}"), "0")
-    version = f"{folder}/v{int(last_begun[-_VERSION_DIGITS:]) + 1:0{_VERSION_DIGITS}d}"
+    version = _version_after(folder, next(_begun(spark, folder, known), "0"))
     file_system, location = _locate(spark, version)
     file_system.mkdirs(location)
     yield version
@@ -87,6 +79,20 @@ def make_temporary(spark: SparkSession, folder: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def _begun(spark: SparkSession, folder: str, known: str | None) -> Iterator[str]:
+    """A folder's versions, published or not, from the latest back to the known one or else to the first."""
+    if known is None or not exists(spark, known):
+        return matching(spark, f"{folder}/{_VERSION_PATTERN}")
+    versions = [known]
+    while exists(spark, following := _version_after(folder, versions[-1])):
+        versions.append(following)
+    return reversed(versions)
+
+
+def _version_after(folder: str, version: str) -> str:
+    return f"{folder}/v{int(version[-_VERSION_DIGITS:]) + 1:0{_VERSION_DIGITS}d}"
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

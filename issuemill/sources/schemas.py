@@ -21,7 +21,7 @@ class TableSchema:
         return StructType.fromDDL(self.ddl)
 
 
-_ARCHIVE_AND_LOGS = {
+_FROM_OUTSIDE = {
     "archive_events": TableSchema(
         "event_id bigint, type string, actor struct<login: string>, repo struct<name: string>, "
         "created_at timestamp, payload string",
@@ -47,6 +47,13 @@ _ARCHIVE_AND_LOGS = {
         "skill_level string, primary_language string",
         key=("request_id",),
     ),
+    "repo_listings": TableSchema(
+        "page_id bigint, repo_id bigint, page_no int, http_status int, fetched_at timestamp, stars bigint, "
+        "items array<struct<id: bigint, number: bigint, title: string, body: string, state: string, "
+        "html_url: string, comments: bigint, is_pull_request: boolean>>",
+        key=("page_id",),
+    ),
+    "encoder_tokens": TableSchema("token_id bigint, token string, vector array<float>", key=("token_id",)),
 }
 
 _ENTITIES = {
@@ -91,7 +98,7 @@ _DERIVED = {
     "reward_events": TableSchema(
         "request_id bigint, event_no int, user_id bigint, event_type string, points bigint, badge string, "
         "created_at timestamp",
-        key=("request_id", "event_no"),
+        key=("user_id", "created_at", "request_id", "event_no"),
     ),
     "user_standings": TableSchema("user_id bigint, points_total bigint, is_mentor boolean", key=("user_id",)),
     "enrollment_verdicts": TableSchema(
@@ -102,11 +109,21 @@ _DERIVED = {
         "seq bigint, delivery_id string, received_at timestamp, event string, reason string, body string",
         key=("seq",),
     ),
-    "seen_deliveries": TableSchema("delivery_id string, seq bigint", key=("seq",)),
+    "seen_deliveries": TableSchema("delivery_id string, seq bigint", key=("delivery_id",)),
     "webhook_progress": TableSchema("first_seq bigint, last_seq bigint", key=("last_seq",)),
     "applied_merges": TableSchema("delivery_id string, seq bigint", key=("seq",)),
     "predicted_issues": TableSchema("id bigint"),
-    "command_deliveries": TableSchema("delivery_id string, seq bigint", key=("seq",)),
+    "issue_observations": TableSchema("github_issue_id bigint, observed_at timestamp", key=("github_issue_id",)),
+    "rejected_listing_items": TableSchema(
+        "page_id bigint, item_no int, repo_id bigint, github_issue_id bigint, github_url string, reason string",
+        key=("page_id", "item_no"),
+    ),
+    "sentence_vectors": TableSchema(
+        "encoder string, issue_id bigint, text_hash bigint, embedding array<float>", key=("encoder", "issue_id")
+    ),
+    "command_deliveries": TableSchema("delivery_id string, seq bigint", key=("delivery_id",)),
+    "command_progress": TableSchema("first_seq bigint, last_seq bigint", key=("last_seq",)),
+    "command_clock": TableSchema("micros bigint", key=("micros",)),
     "enrollment_commands": TableSchema(
         "user_id bigint, moment struct<micros: bigint, is_merge: boolean, id: bigint>, kind string, "
         "issue_id bigint, enrollment_id bigint, pr_url string",
@@ -129,9 +146,9 @@ _DERIVED = {
     ),
 }
 
-SCHEMAS = {**_ARCHIVE_AND_LOGS, **_ENTITIES, **_DERIVED}
+SCHEMAS = {**_FROM_OUTSIDE, **_ENTITIES, **_DERIVED}
 ENTITY_TABLES = tuple(_ENTITIES)
-INPUT_TABLES = (*_ARCHIVE_AND_LOGS, *_ENTITIES)
+INPUT_TABLES = (*_FROM_OUTSIDE, *_ENTITIES)
 
 # For each table, the columns that hold the id of a row of another table.
 FOREIGN_KEYS = {

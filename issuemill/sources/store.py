@@ -6,7 +6,7 @@ store's folder (see ``folders``)::
     store/v000000001/enrollments.replace/
     store/v000000002/enrollments.upsert/
     store/v000000002/notifications.insert/
-    store/v000000002/tables.json            the folders that each table now consists of
+    store/v000000002/tables.json            the folders that each table now consists of, and the highest ids
 
 A stopped job has therefore changed nothing and is simply run again. A table is its last full
 copy with the later changes applied, so a micro-batch writes only the rows that it touches.
@@ -21,12 +21,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from issuemill.session import in_parallel
 from issuemill.sources import folders
-from issuemill.sources.schemas import FOREIGN_KEYS, INPUT_TABLES, SCHEMAS
+from issuemill.sources.schemas import ENTITY_TABLES, FOREIGN_KEYS, INPUT_TABLES, SCHEMAS
 from issuemill.sources.tables import TableSource, conform, empty_table
 
 REPLACE, INSERT, UPSERT, DELETE = "replace", "insert", "upsert", "delete"
@@ -54,8 +54,8 @@ class Change:
 class Store:
     """The tables in ``folder``, as they were when it was opened plus what has been committed through it since.
 
-    A table that no job has changed yet is read from ``source``, which is never written. After
-    ``max_changes`` changes to a table, the next commit writes a full copy of it again.
+    A table that no job has changed yet is read from ``source``, which is never written. Once a
+    table has more than ``max_changes`` changes, the next commit to it first merges the latest ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str, source: TableSource | None = None, max_changes: int = 24):
@@ -63,14 +63,18 @@ class Store:
         self.folder = folder
         self.source = source
         self.max_changes = max_changes
+        self._version: str | None = None
         self.refresh()
 
     def refresh(self) -> None:
         """Catch up with whatever other jobs have committed."""
-        self._version = folders.current_version(self.spark, self.folder)
-        listing = folders.read_text(self.spark, f"{self._version}/{_CONTENTS}") if self._version else "{}"
-        # Per table, the folders of its last full copy and of the changes since then, oldest first.
-        self._contents: dict[str, list[str]] = json.loads(listing)
+        self._version = folders.current_version(self.spark, self.folder, self._version)
+        listing = {"contents": {}, "highest_ids": {}}
+        if self._version:
+            listing = json.loads(folders.read_text(self.spark, f"{self._version}/{_CONTENTS}"))
+        # Per table, the folders of its last full copy and of the changes since then with their rows, oldest first.
+        self._contents: dict[str, dict[str, int]] = listing["contents"]
+        self._highest_ids: dict[str, int] = listing["highest_ids"]
         self._opened: dict[str, DataFrame] = {}
 
     def has(self, table: str) -> bool:
@@ -93,41 +97,76 @@ class Store:
     def commit(self, *changes: Change) -> None:
         """Apply all the changes or none. Within a commit, no key may be changed twice."""
         tables = dict.fromkeys(change.table for change in changes)
-        writes = [write for table in tables for write in self._writes_for(table, changes)]
-        with folders.new_version(self.spark, self.folder) as version:
-            in_parallel(self.spark, lambda write: write.rows.write.parquet(f"{version}/{write.name}"), writes)
-            contents = dict(self._contents)
-            for write in writes:
-                earlier = [] if write.action == REPLACE else contents[write.table]
-                contents[write.table] = [*earlier, f"{posixpath.basename(version)}/{write.name}"]
-            folders.write_text(self.spark, f"{version}/{_CONTENTS}", json.dumps(contents, indent=2))
-            if folders.current_version(self.spark, self.folder) != self._version:
+        for table in tables:
+            if len(self._contents.get(table, ())) > self.max_changes + 1:
+                self._merge_latest_changes(table)
+        self._publish([write for table in tables for write in self._writes_for(table, changes)], self._contents)
+
+    def highest_id(self, table: str) -> int:
+        """The highest id in use, counting dangling foreign keys, which a new row must not adopt.
+
+        It is searched for once. From then on every commit keeps it current.
+        """
+        if table not in self._highest_ids:
+            columns = [(own, column) for own in ENTITY_TABLES for column, of in _id_columns(own).items() if of == table]
+            used = reduce(DataFrame.union, (self.read_or_empty(own).select(column) for own, column in columns))
+            self._highest_ids[table] = used.toDF("id").agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
+        return self._highest_ids[table]
+
+    def _publish(self, writes: Sequence[Change], contents: dict[str, dict[str, int]]) -> None:
+        """Make the next version of the contents and the writes. A change that has no rows is left out."""
+        contents, highest_ids = dict(contents), dict(self._highest_ids)
+        with folders.new_version(self.spark, self.folder, self._version) as version:
+            for write, figures in zip(writes, in_parallel(self.spark, lambda write: _write(write, version), writes)):
+                rows = figures.pop("rows")
+                if rows or write.action == REPLACE:
+                    earlier = {} if write.action == REPLACE else contents[write.table]
+                    contents[write.table] = {**earlier, f"{posixpath.basename(version)}/{write.name}": rows}
+                highest_ids |= {of: max(highest_ids[of], top or 0) for of, top in figures.items() if of in highest_ids}
+            listing = json.dumps({"contents": contents, "highest_ids": highest_ids}, indent=2)
+            folders.write_text(self.spark, f"{version}/{_CONTENTS}", listing)
+            if folders.current_version(self.spark, self.folder, self._version) != self._version:
                 raise ConcurrentChange(f"Another job has changed the store at {self.folder}")
         self.refresh()
 
-    def highest_id(self, table: str) -> int:
-        """The highest id in use, counting dangling foreign keys, which a new row must not adopt."""
-        used = self.read_or_empty(table).select("id")
-        for child, links in FOREIGN_KEYS.items():
-            for column, parent in links.items():
-                if parent == table:
-                    used = used.union(self.read_or_empty(child).select(column))
-        return used.agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
+    def _merge_latest_changes(self, table: str) -> None:
+        """Merge a table's changes back to one that is larger than all after it, so that a row is seldom rewritten.
+
+        The full copy is written anew only when it is outgrown by changes that replace its rows.
+        """
+        parts = self._contents[table]
+        copy, *changes = parts
+        sizes = [parts[change] for change in changes]
+        first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(sizes) - 2)
+        if sum(sizes) >= parts[copy] and not all(change.endswith(INSERT) for change in changes):
+            merged = [Change(REPLACE, table, self.read(table))]
+        else:
+            merged = self._net_changes(table, changes[first:])
+        in_order = [Change(write.action, table, write.rows.orderBy(*SCHEMAS[table].key)) for write in merged]
+        self._publish(in_order, {**self._contents, table: {part: parts[part] for part in (copy, *changes[:first])}})
 
     def _open(self, table: str) -> DataFrame:
-        """The table's full copy with its changes, which are read in one scan and ordered by their paths."""
-        reader = self.spark.read.schema(SCHEMAS[table].ddl)
-        copy, *changes = (f"{self.folder}/{part}" for part in self._contents[table])
-        if all(path.endswith(INSERT) for path in changes):
-            return reader.parquet(copy, *changes)
-        path = F.col("_metadata.file_path")
-        log = reader.parquet(*changes).select(_key(table), F.struct("*").alias("_row"), path.alias("_path"))
+        copy, *changes = self._contents[table]
+        return _apply(self._scan(table, [copy]), self._net_changes(table, changes) if changes else [])
+
+    def _net_changes(self, table: str, changes: Sequence[str]) -> list[Change]:
+        """What a series of changes amounts to. They are read in one scan and ordered by their paths."""
+        rows, path = self._scan(table, changes), F.col("_metadata.file_path")
+        if all(change.endswith(INSERT) for change in changes):
+            return [Change(INSERT, table, rows)]
+        log = rows.select(_key(table), F.struct("*").alias("_row"), path.alias("_path"))
         latest = log.groupBy("_key").agg(F.max_by("_row", "_path").alias("_row"), F.max("_path").alias("_path"))
-        current = latest.where(~F.col("_path").contains(f"/{table}.{DELETE}/")).select("_row.*")
-        return _without_keys(reader.parquet(copy), table, log).unionByName(current)
+        is_deleted = F.col("_path").contains(f"/{table}.{DELETE}/")
+        net = [Change(UPSERT, table, latest.where(~is_deleted).select("_row.*"))]
+        if any(change.endswith(DELETE) for change in changes):
+            net.append(Change(DELETE, table, latest.where(is_deleted).select("_row.*")))
+        return net
+
+    def _scan(self, table: str, parts: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[table].ddl).parquet(*(f"{self.folder}/{part}" for part in parts))
 
     def _writes_for(self, table: str, changes: Sequence[Change]) -> list[Change]:
-        """A table's changes as one per action, or as a full copy if the table is due for one."""
+        """A table's changes as one per action, or as a full copy if the store has none yet."""
         by_action = defaultdict(list)
         for change in changes:
             if change.table == table:
@@ -136,11 +175,24 @@ class Store:
         if REPLACE in by_action:
             if len(writes) > 1:
                 raise ValueError(f"A commit that replaces {table} cannot change it as well")
-        elif table not in self._contents or len(self._contents[table]) > self.max_changes:
+        elif table not in self._contents:
             return [Change(REPLACE, table, _apply(self.read_or_empty(table), writes))]
         return writes
 
 
+def _write(change: Change, version: str) -> dict[str, int | None]:
+    """Write a change, and return its number of ``rows`` and the highest id of each table that it holds."""
+    observation = Observation()
+    highest_ids = (F.max(column).alias(of) for column, of in _id_columns(change.table).items())
+    change.rows.observe(observation, F.count("*").alias("rows"), *highest_ids).write.parquet(f"{version}/{change.name}")
+    return observation.get
+
+
+def _id_columns(table: str) -> dict[str, str]:
+    """The columns of a table that hold ids, with the table whose ids they are."""
+    return {"id": table, **FOREIGN_KEYS.get(table, {})} if table in ENTITY_TABLES else {}
+
+
 def _apply(rows: DataFrame, changes: Sequence[Change]) -> DataFrame:
     """The rows after the changes of one commit."""
     for change in changes:

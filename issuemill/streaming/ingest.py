@@ -20,7 +20,7 @@ from issuemill.operators import notifications, webhooks
 from issuemill.operators.webhooks import SignaturePolicy
 from issuemill.session import in_parallel
 from issuemill.sources.scratch import materialize
-from issuemill.sources.store import INSERT, REPLACE, UPSERT, Change, Store
+from issuemill.sources.store import INSERT, UPSERT, Change, Store
 from issuemill.sources.tables import conform
 from issuemill.streaming import runner
 
@@ -42,20 +42,16 @@ def ingest_webhooks(
 
 def apply_deliveries(store: Store, batch: DataFrame, policy: SignaturePolicy, steps: Sequence[Step]) -> None:
     """Apply the next part of the log, unless it is the part that was applied last."""
-    span = batch.agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")).toArrow()
-    [own], applied = span.to_pylist(), store.read("webhook_progress").first()
-    if own["first_seq"] is None or (applied and applied.asDict() == own):
+    progress = runner.log_progress(store, "webhook_progress", batch)
+    if progress is None:
         return
-    if applied and own["first_seq"] <= applied.last_seq:
-        raise ValueError(f"The log is out of order: seq {own['first_seq']} arrived after seq {applied.last_seq}")
-
     routed = materialize(webhooks.route_deliveries(batch, policy, seen=store.read("seen_deliveries")))
     effects = in_parallel(store.spark, lambda step: step(store, routed), steps)
     store.commit(
         *(change for changes in effects for change in changes),
         reject_change(routed),
         Change(INSERT, "seen_deliveries", webhooks.first_sightings(routed)),
-        Change(REPLACE, "webhook_progress", store.spark.createDataFrame(span)),
+        progress,
     )
 
 
@@ -78,12 +74,13 @@ def store_classified_issues(classifier: TextClassifier | None) -> Step:
     """
 
     def step(store: Store, routed: DataFrame) -> Sequence[Change]:
-        added_repos, added, updated = issue_changes(store, routed)
+        added_repos, added, updated, observed = issue_changes(store, routed)
         delivered = materialize(conform(added.rows, "issues").unionByName(updated.rows))
         unrated = delivered.where(F.col("difficulty").isNull())
         rated = classify_issues(unrated, classifier).withColumn("difficulty", F.lower("predicted"))
         return [
             added_repos,
+            observed,
             Change(UPSERT, "issues", materialize(rated)),
             Change(UPSERT, "issues", delivered.dropna(subset=["difficulty"])),
             Change(INSERT, "predicted_issues", unrated),

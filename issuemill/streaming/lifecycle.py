@@ -1,8 +1,9 @@
 """Every user's enrollments, kept current from the request and webhook streams on event time.
 
 A command may arrive after later ones have been applied, and may then undo their effect. So all
-commands are kept, and each batch replays the users that it touches, from the last enrollment
-that began before their earliest new command. Nothing earlier can have changed.
+commands are kept, and each batch replays the users that it touches, from their earliest new
+command or the start of the enrollment that was active then. Nothing earlier can have changed, so a
+batch reads only the commands from one enrollment period before its own.
 """
 
 from __future__ import annotations
@@ -19,11 +20,12 @@ from issuemill.operators import enrollments, lifecycle, webhooks
 from issuemill.operators.enrollments import STALE_AFTER_DAYS
 from issuemill.operators.keyed import lookup
 from issuemill.operators.webhooks import SignaturePolicy
-from issuemill.sources.scratch import materialize
-from issuemill.sources.store import DELETE, INSERT, UPSERT, Change, Store
+from issuemill.sources.scratch import materialize, materialize_measured
+from issuemill.sources.store import DELETE, INSERT, REPLACE, UPSERT, Change, Store
 from issuemill.streaming import runner
 
 _NEVER = datetime.max.replace(tzinfo=timezone.utc)
+_PERIOD_MICROS = STALE_AFTER_DAYS * MICROS_PER_DAY
 
 
 def track_enrollments(
@@ -51,27 +53,41 @@ def advance_clock(store: Store, now: datetime) -> None:
 
 def _apply_batch(store: Store, policy: SignaturePolicy, closing_time: datetime, batch: DataFrame) -> None:
     requests, log = (batch.dropna(subset=[side]).select(f"{side}.*") for side in ("request", "delivery"))
-    known, live = store.read("enrollment_commands"), store.read("live_enrollments")
+    progress, users = runner.log_progress(store, "command_progress", log), store.read("app_users")
     routed = webhooks.route_deliveries(log, policy, ["merge"], seen=store.read("command_deliveries"))
-    users = store.read("app_users")
-    arrived = lifecycle.commands(requests, webhooks.user_merges(routed, users), users, store.read("issues"))
-    new = materialize(arrived.join(known.select("moment"), "moment", "left_anti"))
-    changes = [Change(UPSERT, "command_deliveries", webhooks.first_sightings(routed))]
-
-    latest = new.agg(F.max("moment.micros")).first()[0]
-    if latest is not None:
-        latest = max(latest, known.agg(F.max("moment.micros")).first()[0] or latest)
-        clock = from_epoch_micros(min(latest, epoch_micros(closing_time)))
-        changes += [Change(INSERT, "enrollment_commands", new), *_corrections(live, known, new, clock)]
+    changes = [progress, Change(INSERT, "command_deliveries", webhooks.first_sightings(routed))] if progress else []
+    arrived, span = materialize_measured(
+        lifecycle.commands(requests, webhooks.user_merges(routed, users), users, store.read("issues")),
+        first=F.min("moment.micros"),
+        last=F.max("moment.micros"),
+    )
+    if span["first"] is not None:
+        changes += _command_changes(store, arrived, span["first"], span["last"], closing_time)
     store.commit(*changes)
 
 
+def _command_changes(store: Store, arrived: DataFrame, first: int, last: int, closing_time: datetime) -> list[Change]:
+    """The changes made by commands whose times, in microseconds, run from ``first`` to ``last``."""
+    (reached,), closing = store.read("command_clock").first() or (last,), epoch_micros(closing_time)
+    # An enrollment that began before this had ended before the first command, and is stored as ended.
+    horizon = min(first, reached, closing) - _PERIOD_MICROS
+    known = store.read("enrollment_commands").where(F.col("moment.micros") >= horizon)
+    live = store.read("live_enrollments").where(F.col("enrolled_at") >= F.timestamp_micros(F.lit(horizon)))
+    new, latest = materialize(arrived.join(known.select("moment"), "moment", "left_anti")), max(reached, last)
+    return [
+        Change(INSERT, "enrollment_commands", new),
+        Change(REPLACE, "command_clock", store.spark.range(1, numPartitions=1).select(F.lit(latest).alias("micros"))),
+        *_corrections(live, known, new, from_epoch_micros(min(latest, closing))),
+    ]
+
+
 def _corrections(live: DataFrame, known: DataFrame, new: DataFrame, clock: datetime) -> list[Change]:
     """The changes that take the live enrollments from the known commands' outcome to that of all commands."""
     start = lifecycle.moment(F.unix_micros("enrolled_at"), False, F.col("enrollment_id"))
     earliest = new.groupBy("user_id").agg(F.min("moment").alias("earliest"))
-    begun_before = lookup(live, earliest, "user_id", "inner").where(start < F.col("earliest"))
-    last_begun = begun_before.groupBy("user_id").agg(F.max(start).alias("last_begun"))
+    had_ended = F.coalesce(F.unix_micros("ended_at") < F.col("earliest.micros"), F.lit(False))
+    active_then = lookup(live, earliest, "user_id", "inner").where((start < F.col("earliest")) & ~had_ended)
+    last_begun = active_then.groupBy("user_id").agg(F.max(start).alias("last_begun"))
     restart = F.coalesce("last_begun", "earliest").alias("restart")
     restarts = earliest.join(last_begun, "user_id", "left").select("user_id", restart)
 
@@ -88,6 +104,6 @@ def _corrections(live: DataFrame, known: DataFrame, new: DataFrame, clock: datet
 
 
 def _expired(live: DataFrame, now: datetime) -> DataFrame:
-    deadline = F.timestamp_micros(F.unix_micros("enrolled_at") + STALE_AFTER_DAYS * MICROS_PER_DAY)
+    deadline = F.timestamp_micros(F.unix_micros("enrolled_at") + _PERIOD_MICROS)
     overdue = enrollments.expire(live, now).where("expired")
     return overdue.withColumns({"ended_at": deadline, "ended_by": F.lit("expiry")})

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from issuemill.sources.store import Store
+from issuemill.sources.store import REPLACE, Change, ConcurrentChange, Store
+
+log = logging.getLogger(__name__)
+
+_ATTEMPTS = 5
 
 
 def start(
@@ -22,13 +28,19 @@ def start(
 
     The stream's progress is kept in the store's folder under its name, so starting it again
     resumes it. Spark repeats the batch that was running at a stop, which ``apply_batch`` must
-    therefore be able to see twice.
+    therefore be able to see twice. A batch during which another job commits is worked out anew.
     """
 
     def on_batch(batch: DataFrame, _: int) -> None:
-        # Other jobs may have committed since the last batch.
-        store.refresh()
-        apply_batch(batch)
+        for attempts_left in reversed(range(_ATTEMPTS)):
+            store.refresh()
+            try:
+                apply_batch(batch)
+                return
+            except ConcurrentChange:
+                if not attempts_left:
+                    raise
+                log.info("Another job changed the store during a batch of the stream %s; applying it again", name)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
@@ -38,3 +50,17 @@ def start(
         .trigger(**trigger)
         .start()
     )
+
+
+def log_progress(store: Store, table: str, deliveries: DataFrame) -> Change | None:
+    """The change that notes in a table how far these deliveries take the webhook log.
+
+    None if there are no deliveries, or if they are those that were noted last. Any others must follow those.
+    """
+    span = deliveries.agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")).toArrow()
+    [own], applied = span.to_pylist(), store.read(table).first()
+    if own["first_seq"] is None or (applied and applied.asDict() == own):
+        return None
+    if applied and own["first_seq"] <= applied.last_seq:
+        raise ValueError(f"The log is out of order: seq {own['first_seq']} arrived after seq {applied.last_seq}")
+    return Change(REPLACE, table, store.spark.createDataFrame(span))

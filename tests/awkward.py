@@ -72,7 +72,10 @@ def tables(seed: int = 1) -> dict[str, list[Record]]:
     }
     for rows in built.values():
         dice.shuffle(rows)
-    return built
+    return built | {
+        "repo_listings": [_listing(dice, number) for number in range(50)],
+        "encoder_tokens": [_token(dice, number) for number in range(30)],
+    }
 
 
 def _with_copies(dice: _Dice, rows: list[Record]) -> list[Record]:
@@ -247,6 +250,40 @@ def _issue(dice: _Dice, issue_id: int) -> Record:
     }
 
 
+def _listing(dice: _Dice, page_id: int) -> Record:
+    def item() -> Record | None:
+        host_id = dice.hot(range(80, 170))
+        record = {
+            "id": host_id,
+            "title": dice.text(4),
+            "body": dice.text(9),
+            "state": dice.mostly(dice.choice(("open", "closed")), "Open"),
+            "html_url": f"https://code.example/o/r1/issues/{dice.mostly(host_id, 1, 999)}",
+            "comments": dice.randint(0, 3),
+            "is_pull_request": dice.mostly(False, True),
+        }
+        return dice.mostly(dice.without_some_key(record), None)
+
+    return {
+        "page_id": page_id,
+        "repo_id": dice.hot(range(1, 11)),
+        "page_no": 1,
+        "http_status": dice.mostly(200, 502, None),
+        "fetched_at": dice.moment(0, 9),
+        "stars": dice.mostly(page_id, None),
+        "items": dice.mostly([item() for _ in range(dice.randint(0, 12))], None),
+    }
+
+
+def _token(dice: _Dice, token_id: int) -> Record:
+    word, vector = dice.hot(_WORDS), [dice.gauss(0, 1) for _ in range(32)]
+    return {
+        "token_id": token_id,
+        "token": dice.mostly(word, word.title(), None),
+        "vector": dice.mostly(vector, None, [0.0] * 32, vector[1:]),
+    }
+
+
 def _owner(enrollment_id: int) -> int:
     return USER_IDS[0] if enrollment_id % 3 == 0 else (*USER_IDS[:18], 999)[enrollment_id % 19]
 

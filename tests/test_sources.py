@@ -7,6 +7,7 @@ import itertools
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -119,6 +120,40 @@ def test_store_applies_changes_in_order(spark, tmp_path, max_changes):
     assert tuples(first, "contributor", "merged_prs") == [(None, 1), ("a", 1)]
 
 
+def test_an_append_only_table_is_never_rewritten_whole(spark, tmp_path):
+    store = Store(spark, str(tmp_path), max_changes=8)
+    for number in range(60):
+        store.commit(Change(INSERT, "predicted_issues", spark.range(number, number + 1, numPartitions=1)))
+    files = store.read("predicted_issues").inputFiles()
+    store.commit(Change(INSERT, "predicted_issues", spark.range(0)))
+
+    assert tuples(store.read("predicted_issues"), "id") == [(number,) for number in range(60)]
+    assert len(store.read("predicted_issues").inputFiles()) <= len(files) <= 10
+    assert len(list(tmp_path.glob("*/*.replace"))) == 1
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("*/*/*.parquet")) < 4 * 60
+
+
+def test_merged_changes_keep_their_effect_and_leave_a_large_copy_alone(spark, tmp_path):
+    store, table = Store(spark, str(tmp_path), max_changes=2), "contributor_experience"
+    expected = {f"{number:02}": 0 for number in range(30)}
+    store.commit(Change(REPLACE, table, experience(spark, *expected.items())))
+    steps = [(UPSERT, "01"), (DELETE, "02"), (INSERT, "30"), (DELETE, "01"), (UPSERT, "02"), (DELETE, "30"), (UPSERT, "03")]
+    for number, (action, name) in enumerate(steps, 1):
+        store.commit(Change(action, table, experience(spark, (name, number))))
+    del expected["01"]
+    assert dict(stored_experience(store)) == expected | {"02": 5, "03": 7}
+    assert len(list(tmp_path.glob("*/*.replace"))) == 1
+
+
+def test_later_commits_neither_search_for_the_highest_id_nor_list_the_versions(spark, store, monkeypatch):
+    store.commit(Change(INSERT, "repos", table_of(spark, "repos", [{"id": store.highest_id("repos") + 1}])))
+    reopened = Store(spark, store.folder, store.source)
+    monkeypatch.delattr(folders, "matching")
+    reopened.commit(Change(INSERT, "issues", table_of(spark, "issues", [{"id": 1, "repo_id": 40}])))
+    monkeypatch.delattr(Store, "read")
+    assert (store.highest_id("repos"), reopened.highest_id("repos")) == (11, 40)
+
+
 def test_a_failed_commit_changes_no_table(spark, store):
     failing = spark.range(1).select(F.raise_error("stopped").cast("bigint").alias("id"))
     with pytest.raises(SPARK_ERRORS):

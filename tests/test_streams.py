@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from issuemill.jobs.enrollments import sweep_stale_enrollments
 from issuemill.plans import archive_sql, enrollments_sql, entities_sql, rewards_sql
 from issuemill.plans.context import CLOSING_TIME, SAMPLE_POLICY
 from issuemill.plans.views import issues_with_repos
@@ -16,7 +17,7 @@ from issuemill.sources.store import Store
 from issuemill.sources.tables import Tables
 from issuemill.streaming import aggregates, ingest, lifecycle
 from tests import awkward
-from tests.builders import at, delivery, merge_payload, tuples, write_table
+from tests.builders import at, delivery, issue_payload, merge_payload, tuples, write_table
 from tests.comparison import assert_same_rows, run_sql
 
 PIECES = 3
@@ -110,6 +111,30 @@ def test_a_log_that_arrives_out_of_order_is_refused(store):
         ingest.apply_deliveries(store, log.where("seq < 600"), SAMPLE_POLICY, steps=[])
 
 
+def test_the_enrollment_stream_refuses_a_log_out_of_order_as_well(store, inbox):
+    inbox.receive("app_requests", [])
+    for seq in (2, 1):
+        inbox.receive("webhook_deliveries", [delivery(seq, "ping", {})])
+    streams = map(inbox.stream, ("app_requests", "webhook_deliveries"))
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        lifecycle.track_enrollments(store, *streams, SAMPLE_POLICY).awaitTermination()
+
+
+def test_a_sweep_during_a_batch_does_not_stop_the_stream(spark, store, inbox):
+    sweeps = []
+
+    def sweep_meanwhile(*_):
+        if not sweeps:
+            sweeps.append(sweep_stale_enrollments(Store(spark, store.folder, store.source), CLOSING_TIME))
+        return []
+
+    inbox.receive("webhook_deliveries", [delivery(1, "issues", issue_payload(7000, 1))])
+    steps = [sweep_meanwhile, ingest.store_issues]
+    ingest.ingest_webhooks(store, inbox.stream("webhook_deliveries"), SAMPLE_POLICY, steps).awaitTermination()
+    assert store.read("issues").where("github_issue_id = 7000").count() == 1
+    assert store.read("enrollments").where("status = 'enrolled' AND enrolled_at IS NOT NULL").isEmpty()
+
+
 def test_enrollment_lifecycle(store, awkward_dir, run_with_a_crash):
     def start(requests, log):
         return lifecycle.track_enrollments(store, requests, log, SAMPLE_POLICY, CLOSING_TIME)
