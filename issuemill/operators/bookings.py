@@ -21,37 +21,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.operators.keyed import lookup
-from issuemill.operators.running import IS_HOT, SLICE, accumulate, running_sum, slice_hot_keys
+from issuemill.operators.running import IS_HOT, SLICE, Sliced, accumulate, running_sum
 from issuemill.sources.scratch import materialize
 
 
-def granted_bookings(bookings: DataFrame, key: str) -> DataFrame:
-    """The bookings that are granted.
+def granted_bookings(sliced: Sliced, key: str) -> DataFrame:
+    """The bookings that are granted, out of bookings whose hot keys are sliced in the order of their starts.
 
-    ``start`` and ``end`` are structs of one type whose fields are not null; a booking ends after it
+    ``start`` and ``end`` are structs of one type whose fields are numbers and not null; a booking ends after it
     starts, and no two bookings of a key start together.
     """
-    sliced = slice_hot_keys(materialize(bookings), key, ["start"])
     walkable = sliced.rows
     if sliced.most_slices > 1:
+        walkable = materialize(walkable)
         hot = materialize(walkable.where(IS_HOT))
         # The broadcast has at most one row per slice.
         entries = F.broadcast(_slice_entries(hot, key, sliced.most_slices))
         from_entry = hot.join(entries, [key, SLICE]).where(F.col("start") >= F.col("entry")).drop("entry")
         walkable = walkable.where(~F.col(IS_HOT)).unionByName(from_entry)
-    in_order = walkable.repartition(key, SLICE).sortWithinPartitions(key, "start").select(bookings.columns)
+    in_order = walkable.repartition(key, SLICE).sortWithinPartitions(key, "start").drop(SLICE, IS_HOT)
     return in_order.mapInArrow(partial(_walk, key), in_order.schema)
 
 
 def _walk(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    holder = held_until = None
+    """Walk sorted bookings a batch at a time, each from the last booking that was granted before it."""
+    last_granted: list[pa.RecordBatch] = []
     for batch in batches:
-        granted = np.zeros(batch.num_rows, dtype=bool)
-        starts, ends = (zip(*(field.to_pylist() for field in batch[name].flatten())) for name in ("start", "end"))
-        for index, (owner, start, end) in enumerate(zip(batch[key].to_pylist(), starts, ends)):
-            if held_until is None or owner != holder or start > held_until:
-                granted[index], holder, held_until = True, owner, end
-        yield batch.filter(granted)
+        bookings = pa.concat_batches([*last_granted, batch])
+        granted = bookings.take(_path_from_first(_followers(bookings, key)))
+        yield granted[len(last_granted) :]
+        last_granted = [granted[-1:]]
+
+
+def _followers(bookings: pa.RecordBatch, key: str) -> np.ndarray:
+    """The row of the first booking that starts after each one's end, or else the first row after its key's."""
+    owners = bookings[key].dictionary_encode(null_encoding="encode").indices.to_numpy()
+    edges = pa.concat_arrays([bookings["start"], bookings["end"].cast(bookings["start"].type)])
+    fields = [field.to_numpy(zero_copy_only=False) for field in edges.flatten()]
+    order = np.lexsort([*reversed(fields), np.tile(owners, 2)])
+    starts_so_far = np.empty_like(order)
+    starts_so_far[order] = np.cumsum(order < len(bookings))
+    return starts_so_far[len(bookings) :]
+
+
+def _path_from_first(followers: np.ndarray) -> np.ndarray:
+    """The rows that following leads to from row 0. Each pass doubles both the path and the length of a jump."""
+    end = len(followers)
+    path, jumps = np.zeros(1, int), np.append(followers, end)
+    while path[-1] < end:
+        path, jumps = np.append(path, jumps[path]), jumps[jumps]
+    return path[path < end]
 
 
 def _slice_entries(hot: DataFrame, key: str, most_slices: int) -> DataFrame:

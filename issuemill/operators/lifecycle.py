@@ -16,7 +16,7 @@ from issuemill.functions.times import MICROS_PER_DAY, epoch_micros
 from issuemill.operators.bookings import granted_bookings
 from issuemill.operators.enrollments import STALE_AFTER_DAYS
 from issuemill.operators.keyed import lookup
-from issuemill.operators.running import accumulate, running_min
+from issuemill.operators.running import IS_HOT, SLICE, Sliced, accumulate_slices, running_min, slice_hot_keys
 from issuemill.sources.scratch import materialize
 
 # The status in which each kind of ending leaves an enrollment.
@@ -82,7 +82,7 @@ def replay(log: DataFrame, closing_time: datetime, days: int = STALE_AFTER_DAYS)
     )
 
 
-def _attempts(log: DataFrame, days: int) -> DataFrame:
+def _attempts(log: DataFrame, days: int) -> Sliced:
     """Every request for an open issue, with the ``end``, ``kind`` and ``pr_url`` of what would end it."""
     kind, ending = F.col("kind"), F.struct(F.col("moment").alias("end"), "kind", "pr_url")
     opened = (F.col("moment.id").alias("enrollment_id"), F.col("moment").alias("start"))
@@ -98,13 +98,14 @@ def _attempts(log: DataFrame, days: int) -> DataFrame:
     )
 
     next_merge = {"merged": running_min(F.when(kind == "merge", ending))}
+    sliced = slice_hot_keys(log.where(kind.isin("enroll", "merge")), "user_id", ["moment"])
     attempts = (
-        accumulate(log.where(kind.isin("enroll", "merge")), "user_id", ["moment"], next_merge, backwards=True)
+        accumulate_slices(sliced, "user_id", ["moment"], next_merge, backwards=True)
         .where(kind == "enroll")
-        .select("user_id", "issue_id", *opened, "merged")
+        .select("user_id", "issue_id", *opened, "merged", SLICE, IS_HOT)
         .join(first_named, "enrollment_id", "left")
     )
     deadline = moment(F.col("start.micros") + days * MICROS_PER_DAY, True, F.lit(_AFTER_EVERY_ID))
     expired = F.struct(deadline.alias("end"), F.lit("expiry").alias("kind"), F.lit(None).cast("string").alias("pr_url"))
     ended = attempts.withColumn("ending", F.least("named", "merged", expired))
-    return ended.select("user_id", "issue_id", "start", "ending.*")
+    return Sliced(ended.select("user_id", "issue_id", "start", "ending.*", SLICE, IS_HOT), sliced.most_slices)

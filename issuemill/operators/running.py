@@ -101,7 +101,7 @@ def accumulate(
     ``order`` ascends with nulls first and should tell a key's rows apart.
     """
     sliced = slice_hot_keys(rows, keys, order)
-    return _accumulate_slices(sliced, key_list(keys), order, totals, backwards)
+    return accumulate_slices(sliced, keys, order, totals, backwards).drop(SLICE, IS_HOT)
 
 
 def number_rows(rows: DataFrame, keys: Keys, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -117,7 +117,7 @@ def number_by_draw(rows: DataFrame, keys: Keys, drawn: Column, tie_break: Sequen
     bits = (_slice_count(rows) - 1).bit_length()
     sliced = rows.withColumns({SLICE: F.shiftright(drawn, 64 - bits), IS_HOT: F.lit(True)})
     totals = {name: running_sum(F.lit(1))}
-    return _accumulate_slices(Sliced(sliced, 1 << bits), key_list(keys), [drawn, *tie_break], totals, False)
+    return accumulate_slices(Sliced(sliced, 1 << bits), keys, [drawn, *tie_break], totals).drop(SLICE, IS_HOT)
 
 
 def with_new_ids(rows: DataFrame, highest_used: int, order: Sequence[Column | str], name: str = "id") -> DataFrame:
@@ -140,10 +140,11 @@ def count_earlier(rows: DataFrame, events: DataFrame, key: str, time: str, name:
     return lookup(rows, counts, [key, time]).withColumn(name, F.zeroifnull(name))
 
 
-def _accumulate_slices(
-    sliced: Sliced, keys: list[str], order: Sequence[Column | str], totals: Mapping[str, Running], backwards: bool
+def accumulate_slices(
+    sliced: Sliced, keys: Keys, order: Sequence[Column | str], totals: Mapping[str, Running], backwards: bool = False
 ) -> DataFrame:
-    direction = F.desc if backwards else F.asc
+    """Like ``accumulate``, for rows that are sliced already and stay so."""
+    keys, direction = key_list(keys), F.desc if backwards else F.asc
     own_slice = Window.partitionBy(*keys, SLICE).orderBy(*map(direction, order))
     own_slice = own_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = sliced.rows.withColumns(
@@ -164,7 +165,7 @@ def _accumulate_slices(
         rows = rows.join(F.broadcast(carried), slice_key == F.col("_slice_key"), "left").withColumns(
             {name: total.combine(F.col(name), F.col("_carried")[name]) for name, total in totals.items()}
         )
-    return rows.drop(SLICE, IS_HOT, "_slice_key", "_carried")
+    return rows.drop("_slice_key", "_carried")
 
 
 def _slice_count(rows: DataFrame) -> int:

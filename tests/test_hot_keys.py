@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -63,7 +64,8 @@ def test_count_earlier_equals_counting_pairs(skewed, tiny_slices):
 
 
 @pytest.mark.parametrize("lengths", [(1, 1), (1, 12), (150, 150), (1, 700)], ids=str)
-def test_granted_bookings_equal_one_walk_per_key(spark, tiny_slices, lengths):
+def test_granted_bookings_equal_one_walk_per_key(spark, tiny_slices, configure, lengths):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 64)
     dice = random.Random(5)
     bookings = [
         (dice.choice((0, 0, 0, 1, dice.randint(2, 60))), start, start + dice.randint(*lengths)) for start in range(1500)
@@ -76,7 +78,8 @@ def test_granted_bookings_equal_one_walk_per_key(spark, tiny_slices, lengths):
 
     rows = frame(spark, "key bigint, start bigint, end bigint", bookings)
     as_structs = rows.withColumns({edge: F.struct(F.col(edge).alias("at")) for edge in ("start", "end")})
-    assert tuples(granted_bookings(as_structs, "key"), "start.at", "key") == expected
+    sliced = running.slice_hot_keys(as_structs, "key", ["start"])
+    assert sliced.most_slices > 1 and tuples(granted_bookings(sliced, "key"), "start.at", "key") == expected
 
 
 def test_lookup_lets_spark_split_a_hot_key_against_a_fresh_aggregate(spark, configure):
@@ -103,3 +106,19 @@ def test_only_a_table_that_was_counted_small_is_broadcast(spark, skewed, configu
     table = spark.range(11).toDF("key")
     assert "BroadcastHashJoin" in executed_plan(keyed.lookup(skewed, keyed.broadcast_if_few(table, 11), "key"))
     assert "BroadcastHashJoin" not in executed_plan(keyed.lookup(skewed, keyed.broadcast_if_few(table, 10), "key"))
+
+
+def test_a_few_rows_with_much_text_are_not_broadcast(spark, skewed, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = spark.range(70).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 1 << 20).alias("text"))
+    joined = keyed.lookup(skewed, keyed.broadcast_if_few(table), "key").select(F.length("text"))
+    assert "BroadcastHashJoin" not in executed_plan(joined)
+
+
+def test_the_partitions_of_a_fit_do_not_depend_on_the_cores_or_the_layout(spark, monkeypatch):
+    def partitions(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        ordered = keyed.in_fixed_order(spark.range(0, 50_000, 1, cores), ["id"], 50_000)
+        return ordered.withColumn("place", F.monotonically_increasing_id()).toArrow()
+
+    assert partitions(2) == partitions(4)
