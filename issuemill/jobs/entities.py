@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.jobs.outcome import Outcome, reported
-from issuemill.operators import harvest, sync, users
+from issuemill.operators import sync, users
 from issuemill.operators.badges import CATALOG, Badge, catalog_table
 from issuemill.operators.keyed import lookup
 from issuemill.operators.running import number_rows, with_new_ids
 from issuemill.session import in_parallel
 from issuemill.sources.schemas import ENTITY_TABLES
-from issuemill.sources.scratch import materialize
+from issuemill.sources.scratch import materialize, materialize_measured
 from issuemill.sources.store import INSERT, REPLACE, UPSERT, Change, Store
 from issuemill.sources.tables import TableSource
 
@@ -46,19 +46,23 @@ def seed_tables(store: Store, source: TableSource, tables: Sequence[str] = ENTIT
     return reported("seed_tables", store.spark.createDataFrame(pa.Table.from_pylist(lines)), {"tables": lines})
 
 
-def seed_issues(store: Store, issues: DataFrame) -> Outcome:
-    """Load starter issues as open ones, unless the store has issues.
+def seed_starter_data(store: Store, starters: DataFrame, catalog: Sequence[Badge] = CATALOG) -> Outcome:
+    """Load the badge catalog, and the starter issues as open ones. A table that has rows is skipped, never topped up.
 
-    Having been written before any id was given out, they name their repo by ``repo_position``: its
-    place, from 0, among the stored repos in the order of their ids.
+    The starters have an ``id`` and any other columns of an issue. Having been written before the repos
+    got their ids, they name theirs by ``repo_index``: its place, from 0, in the order of the repos'
+    ids. If there is no such repo, the job fails and writes nothing. The outcome has all issues.
     """
-    if store.read("issues").isEmpty():
-        numbered = number_rows(store.read("repos"), [], ["id"], "number")
-        positions = numbered.select((F.col("number") - 1).alias("repo_position"), F.col("id").alias("repo_id"))
-        repo_id = F.coalesce("repo_id", F.raise_error("A starter issue names a repo position that does not exist"))
-        placed = lookup(issues, positions, "repo_position").withColumns({"repo_id": repo_id, "state": F.lit("open")})
-        store.commit(insertion(store, "issues", placed, ["github_issue_id"]))
-    return Outcome(store.read("issues"))
+    found, loads = _row_counts(store, ("badges", "issues")), []
+    if not found["badges"]:
+        loads.append(Change(REPLACE, "badges", catalog_table(store.spark, catalog)))
+    if not found["issues"]:
+        loads.append(Change(REPLACE, "issues", _in_their_repos(starters, store.read("repos"))))
+    if loads:
+        store.commit(*loads)
+    written = _row_counts(store, [load.table for load in loads])
+    report = {table: {"rows_found": rows, "rows_written": written.get(table, 0)} for table, rows in found.items()}
+    return reported("seed_starter_data", store.read("issues"), report)
 
 
 def seed_badges(store: Store, catalog: Sequence[Badge] = CATALOG) -> Outcome:
@@ -85,26 +89,40 @@ def update_preferences(store: Store, requests: DataFrame) -> Outcome:
     return Outcome(updated)
 
 
-def sync_tracked_repos(store: Store, pages: DataFrame) -> Outcome:
-    """Bring the tracked repos' issues in line with the listings fetched since each repo's last sync.
+def sync_tracked_repos(store: Store, listings: DataFrame) -> Outcome:
+    """Bring the tracked repos and their issues in line with fetched listings, which may come in any order or twice.
 
-    Missing issues are added and outdated states corrected. An issue that is listed without the
-    host's id is stored under the negative of its own id, which no real one can equal.
+    Missing issues are added, outdated states, comment counts and stars corrected. Items that cannot be
+    used go to ``rejected_listing_items`` with the reason. The outcome has a row for each tracked repo.
     """
     repos, issues = store.read("repos"), store.read("issues")
-    listings = materialize(sync.fresh_listings(harvest.read_pages(pages), repos))
-    listed = materialize(sync.listed_issues(harvest.flatten_items(listings)))
-    updated = materialize(sync.outdated_issues(listed, issues))
-    added = insertion(store, "issues", sync.missing_issues(listed, issues), ["created_at", "github_url"]).rows
-    added = added.withColumn("github_issue_id", F.coalesce("github_issue_id", -F.col("id")))
-    report = materialize(sync.sync_report(repos, listings, listed, added, updated))
-    synced = report.where(F.col("pages") > 0).select(F.col("repo_id").alias("id"), "last_synced_at")
+    pages = sync.good_pages(listings, repos)
+    items = sync.listed_items(pages)
+    listed = materialize(sync.news(items, store.read("issue_observations")))
+    compared = [sync.confirmed_issues(listed, issues), sync.missing_issues(listed, issues)]
+    confirmed, missing = in_parallel(store.spark, materialize, compared)
+    added = insertion(store, "issues", missing.where(F.col("reason").isNull()), ["observed_at", "github_issue_id"])
+    updated, rejected = confirmed.where("is_changed"), materialize(items.unionByName(missing).dropna(subset=["reason"]))
     store.commit(
+        added,
         Change(UPSERT, "issues", updated),
-        Change(INSERT, "issues", added),
-        Change(UPSERT, "repos", repos.drop("last_synced_at").join(synced, "id")),
+        Change(UPSERT, "issue_observations", confirmed.select("github_issue_id", "observed_at").distinct()),
+        Change(UPSERT, "issue_observations", added.rows),
+        Change(UPSERT, "rejected_listing_items", rejected),
+        Change(UPSERT, "repos", sync.refreshed_repos(pages, repos)),
     )
-    return Outcome(report)
+    counted = {"pages": pages, "added_issues": added.rows, "updated_issues": updated, "rejected_items": rejected}
+    return Outcome(sync.sync_report(store.read("repos"), **counted))
+
+
+def _in_their_repos(starters: DataFrame, repos: DataFrame) -> DataFrame:
+    numbered = number_rows(repos.select("id"), [], ["id"], "number")
+    places = numbered.select((F.col("number") - 1).alias("repo_index"), F.col("id").alias("repo_id"))
+    placed = lookup(starters.drop("repo_id"), places, "repo_index").withColumn("state", F.lit("open"))
+    placed, lost = materialize_measured(placed, issues=F.count("*") - F.count("repo_id"))
+    if lost["issues"]:
+        raise ValueError(f"{lost['issues']} starter issue(s) have a repo_index at which there is no repo")
+    return placed
 
 
 def _row_counts(store: Store, tables: Sequence[str]) -> dict[str, int]:

@@ -1,4 +1,8 @@
-"""Comparing the tracked repos and issues with fetched listings, to catch what the webhooks missed."""
+"""Comparing the tracked repos and issues with fetched listings, to catch what the webhooks missed.
+
+A listing shows an issue as it was at the fetch, and may be filed much later. So it only counts if
+it is newer than everything else that is known of the issue.
+"""
 
 from __future__ import annotations
 
@@ -6,71 +10,85 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.domain import ISSUE_STATES
+from issuemill.functions.text import or_empty
 from issuemill.operators.keyed import first_per_key, last_per_key, lookup
 
+_FETCH_ORDER = ("observed_at", "page_id", "item_no")
 
-def fresh_listings(read_pages: DataFrame, repos: DataFrame) -> DataFrame:
-    """The readable listing pages of tracked repos that were fetched since the repo's last sync.
 
-    The host treats repo names alike in any case; a shared name belongs to the lowest id.
-    """
-    names = repos.select(
-        F.lower("full_name").alias("listed_name"), F.col("id").alias("repo_id"), "language", "last_synced_at"
-    )
-    listings = read_pages.where((F.col("endpoint") == "repo") & F.col("items").isNotNull())
-    tracked = lookup(
-        listings.withColumn("listed_name", F.lower("repo_name")),
-        first_per_key(names, ["listed_name"], ["repo_id"]),
-        "listed_name",
-        "inner",
-    )
-    is_fresh = F.col("last_synced_at").isNull() | (F.col("fetched_at") > F.col("last_synced_at"))
-    return tracked.where(is_fresh).drop("listed_name", "last_synced_at")
+def good_pages(listings: DataFrame, repos: DataFrame) -> DataFrame:
+    """The pages that tracked repos answered without an error, each with its repo's ``language``."""
+    tracked = repos.select(F.col("id").alias("repo_id"), "language")
+    return lookup(listings.where(F.col("http_status") == 200), tracked, "repo_id", "inner")
 
 
-def listed_issues(items: DataFrame) -> DataFrame:
-    """The last fetched version of each complete issue among the items of ``fresh_listings``."""
-    is_complete = (F.col("url") != "") & (F.col("title") != "") & F.col("state").isin(*ISSUE_STATES)
-    issues = items.where(is_complete & ~F.col("is_pull_request")).select(
-        F.col("url").alias("github_url"),
-        "github_issue_id",
+def listed_items(pages: DataFrame) -> DataFrame:
+    """One row per item that is no pull request. It has a ``reason`` if it cannot be used."""
+    items = pages.select("*", F.posexplode("items").alias("index", "item"))
+    reason = (
+        F.when(F.col("item.id").isNull(), "no_host_id")
+        .when(~or_empty("item.state").isin(*ISSUE_STATES), "unknown_state")
+    )
+    return items.where(F.col("item").isNotNull() & ~F.col("item.is_pull_request").eqNullSafe(True)).select(
+        "page_id",
+        (F.col("index") + 1).alias("item_no"),
         "repo_id",
-        "title",
-        F.col("body").alias("description"),
+        F.col("item.id").alias("github_issue_id"),
+        "item.title",
+        F.col("item.body").alias("description"),
         "language",
-        "state",
-        "comment_count",
-        "created_at",
-        F.col("fetched_at").alias("updated_at"),
-        F.struct("fetched_at", "page_id", "item_no").alias("fetch_order"),
+        "item.state",
+        F.col("item.html_url").alias("github_url"),
+        F.col("item.comments").alias("comment_count"),
+        F.col("fetched_at").alias("observed_at"),
+        reason.alias("reason"),
     )
-    return last_per_key(issues, ["github_url"], ["fetch_order"]).drop("fetch_order")
 
 
-def outdated_issues(listed: DataFrame, issues: DataFrame) -> DataFrame:
-    """The stored issues whose state or comment count a later listing corrects, as they should be."""
-    news = listed.select("github_url", F.struct("state", "comment_count", "updated_at").alias("listed"))
-    corrected = {name: F.coalesce(F.col("listed")[name], name) for name in ("state", "comment_count", "updated_at")}
-    is_later = F.col("updated_at").isNull() | (F.col("listed.updated_at") > F.col("updated_at"))
-    is_same = F.struct(corrected["state"], corrected["comment_count"]) == F.struct("state", "comment_count")
-    return lookup(issues, news, "github_url", "inner").where(is_later & ~is_same).withColumns(corrected).drop("listed")
+def news(items: DataFrame, observations: DataFrame) -> DataFrame:
+    """The last fetched usable item of each issue, unless a webhook or a listing has told of the issue since."""
+    latest = last_per_key(items.where(F.col("reason").isNull()), ["github_issue_id"], _FETCH_ORDER)
+    compared = latest.join(observations.withColumnRenamed("observed_at", "known_at"), "github_issue_id", "left")
+    return compared.where(F.col("known_at").isNull() | (F.col("observed_at") > F.col("known_at"))).drop("known_at")
+
+
+def confirmed_issues(listed: DataFrame, issues: DataFrame) -> DataFrame:
+    """The stored issues with the state and comment count of their ``news``, and whether that ``is_changed``."""
+    told = listed.select("github_issue_id", "observed_at", F.struct("state", "comment_count").alias("told"))
+    paired = lookup(issues, told, "github_issue_id", "inner")
+    paired = paired.where(F.col("updated_at").isNull() | (F.col("observed_at") > F.col("updated_at")))
+    state, comments = F.col("told.state"), F.coalesce("told.comment_count", "comment_count")
+    is_same = state.eqNullSafe(F.col("state")) & comments.eqNullSafe(F.col("comment_count"))
+    return paired.withColumns({"state": state, "comment_count": comments, "is_changed": ~is_same}).drop("told")
 
 
 def missing_issues(listed: DataFrame, issues: DataFrame) -> DataFrame:
-    """The listed issues that are stored neither under their url nor under the host's id."""
-    for key in ("github_url", "github_issue_id"):
-        listed = lookup(listed, issues.select(key).distinct(), key, "left_anti")
-    return listed.fillna({"comment_count": 0})
-
-
-def sync_report(
-    repos: DataFrame, listings: DataFrame, listed: DataFrame, added: DataFrame, updated: DataFrame
-) -> DataFrame:
-    """One row per tracked repo with what the sync read and changed, and how current the repo is afterwards."""
-    counted = {"listed_issues": listed, "added_issues": added, "updated_issues": updated}
-    fetched = listings.groupBy("repo_id").agg(F.count("*").alias("pages"), F.max("fetched_at").alias("fetched_at"))
-    report = repos.withColumnRenamed("id", "repo_id").join(fetched, "repo_id", "left")
-    for name, issues in counted.items():
-        report = report.join(issues.groupBy("repo_id").agg(F.count("*").alias(name)), "repo_id", "left")
-    synced_at = F.coalesce("fetched_at", "last_synced_at").alias("last_synced_at")
-    return report.select("repo_id", "full_name", "pages", *counted, synced_at).fillna(0, ["pages", *counted])
+    """The ``news`` of issues that are not stored. Those with a ``reason`` must not be: no url may get a second row."""
+    unknown = listed.join(issues.select("github_issue_id").distinct(), "github_issue_id", "left_anti")
+    is_complete = F.col("title").isNotNull() & (or_empty("github_url") != "")
+    claims = issues.select("github_url", "github_issue_id", F.lit(False).alias("is_new")).dropna()
+    claims = claims.union(unknown.where(is_complete).select("github_url", "github_issue_id", F.lit(True)))
+    owners = first_per_key(claims, ["github_url"], ["is_new", "github_issue_id"])
+    owned = lookup(unknown, owners.select("github_url", F.col("github_issue_id").alias("owner")), "github_url")
+    reason = F.when(~is_complete, "incomplete").when(F.col("owner") != F.col("github_issue_id"), "url_taken")
+    return owned.withColumn("reason", reason).drop("owner").fillna({"comment_count": 0})
+
+
+def refreshed_repos(pages: DataFrame, repos: DataFrame) -> DataFrame:
+    """The repos that were fetched since their last sync, with the time of that and their latest stars."""
+    with_stars = F.when(F.col("stars").isNotNull(), F.struct("fetched_at", "page_id", "stars"))
+    fetched = pages.groupBy(F.col("repo_id").alias("id")).agg(
+        F.max("fetched_at").alias("fetched_at"), F.max(with_stars).alias("counted")
+    )
+    never_synced = F.col("last_synced_at").isNull()
+    stars = F.when(never_synced | (F.col("counted.fetched_at") > F.col("last_synced_at")), F.col("counted.stars"))
+    due = repos.join(fetched, "id").where(never_synced | (F.col("fetched_at") > F.col("last_synced_at")))
+    return due.withColumns({"stars": F.coalesce(stars, "stars"), "last_synced_at": F.col("fetched_at")})
+
+
+def sync_report(repos: DataFrame, **counted: DataFrame) -> DataFrame:
+    """One row per tracked repo, with how many of each kind of counted rows have its ``repo_id``."""
+    report = repos.select(F.col("id").alias("repo_id"), "full_name", "stars", "last_synced_at")
+    for name, rows in counted.items():
+        report = report.join(rows.groupBy("repo_id").agg(F.count("*").alias(name)), "repo_id", "left")
+    return report.fillna(0, list(counted))

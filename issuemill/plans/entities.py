@@ -77,6 +77,6 @@ def update_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_tracked_repos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the tracked repos' issues from the saved listings, and report on each repo."""
+    """Refresh the tracked repos and their issues from the saved listings, and report on each repo."""
     store = scratch_store(spark, data_dir)
-    return entity_jobs.sync_tracked_repos(store, store.read("api_pages")).rows
+    return entity_jobs.sync_tracked_repos(store, store.read("repo_listings")).rows
