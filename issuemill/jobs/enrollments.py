@@ -18,16 +18,20 @@ from issuemill.sources.store import INSERT, UPSERT, Change, Store
 
 
 def enroll_users(store: Store, requests: DataFrame) -> Outcome:
-    """Judge the enrollment requests that have no verdict yet, and store an enrollment for each accepted one."""
+    """Judge the enrollment requests that have no verdict yet, and store an enrollment for each accepted one.
+
+    An enrollment takes its request's id. If another enrollment has that id, the job fails and changes nothing.
+    """
     users, stored, issues = map(store.read, ("app_users", "enrollments", "issues"))
     unjudged = lookup(requests, store.read("enrollment_verdicts").select("request_id"), "request_id", "left_anti")
     verdicts = materialize(enrollments.judge_enrollments(unjudged, users, stored, issues))
     accepted = verdicts.dropna(subset=["enrolled_at"])
     opened = accepted.withColumns({"id": F.col("request_id"), "status": F.lit("enrolled")})
-    store.commit(
-        Change(INSERT, "enrollment_verdicts", verdicts),
-        Change(INSERT, "enrollments", opened.join(stored.select("id"), "id", "left_anti")),
-    )
+    new = materialize(opened.join(stored, ["id", "user_id", "issue_id", "enrolled_at"], "left_anti"))
+    clash = new.join(stored, "id", "left_semi").agg(F.min("id")).first()[0]
+    if clash is not None:
+        raise ValueError(f"Request {clash} was accepted, but another enrollment already has its id")
+    store.commit(Change(INSERT, "enrollment_verdicts", verdicts), Change(INSERT, "enrollments", new))
     return Outcome(verdicts)
 
 

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from issuemill.jobs.entities import insertion
 from issuemill.jobs.outcome import Outcome, log
-from issuemill.operators import badges, enrollments, settlement
+from issuemill.operators import badges, enrollments, points, settlement
+from issuemill.operators.keyed import last_per_key
 from issuemill.session import in_parallel
 from issuemill.sources.scratch import materialize
 from issuemill.sources.store import INSERT, REPLACE, UPSERT, Change, Store
 
-_EVENT_ORDER = ("created_at", "request_id", "event_no")
+_EVENT_ORDER = ("created_at", "request_id", "user_id", "event_no")
 
 
 def settle_rewards(store: Store, requests: DataFrame) -> Outcome:
@@ -33,19 +34,33 @@ def settle_rewards(store: Store, requests: DataFrame) -> Outcome:
     events, closing = in_parallel(store.spark, materialize, results)
 
     finished = claims.select(F.col("enrollment_id").alias("id"), F.lit("completed").alias("status"), "completed_at")
-    entries = events.dropna(subset=["points"]).withColumn("reason", F.col("event_type"))
-    new_badges = events.dropna(subset=["badge"]).withColumn("earned_at", F.col("created_at"))
     store.commit(
         Change(UPSERT, "enrollments", stored.drop("status", "completed_at").join(finished, "id")),
-        insertion(store, "points_log", entries, _EVENT_ORDER),
-        insertion(store, "user_badges", new_badges, _EVENT_ORDER),
+        *_recording(store, events),
         _promotion(users, closing.where("is_mentor")),
         Change(REPLACE, "user_standings", closing),
-        Change(INSERT, "reward_events", events),
     )
     return Outcome(closing)
 
 
+def award_streak_points(store: Store) -> Outcome:
+    """Pay for every full week of a streak that the ledger lacks, and record the badges and promotions that follow.
+
+    An entry is dated on its award's day, which is how a later run knows that it has been paid. The
+    outcome has a row for each award, with the user's standing after it.
+    """
+    users, stored, ledger = map(store.read, ("app_users", "enrollments", "points_log"))
+    standings = settlement.opening_standings(users, stored, ledger, store.read("user_badges"))
+    on_offer = _awardable(store, settlement.CLAIM_BADGES)
+    awards = materialize(settlement.streak_awards(points.unpaid_streak_weeks(stored, ledger), standings, on_offer))
+    store.commit(
+        *_recording(store, settlement.streak_events(awards)),
+        _promotion(users, awards.where("is_mentor")),
+        Change(UPSERT, "user_standings", last_per_key(awards, ["user_id"], ["award_day"])),
+    )
+    return Outcome(awards.withColumn("new_badges", F.array_join("new_badges", ",")))
+
+
 def backfill_milestone_badges(store: Store) -> Outcome:
     """Award the milestone badges that users earned but never got."""
     due = badges.milestone_badges(store.read("enrollments"), store.read("app_users"), store.read("user_badges"))
@@ -74,6 +89,15 @@ def promote_mentors(store: Store) -> Outcome:
     return Outcome(promotions)
 
 
+def _recording(store: Store, events: DataFrame) -> list[Change]:
+    """The changes that enter audit events into the audit log, the ledger and the users' badges."""
+    entries = events.dropna(subset=["points"]).withColumn("reason", F.col("event_type"))
+    new_badges = events.dropna(subset=["badge"]).withColumn("earned_at", F.col("created_at"))
+    added = {"points_log": entries, "user_badges": new_badges}
+    numbered = in_parallel(store.spark, lambda table: insertion(store, table, added[table], _EVENT_ORDER), added)
+    return [*numbered, Change(INSERT, "reward_events", events)]
+
+
 def _awardable(store: Store, wanted: Collection[str]) -> list[str]:
     """Those of a few badges that are in the store's catalog or, if it has none, the built-in one. Warns of the rest."""
     if store.has("badges"):

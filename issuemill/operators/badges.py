@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuemill.functions.times import newest_first, utc_date
+from issuemill.functions.times import newest_first
 from issuemill.operators.keyed import first_per_key, lookup, top_per_key
-from issuemill.operators.points import STREAK_DAYS, completion_order, completions, contribution_streaks, is_paid
+from issuemill.operators.points import completion_order, completions, is_paid, streak_weeks
 from issuemill.operators.running import accumulate, number_rows, running_sum
 from issuemill.sources.schemas import SCHEMAS
 from issuemill.sources.scratch import materialize
@@ -113,10 +113,7 @@ def participation_badges(
 
 def streak_badges(enrollments: DataFrame, users: DataFrame, user_badges: DataFrame) -> DataFrame:
     """The streak badges that users lack, each dated by the first completion on the day that made the streak."""
-    streaks = contribution_streaks(enrollments).groupBy("user_id")
-    deciding_days = streaks.agg(F.date_add(F.min("first_day"), STREAK_DAYS - 1).alias("day"))
-    days = completions(enrollments).groupBy("user_id", utc_date("completed_at").alias("day"))
-    earned = days.agg(F.min("completed_at").alias("earned_at")).join(deciding_days, ["user_id", "day"])
+    earned = streak_weeks(enrollments).groupBy("user_id").agg(F.min("created_at").alias("earned_at"))
     named = earned.select("user_id", F.lit(STREAK_BADGE).alias("badge"), "earned_at")
     return not_yet_held(_of_known_users(named, users), user_badges)
 

@@ -96,14 +96,9 @@ def reconcile_points(enrollments: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def contribution_streaks(enrollments: DataFrame, min_days: int = STREAK_DAYS) -> DataFrame:
-    """Each user's runs of consecutive UTC days with a completion, and the points that they earn.
-
-    The window sees one row per user and day, so the calendar bounds it even for the busiest user.
-    """
-    days = completions(enrollments).select("user_id", utc_date("completed_at").alias("day")).dropna().distinct()
-    run = F.unix_date("day") - F.row_number().over(Window.partitionBy("user_id").orderBy("day"))
+    """Each user's runs of consecutive UTC days with a completion, and the points that they earn."""
     return (
-        days.withColumn("run", run)
+        _active_days(enrollments)
         .groupBy("user_id", "run")
         .agg(
             F.min("day").alias("first_day"),
@@ -114,3 +109,27 @@ def contribution_streaks(enrollments: DataFrame, min_days: int = STREAK_DAYS) ->
         .withColumn("streak_points", F.floor(F.col("streak_days") / STREAK_DAYS) * POINTS["streak"])
         .drop("run")
     )
+
+
+def streak_weeks(enrollments: DataFrame) -> DataFrame:
+    """The ``award_day`` that ends each full week of a streak, with its first completion's time as ``created_at``."""
+    day_no = F.row_number().over(Window.partitionBy("user_id", "run").orderBy("day"))
+    week_ends = _active_days(enrollments).withColumn("day_no", day_no).where(F.col("day_no") % STREAK_DAYS == 0)
+    return week_ends.select("user_id", F.col("day").alias("award_day"), "created_at")
+
+
+def unpaid_streak_weeks(enrollments: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The ``streak_weeks`` for whose day the ledger has no 'streak' entry of the user."""
+    paid = ledger.where(F.col("reason") == "streak").select("user_id", utc_date("created_at").alias("award_day"))
+    return streak_weeks(enrollments).join(paid.distinct(), ["user_id", "award_day"], "left_anti")
+
+
+def _active_days(enrollments: DataFrame) -> DataFrame:
+    """Each user's days with a completion. Consecutive days have the same ``run``.
+
+    The window sees one row per user and day, so the calendar bounds it even for the busiest user.
+    """
+    done = completions(enrollments).dropna(subset=["completed_at"])
+    days = done.groupBy("user_id", utc_date("completed_at").alias("day")).agg(F.min("completed_at").alias("created_at"))
+    number = F.row_number().over(Window.partitionBy("user_id").orderBy("day"))
+    return days.withColumn("run", F.unix_date("day") - number)

@@ -1,4 +1,4 @@
-"""Settling accepted contribution claims: the points, badges and promotions that each one brings.
+"""Settling accepted contribution claims and streaks: the points, badges and promotions that each one brings.
 
 A user's standing after their n-th accepted claim follows from n and their standing before the
 first. So one numbering of the claims is the only step that looks at their order.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from issuemill.operators.badges import MENTOR_BADGE, MILESTONES, qualifies_as_mentor
@@ -78,6 +78,44 @@ def closing_standings(claims: DataFrame, standings: DataFrame, badges: Sequence[
     )
 
 
+def streak_awards(weeks: DataFrame, standings: DataFrame, badges: Sequence[str] = CLAIM_BADGES) -> DataFrame:
+    """Known users' unpaid streak weeks, each with the total, the list of ``new_badges`` and the mentor flag after it.
+
+    A user has one award a week at most, so the calendar bounds the window.
+    """
+    award_no = F.col("award_no")
+
+    def total(awards: Column) -> Column:
+        return F.col("points_total") + awards * POINTS["streak"]
+
+    def has_earned(badge: str, awards: Column) -> Column:
+        return (awards > 0) & _deserves(badge, total(awards), F.col("completed"))
+
+    def if_gained(badge: str) -> Column:
+        is_due = has_earned(badge, award_no) & ~has_earned(badge, award_no - 1)
+        return F.when(is_due & ~F.array_contains("held", badge), badge)
+
+    numbered = weeks.withColumn("award_no", F.row_number().over(Window.partitionBy("user_id").orderBy("award_day")))
+    return numbered.join(standings, "user_id").select(
+        "user_id",
+        "award_day",
+        F.lit(POINTS["streak"]).cast("bigint").alias("points"),
+        "created_at",
+        total(award_no).alias("points_total"),
+        F.array_compact(F.array(*map(if_gained, badges))).cast("array<string>").alias("new_badges"),
+        (F.col("is_mentor") | has_earned(MENTOR_BADGE, award_no)).alias("is_mentor"),
+    )
+
+
+def streak_events(awards: DataFrame) -> DataFrame:
+    """The audit rows of ``streak_awards``, which stem from no request: one per award and one per new badge."""
+    paid = _event("streak", F.col("points"), F.lit(None))
+    earned = F.transform("new_badges", lambda badge: _event(BADGE_EVENT, F.lit(None), badge))
+    listed = awards.select("user_id", "created_at", F.posexplode(F.array_prepend(earned, paid)).alias("index", "event"))
+    request_id = F.lit(None).cast("bigint").alias("request_id")
+    return listed.select(request_id, (F.col("index") + 1).alias("event_no"), "user_id", "event.*", "created_at")
+
+
 def _points_added(claims: Column) -> Column:
     """What a user's first so many claims earn, given their opening standing."""
     includes_first = (claims > 0) & (F.col("completed") == 0)
@@ -86,10 +124,11 @@ def _points_added(claims: Column) -> Column:
 
 def _has_earned(badge: str, claims: Column) -> Column:
     """Whether a user's first so many claims earn a badge. Without a claim, even an overdue one is not checked."""
-    completed = F.col("completed") + claims
-    if badge == MENTOR_BADGE:
-        return (claims > 0) & qualifies_as_mentor(F.col("points_total") + _points_added(claims), completed)
-    return (claims > 0) & (completed >= MILESTONES[badge])
+    return (claims > 0) & _deserves(badge, F.col("points_total") + _points_added(claims), F.col("completed") + claims)
+
+
+def _deserves(badge: str, points: Column, completed: Column) -> Column:
+    return qualifies_as_mentor(points, completed) if badge == MENTOR_BADGE else completed >= MILESTONES[badge]
 
 
 def _event(event_type: str, points: Column, badge: Column) -> Column:

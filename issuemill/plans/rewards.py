@@ -46,6 +46,11 @@ def contribution_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.contribution_streaks(table(spark, data_dir, "enrollments"))
 
 
+def award_streak_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pay for each unpaid week of a streak, and return the awards with the user's standing after each."""
+    return jobs.award_streak_points(scratch_store(spark, data_dir)).rows
+
+
 def settle_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settle the logged contribution claims, and return every user's standing afterwards."""
     store = scratch_store(spark, data_dir)

@@ -83,6 +83,36 @@ GROUP BY user_id, run
 HAVING count(*) >= 7
 """
 
+AWARD_STREAK_POINTS = f"""
+WITH due AS (
+    SELECT user_id, first_day + unnest(range(6, streak_days, 7))::INT AS award_day FROM ({CONTRIBUTION_STREAKS})
+    EXCEPT
+    SELECT user_id, (created_at AT TIME ZONE 'UTC')::DATE FROM points_log WHERE reason = 'streak'
+),
+awards AS MATERIALIZED (
+    SELECT *, points_total + 20 * row_number() OVER (PARTITION BY user_id ORDER BY award_day) AS balance
+    FROM due JOIN ({USER_PROFILES}) USING (user_id)
+),
+gains AS (
+    SELECT user_id, place, badge, min(award_day) AS award_day
+    FROM awards
+    JOIN (VALUES (1, 'first_pr_merged', 1), (2, '5_prs_merged', 5), (3, '10_prs_merged', 10),
+                 (4, 'mentor_promoted', 10)) rules(place, badge, needed)
+      ON completed_contributions >= needed AND (badge <> 'mentor_promoted' OR balance >= 500)
+    ANTI JOIN user_badges USING (user_id, badge)
+    GROUP BY ALL
+)
+SELECT user_id, award_day, 20::BIGINT AS points,
+       (SELECT min(completed_at) FROM enrollments e
+        WHERE e.user_id = a.user_id AND status = 'completed' AND (completed_at AT TIME ZONE 'UTC')::DATE = award_day
+       ) AS created_at,
+       balance AS points_total, coalesce(names, '') AS new_badges,
+       a.is_mentor OR (completed_contributions >= 10 AND balance >= 500) AS is_mentor
+FROM awards a
+LEFT JOIN (SELECT user_id, award_day, string_agg(badge, ',' ORDER BY place) AS names FROM gains GROUP BY ALL)
+USING (user_id, award_day)
+"""
+
 _SETTLEMENT = f"""
 WITH profiles AS MATERIALIZED ({USER_PROFILES}),
 counted AS (

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from pathlib import Path
 
 import pytest
@@ -37,7 +36,7 @@ JOBS = {
     "notify_transitions": with_log(enrollments.notify_transitions, CLOSING_TIME),
     "upsert_users": with_table(entities.upsert_users, "app_requests"),
     "update_preferences": with_table(entities.update_preferences, "app_requests"),
-    "sync_tracked_repos": with_table(entities.sync_tracked_repos, "api_pages"),
+    "sync_tracked_repos": with_table(entities.sync_tracked_repos, "repo_listings"),
     "enroll_users": with_table(enrollments.enroll_users, "app_requests"),
     "withdraw_enrollments": with_table(enrollments.withdraw_enrollments, "app_requests"),
     "sweep_stale_enrollments": lambda store: enrollments.sweep_stale_enrollments(store, EXPORT_TIME),
@@ -45,6 +44,7 @@ JOBS = {
     "backfill_milestone_badges": rewards.backfill_milestone_badges,
     "award_participation_badges": rewards.award_participation_badges,
     "award_streak_badges": rewards.award_streak_badges,
+    "award_streak_points": rewards.award_streak_points,
     "promote_mentors": rewards.promote_mentors,
 }
 
@@ -86,14 +86,16 @@ def test_seeding_copies_whole_tables_and_skips_those_with_rows(spark, store, tmp
     assert entities.seed_badges(target).rows.count() == entities.seed_badges(target, CATALOG[:1]).rows.count() == 8
 
 
-def test_starter_issues_find_their_repo_by_position(spark, tmp_path):
+def test_starter_issues_find_their_repo_by_position_and_are_seeded_once(spark, tmp_path):
     store = store_with(spark, tmp_path, repos=[{"id": 30}, {"id": 7}])
-    starters = frame(spark, "github_issue_id bigint, repo_position int", [(101, 1), (102, 0)])
-    for _ in range(2):
-        seeded = entities.seed_issues(store, starters).rows
-        assert tuples(seeded, "id", "github_issue_id", "repo_id", "state") == [
-            (1, 101, 30, "open"), (2, 102, 7, "open")
-        ]
+    starters = frame(spark, "id bigint, github_issue_id bigint, repo_index int", [(1, 101, 1), (2, 102, 0), (3, 103, 2)])
+    with pytest.raises(ValueError, match="no repo"):
+        entities.seed_starter_data(store, starters)
+    first, second = (entities.seed_starter_data(store, rows) for rows in (starters.where("id < 3"), starters))
+    assert tuples(second.rows, "id", "github_issue_id", "repo_id", "state") == [(1, 101, 30, "open"), (2, 102, 7, "open")]
+    for table, rows in (("badges", 8), ("issues", 2)):
+        assert first.report[table] == {"rows_found": 0, "rows_written": rows}
+        assert second.report[table] == {"rows_found": rows, "rows_written": 0}
 
 
 def test_a_second_load_writes_nothing(spark, store, awkward_dir):
@@ -186,6 +188,43 @@ def test_accepted_requests_become_enrollments(store):
     )
 
 
+def test_a_request_id_that_another_enrollment_has_is_an_error_but_a_rerun_is_not(spark, tmp_path):
+    store = store_with(
+        spark,
+        tmp_path,
+        app_users=[{"id": 1}],
+        issues=[{"id": 2, "state": "open"}],
+        enrollments=[{"id": 9, "user_id": 1, "issue_id": 2, "status": "dropped", "enrolled_at": at()}],
+    )
+    request = {"request_id": 9, "kind": "enroll", "user_id": 1, "issue_id": 2}
+    with pytest.raises(ValueError, match="Request 9"):
+        enrollments.enroll_users(store, table_of(spark, "app_requests", [{**request, "requested_at": at(1)}]))
+    assert not store.has("enrollment_verdicts")
+    enrollments.enroll_users(store, table_of(spark, "app_requests", [{**request, "requested_at": at()}]))
+    assert tuples(store.read("enrollments"), "id", "status") == [(9, "dropped")]
+
+
+def test_streak_weeks_are_paid_once_and_bring_badges_and_a_promotion(spark, tmp_path):
+    times = [*(at(day, 60) for day in range(22)), at(13, 5)]
+    store = store_with(
+        spark,
+        tmp_path,
+        app_users=[{"id": 1, "is_mentor": False}],
+        enrollments=[{"id": n, "user_id": 1, "status": "completed", "completed_at": time} for n, time in enumerate(times)],
+        points_log=[{"id": 4, "user_id": 1, "points": 470, "reason": "streak", "created_at": at(6, 86_399)}],
+        user_badges=[{"id": 1, "user_id": 1, "badge": "5_prs_merged"}],
+    )
+    assert tuples(rewards.award_streak_points(store).rows, "created_at", "points_total", "new_badges", "is_mentor") == [
+        (at(13, 5), 490, "first_pr_merged,10_prs_merged", False),
+        (at(20, 60), 510, "mentor_promoted", True),
+    ]
+    assert rewards.award_streak_points(store).rows.isEmpty()
+    assert tuples(store.read("points_log"), "id", "points") == [(4, 470), (5, 20), (6, 20)]
+    assert tuples(store.read("user_standings"), "*") == [(1, 510, True)]
+    assert tuples(store.read("app_users"), "is_mentor") == [(True,)] and store.read("user_badges").count() == 4
+    assert tuples(store.read("reward_events").groupBy("event_type").count(), "*") == [("badge_earned", 3), ("streak", 2)]
+
+
 def test_a_settlement_leaves_all_its_tables_in_agreement(store):
     closing = JOBS["settle_rewards"](store).rows
     events, completed = store.read("reward_events"), added_to(store, "enrollments")
@@ -232,39 +271,60 @@ def test_a_badge_that_the_catalog_lacks_is_skipped_with_a_warning(store, caplog)
     assert "5_prs_merged is not in the catalog" in caplog.text
 
 
-def test_a_sync_adds_missing_issues_and_corrects_older_states(spark, tmp_path):
-    def page(page_id, day, repo_name, *items):
-        body = json.dumps([{"title": "Listed", "state": "closed", **item} for item in items])
-        return {
-            "page_id": page_id,
-            "endpoint": "repo",
-            "repo_name": repo_name,
-            "http_status": 200,
-            "fetched_at": at(day),
-            "body": body,
-        }
+def listing(page_id, day, *items, **page):
+    items = [{"title": "Listed", "state": "closed", "html_url": f"u{item['id']}", **item} for item in items]
+    return {"page_id": page_id, "repo_id": 1, "http_status": 200, "fetched_at": at(day), "items": items, **page}
 
+
+def test_a_sync_adds_missing_issues_corrects_older_states_and_reports_the_rest(spark, tmp_path):
     stored = {"repo_id": 1, "title": "Stored", "state": "open"}
     store = store_with(
         spark,
         tmp_path,
-        repos=[{"id": 1, "full_name": "O/r", "last_synced_at": at(1)}, {"id": 2, "full_name": "o/quiet"}],
+        repos=[{"id": 1, "full_name": "o/r", "stars": 1, "last_synced_at": at(1)}, {"id": 2, "full_name": "o/quiet"}],
         issues=[
-            {**stored, "id": 1, "github_issue_id": 11, "github_url": "u1"},
-            {**stored, "id": 2, "github_issue_id": 12, "github_url": "u2", "updated_at": at(9)},
+            {**stored, "id": 1, "github_issue_id": 11, "github_url": "u11", "comment_count": 4},
+            {**stored, "id": 2, "github_issue_id": 12, "github_url": "u12", "updated_at": at(9)},
         ],
     )
+    unusable = [{"id": None}, {"id": 11, "state": "?"}, {"id": 17, "html_url": "u11"}, {"id": 18, "title": None}]
     pages = [
-        page(1, 0, "o/r", {"html_url": "synced before"}),
-        page(2, 2, "o/r", {"html_url": "u1"}, {"html_url": "u2"}, {"html_url": "u3"}, {"html_url": "u4", "id": 14}),
-        page(3, 3, "o/r", {"html_url": "u3", "state": "open"}, {"html_url": "pull", "pull_request": None}),
-        page(4, 3, "not/tracked", {"html_url": "elsewhere"}),
+        listing(1, 3, {"id": 13, "state": "open"}, {"id": 15, "is_pull_request": True}, *unusable),
+        listing(2, 2, {"id": 11}, {"id": 12}, {"id": 13}, {"id": 14, "comments": 2}, stars=70),
+        listing(3, 4, {"id": 16}, http_status=502, stars=0),
+        listing(4, 4, {"id": 19}, repo_id=99),
+    ]
+    report = entities.sync_tracked_repos(store, table_of(spark, "repo_listings", pages)).rows
+    assert tuples(report, "*") == [(1, "o/r", 70, at(3), 2, 2, 1, 4), (2, "o/quiet", None, None, 0, 0, 0, 0)]
+    assert tuples(store.read("issues"), "id", "github_issue_id", "title", "state", "comment_count") == [
+        (1, 11, "Stored", "closed", 4),
+        (2, 12, "Stored", "open", None),
+        (3, 14, "Listed", "closed", 2),
+        (4, 13, "Listed", "open", 0),
     ]
-    report = entities.sync_tracked_repos(store, table_of(spark, "api_pages", pages)).rows
-    assert tuples(report, "*") == [(1, "O/r", 2, 4, 2, 1, at(3)), (2, "o/quiet", 0, 0, 0, 0, None)]
-    assert tuples(store.read("issues"), "id", "github_issue_id", "github_url", "title", "state") == [
-        (1, 11, "u1", "Stored", "closed"),
-        (2, 12, "u2", "Stored", "open"),
-        (3, -3, "u3", "Listed", "open"),
-        (4, 14, "u4", "Listed", "closed"),
+    assert tuples(store.read("rejected_listing_items"), "item_no", "reason") == [
+        (3, "no_host_id"), (4, "unknown_state"), (5, "url_taken"), (6, "incomplete")
     ]
+
+
+def test_an_older_listing_never_undoes_a_webhook_and_no_issue_is_stored_twice(spark, tmp_path):
+    def deliver(seq, day, issue_id, state):
+        payload = issue_payload(issue_id, 50, state=state, html_url=f"u{issue_id}")
+        log = table_of(spark, "webhook_deliveries", [delivery(seq, "issues", payload, received_at=at(day))])
+        webhooks.upsert_issues(store, log, SAMPLE_POLICY)
+
+    store = store_with(spark, tmp_path, repos=[{"id": 1, "github_repo_id": 50}])
+    deliver(1, 20, 11, "closed")
+    page = listing(1, 10, {"id": 11, "state": "open"}, {"id": None, "html_url": "u12"})
+    entities.sync_tracked_repos(store, table_of(spark, "repo_listings", [page]))
+    deliver(2, 21, 12, "open")
+    assert tuples(store.read("issues"), "github_url", "state") == [("u11", "closed"), ("u12", "open")]
+
+
+def test_the_sync_reports_on_every_sample_repo(spark, samples, sample_dir):
+    report = entity_plans.sync_tracked_repos(spark, sample_dir).toPandas()
+    answered = samples.read("repo_listings").where("http_status = 200").groupBy("repo_id").count()
+    pages = {repo_id: 0 for (repo_id,) in tuples(samples.read("repos"), "id")}
+    pages |= {repo_id: count for repo_id, count in answered.collect() if repo_id in pages}
+    assert dict(zip(report.repo_id, report.pages)) == pages
+    assert report[["added_issues", "updated_issues", "rejected_items"]].sum().gt(0).all()
