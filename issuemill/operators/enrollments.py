@@ -5,12 +5,14 @@ Verdicts on requests are HTTP status codes, as the service answers them.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime, timedelta
 from http import HTTPStatus
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from issuemill.domain import ENROLLMENT_STATUSES
 from issuemill.functions.times import instant, newest_first
 from issuemill.operators.keyed import first_per_key, lookup
 from issuemill.operators.running import number_rows
@@ -117,10 +119,8 @@ def complete_by_mention(merges: DataFrame, enrollments: DataFrame, issues: DataF
     return first_per_key(matches, ["id"], ["seq"])
 
 
-def enrollment_history(enrollments: DataFrame, issues: DataFrame, status: str | None = None) -> DataFrame:
-    """Each user's enrollments, or only those of one status, newest first, with their issue and the user's totals."""
-    if status is not None:
-        enrollments = enrollments.where(F.col("status") == status)
+def enrollment_history(enrollments: DataFrame, issues: DataFrame) -> DataFrame:
+    """Each user's enrollments, newest first, with their issue and the user's totals."""
     own = enrollments.select(F.col("id").alias("enrollment_id"), "user_id", "status", "enrolled_at", "issue_id")
     per_status = own.groupBy("user_id", F.struct("status").alias("status_key")).agg(F.count("*").alias("status_total"))
     per_user = per_status.groupBy("user_id").agg(F.sum("status_total").alias("user_total"))
@@ -144,6 +144,31 @@ def enrollment_history(enrollments: DataFrame, issues: DataFrame, status: str |
     )
 
 
+def enrollments_by_status(
+    enrollments: DataFrame,
+    users: DataFrame,
+    issues: DataFrame,
+    repos: DataFrame,
+    statuses: Collection[str] = ENROLLMENT_STATUSES,
+) -> DataFrame:
+    """Each known user's enrollments under each of the statuses, newest first, with their issue and its repo."""
+    if unknown := [status for status in statuses if status not in ENROLLMENT_STATUSES]:
+        raise ValueError(f"{unknown[0]!r} is none of the statuses {', '.join(ENROLLMENT_STATUSES)}")
+    listed = enrollments.where(F.col("status").isin(list(statuses))).withColumnRenamed("id", "enrollment_id")
+    own_list = ["user_id", "status"]
+    totals = listed.groupBy(own_list).agg(F.count("*").alias("total"))
+    totals = totals.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    numbered = number_rows(listed, own_list, [newest_first("enrolled_at"), "enrollment_id"], "position")
+
+    shown = ("title", "difficulty", "language", "github_url", "repo_full_name")
+    names = repos.select(F.col("id").alias("repo_id"), F.col("full_name").alias("repo_full_name"))
+    details = lookup(issues, names, "repo_id").select(F.col("id").alias("issue_id"), *shown)
+    detailed = lookup(lookup(numbered, totals, own_list, "inner"), details, "issue_id")
+    return detailed.fillna({"difficulty": "unknown"}).select(
+        "enrollment_id", *own_list, "position", "total", "issue_id", "pr_url", "enrolled_at", "completed_at", *shown
+    )
+
+
 def _requests_of_kind(requests: DataFrame, kind: str, subject: str) -> DataFrame:
     return requests.where(F.col("kind") == kind).select("request_id", "requested_at", "user_id", subject).distinct()
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from issuemill.domain import ENROLLMENT_STATUSES
 from issuemill.jobs import enrollments as enrollment_jobs
 from issuemill.jobs import webhooks as webhook_jobs
 from issuemill.operators import enrollments, lifecycle, notifications, webhooks
@@ -62,6 +65,14 @@ def enrollment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrollments.enrollment_history(*tables(spark, data_dir, "enrollments", "issues"))
 
 
+def enrollments_by_status(
+    spark: SparkSession, data_dir: str, statuses: Collection[str] = ENROLLMENT_STATUSES
+) -> DataFrame:
+    """Each user's enrollments under each status, newest first, with pull request, completion time, issue and repo."""
+    inputs = tables(spark, data_dir, "enrollments", "app_users", "issues", "repos")
+    return enrollments.enrollments_by_status(*inputs, statuses)
+
+
 def transition_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message that each webhook completion and each expiry adds to the outbox."""
     store = scratch_store(spark, data_dir)

@@ -115,6 +115,15 @@ SELECT e.id AS enrollment_id, user_id,
 FROM enrollments e LEFT JOIN issues i ON i.id = issue_id
 """
 
+ENROLLMENTS_BY_STATUS = """
+SELECT e.id AS enrollment_id, user_id, status,
+       row_number() OVER (PARTITION BY user_id, status ORDER BY enrolled_at DESC NULLS FIRST, e.id) AS position,
+       count(*) OVER (PARTITION BY user_id, status) AS total, issue_id, pr_url, enrolled_at, completed_at, title,
+       coalesce(difficulty, 'unknown') AS difficulty, i.language, github_url, full_name AS repo_full_name
+FROM enrollments e LEFT JOIN issues i ON i.id = issue_id LEFT JOIN repos r ON r.id = repo_id
+WHERE status IN ('enrolled', 'completed', 'dropped', 'stale') AND user_id IN (SELECT id FROM app_users)
+"""
+
 TRANSITION_NOTIFICATIONS = f"""
 SELECT e.id AS enrollment_id, e.user_id, if(seq IS NULL, 'stale', 'completed') AS kind,
        if(seq IS NULL,
