@@ -16,6 +16,7 @@ from issuemill.functions.times import DateRange
 from issuemill.jobs import archive, corpus, enrollments, entities, learning, recommendations, rewards
 from issuemill.models import merge_success
 from issuemill.models.boosting import BoostingSettings, TextClassifier
+from issuemill.models.encoder import word_averaging
 from issuemill.operators.archive import ISSUE_DAYS, MERGE_DAYS
 from issuemill.operators.enrollments import STALE_AFTER_DAYS
 from issuemill.operators.webhooks import SignaturePolicy
@@ -38,11 +39,13 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "output": {"required": True, "help": "folder in which the result is published"},
     "model": {"required": True, "help": "folder of the saved model"},
     "classifier": {"help": "folder of a saved classifier that rates the issues as they come in"},
+    "encoder": {"help": "use the vectors that this encoder made, like word-average, not the issues' own"},
     "issue_days": {"type": DateRange.parse, "default": ISSUE_DAYS, "help": "days of the closes, as FIRST..LAST"},
     "merge_days": {"type": DateRange.parse, "default": MERGE_DAYS, "help": "days of the merges, as FIRST..LAST"},
     "rounds": {"type": int, "default": BoostingSettings.rounds, "help": "boosting rounds"},
     "depth": {"type": int, "default": BoostingSettings.depth, "help": "depth of each tree"},
     "rate": {"type": float, "default": BoostingSettings.rate, "help": "learning rate"},
+    "max_fit_rows": {"type": int, "default": BoostingSettings.max_fit_rows, "help": "most rows the trees are fitted to"},
     "seed": {"type": int, "default": BoostingSettings.seed, "help": "seed of all random choices"},
     "as_of": {"type": datetime.fromisoformat, "required": True, "help": "ISO 8601 time, in UTC if it has no offset"},
     "days": {"type": int, "default": STALE_AFTER_DAYS, "help": "days after which an enrollment is stale"},
@@ -153,24 +156,24 @@ def shuffle_corpus(spark, source, output, seed):
 
 
 @_command
-def train_classifier(spark, source, model, rounds, depth, rate, seed):
+def train_classifier(spark, source, model, rounds, depth, rate, seed, max_fit_rows):
     """Train the difficulty classifier on a clean corpus."""
-    settings = BoostingSettings(rounds, depth, rate, seed=seed)
+    settings = BoostingSettings(rounds, depth, rate, seed=seed, max_fit_rows=max_fit_rows)
     learning.train_difficulty_classifier(corpus.read_corpus(spark, source), model, settings)
 
 
 @_command
-def retrain_classifier(spark, tables, source, output, model, rounds, depth, rate, seed):
+def retrain_classifier(spark, tables, source, output, model, rounds, depth, rate, seed, max_fit_rows):
     """Top up and clean a corpus, and replace the difficulty classifier by one trained on it."""
     stored, pages = corpus.read_corpus(spark, source), _read(spark, tables, "api_pages")
-    settings = BoostingSettings(rounds, depth, rate, seed=seed)
+    settings = BoostingSettings(rounds, depth, rate, seed=seed, max_fit_rows=max_fit_rows)
     learning.retrain_classifier(stored, pages, output, model, settings).rows.show()
 
 
 @_command
-def train_archive_classifier(spark, source, model, rounds, depth, rate, seed):
+def train_archive_classifier(spark, source, model, rounds, depth, rate, seed, max_fit_rows):
     """Train a classifier on the archive's training file."""
-    settings = BoostingSettings(rounds, depth, rate, seed=seed)
+    settings = BoostingSettings(rounds, depth, rate, seed=seed, max_fit_rows=max_fit_rows)
     learning.train_archive_classifier(read_csv(spark, source, TRAINING_FILE), model, settings)
 
 
@@ -194,11 +197,17 @@ def publish_feeds(spark, tables, store, output):
 
 
 @_command
-def index_vectors(spark, tables, store, output, seed):
-    """Give issues without a vector one, and divide all vectors into cells."""
+def embed_issues(spark, tables, store):
+    """Give the issues that lack one a sentence vector from the table of word vectors."""
+    recommendations.embed_issues(_store(spark, tables, store), word_averaging(_read(spark, tables, "encoder_tokens")))
+
+
+@_command
+def index_vectors(spark, tables, store, output, encoder, seed):
+    """Divide the issues' vectors into cells."""
     opened = _store(spark, tables, store)
-    recommendations.embed_issues(opened)
-    recommendations.index_issue_vectors(opened.read("issues"), output, seed=seed)
+    issues = recommendations.issues_as_encoded(opened, encoder) if encoder else opened.read("issues")
+    recommendations.index_issue_vectors(issues, output, seed=seed)
 
 
 @_command
@@ -208,10 +217,16 @@ def seed_store(spark, tables, store):
     entities.seed_badges(Store(spark, store))
 
 
+@_command
+def seed_starter_data(spark, store, source):
+    """Load the badge catalog and a Parquet list of starter issues into the store, skipping tables that have rows."""
+    entities.seed_starter_data(Store(spark, store), spark.read.parquet(source))
+
+
 @_command
 def sync_repos(spark, tables, store):
-    """Refresh the tracked repos' issues from the saved listings."""
-    entities.sync_tracked_repos(_store(spark, tables, store), _read(spark, tables, "api_pages"))
+    """Refresh the tracked repos and their issues from the saved listings."""
+    entities.sync_tracked_repos(_store(spark, tables, store), _read(spark, tables, "repo_listings"))
 
 
 @_command
@@ -247,9 +262,10 @@ def settle_rewards(spark, tables, store):
 
 @_command
 def award_overdue(spark, tables, store):
-    """Award the badges and promotions that users have earned but not received."""
+    """Award the streak points, badges and promotions that users have earned but not received."""
     opened = _store(spark, tables, store)
     rewards.backfill_milestone_badges(opened)
+    rewards.award_streak_points(opened)
     rewards.award_participation_badges(opened)
     rewards.award_streak_badges(opened)
     rewards.promote_mentors(opened)

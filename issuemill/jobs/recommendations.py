@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from issuemill.domain import DEFAULT_SEED
-from issuemill.functions.vectors import is_usable
 from issuemill.jobs.outcome import Outcome, reported
-from issuemill.models.encoder import Encoder, fit_encoder, issue_text
+from issuemill.models.encoder import Encoder, issue_text
 from issuemill.operators import cells, feeds
 from issuemill.sources import folders
-from issuemill.sources.scratch import materialize
+from issuemill.sources.scratch import materialize_measured
 from issuemill.sources.store import UPSERT, Change, Store
 from issuemill.sources.tables import TableSource
 
@@ -21,13 +21,26 @@ def publish_feeds(tables: TableSource, output: str, size: int = feeds.FEED_SIZE)
     return Outcome(folders.publish_parquet(rows, output))
 
 
-def embed_issues(store: Store, encoder: Encoder | None = None) -> Outcome:
-    """Give every issue without a usable embedding one, from ``encoder`` or else from a fitted stand-in."""
-    issues = store.read("issues")
-    encode = encoder or fit_encoder(issues)
-    embedded = materialize(issues.where(~is_usable("embedding")).withColumn("embedding", encode(issue_text())))
-    store.commit(Change(UPSERT, "issues", embedded))
-    return Outcome(embedded)
+def embed_issues(store: Store, encoder: Encoder) -> Outcome:
+    """Encode every issue that has no vector of this encoder for its present text, and keep it in ``sentence_vectors``.
+
+    ``issues.embedding`` comes from an outside encoder, whose vectors cannot be compared with these,
+    and is left alone. An issue that the encoder can make nothing of is noted with a null vector.
+    """
+    texts = store.read("issues").select(F.col("id").alias("issue_id"), issue_text().alias("text"))
+    texts = texts.withColumns({"encoder": F.lit(encoder.name), "text_hash": F.xxhash64("text")})
+    due = texts.join(store.read("sentence_vectors"), ["encoder", "issue_id", "text_hash"], "left_anti")
+    encoded = due.drop("text").join(encoder.encode(due.select("issue_id", "text")), "issue_id", "left")
+    encoded, report = materialize_measured(encoded, issues=F.count("*"), with_vector=F.count("embedding"))
+    store.commit(Change(UPSERT, "sentence_vectors", encoded))
+    return reported("embed_issues", encoded, report)
+
+
+def issues_as_encoded(store: Store, encoder_name: str) -> DataFrame:
+    """The issues with one encoder's vectors as their ``embedding``, for ranking by similarity or indexing."""
+    vectors = store.read("sentence_vectors").where(F.col("encoder") == encoder_name)
+    issues = store.read("issues").drop("embedding")
+    return issues.join(vectors.select(F.col("issue_id").alias("id"), "embedding"), "id", "left")
 
 
 def index_issue_vectors(

@@ -1,32 +1,29 @@
-"""A stand-in for the outside sentence encoder, learned from the issues that already have its vectors.
-
-New vectors are only useful in the space of the stored ones. So this is a linear map from hashed
-word counts to that space, fitted by ridge regression. It is pulled toward a random projection,
-which is what remains when no vector is stored yet.
-"""
+"""Sentence encoders, which turn an issue's text into a vector for similarity search."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from issuemill.domain import DEFAULT_SEED
-from issuemill.functions.arrays import matrix, ragged
-from issuemill.functions.vectors import EMBEDDING_SIZE
-from issuemill.operators.cells import unit_vectors
+from issuemill.functions.vectors import elementwise, is_usable, unit_length
+from issuemill.operators.keyed import broadcast_if_few, first_per_key, lookup
+
+_WORD = r"[\p{L}\p{N}_]+"
+_FEW_TOKENS = 500_000
+
+
+@dataclass(frozen=True)
+class Encoder:
+    """Turns rows of ``issue_id`` and ``text`` into rows of ``issue_id`` and ``embedding``, leaving out those it cannot.
 
-# Turns a column of texts into one of embeddings, for instance a pandas UDF around a sentence model.
-Encoder = Callable[[Column], Column]
+    Only vectors of encoders with the same name can be compared.
+    """
 
-# Words are hashed into all features but the last, which is constant so that no text maps to zero.
-_FEATURES = 512
-_RIDGE = 1.0
+    name: str
+    encode: Callable[[DataFrame], DataFrame]
 
 
 def issue_text() -> Column:
@@ -34,55 +31,20 @@ def issue_text() -> Column:
     return F.concat_ws("\n", "title", "description")
 
 
-def fit_encoder(issues: DataFrame, seed: int = DEFAULT_SEED) -> Encoder:
-    """Fit the map to all issues with a usable embedding. The tasks reduce them to normal equations of fixed size."""
-    examples = unit_vectors(issues).select(_hashed_words(issue_text()).alias("words"), "vector")
-    partial_sums = examples.coalesce(issues.sparkSession.sparkContext.defaultParallelism).mapInArrow(
-        _normal_equations, "feature bigint, sums array<double>"
-    )
-    equations = partial_sums.groupBy("feature").agg(
-        vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")
-    )
-    prior = np.random.default_rng(seed).normal(size=(_FEATURES, EMBEDDING_SIZE)) / np.sqrt(EMBEDDING_SIZE)
-    solution = equations.groupBy().applyInArrow(
-        lambda rows: _solve(rows, prior), "feature bigint, weights array<double>"
-    )
-    weights = solution.toArrow().sort_by("feature")["weights"]
-    projection = matrix(weights) if len(weights) else prior
-
-    @F.arrow_udf("array<float>")
-    def project(words: pa.Array) -> pa.Array:
-        vectors = _word_features(words) @ projection
-        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-        return pa.ListArray.from_arrays(
-            np.arange(0, vectors.size + 1, EMBEDDING_SIZE), vectors.astype("float32").ravel()
-        )
-
-    return lambda text: project(_hashed_words(text))
-
-
-def _hashed_words(text: Column) -> Column:
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"(?U)\w+"), 0)
-    return F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(_FEATURES - 1)))
-
-
-def _word_features(words: pa.Array) -> np.ndarray:
-    rows, features = ragged(words)
-    counts = np.bincount(rows * _FEATURES + features, minlength=len(words) * _FEATURES).reshape(-1, _FEATURES)
-    damped = np.log1p(counts)
-    damped[:, -1] = 1
-    return damped / np.linalg.norm(damped, axis=1, keepdims=True)
-
-
-def _normal_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums = np.zeros((_FEATURES, _FEATURES + EMBEDDING_SIZE))
-    for batch in batches:
-        features = _word_features(batch["words"])
-        sums += features.T @ np.hstack([features, matrix(batch["vector"])])
-    yield pa.record_batch({"feature": np.arange(_FEATURES), "sums": list(sums)})
-
-
-def _solve(equations: pa.Table, prior: np.ndarray) -> pa.Table:
-    gram, moments = np.hsplit(matrix(equations.sort_by("feature")["sums"]), [_FEATURES])
-    weights = np.linalg.solve(gram + _RIDGE * np.eye(_FEATURES), moments + _RIDGE * prior)
-    return pa.table({"feature": np.arange(_FEATURES), "weights": list(weights)})
+def word_averaging(tokens: DataFrame, name: str = "word-average") -> Encoder:
+    """The encoder of a ready-made table of word vectors: the direction of the mean vector of a text's words.
+
+    Words are compared in lower case. Of a word's usable vectors, one listed in lower case is
+    preferred, then the lowest ``token_id``. A text without a known word gets no vector.
+    """
+    usable = tokens.where(F.col("token").isNotNull() & is_usable("vector")).withColumn("word", F.lower("token"))
+    preferred = first_per_key(usable, ["word"], [F.col("token") != F.col("word"), "token_id"])
+    lexicon = broadcast_if_few(preferred.select("word", "vector"), _FEW_TOKENS)
+
+    def encode(texts: DataFrame) -> DataFrame:
+        word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
+        known = lookup(texts.select("issue_id", word.alias("word")), lexicon, "word", "inner")
+        totals = known.groupBy("issue_id").agg(elementwise(F.sum, "vector").alias("total")).where(is_usable("total"))
+        return totals.select("issue_id", unit_length("total").cast("array<float>").alias("embedding"))
+
+    return Encoder(name, encode)

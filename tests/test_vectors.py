@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from issuemill.functions.vectors import is_usable
 from issuemill.jobs import recommendations as jobs
-from issuemill.models.encoder import fit_encoder
+from issuemill.models.encoder import Encoder, word_averaging
 from issuemill.operators import cells
 from issuemill.plans import recommendations
+from issuemill.sources.store import UPSERT, Change
 from issuemill.sources.tables import Tables
-from tests.builders import evaluate, table_of, tuples
+from tests.builders import frame, table_of, tuples
 from tests.comparison import assert_same_rows
 
 
@@ -72,37 +72,46 @@ def test_near_copies_may_leave_some_cells_unused(spark):
     assert 1 < centres.count() <= 32 and members.count() == 40
 
 
-def test_the_encoder_puts_new_texts_near_the_stored_vectors_of_their_topic(spark):
-    dice = random.Random(4)
-    topics = [[f"{topic}{number}" for number in range(20)] for topic in ("cache", "docs", "gpu")]
-    issues = [
-        {"id": number, "title": " ".join(dice.sample(topics[number % 3], 6)), "embedding": list(np.eye(32)[number % 3])}
-        for number in range(300)
-    ]
-    encode = fit_encoder(table_of(spark, "issues", issues))
-    vectors = np.array(evaluate(spark, encode(F.col("text")), [" ".join(dice.sample(words, 6)) for words in topics]))
-    assert (np.diag(vectors) > 0.8).all()
-
-
-def test_without_stored_vectors_similar_texts_still_get_similar_vectors(spark):
-    encode = fit_encoder(table_of(spark, "issues", []))
-    texts = ["the cache is slow on a cold start", "The CACHE is slow on a warm start!", "translate all guides", ""]
-    first, similar, other, blank = np.array(evaluate(spark, encode(F.col("text")), texts))
-    assert first @ similar > 0.7 > first @ other
-    assert np.linalg.norm(blank) == pytest.approx(1)
-
-
-def test_embedding_fills_exactly_the_gaps(store):
-    stored = store.read("issues")
-    embedded = jobs.embed_issues(store).rows
-    assert_same_rows(embedded.drop("embedding"), stored.where(~is_usable("embedding")).drop("embedding"))
-    assert_same_rows(store.read("issues"), stored.where(is_usable("embedding")).union(embedded))
-    assert jobs.embed_issues(store).rows.isEmpty()
-
-
-def test_an_outside_encoder_can_be_used(store):
-    embedded = jobs.embed_issues(store, lambda text: F.array_repeat(F.lit(0.5).cast("float"), 32)).rows
-    assert tuples(embedded.select("embedding").distinct(), "*") == [([0.5] * 32,)]
+def test_cells_that_were_stopped_early_are_reported(samples, monkeypatch, caplog):
+    monkeypatch.setattr(cells, "_MAX_PASSES", 1)
+    cells.index_vectors(samples.read("issues"))
+    assert "may not have settled" in caplog.text
+
+
+def test_a_text_gets_the_direction_of_the_sum_of_its_words_vectors(spark):
+    axes = np.eye(32).tolist()
+    listed = [("Slow", axes[5]), ("slow", None), ("slow", axes[0]), ("slow", axes[6]), ("Cache", axes[1]), (None, axes[7])]
+    tokens = [{"token_id": number, "token": word, "vector": vector} for number, (word, vector) in enumerate(listed)]
+    texts = [(1, "SLOW slow-slow cache: cache,\ncache cache unheard_of"), (2, "unheard_of"), (3, "")]
+    encoder = word_averaging(table_of(spark, "encoder_tokens", tokens))
+    [(issue_id, vector)] = tuples(encoder.encode(frame(spark, "issue_id bigint, text string", texts)), "*")
+    assert issue_id == 1 and vector == pytest.approx([0.6, 0.8, *[0] * 30])
+
+
+def test_every_sample_issue_is_encoded_from_its_whole_text(spark, samples, sample_dir):
+    listed = tuples(samples.read("encoder_tokens").dropna(), F.lower("token") == F.col("token"), -F.col("token_id"), "*")
+    by_word = {word.lower(): vector for *_, word, vector in listed if len(vector) == 32 and any(vector)}
+    texts = tuples(samples.read("issues"), "id", "title", "description")
+    encoded = tuples(recommendations.embed_issues(spark, sample_dir), "issue_id", "embedding")
+    for (issue_id, title, description), (encoded_id, vector) in zip(texts, encoded, strict=True):
+        known = [by_word[word] for word in re.findall(r"\w+", f"{title} {description or ''}".lower()) if word in by_word]
+        total = np.sum(known, axis=0)
+        assert encoded_id == issue_id
+        assert np.allclose(vector, total / np.linalg.norm(total), atol=1e-6) if known else vector is None
+
+
+def test_an_issue_is_encoded_once_for_each_text_and_encoder_and_its_own_embedding_stays(store):
+    stored, encoder = store.read("issues"), word_averaging(store.read("encoder_tokens"))
+    first = jobs.embed_issues(store, encoder)
+    assert first.report["issues"] == stored.count() and first.report["with_vector"] > 100
+    assert_same_rows(store.read("issues").select("id", "embedding"), stored.select("id", "embedding"))
+
+    store.commit(Change(UPSERT, "issues", stored.where("id = 5").withColumn("title", F.lit("an edited title"))))
+    assert tuples(jobs.embed_issues(store, encoder).rows, "issue_id") == [(5,)]
+    outside = Encoder("outside", lambda texts: texts.select("issue_id", F.array_repeat(F.lit(0.5), 32).alias("embedding")))
+    assert jobs.embed_issues(store, outside).report["with_vector"] == stored.count()
+    assert tuples(jobs.issues_as_encoded(store, "outside"), "embedding") == [([0.5] * 32,)] * stored.count()
+    assert store.read("sentence_vectors").count() == 2 * stored.count()
 
 
 @pytest.mark.parametrize("query", [recommendations.index_issue_vectors, recommendations.embed_issues])
