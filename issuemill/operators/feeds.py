@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.functions.text import or_empty
-from issuemill.operators.keyed import broadcast_if_few, lookup, top_per_key
+from issuemill.functions.times import instant, whole_days_between
+from issuemill.operators.keyed import broadcast_if_few, last_per_key, lookup, top_per_key
 from issuemill.operators.shelves import ANY_LANGUAGE, SHELF, first_untaken, shelve
+from issuemill.sources.scratch import materialize
 
 FEED_SIZE = 10
 MAX_PAGE_SIZE = 50
@@ -20,6 +23,8 @@ NEUTRAL_SCORE = 0.75
 # The facet value that lets everything pass.
 ALL = "all"
 
+_FEW_ISSUES = 1_000_000
+
 
 def exact_language() -> Column:
     """A user's preference as a list of one language, commas and all."""
@@ -39,12 +44,7 @@ def feeds(
     If any of those is in one of the user's ``languages``, only such issues count and ``in_list``
     is true. A short feed is not topped up from other languages.
     """
-    languages = exact_language() if languages is None else languages
-    wants = users.select(
-        F.col("id").alias("user_id"),
-        F.col("skill_level").alias("difficulty"),
-        F.explode(F.array_union(languages, F.array(F.lit(ANY_LANGUAGE)))).alias("shelf_language"),
-    )
+    wants = _wants(users, exact_language() if languages is None else languages)
     is_preferred = F.col("shelf_language") != ANY_LANGUAGE
     per_shelf = first_untaken(wants, shelve(issues), enrollments, size)
     # A user has one short list for each language that they name, and one more.
@@ -72,58 +72,82 @@ def rank_candidates(candidates: DataFrame, size: int = FEED_SIZE, score: Column
     return top_per_key(scored, "user_id", [F.desc("match_score"), "issue_id"], size)
 
 
-def with_issue_columns(recommended: DataFrame, issues: DataFrame, *columns: str) -> DataFrame:
-    """Add the named columns of each recommended issue."""
-    return lookup(recommended, issues.select(F.col("id").alias("issue_id"), *columns), "issue_id", "inner")
-
+def with_details(
+    recommended: DataFrame,
+    issues: DataFrame,
+    columns: Sequence[str],
+    repos: DataFrame | None = None,
+    repo_columns: Sequence[str] = ("name", "owner"),
+) -> DataFrame:
+    """Add columns of each recommended open issue and, as ``repo_...``, of its repo, which may be missing.
 
-def with_details(recommended: DataFrame, issues: DataFrame, repos: DataFrame) -> DataFrame:
-    """Add what a feed shows of each recommended open issue and of its repo, which may be missing."""
-    names = repos.select(
-        F.col("id").alias("repo_id"), F.col("name").alias("repo_name"), F.col("owner").alias("repo_owner")
-    )
-    described = lookup(issues.where(F.col("state") == "open"), names, "repo_id").fillna({"difficulty": "unknown"})
-    return with_issue_columns(recommended, described, "title", "difficulty", "language", "repo_name", "repo_owner")
+    However many users there are, their feeds mostly share a few issues. So the details of just those
+    are put together first, and broadcast if they are as few as that. ``recommended`` is read twice.
+    """
+    shown = broadcast_if_few(recommended.select("issue_id").distinct(), _FEW_ISSUES)
+    stock = issues.where(F.col("state") == "open").withColumnRenamed("id", "issue_id")
+    details = stock.join(shown, "issue_id", "left_semi").select("issue_id", "repo_id", *columns)
+    if repos is not None:
+        of_repos = repos.select(*(F.col(name).alias(f"repo_{name}") for name in ("id", *repo_columns)))
+        details = lookup(details, of_repos, "repo_id")
+    return lookup(recommended, broadcast_if_few(details.drop("repo_id"), _FEW_ISSUES), "issue_id", "inner")
 
 
 def recommend_issues(
     users: DataFrame, issues: DataFrame, enrollments: DataFrame, repos: DataFrame, size: int = FEED_SIZE
 ) -> DataFrame:
     """Every user's feed, one row per issue, ready to be shown."""
-    detailed = with_details(recommendations(feeds(users, issues, enrollments, size)), issues, repos)
-    return detailed.select(
-        "user_id", "position", "issue_id", "title", "difficulty", "language", "repo_name", "repo_owner"
-    )
+    shown = ("title", "difficulty", "language")
+    detailed = with_details(recommendations(feeds(users, issues, enrollments, size)), issues, shown, repos)
+    return detailed.select("user_id", "position", "issue_id", *shown, "repo_name", "repo_owner")
 
 
 def page_of_matches(
     users: DataFrame, issues: DataFrame, enrollments: DataFrame, language: str | None, offset: int, limit: int
 ) -> DataFrame:
     """For every user, one page of their untaken issues in a language (or in any), and how many there are in all."""
-    if not 1 <= limit <= MAX_PAGE_SIZE:
-        raise ValueError(f"limit must be from 1 to {MAX_PAGE_SIZE}, not {limit}")
-    if offset < 0:
-        raise ValueError(f"offset must not be negative, but is {offset}")
-    in_language = issues if language is None else issues.where(F.col("language") == language)
-    shelves = shelve(in_language.withColumn("language", F.lit(ANY_LANGUAGE)))
-    wants = users.select(
-        F.col("id").alias("user_id"),
-        F.col("skill_level").alias("difficulty"),
-        F.lit(ANY_LANGUAGE).alias("shelf_language"),
-    )
-    pages = first_untaken(wants, shelves, enrollments, limit, offset)
-    stock = broadcast_if_few(shelves.groupBy(*SHELF).agg(F.count("*").alias("stock")))
-    taken = lookup(enrollments.select("user_id", "issue_id"), shelves, "issue_id", "inner")
-    taken_counts = taken.groupBy("user_id", *SHELF).agg(F.count_distinct("issue_id").alias("taken"))
-    want = ["user_id", *SHELF]
-    return lookup(wants.join(taken_counts, want, "left").join(pages, want, "left"), stock, SHELF).select(
+    return _pages(_wants(users, F.array()), _shelves_of(issues, language), enrollments, offset, limit).select(
         "user_id",
-        (F.zeroifnull("stock") - F.zeroifnull("taken")).alias("total"),
+        "total",
         F.zeroifnull(F.array_size("issue_ids")).alias("page_size"),
         F.concat_ws(",", F.col("issue_ids").cast("array<string>")).alias("issue_ids"),
     )
 
 
+def recommendation_cards(
+    users: DataFrame,
+    issues: DataFrame,
+    enrollments: DataFrame,
+    repos: DataFrame,
+    as_of: datetime,
+    language: str | None = None,
+    offset: int = 0,
+    limit: int = FEED_SIZE,
+) -> DataFrame:
+    """One page of every user's matches with all that the app shows of each, and their ``total`` number.
+
+    The matches are the candidates of the user's feed or, given a language, their untaken issues in
+    it. ``days_open`` counts whole days up to ``as_of``, and is 0 if the issue's age is unknown.
+    """
+    if language is None:
+        pages = _pages(_wants(users, exact_language()), shelve(issues), enrollments, offset, limit)
+        pages = last_per_key(pages.where(F.col("total") > 0), ["user_id"], [F.col("shelf_language") != ANY_LANGUAGE])
+    else:
+        pages = _pages(_wants(users, F.array()), _shelves_of(issues, language), enrollments, offset, limit)
+    listed = materialize(pages).select("user_id", "total", F.posexplode("issue_ids").alias("index", "issue_id"))
+    shown = ("title", "description", "difficulty", "language", "state", "github_url", "comment_count")
+    return with_details(listed, issues, [*shown, "created_at"], repos, ["full_name", "stars"]).select(
+        "user_id",
+        (F.col("index") + offset + 1).alias("position"),
+        "total",
+        "issue_id",
+        *shown,
+        F.greatest(whole_days_between("created_at", instant(as_of)), F.lit(0)).alias("days_open"),
+        "repo_full_name",
+        "repo_stars",
+    )
+
+
 def filter_feed(recommended: DataFrame, facets: Sequence[tuple[str, str]]) -> DataFrame:
     """The recommendations that pass each (difficulty, language) setting, in one pass and not renumbered."""
     settings = F.array(
@@ -164,3 +188,33 @@ def with_fallback(ranked: DataFrame, user_feeds: DataFrame) -> DataFrame:
     unserved = user_feeds.join(ranked.where(F.col("position") == 1).select("user_id"), "user_id", "left_anti")
     from_rules = recommendations(unserved).drop("in_list").withColumn("source", F.lit("rules"))
     return ranked.withColumn("source", F.lit("model")).unionByName(from_rules, allowMissingColumns=True)
+
+
+def _wants(users: DataFrame, languages: Column) -> DataFrame:
+    """The shelves that each user looks at: those of their languages, and the one for any language."""
+    return users.select(
+        F.col("id").alias("user_id"),
+        F.col("skill_level").alias("difficulty"),
+        F.explode(F.array_union(languages, F.array(F.lit(ANY_LANGUAGE)))).alias("shelf_language"),
+    )
+
+
+def _shelves_of(issues: DataFrame, language: str | None) -> DataFrame:
+    """Only the shelves for any language, stocked with the issues of one language or of all."""
+    in_language = issues if language is None else issues.where(F.col("language") == language)
+    return shelve(in_language.withColumn("language", F.lit(ANY_LANGUAGE)))
+
+
+def _pages(wants: DataFrame, shelves: DataFrame, enrollments: DataFrame, offset: int, limit: int) -> DataFrame:
+    """For each user and wanted shelf, the ``total`` of untaken issues and one page of their ``issue_ids``."""
+    if not 1 <= limit <= MAX_PAGE_SIZE:
+        raise ValueError(f"limit must be from 1 to {MAX_PAGE_SIZE}, not {limit}")
+    if offset < 0:
+        raise ValueError(f"offset must not be negative, but is {offset}")
+    pages = first_untaken(wants, shelves, enrollments, limit, offset)
+    stock = broadcast_if_few(shelves.groupBy(*SHELF).agg(F.count("*").alias("stock")))
+    taken = lookup(enrollments.select("user_id", "issue_id"), shelves, "issue_id", "inner")
+    taken_counts = taken.groupBy("user_id", *SHELF).agg(F.count_distinct("issue_id").alias("taken"))
+    want = ["user_id", *SHELF]
+    counted = lookup(wants.join(taken_counts, want, "left").join(pages, want, "left"), stock, SHELF)
+    return counted.select(*want, (F.zeroifnull("stock") - F.zeroifnull("taken")).alias("total"), "issue_ids")

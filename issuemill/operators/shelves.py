@@ -14,7 +14,7 @@ from issuemill.functions.text import or_empty
 from issuemill.operators.keyed import MAX_TOP_ROWS, Keys, broadcast_if_few, lookup, top_per_key
 from issuemill.operators.running import number_rows
 from issuemill.session import shuffle_partitions
-from issuemill.sources.scratch import materialize
+from issuemill.sources.scratch import materialize, materialize_measured
 
 SHELF = ("difficulty", "shelf_language")
 ANY_LANGUAGE = ""
@@ -41,20 +41,17 @@ def first_untaken(
 
     A want that finds nothing has an empty list or no row. Wants are served from at most the first
     ``front`` issues of each shelf. Only if a user has taken nearly all of those is that shelf
-    numbered in full.
+    numbered in full. The result is materialized, so it may be read several times.
     """
     taken = enrollments.select("user_id", "issue_id")
-    reach = skip + count + (taken.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0)
-    served = _from_front(wants, shelves, taken, count, skip, min(reach, front))
-    if reach <= front:
-        return served.drop("ran_out")
-
-    served = materialize(served)
-    unserved = served.where("ran_out").select("user_id", *SHELF)
+    served, lacking = materialize_measured(
+        _from_front(wants, shelves, taken, count, skip, front), wants=F.count_if("ran_out")
+    )
     from_front = served.where(~F.col("ran_out")).drop("ran_out")
-    if unserved.isEmpty():
+    if not lacking["wants"]:
         return from_front
-    return from_front.unionByName(_from_anywhere(unserved, shelves, taken, count, skip))
+    unserved = served.where("ran_out").select("user_id", *SHELF)
+    return from_front.unionByName(materialize(_from_anywhere(unserved, shelves, taken, count, skip)))
 
 
 def _from_front(wants: DataFrame, shelves: DataFrame, taken: DataFrame, count: int, skip: int, depth: int) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from issuemill.jobs import recommendations as jobs
-from issuemill.operators import feeds, similarity, webhooks
+from issuemill.models.encoder import word_averaging
+from issuemill.operators import backtest, feeds, similarity, webhooks
 from issuemill.operators.users import with_latest_preferences
-from issuemill.plans.context import SAMPLE_POLICY, scratch_store, table, tables, webhook_log
+from issuemill.plans.context import EXPORT_TIME, SAMPLE_POLICY, scratch_store, table, tables, webhook_log
 from issuemill.session import in_parallel
 from issuemill.sources.scratch import materialize, scratch_folder
 
@@ -30,6 +32,18 @@ def page_recommendations(
     return feeds.page_of_matches(*tables(spark, data_dir, *_FEED_INPUTS), language, offset, limit)
 
 
+def recommendation_cards(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = EXPORT_TIME,
+    language: str | None = None,
+    offset: int = 0,
+    limit: int = feeds.FEED_SIZE,
+) -> DataFrame:
+    """A page of each user's feed ready to show: text, link, comments, age and repo, with the number of matches."""
+    return feeds.recommendation_cards(*tables(spark, data_dir, *_FEED_INPUTS, "repos"), as_of, language, offset, limit)
+
+
 def filter_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's feed under several settings of the difficulty and language facets."""
     return feeds.filter_feed(_recommended_with(spark, data_dir, "difficulty", "language"), FACETS)
@@ -44,7 +58,7 @@ def recommend_by_language_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feeds from each user's latest onboarding choices, matching any of the languages they picked."""
     users, issues, enrollments, requests = tables(spark, data_dir, *_FEED_INPUTS, "app_requests")
     listed = feeds.feeds(with_latest_preferences(users, requests), issues, enrollments, languages=feeds.language_list())
-    recommended = feeds.with_issue_columns(feeds.recommendations(listed), issues, "language")
+    recommended = feeds.with_details(feeds.recommendations(listed), issues, ["language"])
     return recommended.select("user_id", "position", "issue_id", "language", "in_list")
 
 
@@ -54,19 +68,23 @@ def rank_by_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rank_by_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like ``rank_by_similarity``, but on large shelves only the cells nearest to the user are searched."""
+    """Like ``rank_by_similarity``, but only the cells nearest to the user are searched."""
     return similarity.rank_by_similarity(*tables(spark, data_dir, *_FEED_INPUTS), exact=False)
 
 
 def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Similarity-ranked issues for the users that have any, and the rule-based feed for everyone else."""
-    users, issues, enrollments, repos = tables(spark, data_dir, *_FEED_INPUTS, "repos")
-    user_feeds = materialize(feeds.feeds(users, issues, enrollments))
-    ranked = materialize(similarity.rank_by_similarity(users, issues, enrollments, user_feeds=user_feeds))
-    served = feeds.with_details(feeds.with_fallback(ranked, user_feeds), issues, repos)
+    issues, repos = tables(spark, data_dir, "issues", "repos")
+    served = feeds.with_details(_feeds_by_method(spark, data_dir)["similarity"], issues, ["title"], repos)
     return served.select("user_id", "position", "issue_id", "source", "match_score", "title", "repo_name", "repo_owner")
 
 
+def backtest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how high the rule-based and the similarity feeds showed the issues that users later asked for."""
+    picks = backtest.later_picks(*tables(spark, data_dir, "app_requests", "issues", "enrollments"))
+    return backtest.feed_quality(_feeds_by_method(spark, data_dir), picks, table(spark, data_dir, "app_users"))
+
+
 def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommendations that appear and disappear once the webhook log has closed and reopened issues."""
     users, issues, enrollments = tables(spark, data_dir, *_FEED_INPUTS)
@@ -77,8 +95,9 @@ def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embed_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a vector for every issue that lacks a usable one, and return the new vectors."""
-    return jobs.embed_issues(scratch_store(spark, data_dir)).rows.select(F.col("id").alias("issue_id"), "embedding")
+    """Store a sentence vector, from the table of word vectors, for every issue that lacks one; return the new ones."""
+    encoder = word_averaging(table(spark, data_dir, "encoder_tokens"))
+    return jobs.embed_issues(scratch_store(spark, data_dir), encoder).rows.select("issue_id", "encoder", "embedding")
 
 
 def index_issue_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +106,14 @@ def index_issue_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome.rows.drop("vector")
 
 
+def _feeds_by_method(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    users, issues, enrollments = tables(spark, data_dir, *_FEED_INPUTS)
+    user_feeds = materialize(feeds.feeds(users, issues, enrollments))
+    ranked = materialize(similarity.rank_by_similarity(users, issues, enrollments, user_feeds=user_feeds))
+    return {"rules": feeds.recommendations(user_feeds), "similarity": feeds.with_fallback(ranked, user_feeds)}
+
+
 def _recommended_with(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     users, issues, enrollments = tables(spark, data_dir, *_FEED_INPUTS)
     recommended = feeds.recommendations(feeds.feeds(users, issues, enrollments))
-    return feeds.with_issue_columns(recommended, issues, *columns).select("user_id", "position", "issue_id", *columns)
+    return feeds.with_details(recommended, issues, columns).select("user_id", "position", "issue_id", *columns)

@@ -45,6 +45,15 @@ LEFT JOIN (
 ) m ON m.user_id = id
 """
 
+RECOMMENDATION_CARDS = f"""
+SELECT user_id, position, total, issue_id, title, i.description, i.difficulty, i.language, state, github_url,
+       comment_count, greatest(epoch_us(TIMESTAMPTZ '2025-10-01 00:00:00Z') - epoch_us(i.created_at), 0) // 86400000000
+       AS days_open, full_name AS repo_full_name, stars AS repo_stars
+FROM {_first_ten(f"(SELECT *, count(*) OVER (PARTITION BY user_id) AS total FROM {_candidates(_untaken())})")}
+JOIN issues i ON i.id = issue_id
+LEFT JOIN repos r ON r.id = repo_id
+"""
+
 FILTER_FEED = f"""
 SELECT difficulty_facet, language_facet, user_id, position, issue_id, difficulty, language
 FROM {_FEEDS}
@@ -103,6 +112,26 @@ FROM (
 ) JOIN {_DETAILS} USING (issue_id)
 """
 
+BACKTEST_RECOMMENDATIONS = f"""
+WITH picks AS (
+    SELECT DISTINCT user_id, issue_id
+    FROM app_requests ANTI JOIN enrollments USING (user_id, issue_id)
+    WHERE kind = 'enroll' AND issue_id IN (SELECT id FROM issues WHERE state = 'open')
+),
+per_user AS (
+    SELECT 'rules' AS method, user_id, count(*) AS picked, count(position) AS shown, min(position) AS first_hit
+    FROM picks LEFT JOIN {_FEEDS} USING (user_id, issue_id) GROUP BY ALL
+    UNION ALL
+    SELECT 'similarity', user_id, count(*), count(position), min(position)
+    FROM picks LEFT JOIN ({RECOMMEND_WITH_FALLBACK}) USING (user_id, issue_id) GROUP BY ALL
+)
+SELECT method, skill_level, count(*) AS users, sum(picked)::BIGINT AS picks, sum(shown)::BIGINT AS hits,
+       avg((shown > 0)::INT) AS hit_rate, hits / picks AS recall,
+       avg(coalesce(1 / first_hit, 0)) AS mean_reciprocal_rank
+FROM per_user JOIN app_users ON id = user_id
+GROUP BY method, skill_level
+"""
+
 _REFRESHED_ISSUES = f"(SELECT stored_id AS id, difficulty, language, state FROM ({UPSERT_ISSUES}))"
 
 REFRESH_RECOMMENDATIONS = f"""

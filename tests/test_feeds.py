@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from issuemill.operators import feeds, shelves, similarity
 from issuemill.operators.tiles import TileSize
-from issuemill.plans import recommendations_sql
-from tests.builders import frame, table_of, tuples
+from issuemill.plans import recommendations, recommendations_sql
+from tests.builders import at, frame, table_of, tuples
 from tests.comparison import assert_same_rows, run_sql
 
 FEED_INPUTS = ("app_users", "issues", "enrollments")
 
-# Divides even the small shelves of the test tables into cells and tiles.
-IN_CELLS = similarity.Search(whole_shelf_rows=10, cell_rows=12, recall=0.1, tile=TileSize(40, 10))
+# Leaves most of the work to the second pass, and divides even the small cells of the test tables into tiles.
+IN_CELLS = similarity.Search(fitted_per_cell=8, recall=0.1, tile=TileSize(40, 10))
 
 
 def feed_of(spark, language, taken=(), size=10):
@@ -78,6 +78,19 @@ def test_users_who_took_most_of_a_shelf_are_served_from_its_back(spark, tiny_sli
 def test_a_page_outside_the_limits_is_refused(store, offset, limit):
     with pytest.raises(ValueError, match="limit|offset"):
         feeds.page_of_matches(*map(store.read, FEED_INPUTS), "Python", offset, limit)
+    with pytest.raises(ValueError, match="limit|offset"):
+        feeds.recommendation_cards(*map(store.read, (*FEED_INPUTS, "repos")), at(), None, offset, limit)
+
+
+def test_cards_in_a_chosen_language_show_the_same_page_as_its_list_of_ids(spark, awkward_dir):
+    pages = run_sql(awkward_dir, recommendations_sql.PAGE_RECOMMENDATIONS).to_pylist()
+    expected = [
+        (page["user_id"], position, page["total"], int(issue_id))
+        for page in pages
+        for position, issue_id in enumerate(filter(None, page["issue_ids"].split(",")), 6)
+    ]
+    cards = recommendations.recommendation_cards(spark, awkward_dir, language="Python", offset=5)
+    assert expected and tuples(cards, "user_id", "position", "total", "issue_id") == sorted(expected)
 
 
 def test_the_exact_ranking_is_the_same_when_cells_are_pruned(samples, sample_dir):
@@ -102,9 +115,8 @@ def test_a_large_shelf_of_one_vector_is_ranked_by_id(spark):
     assert tuples(ranked, "position", "issue_id") == [(1, 0), (2, 2), (3, 3)]
 
 
-def test_the_approximate_ranking_gives_true_candidates_that_are_nearly_the_best(samples, sample_dir):
-    search = similarity.Search(whole_shelf_rows=10, cell_rows=12, checked_users=60)
-    ranked = similarity.rank_by_similarity(*map(samples.read, FEED_INPUTS), exact=False, search=search).toPandas()
+def test_the_approximate_ranking_gives_true_candidates_that_are_nearly_the_best(spark, sample_dir):
+    ranked = recommendations.approx_rank_by_similarity(spark, sample_dir).toPandas()
     everything = run_sql(sample_dir, recommendations_sql.RANK_BY_SIMILARITY.replace("<= 10", "> 0")).to_pandas()
     best = everything[everything.position <= 10].groupby("user_id")
 

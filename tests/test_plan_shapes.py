@@ -6,7 +6,11 @@ import re
 
 import pytest
 
+from issuemill.operators.webhooks import route_deliveries
 from issuemill.plans import archive, corpus, enrollments, entities, features, recommendations, rewards
+from issuemill.plans.context import SAMPLE_POLICY
+from issuemill.sources.store import INSERT, Change
+from tests.builders import delivery, table_of, tuples
 from tests.comparison import executed_plan
 
 
@@ -33,13 +37,43 @@ def test_a_body_is_cleaned_once_although_the_text_is_filtered(spark, awkward_dir
     assert executed_plan(features.training_rows(spark, awkward_dir)).count("lower(coalesce(body") == 1
 
 
-def test_the_padded_secret_is_not_printed_in_plans(spark, awkward_dir):
-    assert not re.search("[0-9A-F]{64}", executed_plan(entities.screen_deliveries(spark, awkward_dir)))
+def test_the_padded_secret_is_not_printed_in_plans(spark, awkward_dir, capsys):
+    assert not spark.conf.get("spark.sql.redaction.string.regex", None)
+    screened = entities.screen_deliveries(spark, awkward_dir)
+    screened.toArrow()
+    for mode in ("extended", "formatted", "cost", "codegen"):
+        screened.explain(mode)
+    assert not re.search("[0-9A-F]{64}|6{8}|(54, ?){8}", capsys.readouterr().out)
 
 
-def test_the_feed_reads_neither_descriptions_nor_embeddings(spark, awkward_dir):
-    schemas = re.findall(r"ReadSchema: (\S+)", executed_plan(recommendations.recommend_issues(spark, awkward_dir)))
+def test_repeated_json_keys_are_accepted_whatever_the_session_says(spark, configure):
+    configure("spark.sql.variant.allowDuplicateKeys", False)
+    log = table_of(spark, "webhook_deliveries", [delivery(1, "ping", '{"action": "first", "action": "last"}')])
+    assert tuples(route_deliveries(log, SAMPLE_POLICY), "verdict", "action") == [("ok", "last")]
+
+
+def test_a_small_batch_looks_up_only_its_own_delivery_ids(spark, store):
+    store.commit(Change(INSERT, "seen_deliveries", table_of(spark, "seen_deliveries", [{"delivery_id": "d2", "seq": 1}])))
+    log = table_of(spark, "webhook_deliveries", [delivery(seq, "ping", {}) for seq in (2, 3)])
+    routed = route_deliveries(log, SAMPLE_POLICY, [], seen=store.read("seen_deliveries"))
+    assert re.search(r"PushedFilters: .*In\(delivery_id, \[d2,d3\]\)", executed_plan(routed))
+    assert tuples(routed, "seq", "route") == [(2, "duplicate"), (3, "ignored")]
+
+
+def test_the_feed_moves_only_the_titles_that_it_shows(spark, awkward_dir, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: plans.append(executed_plan(rows)) or checkpoint(rows))
+    last = executed_plan(recommendations.recommend_issues(spark, awkward_dir))
+
+    schemas = re.findall(r"ReadSchema: (\S+)", "".join(plans))
     assert schemas and not any("description" in schema or "embedding" in schema for schema in schemas)
+    # Between the only scan of titles and the shuffle above it, a broadcast join keeps just the recommended issues.
+    [above_scan] = re.findall(r"(?s)(.*)FileScan parquet \[[^\]]*title", "".join(plans))
+    assert sum("title" in schema for schema in schemas) == 1
+    assert re.search("BroadcastHashJoin .* LeftSemi", above_scan.rpartition("Exchange hashpartitioning")[2])
+    assert "BroadcastHashJoin" in last and "SortMergeJoin" not in last
 
 
 @pytest.mark.parametrize(
