@@ -24,6 +24,7 @@ from issuemill.operators.keyed import top_per_key
 from issuemill.sources.scratch import materialize
 
 _SHARDS = "doc_ids array<long>, lengths array<long>, terms array<string>, holders array<int>, docs binary, uses binary"
+_HITS = "query_id long, doc_id long, score double"
 # One part of the index in so many is searched first, which gives the search of the others a threshold to start from.
 _SCOUTING = 8
 
@@ -54,8 +55,8 @@ def terms_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def build_search_index(docs: DataFrame) -> SearchIndex:
-    """Index every whole ``text``. Each batch of rows becomes a shard where it lies, so no text is shuffled.
+def build_search_index(docs: DataFrame, shard_terms: int = 5_000_000) -> SearchIndex:
+    """Index every whole ``text``. Rows form shards of about ``shard_terms`` where they lie, without a shuffle.
 
     A null or empty text is a document of length 0. Repeated rows are separate documents, rows
     without a ``doc_id`` take no part, and other columns are ignored.
@@ -63,7 +64,8 @@ def build_search_index(docs: DataFrame) -> SearchIndex:
     limit_arrow_batches(docs.sparkSession)
     rows = docs.where(F.col("doc_id").isNotNull())
     rows = rows.select(F.col("doc_id").cast("long"), terms_of(text_or_empty()).alias("terms"))
-    shards = materialize(rows.mapInArrow(partial(map, _invert), _SHARDS).withColumn("part", F.spark_partition_id()))
+    invert = partial(_shards, shard_terms=shard_terms)
+    shards = materialize(rows.mapInArrow(invert, _SHARDS).withColumn("part", F.spark_partition_id()))
     n_docs, mean_length = shards.select(F.explode("lengths")).agg(F.count("*"), F.avg("col")).first()
     listed = shards.select(F.inline(F.arrays_zip("terms", "holders")).alias("term", "holders"))
     holders = materialize(listed.groupBy("term").agg(F.sum("holders").alias("holders")))
@@ -71,7 +73,12 @@ def build_search_index(docs: DataFrame) -> SearchIndex:
 
 
 def top_matches(
-    index: SearchIndex, queries: DataFrame, count: int = 10, k1: float = 1.2, b: float = 0.75, block_terms: int = 5_000_000
+    index: SearchIndex,
+    queries: DataFrame,
+    count: int = 10,
+    k1: float = 1.2,
+    b: float = 0.75,
+    block_terms: int = 5_000_000,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``doc_id`` and ``score`` of the ``count`` best documents for each query's whole ``text``.
 
@@ -91,7 +98,7 @@ def top_matches(
     is_scouted = F.col("part") % _SCOUTING == 0
 
     def hits(shards: DataFrame, block: _QueryBlock, floors: np.ndarray) -> DataFrame:
-        return shards.mapInArrow(partial(search, block=block, floors=floors), "query_id long, doc_id long, score double")
+        return shards.mapInArrow(partial(search, block=block, floors=floors), _HITS)
 
     def best(found: DataFrame) -> DataFrame:
         return materialize(top_per_key(found, "query_id", [F.desc("score"), "doc_id"], count))
@@ -107,21 +114,36 @@ def top_matches(
     return reduce(DataFrame.union, answers).select("query_id", F.col("position").alias("rank"), "doc_id", "score")
 
 
-def _invert(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """A batch of documents as one shard. Numbering them by length keeps the scores within a block alike."""
-    batch = batch.take(pc.sort_indices(pc.list_value_length(batch["terms"])))
-    lengths = pc.list_value_length(batch["terms"]).to_numpy().astype(np.int64)
-    terms = batch["terms"].flatten().dictionary_encode()
-    postings = terms.indices.to_numpy().astype(np.int64) << 32 | np.repeat(np.arange(len(batch)), lengths)
-    postings, uses = np.unique(postings, return_counts=True)
+def _shards(batches: Iterator[pa.RecordBatch], shard_terms: int) -> Iterator[pa.RecordBatch]:
+    held, terms = [], 0
+    for batch in batches:
+        held.append(batch)
+        terms += len(batch["terms"].flatten()) + len(batch)
+        if terms >= shard_terms:
+            yield _invert(pa.Table.from_batches(held))
+            held, terms = [], 0
+    if held:
+        yield _invert(pa.Table.from_batches(held))
+
+
+def _invert(rows: pa.Table) -> pa.RecordBatch:
+    """Documents as one shard. Numbering them by length keeps the scores within a block alike."""
+    lengths = pc.list_value_length(rows["terms"]).to_numpy().astype(np.int64)
+    by_length = np.argsort(lengths, kind="stable")
+    terms = pc.list_flatten(rows["terms"]).dictionary_encode().combine_chunks()
+    postings = np.repeat(np.argsort(by_length), lengths)
+    postings |= np.left_shift(terms.indices.to_numpy(), 32, dtype=np.int64)
+    postings.sort()
+    runs = arrays.run_offsets(postings)
+    postings = postings[runs[:-1]]
     return pa.record_batch(
         {
-            "doc_ids": arrays.pack_lists(batch["doc_id"]),
-            "lengths": arrays.pack_lists(lengths),
+            "doc_ids": arrays.pack_lists(rows["doc_id"].to_numpy()[by_length]),
+            "lengths": arrays.pack_lists(lengths[by_length]),
             "terms": arrays.pack_lists(terms.dictionary),
             "holders": arrays.pack_lists(np.bincount(postings >> 32).astype(np.int32)),
             "docs": arrays.pack_bytes(postings.astype(np.uint32)),
-            "uses": arrays.pack_bytes(uses.astype(np.uint32)),
+            "uses": arrays.pack_bytes(np.diff(runs).astype(np.uint32)),
         }
     )
 
@@ -154,17 +176,20 @@ def _search_shards(
     for shard in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
         doc_ids, lengths, holders = (shard[name].flatten().to_numpy() for name in ("doc_ids", "lengths", "holders"))
         (docs, _), (uses, _) = (arrays.unpack_bytes(shard[name], np.uint32) for name in ("docs", "uses"))
-        if not len(docs):
-            continue
+        # Only the lists of terms that some query has are opened.
         list_of = pc.index_in(block.terms, shard["terms"].flatten()).fill_null(-1).to_numpy()
-        rarities = np.zeros(len(holders))
-        rarities[list_of[list_of >= 0]] = block.rarities[list_of >= 0]
+        is_listed = list_of >= 0
+        if not is_listed.any():
+            continue
+        starts, holders = arrays.offsets_of(holders)[list_of[is_listed]], holders[list_of[is_listed]]
+        opened = arrays.ranges(starts, holders)
+        docs, uses = docs[opened], uses[opened]
         saturation = uses * (k1 + 1) / (uses + (k1 * (1 - b + b * lengths / mean_length))[docs])
-        impacts = np.ceil(np.repeat(rarities, holders) * saturation / SCORE_STEP) * SCORE_STEP
+        impacts = np.ceil(np.repeat(block.rarities[is_listed], holders) * saturation / SCORE_STEP) * SCORE_STEP
 
-        lists = list_of[block.numbers]
-        present = np.flatnonzero(lists >= 0)
+        present = np.flatnonzero(is_listed[block.numbers])
+        lists = (np.cumsum(is_listed, dtype=np.int32) - 1)[block.numbers[present]]
         postings = PostingLists(doc_ids, arrays.offsets_of(holders), docs, impacts)
-        postings.search(lists[present], np.searchsorted(present, block.offsets), top)
+        postings.search(lists, np.searchsorted(present, block.offsets), top)
     found = np.nonzero(top.scores)
     yield pa.record_batch({"query_id": block.ids[found[0]], "doc_id": top.doc_ids[found], "score": top.scores[found]})

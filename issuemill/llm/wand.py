@@ -9,13 +9,11 @@ advanced one posting at a time; the same tests are made for all of a shard's doc
 2. The short lists are read. The long ones, which hold most of the postings that a query meets,
    contribute only their block maxima (the shallow move).
 3. A document whose bound reaches the threshold is a pivot. Only for pivots are the long lists read
-   (the deep move). The most promising go first, and each batch of them raises the threshold.
+   (the deep move). If there are many, the most promising go first and raise the threshold.
 """
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 import numpy as np
 
 from issuemill.llm import arrays
@@ -25,8 +23,9 @@ SCORE_STEP = 2.0**-30
 
 _BLOCK_DOCS = 16
 _LONG_LISTS = 128
-_STEP_QUERIES = 16
-_STEP_PIVOTS = 1024
+_STEP_QUERIES = 256
+# Trying some pivots first, to raise the threshold, pays if there are this many times as many in all.
+_GROWTH = 4
 
 
 class TopHits:
@@ -48,22 +47,36 @@ class TopHits:
         self.thresholds[touched] = np.maximum(self.thresholds[touched], self.scores[touched, -1])
 
 
+class _PackedLists:
+    """Lists of numbers as one bytes object each, which is the fastest form to join a few hundred of them from."""
+
+    def __init__(self, flat: np.ndarray, offsets: np.ndarray):
+        self.dtype, self.packed = flat.dtype, arrays.pack_bytes(flat, offsets).to_numpy(zero_copy_only=False)
+
+    def join(self, lists: np.ndarray) -> np.ndarray:
+        return np.frombuffer(b"".join(self.packed[lists].tolist()), self.dtype)
+
+
 class PostingLists:
     """A shard's lists of postings, none empty. A posting is the number of a document and what it adds to its score."""
 
     def __init__(self, doc_ids: np.ndarray, offsets: np.ndarray, docs: np.ndarray, impacts: np.ndarray):
-        self.doc_ids, self.pivots_scored = doc_ids, 0
+        # A block's documents are a column of this grid of slots, so that each row lines up with the block maxima.
+        grid = np.arange(-(-len(doc_ids) // _BLOCK_DOCS) * _BLOCK_DOCS).reshape(_BLOCK_DOCS, -1)
+        slot_of = grid.T.ravel()[: len(doc_ids)].astype(np.min_scalar_type(grid.size))
+        slots, self.doc_ids, self.pivots_scored = slot_of[docs], np.zeros(grid.size, np.int64), 0
+        self.doc_ids[slot_of] = doc_ids
         self.list_maxima = np.maximum.reduceat(impacts, offsets[:-1])
-        self.docs, self.impacts = arrays.pack_bytes(docs.astype(np.intp), offsets), arrays.pack_bytes(impacts, offsets)
+        self.slots, self.impacts = _PackedLists(slots, offsets), _PackedLists(impacts, offsets)
 
         lengths = np.diff(offsets)
         longest = np.argsort(-lengths, kind="stable")[:_LONG_LISTS]
-        self.long_number = np.full(len(lengths), -1)
+        self.long_number = np.full(len(lengths), -1, np.int16)
         self.long_number[longest] = np.arange(len(longest))
         postings = arrays.ranges(offsets[longest], lengths[longest])
-        self.long_impacts = np.zeros((-(-len(doc_ids) // _BLOCK_DOCS) * _BLOCK_DOCS, len(longest)))
-        self.long_impacts[docs[postings], np.repeat(np.arange(len(longest)), lengths[longest])] = impacts[postings]
-        self.block_maxima = self.long_impacts.reshape(-1, _BLOCK_DOCS, len(longest)).max(axis=1).T
+        self.long_impacts = np.zeros((grid.size, len(longest)))
+        self.long_impacts[slots[postings], np.repeat(np.arange(len(longest)), lengths[longest])] = impacts[postings]
+        self.block_maxima = self.long_impacts.reshape(*grid.shape, -1).max(axis=0).T
 
     def search(self, lists: np.ndarray, offsets: np.ndarray, top: TopHits) -> None:
         """Offer every document that may be among the best of a query, given the numbers of each query's lists."""
@@ -78,27 +91,28 @@ class PostingLists:
         is_long = self.long_number[lists] >= 0
         uses_long = np.zeros((len(queries), len(self.block_maxima)))
         uses_long[owners[is_long], self.long_number[lists[is_long]]] = 1
-        partial = self._add_up(lists[~is_long], np.searchsorted(owners[~is_long], np.arange(len(queries) + 1)))
-        bounds = partial.reshape(len(queries), -1, _BLOCK_DOCS) + (uses_long @ self.block_maxima)[:, :, None]
-        bounds = bounds.reshape(partial.shape)[:, : len(self.doc_ids)]
-
-        rows, docs = np.divmod(np.flatnonzero(bounds >= top.thresholds[queries, None]), len(self.doc_ids))
-        order = np.argsort(-bounds[rows, docs] / bounds.max(axis=1)[rows])
-        rows, docs = rows[order], docs[order]
-        while len(rows):
-            (row, rows), (doc, docs) = np.split(rows, [_STEP_PIVOTS]), np.split(docs, [_STEP_PIVOTS])
-            scores = partial[row, doc] + np.einsum("ij,ij->i", self.long_impacts[doc], uses_long[row])
-            top.offer(queries[row], self.doc_ids[doc], scores)
-            self.pivots_scored += len(doc)
-            still = bounds[rows, docs] >= top.thresholds[queries[rows]]
-            rows, docs = rows[still], docs[still]
-
-    def _add_up(self, lists: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """What each query's short lists give each document."""
-        totals = np.zeros((len(offsets) - 1, len(self.long_impacts)))
-        (docs, bounds), (impacts, _) = (
-            arrays.unpack_bytes(column.take(lists), kind) for column, kind in ((self.docs, np.intp), (self.impacts, float))
-        )
-        for total, (start, end) in zip(totals, pairwise(bounds[offsets].tolist())):
-            total[:] = np.bincount(docs[start:end], impacts[start:end], len(total))
-        return totals
+        short_lists = np.split(lists[~is_long], np.searchsorted(owners[~is_long], np.arange(1, len(queries))))
+        found = [
+            self._search_one(*query, top.scores.shape[1])
+            for query in zip(short_lists, uses_long, uses_long @ self.block_maxima, top.thresholds[queries])
+        ]
+        slots, scores = map(np.concatenate, zip(*found))
+        top.offer(np.repeat(queries, [len(own) for own, _ in found]), self.doc_ids[slots], scores)
+
+    def _search_one(
+        self, short_lists: np.ndarray, uses_long: np.ndarray, block_bounds: np.ndarray, threshold: float, count: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The slots of a query's pivots and their scores."""
+        partial = np.bincount(self.slots.join(short_lists), self.impacts.join(short_lists), len(self.doc_ids))
+        bounds = (partial.reshape(_BLOCK_DOCS, -1) + block_bounds).ravel()
+        pivots, step = np.flatnonzero(bounds >= threshold), 2 * count
+        slots, scores = pivots[:0], partial[:0]
+        while len(pivots) > _GROWTH * step:
+            pivots, likeliest = np.split(pivots[np.argpartition(partial[pivots] + bounds[pivots], -step)], [-step])
+            slots, scores = np.append(slots, likeliest), np.append(scores, self._score(likeliest, partial, uses_long))
+            pivots, step = pivots[bounds[pivots] >= np.sort(scores)[-count]], _GROWTH * step
+        return np.concatenate([slots, pivots]), np.concatenate([scores, self._score(pivots, partial, uses_long)])
+
+    def _score(self, slots: np.ndarray, partial: np.ndarray, uses_long: np.ndarray) -> np.ndarray:
+        self.pivots_scored += len(slots)
+        return partial[slots] + self.long_impacts.take(slots, axis=0) @ uses_long
