@@ -53,7 +53,7 @@ class HashArray:
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """For each order from 1 up, the grams' discounted probabilities and the share that contexts leave to the order below."""
+    """For each order from 1 up, the grams' discounted probabilities and what contexts leave to the order below."""
 
     orders: tuple[tuple[HashArray, HashArray], ...]
 

@@ -128,7 +128,8 @@ def _fit(counts: pd.DataFrame, uses: str) -> dict[str, CharacterModel]:
 
 def _entropy_histogram(labelled: DataFrame, models: Mapping[str, CharacterModel]) -> pd.DataFrame:
     """How many rightly identified texts of each language have which entropy and leeway, both rounded."""
-    scored = labelled.select(F.col("lang").alias("label"), _best_language(models).alias("best")).select("label", "best.*")
+    scored = labelled.select(F.col("lang").alias("label"), _best_language(models).alias("best"))
+    scored = scored.select("label", "best.*")
     bins = F.round("entropy", 2).alias("entropy"), F.round(_leeway(F.col("characters")), 1).alias("leeway")
     counted = scored.groupBy("lang", *bins).agg(F.count_if(F.col("lang") == F.col("label")).alias("count"))
     return counted.where(F.col("count") > 0).toArrow().to_pandas()

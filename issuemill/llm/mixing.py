@@ -43,7 +43,12 @@ def weights_by_name(weights: Mapping[str | None, float]) -> Weights:
 def weights_in_turn(cycle: Sequence[float]) -> Weights:
     """Weights dealt from a repeating cycle to the sources in order of code points, the null source last."""
     weights = F.lit([float(weight) for weight in cycle])
-    return lambda source: F.get(weights, (F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1) % len(cycle))
+
+    def weight(source: Column) -> Column:
+        place = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
+        return F.get(weights, place % len(cycle))
+
+    return weight
 
 
 def plan_mix(

@@ -30,6 +30,7 @@ Codebooks = tuple[np.ndarray, np.ndarray]
 # This bounds the table of cell sizes, which travels with the tasks, at about a million numbers.
 _MAX_CENTROIDS = 1024
 _LLOYD_PASSES = 20
+_STEP_POINTS = 4096
 _HITS = "query_id long, vec_id long, cell long, score double"
 
 
@@ -54,7 +55,7 @@ class IndexSettings:
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """All ``entries`` (``vec_id``, ``vector``, ``cell``), where the cells begin, and how many entries a query visits."""
+    """All ``entries`` (``vec_id``, ``vector``, ``cell``), where the cells begin, and how many a query visits."""
 
     entries: DataFrame
     codebooks: Codebooks
@@ -100,9 +101,7 @@ def search(index: MultiIndex, queries: DataFrame) -> DataFrame:
     entry with its own id. Ties go to the smaller ``vec_id``.
     """
     settings = index.settings
-    plan = partial(
-        _probes, codebooks=index.codebooks, offsets=index.cell_offsets, visits=index.visits, block_rows=settings.block_rows
-    )
+    plan = partial(_probes, index.codebooks, index.cell_offsets, index.visits, settings.block_rows)
     queries = _usable(queries).where(F.size("vector") == index.dimension)
     probes = materialize(queries.mapInArrow(plan, "vec_id long, vector array<double>, block long, cells array<long>"))
 
@@ -152,7 +151,8 @@ def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 
 def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    return np.concatenate([_distances(points[part], centroids).argmin(axis=1) for part in arrays.steps(len(points), 4096)])
+    parts = arrays.steps(len(points), _STEP_POINTS)
+    return np.concatenate([_distances(points[part], centroids).argmin(axis=1) for part in parts])
 
 
 def _k_means(points: np.ndarray, count: int) -> np.ndarray:
@@ -203,7 +203,7 @@ def _visits_for_recall(
 
 
 def _probes(
-    batches: Iterator[pa.RecordBatch], codebooks: Codebooks, offsets: np.ndarray, visits: int, block_rows: int
+    codebooks: Codebooks, offsets: np.ndarray, visits: int, block_rows: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """For each query and each block that it visits, the cells to look at there."""
     sizes = np.diff(offsets).tolist()
@@ -217,7 +217,8 @@ def _probes(
             first, last = offsets[cells] // block_rows, (offsets[1:][cells] - 1) // block_rows
             blocks, order, bounds = arrays.group(arrays.ranges(first, last - first + 1))
             listed = arrays.pack_lists(np.repeat(cells, last - first + 1)[order], bounds)
-            yield batch.take([row] * len(blocks)).append_column("block", pa.array(blocks)).append_column("cells", listed)
+            query = batch.take([row] * len(blocks))
+            yield query.append_column("block", pa.array(blocks)).append_column("cells", listed)
 
 
 def _rerank(entries: pa.Table, probes: pa.Table, count: int) -> pa.Table:

@@ -45,7 +45,7 @@ def byte_ranks(tokenizer_dir: str | None = None) -> bpe.Ranks:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix of the corpus's own size takes from each document, its sources weighing 5, 2 and 1 in turn."""
+    """The words that a mix as large as the corpus takes from each document, if sources weigh 5, 2 and 1 in turn."""
     plan = mixing.plan_mix(read_table(spark, data_dir), mixing.weights_in_turn(SOURCE_WEIGHTS))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")

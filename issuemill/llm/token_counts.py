@@ -38,9 +38,9 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, common_pre_tokens: i
     """
     text = text_or_empty()
     # A document's first row carries its size. One without pre-tokens still has a row.
-    uses = docs.select(
-        "doc_id", F.octet_length(text).alias("size"), F.posexplode_outer(_pre_tokens(text, tokenizer))
-    ).select("doc_id", F.col("col").alias("pre_token"), F.when(F.col("pos") > 0, 0).otherwise(F.col("size")).alias("size"))
+    placed = F.posexplode_outer(_pre_tokens(text, tokenizer)).alias("place", "pre_token")
+    uses = docs.select("doc_id", F.octet_length(text).alias("size"), placed)
+    uses = uses.withColumn("size", F.when(F.col("place") > 0, 0).otherwise(F.col("size")))
     distinct = uses.where(F.col("pre_token").isNotNull()).groupBy("pre_token").agg(F.count("*").alias("uses"))
     lexicon = materialize(distinct.withColumn("pieces", _pieces(F.col("pre_token"), tokenizer)))
 

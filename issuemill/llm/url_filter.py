@@ -20,6 +20,7 @@ from issuemill.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+_SIGNALS = ["trust", "distrust"]
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a(?=\s)[^<>]*?\shref\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 
@@ -66,7 +67,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, propagation: Propagation = Pr
     # A host is a seed to the extent that rules allow or block its pages.
     trusted, blocked = (F.count_if(F.col("rule.verdict") == verdict) / F.count("*") for verdict in (ALLOW, BLOCK))
     seeds = materialize(ruled.groupBy("host").agg(trusted.alias("trust"), blocked.alias("distrust")))
-    scored = lookup(ruled, host_scores(host_links(pages), seeds, propagation), "host").fillna(0, ["trust", "distrust"])
+    scored = lookup(ruled, host_scores(host_links(pages), seeds, propagation), "host").fillna(0, _SIGNALS)
 
     by_graph = F.when(F.col("distrust") - F.col("trust") > propagation.threshold, BLOCK).otherwise(ALLOW)
     rule, verdict = F.concat("rule.host", "rule.path"), F.coalesce("rule.verdict", by_graph)
@@ -93,7 +94,7 @@ def host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation = P
     node = ["signal", "host"]
     edges = materialize(lookup(edges, edges.groupBy(*node).agg(F.count("*").alias("degree")), node))
 
-    state = seeds.unpivot("host", ["trust", "distrust"], "signal", "score").where(F.col("score") > 0)
+    state = seeds.unpivot("host", _SIGNALS, "signal", "score").where(F.col("score") > 0)
     state, largest_gain = state.select(*node, "score", F.col("score").alias("gain")), float("inf")
     while largest_gain >= propagation.tolerance:
         passed = propagation.damping * F.col("gain") / F.col("degree")
@@ -103,7 +104,7 @@ def host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation = P
         largest_gain = state.agg(F.max("gain")).first()[0] or 0.0
 
     # Rounding hides the order in which the tasks happened to add.
-    totals = {name: F.sum(F.when(F.col("signal") == name, F.col("score")).otherwise(0)) for name in ("trust", "distrust")}
+    totals = {name: F.sum(F.when(F.col("signal") == name, F.col("score")).otherwise(0)) for name in _SIGNALS}
     return state.groupBy("host").agg(*(F.round(total, 9).alias(name) for name, total in totals.items()))
 
 

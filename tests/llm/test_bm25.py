@@ -64,7 +64,8 @@ def test_many_shards_and_query_blocks_with_copies_and_odd_texts(spark, configure
 def test_most_documents_are_never_scored_in_full():
     dice = np.random.default_rng(2)
     shares = 0.9 / np.arange(1, 601) ** 0.7
-    impacts = (dice.random((600, 4000)) < shares[:, None]) * np.ceil(-np.log(shares)[:, None] * dice.uniform(8, 16, 4000))
+    is_held = dice.random((600, 4000)) < shares[:, None]
+    impacts = is_held * np.ceil(-np.log(shares)[:, None] * dice.uniform(8, 16, 4000))
     terms, docs = np.nonzero(impacts)
     postings = wand.PostingLists(np.arange(4000), arrays.offsets_of(np.bincount(terms)), docs, impacts[terms, docs])
     asked = np.array([dice.choice(600, 12, replace=False, p=shares / shares.sum()) for _ in range(64)])

@@ -26,7 +26,8 @@ def grams_of(*texts):
 def labelled(spark):
     dice = random.Random(1)
     rows = [(lang, prose(dice, dice.randint(5, 150), SYLLABLES[lang])) for lang in ["aa", "aa", "bb"] * 100]
-    return with_clashing_columns(frame(spark, LABELLED, [*rows, rows[0], (None, "unlabelled"), ("cc", None), ("cc", "1")]))
+    rows += [rows[0], (None, "unlabelled"), ("cc", None), ("cc", "1")]
+    return with_clashing_columns(frame(spark, LABELLED, rows))
 
 
 @pytest.fixture(scope="module")

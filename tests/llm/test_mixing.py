@@ -63,7 +63,8 @@ def test_the_sample_mix_meets_the_reshared_targets(spark, sample_dir):
 
 def test_a_hot_source_is_flown_in_lots_and_lands_alike_in_any_layout(spark):
     dice = random.Random(3)
-    rows = [(number, "rare" if number % 50 == 0 else dice.choice(["hot", "hot", None]), dice.randint(0, 99)) for number in range(900)]
+    sources = ("rare" if number % 50 == 0 else dice.choice(["hot", "hot", None]) for number in range(900))
+    rows = [(number, source, dice.randint(0, 99)) for number, source in enumerate(sources)]
     docs, weights = frame(spark, "doc_id bigint, source string, tokens int", rows), {"hot": 1, "rare": 5, None: 2}
     first, second = (
         mixing.plan_mix(layout, mixing.weights_by_name(weights), F.col("tokens"), lot_size=16).toArrow()
@@ -87,7 +88,7 @@ def test_odd_rows_are_planned_and_repeated_whole(spark):
     ]
     mixed = mixing.apply_mix(docs, plan)
     assert mixed.columns == docs.columns
-    assert Counter(tuples(mixed, "doc_id", "copies")) == {(None, "own copies"): 3, (1, "own copies"): 6, (4, "own copies"): 1}
+    assert tuples(mixed, "doc_id", "copies") == [(doc_id, "own copies") for doc_id in [None] * 3 + [1] * 6 + [4]]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None)], [(1, "unlisted", "some words")]])

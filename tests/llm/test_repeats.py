@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
-from itertools import groupby
+from itertools import groupby, islice
 
 import numpy as np
 import pytest
@@ -82,7 +82,8 @@ def test_the_sample_documents_lose_what_brute_force_removes(spark, sample_dir):
 def test_shared_passages_periodic_text_and_odd_rows(spark, width, hot_anchor):
     dice = random.Random(width)
     passages = [prose(dice, dice.randint(3, 25)) for _ in range(12)] + ["ab " * 60, "\0" * 70, "é" * 40]
-    texts = ["".join(dice.choice([prose(dice, 4), *passages])[dice.randint(0, 9) :] for _ in range(6)) for _ in range(150)]
+    parts = (dice.choice([prose(dice, 4), *passages])[dice.randint(0, 9) :] for _ in range(900))
+    texts = ["".join(islice(parts, 6)) for _ in range(150)]
     rows = [(number // 2 - 9, text) for number, text in enumerate([*texts, *ODD_TEXTS, *ODD_TEXTS])]
     rows += [rows[-1], (None, texts[0]), (None, "z" * 60), (None, "z" * 60)]
     assert_cut_as_by_brute_force(spark, rows, width, hot_anchor=hot_anchor, shard_bytes=20_000)
@@ -98,7 +99,9 @@ def test_a_match_must_be_long_enough_and_within_one_earlier_document(spark):
 def test_partly_covered_characters_can_stay_and_other_columns_do(spark):
     docs = with_clashing_columns(documents(spark, [(1, "é shared é"), (2, "© shared è")]))
     cut = remove_repeats(docs, 8, whole_characters=True).where("doc_id = 2")
-    assert tuples(cut, "kept", "shard", "row", "`with.dot`") == [("©è".encode(), "own shard", "own row", "own with.dot")]
+    assert tuples(cut, "kept", "shard", "row", "`with.dot`") == [
+        ("©è".encode(), "own shard", "own row", "own with.dot")
+    ]
 
 
 def test_the_documents_are_shuffled_once_for_all_three_passes(spark, sample_dir):

@@ -24,7 +24,8 @@ WORD_LEVEL = "word_bpe_49k.json"
 
 def stored_by_the_library(rows, name=WORD_LEVEL):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    lists = [[*own.ids, 1] for own in tokenizer.encode_batch([text or "" for _, text in rows], add_special_tokens=False)]
+    texts = [text or "" for _, text in rows]
+    lists = [[*own.ids, 1] for own in tokenizer.encode_batch(texts, add_special_tokens=False)]
     starts = accumulate(map(len, lists), initial=0)
     return [(doc_id, start, len(ids), ids) for (doc_id, _), start, ids in zip(rows, starts, lists)]
 
@@ -51,7 +52,7 @@ def test_odd_and_repeated_rows_in_small_batches(spark, tmp_path, configure, name
 
 
 def test_files_ascend_and_have_stripes_row_indexes_and_bloom_filters(spark, tmp_path, configure):
-    docs = spark.range(0, 80_000, 2).select(F.col("id").alias("doc_id"), F.md5(F.expr("string(id % 999)")).alias("text"))
+    docs = spark.range(0, 80_000, 2).selectExpr("id AS doc_id", "md5(string(id % 999)) AS text")
     layout = Layout(stripe_bytes=100_000, index_stride=1000, bloom_error=0.0001)
     version = write_token_store(docs, str(tmp_path), TokenizerFile.load(tokenizer_path(WORD_LEVEL)), 1, layout)
     files = [orc.ORCFile(path) for path in sorted(Path(version, "tokens").glob("*.orc"))]

@@ -42,7 +42,8 @@ def test_the_longest_fitting_rule_wins(spark):
 
 
 def test_ties_between_rules_go_to_the_longer_host_and_then_to_the_block(spark):
-    rules = [("block", "org", "/ab"), ("allow", "x.org", "/"), ("allow", "y.io", ""), ("block", "Y.io", ""), (None, "io", "")]
+    rules = [("block", "org", "/ab"), ("allow", "x.org", "/"), ("allow", "y.io", ""), ("block", "Y.io", "")]
+    rules.append((None, "io", ""))
     pages = [(1, "http://x.org/ab", ""), (None, "http://y.io", "")]
     assert tuples(judged(spark, pages, rules), "rule", "verdict") == [("x.org/", "allow"), ("y.io", "block")]
 
