@@ -45,7 +45,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "rounds": {"type": int, "default": BoostingSettings.rounds, "help": "boosting rounds"},
     "depth": {"type": int, "default": BoostingSettings.depth, "help": "depth of each tree"},
     "rate": {"type": float, "default": BoostingSettings.rate, "help": "learning rate"},
-    "max_fit_rows": {"type": int, "default": BoostingSettings.max_fit_rows, "help": "most rows the trees are fitted to"},
+    "max_fit_rows": {"type": int, "default": BoostingSettings.max_fit_rows, "help": "most labelled rows fitted"},
     "seed": {"type": int, "default": BoostingSettings.seed, "help": "seed of all random choices"},
     "as_of": {"type": datetime.fromisoformat, "required": True, "help": "ISO 8601 time, in UTC if it has no offset"},
     "days": {"type": int, "default": STALE_AFTER_DAYS, "help": "days after which an enrollment is stale"},

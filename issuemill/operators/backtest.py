@@ -18,7 +18,8 @@ def later_picks(requests: DataFrame, issues: DataFrame, enrollments: DataFrame)
     """The distinct issues that each user asked to take on and that a feed could have shown: open and not yet taken."""
     asked = requests.where(F.col("kind") == "enroll").select(_PAIR).dropna().distinct()
     open_ids = issues.where(F.col("state") == "open").select(F.col("id").alias("issue_id"))
-    return lookup(asked.join(enrollments.select(_PAIR).distinct(), _PAIR, "left_anti"), open_ids, "issue_id", "left_semi")
+    untaken = asked.join(enrollments.select(_PAIR).distinct(), _PAIR, "left_anti")
+    return lookup(untaken, open_ids, "issue_id", "left_semi")
 
 
 def feed_quality(feeds: Mapping[str, DataFrame], picks: DataFrame, users: DataFrame) -> DataFrame:

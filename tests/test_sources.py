@@ -137,7 +137,7 @@ def test_merged_changes_keep_their_effect_and_leave_a_large_copy_alone(spark, tm
     store, table = Store(spark, str(tmp_path), max_changes=2), "contributor_experience"
     expected = {f"{number:02}": 0 for number in range(30)}
     store.commit(Change(REPLACE, table, experience(spark, *expected.items())))
-    steps = [(UPSERT, "01"), (DELETE, "02"), (INSERT, "30"), (DELETE, "01"), (UPSERT, "02"), (DELETE, "30"), (UPSERT, "03")]
+    steps = zip([UPSERT, DELETE, INSERT, DELETE, UPSERT, DELETE, UPSERT], ["01", "02", "30", "01", "02", "30", "03"])
     for number, (action, name) in enumerate(steps, 1):
         store.commit(Change(action, table, experience(spark, (name, number))))
     del expected["01"]

@@ -88,11 +88,11 @@ def test_seeding_copies_whole_tables_and_skips_those_with_rows(spark, store, tmp
 
 def test_starter_issues_find_their_repo_by_position_and_are_seeded_once(spark, tmp_path):
     store = store_with(spark, tmp_path, repos=[{"id": 30}, {"id": 7}])
-    starters = frame(spark, "id bigint, github_issue_id bigint, repo_index int", [(1, 101, 1), (2, 102, 0), (3, 103, 2)])
+    starters = frame(spark, "id bigint, title string, repo_index int", [(1, "a", 1), (2, "b", 0), (3, "c", 2)])
     with pytest.raises(ValueError, match="no repo"):
         entities.seed_starter_data(store, starters)
     first, second = (entities.seed_starter_data(store, rows) for rows in (starters.where("id < 3"), starters))
-    assert tuples(second.rows, "id", "github_issue_id", "repo_id", "state") == [(1, 101, 30, "open"), (2, 102, 7, "open")]
+    assert tuples(second.rows, "id", "title", "repo_id", "state") == [(1, "a", 30, "open"), (2, "b", 7, "open")]
     for table, rows in (("badges", 8), ("issues", 2)):
         assert first.report[table] == {"rows_found": 0, "rows_written": rows}
         assert second.report[table] == {"rows_found": rows, "rows_written": 0}
@@ -210,7 +210,7 @@ def test_streak_weeks_are_paid_once_and_bring_badges_and_a_promotion(spark, tmp_
         spark,
         tmp_path,
         app_users=[{"id": 1, "is_mentor": False}],
-        enrollments=[{"id": n, "user_id": 1, "status": "completed", "completed_at": time} for n, time in enumerate(times)],
+        enrollments=[{"user_id": 1, "status": "completed", "completed_at": time} for time in times],
         points_log=[{"id": 4, "user_id": 1, "points": 470, "reason": "streak", "created_at": at(6, 86_399)}],
         user_badges=[{"id": 1, "user_id": 1, "badge": "5_prs_merged"}],
     )
@@ -222,7 +222,7 @@ def test_streak_weeks_are_paid_once_and_bring_badges_and_a_promotion(spark, tmp_
     assert tuples(store.read("points_log"), "id", "points") == [(4, 470), (5, 20), (6, 20)]
     assert tuples(store.read("user_standings"), "*") == [(1, 510, True)]
     assert tuples(store.read("app_users"), "is_mentor") == [(True,)] and store.read("user_badges").count() == 4
-    assert tuples(store.read("reward_events").groupBy("event_type").count(), "*") == [("badge_earned", 3), ("streak", 2)]
+    assert tuples(store.read("reward_events"), "event_type") == [("badge_earned",)] * 3 + [("streak",)] * 2
 
 
 def test_a_settlement_leaves_all_its_tables_in_agreement(store):

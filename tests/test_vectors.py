@@ -80,7 +80,7 @@ def test_cells_that_were_stopped_early_are_reported(samples, monkeypatch, caplog
 
 def test_a_text_gets_the_direction_of_the_sum_of_its_words_vectors(spark):
     axes = np.eye(32).tolist()
-    listed = [("Slow", axes[5]), ("slow", None), ("slow", axes[0]), ("slow", axes[6]), ("Cache", axes[1]), (None, axes[7])]
+    listed = zip(["Slow", "slow", "slow", "slow", "Cache", None], [axes[5], None, axes[0], axes[6], axes[1], axes[7]])
     tokens = [{"token_id": number, "token": word, "vector": vector} for number, (word, vector) in enumerate(listed)]
     texts = [(1, "SLOW slow-slow cache: cache,\ncache cache unheard_of"), (2, "unheard_of"), (3, "")]
     encoder = word_averaging(table_of(spark, "encoder_tokens", tokens))
@@ -89,12 +89,14 @@ def test_a_text_gets_the_direction_of_the_sum_of_its_words_vectors(spark):
 
 
 def test_every_sample_issue_is_encoded_from_its_whole_text(spark, samples, sample_dir):
-    listed = tuples(samples.read("encoder_tokens").dropna(), F.lower("token") == F.col("token"), -F.col("token_id"), "*")
+    preferred_last = F.lower("token") == F.col("token"), -F.col("token_id")
+    listed = tuples(samples.read("encoder_tokens").dropna(), *preferred_last, "*")
     by_word = {word.lower(): vector for *_, word, vector in listed if len(vector) == 32 and any(vector)}
     texts = tuples(samples.read("issues"), "id", "title", "description")
     encoded = tuples(recommendations.embed_issues(spark, sample_dir), "issue_id", "embedding")
     for (issue_id, title, description), (encoded_id, vector) in zip(texts, encoded, strict=True):
-        known = [by_word[word] for word in re.findall(r"\w+", f"{title} {description or ''}".lower()) if word in by_word]
+        words = re.findall(r"\w+", f"{title} {description or ''}".lower())
+        known = [by_word[word] for word in words if word in by_word]
         total = np.sum(known, axis=0)
         assert encoded_id == issue_id
         assert np.allclose(vector, total / np.linalg.norm(total), atol=1e-6) if known else vector is None
@@ -108,7 +110,7 @@ def test_an_issue_is_encoded_once_for_each_text_and_encoder_and_its_own_embeddin
 
     store.commit(Change(UPSERT, "issues", stored.where("id = 5").withColumn("title", F.lit("an edited title"))))
     assert tuples(jobs.embed_issues(store, encoder).rows, "issue_id") == [(5,)]
-    outside = Encoder("outside", lambda texts: texts.select("issue_id", F.array_repeat(F.lit(0.5), 32).alias("embedding")))
+    outside = Encoder("outside", lambda texts: texts.selectExpr("issue_id", "array_repeat(0.5D, 32) AS embedding"))
     assert jobs.embed_issues(store, outside).report["with_vector"] == stored.count()
     assert tuples(jobs.issues_as_encoded(store, "outside"), "embedding") == [([0.5] * 32,)] * stored.count()
     assert store.read("sentence_vectors").count() == 2 * stored.count()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 import pytest
@@ -89,7 +90,7 @@ def test_the_first_badge_waits_for_the_first_verified_completion(ask):
 
 def test_lost_and_doubled_awards_are_found(ask):
     done = [completion(1), completion(2), completion(1, 2, pr_url=""), completion(2, 2), completion(1, 3)]
-    ledger = [entry(150), entry(20, reason="streak"), entry(100, user_id=2), entry(100, user_id=2), entry(150, user_id=3)]
+    ledger = [entry(150), entry(20, reason="streak"), *[entry(100, user_id=2)] * 2, entry(150, user_id=3)]
     assert tuples(ask("reconcile_points", enrollments=done, points_log=ledger), "*") == [
         (1, 250, 150, 100), (2, 100, 200, -100)
     ]
@@ -127,7 +128,8 @@ def test_the_leaderboard_has_ten_places_and_breaks_ties_by_id(ask):
 
 
 def test_each_row_breaks_each_kind_of_rule_once(ask):
-    users = [{**USER, "github_id": 1}, {**USER, "github_id": 1, "skill_level": "guru"}, {**USER, "github_username": "n" * 101}]
+    users = [{**USER, "github_id": 1}, {**USER, "github_id": 1, "skill_level": "guru"}]
+    users.append({**USER, "github_username": "n" * 101})
     stored = [{"user_id": user_id, "issue_id": 404, "status": "enrolled"} for user_id in (1, 1, 404)]
     assert tuples(ask("check_constraints", app_users=users, enrollments=stored).where("violations > 0"), "*") == [
         *(("app_users", rule, 1) for rule in ("enum", "length", "not_null", "unique")),
@@ -137,8 +139,9 @@ def test_each_row_breaks_each_kind_of_rule_once(ask):
 
 
 def test_noise_is_matched_inside_words_and_from_just_over_thirty_percent(ask):
-    rows = [{"title": "Apply this update now"}, {"title": "Site", "body": "is down"}, {"title": "ééé4567890"}, {"title": "éééé567890"}]
-    assert tuples(ask("flag_corpus_noise", labeled_issues=[*rows, {"title": "Dependency Dashboard"}]), "*") == [
+    titles = ["Apply this update now", "Site", "ééé4567890", "éééé567890", "Dependency Dashboard"]
+    rows = [{"title": title, "body": "is down"} for title in titles]
+    assert tuples(ask("flag_corpus_noise", labeled_issues=rows), "*") == [
         (1, False, True, False, False),
         (2, False, False, False, False),
         (3, False, False, False, False),
@@ -155,12 +158,29 @@ def test_a_copy_that_is_too_short_does_not_hide_a_later_one(ask):
 
 def test_term_weights_are_damped_counts_times_rarity_at_unit_length(ask):
     # Only "parser" (three of six texts) and "cache" (four) are in three texts; no pair of words is.
-    bodies = ["parser parser one cache", "parser two cache", "cache three parser", "cache number four", "fifth of all", "sixth, at last"]
+    bodies = ["parser parser one cache", "parser two cache", "cache three parser", "cache number four"]
+    bodies += ["fifth of all", "sixth, at last"]
     weights = ask("tfidf_weights", labeled_issues=[{"body": body, "difficulty_label": "beginner"} for body in bodies])
     cache, parser = math.log(7 / 5) + 1, (1 + math.log(2)) * (math.log(7 / 4) + 1)
     length = math.hypot(cache, parser)
     assert tuples(weights.where("row_no IN (1, 4, 5)"), "*") == [
-        (1, "cache", 1, pytest.approx(cache / length)), (1, "parser", 2, pytest.approx(parser / length)), (4, "cache", 1, 1)
+        (1, "cache", 1, pytest.approx(cache / length)),
+        (1, "parser", 2, pytest.approx(parser / length)),
+        (4, "cache", 1, 1),
+    ]
+
+
+def test_later_merges_move_a_label_from_beginner_to_intermediate(ask):
+    def event(day, kind, **payload):
+        body = json.dumps({"action": "closed", "sender": {"login": "ada"}, **payload})
+        return {"type": kind, "actor": {"login": "ada"}, "created_at": at(day).replace(year=2019), "payload": body}
+
+    issue = {"title": "t" * 11, "body": "b" * 21, "state_reason": "completed"}
+    merges = [event(day, "PullRequestEvent", pull_request={"merged": True}) for day in range(4)]
+    closes = [event(day, "IssuesEvent", issue=issue) for day in (3, 4, 5, 6)]
+    matrix = ask("label_leakage_matrix", archive_events=merges + closes)
+    assert tuples(matrix.where("issue_rows > 0"), "*") == [
+        ("intermediate", "beginner", 1, 0.25), ("intermediate", "intermediate", 3, 0.75)
     ]
 
 
@@ -207,7 +227,7 @@ def test_the_feeds_of_five_users_over_twenty_starter_issues(ask):
 
 def test_a_card_counts_all_matches_and_whole_days(ask):
     opened = [at(-3), at(-3, seconds=1), at(2), None, *[at()] * 8]
-    issues = [{**OPEN, "language": "Go", "repo_id": number, "created_at": time} for number, time in enumerate(opened, 1)]
+    issues = [{**OPEN, "language": "Go", "repo_id": n, "created_at": time} for n, time in enumerate(opened, 1)]
     cards = ask(
         "recommendation_cards",
         app_users=[{**USER, "primary_language": "Go"}],
