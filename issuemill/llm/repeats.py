@@ -16,10 +16,12 @@ every document still makes no large bucket.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -126,7 +128,8 @@ class _Search:
         (tags, offsets), (uses, _) = (arrays.unpack_bytes(reports[name], np.uint32) for name in ("tags", "uses"))
         _, anchor = np.unique(tags, return_inverse=True)
         verdicts = np.digitize(np.bincount(anchor, uses), [2, max(self.hot_anchor, 2)]).astype(np.uint8)
-        return reports.select(["bucket", "shard"]).append_column("verdicts", arrays.pack_bytes(verdicts[anchor], offsets))
+        answers = arrays.pack_bytes(verdicts[anchor], offsets)
+        return reports.select(["bucket", "shard"]).append_column("verdicts", answers)
 
     def send_pieces(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
         shard = _Shard(rows)
@@ -146,7 +149,8 @@ class _Search:
 
     def mark_repeats(self, parcels: pa.Table) -> pa.Table:
         """Answer each parcel with its runs of windows that have a previous factor. Notes of copies pass through."""
-        pieces, offsets = arrays.unpack_bytes(parcels["pieces"], self.piece_type)
+        unpacked = _each(zstandard.ZstdDecompressor().decompress, parcels["pieces"])
+        pieces, offsets = arrays.unpack_bytes(unpacked, self.piece_type)
         windows = pieces["windows"].astype(np.int32)
         piece, skipped = np.repeat(np.arange(len(pieces)), windows), arrays.ranges(0, windows)
         lengths = (windows[piece] + self.window - 1 - skipped).astype(np.int32)
@@ -201,11 +205,14 @@ class _Search:
         buckets, order, offsets = arrays.group(pieces.keys % np.uint64(8 * self.shards))
         pieces = pieces[order]
         fields = [shard.times[shard.row_at(pieces.starts)], pieces.starts, pieces.windows, self._bytes(shard, pieces)]
-        return shard.message(buckets, pieces=arrays.pack_bytes(np.rec.fromarrays(fields, self.piece_type), offsets))
+        packed = arrays.pack_bytes(np.rec.fromarrays(fields, self.piece_type), offsets)
+        # The shuffle's own codec only removes repeats, of which a parcel of unrelated pieces has few.
+        return shard.message(buckets, pieces=_each(zstandard.ZstdCompressor(level=1).compress, packed))
 
     def _repeated_windows(self, shard: _Shard, answers: pa.Table) -> np.ndarray:
         """For each position of the shard, whether an earlier document holds the window that starts there."""
-        (marks, _), (copies, _) = arrays.unpack_bytes(answers["marks"], _MARK), arrays.unpack_bytes(answers["copies"], _COPY)
+        marks, _ = arrays.unpack_bytes(answers["marks"], _MARK)
+        copies, _ = arrays.unpack_bytes(answers["copies"], _COPY)
         is_later = shard.times[shard.row_at(copies["start"])] > shard.times[shard.row_at(copies["original"])]
         repeated = np.zeros(len(shard.data), bool)
         for runs in (marks, copies[is_later]):
@@ -230,3 +237,7 @@ class _Search:
             for _ in range(3):
                 starts, ends = starts + is_continuation[starts], ends - is_continuation[ends]
         return starts[starts < ends], ends[starts < ends]
+
+
+def _each(recode: Callable[[bytes], bytes], column: arrays.ArrowColumn) -> pa.Array:
+    return pa.array([value and recode(value) for value in column.to_pylist()], pa.binary())
