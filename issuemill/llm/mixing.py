@@ -29,7 +29,8 @@ from issuemill.sources.scratch import materialize
 Weights = Callable[[Column], Column]
 
 _CONSTRAINTS = 2
-_TEAM = 32
+# A team has at least so many units, which weigh so many times the largest unit, or they could not make up for it.
+_TEAM, _COUNTERWEIGHT = 32, 8
 _DECIDED = 1e-9
 
 
@@ -144,7 +145,8 @@ def flight(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator)
     """
     chances = _snapped(chances)
     while len(undecided := np.flatnonzero(chances % 1)) > _CONSTRAINTS:
-        teams = max(len(undecided) // _TEAM, 1)
+        counterweights = sizes[undecided].sum() // max(_COUNTERWEIGHT * sizes[undecided[0]], 1)
+        teams = int(max(min(len(undecided) // _TEAM, counterweights), 1))
         members = undecided[: len(undecided) // teams * teams].reshape(-1, teams)
         now = chances[members]
         direction = _balanced_direction(now, sizes[members])

@@ -43,6 +43,11 @@ def test_the_flight_keeps_each_units_chance():
     assert np.mean(flights, axis=0) == pytest.approx(chances, abs=0.04)
 
 
+def test_a_very_long_document_is_not_left_for_the_landing():
+    sizes = np.r_[20_000, np.linspace(800, 10, 500).round()]
+    assert all(mixing.flight(np.full(501, 0.4), sizes, np.random.default_rng(seed))[0] in (0, 1) for seed in range(10))
+
+
 def test_the_landing_takes_the_rounding_that_best_keeps_the_size():
     assert mixing.landing(np.array([1, 0.4, 0.4]), np.array([50.0, 10, 8])).tolist() == [1, 0, 1]
     assert mixing.landing(np.array([1.0, 0]), np.array([5.0, 1])).tolist() == [1, 0]
