@@ -41,7 +41,7 @@ class LanguageIdentifier:
 
 
 def train_identifier(
-    labelled: DataFrame, false_rejections: float = 0.001, least_margin: float = 1.0, max_grams: int = 4_000_000
+    labelled: DataFrame, false_rejections: float = 0.001, least_margin: float = 0.5, max_grams: int = 4_000_000
 ) -> LanguageIdentifier:
     """Learn from the whole ``text`` and the ``lang`` of every row that has a language and a letter.
 

@@ -90,6 +90,13 @@ def test_own_texts_are_kept_and_foreign_ones_rejected(spark, identifier):
     assert all((score < 0.5) == rejected for _, _, rejected, score, _ in found)
 
 
+def test_the_margins_reject_about_the_asked_share_of_new_texts(spark, labelled):
+    dice = random.Random(4)
+    fresh = documents(spark, [(number, prose(dice, dice.randint(5, 150), SYLLABLES["aa"])) for number in range(300)])
+    strict = language_id.train_identifier(labelled, false_rejections=0.25, least_margin=1e-3)
+    assert 0.08 < language_id.identify_languages(fresh, strict).where("rejected").count() / 300 < 0.45
+
+
 def test_models_keep_within_their_bound(labelled, identifier):
     def sizes(trained):
         return [len(model.orders[-1][0].hashes) for model in trained.models.values()]
