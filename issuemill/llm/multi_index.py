@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from issuemill.llm import arrays
 from issuemill.operators.keyed import broadcast_if_few, lookup, top_per_key
+from issuemill.operators.sampling import sample_rows
 from issuemill.sources.scratch import materialize
 
 Codebooks = tuple[np.ndarray, np.ndarray]
@@ -83,7 +84,7 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
         nothing = np.zeros((1, 0))
         return MultiIndex(vectors.withColumn("cell", F.lit(0)), (nothing, nothing), np.zeros(2, np.int64), 0, settings)
 
-    sample = vectors.orderBy(F.xxhash64(F.lit(settings.seed), "vec_id")).limit(settings.sample_rows).toArrow()
+    sample = sample_rows(vectors, settings.sample_rows, "vec_id", settings.seed).toArrow()
     centroids = min(math.ceil(math.sqrt(count / settings.cell_rows)), _MAX_CENTROIDS, len(sample))
     codebooks = tuple(_k_means(half, centroids) for half in _halves(_matrix(sample["vector"])))
     entries = materialize(vectors.withColumn("cell", _cell(codebooks)))
