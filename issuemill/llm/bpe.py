@@ -1,9 +1,9 @@
 """Byte-level byte-pair encoding by merge replay, and decoding.
 
 The usual encoder takes one word and searches it for its best pair, again and again. Here a task
-lays out all the distinct words of its part of the corpus and replays the merges over them in rank
-order. An inverted index from each pair to its positions tells a merge where to go, and only the
-pairs beside a merged one are looked up anew.
+lays out all the words of a batch of the corpus that it has not met before, and replays the merges
+over them in rank order. An inverted index from each pair to its positions tells a merge where to
+go, and only the pairs beside a merged one are looked up anew.
 """
 
 from __future__ import annotations
@@ -74,7 +74,7 @@ def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(WordEncoder(partial(encode_words, ranks=ranks)).encode, batches)
+        yield from _encode_batches(batches, ranks)
 
     limit_arrow_batches(docs.sparkSession)
     return docs.withColumn("ids", encode_texts(text_or_empty()))
@@ -86,19 +86,36 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     They are bytes because a stretch of ids may end inside a character. A null list gives none;
     an id that the vocabulary lacks is an error.
     """
-    tokens = ranks.tokens
 
     @F.arrow_udf("binary")
-    def decode_ids(lists: pa.Array) -> pa.Array:
-        ids, offsets = arrays.unpack_lists(lists)
-        pieces = tokens.take(ids)
-        if pieces.null_count:
-            raise ValueError("An id is not in the vocabulary")
-        data, piece_offsets = arrays.unpack_bytes(pieces)
-        return arrays.pack_bytes(data, piece_offsets[offsets])
+    def decode_lists(lists: pa.Array) -> pa.Array:
+        return decode_ids(lists, ranks.tokens)
 
     limit_arrow_batches(encoded.sparkSession)
-    return encoded.withColumn("decoded", decode_ids("ids"))
+    return encoded.withColumn("decoded", decode_lists("ids"))
+
+
+def round_trip(docs: DataFrame, ranks: Ranks) -> DataFrame:
+    """The result of ``encode`` and then ``decode``, from one Python worker for each task instead of two."""
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _encode_batches(batches, ranks):
+            yield pa.StructArray.from_arrays([ids, decode_ids(ids, ranks.tokens)], ["ids", "decoded"])
+
+    limit_arrow_batches(docs.sparkSession)
+    both = docs.withColumn("ids", encode_texts(text_or_empty()))
+    return both.withColumns({name: F.col("ids")[name] for name in ("ids", "decoded")})
+
+
+def decode_ids(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    """The bytes of each list's tokens, one after another."""
+    ids, offsets = arrays.unpack_lists(lists)
+    pieces = tokens.take(ids)
+    if pieces.null_count:
+        raise ValueError("An id is not in the vocabulary")
+    data, piece_offsets = arrays.unpack_bytes(pieces)
+    return arrays.pack_bytes(data, piece_offsets[offsets])
 
 
 def encode_words(words: list[str], ranks: Ranks) -> pa.Array:
@@ -110,6 +127,10 @@ def encode_words(words: list[str], ranks: Ranks) -> pa.Array:
     return arrays.pack_lists(ids, offsets[arrays.offsets_of(np.fromiter(map(len, matches), np.int64))])
 
 
+def _encode_batches(batches: Iterator[pa.Array], ranks: Ranks) -> Iterator[pa.Array]:
+    return map(WordEncoder(partial(encode_words, ranks=ranks)).encode, batches)
+
+
 class _Replay:
     """Pre-tokens as linked lists of tokens. A token sits at the position of its first byte."""
 

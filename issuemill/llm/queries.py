@@ -79,8 +79,7 @@ def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document; return its number of tokens and digests of the ids and the decoded bytes."""
-    ranks = byte_ranks(tokenizer_dir)
-    return bpe.decode(bpe.encode(read_table(spark, data_dir), ranks), ranks).select(
+    return bpe.round_trip(read_table(spark, data_dir), byte_ranks(tokenizer_dir)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _digest_of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), "string").alias("ids_sha256"),

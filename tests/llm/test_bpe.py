@@ -63,13 +63,14 @@ def test_ranks_that_are_no_merge_order_are_refused(tmp_path):
         bpe.encode_words(["abc"], bpe.Ranks.load(str(tmp_path / "ranks")))
 
 
-def test_odd_and_repeated_rows_round_trip(spark):
+@pytest.mark.parametrize("code", [bpe.round_trip, lambda docs, ranks: bpe.decode(bpe.encode(docs, ranks), ranks)])
+def test_odd_and_repeated_rows_round_trip(spark, code):
     (ranks, library), rows = ranks_and_library(), [(None, "no id"), *enumerate(ODD_TEXTS), (13, ODD_TEXTS[13])]
-    coded = bpe.decode(bpe.encode(with_clashing_columns(documents(spark, rows)), ranks), ranks)
+    coded = code(with_clashing_columns(documents(spark, rows)), ranks)
     assert tuples(coded, "doc_id", "ids", "decoded", "words") == [
         (doc_id, library(text or ""), (text or "").encode(), "own words") for doc_id, text in rows
     ]
-    assert tuples(bpe.decode(bpe.encode(documents(spark, []), ranks), ranks), "*") == []
+    assert tuples(code(documents(spark, []), ranks), "*") == []
 
 
 def test_decoding_null_and_unknown_ids(spark):
