@@ -48,8 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The ``ids`` of every row of the mix, and whether they decode to its text (``round_trip``). Null is empty."""
-    ranks = queries.byte_ranks()
-    coded = bpe.decode(bpe.encode(docs, ranks), ranks)
+    coded = bpe.round_trip(docs, queries.byte_ranks())
     round_trip = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     n_tokens = F.size("ids").cast("long")
     return coded.select("doc_id", "lang", "source", n_tokens.alias("n_tokens"), "ids", round_trip.alias("round_trip"))
