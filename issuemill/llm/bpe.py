@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -21,6 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from issuemill.llm import arrays
 from issuemill.llm.columns import limit_arrow_batches, text_or_empty
@@ -120,13 +122,28 @@ def decode_ids(lists: pa.Array, tokens: pa.Array) -> pa.Array:
 
 def encode_words(words: list[str], ranks: Ranks) -> pa.Array:
     """The ids of each word: those of its matches of the split pattern, one after another."""
-    matches = list(map(regex.compile(SPLIT_PATTERN).findall, words))
+    matches = _matches(words)
     pre_tokens = pa.array(chain.from_iterable(matches), pa.string()).dictionary_encode()
     merged = _Replay(pre_tokens.dictionary, ranks).run()
     ids, offsets = arrays.unpack_lists(merged.take(pre_tokens.indices))
     return arrays.pack_lists(ids, offsets[arrays.offsets_of(np.fromiter(map(len, matches), np.int64))])
 
 
+def _matches(words: list[str]) -> list[list[str]]:
+    """Each word's matches of the split pattern.
+
+    The ``regex`` package learns of new letters sooner than the tokenizer libraries do. So the rare
+    word with a recent character is split by a library's slower engine, to be cut as they cut it.
+    """
+    find, split = regex.compile(SPLIT_PATTERN).findall, pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
+    return [
+        find(word)
+        if word.isprintable() or "Cn" not in map(unicodedata.category, word)
+        else [match for match, _ in split.pre_tokenize_str(word)]
+        for word in words
+    ]
+
+
 def _encode_batches(batches: Iterator[pa.Array], ranks: Ranks) -> Iterator[pa.Array]:
     return map(WordEncoder(partial(encode_words, ranks=ranks)).encode, batches)
 

@@ -24,7 +24,9 @@ def _cut_tables() -> tuple[np.ndarray, np.ndarray]:
     asked, allowed = np.zeros(256, np.uint8), np.full((256, 256), _BLANK, np.uint8)
     asked[list(b" \n")], asked[list(PUNCTUATION.encode())] = _BLANK, _MARK
     # Two bytes hold every character below U+0800 whole, and U+3000 is the last white space.
-    letters, blanks = filter(str.isalpha, map(chr, range(0x800))), filter(str.isspace, map(chr, range(0x3001)))
+    # "İ" is no letter here: in lower case it ends in a combining dot, which sticks to punctuation.
+    letters = (own for own in map(chr, range(0x800)) if own.lower().isalpha())
+    blanks = filter(str.isspace, map(chr, range(0x3001)))
     for characters, kinds in ((letters, _BLANK | _MARK), (blanks, 0)):
         for own in map(str.encode, characters):
             allowed[own[-2] if len(own) > 1 else slice(None), own[-1]] = kinds

@@ -50,6 +50,11 @@ def test_every_merge_of_the_vocabulary_is_replayed_rightly(name):
     assert_encoded_as_by_the_library([*tokens, *(token + token.strip() * 2 for token in tokens[::7])], name)
 
 
+def test_characters_of_all_planes_are_split_as_by_the_library():
+    characters = map(chr, (*range(0x3100), *range(0xE000, 0x34000, 11)))
+    assert_encoded_as_by_the_library([f"a{own}'s  {own} 1{own}." for own in characters])
+
+
 def test_an_encoder_that_must_forget_its_words_gives_the_same_ids(monkeypatch):
     monkeypatch.setattr(words, "_MAX_KNOWN_WORDS", 12)
     monkeypatch.setattr(words, "BATCH_BYTES", 20)

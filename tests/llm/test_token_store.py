@@ -7,6 +7,7 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyarrow import orc
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from issuemill.llm import queries
 from issuemill.llm.token_store import Layout, read_token_store, write_token_store
-from issuemill.llm.tokenizer_files import TokenizerFile
+from issuemill.llm.tokenizer_files import TokenizerFile, ids_of, word_encoder
 from tests.builders import tuples
 from tests.comparison import executed_plan
 from tests.llm.corpora import ODD_TEXTS, documents, sample_rows, tokenizer_path, with_clashing_columns
@@ -51,6 +52,12 @@ def test_odd_and_repeated_rows_in_small_batches(spark, tmp_path, configure, name
     assert tuples(read_token_store(spark, str(tmp_path)), "*") == stored_by_the_library(rows, name)
 
 
+def test_no_character_is_encoded_differently_at_the_end_of_a_word():
+    tokenizer = TokenizerFile.load(tokenizer_path(WORD_LEVEL)).build()
+    texts = [f"a{own}. b{own} c{own}'s {own}\nd.{own}" for own in map(chr, range(0x3100))]
+    assert word_encoder(tokenizer).encode(pa.array(texts)).to_pylist() == list(ids_of(tokenizer, texts))
+
+
 def test_files_ascend_and_have_stripes_row_indexes_and_bloom_filters(spark, tmp_path, configure):
     docs = spark.range(0, 80_000, 2).selectExpr("id AS doc_id", "md5(string(id % 999)) AS text")
     layout = Layout(stripe_bytes=100_000, index_stride=1000, bloom_error=0.0001)
