@@ -103,7 +103,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, ce
     fingerprints = fingerprints.select("fingerprint")
     cells = fingerprints.count() * _MEAN_KEYS // cell_keys + 1
     # Few bytes of fingerprints make many keys, so adaptive execution would leave them to too few tasks.
-    spread = fingerprints.repartition(cells // 8 + 1, "fingerprint")
+    # Sorted, a retried task makes the same parcels, and so puts each fingerprint into the same part.
+    spread = fingerprints.repartition(cells // 8 + 1, "fingerprint").sortWithinPartitions("fingerprint")
     parcels = spread.mapInArrow(partial(_deal_keys, cells=cells), "cell long, entries binary")
 
     parts = F.ceil(F.sum(F.length("entries")) / (_ENTRY.itemsize * cell_keys))
