@@ -97,13 +97,18 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     return encoded.withColumn("decoded", decode_lists("ids"))
 
 
-def round_trip(docs: DataFrame, ranks: Ranks) -> DataFrame:
-    """The result of ``encode`` and then ``decode``, from one Python worker for each task instead of two."""
+def round_trip(docs: DataFrame, ranks: Ranks, packed: bool = False) -> DataFrame:
+    """The result of ``encode`` and then ``decode``, from one Python worker for each task instead of two.
 
-    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    If ``packed``, the ``ids`` are no list but the bytes of little-endian unsigned 32-bit integers.
+    """
+
+    @F.arrow_udf(f"struct<ids: {'binary' if packed else 'array<int>'}, decoded: binary>")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in _encode_batches(batches, ranks):
-            yield pa.StructArray.from_arrays([ids, decode_ids(ids, ranks.tokens)], ["ids", "decoded"])
+        for lists in _encode_batches(batches, ranks):
+            flat, offsets = arrays.unpack_lists(lists)
+            ids = arrays.pack_bytes(flat.astype("<u4"), offsets) if packed else lists
+            yield pa.StructArray.from_arrays([ids, decode_ids(lists, ranks.tokens)], ["ids", "decoded"])
 
     limit_arrow_batches(docs.sparkSession)
     both = docs.withColumn("ids", encode_texts(text_or_empty()))

@@ -5,13 +5,10 @@ The tokenizers' files are read from ``tokenizer_dir``, by default the folder nam
 
 from __future__ import annotations
 
-import hashlib
 import os
 import zlib
-from collections.abc import Callable
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,16 +70,15 @@ def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     folder = scratch_folder(spark, "tokens")
     tokenizer = TokenizerFile.load(_tokenizer_path("word_bpe_49k.json", tokenizer_dir))
     write_token_store(read_table(spark, data_dir), folder, tokenizer, END_OF_DOCUMENT)
-    checksum = _digest_of_ids(zlib.crc32, "long").alias("ids_crc32")
-    return read_token_store(spark, folder).select("doc_id", "start", "n_tokens", checksum)
+    return read_token_store(spark, folder).select("doc_id", "start", "n_tokens", _checksum("ids").alias("ids_crc32"))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document; return its number of tokens and digests of the ids and the decoded bytes."""
-    return bpe.round_trip(read_table(spark, data_dir), byte_ranks(tokenizer_dir)).select(
+    return bpe.round_trip(read_table(spark, data_dir), byte_ranks(tokenizer_dir), packed=True).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _digest_of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), "string").alias("ids_sha256"),
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -123,12 +119,12 @@ def _tokenizer_path(name: str, tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
-def _digest_of_ids(digest: Callable[[np.ndarray], int | str], result_type: str) -> Column:
-    """A digest of each row's ``ids`` as little-endian unsigned 32-bit integers."""
+def _checksum(column: str) -> Column:
+    """The CRC-32 of each list of ids as little-endian unsigned 32-bit integers."""
 
-    @F.arrow_udf(result_type)
-    def digest_ids(lists: pa.Array) -> pa.Array:
+    @F.arrow_udf("long")
+    def checksum(lists: pa.Array) -> pa.Array:
         ids, offsets = arrays.unpack_lists(lists)
-        return pa.array([digest(ids[start:end].astype("<u4")) for start, end in pairwise(offsets)])
+        return pa.array([zlib.crc32(ids[start:end].astype("<u4")) for start, end in pairwise(offsets)], pa.int64())
 
-    return digest_ids("ids")
+    return checksum(column)
