@@ -32,6 +32,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def id_or_last() -> Column:
+    """The ``doc_id`` as a number to order by, with null after all others."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else. On ASCII text ``lower`` does just that, and is far faster."""
     is_ascii = F.octet_length(text) == F.length(text)

@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from issuemill.llm import arrays
 from issuemill.llm.anchors import Pieces, cut_pieces, most_windows, single_windows
-from issuemill.llm.columns import named, shard_count, text_or_empty
+from issuemill.llm.columns import id_or_last, named, shard_count, text_or_empty
 from issuemill.llm.suffix_arrays import longest_previous_factors, substrings
 
 _REPORTS = "bucket long, shard long, tags binary, uses binary"
@@ -68,7 +68,7 @@ def remove_repeats(
     search = _Search(min_bytes, whole_characters, shard_count(docs, shard_bytes), hot_anchor)
     rows = docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(search.shards)).alias("shard"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("time"),
+        id_or_last().alias("time"),
         text_or_empty().cast("binary").alias("text"),
         F.struct(*others).alias("row"),
     )

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.llm import arrays
-from issuemill.llm.columns import WORD, ascii_lower, limit_arrow_batches, named, text_or_empty
+from issuemill.llm.columns import WORD, ascii_lower, id_or_last, limit_arrow_batches, named, text_or_empty
 from issuemill.llm.components import connected_components
 from issuemill.llm.golay import spanning_links
-from issuemill.operators.keyed import lookup
+from issuemill.operators.keyed import lookup, top_per_key
 from issuemill.sources.scratch import materialize
 
 # One bit in each half of a 64-bit number, so that one addition counts two bits.
@@ -52,22 +52,31 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     empty texts share fingerprint 0 and are linked like any other. Other columns are ignored.
     """
     prints = materialize(fingerprints(docs, shingle_words))
-    # However many copies a text has, the search sees one fingerprint.
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(spanning_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    rooted = lookup(distinct, roots, "fingerprint").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = _rooted(prints, max_distance)
     firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     labels = lookup(rooted, firsts, "root").select("fingerprint", "component_id")
     return lookup(prints, labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each group of near duplicates, with all its columns.
+    """Keep exactly one row of each group of near duplicates, with all its columns: that with the smallest ``doc_id``.
 
-    Of rows that share a kept id, the one with the first text stays. Rows without an id all stay.
+    A null id comes after all others. Rows that share an id are each judged by their own text; within
+    a group, a hash of the text and then the other columns decide between them.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = docs.select("doc_id", F.struct(*map(named, docs.columns)).alias("row")).join(firsts, "doc_id", "left_semi")
-    rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text")))
-    return rows.where(F.col("copy") == 1).select("row.*").union(docs.where(F.col("doc_id").isNull()))
+    key = F.struct(id_or_last().alias("id"), F.xxhash64("text").alias("digest"))
+    prints = fingerprints(docs.select(key.alias("doc_id"), "text"), shingle_words)
+    firsts = _rooted(prints, max_distance).groupBy("root").agg(F.min("first_id").alias("key")).select("key.*")
+    others = F.struct(*(named(name) for name in docs.columns if name != "text"))
+    rows = docs.select(key.alias("key"), "text", others.alias("others")).select("key.*", "text", "others")
+    # Each task drops its repeats of a row before the one shuffle of the texts, which the join then reuses.
+    rows = top_per_key(rows, firsts.columns, [F.col("others").cast("string")], 1)
+    return rows.join(firsts, firsts.columns, "left_semi").select("text", "others.*").select(*map(named, docs.columns))
+
+
+def _rooted(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with the ``first_id`` that has it and the ``root`` that names its group."""
+    # However many copies a text has, the search sees one fingerprint.
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    roots = connected_components(spanning_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
+    return lookup(distinct, roots, "fingerprint").withColumn("root", F.coalesce("root", "fingerprint"))

@@ -105,7 +105,14 @@ def test_one_document_of_each_group_stays(spark):
     docs = with_clashing_columns(documents(spark, rows))
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert tuples(kept, "doc_id", "copy") == [(None, "own copy"), (3, "own copy"), (7, "own copy")]
+    assert tuples(kept, "doc_id", "copy") == [(3, "own copy"), (7, "own copy")]
+
+
+def test_a_group_keeps_one_row_even_if_ids_are_shared_or_missing(spark):
+    first, second, third, fourth = sorted(prose(random.Random(seed), 300) for seed in range(4))
+    rows = [(1, first), (2, first), (2, second), (2, third), (None, third), (None, fourth), (None, fourth)]
+    kept = simhash.drop_near_duplicates(documents(spark, rows))
+    assert tuples(kept, "*") == [(None, fourth), (1, first), (2, second), (2, third)]
 
 
 def test_no_documents_and_too_wide_a_distance(spark):
