@@ -37,6 +37,8 @@ _SEGMENTS = ((0, 22), (22, 21), (43, 21))
 _LAYOUTS = (("decoded",) * 3, *permutations(("whole", "decoded", "ignored")))
 _MEAN_KEYS = 183
 _ENTRY = np.dtype([("tag", "<u4"), ("fingerprint", "<i8")])
+# So many fingerprints under one key are a crowd, which is flooded in steps of so many comparisons.
+_CROWD, _STEP_PAIRS = 512, 1 << 17
 
 
 def _check_bits() -> np.ndarray:
@@ -116,6 +118,23 @@ def spanning_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, ce
     return tiled.groupBy("cell", "low", "high").applyInArrow(lambda tile: _link_tile(tile, max_distance), EDGES)
 
 
+def flood(bits: np.ndarray, max_distance: int) -> np.ndarray:
+    """For each unsigned fingerprint, the position of the first one that a chain of close pairs leads to.
+
+    A fingerprint is only compared with those that no chain has reached yet. Among near copies these
+    are soon a few strays, so the work grows with the crowd rather than with its square.
+    """
+    firsts, unseen = np.arange(len(bits)), np.arange(len(bits))
+    while len(unseen):
+        first, frontier, unseen = unseen[0], unseen[:1], unseen[1:]
+        while len(frontier) and len(unseen):
+            frontier, step = np.split(frontier, [-(_STEP_PAIRS // len(unseen) + 1)])
+            is_close = (np.bitwise_count(bits[step, None] ^ bits[unseen]) <= max_distance).any(axis=0)
+            firsts[unseen[is_close]] = first
+            frontier, unseen = np.concatenate([unseen[is_close], frontier]), unseen[~is_close]
+    return firsts
+
+
 def _deal_keys(batches: Iterator[pa.RecordBatch], cells: int) -> Iterator[pa.RecordBatch]:
     """One row of entries for each batch and cell. Within its cell, 32 bits of a key's hash stand for the key."""
     for batch in batches:
@@ -134,11 +153,16 @@ def _link_tile(tile: pa.Table, max_distance: int) -> pa.Table:
     starts, sizes = offsets[:-1][sizes > 1], sizes[sizes > 1]
     fingerprints = entries["fingerprint"][order[arrays.ranges(starts, sizes)]]
     nodes, numbers = np.unique(fingerprints, return_inverse=True)
+    bits, ends = fingerprints.view(np.uint64), np.cumsum(sizes)
+
+    firsts = np.arange(len(bits))
+    for crowd in map(slice, (ends - sizes)[sizes >= _CROWD], ends[sizes >= _CROWD]):
+        firsts[crowd] = crowd.start + flood(bits[crowd], max_distance)
+    roots = unite(np.arange(len(nodes)), numbers, numbers[firsts])
 
-    # Compare each entry with the next one of its key, then with the one after, and so on.
-    bits, ends = fingerprints.view(np.uint64), np.repeat(np.cumsum(sizes), sizes)
-    roots, left = np.arange(len(nodes)), np.arange(len(bits))
-    for gap in range(1, sizes.max(initial=0)):
+    # Compare each other entry with the next one of its key, then with the one after, and so on.
+    left, ends = np.flatnonzero(np.repeat(sizes < _CROWD, sizes)), np.repeat(ends, sizes)
+    for gap in range(1, sizes[sizes < _CROWD].max(initial=0)):
         left = left[left + gap < ends[left]]
         close = left[np.bitwise_count(bits[left] ^ bits[left + gap]) <= max_distance]
         roots = unite(roots, numbers[close], numbers[close + gap])

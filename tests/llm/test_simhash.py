@@ -71,6 +71,18 @@ def test_a_crowd_that_overfills_its_cells_loses_no_link(spark, max_distance):
     assert tuples(found, "node", "root") == [(node, root) for node, root in zip(prints, roots) if node != root]
 
 
+@pytest.mark.parametrize("max_distance", [1, 4])
+def test_thousands_of_near_copies_under_one_key_lose_no_link(spark, max_distance):
+    flipped = np.random.default_rng(8).random((6000, 64)) < np.r_[np.full(22, 0.15), np.full(42, 0.01)]
+    prints = np.unique(np.packbits(flipped, axis=1, bitorder="little").view(np.int64))
+    assert np.unique(golay.fuzzy_keys(prints)[1], return_counts=True)[1].max() > 2000
+    firsts = groups_of(prints.view(np.uint64), max_distance)
+    assert golay.flood(prints.view(np.uint64), max_distance).tolist() == firsts.tolist()
+    rows = frame(spark, "fingerprint bigint", [(own,) for own in prints.tolist()])
+    found = tuples(connected_components(golay.spanning_links(rows, max_distance)), "node", "root")
+    assert found == [(node, root) for node, root in zip(prints, prints[firsts]) if node != root]
+
+
 def test_components_of_a_chain_and_a_hub_over_many_tasks(spark):
     dice = random.Random(5)
     nodes = dice.sample(range(300), 300)
