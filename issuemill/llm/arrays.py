@@ -16,6 +16,16 @@ from numpy.typing import DTypeLike
 ArrowColumn = pa.Array | pa.ChunkedArray
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Arrow and NumPy have an allocator each, and neither can use what the other has freed. A Python
+    worker outlives its task, so it would otherwise hold the peaks of both through all later stages.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     offsets = np.zeros(len(lengths) + 1, np.int64)
     np.cumsum(lengths, out=offsets[1:], dtype=np.int64)

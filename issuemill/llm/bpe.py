@@ -32,6 +32,8 @@ from issuemill.llm.words import WordEncoder
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _NONE = -1
+# One replay covers the new words of so much text. Its index is many times their size.
+_REPLAY_BYTES = 2200 << 10
 
 
 @dataclass(frozen=True)
@@ -122,6 +124,7 @@ def decode_ids(lists: pa.Array, tokens: pa.Array) -> pa.Array:
     if pieces.null_count:
         raise ValueError("An id is not in the vocabulary")
     data, piece_offsets = arrays.unpack_bytes(pieces)
+    arrays.release_memory()
     return arrays.pack_bytes(data, piece_offsets[offsets])
 
 
@@ -150,7 +153,7 @@ def _matches(words: list[str]) -> list[list[str]]:
 
 
 def _encode_batches(batches: Iterator[pa.Array], ranks: Ranks) -> Iterator[pa.Array]:
-    return map(WordEncoder(partial(encode_words, ranks=ranks)).encode, batches)
+    return map(WordEncoder(partial(encode_words, ranks=ranks), _REPLAY_BYTES).encode, batches)
 
 
 class _Replay:

@@ -36,6 +36,7 @@ _WORD_BITS, _INDEX_BITS, _CHECK_BITS = 23, 12, 11
 _SEGMENTS = ((0, 22), (22, 21), (43, 21))
 _LAYOUTS = (("decoded",) * 3, *permutations(("whole", "decoded", "ignored")))
 _MEAN_KEYS = 183
+_STEP_FINGERPRINTS = 4096
 _ENTRY = np.dtype([("tag", "<u4"), ("fingerprint", "<i8")])
 # So many fingerprints under one key are a crowd, which is flooded in steps of so many comparisons.
 _CROWD, _STEP_PAIRS = 512, 1 << 17
@@ -136,9 +137,10 @@ def flood(bits: np.ndarray, max_distance: int) -> np.ndarray:
 
 
 def _deal_keys(batches: Iterator[pa.RecordBatch], cells: int) -> Iterator[pa.RecordBatch]:
-    """One row of entries for each batch and cell. Within its cell, 32 bits of a key's hash stand for the key."""
-    for batch in batches:
-        fingerprints = batch["fingerprint"].to_numpy()
+    """One row of entries for each step and cell. Within its cell, 32 bits of a key's hash stand for the key."""
+    for step in (batch[part] for batch in batches for part in arrays.steps(len(batch), _STEP_FINGERPRINTS)):
+        arrays.release_memory()
+        fingerprints = step["fingerprint"].to_numpy()
         rows, keys = fuzzy_keys(fingerprints)
         hashes = arrays.scramble(keys)
         filled, order, offsets = arrays.group((hashes >> 32).astype(np.int64) % cells)

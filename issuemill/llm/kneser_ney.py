@@ -19,11 +19,12 @@ ORDER = 4
 
 _CHARACTER_BITS = 16
 _LEAD_IN = " " * (ORDER - 1)
-_BLOCK_CHARACTERS = 2 << 20
+_BLOCK_CHARACTERS = 1 << 19
 
 
 def gram_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The gram that ends at each character of the lower-cased texts, in bounded blocks with the texts' offsets."""
+    arrays.release_memory()
     encoded = [(_LEAD_IN + (text or "")).encode("utf-16-le") for text in pc.utf8_lower(texts).to_pylist()]
     bounds = arrays.offsets_of(np.fromiter(map(len, encoded), np.int64) // 2)
     grams = np.ndarray(max(bounds[-1] - len(_LEAD_IN), 0), "<u8", b"".join(encoded), strides=(2,))

@@ -29,6 +29,8 @@ _CALIBRATION_FOLDS = 10
 _SHORT_TEXT = 200
 # Surprise is added up in whole multiples of this, so that the sums do not depend on how texts are batched.
 _BIT_FRACTION = 2.0**-20
+# A block's table of distinct grams starts at this size, not at the block's, and grows as needed.
+_USUAL_GRAMS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -145,7 +147,7 @@ def _best_language(models: Mapping[str, CharacterModel]) -> Column:
     def best_language(texts: pa.Array) -> pa.Array:
         bits, characters = np.zeros((len(languages), len(texts))), np.zeros(len(texts), np.int64)
         for grams, offsets in gram_blocks(texts):
-            numbers, distinct = pd.factorize(grams)
+            numbers, distinct = pd.factorize(grams, size_hint=_USUAL_GRAMS)
             characters += np.diff(offsets)
             for total, language in zip(bits, languages):
                 surprise = np.round(models[language].bits(distinct) / _BIT_FRACTION) * _BIT_FRACTION

@@ -91,6 +91,7 @@ class _Shard:
         self.rows = rows.sort_by([("time", "ascending"), ("text", "ascending")])
         self.number, self.times = rows["shard"][0].as_py(), self.rows["time"].to_numpy()
         self.data, self.offsets = arrays.unpack_bytes(self.rows["text"])
+        arrays.release_memory()
 
     def row_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, positions, "right") - 1

@@ -53,22 +53,25 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class WordEncoder:
     """Turns texts into lists of ids, calling ``encode_words`` only on the words that it has not met yet.
 
-    Its memory is bounded: when it knows too many words, it forgets them all.
+    Its memory is bounded: it takes ``block_bytes`` of texts at a time, and forgets all words when it knows too many.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], pa.Array]):
-        self._encode_words = encode_words
+    def __init__(self, encode_words: Callable[[list[str]], pa.Array], block_bytes: int = BATCH_BYTES):
+        self._encode_words, self._block_bytes = encode_words, block_bytes
         self._packed_ids: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        blocks = (self._encode_block(texts[part]) for part in arrays.blocks(arrays.byte_lengths(texts), BATCH_BYTES))
+        parts = arrays.blocks(arrays.byte_lengths(texts), self._block_bytes)
+        blocks = (self._encode_block(texts[part]) for part in parts)
         return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *blocks])
 
     def _encode_block(self, texts: pa.Array) -> pa.Array:
         words, text_offsets = split_words(texts)
         numbered = words.dictionary_encode()
+        arrays.release_memory()
         packed = self._look_up(_as_list(numbered.dictionary)).take(numbered.indices)
         ids, word_offsets = arrays.unpack_bytes(packed, np.int32)
+        arrays.release_memory()
         return arrays.pack_lists(ids, word_offsets[text_offsets])
 
     def _look_up(self, words: list[str]) -> pa.Array:
