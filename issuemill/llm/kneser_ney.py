@@ -12,14 +12,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from issuemill.llm import arrays
+from issuemill.operators.keyed import lookup
+from issuemill.sources.scratch import materialize
 
 ORDER = 4
 
 _CHARACTER_BITS = 16
 _LEAD_IN = " " * (ORDER - 1)
 _BLOCK_CHARACTERS = 1 << 19
+_LEAST_DISCOUNT, _MOST_DISCOUNT = 0.1, 0.9
 
 
 def gram_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -64,7 +69,7 @@ class CharacterModel:
         orders = []
         for order in range(ORDER, 0, -1):
             once, twice = (counts == 1).sum(), (counts == 2).sum()
-            discount = np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9)
+            discount = np.clip(once / max(once + 2 * twice, 1), _LEAST_DISCOUNT, _MOST_DISCOUNT)
             contexts, context = np.unique(_contexts(grams, order), return_inverse=True)
             totals = np.bincount(context, counts)
             kept, left = (counts - discount) / totals[context], discount * np.bincount(context) / totals
@@ -82,5 +87,54 @@ class CharacterModel:
         return -np.log2(probabilities)
 
 
+@dataclass(frozen=True)
+class ModelTables:
+    """The very numbers of each language's ``CharacterModel``, in tables that no one machine has to hold."""
+
+    languages: tuple[str, ...]
+    orders: tuple[tuple[DataFrame, DataFrame], ...]
+
+    @classmethod
+    def fit(cls, counts: DataFrame) -> ModelTables:
+        """Estimate the models from the ``uses`` of each distinct ``lang`` and ``gram`` of the highest order."""
+        uses, recent, discount = F.col("uses"), F.col("recent"), F.col("discount")
+        counts, orders = counts.withColumnRenamed("gram", "recent"), []
+        for order in range(ORDER, 0, -1):
+            counts = counts.withColumn("context", recent.bitwiseAND(_context_mask(order)))
+            rare = F.count_if(uses == 1).alias("once"), F.count_if(uses == 2).alias("twice")
+            sums = F.sum(uses).alias("total"), F.count("*").alias("followers")
+            contexts = materialize(counts.groupBy("lang", "context").agg(*sums, *rare))
+
+            estimate = F.sum("once") / F.greatest(F.sum("once") + 2 * F.sum("twice"), F.lit(1))
+            clipped = F.least(F.greatest(estimate, F.lit(_LEAST_DISCOUNT)), F.lit(_MOST_DISCOUNT))
+            contexts = contexts.join(F.broadcast(contexts.groupBy("lang").agg(clipped.alias("discount"))), "lang")
+
+            kept = ((uses - discount) / F.col("total")).cast("float").alias("kept")
+            left = (discount * F.col("followers") / F.col("total")).cast("float").alias("left")
+            grams = materialize(lookup(counts, contexts, ["lang", "context"]).select("lang", recent, kept))
+            orders.append((grams, contexts.select("lang", "context", left)))
+            shorter = F.shiftrightunsigned(recent, _CHARACTER_BITS).alias("recent")
+            counts = grams.groupBy("lang", shorter).agg(F.count("*").alias("uses"))
+        # The lowest order has one context for each language.
+        return cls(tuple(sorted(lang for (lang,) in contexts.select("lang").collect())), tuple(reversed(orders)))
+
+    def probabilities(self, grams: DataFrame) -> DataFrame:
+        """Each distinct ``gram`` with the ``probabilities`` of its last character, in the order of ``languages``."""
+        found = grams.select("gram").distinct().withColumn("probability", F.lit(2.0**-_CHARACTER_BITS))
+        found = found.select("*", F.posexplode(F.lit(list(self.languages))).alias("place", "lang"))
+        mixed = F.coalesce("kept", F.lit(0.0)) + F.coalesce("left", F.lit(1.0)) * F.col("probability")
+        for order, (kept, left) in enumerate(self.orders, 1):
+            recent = F.shiftrightunsigned("gram", _CHARACTER_BITS * (ORDER - order))
+            found = found.withColumns({"recent": recent, "context": recent.bitwiseAND(_context_mask(order))})
+            found = lookup(lookup(found, kept, ["lang", "recent"]), left, ["lang", "context"])
+            found = found.select("gram", "place", "lang", mixed.alias("probability"))
+        in_order = F.sort_array(F.collect_list(F.struct("place", "probability")))["probability"]
+        return found.groupBy("gram").agg(in_order.alias("probabilities"))
+
+
 def _contexts(grams: np.ndarray, order: int) -> np.ndarray:
-    return grams & np.uint64((1 << _CHARACTER_BITS * (order - 1)) - 1)
+    return grams & np.uint64(_context_mask(order))
+
+
+def _context_mask(order: int) -> int:
+    return (1 << _CHARACTER_BITS * (order - 1)) - 1

@@ -7,20 +7,23 @@ even that model needs far more than it does for texts that really are in its lan
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.llm import arrays
-from issuemill.llm.columns import limit_arrow_batches
-from issuemill.llm.kneser_ney import CharacterModel, gram_blocks
-from issuemill.sources.scratch import materialize
+from issuemill.llm.columns import BATCH_BYTES, limit_arrow_batches, named, shard_count
+from issuemill.llm.kneser_ney import CharacterModel, ModelTables, gram_blocks
+from issuemill.operators.keyed import lookup
+from issuemill.sources.scratch import materialize, materialize_counted
+
+Models = Mapping[str, CharacterModel] | ModelTables
 
 UNDETERMINED = "und"
 
@@ -31,13 +34,16 @@ _SHORT_TEXT = 200
 _BIT_FRACTION = 2.0**-20
 # A block's table of distinct grams starts at this size, not at the block's, and grows as needed.
 _USUAL_GRAMS = 1 << 16
+# A shard of texts is handed about this many probabilities if none of its grams repeats.
+_SHARD_PROBABILITIES = 1 << 24
+_BEST = "struct<lang: string, entropy: double, probability: double, characters: long>"
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """Each language's model, its typical bits per character, and how many more a long text may need."""
 
-    models: Mapping[str, CharacterModel]
+    models: Models
     typical_bits: Mapping[str, float]
     margins: Mapping[str, float]
 
@@ -48,9 +54,9 @@ def train_identifier(
     """Learn from the whole ``text`` and the ``lang`` of every row that has a language and a letter.
 
     The margins reject about ``false_rejections`` of a language's own texts at most, and are never
-    below ``least_margin`` bits. All texts are counted, repeats included. Since the models travel to
-    every task, the languages share ``max_grams`` grams equally; one that has more leaves its rarest
-    to the lower orders.
+    below ``least_margin`` bits. All texts are counted, repeats included, and every gram is learned.
+    ``max_grams`` changes no result: models of up to that many grams in all travel to every task as
+    arrays, and larger ones stay in tables.
     """
     limit_arrow_batches(labelled.sparkSession)
     # Copies of a text fall into one fold, so the trial models have not seen what they are calibrated on.
@@ -58,15 +64,17 @@ def train_identifier(
     rows = labelled.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text", held_back)
     counts = rows.mapInArrow(_count_grams, "lang string, gram long, uses long, trial_uses long")
     counts = counts.groupBy("lang", "gram").agg(*(F.sum(name).alias(name) for name in ("uses", "trial_uses")))
-    counts = _commonest(materialize(counts), max_grams).toArrow().to_pandas(strings_to_categorical=True)
+    counts, total = materialize_counted(counts)
+    fit = _fit_arrays if total <= max_grams else ModelTables.fit
+    trial_counts = counts.select("lang", "gram", F.col("trial_uses").alias("uses")).where(F.col("uses") > 0)
 
     typical_bits, margins = {}, {}
-    for lang, seen in _entropy_histogram(rows.where("held_back"), _fit(counts, "trial_uses")).groupby("lang"):
+    for lang, seen in _entropy_histogram(rows.where("held_back"), fit(trial_counts)).groupby("lang"):
         weighted = {"weights": seen["count"], "method": "inverted_cdf"}
         typical_bits[lang] = float(np.quantile(seen["entropy"], 0.5, **weighted))
         excess = (seen["entropy"] - typical_bits[lang]) / seen["leeway"]
         margins[lang] = max(float(np.quantile(excess, 1 - false_rejections, **weighted)), least_margin)
-    return LanguageIdentifier(_fit(counts, "uses"), typical_bits, margins)
+    return LanguageIdentifier(fit(counts.drop("trial_uses")), typical_bits, margins)
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -77,14 +85,14 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     text is rejected; a language without calibration texts rejects none. Ties go to the first
     language by name. A text that is null or has no letter is ``und`` with score 0 and is rejected,
     as is every text if no language was learned. Every row stays, with its other columns; any of
-    the four names is replaced. Nothing is shuffled.
+    the four names is replaced. Nothing is shuffled unless the models are tables.
     """
     limit_arrow_batches(docs.sparkSession)
     # The struct waits in a column that is replaced anyway, where it can clash with no other.
     best = F.col("score")
     typical, margin = (_by_language(values, best["lang"]) for values in (identifier.typical_bits, identifier.margins))
     misfit = F.greatest((best["entropy"] - typical) / (margin * _leeway(best["characters"])), F.lit(0.0))
-    return docs.withColumn("score", _best_language(identifier.models)).withColumns(
+    return _with_best_language(docs, "score", identifier.models).withColumns(
         {
             "lang_pred": F.coalesce(best["lang"], F.lit(UNDETERMINED)),
             "entropy": best["entropy"],
@@ -106,62 +114,89 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def _commonest(counts: DataFrame, max_grams: int) -> DataFrame:
-    """The most used grams of each language that fit its share of ``max_grams``, found without sorting them.
-
-    Grams are binned by the logarithm of their uses and then by a hash, and whole bins are kept.
-    """
-    binned = counts.withColumn("bin", F.length(F.bin("uses")) * 256 + F.pmod(F.xxhash64("gram"), F.lit(256)))
-    bins = materialize(binned.groupBy("lang", "bin").count())
-    quota = max_grams // max(bins.select("lang").distinct().count(), 1)
-    so_far = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("bin")))
-    fitting = bins.withColumn("so_far", so_far).where(F.col("so_far") <= quota)
-    # Each of these rows stands for at least one kept gram, so there are at most max_grams.
-    lowest = F.broadcast(fitting.groupBy("lang").agg(F.min("bin").alias("lowest")))
-    return binned.join(lowest, "lang").where(F.col("bin") >= F.col("lowest")).select(*counts.columns)
-
-
-def _fit(counts: pd.DataFrame, uses: str) -> dict[str, CharacterModel]:
+def _fit_arrays(counts: DataFrame) -> dict[str, CharacterModel]:
     return {
-        lang: CharacterModel.fit(own["gram"].to_numpy().view(np.uint64), own[uses].to_numpy())
-        for lang, own in counts[counts[uses] > 0].groupby("lang", observed=True)
+        lang: CharacterModel.fit(own["gram"].to_numpy().view(np.uint64), own["uses"].to_numpy())
+        for lang, own in counts.toArrow().to_pandas(strings_to_categorical=True).groupby("lang", observed=True)
     }
 
 
-def _entropy_histogram(labelled: DataFrame, models: Mapping[str, CharacterModel]) -> pd.DataFrame:
+def _entropy_histogram(labelled: DataFrame, models: Models) -> pd.DataFrame:
     """How many rightly identified texts of each language have which entropy and leeway, both rounded."""
-    scored = labelled.select(F.col("lang").alias("label"), _best_language(models).alias("best"))
-    scored = scored.select("label", "best.*")
+    scored = _with_best_language(labelled, "best", models).select(F.col("lang").alias("label"), "best.*")
     bins = F.round("entropy", 2).alias("entropy"), F.round(_leeway(F.col("characters")), 1).alias("leeway")
     counted = scored.groupBy("lang", *bins).agg(F.count_if(F.col("lang") == F.col("label")).alias("count"))
     return counted.where(F.col("count") > 0).toArrow().to_pandas()
 
 
-def _best_language(models: Mapping[str, CharacterModel]) -> Column:
-    """The language of lowest cross-entropy with its figures, which are null for a text without a letter."""
-    languages, result = sorted(models), "struct<lang: string, entropy: double, probability: double, characters: long>"
+def _with_best_language(docs: DataFrame, name: str, models: Models) -> DataFrame:
+    """Add the language of lowest cross-entropy with its figures, which are null for a text without a letter."""
+    in_tables = isinstance(models, ModelTables)
+    languages = models.languages if in_tables else sorted(models)
     if not languages:
-        return F.lit(None).cast(result)
-
-    @F.arrow_udf(result)
+        return docs.withColumn(name, F.lit(None).cast(_BEST))
+    if in_tables:
+        rows = docs.select(_digest(), F.struct(*map(named, docs.columns)).alias("row"))
+        columns = {own: F.col("row")[own] for own in docs.columns} | {name: F.col("best")}
+        scored = lookup(rows, _best_by_digest(docs, models), "digest")
+        return scored.select(*(columns[own].alias(own) for own in docs.withColumn(name, F.lit(None)).columns))
+
+    @F.arrow_udf(_BEST)
     def best_language(texts: pa.Array) -> pa.Array:
-        bits, characters = np.zeros((len(languages), len(texts))), np.zeros(len(texts), np.int64)
-        for grams, offsets in gram_blocks(texts):
-            numbers, distinct = pd.factorize(grams, size_hint=_USUAL_GRAMS)
-            characters += np.diff(offsets)
-            for total, language in zip(bits, languages):
-                surprise = np.round(models[language].bits(distinct) / _BIT_FRACTION) * _BIT_FRACTION
-                total += arrays.sums(surprise[numbers], offsets)
-        fewest = bits.min(axis=0)
-        fields = {
-            "lang": np.array(languages, object)[bits.argmin(axis=0)],
-            "entropy": fewest / np.maximum(characters, 1),
-            "probability": 1 / np.exp2(fewest - bits).sum(axis=0),
-            "characters": characters,
-        }
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=pa.array(characters == 0))
+        return _best_language(texts, languages, lambda grams: (models[language].bits(grams) for language in languages))
+
+    return docs.withColumn(name, best_language(F.when(_has_letter(), F.col("text"))))
+
+
+def _best_by_digest(docs: DataFrame, models: ModelTables) -> DataFrame:
+    """The ``digest`` and ``best`` language of each distinct text that has a letter.
+
+    The texts are dealt into small shards, and each shard fetches the probabilities of its own grams.
+    """
+    languages = models.languages
+
+    def list_grams(shard: pa.Table) -> pa.Table:
+        blocks = [pd.unique(grams) for grams, _ in gram_blocks(shard["text"])]
+        grams = pd.unique(np.concatenate(blocks)).view(np.int64)
+        return pa.table({"shard": pa.repeat(shard["shard"][0], len(grams)), "gram": grams})
+
+    def score(shard: pa.Table, fetched: pa.Table) -> pa.Table:
+        known = pd.Index(fetched["gram"].to_numpy().view(np.uint64))
+        bits = -np.log2(arrays.unpack_lists(fetched["probabilities"])[0]).reshape(len(known), len(languages))
+        best = _best_language(shard["text"], languages, lambda grams: bits[known.get_indexer(grams)].T)
+        return pa.table({"digest": shard["digest"], "best": best})
+
+    shards = shard_count(docs, min(BATCH_BYTES, _SHARD_PROBABILITIES // len(languages)))
+    texts = docs.where(_has_letter()).select("text").distinct()
+    texts = texts.select("text", _digest(), F.pmod(F.xxhash64("text"), F.lit(shards)).alias("shard")).groupBy("shard")
+    wanted = texts.applyInArrow(list_grams, "shard long, gram long")
+    fetched = lookup(wanted, models.probabilities(wanted), "gram").groupBy("shard")
+    return materialize(texts.cogroup(fetched).applyInArrow(score, f"digest binary, best {_BEST}"))
+
+
+def _best_language(
+    texts: arrays.ArrowColumn, languages: Sequence[str], bits_of: Callable[[np.ndarray], Iterable[np.ndarray]]
+) -> pa.Array:
+    """Score the texts by ``bits_of``, which gives the surprise at some grams for each language in turn."""
+    bits, characters = np.zeros((len(languages), len(texts))), np.zeros(len(texts), np.int64)
+    for grams, offsets in gram_blocks(texts):
+        numbers, distinct = pd.factorize(grams, size_hint=_USUAL_GRAMS)
+        characters += np.diff(offsets)
+        for total, own in zip(bits, bits_of(distinct)):
+            surprise = np.round(own / _BIT_FRACTION) * _BIT_FRACTION
+            total += arrays.sums(surprise[numbers], offsets)
+    fewest = bits.min(axis=0)
+    fields = {
+        "lang": np.array(languages, object)[bits.argmin(axis=0)],
+        "entropy": fewest / np.maximum(characters, 1),
+        "probability": 1 / np.exp2(fewest - bits).sum(axis=0),
+        "characters": characters,
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=pa.array(characters == 0))
+
 
-    return best_language(F.when(_has_letter(), F.col("text")))
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256)).alias("digest")
 
 
 def _has_letter() -> Column:

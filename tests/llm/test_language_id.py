@@ -97,12 +97,21 @@ def test_the_margins_reject_about_the_asked_share_of_new_texts(spark, labelled):
     assert 0.08 < language_id.identify_languages(fresh, strict).where("rejected").count() / 300 < 0.45
 
 
-def test_models_keep_within_their_bound(labelled, identifier):
-    def sizes(trained):
-        return [len(model.orders[-1][0].hashes) for model in trained.models.values()]
-
-    assert set(identifier.models) == set(identifier.margins) == set(SYLLABLES) and min(sizes(identifier)) > 300
-    assert all(280 < size <= 300 for size in sizes(language_id.train_identifier(labelled, max_grams=600)))
+def test_a_small_max_grams_changes_no_result(spark, labelled, monkeypatch):
+    # Characters that occur only once, some of which set the sign bit of their grams.
+    training = labelled.select("lang", "text").union(frame(spark, LABELLED, [("aa", "tari 語 🐞 ß")]))
+    whole = language_id.train_identifier(training)
+    assert set(whole.models) == set(whole.margins) == set(SYLLABLES)
+    assert min(len(model.orders[-1][0].hashes) for model in whole.models.values()) > 300
+
+    monkeypatch.setattr(kneser_ney.CharacterModel, "fit", lambda *_: pytest.fail("The counts were collected"))
+    small = language_id.train_identifier(training, max_grams=600)
+    assert (small.typical_bits, small.margins) == (whole.typical_bits, whole.margins)
+
+    texts = [*(text for (text,) in training.select("text").collect()), "", "ß語🐞", "совсем другой язык"]
+    docs = with_clashing_columns(documents(spark, list(enumerate(texts))))
+    expected, found = (language_id.identify_languages(docs.union(docs), trained) for trained in (whole, small))
+    assert found.dtypes == expected.dtypes and tuples(found, "*") == tuples(expected, "*")
 
 
 def test_a_tie_goes_to_the_first_language(spark):
