@@ -29,8 +29,9 @@ _LINKED_HOST = r"""(?i)<a(?=\s)[^<>]*?\shref\s*=\s*["']?(?:https?:)?//([^/?#"'\s
 class Propagation:
     """How scores spread and decide.
 
-    A host hands on ``damping`` of what it gets, until no host gets ``tolerance`` in a step. A host is
-    blocked if its distrust exceeds its trust by more than ``threshold``. All are in units of a seed.
+    A host hands on ``damping`` of what it gets, until less than ``tolerance`` of each signal is still
+    to arrive at all hosts together. A host is blocked if its distrust exceeds its trust by more than
+    ``threshold``. All are in units of a seed.
     """
 
     damping: float = 0.85
@@ -95,13 +96,15 @@ def host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation = P
     edges = materialize(lookup(edges, edges.groupBy(*node).agg(F.count("*").alias("degree")), node))
 
     state = seeds.unpivot("host", _SIGNALS, "signal", "score").where(F.col("score") > 0)
-    state, largest_gain = state.select(*node, "score", F.col("score").alias("gain")), float("inf")
-    while largest_gain >= propagation.tolerance:
+    state, to_come = state.select(*node, "score", F.col("score").alias("gain")), float("inf")
+    while to_come >= propagation.tolerance:
         passed = propagation.damping * F.col("gain") / F.col("degree")
         arrived = lookup(edges, state.where(F.col("gain") > 0), node, "inner").select("signal", "next", passed, passed)
         steps = state.withColumn("gain", F.lit(0.0)).union(arrived)
         state = materialize(steps.groupBy(*node).agg(F.sum("score").alias("score"), F.sum("gain").alias("gain")))
-        largest_gain = state.agg(F.max("gain")).first()[0] or 0.0
+        # Many small gains can meet in one host, so only their sum bounds what all later steps add to a score.
+        moving = state.groupBy("signal").agg(F.sum("gain").alias("gain")).agg(F.max("gain")).first()[0] or 0.0
+        to_come = moving * propagation.damping / (1 - propagation.damping)
 
     # Rounding hides the order in which the tasks happened to add.
     totals = {name: F.sum(F.when(F.col("signal") == name, F.col("score")).otherwise(0)) for name in _SIGNALS}

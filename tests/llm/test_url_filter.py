@@ -68,6 +68,15 @@ def test_hosts_that_lead_to_blocked_ones_are_blocked_unless_trusted_ones_lead_to
     ]
 
 
+def test_distrust_that_a_hub_spreads_thinly_still_adds_up_further_on(spark):
+    farms = [f"farm{number}.org" for number in range(1000)]
+    links = {"bad.org": None, "feeder.org": "".join(f"<a href=//{farm}>" for farm in farms)}
+    links |= dict.fromkeys(farms, "<a href=//bad.org>")
+    pages = [(0, f"https://{host}/", html) for host, html in links.items()]
+    feeder = judged(spark, pages, [("block", "bad.org", "/")]).where("host = 'feeder.org'")
+    assert tuples(feeder, "verdict", "distrust") == [("block", 0.7225)]
+
+
 def test_scores_solve_the_page_rank_equations_on_a_graph_with_cycles_and_a_hub(spark):
     dice, size, damping = random.Random(4), 30, 0.3
     edges = {(dice.randrange(size), dice.choice([0, dice.randrange(size)])) for _ in range(90)}
