@@ -82,11 +82,20 @@ def test_the_approximate_query_is_within_a_tenth_without_the_exact_search(spark,
 
 
 def test_a_missed_tolerance_is_reported(vectors, caplog):
-    effort = neighbours.Approximation(block_rows=6, first_orderings=1, most_orderings=1, tolerance=0.001)
+    effort = neighbours.Approximation(block_rows=6, first_orderings=1, usual_orderings=1, tolerance=0.001)
     assert neighbours.approximate_neighbours(vectors, effort=effort).count() == 5 * vectors.count()
     assert "miss their tolerance" in caplog.text
 
 
+def test_the_search_goes_on_until_every_label_is_within_the_tolerance(vectors):
+    effort = neighbours.Approximation(block_rows=6, first_orderings=64, tolerance=0.001, checked_rows=1000)
+    found, exact = (
+        pairs.toPandas().groupby("label").squared_distance
+        for pairs in (neighbours.approximate_neighbours(vectors, effort=effort), neighbours.nearest_neighbours(vectors))
+    )
+    assert found.size().equals(exact.size()) and (found.sum() / exact.sum()).max() <= 1.001
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_synthetic_examples_lie_between_a_row_and_one_of_its_neighbours(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
