@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuemill.llm import arrays, bm25, bpe, language_id, mixing, multi_index, repeats, simhash, url_filter
+from issuemill.llm.jaccard import JaccardJoin, similarity_classes
+from issuemill.llm.lexical_search import build_lexical_index, rank_documents
 from issuemill.llm.token_counts import count_tokens
 from issuemill.llm.token_store import read_token_store, write_token_store
 from issuemill.llm.tokenizer_files import TokenizerFile
@@ -28,6 +30,7 @@ URL_RULES = (
     (url_filter.BLOCK, "net", "/fr/"),
 )
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
+MIN_JACCARD_PERCENT = 85
 MIN_REPEAT_BYTES = 50
 END_OF_DOCUMENT = 1
 CONTEXT_TOKENS = 512
@@ -115,6 +118,18 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that score highest for the text of each benchmark item, by BM25 in integers."""
+    items = read_table(spark, data_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    ranked = rank_documents(build_lexical_index(read_table(spark, data_dir)), items)
+    return ranked.withColumnRenamed("query_id", "item_id")
+
+
+def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of 4-word shingles, and the smallest id that links of 85% similarity lead to."""
+    return similarity_classes(read_table(spark, data_dir), JaccardJoin(SHINGLE_WORDS, MIN_JACCARD_PERCENT))
+
+
 def _tokenizer_path(name: str, tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
