@@ -16,3 +16,8 @@ def ragged(lists: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix."""
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers ``start, start + 1, ...`` of each range, one range after another."""
+    return np.repeat(starts - (lengths.cumsum() - lengths), lengths) + np.arange(lengths.sum())

@@ -27,10 +27,10 @@ SCORE_DECIMALS = 6
 # of the score matrix. A score of -inf keeps a query from getting that item.
 Scorer = Callable[[pa.Table, pa.Table], Callable[[slice], np.ndarray]]
 
-_MATCHES = "query_id bigint, item_id bigint, score double, rounded double"
+MATCHES = "query_id bigint, item_id bigint, score double, rounded double"
 
 # So many scores are held at a time.
-_BATCH_CELLS = 1 << 21
+BATCH_CELLS = 1 << 21
 _STRIPE_WIDTH = 64
 
 
@@ -83,7 +83,7 @@ def tile_matches(
     barred: DataFrame | None = None,
 ) -> DataFrame:
     """For each query and tile (see ``in_tiles``), the best items with their ``score``, exact and ``rounded``."""
-    return in_tiles(queries, items, keys, size, barred).applyInArrow(partial(_match_tile, scorer, count), _MATCHES)
+    return in_tiles(queries, items, keys, size, barred).applyInArrow(partial(_match_tile, scorer, count), MATCHES)
 
 
 def best_matches(matches: DataFrame, count: int) -> DataFrame:
@@ -91,6 +91,24 @@ def best_matches(matches: DataFrame, count: int) -> DataFrame:
     return top_per_key(matches, "query_id", [F.desc("rounded"), "item_id"], count)
 
 
+def best_pairs(
+    query_ids: np.ndarray, item_ids: np.ndarray, scores: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``best_matches``, within a task, for scored pairs that may repeat."""
+    order = np.lexsort((-scores, item_ids, -scores.round(SCORE_DECIMALS), query_ids))
+    is_new = np.ones(len(order), bool)
+    is_new[1:] = (query_ids[order[1:]] != query_ids[order[:-1]]) | (item_ids[order[1:]] != item_ids[order[:-1]])
+    order = order[is_new]
+    order = order[np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order]) < count]
+    return query_ids[order], item_ids[order], scores[order]
+
+
+def match_table(query_ids: np.ndarray, item_ids: np.ndarray, scores: np.ndarray) -> pa.Table:
+    """Scored pairs as rows of ``MATCHES``."""
+    rounded = scores.round(SCORE_DECIMALS)
+    return pa.table({"query_id": query_ids, "item_id": item_ids, "score": scores, "rounded": rounded})
+
+
 def _part(rows: DataFrame, side: str) -> Column:
     """A row's own part of a side whose id it has, or else every part of that side."""
     parts = F.col(f"{side}_parts")
@@ -103,23 +121,16 @@ def _match_tile(scorer: Scorer, count: int, queries: pa.Table, items: pa.Table)
     items, barred_rows, barred_columns = _set_barred_aside(queries, items.sort_by("item_id"))
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     if queries.num_rows and items.num_rows:
-        scores_of, batch_rows = scorer(queries, items), max(_BATCH_CELLS // items.num_rows, 1)
+        scores_of, batch_rows = scorer(queries, items), max(BATCH_CELLS // items.num_rows, 1)
         for first in range(0, queries.num_rows, batch_rows):
             scores = scores_of(slice(first, first + batch_rows))
             barred = slice(*np.searchsorted(barred_rows, [first, first + batch_rows]))
             scores[barred_rows[barred] - first, barred_columns[barred]] = -np.inf
-            columns, best = _best_columns(scores, count)
+            columns, best = best_columns(scores, count)
             is_allowed = best > -np.inf
             found.append((first + np.nonzero(is_allowed)[0], columns[is_allowed], best[is_allowed]))
     rows, columns, best = map(np.concatenate, zip(*found))
-    return pa.table(
-        {
-            "query_id": queries["query_id"].take(rows),
-            "item_id": items["item_id"].take(columns),
-            "score": best,
-            "rounded": best.round(SCORE_DECIMALS),
-        }
-    )
+    return match_table(queries["query_id"].to_numpy()[rows], items["item_id"].to_numpy()[columns], best)
 
 
 def _set_barred_aside(queries: pa.Table, rows: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
@@ -135,7 +146,7 @@ def _set_barred_aside(queries: pa.Table, rows: pa.Table) -> tuple[pa.Table, np.n
     return items, barred["row"].to_numpy(), barred["column"].to_numpy()
 
 
-def _best_columns(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def best_columns(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The columns and values of each row's best scores. They lie in the row's best stripes, which are found first."""
     width = scores.shape[1]
     starts = np.arange(0, width, _STRIPE_WIDTH)
@@ -143,7 +154,7 @@ def _best_columns(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarra
     columns = (best_starts[:, :, None] + np.arange(_STRIPE_WIDTH)).reshape(len(scores), -1)
     values = np.where(columns < width, np.take_along_axis(scores, np.minimum(columns, width - 1), axis=1), -np.inf)
     picked = _leading(values, count)
-    return np.take_along_axis(columns, picked, axis=1), np.take_along_axis(values, picked, axis=1)
+    return np.take_along_axis(columns, picked, axis=1).clip(max=width - 1), np.take_along_axis(values, picked, axis=1)
 
 
 def _leading(values: np.ndarray, count: int) -> np.ndarray:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from issuemill.operators import neighbours, oversampling, terms
+from issuemill.operators import descent, neighbours, oversampling, terms
+from issuemill.operators.descent import Approximation, SearchStalled
+from issuemill.operators.prefix_filter import PrefixIndex
 from issuemill.operators.tiles import TileSize
 from issuemill.plans import features, features_sql
 from issuemill.sources.scratch import materialize
@@ -54,8 +57,36 @@ def test_small_tiles_find_the_same_neighbours(vectors):
     )
 
 
+def test_neighbours_can_be_asked_for_some_rows_only(vectors):
+    some = vectors.where("row_no % 7 = 0").select("row_no")
+    everyones = neighbours.nearest_neighbours(vectors)
+    assert_same_rows(neighbours.nearest_neighbours(vectors, of=some), everyones.join(some, "row_no"))
+
+
+@pytest.mark.parametrize("suffix_weight", [0, 0.05, 0.5, 2])
+@pytest.mark.parametrize("rows", [1, 4, 300])
+def test_the_prefix_filter_loses_no_neighbour_wherever_it_cuts(suffix_weight, rows):
+    dice = np.random.default_rng(rows)
+    points = dice.integers(1, 3, (rows, 60)) * (dice.random((rows, 60)) < 0.8 / np.arange(1, 61))
+    points[np.arange(rows), dice.integers(60, size=rows)] = 1
+    points = points / np.linalg.norm(points, axis=1, keepdims=True)
+    parts = {"term_indexes": list(map(np.flatnonzero, points)), "weights": [point[point > 0] for point in points]}
+    table = pa.table({"query_id": range(rows), "item_id": range(rows), **parts})
+    query_ids, item_ids, _ = PrefixIndex(table, 60, suffix_weight).nearest(table, 5)
+    nearest_first = np.argsort((2 - 2 * points @ points.T).round(6), axis=1, kind="stable")
+    expected = [(own, other) for own, order in enumerate(nearest_first) for other in order[order != own][:5]]
+    assert list(zip(query_ids, item_ids)) == expected
+
+
+def test_the_prefix_filter_scores_few_pairs_in_full(vectors):
+    table = vectors.where("label = 'Beginner'").selectExpr("row_no AS query_id", "row_no AS item_id", "*").toArrow()
+    index = PrefixIndex.fitted(table, table, 5)
+    index.nearest(table, 5)
+    assert index.pairs_scored < 0.2 * len(table) ** 2
+
+
 def test_approximate_neighbours_have_true_distances_within_the_tolerance(vectors):
-    effort = neighbours.Approximation(block_rows=16, first_orderings=1, checked_rows=50)
+    effort = Approximation(block_rows=16, checked_rows=50)
     found = neighbours.approximate_neighbours(vectors, effort=effort).toPandas().sort_values(["row_no", "position"])
     exact = neighbours.nearest_neighbours(vectors).toPandas()
     by_row = {row.row_no: (row.label, dense(row.term_indexes, row.weights)) for row in vectors.collect()}
@@ -72,23 +103,47 @@ def test_approximate_neighbours_have_true_distances_within_the_tolerance(vectors
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_the_approximate_query_is_within_a_tenth_without_the_exact_search(spark, request, monkeypatch, folder):
-    monkeypatch.delattr(neighbours, "nearest_neighbours")
+    search, searches = neighbours.in_tiles, []
+    monkeypatch.setattr(neighbours, "in_tiles", lambda *sides: searches.append(sides[0].count()) or search(*sides))
     data_dir = request.getfixturevalue(folder)
     found = features.approx_same_class_neighbours(spark, data_dir).toPandas()
     exact = run_sql(data_dir, features_sql.SAME_CLASS_NEIGHBOURS).to_pandas()
     assert found.groupby("row_no").neighbour_row_no.nunique().to_dict() == exact.groupby("row_no").size().to_dict()
     excess = found.groupby("label").squared_distance.sum() / exact.groupby("label").squared_distance.sum()
     assert excess.max() <= 1.1 and (excess.max() > 1.001 or folder == "awkward_dir")
+    assert len(searches) == 1 and searches[0] <= 2 * Approximation.checked_rows
+
+
+def test_a_stalled_descent_fails_rather_than_compare_more_than_small_circles(vectors, monkeypatch):
+    compare, sizes = descent._compare, []
+
+    def recording(circles, *rest):
+        sizes.append([size for (size,) in tuples(circles.groupBy("circle").count(), "count")])
+        return compare(circles, *rest)
+
+    monkeypatch.setattr(descent, "_compare", recording)
+    monkeypatch.setattr(descent, "_LEAST_PROGRESS", 0.9)
+    with pytest.raises(SearchStalled, match="farther than the exact ones"):
+        neighbours.approximate_neighbours(vectors, effort=Approximation(5, 5, 6, tolerance=0, allowed_error=0.001))
+    assert len(sizes) == 2 and max(map(max, sizes)) <= 11
+
+
+def test_a_circle_is_a_rows_neighbours_and_nearest_admirers_while_any_is_new(spark):
+    edges = [(1, 2, -0.1, 0), (2, 1, -0.1, 0), (3, 2, -0.2, 0), (4, 3, -0.3, 1), (5, 3, -0.4, 0)]
+    graph = frame(spark, "query_id bigint, item_id bigint, rounded double, born int", edges)
+    circles = descent._neighbourhoods(graph, spark.range(6).toDF("row_no"), width=1, last_pass=1)
+    assert tuples(circles, "circle", "row_no") == [(3, 2), (3, 3), (3, 4), (4, 3), (4, 4)]
 
 
-def test_a_missed_tolerance_is_reported(vectors, caplog):
-    effort = neighbours.Approximation(block_rows=6, first_orderings=1, usual_orderings=1, tolerance=0.001)
+def test_a_missed_tolerance_is_reported(vectors, caplog, monkeypatch):
+    monkeypatch.setattr(descent, "_LEAST_PROGRESS", 0.9)
+    effort = Approximation(width=5, max_width=5, block_rows=6, tolerance=0.001, allowed_error=0.5)
     assert neighbours.approximate_neighbours(vectors, effort=effort).count() == 5 * vectors.count()
     assert "miss their tolerance" in caplog.text
 
 
 def test_the_search_goes_on_until_every_label_is_within_the_tolerance(vectors):
-    effort = neighbours.Approximation(block_rows=6, first_orderings=64, tolerance=0.001, checked_rows=1000)
+    effort = Approximation(width=30, block_rows=6, tolerance=0.001, checked_rows=1000)
     found, exact = (
         pairs.toPandas().groupby("label").squared_distance
         for pairs in (neighbours.approximate_neighbours(vectors, effort=effort), neighbours.nearest_neighbours(vectors))
