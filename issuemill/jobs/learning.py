@@ -74,9 +74,7 @@ def retrain_classifier(
     clean = corpus_jobs.clean_corpus(corpus.unionByName(added), corpus_folder).rows
     splits = train_difficulty_classifier(clean, model_folder, settings).rows.select("row_no", "label", "split")
     test_issues = clean.join(evaluation.held_out(splits), "row_no", "left_semi")
-    answers = difficulty.classify_issues(
-        test_issues, TextClassifier.load(corpus.sparkSession, model_folder), key="row_no", body="body"
-    )
+    answers = difficulty.classify_issues(test_issues, TextClassifier.load(corpus.sparkSession, model_folder), "body")
     rows = splits.join(answers.select("row_no", "predicted"), "row_no", "left")
     rows = rows.join(added.select("row_no", F.lit(True).alias("is_added")), "row_no", "left")
 
@@ -120,7 +118,11 @@ def publish_classifier(training: difficulty.Training, model_folder: str) -> Outc
         evaluation.confusion_matrix(test, classifier.labels).write.json(f"{path}/confusion_matrix")
     if not scores["target_met"]:
         log.warning("The held-out accuracy is %s, not the %s aimed for", scores["accuracy"], evaluation.TARGET_ACCURACY)
-    counts = {"train_rows": training.real_counts, "balanced_rows": training.balanced_counts}
+    counts = {
+        "train_rows": training.real_counts,
+        "balanced_rows": training.balanced_counts,
+        "fitted_rows": training.fitted_counts,
+    }
     return reported("publish_classifier", predictions, {"path": path, **counts, **scores})
 
 

@@ -6,16 +6,17 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.domain import TIERS
-from issuemill.models.boosting import BoostingSettings, TextClassifier, fit_boosters, fitting_sample
-from issuemill.models.features import FeatureSpace
+from issuemill.models.boosting import BoostingSettings, TextClassifier, fit_boosters, fitted_examples, fitting_rows
+from issuemill.models.features import feature_stages, with_term_vectors
 from issuemill.operators import oversampling, terms
-from issuemill.operators.neighbours import Approximation, approximate_neighbours
+from issuemill.operators.neighbours import nearest_neighbours
 from issuemill.operators.sampling import stratified_split
-from issuemill.sources.scratch import materialize, materialize_counted
+from issuemill.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -32,18 +33,21 @@ ARCHIVE_FEATURES = (
     "days_open",
 )
 
+_EXAMPLE = ["row_no", "is_synthetic", "label"]
+
 
 @dataclass(frozen=True)
 class Training:
     """A fitted classifier and its real rows with their ``split`` and ``features``.
 
-    The counts are each label's train rows before balancing, and the rows fitted after it.
+    The counts are each label's train rows before and after balancing, and those of the latter that were fitted.
     """
 
     classifier: TextClassifier
     rows: DataFrame
     real_counts: dict[str, int]
     balanced_counts: dict[str, int]
+    fitted_counts: dict[str, int]
 
     def predictions(self) -> DataFrame:
         return self.classifier.predict_features(self.rows)
@@ -62,17 +66,14 @@ def train_on_archive(training_set: DataFrame, settings: BoostingSettings = Boost
     return _train(documents, TIERS, ARCHIVE_FEATURES, settings, balance=False)
 
 
-def classify_issues(
-    issues: DataFrame, classifier: TextClassifier | None, key: str = "id", body: str = "description"
-) -> DataFrame:
+def classify_issues(issues: DataFrame, classifier: TextClassifier | None, body: str = "description") -> DataFrame:
     """Add each issue's ``predicted`` difficulty; ``is_fallback`` says that it is only the default answer."""
     if classifier is None:
         log.warning("No difficulty classifier has been saved; every issue is classified as %s", FALLBACK_LABEL)
         return issues.withColumns({"predicted": F.lit(FALLBACK_LABEL), "is_fallback": F.lit(True)})
-    documents = materialize(terms.with_model_text(issues, body).select(key, "text"))
-    answers = classifier.predict(documents.withColumn("is_fallback", F.col("text") == ""), key)
+    answers = classifier.predict(terms.with_model_text(issues, body)).withColumn("is_fallback", F.col("text") == "")
     predicted = F.when(F.col("is_fallback"), FALLBACK_LABEL).otherwise(F.col("predicted"))
-    return issues.join(answers.select(key, predicted.alias("predicted"), "is_fallback"), key)
+    return answers.select(*issues.columns, predicted.alias("predicted"), "is_fallback")
 
 
 def _train(
@@ -83,26 +84,31 @@ def _train(
     split = stratified_split(materialize(documents), "label", "row_no", seed=settings.seed)
     documents = materialize(split.drop("label_test_rows"))
     real_counts = oversampling.label_sizes(documents.where(is_train))
-    space = FeatureSpace(*materialize_counted(terms.fit_vocabulary(documents.where(is_train), "row_no")), numeric)
-    weights = terms.term_vectors(documents, "row_no", space.vocabulary)
-    vectors = materialize(documents.drop("text").join(weights, "row_no", "left"))
-    featured = space.from_vectors(vectors)
+    stages = feature_stages(terms.fit_vocabulary(documents.where(is_train), "row_no"), numeric)
+    featured = materialize(PipelineModel(stages).transform(documents).drop("text"))
     if not real_counts:
-        return Training(TextClassifier(space, labels, []), featured, {}, {})
-
-    examples = featured.where(is_train).select("label", "row_no", F.lit(False).alias("is_synthetic"), "features")
-    most = sum(real_counts.values())
-    if balance:
-        synthetic = _synthetic_vectors(vectors.where(is_train).dropna(subset=["weights"]), real_counts, settings.seed)
-        examples = examples.union(space.from_vectors(synthetic).select("label", "sample_no", F.lit(True), "features"))
-        most += sum(oversampling.shortfalls(real_counts).values())
-    fitted = fitting_sample(examples, ["row_no", "is_synthetic", "label"], most, settings)
-    classifier = TextClassifier(space, labels, fit_boosters(fitted, labels, settings))
-    return Training(classifier, featured, real_counts, oversampling.label_sizes(fitted))
-
-
-def _synthetic_vectors(vectors: DataFrame, sizes: dict[str, int], seed: int) -> DataFrame:
-    missing = oversampling.shortfalls(sizes)
-    minority = vectors.where(F.col("label").isin(list(missing)))
-    neighbours = approximate_neighbours(minority, effort=Approximation(seed=seed))
-    return oversampling.synthesize(minority, neighbours, missing, seed)
+        return Training(TextClassifier.of(stages, labels, []), featured, {}, {}, {})
+
+    # The examples are drawn by their keys, so that only the synthetic ones that are fitted have to be made.
+    real = featured.where(is_train).withColumn("is_synthetic", F.lit(False))
+    missing = oversampling.shortfalls(real_counts) if balance else {}
+    minority = with_term_vectors(real.where(F.col("label").isin(list(missing))))
+    draws = oversampling.draw_bases(minority, missing, settings.seed)
+    draws = draws.withColumns({"row_no": F.col("sample_no"), "is_synthetic": F.lit(True)})
+    balanced = real.select(_EXAMPLE).union(draws.select(_EXAMPLE))
+    balanced_counts = oversampling.label_sizes(balanced)
+    chosen = fitted_examples(balanced, sum(balanced_counts.values()), settings)
+
+    examples = real.join(chosen, _EXAMPLE, "left_semi").select(*_EXAMPLE, "features")
+    if balanced_counts != real_counts:
+        synthetic = _synthesize(materialize(draws.join(chosen, _EXAMPLE, "left_semi")), minority, settings.seed)
+        examples = examples.union(stages[-1].assemble(synthetic).select(examples.columns))
+    fitted_counts = oversampling.label_sizes(chosen)
+    boosters = fit_boosters(fitting_rows(examples, _EXAMPLE, sum(fitted_counts.values())), labels, settings)
+    return Training(TextClassifier.of(stages, labels, boosters), featured, real_counts, balanced_counts, fitted_counts)
+
+
+def _synthesize(draws: DataFrame, vectors: DataFrame, seed: int) -> DataFrame:
+    """The drawn examples. Their bases are bounded in number, so finding their exact neighbours takes linear work."""
+    bases = draws.select(F.col("base_row_no").alias("row_no"))
+    return oversampling.interpolate(draws, nearest_neighbours(vectors, of=bases), vectors, seed)

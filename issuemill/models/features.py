@@ -1,32 +1,97 @@
-"""The feature vectors that tree models see of an issue."""
+"""The library's own stages of an MLlib pipeline, which are saved and loaded like the built-in ones."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
+from pyspark.ml import Transformer
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from issuemill.functions.vectors import sparse_vector
-from issuemill.operators.terms import term_vectors
+from issuemill.functions.vectors import sparse_vector, unit_length
+from issuemill.models.evaluation import probability_column
+from issuemill.operators.terms import WORD
 
+_TERMS, _COUNTS = "_terms", "_counts"
 
-@dataclass(frozen=True)
-class FeatureSpace:
-    """The weights of all the ``terms`` terms of a vocabulary, then some ``numeric`` columns."""
 
-    vocabulary: DataFrame
-    terms: int
-    numeric: Sequence[str] = ()
+class WordsAndPairs(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Lists the words of each ``text``, and every two words in a row."""
 
-    def from_text(self, documents: DataFrame, key: str) -> DataFrame:
-        """Add ``features`` to rows with a ``text``."""
-        return self.from_vectors(documents.join(term_vectors(documents, key, self.vocabulary), key, "left"))
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        following = F.slice(_TERMS, 2, F.size(_TERMS))
+        pairs = F.zip_with(_TERMS, following, lambda word, after: F.concat(word, F.lit(" "), after))
+        worded = dataset.withColumn(_TERMS, F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), 0))
+        return worded.withColumn(_TERMS, F.concat(_TERMS, F.array_compact(pairs)))
 
-    def from_vectors(self, rows: DataFrame) -> DataFrame:
-        """Replace ``term_indexes`` and ``weights``, which may be null, by ``features``."""
-        size = self.terms + len(self.numeric)
-        indexes = F.concat(F.coalesce("term_indexes", F.array()), F.array(*map(F.lit, range(self.terms, size))))
-        values = F.concat(F.coalesce("weights", F.array()), F.array(*self.numeric).cast("array<double>"))
-        return rows.withColumn("features", sparse_vector(max(size, 1), indexes, values)).drop("term_indexes", "weights")
+
+class TermWeights(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Turns term counts into ``features``: ``(1 + ln tf) * idf`` at unit length, and then some numeric columns.
+
+    MLlib's own ``IDF`` takes no logarithm of the counts, and smooths in another way.
+    """
+
+    idf = Param(Params._dummy(), "idf", "each term's inverse document frequency", TypeConverters.toListFloat)
+    numeric = Param(Params._dummy(), "numeric", "the columns that follow the terms", TypeConverters.toListString)
+
+    def assemble(self, vectors: DataFrame) -> DataFrame:
+        """Replace finished ``term_indexes`` and ``weights`` by ``features``."""
+        terms, numeric = len(self.getOrDefault(self.idf)), self.getOrDefault(self.numeric)
+        size = terms + len(numeric)
+        indexes = F.concat("term_indexes", F.array(*map(F.lit, range(terms, size))))
+        values = F.concat("weights", F.array(*numeric).cast("array<double>"))
+        return vectors.withColumn("features", sparse_vector(size, indexes, values)).drop("term_indexes", "weights")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        # Catalyst folds this into one literal, whereas a list would cost a call to the JVM for each number.
+        idf = F.split(F.lit(",".join(map(repr, self.getOrDefault(self.idf)))), ",").cast("array<double>")
+        counts = F.unwrap_udt(_COUNTS)
+        raw = F.zip_with(counts["indices"], counts["values"], lambda term, tf: (1 + F.log(tf)) * F.get(idf, term))
+        weighted = dataset.withColumns({"term_indexes": counts["indices"], "weights": raw})
+        return self.assemble(weighted.withColumn("weights", unit_length("weights"))).drop(_TERMS, _COUNTS)
+
+
+class LikeliestLabel(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Scales each label's probability against the rest so that they add up to 1, and names the ``predicted`` one."""
+
+    labels = Param(Params._dummy(), "labels", "the labels in the order of their codes", TypeConverters.toListString)
+    inputs = Param(Params._dummy(), "inputs", "the labels' probability vectors, if any", TypeConverters.toListString)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        labels, inputs = self.getOrDefault(self.labels), self.getOrDefault(self.inputs)
+        against_rest = F.array(*([vector_to_array(name)[1] for name in inputs] or [F.lit(1.0)] * len(labels)))
+        own = [F.col("_against_rest")[code] for code in range(len(labels))]
+        likeliest = F.array_position("_against_rest", F.array_max("_against_rest")).cast("int")
+        answers = {
+            "predicted": F.element_at(F.lit(labels), likeliest),
+            **{probability_column(label): share / sum(own) for label, share in zip(labels, own)},
+        }
+        answered = dataset.withColumn("_against_rest", against_rest).withColumns(answers)
+        return answered.drop("features", "_against_rest", *inputs)
+
+
+def feature_stages(vocabulary: DataFrame, numeric: Sequence[str] = ()) -> list[Transformer]:
+    """The stages from ``text`` to ``features``, row by row, for a vocabulary of bounded size."""
+    fitted = vocabulary.select("term_index", "term", "idf").toArrow().sort_by("term_index")
+    # MLlib needs at least one term, and no text has the empty one.
+    terms, idf = fitted["term"].to_pylist() or [""], fitted["idf"].to_pylist() or [1.0]
+    counter = CountVectorizerModel.from_vocabulary(terms, inputCol=_TERMS, outputCol=_COUNTS)
+    return [WordsAndPairs(), counter, configured(TermWeights(), idf=idf, numeric=list(numeric))]
+
+
+def with_term_vectors(featured: DataFrame) -> DataFrame:
+    """The rows whose ``features`` have any entry, with those as ``term_indexes`` and ``weights`` instead."""
+    parts = F.unwrap_udt("features")
+    unpacked = featured.withColumns({"term_indexes": parts["indices"], "weights": parts["values"]})
+    return unpacked.where(F.size("term_indexes") > 0).drop("features")
+
+
+def configured(stage: Transformer, **values: object) -> Transformer:
+    """Set a stage's parameters by name."""
+    for name, value in values.items():
+        stage.set(stage.getParam(name), value)
+    return stage

@@ -16,6 +16,8 @@ LABELS = ("Advanced", "Beginner", "Intermediate")
 
 TITLE_REPEATS = 3
 
+WORD = r"\w\w+"
+
 # The classifier weighs this much of the cleaned body against the title, so that a long body cannot drown it.
 BODY_CHARS = 500
 
@@ -104,7 +106,7 @@ def _occurrences(documents: DataFrame, key: str) -> DataFrame:
     fixed, or adaptive execution would merge them without knowing how much the rows will grow.
     """
     by_key = documents.select(key, "text").repartition(shuffle_partitions(documents.sparkSession), key)
-    words = by_key.select(key, F.regexp_extract_all("text", F.lit(r"\w\w+"), 0).alias("words"))
+    words = by_key.select(key, F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"))
     placed = words.select(key, "words", F.posexplode_outer("words").alias("index", "word"))
     pair = F.concat("word", F.lit(" "), F.get("words", F.col("index") + 1))
     return placed.select(key, F.explode(F.array("word", pair)).alias("term")).where(F.col("term").isNotNull())

@@ -7,21 +7,24 @@ import math
 from dataclasses import replace
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from issuemill.jobs import corpus as corpus_jobs
 from issuemill.jobs import learning as jobs
 from issuemill.models import difficulty, evaluation, merge_success
 from issuemill.models.boosting import BoostingSettings, TextClassifier
-from issuemill.operators import cleaning, terms
+from issuemill.models.features import feature_stages, with_term_vectors
+from issuemill.operators import cleaning, terms, webhooks
 from issuemill.plans import corpus_sql, entities_sql, learning, recommendations_sql, streams
 from issuemill.plans.catalog import QUERIES
 from issuemill.plans.context import SAMPLE_POLICY
 from issuemill.plans.training import saved_classifier
 from issuemill.sources.csv_files import read_csv
+from issuemill.sources.scratch import materialize
 from issuemill.streaming import ingest
 from tests.builders import at, frame, table_of, tuples, write_table
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, executed_plan, run_sql
 
 QUICK, TINY = BoostingSettings(rounds=10), BoostingSettings(rounds=2)
 PREDICTIONS = "label string, predicted string, p_advanced double, p_beginner double, p_intermediate double"
@@ -94,12 +97,26 @@ def test_training_balances_the_labels_and_writes_its_reports(spark, trained):
 
 def test_the_reloaded_classifier_predicts_the_same(trained, classifier, clean):
     expected = trained.rows.drop("split")
-    assert_same_rows(classifier.predict(terms.training_rows(clean), "row_no").select(expected.columns), expected)
+    assert_same_rows(classifier.predict(terms.training_rows(clean)).select(expected.columns), expected)
+
+
+def test_the_saved_pipeline_predicts_from_plain_text_without_a_shuffle(spark, trained, clean):
+    texts = frame(spark, "row_no bigint, text string", tuples(terms.training_rows(clean), "row_no", "text"))
+    answers = PipelineModel.load(f"{trained.report['path']}/pipeline").transform(texts).drop("text")
+    assert_same_rows(answers, trained.rows.select(answers.columns))
+    assert "Exchange" not in executed_plan(answers)
+
+
+def test_the_feature_stages_give_the_weights_of_the_term_vectors(store):
+    documents = materialize(terms.training_rows(store.read("labeled_issues")).select("row_no", "text"))
+    vocabulary = materialize(terms.fit_vocabulary(documents, "row_no"))
+    featured = PipelineModel(feature_stages(vocabulary)).transform(documents).drop("text")
+    assert_same_rows(with_term_vectors(featured), terms.term_vectors(documents, "row_no", vocabulary))
 
 
 def test_the_loss_curve_ends_at_the_saved_model(trained, classifier, clean):
     test_rows = terms.training_rows(clean).join(evaluation.held_out(trained.rows), "row_no", "left_semi")
-    curve = tuples(classifier.loss_curve(classifier.space.from_text(test_rows, "row_no")), "*")
+    curve = tuples(classifier.loss_curve(classifier.with_features(test_rows)), "*")
     assert [line[0] for line in curve] == list(range(1, QUICK.rounds + 1))
     figures = ("test_rows", "log_loss", "accuracy", "target_met")
     assert curve[-1][1:] == pytest.approx([trained.report[name] for name in figures])
@@ -171,9 +188,9 @@ def test_an_empty_text_or_a_missing_model_gives_the_default_answer(spark, classi
 
 
 def test_issues_are_classified_once_as_they_are_ingested(store, awkward_dir, classifier):
-    log, step = store.read("webhook_deliveries"), ingest.store_classified_issues(classifier)
+    routed = webhooks.route_deliveries(store.read("webhook_deliveries"), SAMPLE_POLICY)
     for part in ("seq < 500", "seq >= 500", "seq >= 500"):
-        ingest.apply_deliveries(store, log.where(part), SAMPLE_POLICY, [step])
+        ingest.apply_deliveries(store, routed.where(part), [ingest.store_classified_issues(classifier)])
 
     issues, predicted = store.read("issues"), store.read("predicted_issues")
     rated = difficulty.classify_issues(issues.join(predicted, "id"), classifier)
@@ -190,14 +207,17 @@ def test_the_queries_boost_with_the_full_default_settings():
 
 
 def test_the_trees_see_every_term_of_the_vocabulary(classifier):
-    assert {booster.numFeatures for booster in classifier.boosters} == {classifier.space.vocabulary.count()}
-    assert classifier.space.terms > 2000
+    vocabulary = classifier.pipeline.stages[1].vocabulary
+    assert {booster.numFeatures for booster in classifier.boosters} == {len(vocabulary)} and len(vocabulary) > 2000
 
 
-def test_a_bound_on_the_fitted_rows_still_predicts_them_all(store):
-    corpus = store.read("labeled_issues")
+def test_a_bound_on_the_fitted_rows_bounds_the_oversampling_but_not_the_predictions(store, monkeypatch):
+    corpus, search, asked = store.read("labeled_issues"), difficulty.nearest_neighbours, []
+    monkeypatch.setattr(difficulty, "nearest_neighbours", lambda rows, of: asked.append(of) or search(rows, of=of))
     training = difficulty.train_on_corpus(corpus, replace(TINY, max_fit_rows=50))
-    assert sum(training.balanced_counts.values()) == 50 < sum(training.real_counts.values())
+    assert sum(training.fitted_counts.values()) == 50 < sum(training.real_counts.values())
+    assert set(training.balanced_counts.values()) == {max(training.real_counts.values())}
+    assert 0 < asked[0].count() < 50
     assert training.predictions().count() == terms.training_rows(corpus).count()
 
 
