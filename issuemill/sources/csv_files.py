@@ -7,19 +7,26 @@ a field as LF.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from issuemill.functions.text import or_null
 from issuemill.sources import folders
+from issuemill.sources.csv_records import split_records
+
+log = logging.getLogger(__name__)
 
-# A file with line breaks inside its fields is read by one task, so no file may grow without limit.
+# Files of a bounded size can be read by one task each, without a search for their records.
 ROWS_PER_FILE = 200_000
 
 FILE_ORDER = "file_order"
 
 _DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"', "timeZone": "UTC"}
+# Left at its default, the character that escapes an escape is NUL, and the parser swallows NULs in the text.
+_READING = {**_DIALECT, "charToEscapeQuoteEscaping": '"', "mode": "FAILFAST"}
 
 
 def write_csv(rows: DataFrame, folder: str) -> str:
@@ -48,15 +55,13 @@ def read_csv(spark: SparkSession, path: str, schema: str, with_file_order: bool
     """Read CSV with a declared schema. Counts may be written like ``3.0``, as data frame tools do.
 
     The optional column ``FILE_ORDER`` sorts the rows as they were written, older files first.
+    The library's own files are small enough for a task each. Another tool's are read in pieces by many
+    tasks, unless their quoting is not standard.
     """
-    fields = StructType.fromDDL(schema).fields
+    fields, files = StructType.fromDDL(schema).fields, _files(spark, path)
     as_text = StructType([StructField(field.name, StringType()) for field in fields])
-    rows = _reader(spark).schema(as_text).option("enforceSchema", False).csv(_files(spark, path))
-    columns = [_typed(field) for field in fields]
-    if with_file_order:
-        place = F.struct("_metadata.file_modification_time", "_metadata.file_path", F.monotonically_increasing_id())
-        columns.append(place.alias(FILE_ORDER))
-    return rows.select(columns)
+    rows = _read_in_pieces(spark, files, as_text) if files == path else _read_whole_files(spark, files, as_text)
+    return rows.select(*map(_typed, fields), *[FILE_ORDER] * with_file_order)
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:
@@ -76,9 +81,26 @@ def _files(spark: SparkSession, path: str) -> str:
     return files
 
 
+def _read_whole_files(spark: SparkSession, files: str, schema: StructType) -> DataFrame:
+    place = F.struct("_metadata.file_modification_time", "_metadata.file_path", F.monotonically_increasing_id())
+    return _reader(spark).schema(schema).option("enforceSchema", False).csv(files).withColumn(FILE_ORDER, place)
+
+
+def _read_in_pieces(spark: SparkSession, files: str, schema: StructType) -> DataFrame:
+    records = split_records(spark, files)
+    if records is None:
+        log.warning("The files at %s are not all standard CSV, so each is read by a single task", files)
+        return _read_whole_files(spark, files, schema)
+    # The one-element explode keeps the record from being parsed again for the filter and for each column.
+    parsed = records.withColumn("row", F.explode(F.array(F.from_csv("record", schema.simpleString(), _READING))))
+    expected, found = ",".join(schema.names), F.concat_ws(",", *(F.col("row")[name] for name in schema.names))
+    refusal = F.raise_error(F.concat(F.lit(f"The CSV header is not {expected} but "), "record"))
+    is_data = F.when(~F.col("is_header"), True).when(F.lower(found) == expected.lower(), False).otherwise(refusal)
+    return parsed.where(is_data).select("row.*", F.col("place").alias(FILE_ORDER))
+
+
 def _reader(spark: SparkSession) -> DataFrameReader:
-    # Left at its default, the character that escapes an escape is NUL, and the parser swallows NULs in the text.
-    return spark.read.options(**_DIALECT, charToEscapeQuoteEscaping='"', multiLine=True, mode="FAILFAST")
+    return spark.read.options(**_READING, multiLine=True)
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
