@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.domain import TIERS
-from issuemill.functions import documents
+from issuemill.functions.payloads import open_payloads
 from issuemill.functions.text import char_count, code_block_count
 from issuemill.functions.times import DateRange, parse_instant, utc_date, whole_days_between
 from issuemill.operators.keyed import lookup
@@ -37,40 +37,36 @@ def daily_volume(events: DataFrame) -> DataFrame:
 
 def payload_fields(events: DataFrame) -> DataFrame:
     """The typed fields of every event's payload; all null where the payload is broken."""
-    payload = F.col("document")
-    return documents.with_document(events, "payload").select(
+    opened, fields = open_payloads(events)
+    return opened.select(
         "event_id",
         "type",
-        documents.is_object("payload", payload).alias("valid_payload"),
-        documents.text_at(payload, "action").alias("action"),
-        documents.text_at(payload, "issue.id").alias("github_issue_id"),
-        documents.text_at(payload, "issue.state_reason").alias("state_reason"),
-        documents.text_at(payload, "issue.user.login").alias("issue_author"),
-        documents.text_at(payload, "sender.login").alias("sender"),
-        documents.text_at(payload, "pull_request.merged").alias("merged"),
-        documents.integer_at(payload, "issue.comments", quoted=True).alias("comment_count"),
-        parse_instant(documents.text_at(payload, "issue.created_at")).alias("issue_opened_at"),
+        fields["is_object"].alias("valid_payload"),
+        fields["action"].alias("action"),
+        fields["issue_id"].alias("github_issue_id"),
+        fields["state_reason"].alias("state_reason"),
+        fields["author"].alias("issue_author"),
+        fields["sender"].alias("sender"),
+        fields["merged"].alias("merged"),
+        fields["comments"].alias("comment_count"),
+        parse_instant(fields["opened_at"]).alias("issue_opened_at"),
     )
 
 
 def closed_issues(events: DataFrame, days: DateRange = ISSUE_DAYS) -> DataFrame:
     """One row per event that closed an issue as completed; the resolver is the payload's sender."""
-    payload = F.col("document")
-    issues = (
-        _closing_events(events, "IssuesEvent", days)
-        .where(documents.text_at(payload, "issue.state_reason") == "completed")
-        .select(
-            "event_id",
-            documents.text_at(payload, "issue.id").alias("github_issue_id"),
-            documents.text_at(payload, "issue.title").alias("title"),
-            documents.text_at(payload, "issue.body").alias("description"),
-            documents.text_at(payload, "issue.user.login").alias("issue_author"),
-            documents.text_at(payload, "sender.login").alias("resolver"),
-            F.col("repo.name").alias("repo_full_name"),
-            documents.integer_at(payload, "issue.comments", quoted=True).alias("comment_count"),
-            documents.text_at(payload, "issue.created_at").alias("issue_created_at"),
-            F.col("created_at").alias("closed_at"),
-        )
+    closing, fields = open_payloads(_of_type(events, "IssuesEvent", days), action="closed")
+    issues = closing.where(fields["state_reason"] == "completed").select(
+        "event_id",
+        fields["issue_id"].alias("github_issue_id"),
+        fields["title"].alias("title"),
+        fields["body"].alias("description"),
+        fields["author"].alias("issue_author"),
+        fields["sender"].alias("resolver"),
+        F.col("repo.name").alias("repo_full_name"),
+        fields["comments"].alias("comment_count"),
+        fields["opened_at"].alias("issue_created_at"),
+        F.col("created_at").alias("closed_at"),
     )
     days_open = whole_days_between(parse_instant(F.col("issue_created_at")), "closed_at")
     return issues.dropna(subset=["title", "description"]).withColumn("days_open", days_open)
@@ -78,11 +74,9 @@ def closed_issues(events: DataFrame, days: DateRange = ISSUE_DAYS) -> DataFrame:
 
 def merged_prs(events: DataFrame, days: DateRange = MERGE_DAYS) -> DataFrame:
     """One row per event that merged a pull request, credited to the event's actor."""
-    return (
-        _closing_events(events, "PullRequestEvent", days)
-        .where(documents.text_at(F.col("document"), "pull_request.merged") == "true")
-        .select(F.col("actor.login").alias("contributor"), F.col("created_at").alias("merged_at"))
-    )
+    closing, fields = open_payloads(_of_type(events, "PullRequestEvent", days), action="closed")
+    merges = closing.where(fields["merged"] == "true")
+    return merges.select(F.col("actor.login").alias("contributor"), F.col("created_at").alias("merged_at"))
 
 
 def experience_tier(merges: Column, limits: tuple[int, int] = TIER_LIMITS) -> Column:
@@ -192,8 +186,5 @@ def approximate_profile(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _closing_events(events: DataFrame, event_type: str, days: DateRange) -> DataFrame:
-    """The events of a type whose action is 'closed', with the parsed payload as ``document``."""
-    wanted = (F.col("type") == event_type) & days.covers("created_at") & documents.may_hold("payload", "closed")
-    parsed = documents.with_document(events.where(wanted), "payload")
-    return parsed.where(documents.text_at(F.col("document"), "action") == "closed")
+def _of_type(events: DataFrame, event_type: str, days: DateRange) -> DataFrame:
+    return events.where((F.col("type") == event_type) & days.covers("created_at"))

@@ -1,10 +1,11 @@
-"""The event archive in monthly shards, so that a date range reads only its own folders."""
+"""The event archive in monthly shards, so that a job reads only its own months and payload fields."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from issuemill.functions import payloads
 from issuemill.functions.times import DateRange, utc_date
 from issuemill.sources import folders
 from issuemill.sources.schemas import SCHEMAS
@@ -14,20 +15,20 @@ def write_shards(events: DataFrame, folder: str) -> None:
     """Replace the sharded archive. An event goes to the UTC month of ``created_at``, however late it came.
 
     Rebalancing splits a busy month among several tasks. Sorting by type lets a scan for one type
-    skip the row groups of the others.
+    skip the row groups of the others. The payloads are kept as they are, and shredded as well.
     """
     sharded = events.withColumn("month", F.trunc(utc_date("created_at"), "month")).hint("rebalance", "month")
-    in_order = sharded.sortWithinPartitions("month", "type", "created_at")
+    in_order = payloads.shred(sharded).sortWithinPartitions("month", "type", "created_at")
     with folders.new_version(events.sparkSession, folder) as version:
         in_order.write.mode("append").partitionBy("month").parquet(version)
 
 
 def read_shards(spark: SparkSession, folder: str, days: DateRange, event_type: str | None = None) -> DataFrame:
-    """The events of the given days, optionally of one type, without opening any other month's files."""
+    """The shredded events of the given days, optionally of one type, without opening any other month's files."""
     version = folders.current_version(spark, folder)
     if version is None:
         raise FileNotFoundError(f"There is no sharded archive at {folder}")
-    events = spark.read.schema(f"{SCHEMAS['archive_events'].ddl}, month date").parquet(version)
+    events = spark.read.schema(f"{SCHEMAS['archive_events'].ddl}, {payloads.SHREDDED}, month date").parquet(version)
     events = events.where(F.col("month").between(days.first.replace(day=1), days.last) & days.covers("created_at"))
     if event_type is not None:
         events = events.where(F.col("type") == event_type)
