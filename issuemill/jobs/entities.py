@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,15 +15,39 @@ from issuemill.operators.badges import CATALOG, Badge, catalog_table
 from issuemill.operators.keyed import lookup
 from issuemill.operators.running import number_rows, with_new_ids
 from issuemill.session import in_parallel
-from issuemill.sources.schemas import ENTITY_TABLES
-from issuemill.sources.scratch import materialize, materialize_measured
-from issuemill.sources.store import INSERT, REPLACE, UPSERT, Change, Store
+from issuemill.sources.schemas import ENTITY_TABLES, FOREIGN_KEYS
+from issuemill.sources.scratch import materialize, materialize_counted, materialize_measured
+from issuemill.sources.store import DELETE, INSERT, REPLACE, UPSERT, Change, Counter, Store
 from issuemill.sources.tables import TableSource
 
 
 def insertion(store: Store, table: str, rows: DataFrame, order: Sequence[Column | str]) -> Change:
     """The change that adds rows to a table, under unused ids that rise in the given order."""
-    return Change(INSERT, table, with_new_ids(materialize(rows), store.highest_id(table), order))
+    (rows, total), highest = materialize_counted(rows), highest_id(store, table)
+    return Change(INSERT, table, with_new_ids(rows, highest, order), Counter(f"{table}.id", highest + total))
+
+
+def highest_id(store: Store, table: str) -> int:
+    """The highest id in use, counting dangling foreign keys, which a new row must not adopt.
+
+    It is searched for until the first ``insertion`` after seeding. From then on it is counted like a database sequence.
+    """
+    if (counted := store.counters.get(f"{table}.id")) is not None:
+        return counted
+    columns = [(own, column) for own, keys in FOREIGN_KEYS.items() for column, of in keys.items() if of == table]
+    used = reduce(DataFrame.union, (store.read_or_empty(own).select(name) for own, name in [(table, "id"), *columns]))
+    return used.agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
+
+
+def resize_tables(store: Store) -> Outcome:
+    """Write the tables anew that have grown to over twice the rows that their buckets were made for."""
+    sizes = _row_counts(store, list(store.buckets))
+    grown = [table for table, rows in sizes.items() if rows > 2 * store.bucket_rows * len(store.buckets[table])]
+    if grown:
+        store.commit(*(Change(REPLACE, table, store.read(table)) for table in grown))
+    lines = [(table, sizes[table], len(store.buckets[table])) for table in grown]
+    resized = store.spark.createDataFrame(lines, "table_name string, table_rows bigint, buckets int")
+    return reported("resize_tables", resized, {"tables": lines})
 
 
 def seed_tables(store: Store, source: TableSource, tables: Sequence[str] = ENTITY_TABLES) -> Outcome:
@@ -32,7 +57,7 @@ def seed_tables(store: Store, source: TableSource, tables: Sequence[str] = ENTIT
     loads = [Change(REPLACE, table, contents[table]) for table in tables if before[table] == 0]
     after = before
     if loads:
-        store.commit(*loads)
+        _load(store, loads)
         after = _row_counts(store, tables)
     lines = [
         {
@@ -59,7 +84,7 @@ def seed_starter_data(store: Store, starters: DataFrame, catalog: Sequence[Badge
     if not found["issues"]:
         loads.append(Change(REPLACE, "issues", _in_their_repos(starters, store.read("repos"))))
     if loads:
-        store.commit(*loads)
+        _load(store, loads)
     written = _row_counts(store, [load.table for load in loads])
     report = {table: {"rows_found": rows, "rows_written": written.get(table, 0)} for table, rows in found.items()}
     return reported("seed_starter_data", store.read("issues"), report)
@@ -75,8 +100,11 @@ def seed_badges(store: Store, catalog: Sequence[Badge] = CATALOG) -> Outcome:
 def upsert_users(store: Store, requests: DataFrame) -> Outcome:
     """Create the users who logged in for the first time, and refresh the others' name, email and avatar."""
     stored, logins = store.read("app_users"), materialize(users.login_summaries(requests))
+    refreshed = materialize(users.refreshed_users(logins, stored))
     store.commit(
-        Change(UPSERT, "app_users", users.refreshed_users(logins, stored)),
+        # A renamed user moves to another bucket.
+        Change(DELETE, "app_users", stored.join(refreshed, "id", "left_semi")),
+        Change(UPSERT, "app_users", refreshed),
         insertion(store, "app_users", users.new_users(logins, stored), ["created_at", "github_id"]),
     )
     return Outcome(store.read("app_users"))
@@ -99,20 +127,22 @@ def sync_tracked_repos(store: Store, listings: DataFrame) -> Outcome:
     pages = sync.good_pages(listings, repos)
     items = sync.listed_items(pages)
     listed = materialize(sync.news(items, store.read("issue_observations")))
-    compared = [sync.confirmed_issues(listed, issues), sync.missing_issues(listed, issues)]
-    confirmed, missing = in_parallel(store.spark, materialize, compared)
-    added = insertion(store, "issues", missing.where(F.col("reason").isNull()), ["observed_at", "github_issue_id"])
-    updated, rejected = confirmed.where("is_changed"), materialize(items.unionByName(missing).dropna(subset=["reason"]))
+    found = [sync.corrected_issues(listed, issues), items.dropna(subset=["reason"])]
+    corrected, rejected = in_parallel(store.spark, materialize, found)
+    added = insertion(store, "issues", sync.missing_issues(listed, issues), ["observed_at", "github_issue_id"])
     store.commit(
         added,
-        Change(UPSERT, "issues", updated),
-        Change(UPSERT, "issue_observations", confirmed.select("github_issue_id", "observed_at").distinct()),
-        Change(UPSERT, "issue_observations", added.rows),
+        Change(UPSERT, "issues", corrected),
+        Change(UPSERT, "issue_observations", listed),
         Change(UPSERT, "rejected_listing_items", rejected),
         Change(UPSERT, "repos", sync.refreshed_repos(pages, repos)),
     )
-    counted = {"pages": pages, "added_issues": added.rows, "updated_issues": updated, "rejected_items": rejected}
-    return Outcome(sync.sync_report(store.read("repos"), **counted))
+    return Outcome(sync.sync_report(store.read("repos"), store.read("issues"), pages, added.rows, corrected, rejected))
+
+
+def _load(store: Store, loads: Sequence[Change]) -> None:
+    """Commit rows that bring their own ids."""
+    store.commit(*loads, *(Counter(f"{table}.id", None) for table in ENTITY_TABLES))
 
 
 def _in_their_repos(starters: DataFrame, repos: DataFrame) -> DataFrame:

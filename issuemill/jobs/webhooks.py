@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 from issuemill.jobs.entities import insertion
 from issuemill.jobs.outcome import Outcome
 from issuemill.operators import enrollments, notifications, webhooks
-from issuemill.operators.keyed import narrowed_to
 from issuemill.operators.webhooks import SignaturePolicy
 from issuemill.sources.scratch import materialize
 from issuemill.sources.store import INSERT, UPSERT, Change, Store
 
+# The counter of how far in the log a stream has applied the merges.
+STREAMED_MERGES = "merges.last_seq"
+
 
 def route_events(store: Store, log: DataFrame, policy: SignaturePolicy) -> Outcome:
     """Route every delivery, and keep the rejected and incomplete ones in ``rejected_deliveries``."""
@@ -22,7 +24,8 @@ def route_events(store: Store, log: DataFrame, policy: SignaturePolicy) -> Outco
 
 def upsert_repos(store: Store, log: DataFrame, policy: SignaturePolicy) -> Outcome:
     """Add the repos that issue deliveries mention for the first time. Known repos never change."""
-    store.commit(repo_change(store, webhooks.route_deliveries(log, policy, ["repo"])))
+    routed = webhooks.route_deliveries(log, policy, ["repo"])
+    store.commit(repo_change(store, routed, _mentioned_repos(store, routed)))
     return Outcome(store.read("repos"))
 
 
@@ -50,15 +53,17 @@ def reject_change(routed: DataFrame) -> Change:
     return Change(UPSERT, "rejected_deliveries", webhooks.rejects(routed))
 
 
-def repo_change(store: Store, routed: DataFrame) -> Change:
-    """The change that adds the unseen repos, in the order in which the log mentions them."""
-    return insertion(store, "repos", webhooks.new_repos(routed, store.read_or_empty("repos")), ["seq"])
+def repo_change(store: Store, routed: DataFrame, repos: DataFrame) -> Change:
+    """The change that adds the repos that are not among ``repos``, in the order in which the log mentions them."""
+    return insertion(store, "repos", webhooks.new_repos(routed, repos), ["seq"])
 
 
 def issue_changes(store: Store, routed: DataFrame) -> tuple[Change, Change, Change, Change]:
     """The changes that add repos, add issues, update issues, and note how recent the issues' states are."""
-    added_repos, issues = repo_change(store, routed), store.read("issues")
-    repos = store.read_or_empty("repos").unionByName(added_repos.rows, allowMissingColumns=True)
+    repos = _mentioned_repos(store, routed)
+    issues = store.read_for("issues", webhooks.issue_deliveries(routed).select("issue.github_issue_id"))
+    added_repos = repo_change(store, routed, repos)
+    repos = repos.unionByName(added_repos.rows, allowMissingColumns=True)
     return (
         added_repos,
         insertion(store, "issues", webhooks.new_issues(routed, issues, repos), ["seq"]),
@@ -72,14 +77,32 @@ def merge_changes(store: Store, routed: DataFrame) -> tuple[DataFrame, list[Chan
 
     A merge is used up even if it found no user or enrollment, so it cannot complete a later one.
     """
-    reported_merges = routed.where(routed.route == "pr_merged")
-    applied = narrowed_to(store.read("applied_merges"), reported_merges, "seq")
-    fresh = reported_merges.join(applied.select("seq"), "seq", "left_anti")
-    merges = webhooks.user_merges(fresh, store.read("app_users"))
-    completed = materialize(enrollments.complete_in_turn(merges, store.read("enrollments")))
+    fresh = fresh_merges(store, routed)
+    completed = completions(store, fresh)
     return completed, [Change(UPSERT, "enrollments", completed), Change(INSERT, "applied_merges", fresh)]
 
 
+def fresh_merges(store: Store, routed: DataFrame) -> DataFrame:
+    """The deliveries of merges that neither a batch job nor a stream has applied."""
+    merges, streamed = routed.where(routed.route == "pr_merged"), store.counters.get(STREAMED_MERGES)
+    if streamed is not None:
+        merges = merges.where(merges.seq > streamed)
+    return merges.join(store.read_for("applied_merges", merges.select("seq")).select("seq"), "seq", "left_anti")
+
+
+def completions(store: Store, fresh: DataFrame) -> DataFrame:
+    """The enrollments that ``fresh_merges`` complete, as they then are."""
+    merges = materialize(webhooks.user_merges(fresh, store.read_for("app_users", fresh.select("merge.login"))))
+    return materialize(enrollments.complete_in_turn(merges, store.read_for("enrollments", merges.select("user_id"))))
+
+
 def notification_change(store: Store, messages: DataFrame) -> Change:
     """The change that puts messages at the end of the outbox, oldest first."""
     return insertion(store, "notifications", messages, ["created_at", "enrollment_id"])
+
+
+def _mentioned_repos(store: Store, routed: DataFrame) -> DataFrame:
+    """Stored repos, among them all that the issue deliveries mention."""
+    if not store.has("repos"):
+        return store.read_or_empty("repos")
+    return store.read_for("repos", webhooks.issue_deliveries(routed).select("repo.github_repo_id"))

@@ -30,6 +30,11 @@ def moment(micros: Column, is_merge: bool, number: Column) -> Column:
     return F.struct(micros.alias("micros"), F.lit(is_merge).alias("is_merge"), number.alias("id"))
 
 
+def status_after(ending: Column) -> Column:
+    """The status in which a kind of ending, or null for none, leaves an enrollment."""
+    return F.coalesce(*(F.when(ending == kind, status) for kind, status in FINAL_STATUS.items()), F.lit("enrolled"))
+
+
 def commands(requests: DataFrame, merges: DataFrame, users: DataFrame, issues: DataFrame) -> DataFrame:
     """Known users' requests, each once, and merges as one log.
 
@@ -69,12 +74,11 @@ def replay(log: DataFrame, closing_time: datetime, days: int = STALE_AFTER_DAYS)
     clocks = log.where(F.col("moment.micros") > closing).groupBy("user_id").agg(F.max("moment.micros").alias("clock"))
     granted = lookup(granted_bookings(_attempts(log, days), "user_id"), clocks, "user_id")
     has_ended = (F.col("kind") != "expiry") | (F.col("end.micros") < F.coalesce("clock", F.lit(closing)))
-    final_status = F.create_map(*(F.lit(word) for pair in FINAL_STATUS.items() for word in pair))[F.col("kind")]
     return granted.select(
         F.col("start.id").alias("enrollment_id"),
         "user_id",
         "issue_id",
-        F.when(has_ended, final_status).otherwise("enrolled").alias("status"),
+        status_after(F.when(has_ended, F.col("kind"))).alias("status"),
         F.timestamp_micros("start.micros").alias("enrolled_at"),
         F.when(has_ended, F.timestamp_micros("end.micros")).alias("ended_at"),
         F.when(has_ended, F.col("kind")).alias("ended_by"),

@@ -24,7 +24,14 @@ def congratulations(completed: DataFrame) -> DataFrame:
 
 def nudges(expired: DataFrame, as_of: datetime, days: int) -> DataFrame:
     """One unread message per enrollment that went stale."""
-    return _messages(expired, "stale", F.format_string(STALE_MESSAGE, "issue_id", F.lit(days)), instant(as_of))
+    return _nudges(expired, instant(as_of), days)
+
+
+def outcome_messages(replayed: DataFrame, days: int) -> DataFrame:
+    """One unread message per replayed enrollment that a merge or its expiry ended, dated by that end."""
+    ended = replayed.withColumns({"id": F.col("enrollment_id"), "completed_at": F.col("ended_at")})
+    merged, expired = (ended.where(F.col("ended_by") == kind) for kind in ("merge", "expiry"))
+    return congratulations(merged).union(_nudges(expired, F.col("ended_at"), days))
 
 
 def pending(notifications: DataFrame, batch_size: int = 100, preview_chars: int = 80) -> DataFrame:
@@ -34,6 +41,10 @@ def pending(notifications: DataFrame, batch_size: int = 100, preview_chars: int
     return batch.select(F.col("id").alias("notification_id"), "user_id", preview.alias("preview"))
 
 
+def _nudges(expired: DataFrame, created_at: Column, days: int) -> DataFrame:
+    return _messages(expired, "stale", F.format_string(STALE_MESSAGE, "issue_id", F.lit(days)), created_at)
+
+
 def _messages(enrollments: DataFrame, kind: str, message: Column, created_at: Column) -> DataFrame:
     return enrollments.select(
         F.col("id").alias("enrollment_id"),

@@ -1,19 +1,19 @@
 """Comparing the tracked repos and issues with fetched listings, to catch what the webhooks missed.
 
 A listing shows an issue as it was at the fetch, and may be filed much later. So it only counts if
-it is newer than everything else that is known of the issue.
+no webhook or listing that has been applied to the store is newer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.domain import ISSUE_STATES
 from issuemill.functions.text import or_empty
-from issuemill.operators.keyed import first_per_key, last_per_key, lookup
-
-_FETCH_ORDER = ("observed_at", "page_id", "item_no")
+from issuemill.operators.keyed import lookup
 
 
 def good_pages(listings: DataFrame, repos: DataFrame) -> DataFrame:
@@ -27,9 +27,10 @@ def listed_items(pages: DataFrame) -> DataFrame:
     items = pages.select("*", F.posexplode("items").alias("index", "item"))
     reason = (
         F.when(F.col("item.id").isNull(), "no_host_id")
+        .when(F.col("item.title").isNull() | F.col("item.html_url").isNull(), "incomplete")
         .when(~or_empty("item.state").isin(*ISSUE_STATES), "unknown_state")
     )
-    return items.where(F.col("item").isNotNull() & ~F.col("item.is_pull_request").eqNullSafe(True)).select(
+    return items.where(~F.col("item.is_pull_request").eqNullSafe(True)).select(
         "page_id",
         (F.col("index") + 1).alias("item_no"),
         "repo_id",
@@ -39,56 +40,64 @@ def listed_items(pages: DataFrame) -> DataFrame:
         "language",
         "item.state",
         F.col("item.html_url").alias("github_url"),
-        F.col("item.comments").alias("comment_count"),
-        F.col("fetched_at").alias("observed_at"),
+        F.zeroifnull("item.comments").alias("comment_count"),
+        "fetched_at",
         reason.alias("reason"),
     )
 
 
 def news(items: DataFrame, observations: DataFrame) -> DataFrame:
-    """The last fetched usable item of each issue, unless a webhook or a listing has told of the issue since."""
-    latest = last_per_key(items.where(F.col("reason").isNull()), ["github_issue_id"], _FETCH_ORDER)
-    compared = latest.join(observations.withColumnRenamed("observed_at", "known_at"), "github_issue_id", "left")
-    return compared.where(F.col("known_at").isNull() | (F.col("observed_at") > F.col("known_at"))).drop("known_at")
+    """Each listed issue with the repo and text of its first usable item and the state of its last.
+
+    It is left out if a webhook or a listing has told of it since that last one was ``observed_at``.
+    """
+    order = F.struct("fetched_at", "page_id", "item_no")
+    history = items.where(F.col("reason").isNull()).groupBy("github_issue_id").agg(
+        F.min_by(F.struct("repo_id", "title", "description", "language", "github_url"), order).alias("first"),
+        F.max_by(F.struct("state", "comment_count"), order).alias("last"),
+        F.max("fetched_at").alias("observed_at"),
+    )
+    compared = history.join(observations.withColumnRenamed("observed_at", "known_at"), "github_issue_id", "left")
+    newer = compared.where(F.col("known_at").isNull() | (F.col("observed_at") > F.col("known_at")))
+    return newer.select("github_issue_id", "first.*", "last.*", "observed_at")
 
 
-def confirmed_issues(listed: DataFrame, issues: DataFrame) -> DataFrame:
-    """The stored issues with the state and comment count of their ``news``, and whether that ``is_changed``."""
-    told = listed.select("github_issue_id", "observed_at", F.struct("state", "comment_count").alias("told"))
-    paired = lookup(issues, told, "github_issue_id", "inner")
-    paired = paired.where(F.col("updated_at").isNull() | (F.col("observed_at") > F.col("updated_at")))
-    state, comments = F.col("told.state"), F.coalesce("told.comment_count", "comment_count")
-    is_same = state.eqNullSafe(F.col("state")) & comments.eqNullSafe(F.col("comment_count"))
-    return paired.withColumns({"state": state, "comment_count": comments, "is_changed": ~is_same}).drop("told")
+def corrected_issues(listed: DataFrame, issues: DataFrame) -> DataFrame:
+    """The stored issues whose ``news`` has another state or comment count, with those."""
+    own = F.struct("state", "comment_count")
+    paired = lookup(issues, listed.select("github_issue_id", own.alias("told")), "github_issue_id", "inner")
+    return paired.where(own != F.col("told")).drop("state", "comment_count").select("*", "told.*").drop("told")
 
 
 def missing_issues(listed: DataFrame, issues: DataFrame) -> DataFrame:
-    """The ``news`` of issues that are not stored. Those with a ``reason`` must not be: no url may get a second row."""
-    unknown = listed.join(issues.select("github_issue_id").distinct(), "github_issue_id", "left_anti")
-    is_complete = F.col("title").isNotNull() & (or_empty("github_url") != "")
-    claims = issues.select("github_url", "github_issue_id", F.lit(False).alias("is_new")).dropna()
-    claims = claims.union(unknown.where(is_complete).select("github_url", "github_issue_id", F.lit(True)))
-    owners = first_per_key(claims, ["github_url"], ["is_new", "github_issue_id"])
-    owned = lookup(unknown, owners.select("github_url", F.col("github_issue_id").alias("owner")), "github_url")
-    reason = F.when(~is_complete, "incomplete").when(F.col("owner") != F.col("github_issue_id"), "url_taken")
-    return owned.withColumn("reason", reason).drop("owner").fillna({"comment_count": 0})
+    """The ``news`` of issues that are not stored."""
+    return listed.join(issues.select("github_issue_id").distinct(), "github_issue_id", "left_anti")
 
 
 def refreshed_repos(pages: DataFrame, repos: DataFrame) -> DataFrame:
-    """The repos that were fetched since their last sync, with the time of that and their latest stars."""
+    """The repos that have pages, with the time of the last one and the stars that they reported last."""
     with_stars = F.when(F.col("stars").isNotNull(), F.struct("fetched_at", "page_id", "stars"))
     fetched = pages.groupBy(F.col("repo_id").alias("id")).agg(
-        F.max("fetched_at").alias("fetched_at"), F.max(with_stars).alias("counted")
+        F.max("fetched_at").alias("last_synced_at"), F.max(with_stars).alias("counted")
     )
-    never_synced = F.col("last_synced_at").isNull()
-    stars = F.when(never_synced | (F.col("counted.fetched_at") > F.col("last_synced_at")), F.col("counted.stars"))
-    due = repos.join(fetched, "id").where(never_synced | (F.col("fetched_at") > F.col("last_synced_at")))
-    return due.withColumns({"stars": F.coalesce(stars, "stars"), "last_synced_at": F.col("fetched_at")})
-
-
-def sync_report(repos: DataFrame, **counted: DataFrame) -> DataFrame:
-    """One row per tracked repo, with how many of each kind of counted rows have its ``repo_id``."""
-    report = repos.select(F.col("id").alias("repo_id"), "full_name", "stars", "last_synced_at")
-    for name, rows in counted.items():
-        report = report.join(rows.groupBy("repo_id").agg(F.count("*").alias(name)), "repo_id", "left")
-    return report.fillna(0, list(counted))
+    return repos.drop("last_synced_at").join(fetched, "id").withColumn("stars", F.coalesce("counted.stars", "stars"))
+
+
+def sync_report(
+    repos: DataFrame, issues: DataFrame, pages: DataFrame, added: DataFrame, corrected: DataFrame, rejected: DataFrame
+) -> DataFrame:
+    """One row per tracked repo after a sync: what the sync did to it, and its open issues and comments."""
+    one = F.lit(1)
+    sources: list[tuple[DataFrame, dict[str, Column]]] = [
+        (pages, {"pages_read": one}),
+        (added, {"issues_added": one}),
+        (corrected, {"issues_corrected": one}),
+        (rejected, {"items_rejected": one}),
+        (issues, {"open_issues": (F.col("state") == "open").cast("int"), "total_comments": F.col("comment_count")}),
+    ]
+    names = [name for _, figures in sources for name in figures]
+    parts = (rows.withColumns(figures).select("repo_id", *figures) for rows, figures in sources)
+    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    totals = stacked.groupBy("repo_id").agg(*(F.sum(name).alias(name) for name in names))
+    tracked = repos.select(F.col("id").alias("repo_id"), "stars", "last_synced_at")
+    return tracked.join(totals, "repo_id", "left").fillna(0, names)

@@ -79,27 +79,42 @@ def route_deliveries(
     """Give each delivery its ``route``: rejected, duplicate, issue, incomplete, pr_merged or ignored.
 
     Each body is verified and parsed once, and only the named ``details`` of it are kept. ``seen``
-    holds the ``first_sightings`` of earlier parts of the log, so that their redeliveries are known.
+    holds ``sightings`` in earlier parts of the log, so that their redeliveries are known.
     """
-    envelope = ("seq", "delivery_id", "received_at", "event", "verdict", "accepted", "action", "route")
-    parsed = materialize(_interpret(screen_deliveries(log, policy)).select(*envelope, *details))
-    sightings = parsed.where("accepted").select("delivery_id", "seq").dropna()
+    parsed = materialize(interpret_deliveries(log, policy, details))
+    places = sightings(parsed)
     if seen is not None:
-        earlier = narrowed_to(seen, sightings, "delivery_id")
-        sightings = sightings.unionByName(earlier.join(sightings.select("delivery_id").distinct(), "delivery_id"))
+        earlier = narrowed_to(seen, places, "delivery_id")
+        places = places.unionByName(earlier.join(places.select("delivery_id").distinct(), "delivery_id"))
     redelivered = (
-        sightings.groupBy("delivery_id")
+        places.groupBy("delivery_id")
         .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
         .where(F.col("first_seq") < F.col("last_seq"))
         .drop("last_seq")
     )
+    return mark_duplicates(parsed, redelivered)
+
+
+def interpret_deliveries(log: DataFrame, policy: SignaturePolicy, details: Sequence[str] = DETAILS) -> DataFrame:
+    """Like ``route_deliveries``, but as if no delivery came twice. Works on a stream as well."""
+    envelope = ("seq", "delivery_id", "received_at", "event", "verdict", "accepted", "action", "route")
+    return _interpret(screen_deliveries(log, policy)).select(*envelope, *details)
+
+
+def sightings(interpreted: DataFrame) -> DataFrame:
+    """The id and place in the log of each accepted delivery that has an id."""
+    return interpreted.where("accepted").select("delivery_id", "seq").dropna()
+
+
+def mark_duplicates(interpreted: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Route the accepted deliveries that come after the ``first_seq`` of their id to 'duplicate'."""
     route = F.when(F.col("accepted") & (F.col("seq") > F.col("first_seq")), "duplicate").otherwise(F.col("route"))
-    return lookup(parsed, redelivered, "delivery_id").withColumn("route", route).drop("first_seq")
+    return lookup(interpreted, firsts, "delivery_id").withColumn("route", route).drop("first_seq")
 
 
-def first_sightings(routed: DataFrame) -> DataFrame:
-    """The id and place in the log of each delivery that was accepted for the first time."""
-    return routed.where(F.col("accepted") & (F.col("route") != "duplicate")).select("delivery_id", "seq").dropna()
+def issue_deliveries(routed: DataFrame) -> DataFrame:
+    """The deliveries that create or update an issue."""
+    return routed.where(F.col("route") == "issue")
 
 
 def rejects(routed: DataFrame) -> DataFrame:
@@ -119,14 +134,14 @@ def user_merges(routed: DataFrame, users: DataFrame) -> DataFrame:
 
 def new_repos(routed: DataFrame, repos: DataFrame) -> DataFrame:
     """The repos that are not stored yet, as their first issue delivery describes them."""
-    mentions = _issue_deliveries(routed).select("seq", F.col("received_at").alias("created_at"), "repo.*")
+    mentions = issue_deliveries(routed).select("seq", F.col("received_at").alias("created_at"), "repo.*")
     first = first_per_key(mentions, ["github_repo_id"], ["seq"])
     return first.join(repos.select("github_repo_id").distinct(), "github_repo_id", "left_anti")
 
 
 def new_issues(routed: DataFrame, issues: DataFrame, repos: DataFrame) -> DataFrame:
     """The issues that are not stored yet: the text of their first delivery, the state of their last."""
-    events = _issue_deliveries(routed).select(
+    events = issue_deliveries(routed).select(
         "seq", F.col("received_at").alias("created_at"), "issue.*", "repo.github_repo_id", "repo.language"
     )
     history = events.groupBy("github_issue_id").agg(
@@ -142,13 +157,13 @@ def new_issues(routed: DataFrame, issues: DataFrame, repos: DataFrame) -> DataFr
 
 def latest_issue_states(routed: DataFrame) -> DataFrame:
     """Each delivered issue's last ``state`` and ``comment_count``."""
-    events = _issue_deliveries(routed).select("seq", "issue.github_issue_id", "issue.state", "issue.comment_count")
+    events = issue_deliveries(routed).select("seq", "issue.github_issue_id", "issue.state", "issue.comment_count")
     return last_per_key(events, ["github_issue_id"], ["seq"]).drop("seq")
 
 
 def state_times(routed: DataFrame) -> DataFrame:
     """When the delivery that set each issue's state was received, as ``observed_at``."""
-    events = _issue_deliveries(routed).groupBy(F.col("issue.github_issue_id").alias("github_issue_id"))
+    events = issue_deliveries(routed).groupBy(F.col("issue.github_issue_id").alias("github_issue_id"))
     return events.agg(F.max_by("received_at", "seq").alias("observed_at"))
 
 
@@ -164,10 +179,6 @@ def with_latest_state(issues: DataFrame, routed: DataFrame) -> DataFrame:
     return paired.withColumn("state", F.coalesce("new_state", "state")).drop("new_state")
 
 
-def _issue_deliveries(routed: DataFrame) -> DataFrame:
-    return routed.where(F.col("route") == "issue")
-
-
 def _interpret(screened: DataFrame) -> DataFrame:
     """Add the ``DETAILS``, the ``action``, and the ``route`` that a delivery takes unless it is a duplicate."""
     body = F.col("document")

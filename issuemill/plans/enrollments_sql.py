@@ -142,3 +142,14 @@ WHERE NOT is_read
 ORDER BY id
 LIMIT 100
 """
+
+OUTCOME_MESSAGES = f"""
+SELECT enrollment_id, user_id, status AS kind,
+       if(ended_by = 'expiry',
+          'Your enrollment in issue #' || issue_id || ' has been marked stale after 14 days of inactivity. '
+              || 'Pick it back up or enroll in a new issue!',
+          'Congratulations! Your PR was merged. Points have been awarded.') AS message,
+       false AS is_read, ended_at AS created_at
+FROM ({ENROLLMENT_LIFECYCLE})
+WHERE ended_by IN ('expiry', 'merge')
+"""

@@ -198,3 +198,37 @@ SELECT * FROM (
     UNPIVOT ({' UNION ALL '.join(_TABLE_VIOLATIONS)}) ON COLUMNS(* EXCLUDE (table_name)) INTO NAME rule VALUE violations
 )
 """
+
+SYNC_TRACKED_REPOS = """
+WITH pages AS (SELECT * FROM repo_listings WHERE http_status = 200 AND repo_id IN (SELECT id FROM repos)),
+items AS (
+    SELECT repo_id, item, row_number() OVER (ORDER BY fetched_at, page_id, place) AS turn,
+           coalesce(item.id IS NOT NULL AND item.title IS NOT NULL AND item.html_url IS NOT NULL
+                    AND item.state IN ('open', 'closed'), false) AS is_usable
+    FROM (SELECT *, unnest(items) AS item, generate_subscripts(items, 1) AS place FROM pages)
+    WHERE item.is_pull_request IS NOT TRUE
+),
+listed AS (
+    SELECT item.id AS github_issue_id, min_by(repo_id, turn) AS repo_id, max_by(item.state, turn) AS state,
+           max_by(coalesce(item.comments, 0), turn) AS comment_count
+    FROM items WHERE is_usable GROUP BY 1
+),
+synced AS (
+    SELECT coalesce(i.repo_id, l.repo_id) AS repo_id, coalesce(l.state, i.state) AS state,
+           coalesce(l.comment_count, i.comment_count) AS comment_count, i.id IS NULL AS is_added,
+           i.id IS NOT NULL AND l.state IS NOT NULL
+               AND (l.state IS DISTINCT FROM i.state OR l.comment_count IS DISTINCT FROM i.comment_count) AS is_corrected
+    FROM issues i FULL JOIN listed l USING (github_issue_id)
+)
+SELECT id AS repo_id,
+       coalesce((SELECT last(p.stars ORDER BY fetched_at, page_id) FROM pages p
+                 WHERE p.repo_id = r.id AND p.stars IS NOT NULL), r.stars) AS stars,
+       coalesce((SELECT max(fetched_at) FROM pages p WHERE p.repo_id = r.id), r.last_synced_at) AS last_synced_at,
+       (SELECT count(*) FROM pages p WHERE p.repo_id = r.id) AS pages_read,
+       (SELECT count(*) FROM synced s WHERE s.repo_id = r.id AND is_added) AS issues_added,
+       (SELECT count(*) FROM synced s WHERE s.repo_id = r.id AND is_corrected) AS issues_corrected,
+       (SELECT count(*) FROM items i WHERE i.repo_id = r.id AND NOT is_usable) AS items_rejected,
+       (SELECT count(*) FROM synced s WHERE s.repo_id = r.id AND state = 'open') AS open_issues,
+       coalesce((SELECT sum(comment_count) FROM synced s WHERE s.repo_id = r.id), 0)::BIGINT AS total_comments
+FROM repos r
+"""

@@ -7,12 +7,15 @@ An output is replaced by publishing a new version beside the old one::
     folder/v000000003/              left by a run that was stopped; never read
 
 So a stopped job leaves the previous output usable, a job may read what it replaces, and no
-path that a caller names is ever deleted. One job at a time may write to a folder.
+path that a caller names is ever deleted. One job at a time may write to a folder, unless it uses
+``write_once`` or ``publish_after``, which let only one of several succeed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import posixpath
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +52,35 @@ def new_version(spark: SparkSession, folder: str, known: str | None = None) -> I
     write_text(spark, f"{version}/{_MARKER}", "")
 
 
+def write_once(spark: SparkSession, path: str, write: Callable[[str], object]) -> bool:
+    """Have ``write`` make a folder, which appears whole at the path. False if another one is there or gets there first.
+
+    The folder is written under a hidden name and then renamed, which must be atomic. If the path is
+    taken meanwhile, file systems refuse or move the folder into the other, where readers ignore it.
+    """
+    if exists(spark, path):
+        return False
+    name = f"_draft-{uuid.uuid4().hex}"
+    draft = f"{posixpath.dirname(path)}/{name}"
+    write(draft)
+    write_text(spark, f"{draft}/{name}.own", "")
+    file_system, location = _locate(spark, draft)
+    file_system.rename(location, _locate(spark, path)[1])
+    if not exists(spark, path):
+        raise OSError(f"{draft} could not be renamed to {path}")
+    return exists(spark, f"{path}/{name}.own")
+
+
+def publish_after(spark: SparkSession, folder: str, known: str | None, marker: str) -> bool:
+    """Publish the version that follows a known one, with a text in its marker. False if another job has done so."""
+    version = _version_after(folder, known or "0")
+    return write_once(spark, version, lambda draft: write_text(spark, f"{draft}/{_MARKER}", marker))
+
+
+def read_marker(spark: SparkSession, version: str) -> str:
+    return read_text(spark, f"{version}/{_MARKER}")
+
+
 def publish_parquet(rows: DataFrame, folder: str) -> DataFrame:
     """Replace the folder's content by the rows, as Parquet, and return them as read from there."""
     with new_version(rows.sparkSession, folder) as version:

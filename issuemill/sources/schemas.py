@@ -10,11 +10,20 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class TableSchema:
-    """A table's columns, the columns that identify a row, and those that must never be null."""
+    """A table's columns, those that identify a row, those that are never null, and those that an input may lack.
+
+    Streams look rows up by the column ``found_by``, by default the last of the key.
+    """
 
     ddl: str
     key: tuple[str, ...] = ("id",)
     required: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
+    lookup_column: str | None = None
+
+    @property
+    def found_by(self) -> str:
+        return self.lookup_column or self.key[-1]
 
     @cached_property
     def struct(self) -> StructType:
@@ -61,22 +70,27 @@ _ENTITIES = {
         "id bigint, github_username string, github_id bigint, email string, avatar_url string, skill_level string, "
         "primary_language string, is_mentor boolean, created_at timestamp, updated_at timestamp",
         required=("id", "github_username", "github_id", "skill_level", "is_mentor"),
+        lookup_column="github_username",
     ),
     "repos": TableSchema(
         "id bigint, github_repo_id bigint, owner string, name string, full_name string, language string, "
         "stars bigint, description string, last_synced_at timestamp, created_at timestamp",
         required=("id", "github_repo_id", "owner", "name", "full_name"),
+        lookup_column="github_repo_id",
     ),
     "issues": TableSchema(
         "id bigint, github_issue_id bigint, repo_id bigint, title string, description string, difficulty string, "
         "language string, state string, embedding array<float>, github_url string, comment_count bigint, "
-        "created_at timestamp, updated_at timestamp",
+        "created_at timestamp, updated_at timestamp, embedding_id bigint",
         required=("id", "github_issue_id", "repo_id", "title"),
+        optional=("embedding_id",),
+        lookup_column="github_issue_id",
     ),
     "enrollments": TableSchema(
         "id bigint, user_id bigint, issue_id bigint, status string, pr_url string, enrolled_at timestamp, "
         "completed_at timestamp",
         required=("id", "user_id", "issue_id"),
+        lookup_column="user_id",
     ),
     "points_log": TableSchema(
         "id bigint, user_id bigint, points bigint, reason string, extra_data string, created_at timestamp",
@@ -99,6 +113,7 @@ _DERIVED = {
         "request_id bigint, event_no int, user_id bigint, event_type string, points bigint, badge string, "
         "created_at timestamp",
         key=("user_id", "created_at", "request_id", "event_no"),
+        lookup_column="user_id",
     ),
     "user_standings": TableSchema("user_id bigint, points_total bigint, is_mentor boolean", key=("user_id",)),
     "enrollment_verdicts": TableSchema(
@@ -109,8 +124,6 @@ _DERIVED = {
         "seq bigint, delivery_id string, received_at timestamp, event string, reason string, body string",
         key=("seq",),
     ),
-    "seen_deliveries": TableSchema("delivery_id string, seq bigint", key=("delivery_id",)),
-    "webhook_progress": TableSchema("first_seq bigint, last_seq bigint", key=("last_seq",)),
     "applied_merges": TableSchema("delivery_id string, seq bigint", key=("seq",)),
     "predicted_issues": TableSchema("id bigint"),
     "issue_observations": TableSchema("github_issue_id bigint, observed_at timestamp", key=("github_issue_id",)),
@@ -119,11 +132,8 @@ _DERIVED = {
         key=("page_id", "item_no"),
     ),
     "sentence_vectors": TableSchema(
-        "encoder string, issue_id bigint, text_hash bigint, embedding array<float>", key=("encoder", "issue_id")
+        "encoder string, issue_id bigint, embedding array<float>", key=("encoder", "issue_id")
     ),
-    "command_deliveries": TableSchema("delivery_id string, seq bigint", key=("delivery_id",)),
-    "command_progress": TableSchema("first_seq bigint, last_seq bigint", key=("last_seq",)),
-    "command_clock": TableSchema("micros bigint", key=("micros",)),
     "enrollment_commands": TableSchema(
         "user_id bigint, moment struct<micros: bigint, is_merge: boolean, id: bigint>, kind string, "
         "issue_id bigint, enrollment_id bigint, pr_url string",
@@ -133,6 +143,12 @@ _DERIVED = {
         "enrollment_id bigint, user_id bigint, issue_id bigint, status string, enrolled_at timestamp, "
         "ended_at timestamp, ended_by string, pr_url string",
         key=("enrollment_id",),
+        lookup_column="user_id",
+    ),
+    "enrollment_messages": TableSchema(
+        "enrollment_id bigint, user_id bigint, kind string, message string, is_read boolean, created_at timestamp",
+        key=("enrollment_id",),
+        lookup_column="user_id",
     ),
     "contributor_experience": TableSchema(
         "contributor string, merged_prs bigint, first_pr_at timestamp, last_pr_at timestamp, tier string",
@@ -143,6 +159,7 @@ _DERIVED = {
         "hour_start timestamp, event string, deliveries bigint, ok_count bigint, unsigned_count bigint, "
         "bad_signature_count bigint, bad_json_count bigint",
         key=("hour_start", "event"),
+        lookup_column="hour_start",
     ),
 }
 

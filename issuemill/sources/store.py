@@ -1,91 +1,97 @@
-"""Working copies of the service's tables, as Parquet folders that jobs change together or not at all.
+"""Working copies of the service's tables: plain Parquet, in buckets by a hash of the column that finds a row.
 
-A job hands all of its changes to ``Store.commit``, which publishes them as one version of the
-store's folder (see ``folders``)::
+A job hands all of its changes to ``Store.commit``, which writes the buckets that they touch anew and
+then publishes one marker that names every table's current buckets::
 
-    store/v000000001/enrollments.replace/
-    store/v000000002/enrollments.upsert/
-    store/v000000002/notifications.insert/
-    store/v000000002/tables.json            the folders that each table now consists of, and the highest ids
+    store/issues/5d41402abc4b/bucket=0/      written by the first commit
+    store/issues/5d41402abc4b/bucket=1/      no longer in use
+    store/issues/7d793037a076/bucket=1/      written by the second
+    store/_commits/v000000002/_PUBLISHED
 
-A stopped job has therefore changed nothing and is simply run again. A table is its last full
-copy with the later changes applied, so a micro-batch writes only the rows that it touches.
+So a stopped job has changed nothing and is simply run again, reading a table is one scan, and a
+micro-batch reads and writes only the buckets of its own keys.
 """
 
 from __future__ import annotations
 
 import json
-import posixpath
-from collections import defaultdict
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuemill.session import in_parallel
 from issuemill.sources import folders
-from issuemill.sources.schemas import ENTITY_TABLES, FOREIGN_KEYS, INPUT_TABLES, SCHEMAS
+from issuemill.sources.schemas import INPUT_TABLES, SCHEMAS
+from issuemill.sources.scratch import materialize_measured
 from issuemill.sources.tables import TableSource, conform, empty_table
 
 REPLACE, INSERT, UPSERT, DELETE = "replace", "insert", "upsert", "delete"
 
-_CONTENTS = "tables.json"
+BUCKET_ROWS = 50_000
 
 
 class ConcurrentChange(RuntimeError):
     """Another job committed to the store after this one began to read it. Nothing was changed; run it again."""
 
 
+@dataclass(frozen=True)
+class Counter:
+    """A number that a job notes with its commit, such as how far it has read a log. None forgets it."""
+
+    name: str
+    value: int | None
+
+
 @dataclass(frozen=True)
 class Change:
-    """Rows that ``REPLACE`` a table, or that are to be inserted, upserted or deleted by its key."""
+    """Rows that ``REPLACE`` a table, or that are to be inserted, upserted or deleted by its key.
+
+    A row is sought in the bucket of its ``found_by`` column. To alter that column, delete the old row as well.
+    """
 
     action: str
     table: str
     rows: DataFrame
-
-    @property
-    def name(self) -> str:
-        return f"{self.table}.{self.action}"
+    counter: Counter | None = None
 
 
 class Store:
     """The tables in ``folder``, as they were when it was opened plus what has been committed through it since.
 
-    A table that no job has changed yet is read from ``source``, which is never written. Once a
-    table has more than ``max_changes`` changes, the next commit to it first merges the latest ones.
+    A table that no job has changed yet is read from ``source``, which is never written. Whenever a
+    table is written whole, it gets one bucket for every ``bucket_rows`` rows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, source: TableSource | None = None, max_changes: int = 24):
+    def __init__(
+        self, spark: SparkSession, folder: str, source: TableSource | None = None, bucket_rows: int = BUCKET_ROWS
+    ):
         self.spark = spark
         self.folder = folder
         self.source = source
-        self.max_changes = max_changes
+        self.bucket_rows = bucket_rows
+        self._commits = f"{folder}/_commits"
         self._version: str | None = None
         self.refresh()
 
     def refresh(self) -> None:
         """Catch up with whatever other jobs have committed."""
-        self._version = folders.current_version(self.spark, self.folder, self._version)
-        listing = {"contents": {}, "highest_ids": {}}
-        if self._version:
-            listing = json.loads(folders.read_text(self.spark, f"{self._version}/{_CONTENTS}"))
-        # Per table, the folders of its last full copy and of the changes since then with their rows, oldest first.
-        self._contents: dict[str, dict[str, int]] = listing["contents"]
-        self._highest_ids: dict[str, int] = listing["highest_ids"]
-        self._opened: dict[str, DataFrame] = {}
+        self._version = folders.current_version(self.spark, self._commits, self._version)
+        marker = json.loads(folders.read_marker(self.spark, self._version)) if self._version else {}
+        # Per table and bucket, the commit that wrote it last, or None if it has no rows.
+        self.buckets: dict[str, list[str | None]] = marker.get("buckets", {})
+        self.counters: dict[str, int | None] = marker.get("counters", {})
 
     def has(self, table: str) -> bool:
-        return table in self._contents or (self.source is not None and self.source.has(table))
+        return table in self.buckets or (self.source is not None and self.source.has(table))
 
     def read(self, table: str) -> DataFrame:
         """The table's rows, which later commits do not alter."""
-        if table in self._contents:
-            if table not in self._opened:
-                self._opened[table] = self._open(table)
-            return self._opened[table]
+        if table in self.buckets:
+            return self._scan(table, range(len(self.buckets[table])))
         if self.source is not None and table in INPUT_TABLES:
             return self.source.read(table)
         return empty_table(self.spark, table)
@@ -94,117 +100,75 @@ class Store:
         """Like ``read``, for a table that a job only adds to, and that therefore need not exist beforehand."""
         return self.read(table) if self.has(table) else empty_table(self.spark, table)
 
-    def commit(self, *changes: Change) -> None:
-        """Apply all the changes or none. Within a commit, no key may be changed twice."""
-        tables = dict.fromkeys(change.table for change in changes)
-        for table in tables:
-            if len(self._contents.get(table, ())) > self.max_changes + 1:
-                self._merge_latest_changes(table)
-        self._publish([write for table in tables for write in self._writes_for(table, changes)], self._contents)
-
-    def highest_id(self, table: str) -> int:
-        """The highest id in use, counting dangling foreign keys, which a new row must not adopt.
+    def read_for(self, table: str, values: DataFrame) -> DataFrame:
+        """Like ``read``, but only the buckets that hold a one-column table's values of the ``found_by`` column.
 
-        It is searched for once. From then on every commit keeps it current.
+        The values prune the partitions before any is listed, which a join would do only afterwards.
         """
-        if table not in self._highest_ids:
-            columns = [(own, column) for own in ENTITY_TABLES for column, of in _id_columns(own).items() if of == table]
-            used = reduce(DataFrame.union, (self.read_or_empty(own).select(column) for own, column in columns))
-            self._highest_ids[table] = used.toDF("id").agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
-        return self._highest_ids[table]
-
-    def _publish(self, writes: Sequence[Change], contents: dict[str, dict[str, int]]) -> None:
-        """Make the next version of the contents and the writes. A change that has no rows is left out."""
-        contents, highest_ids = dict(contents), dict(self._highest_ids)
-        with folders.new_version(self.spark, self.folder, self._version) as version:
-            for write, figures in zip(writes, in_parallel(self.spark, lambda write: _write(write, version), writes)):
-                rows = figures.pop("rows")
-                if rows or write.action == REPLACE:
-                    earlier = {} if write.action == REPLACE else contents[write.table]
-                    contents[write.table] = {**earlier, f"{posixpath.basename(version)}/{write.name}": rows}
-                highest_ids |= {of: max(highest_ids[of], top or 0) for of, top in figures.items() if of in highest_ids}
-            listing = json.dumps({"contents": contents, "highest_ids": highest_ids}, indent=2)
-            folders.write_text(self.spark, f"{version}/{_CONTENTS}", listing)
-            if folders.current_version(self.spark, self.folder, self._version) != self._version:
-                raise ConcurrentChange(f"Another job has changed the store at {self.folder}")
+        count, schema = len(self.buckets.get(table, ())), SCHEMAS[table]
+        if count <= 1:
+            return self.read(table)
+        value = F.col("value").cast(schema.struct[schema.found_by].dataType)
+        wanted = values.toDF("value").select(_bucket(value, count)).distinct()
+        return self._scan(table, wanted.toArrow()["bucket"].to_pylist())
+
+    def commit(self, *changes: Change | Counter) -> None:
+        """Apply all the changes or none. Within a commit, no key may get two new rows."""
+        commit_id, by_table = uuid.uuid4().hex[-12:], {}
+        for change in changes:
+            if isinstance(change, Change):
+                by_table.setdefault(change.table, []).append(change)
+        written = in_parallel(self.spark, lambda table: self._write(table, by_table[table], commit_id), by_table)
+        noted = filter(None, (change.counter if isinstance(change, Change) else change for change in changes))
+        marker = {
+            "buckets": self.buckets | dict(zip(by_table, written)),
+            "counters": self.counters | {counter.name: counter.value for counter in noted},
+        }
+        if not folders.publish_after(self.spark, self._commits, self._version, json.dumps(marker)):
+            raise ConcurrentChange(f"Another job has changed the store at {self.folder}")
         self.refresh()
 
-    def _merge_latest_changes(self, table: str) -> None:
-        """Merge a table's changes back to one that is larger than all after it, so that a row is seldom rewritten.
-
-        The full copy is written anew only when it is outgrown by changes that replace its rows.
-        """
-        parts = self._contents[table]
-        copy, *changes = parts
-        sizes = [parts[change] for change in changes]
-        first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(sizes) - 2)
-        if sum(sizes) >= parts[copy] and not all(change.endswith(INSERT) for change in changes):
-            merged = [Change(REPLACE, table, self.read(table))]
-        else:
-            merged = self._net_changes(table, changes[first:])
-        in_order = [Change(write.action, table, write.rows.orderBy(*SCHEMAS[table].key)) for write in merged]
-        self._publish(in_order, {**self._contents, table: {part: parts[part] for part in (copy, *changes[:first])}})
-
-    def _open(self, table: str) -> DataFrame:
-        copy, *changes = self._contents[table]
-        return _apply(self._scan(table, [copy]), self._net_changes(table, changes) if changes else [])
-
-    def _net_changes(self, table: str, changes: Sequence[str]) -> list[Change]:
-        """What a series of changes amounts to. They are read in one scan and ordered by their paths."""
-        rows, path = self._scan(table, changes), F.col("_metadata.file_path")
-        if all(change.endswith(INSERT) for change in changes):
-            return [Change(INSERT, table, rows)]
-        log = rows.select(_key(table), F.struct("*").alias("_row"), path.alias("_path"))
-        latest = log.groupBy("_key").agg(F.max_by("_row", "_path").alias("_row"), F.max("_path").alias("_path"))
-        is_deleted = F.col("_path").contains(f"/{table}.{DELETE}/")
-        net = [Change(UPSERT, table, latest.where(~is_deleted).select("_row.*"))]
-        if any(change.endswith(DELETE) for change in changes):
-            net.append(Change(DELETE, table, latest.where(is_deleted).select("_row.*")))
-        return net
-
-    def _scan(self, table: str, parts: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[table].ddl).parquet(*(f"{self.folder}/{part}" for part in parts))
-
-    def _writes_for(self, table: str, changes: Sequence[Change]) -> list[Change]:
-        """A table's changes as one per action, or as a full copy if the store has none yet."""
-        by_action = defaultdict(list)
-        for change in changes:
-            if change.table == table:
-                by_action[change.action].append(conform(change.rows, table))
-        writes = [Change(action, table, reduce(DataFrame.union, rows)) for action, rows in by_action.items()]
-        if REPLACE in by_action:
-            if len(writes) > 1:
+    def _write(self, table: str, changes: Sequence[Change], commit_id: str) -> list[str | None]:
+        """Write what a table's changes touch, and return its buckets as they will then be."""
+        tagged = (conform(change.rows, table).withColumn("_action", F.lit(change.action)) for change in changes)
+        log, actions = reduce(DataFrame.union, tagged), {change.action for change in changes}
+        if REPLACE in actions:
+            if len(actions) > 1:
                 raise ValueError(f"A commit that replaces {table} cannot change it as well")
-        elif table not in self._contents:
-            return [Change(REPLACE, table, _apply(self.read_or_empty(table), writes))]
-        return writes
-
-
-def _write(change: Change, version: str) -> dict[str, int | None]:
-    """Write a change, and return its number of ``rows`` and the highest id of each table that it holds."""
-    observation = Observation()
-    highest_ids = (F.max(column).alias(of) for column, of in _id_columns(change.table).items())
-    change.rows.observe(observation, F.count("*").alias("rows"), *highest_ids).write.parquet(f"{version}/{change.name}")
-    return observation.get
-
-
-def _id_columns(table: str) -> dict[str, str]:
-    """The columns of a table that hold ids, with the table whose ids they are."""
-    return {"id": table, **FOREIGN_KEYS.get(table, {})} if table in ENTITY_TABLES else {}
-
-
-def _apply(rows: DataFrame, changes: Sequence[Change]) -> DataFrame:
-    """The rows after the changes of one commit."""
-    for change in changes:
-        if change.action != INSERT:
-            rows = _without_keys(rows, change.table, change.rows.select(_key(change.table)))
-    return reduce(DataFrame.unionByName, (change.rows for change in changes if change.action != DELETE), rows)
-
-
-def _key(table: str) -> Column:
-    """The table's key as one struct, in which nulls compare as equal."""
-    return F.struct(*SCHEMAS[table].key).alias("_key")
-
-
-def _without_keys(rows: DataFrame, table: str, keys: DataFrame) -> DataFrame:
-    return rows.select("*", _key(table)).join(keys.select("_key"), "_key", "left_anti").drop("_key")
+            return self._write_buckets(table, log.drop("_action"), log.count() // self.bucket_rows + 1, commit_id)
+
+        buckets = self.buckets.get(table, [])
+        own_bucket = _bucket(F.col(SCHEMAS[table].found_by), max(len(buckets), 1))
+        log, extent = materialize_measured(log, total=F.count("*"), touched=F.collect_set(own_bucket))
+        if not buckets:
+            rows = self.read_or_empty(table)
+            count = (rows.count() + extent["total"]) // self.bucket_rows + 1
+            return self._write_buckets(table, _changed(table, rows, log), count, commit_id)
+        touched = set(extent["touched"])
+        if not touched:
+            return buckets
+        anew = self._write_buckets(table, _changed(table, self._scan(table, touched), log), len(buckets), commit_id)
+        return [anew[number] if number in touched else writer for number, writer in enumerate(buckets)]
+
+    def _write_buckets(self, table: str, rows: DataFrame, count: int, commit_id: str) -> list[str | None]:
+        folder, column = f"{self.folder}/{table}/{commit_id}", SCHEMAS[table].found_by
+        dealt = rows.select("*", _bucket(F.col(column), count)).hint("rebalance", "bucket")
+        dealt.sortWithinPartitions("bucket", column).write.partitionBy("bucket").parquet(folder)
+        filled = {int(path.rpartition("=")[2]) for path in folders.matching(self.spark, f"{folder}/bucket=*")}
+        return [commit_id if number in filled else None for number in range(count)]
+
+    def _scan(self, table: str, numbers: Iterable[int]) -> DataFrame:
+        writers = self.buckets[table]
+        paths = [f"{self.folder}/{table}/{writers[number]}/bucket={number}" for number in numbers if writers[number]]
+        return self.spark.read.schema(SCHEMAS[table].ddl).parquet(*paths) if paths else empty_table(self.spark, table)
+
+
+def _bucket(value: Column, count: int) -> Column:
+    return F.pmod(F.xxhash64(value), F.lit(count)).alias("bucket")
+
+
+def _changed(table: str, rows: DataFrame, log: DataFrame) -> DataFrame:
+    """The rows after the changes of one commit. The key is compared as a struct, in which nulls are equal."""
+    key, action = F.struct(*SCHEMAS[table].key).alias("_key"), F.col("_action")
+    kept = rows.select("*", key).join(log.where(action != INSERT).select(key), "_key", "left_anti").drop("_key")
+    return kept.unionByName(log.where(action != DELETE).drop("_action"))

@@ -36,8 +36,8 @@ def empty_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def require_columns(found: list[str], table: str) -> None:
-    """Fail unless all of the table's declared columns were found."""
-    missing = [name for name in SCHEMAS[table].struct.names if name not in found]
+    """Fail unless all of the table's declared columns were found, but for the optional ones."""
+    missing = [name for name in SCHEMAS[table].struct.names if name not in (*found, *SCHEMAS[table].optional)]
     if missing:
         raise ValueError(f"Table {table} lacks the column(s) {', '.join(missing)}")
 

@@ -1,4 +1,4 @@
 """Structured Streaming jobs that keep tables of the store current.
 
-No stream has a watermark: the service must count every row, however late it comes.
+No stream drops a row behind a watermark: the service must count every one, however late it comes.
 """

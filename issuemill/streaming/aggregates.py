@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 from issuemill.functions.times import DateRange
 from issuemill.operators import archive, points, webhooks
 from issuemill.operators.webhooks import SignaturePolicy
-from issuemill.sources.scratch import materialize
 from issuemill.sources.store import UPSERT, Change, Store
 from issuemill.streaming import runner
 
@@ -47,8 +46,4 @@ def current_standings(store: Store) -> DataFrame:
 
 
 def _track(store: Store, table: str, aggregate: DataFrame, interval: str | None) -> StreamingQuery:
-    def upsert(changed: DataFrame) -> None:
-        # The commit may read the batch more than once, and each read would run the state store again.
-        store.commit(Change(UPSERT, table, materialize(changed)))
-
-    return runner.start(aggregate, store, table, upsert, interval, output_mode="update")
+    return runner.start(aggregate, store, table, lambda changed: store.commit(Change(UPSERT, table, changed)), interval)

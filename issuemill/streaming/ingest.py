@@ -1,31 +1,31 @@
 """Applying the webhook log to the store as it grows.
 
 The log's files must arrive in the order of ``seq``; within a batch any order will do. Every batch
-is one commit that also notes how far the log has been applied, so a repeated batch is skipped.
+is one commit that also notes how far the log has been applied, so a repeated batch is skipped. A
+batch reads and writes only the buckets of its own keys, and finds redeliveries in Spark's state store.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from issuemill.jobs.webhooks import issue_changes, merge_changes, notification_change, reject_change
+from issuemill.jobs import webhooks as jobs
 from issuemill.models.boosting import TextClassifier
 from issuemill.models.difficulty import classify_issues
-from issuemill.operators import notifications, webhooks
+from issuemill.operators import notifications
 from issuemill.operators.webhooks import SignaturePolicy
 from issuemill.session import in_parallel
 from issuemill.sources.scratch import materialize
-from issuemill.sources.store import INSERT, UPSERT, Change, Store
+from issuemill.sources.store import INSERT, REPLACE, UPSERT, Change, Counter, Store
 from issuemill.sources.tables import conform
-from issuemill.streaming import runner
+from issuemill.streaming import deliveries, runner
 
 # Works out, from the store and a batch of routed deliveries, some of the changes that the batch makes.
-Step = Callable[[Store, DataFrame], Sequence[Change]]
+Step = Callable[[Store, DataFrame], Sequence[Change | Counter]]
 
 
 def ingest_webhooks(
@@ -34,36 +34,45 @@ def ingest_webhooks(
     policy: SignaturePolicy,
     steps: Sequence[Step] | None = None,
     interval: str | None = None,
+    afterwards: Callable[[Store], object] | None = None,
 ) -> StreamingQuery:
-    """Verify, route and apply a stream of deliveries; by default with ``store_issues`` and ``store_merges``."""
-    steps = (store_issues, store_merges) if steps is None else steps
-    return runner.start(log, store, "webhooks", partial(apply_deliveries, store, policy=policy, steps=steps), interval)
-
-
-def apply_deliveries(store: Store, batch: DataFrame, policy: SignaturePolicy, steps: Sequence[Step]) -> None:
-    """Apply the next part of the log, unless it is the part that was applied last."""
-    progress = runner.log_progress(store, "webhook_progress", batch)
-    if progress is None:
-        return
-    routed = materialize(webhooks.route_deliveries(batch, policy, seen=store.read("seen_deliveries")))
-    effects = in_parallel(store.spark, lambda step: step(store, routed), steps)
-    store.commit(
-        *(change for changes in effects for change in changes),
-        reject_change(routed),
-        Change(INSERT, "seen_deliveries", webhooks.first_sightings(routed)),
-        progress,
-    )
+    """Verify, route and apply a stream of deliveries; by default with ``store_issues`` and ``store_merges``.
+
+    ``afterwards`` is called once a batch is committed, and again if the batch is repeated after a stop.
+    """
+
+    def apply_batch(batch: DataFrame) -> None:
+        apply_deliveries(store, deliveries.routed(batch), (store_issues, store_merges) if steps is None else steps)
+        if afterwards:
+            afterwards(store)
+
+    return runner.start(deliveries.with_sightings(log, policy), store, "webhooks", apply_batch, interval)
+
+
+def apply_deliveries(store: Store, routed: DataFrame, steps: Sequence[Step]) -> None:
+    """Apply the next part of a routed log, unless it is the part that was applied last."""
+    if progress := runner.log_progress(store, routed):
+        effects = in_parallel(store.spark, lambda step: step(store, routed), steps)
+        store.commit(*(change for changes in effects for change in changes), jobs.reject_change(routed), *progress)
 
 
 def store_issues(store: Store, routed: DataFrame) -> Sequence[Change]:
     """The step that adds repos and issues and updates the state of known issues."""
-    return issue_changes(store, routed)
+    return jobs.issue_changes(store, routed)
 
 
-def store_merges(store: Store, routed: DataFrame) -> Sequence[Change]:
+def store_merges(store: Store, routed: DataFrame) -> Sequence[Change | Counter]:
     """The step that completes enrollments on merges and congratulates their users."""
-    completed, changes = merge_changes(store, routed)
-    return [*changes, notification_change(store, notifications.congratulations(completed))]
+    completed = jobs.completions(store, jobs.fresh_merges(store, routed))
+    changes = [
+        Change(UPSERT, "enrollments", completed),
+        jobs.notification_change(store, notifications.congratulations(completed)),
+        Counter(jobs.STREAMED_MERGES, routed.agg(F.max("seq")).first()[0]),
+    ]
+    if "app_users" not in store.buckets:
+        # The users never change here, but later batches can only look a few of them up in a bucketed copy.
+        changes.append(Change(REPLACE, "app_users", store.read("app_users")))
+    return changes
 
 
 def store_classified_issues(classifier: TextClassifier | None) -> Step:
@@ -74,13 +83,14 @@ def store_classified_issues(classifier: TextClassifier | None) -> Step:
     """
 
     def step(store: Store, routed: DataFrame) -> Sequence[Change]:
-        added_repos, added, updated, observed = issue_changes(store, routed)
+        added_repos, added, updated, observed = jobs.issue_changes(store, routed)
         delivered = materialize(conform(added.rows, "issues").unionByName(updated.rows))
         unrated = delivered.where(F.col("difficulty").isNull())
         rated = classify_issues(unrated, classifier).withColumn("difficulty", F.lower("predicted"))
         return [
             added_repos,
             observed,
+            added.counter,
             Change(UPSERT, "issues", materialize(rated)),
             Change(UPSERT, "issues", delivered.dropna(subset=["difficulty"])),
             Change(INSERT, "predicted_issues", unrated),

@@ -1,9 +1,9 @@
-"""Every user's enrollments, kept current from the request and webhook streams on event time.
+"""Every user's enrollments and their messages, kept current from the request and webhook streams on event time.
 
-A command may arrive after later ones have been applied, and may then undo their effect. So all
-commands are kept, and each batch replays the users that it touches, from their earliest new
-command or the start of the enrollment that was active then. Nothing earlier can have changed, so a
-batch reads only the commands from one enrollment period before its own.
+One stream turns both inputs into a log of ``commands``. A second one follows that log with each
+user's state (see ``standings``), which settles commands in order and expiry without any history.
+A command that arrives after later ones may undo their effect, so its user is replayed from the
+start of the enrollment that was active then.
 """
 
 from __future__ import annotations
@@ -15,17 +15,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from issuemill.functions.times import MICROS_PER_DAY, epoch_micros, from_epoch_micros
-from issuemill.operators import enrollments, lifecycle, webhooks
+from issuemill.functions.times import epoch_micros, from_epoch_micros
+from issuemill.jobs.outcome import measure
+from issuemill.operators import enrollments, lifecycle, notifications
 from issuemill.operators.enrollments import STALE_AFTER_DAYS
 from issuemill.operators.keyed import lookup
 from issuemill.operators.webhooks import SignaturePolicy
-from issuemill.sources.scratch import materialize, materialize_measured
-from issuemill.sources.store import DELETE, INSERT, REPLACE, UPSERT, Change, Store
-from issuemill.streaming import runner
-
+from issuemill.sources.scratch import materialize
+from issuemill.sources.store import DELETE, UPSERT, Change, Counter, Store
+from issuemill.sources.tables import conform, empty_table
+from issuemill.streaming import runner, standings
+from issuemill.streaming.commands import CommandLog
+from issuemill.streaming.standings import ACTIVE, PERIOD_MICROS, REMEMBERED_COMMANDS, REPLAY
+
+_LIVE, _OUTBOX, _CLOCK = "live_enrollments", "enrollment_messages", "enrollments.clock"
 _NEVER = datetime.max.replace(tzinfo=timezone.utc)
-_PERIOD_MICROS = STALE_AFTER_DAYS * MICROS_PER_DAY
+_BEFORE_EVERY_ID = -(2**63)
 
 
 def track_enrollments(
@@ -35,75 +40,105 @@ def track_enrollments(
     policy: SignaturePolicy,
     closing_time: datetime = _NEVER,
     interval: str | None = None,
+) -> None:
+    """Run both streams until they have caught up or, given an ``interval``, until one of them stops."""
+    recording = CommandLog(store).record(requests, log, policy, interval)
+    if interval is None:
+        recording.awaitTermination()
+        follow_commands(store, closing_time).awaitTermination()
+        return
+    running = [recording, follow_commands(store, closing_time, interval)]
+    try:
+        while not any(query.awaitTermination(1) for query in running):
+            continue
+    finally:
+        for query in running:
+            query.stop()
+
+
+def follow_commands(
+    store: Store, closing_time: datetime = _NEVER, interval: str | None = None, remembered: int = REMEMBERED_COMMANDS
 ) -> StreamingQuery:
-    """Keep ``live_enrollments`` current from a stream of requests and one of deliveries in ``seq`` order.
+    """Keep ``live_enrollments`` and the outbox ``enrollment_messages`` current from the store's log of commands.
 
-    Enrollments expire as the commands' own times advance, but not beyond ``closing_time``.
+    Enrollments expire as the commands' own times advance, but not beyond ``closing_time``. Each merge
+    and each expiry has one message, which is taken back or replaced if a late command changes the outcome.
     """
-    both = requests.select(F.struct("*").alias("request")).unionByName(
-        log.select(F.struct("*").alias("delivery")), allowMissingColumns=True
-    )
-    return runner.start(both, store, "enrollments", partial(_apply_batch, store, policy, closing_time), interval)
+    commands, closing = CommandLog(store).stream(), epoch_micros(closing_time)
+    times = commands.select(F.least("moment.micros", F.lit(closing)).alias("time"))
+    updates = standings.follow_users(commands, closing, remembered).unionByName(times, allowMissingColumns=True)
+    return runner.start(updates, store, "enrollments", partial(_apply_updates, store), interval)
 
 
 def advance_clock(store: Store, now: datetime) -> None:
     """Expire the live enrollments that are overdue at a time up to which no command is outstanding."""
-    store.commit(Change(UPSERT, "live_enrollments", _expired(store.read("live_enrollments"), now)))
-
-
-def _apply_batch(store: Store, policy: SignaturePolicy, closing_time: datetime, batch: DataFrame) -> None:
-    requests, log = (batch.dropna(subset=[side]).select(f"{side}.*") for side in ("request", "delivery"))
-    progress, users = runner.log_progress(store, "command_progress", log), store.read("app_users")
-    routed = webhooks.route_deliveries(log, policy, ["merge"], seen=store.read("command_deliveries"))
-    changes = [progress, Change(INSERT, "command_deliveries", webhooks.first_sightings(routed))] if progress else []
-    arrived, span = materialize_measured(
-        lifecycle.commands(requests, webhooks.user_merges(routed, users), users, store.read("issues")),
-        first=F.min("moment.micros"),
-        last=F.max("moment.micros"),
-    )
-    if span["first"] is not None:
-        changes += _command_changes(store, arrived, span["first"], span["last"], closing_time)
-    store.commit(*changes)
-
-
-def _command_changes(store: Store, arrived: DataFrame, first: int, last: int, closing_time: datetime) -> list[Change]:
-    """The changes made by commands whose times, in microseconds, run from ``first`` to ``last``."""
-    (reached,), closing = store.read("command_clock").first() or (last,), epoch_micros(closing_time)
-    # An enrollment that began before this had ended before the first command, and is stored as ended.
-    horizon = min(first, reached, closing) - _PERIOD_MICROS
-    known = store.read("enrollment_commands").where(F.col("moment.micros") >= horizon)
-    live = store.read("live_enrollments").where(F.col("enrolled_at") >= F.timestamp_micros(F.lit(horizon)))
-    new, latest = materialize(arrived.join(known.select("moment"), "moment", "left_anti")), max(reached, last)
+    clock = _later_clock(store, epoch_micros(now))
+    expired = _expiring(store.read(_LIVE), clock.value).where("expired")
+    store.commit(clock, *_changes(store, expired, empty_table(store.spark, _LIVE)))
+
+
+def _apply_updates(store: Store, updates: DataFrame) -> None:
+    is_replay = F.col("kind") == REPLAY
+    figures = measure(updates, latest=F.max("time"), replay_from=F.min(F.when(is_replay, F.col("start"))))
+    clock, undone = _later_clock(store, figures["latest"]), empty_table(store.spark, _LIVE)
+    changed = conform(_expiring(_as_enrollments(updates.where(~is_replay)), clock.value), _LIVE)
+    if figures["replay_from"] is not None:
+        asked = updates.where(is_replay).select("user_id", "start")
+        # An enrollment that began over a period before a command had ended by then.
+        history = CommandLog(store).since(figures["replay_from"] - PERIOD_MICROS)
+        replayed, undone = _replay(store.read_for(_LIVE, asked.select("user_id")), asked, history, clock.value)
+        changed = changed.unionByName(replayed)
+    store.commit(clock, *_changes(store, changed, undone))
+
+
+def _replay(live: DataFrame, asked: DataFrame, history: DataFrame, clock: int) -> tuple[DataFrame, DataFrame]:
+    """Users' enrollments from the one that was active at their ``start`` on, and the live ones that are no more."""
+    begun = lifecycle.moment(F.unix_micros("enrolled_at"), False, F.col("enrollment_id"))
+    had_ended = F.coalesce(F.unix_micros("ended_at") < F.col("start"), F.lit(False))
+    in_doubt = lookup(live, asked, "user_id", "inner").where(~had_ended)
+    starts = asked.select("user_id", lifecycle.moment(F.col("start"), False, F.lit(_BEFORE_EVERY_ID)).alias("restart"))
+    restarts = starts.union(in_doubt.select("user_id", begun)).groupBy("user_id").agg(F.min("restart").alias("restart"))
+    again = lookup(history, restarts, "user_id", "inner").where(F.col("moment") >= F.col("restart")).drop("restart")
+    replayed = materialize(lifecycle.replay(again, from_epoch_micros(clock)))
+    return replayed, in_doubt.join(replayed.select("enrollment_id"), "enrollment_id", "left_anti")
+
+
+def _changes(store: Store, changed: DataFrame, undone: DataFrame) -> list[Change]:
+    """The changes that store enrollments and remove undone ones. A message that still holds is left as it is."""
+    changed, own = materialize(changed), ["user_id", "enrollment_id"]
+    touched = changed.select(own).union(undone.select(own))
+    sent = store.read_for(_OUTBOX, touched.select("user_id")).join(touched, own, "left_semi")
+    due = notifications.outcome_messages(changed, STALE_AFTER_DAYS)
     return [
-        Change(INSERT, "enrollment_commands", new),
-        Change(REPLACE, "command_clock", store.spark.range(1, numPartitions=1).select(F.lit(latest).alias("micros"))),
-        *_corrections(live, known, new, from_epoch_micros(min(latest, closing))),
+        Change(UPSERT, _LIVE, changed),
+        Change(DELETE, _LIVE, undone),
+        Change(UPSERT, _OUTBOX, due.join(sent, [*own, "kind", "created_at"], "left_anti")),
+        Change(DELETE, _OUTBOX, sent.join(due, own, "left_anti")),
     ]
 
 
-def _corrections(live: DataFrame, known: DataFrame, new: DataFrame, clock: datetime) -> list[Change]:
-    """The changes that take the live enrollments from the known commands' outcome to that of all commands."""
-    start = lifecycle.moment(F.unix_micros("enrolled_at"), False, F.col("enrollment_id"))
-    earliest = new.groupBy("user_id").agg(F.min("moment").alias("earliest"))
-    had_ended = F.coalesce(F.unix_micros("ended_at") < F.col("earliest.micros"), F.lit(False))
-    active_then = lookup(live, earliest, "user_id", "inner").where((start < F.col("earliest")) & ~had_ended)
-    last_begun = active_then.groupBy("user_id").agg(F.max(start).alias("last_begun"))
-    restart = F.coalesce("last_begun", "earliest").alias("restart")
-    restarts = earliest.join(last_begun, "user_id", "left").select("user_id", restart)
-
-    again = lookup(known, restarts, "user_id", "inner").where(F.col("moment") >= F.col("restart")).drop("restart")
-    replayed = materialize(lifecycle.replay(again.unionByName(new), clock))
-    is_replayed = F.coalesce(start >= F.col("restart"), F.lit(False))
-    marked = lookup(live, restarts, "user_id").withColumn("is_replayed", is_replayed)
-    undone = marked.where("is_replayed").join(replayed.select("enrollment_id"), "enrollment_id", "left_anti")
-    return [
-        Change(UPSERT, "live_enrollments", replayed),
-        Change(UPSERT, "live_enrollments", _expired(marked.where(~F.col("is_replayed")), clock)),
-        Change(DELETE, "live_enrollments", undone),
-    ]
+def _as_enrollments(updates: DataFrame) -> DataFrame:
+    ended_by = F.nullif(F.col("kind"), F.lit(ACTIVE))
+    return updates.withColumns(
+        {
+            "status": lifecycle.status_after(ended_by),
+            "enrolled_at": F.timestamp_micros("start"),
+            "ended_at": F.when(ended_by.isNotNull(), F.timestamp_micros("end")),
+            "ended_by": ended_by,
+        }
+    )
+
+
+def _expiring(live: DataFrame, clock: int) -> DataFrame:
+    """The enrollments as they are at a time; ``expired`` marks those that went stale."""
+    deadline, expired = F.timestamp_micros(F.unix_micros("enrolled_at") + PERIOD_MICROS), F.col("expired")
+    return enrollments.expire(live, from_epoch_micros(clock)).withColumns(
+        {
+            "ended_at": F.when(expired, deadline).otherwise(F.col("ended_at")),
+            "ended_by": F.when(expired, "expiry").otherwise(F.col("ended_by")),
+        }
+    )
 
 
-def _expired(live: DataFrame, now: datetime) -> DataFrame:
-    deadline = F.timestamp_micros(F.unix_micros("enrolled_at") + _PERIOD_MICROS)
-    overdue = enrollments.expire(live, now).where("expired")
-    return overdue.withColumns({"ended_at": deadline, "ended_by": F.lit("expiry")})
+def _later_clock(store: Store, micros: int | None) -> Counter:
+    return Counter(_CLOCK, max(time for time in (store.counters.get(_CLOCK), micros) if time is not None))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from issuemill.sources.store import REPLACE, Change, ConcurrentChange, Store
+from issuemill.sources.scratch import materialize_counted
+from issuemill.sources.store import ConcurrentChange, Counter, Store
 
 log = logging.getLogger(__name__)
 
@@ -17,34 +18,24 @@ _ATTEMPTS = 5
 
 
 def start(
-    stream: DataFrame,
-    store: Store,
-    name: str,
-    apply_batch: Callable[[DataFrame], object],
-    interval: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, store: Store, name: str, apply_batch: Callable[[DataFrame], object], interval: str | None = None
 ) -> StreamingQuery:
-    """Apply a batch every ``interval`` (like '1 minute'), or without one catch up and then stop.
+    """Apply a batch of a stream's updates every ``interval`` (like '1 minute'), or without one catch up and stop.
 
-    The stream's progress is kept in the store's folder under its name, so starting it again
-    resumes it. Spark repeats the batch that was running at a stop, which ``apply_batch`` must
+    The stream's progress and state are kept in the store's folder under its name, so starting it
+    again resumes it. Spark repeats the batch that was running at a stop, which ``apply_batch`` must
     therefore be able to see twice. A batch during which another job commits is worked out anew.
     """
 
     def on_batch(batch: DataFrame, _: int) -> None:
-        for attempts_left in reversed(range(_ATTEMPTS)):
-            store.refresh()
-            try:
-                apply_batch(batch)
-                return
-            except ConcurrentChange:
-                if not attempts_left:
-                    raise
-                log.info("Another job changed the store during a batch of the stream %s; applying it again", name)
+        # Every further read of the batch would run the state store again.
+        batch, rows = materialize_counted(batch)
+        if rows:
+            _until_committed(store, name, lambda: apply_batch(batch))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.outputMode(output_mode)
+        stream.writeStream.outputMode("update")
         .foreachBatch(on_batch)
         .option("checkpointLocation", f"{store.folder}/_streams/{name}")
         .trigger(**trigger)
@@ -52,15 +43,28 @@ def start(
     )
 
 
-def log_progress(store: Store, table: str, deliveries: DataFrame) -> Change | None:
-    """The change that notes in a table how far these deliveries take the webhook log.
+def log_progress(store: Store, deliveries: DataFrame) -> list[Counter]:
+    """The counters that note how far these deliveries take the webhook log.
 
-    None if there are no deliveries, or if they are those that were noted last. Any others must follow those.
+    There are none if there are no deliveries, or if they are those that were noted last. Any others must follow those.
     """
-    span = deliveries.agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")).toArrow()
-    [own], applied = span.to_pylist(), store.read(table).first()
-    if own["first_seq"] is None or (applied and applied.asDict() == own):
-        return None
-    if applied and own["first_seq"] <= applied.last_seq:
-        raise ValueError(f"The log is out of order: seq {own['first_seq']} arrived after seq {applied.last_seq}")
-    return Change(REPLACE, table, store.spark.createDataFrame(span))
+    names = ("webhooks.first_seq", "webhooks.last_seq")
+    first, last = deliveries.agg(F.min("seq"), F.max("seq")).first()
+    noted_first, noted_last = map(store.counters.get, names)
+    if first is None or (first, last) == (noted_first, noted_last):
+        return []
+    if noted_last is not None and first <= noted_last:
+        raise ValueError(f"The log is out of order: seq {first} arrived after seq {noted_last}")
+    return list(map(Counter, names, (first, last)))
+
+
+def _until_committed(store: Store, name: str, attempt: Callable[[], object]) -> None:
+    for attempts_left in reversed(range(_ATTEMPTS)):
+        store.refresh()
+        try:
+            attempt()
+            return
+        except ConcurrentChange:
+            if not attempts_left:
+                raise
+            log.info("Another job changed the store during a batch of the stream %s; applying it again", name)

@@ -16,6 +16,7 @@ from issuemill.sources.store import Store
 from issuemill.sources.tables import Tables
 from tests import awkward
 from tests.builders import write_table
+from tests.inbox import Inbox
 
 
 @pytest.fixture(scope="session")
@@ -66,8 +67,13 @@ def samples(spark: SparkSession, sample_dir: str) -> Tables:
 
 @pytest.fixture
 def store(spark: SparkSession, awkward_dir: str, tmp_path: Path) -> Store:
-    """A new store that starts from the awkward tables."""
-    return Store(spark, str(tmp_path / "store"), Tables(spark, awkward_dir))
+    """A new store that starts from the awkward tables, and has several buckets for most of them."""
+    return Store(spark, str(tmp_path / "store"), Tables(spark, awkward_dir), bucket_rows=100)
+
+
+@pytest.fixture
+def inbox(spark: SparkSession, tmp_path: Path) -> Inbox:
+    return Inbox(spark, tmp_path / "inbox")
 
 
 @pytest.fixture

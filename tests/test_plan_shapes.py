@@ -53,10 +53,10 @@ def test_repeated_json_keys_are_accepted_whatever_the_session_says(spark, config
 
 
 def test_a_small_batch_looks_up_only_its_own_delivery_ids(spark, store):
-    seen = table_of(spark, "seen_deliveries", [{"delivery_id": "d2", "seq": 1}])
-    store.commit(Change(INSERT, "seen_deliveries", seen))
+    seen = table_of(spark, "applied_merges", [{"delivery_id": "d2", "seq": 1}])
+    store.commit(Change(INSERT, "applied_merges", seen))
     log = table_of(spark, "webhook_deliveries", [delivery(seq, "ping", {}) for seq in (2, 3)])
-    routed = route_deliveries(log, SAMPLE_POLICY, [], seen=store.read("seen_deliveries"))
+    routed = route_deliveries(log, SAMPLE_POLICY, [], seen=store.read("applied_merges"))
     assert re.search(r"PushedFilters: .*In\(delivery_id, \[d2,d3\]\)", executed_plan(routed))
     assert tuples(routed, "seq", "route") == [(2, "duplicate"), (3, "ignored")]
 

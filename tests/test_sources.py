@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import itertools
+from contextlib import suppress
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,10 +15,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from issuemill.functions.times import DateRange
+from issuemill.jobs.entities import highest_id, insertion, resize_tables
+from issuemill.operators import archive
+from issuemill.session import in_parallel
 from issuemill.sources import folders, scratch
 from issuemill.sources.archive_shards import read_shards, write_shards
 from issuemill.sources.csv_files import read_csv, write_csv
-from issuemill.sources.store import DELETE, INSERT, REPLACE, UPSERT, Change, ConcurrentChange, Store
+from issuemill.sources.store import DELETE, INSERT, REPLACE, UPSERT, Change, ConcurrentChange, Counter, Store
 from issuemill.sources.tables import DatabaseTables, Tables
 from tests.builders import at, frame, table_of, tuples
 from tests.comparison import assert_same_rows
@@ -79,7 +83,37 @@ def test_shards_outside_the_range_are_never_opened(spark, store, tmp_path):
     for file in tmp_path.glob("shards/*/month=2018-*/*.parquet"):
         file.write_text("deliberately corrupted for the test")
     expected = events.where(days.covers("created_at") & (F.col("type") == "IssuesEvent"))
-    assert_same_rows(read_shards(spark, str(tmp_path / "shards"), days, "IssuesEvent"), expected)
+    assert_same_rows(read_shards(spark, str(tmp_path / "shards"), days, "IssuesEvent").drop("fields"), expected)
+
+
+def test_shredded_shards_give_the_same_fields_and_keep_broken_payloads(spark, store, tmp_path):
+    events = store.read("archive_events")
+    write_shards(events, str(tmp_path / "shards"))
+    shards = read_shards(spark, str(tmp_path / "shards"), DateRange.parse("2000-01-01..2030-01-01"))
+    assert_same_rows(shards.drop("fields"), events)
+    assert not shards.where("payload IS NOT NULL AND NOT fields.is_object").isEmpty()
+    for operator in (archive.payload_fields, archive.label_archive):
+        assert_same_rows(operator(shards), operator(events))
+
+
+def test_counting_merges_from_the_shards_reads_no_issue_body(spark, store, tmp_path):
+    events = store.read("archive_events")
+    write_shards(events, str(tmp_path / "shards"))
+    for file in tmp_path.glob("shards/*/*/*.parquet"):
+        # The texts are deliberately corrupted for the test, in a copy that has no checksum file.
+        data, chunks = bytearray(file.read_bytes()), pq.read_metadata(file).row_group(0)
+        for chunk in map(chunks.column, range(chunks.num_columns)):
+            if chunk.path_in_schema in ("payload", "fields.body", "fields.title"):
+                start = chunk.dictionary_page_offset or chunk.data_page_offset
+                data[start : start + chunk.total_compressed_size] = bytes(chunk.total_compressed_size)
+        copy = tmp_path / "damaged" / file.relative_to(tmp_path / "shards")
+        copy.parent.mkdir(parents=True, exist_ok=True)
+        copy.write_bytes(data)
+        (copy.parents[1] / "_PUBLISHED").touch()
+    damaged = read_shards(spark, str(tmp_path / "damaged"), archive.MERGE_DAYS)
+    assert_same_rows(archive.merged_prs(damaged), archive.merged_prs(events))
+    with pytest.raises(SPARK_ERRORS):
+        archive.closed_issues(damaged).collect()
 
 
 def test_strict_tables_fail_on_a_missing_column(spark, tmp_path):
@@ -103,9 +137,9 @@ def test_database_tables_are_read_in_ranges_of_ids(spark):
     assert_same_rows(users, table_of(spark, "app_users", [{"id": 5}]))
 
 
-@pytest.mark.parametrize("max_changes", [1, 24])
-def test_store_applies_changes_in_order(spark, tmp_path, max_changes):
-    store, table = Store(spark, str(tmp_path), max_changes=max_changes), "contributor_experience"
+@pytest.mark.parametrize("bucket_rows", [1, 24])
+def test_store_applies_changes_in_order(spark, tmp_path, bucket_rows):
+    store, table = Store(spark, str(tmp_path), bucket_rows=bucket_rows), "contributor_experience"
     store.commit(Change(INSERT, table, experience(spark, ("a", 1), (None, 1))))
     first = store.read(table)
     store.commit(
@@ -120,38 +154,65 @@ def test_store_applies_changes_in_order(spark, tmp_path, max_changes):
     assert tuples(first, "contributor", "merged_prs") == [(None, 1), ("a", 1)]
 
 
-def test_an_append_only_table_is_never_rewritten_whole(spark, tmp_path):
-    store = Store(spark, str(tmp_path), max_changes=8)
-    for number in range(60):
-        store.commit(Change(INSERT, "predicted_issues", spark.range(number, number + 1, numPartitions=1)))
-    files = store.read("predicted_issues").inputFiles()
-    store.commit(Change(INSERT, "predicted_issues", spark.range(0)))
-
-    assert tuples(store.read("predicted_issues"), "id") == [(number,) for number in range(60)]
-    assert len(store.read("predicted_issues").inputFiles()) <= len(files) <= 10
-    assert len(list(tmp_path.glob("*/*.replace"))) == 1
-    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("*/*/*.parquet")) < 4 * 60
-
-
-def test_merged_changes_keep_their_effect_and_leave_a_large_copy_alone(spark, tmp_path):
-    store, table = Store(spark, str(tmp_path), max_changes=2), "contributor_experience"
+def test_a_change_rewrites_only_the_bucket_of_its_key(spark, tmp_path):
+    store, table = Store(spark, str(tmp_path), bucket_rows=4), "contributor_experience"
     expected = {f"{number:02}": 0 for number in range(30)}
     store.commit(Change(REPLACE, table, experience(spark, *expected.items())))
     steps = zip([UPSERT, DELETE, INSERT, DELETE, UPSERT, DELETE, UPSERT], ["01", "02", "30", "01", "02", "30", "03"])
     for number, (action, name) in enumerate(steps, 1):
+        before = set(store.read(table).inputFiles())
         store.commit(Change(action, table, experience(spark, (name, number))))
+        assert len(before - set(store.read(table).inputFiles())) == 1 < len(before) <= 8
     del expected["01"]
     assert dict(stored_experience(store)) == expected | {"02": 5, "03": 7}
-    assert len(list(tmp_path.glob("*/*.replace"))) == 1
+    found = store.read_for(table, experience(spark, ("03", 0)).select("contributor"))
+    assert len(found.inputFiles()) == 1 and ("03", 7) in tuples(found, "contributor", "merged_prs")
+
+
+def test_a_table_that_has_outgrown_its_buckets_gets_more(spark, tmp_path):
+    store = Store(spark, str(tmp_path), bucket_rows=10)
+    for ids in (spark.range(5), spark.range(5, 55)):
+        store.commit(Change(INSERT, "predicted_issues", ids))
+    assert tuples(resize_tables(store).rows, "*") == [("predicted_issues", 55, 6)]
+    assert resize_tables(store).rows.isEmpty()
+    assert_same_rows(store.read("predicted_issues"), spark.range(55))
 
 
 def test_later_commits_neither_search_for_the_highest_id_nor_list_the_versions(spark, store, monkeypatch):
-    store.commit(Change(INSERT, "repos", table_of(spark, "repos", [{"id": store.highest_id("repos") + 1}])))
+    store.commit(insertion(store, "repos", table_of(spark, "repos", [{"name": "first"}]), ["name"]))
     reopened = Store(spark, store.folder, store.source)
-    monkeypatch.delattr(folders, "matching")
-    reopened.commit(Change(INSERT, "issues", table_of(spark, "issues", [{"id": 1, "repo_id": 40}])))
+    monkeypatch.setattr(folders, "_VERSION_PATTERN", "matches nothing")
     monkeypatch.delattr(Store, "read")
-    assert (store.highest_id("repos"), reopened.highest_id("repos")) == (11, 40)
+    reopened.commit(insertion(reopened, "repos", table_of(spark, "repos", [{"name": "second"}]), ["name"]))
+    assert (highest_id(store, "repos"), highest_id(reopened, "repos")) == (11, 12)
+
+
+def test_of_two_commits_that_publish_at_the_same_moment_one_is_refused(spark, tmp_path, monkeypatch):
+    slow, quick, write_text = Store(spark, str(tmp_path)), Store(spark, str(tmp_path)), folders.write_text
+
+    def overtaken_just_before_the_rename(session, path, text):
+        write_text(session, path, text)
+        if path.endswith(".own"):
+            monkeypatch.undo()
+            quick.commit(Change(INSERT, "contributor_experience", experience(spark, ("quick", 1))))
+
+    monkeypatch.setattr(folders, "write_text", overtaken_just_before_the_rename)
+    with pytest.raises(ConcurrentChange):
+        slow.commit(Change(INSERT, "contributor_experience", experience(spark, ("slow", 1))))
+    assert stored_experience(Store(spark, str(tmp_path))) == [("quick", 1)]
+
+
+def test_racing_jobs_lose_no_commit(spark, tmp_path):
+    def count_up(_):
+        store, done = Store(spark, str(tmp_path)), 0
+        while done < 3:
+            with suppress(ConcurrentChange):
+                store.commit(Counter("total", store.counters.get("total", 0) + 1))
+                done += 1
+            store.refresh()
+
+    in_parallel(spark, count_up, range(5))
+    assert Store(spark, str(tmp_path)).counters == {"total": 15}
 
 
 def test_a_failed_commit_changes_no_table(spark, store):
@@ -177,7 +238,7 @@ def test_a_commit_based_on_outdated_rows_is_refused(spark, tmp_path):
 
 def test_new_ids_start_above_dangling_foreign_keys(store):
     assert store.read("repos").agg(F.max("id")).first()[0] == 8
-    assert store.highest_id("repos") == 10
+    assert highest_id(store, "repos") == 10
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):

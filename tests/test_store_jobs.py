@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -50,7 +48,7 @@ JOBS = {
 
 
 def written_tables(store):
-    return {path.stem: store.read(path.stem).toArrow() for path in Path(store.folder).glob("*/*.replace")}
+    return {table: store.read(table).toArrow() for table in store.buckets}
 
 
 def added_to(store, table):
@@ -58,7 +56,7 @@ def added_to(store, table):
 
 
 def store_with(spark, folder, **tables):
-    store = Store(spark, str(folder))
+    store = Store(spark, str(folder), bucket_rows=2)
     store.commit(*(Change(REPLACE, table, table_of(spark, table, rows)) for table, rows in tables.items()))
     return store
 
@@ -98,6 +96,22 @@ def test_starter_issues_find_their_repo_by_position_and_are_seeded_once(spark, t
         assert second.report[table] == {"rows_found": rows, "rows_written": 0}
 
 
+def test_a_renamed_user_is_found_under_the_new_name_only(spark, tmp_path):
+    users = [{"id": number, "github_id": number, "github_username": f"old{number}"} for number in range(12)]
+    store, login = store_with(spark, tmp_path, app_users=users), {"requested_at": at(), "kind": "login"}
+    renamed = [{**login, "request_id": n, "github_id": n, "github_username": f"new{n}"} for n in (1, 2)]
+    after = entities.upsert_users(store, table_of(spark, "app_requests", renamed)).rows
+    assert tuples(after, "id", "github_username") == [(n, f"new{n}" if n in (1, 2) else f"old{n}") for n in range(12)]
+    assert (1,) in tuples(store.read_for("app_users", frame(spark, "name string", [("new1",)])), "id")
+
+
+def test_ids_go_on_above_rows_that_are_seeded_later(spark, store, tmp_path):
+    target = Store(spark, str(tmp_path / "target"))
+    webhooks.upsert_repos(target, table_of(spark, "webhook_deliveries", []), SAMPLE_POLICY)
+    entities.seed_tables(target, store.source, ["repos"])
+    assert entities.highest_id(target, "repos") == 8
+
+
 def test_a_second_load_writes_nothing(spark, store, awkward_dir):
     sizes = {table: store.read(table).count() for table in ENTITY_TABLES}
     expected = [
@@ -284,26 +298,26 @@ def test_a_sync_adds_missing_issues_corrects_older_states_and_reports_the_rest(s
         repos=[{"id": 1, "full_name": "o/r", "stars": 1, "last_synced_at": at(1)}, {"id": 2, "full_name": "o/quiet"}],
         issues=[
             {**stored, "id": 1, "github_issue_id": 11, "github_url": "u11", "comment_count": 4},
-            {**stored, "id": 2, "github_issue_id": 12, "github_url": "u12", "updated_at": at(9)},
+            {**stored, "id": 2, "github_issue_id": 12, "github_url": "u12"},
         ],
     )
-    unusable = [{"id": None}, {"id": 11, "state": "?"}, {"id": 17, "html_url": "u11"}, {"id": 18, "title": None}]
+    unusable = [{"id": None}, {"id": 11, "state": "?"}, {"id": 17, "html_url": None}, {"id": 18, "title": None}]
     pages = [
-        listing(1, 3, {"id": 13, "state": "open"}, {"id": 15, "is_pull_request": True}, *unusable),
+        listing(1, 3, {"id": 13, "state": "open", "title": "Edited"}, {"id": 15, "is_pull_request": True}, *unusable),
         listing(2, 2, {"id": 11}, {"id": 12}, {"id": 13}, {"id": 14, "comments": 2}, stars=70),
         listing(3, 4, {"id": 16}, http_status=502, stars=0),
         listing(4, 4, {"id": 19}, repo_id=99),
     ]
     report = entities.sync_tracked_repos(store, table_of(spark, "repo_listings", pages)).rows
-    assert tuples(report, "*") == [(1, "o/r", 70, at(3), 2, 2, 1, 4), (2, "o/quiet", None, None, 0, 0, 0, 0)]
+    assert tuples(report, "*") == [(1, 70, at(3), 2, 2, 2, 4, 1, 2), (2, None, None, 0, 0, 0, 0, 0, 0)]
     assert tuples(store.read("issues"), "id", "github_issue_id", "title", "state", "comment_count") == [
-        (1, 11, "Stored", "closed", 4),
-        (2, 12, "Stored", "open", None),
+        (1, 11, "Stored", "closed", 0),
+        (2, 12, "Stored", "closed", 0),
         (3, 14, "Listed", "closed", 2),
         (4, 13, "Listed", "open", 0),
     ]
     assert tuples(store.read("rejected_listing_items"), "item_no", "reason") == [
-        (3, "no_host_id"), (4, "unknown_state"), (5, "url_taken"), (6, "incomplete")
+        (3, "no_host_id"), (4, "unknown_state"), (5, "incomplete"), (6, "incomplete")
     ]
 
 
@@ -326,5 +340,5 @@ def test_the_sync_reports_on_every_sample_repo(spark, samples, sample_dir):
     answered = samples.read("repo_listings").where("http_status = 200").groupBy("repo_id").count()
     pages = {repo_id: 0 for (repo_id,) in tuples(samples.read("repos"), "id")}
     pages |= {repo_id: count for repo_id, count in answered.collect() if repo_id in pages}
-    assert dict(zip(report.repo_id, report.pages)) == pages
-    assert report[["added_issues", "updated_issues", "rejected_items"]].sum().gt(0).all()
+    assert dict(zip(report.repo_id, report.pages_read)) == pages
+    assert report[["issues_added", "issues_corrected", "items_rejected"]].sum().gt(0).all()

@@ -2,69 +2,41 @@
 
 from __future__ import annotations
 
-import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrameReader
 
 from issuemill.jobs.enrollments import sweep_stale_enrollments
+from issuemill.jobs.webhooks import complete_on_merge
+from issuemill.operators.webhooks import route_deliveries
 from issuemill.plans import archive_sql, enrollments_sql, entities_sql, rewards_sql
 from issuemill.plans.context import CLOSING_TIME, SAMPLE_POLICY
 from issuemill.plans.views import issues_with_repos
-from issuemill.sources.store import Store
-from issuemill.sources.tables import Tables
-from issuemill.streaming import aggregates, ingest, lifecycle
-from tests import awkward
-from tests.builders import at, delivery, issue_payload, merge_payload, tuples, write_table
+from issuemill.sources.store import REPLACE, Change, Store
+from issuemill.streaming import aggregates, ingest
+from tests.builders import delivery, issue_payload, merge_payload, tuples
 from tests.comparison import assert_same_rows, run_sql
-
-PIECES = 3
-
-
-class Inbox:
-    """A folder in which the tables' files arrive one by one."""
-
-    def __init__(self, spark, folder: Path):
-        self.folder, self.tables, self.arrivals = folder, Tables(spark, str(folder)), 0
-
-    def receive(self, table, rows):
-        self.arrivals += 1
-        file = self.folder / f"{table}.parquet" / f"{self.arrivals}.parquet"
-        file.parent.mkdir(parents=True, exist_ok=True)
-        write_table(file, table, rows)
-        os.utime(file, (self.arrivals, self.arrivals))
-
-    def receive_piece(self, table, piece):
-        """The webhook log comes in order; the other tables' rows come in any order, so many are late."""
-        rows = sorted(awkward.tables()[table], key=lambda row: row.get("seq", 0))
-        self.receive(table, rows[piece * len(rows) // PIECES : (piece + 1) * len(rows) // PIECES])
-
-    def stream(self, table):
-        return self.tables.stream(table, files_per_batch=1)
+from tests.inbox import PIECES, Inbox, dying_after_a_commit
 
 
 @pytest.fixture
-def inbox(spark, tmp_path):
-    return Inbox(spark, tmp_path / "inbox")
+def opened_paths(monkeypatch):
+    """The Parquet files and folders that are opened other than as a stream."""
+    paths, parquet = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda reader, *own: paths.extend(own) or parquet(reader, *own))
+    return paths
 
 
 @pytest.fixture
-def run_with_a_crash(inbox, monkeypatch):
+def run_with_a_crash(inbox):
     """Feeds tables in pieces. The first run dies after its commit, so Spark repeats that batch in the second."""
 
     def run(start, *tables):
-        commit = Store.commit
-
-        def commit_and_die(store, *changes):
-            commit(store, *changes)
-            raise RuntimeError("stopped by the test")
-
         for table in tables:
             inbox.receive_piece(table, 0)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
-            patch.setattr(Store, "commit", commit_and_die)
+        with dying_after_a_commit():
             start(*map(inbox.stream, tables)).awaitTermination()
         for piece in range(1, PIECES):
             for table in tables:
@@ -102,22 +74,51 @@ def test_webhook_ingestion(store, awkward_dir, run_with_a_crash):
     assert tuples(messages, "user_id", "created_at") == tuples(changed, "user_id", "completed_at")
     faulty = f"SELECT seq FROM ({entities_sql.ROUTE_EVENTS}) WHERE route IN ('rejected', 'incomplete')"
     assert_same_rows(store.read("rejected_deliveries").select("seq"), run_sql(awkward_dir, faulty))
+    assert complete_on_merge(store, store.read("webhook_deliveries"), SAMPLE_POLICY).rows.isEmpty()
 
 
 def test_a_log_that_arrives_out_of_order_is_refused(store):
-    log = store.read("webhook_deliveries")
-    ingest.apply_deliveries(store, log.where("seq >= 600"), SAMPLE_POLICY, steps=[])
+    routed = route_deliveries(store.read("webhook_deliveries"), SAMPLE_POLICY)
+    ingest.apply_deliveries(store, routed.where("seq >= 600"), steps=[])
     with pytest.raises(ValueError, match="out of order"):
-        ingest.apply_deliveries(store, log.where("seq < 600"), SAMPLE_POLICY, steps=[])
-
+        ingest.apply_deliveries(store, routed.where("seq < 600"), steps=[])
+
+
+def test_a_small_batch_reads_no_more_rows_of_tables_that_are_ten_times_as_large(spark, tmp_path, opened_paths):
+    def rows_read(size):
+        store = Store(spark, str(tmp_path / f"store{size}"), bucket_rows=1000)
+        inbox = Inbox(spark, tmp_path / f"inbox{size}")
+        names = ("id", "github_issue_id", "github_repo_id", "repo_id", "user_id", "issue_id", "github_username")
+        rows = spark.range(size).selectExpr(*(f"id AS {name}" for name in names), "'enrolled' AS status")
+        tables = ("issues", "repos", "app_users", "enrollments", "notifications")
+        store.commit(*(Change(REPLACE, table, rows) for table in tables))
+        for seq in (10, 20):
+            closing, merge = issue_payload(seq, seq, state="closed"), merge_payload(str(seq))
+            log = [delivery(seq, "issues", closing), delivery(seq + 1, "pull_request", merge)]
+            inbox.receive("webhook_deliveries", log)
+            opened_paths.clear()
+            ingest.ingest_webhooks(store, inbox.stream("webhook_deliveries"), SAMPLE_POLICY).awaitTermination()
+        read = sum(pq.read_metadata(file).num_rows for path in opened_paths for file in Path(path).glob("*.parquet"))
+        assert tuples(store.read("issues").where("state = 'closed'"), "id") == [(10,), (20,)]
+        assert tuples(store.read("enrollments").where("status = 'completed'"), "id") == [(10,), (20,)]
+        return read
+
+    assert 0 < rows_read(29_000) < 1.2 * rows_read(2_900)
+
+
+def test_a_large_batch_finds_redeliveries_after_a_restart_without_reading_a_table(store, inbox, opened_paths):
+    routes = []
+
+    def note_routes(_, routed):
+        routes.extend(tuples(routed, "seq", "route"))
+        return []
 
-def test_the_enrollment_stream_refuses_a_log_out_of_order_as_well(store, inbox):
-    inbox.receive("app_requests", [])
-    for seq in (2, 1):
-        inbox.receive("webhook_deliveries", [delivery(seq, "ping", {})])
-    streams = map(inbox.stream, ("app_requests", "webhook_deliveries"))
-    with pytest.raises(StreamingQueryException, match="out of order"):
-        lifecycle.track_enrollments(store, *streams, SAMPLE_POLICY).awaitTermination()
+    for first in (0, 5000):
+        log = [delivery(seq, "ping", {}, delivery_id=f"d{seq // 2 % 4000}") for seq in range(first, first + 5000)]
+        inbox.receive("webhook_deliveries", log[::-1])
+        ingest.ingest_webhooks(store, inbox.stream("webhook_deliveries"), SAMPLE_POLICY, [note_routes]).awaitTermination()
+    assert routes == [(seq, "duplicate" if seq % 2 or seq >= 8000 else "ignored") for seq in range(10_000)]
+    assert not opened_paths
 
 
 def test_a_sweep_during_a_batch_does_not_stop_the_stream(spark, store, inbox):
@@ -133,37 +134,3 @@ def test_a_sweep_during_a_batch_does_not_stop_the_stream(spark, store, inbox):
     ingest.ingest_webhooks(store, inbox.stream("webhook_deliveries"), SAMPLE_POLICY, steps).awaitTermination()
     assert store.read("issues").where("github_issue_id = 7000").count() == 1
     assert store.read("enrollments").where("status = 'enrolled' AND enrolled_at IS NOT NULL").isEmpty()
-
-
-def test_enrollment_lifecycle(store, awkward_dir, run_with_a_crash):
-    def start(requests, log):
-        return lifecycle.track_enrollments(store, requests, log, SAMPLE_POLICY, CLOSING_TIME)
-
-    run_with_a_crash(start, "app_requests", "webhook_deliveries")
-    lifecycle.advance_clock(store, CLOSING_TIME)
-    assert_same_rows(store.read("live_enrollments"), run_sql(awkward_dir, enrollments_sql.ENROLLMENT_LIFECYCLE))
-
-
-def test_late_commands_correct_what_the_stream_had_concluded(store, inbox):
-    issue_id = store.read("issues").where("state = 'open'").agg(F.min("id")).first()[0]
-
-    def enroll(request_id, user_id, day):
-        return {
-            "request_id": request_id,
-            "requested_at": at(day),
-            "kind": "enroll",
-            "user_id": user_id,
-            "issue_id": issue_id,
-        }
-
-    def statuses_after(requests, deliveries=()):
-        inbox.receive("app_requests", requests)
-        inbox.receive("webhook_deliveries", deliveries)
-        streams = map(inbox.stream, ("app_requests", "webhook_deliveries"))
-        lifecycle.track_enrollments(store, *streams, SAMPLE_POLICY).awaitTermination()
-        return dict(tuples(store.read("live_enrollments"), "enrollment_id", "status"))
-
-    assert statuses_after([enroll(1, 7, 2), enroll(2, 10, 2)]) == {1: "enrolled", 2: "enrolled"}
-    assert statuses_after([enroll(3, 11, 20)]) == {1: "stale", 2: "stale", 3: "enrolled"}
-    merge = delivery(1, "pull_request", merge_payload("ada"), received_at=at(16))
-    assert statuses_after([enroll(4, 10, 1)], [merge]) == {1: "completed", 3: "enrolled", 4: "stale"}
