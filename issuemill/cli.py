@@ -29,6 +29,7 @@ from issuemill.sources.schemas import ARCHIVE_EXPORT, TRAINING_FILE
 from issuemill.sources.store import Store
 from issuemill.sources.tables import Tables
 from issuemill.streaming import aggregates, ingest, lifecycle
+from issuemill.streaming.indexing import Indexing
 
 # Every option of every command. A command takes the options that its function has parameters for.
 _OPTIONS: dict[str, dict[str, Any]] = {
@@ -40,6 +41,9 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "model": {"required": True, "help": "folder of the saved model"},
     "classifier": {"help": "folder of a saved classifier that rates the issues as they come in"},
     "encoder": {"help": "use the vectors that this encoder made, like word-average, not the issues' own"},
+    "index": {"required": True, "help": "folder of the saved index of the issues' vectors"},
+    "cells": {"type": int, "help": "number of cells; by default the square root of the number of vectors"},
+    "approximate": {"action": "store_true", "help": "search only the nearest cells"},
     "issue_days": {"type": DateRange.parse, "default": ISSUE_DAYS, "help": "days of the closes, as FIRST..LAST"},
     "merge_days": {"type": DateRange.parse, "default": MERGE_DAYS, "help": "days of the merges, as FIRST..LAST"},
     "rounds": {"type": int, "default": BoostingSettings.rounds, "help": "boosting rounds"},
@@ -90,6 +94,10 @@ def _read(spark: SparkSession, tables: str, table: str) -> DataFrame:
     return Tables(spark, tables, strict=True).read(table)
 
 
+def _issues(store: Store, encoder: str | None) -> DataFrame:
+    return recommendations.issues_as_encoded(store, encoder) if encoder else store.read("issues")
+
+
 def _policy(secret_file: Path, signed_only: bool = False) -> SignaturePolicy:
     return SignaturePolicy(secret_file.read_text().rstrip("\n"), allow_unsigned=not signed_only)
 
@@ -203,11 +211,30 @@ def embed_issues(spark, tables, store):
 
 
 @_command
-def index_vectors(spark, tables, store, output, encoder, seed):
-    """Divide the issues' vectors into cells."""
+def index_vectors(spark, tables, store, index, encoder, cells, seed):
+    """Build the index of the issues' vectors anew."""
+    recommendations.index_issue_vectors(_issues(_store(spark, tables, store), encoder), index, cells, seed)
+
+
+@_command
+def extend_index(spark, tables, store, index, encoder):
+    """Add the issues that the saved index lacks to their nearest cells."""
+    issues = _issues(_store(spark, tables, store), encoder)
+    recommendations.extend_index(issues, recommendations.open_index(issues, index))
+
+
+@_command
+def publish_similarity_feeds(spark, tables, store, index, encoder, approximate, output):
+    """Write every user's candidates that are closest to their past work, from the saved index."""
     opened = _store(spark, tables, store)
-    issues = recommendations.issues_as_encoded(opened, encoder) if encoder else opened.read("issues")
-    recommendations.index_issue_vectors(issues, output, seed=seed)
+    recommendations.publish_similarity_feeds(opened, _issues(opened, encoder), index, output, exact=not approximate)
+
+
+@_command
+def search_similar_issues(spark, tables, store, index, encoder, output):
+    """Write the open issues that are most like each issue, from the saved index."""
+    issues = _issues(_store(spark, tables, store), encoder)
+    publish_parquet(recommendations.search_similar_issues(issues, index).rows, output)
 
 
 @_command
@@ -223,6 +250,12 @@ def seed_starter_data(spark, store, source):
     entities.seed_starter_data(Store(spark, store), spark.read.parquet(source))
 
 
+@_command
+def resize_store(spark, store):
+    """Give more buckets to the store's tables that have outgrown theirs."""
+    entities.resize_tables(Store(spark, store))
+
+
 @_command
 def sync_repos(spark, tables, store):
     """Refresh the tracked repos and their issues from the saved listings."""
@@ -282,13 +315,22 @@ def ingest_webhooks(spark, tables, store, secret_file, signed_only, classifier,
     ingest.ingest_webhooks(_store(spark, tables, store), log, policy, steps, interval).awaitTermination()
 
 
+@_command
+def index_on_ingest(spark, tables, store, index, secret_file, signed_only, files_per_batch, interval):
+    """Like ingest-webhooks, and encode each new issue and add it to the saved index of sentence vectors."""
+    opened, encoder = _store(spark, tables, store), word_averaging(_read(spark, tables, "encoder_tokens"))
+    indexing = Indexing(encoder, recommendations.index_encoded_issues(opened, encoder, index))
+    log = Tables(spark, tables).stream("webhook_deliveries", files_per_batch)
+    indexing.start(opened, log, _policy(secret_file, signed_only), [ingest.store_merges], interval).awaitTermination()
+
+
 @_command
 def track_enrollments(spark, tables, store, secret_file, signed_only, files_per_batch, interval):
-    """Stream requests and merges into the table of live enrollments."""
+    """Stream requests and merges into the live enrollments, and their merges and expiries into an outbox."""
     requests = Tables(spark, tables).stream("app_requests", files_per_batch)
     log = Tables(spark, tables).stream("webhook_deliveries", files_per_batch)
     opened, policy = _store(spark, tables, store), _policy(secret_file, signed_only)
-    lifecycle.track_enrollments(opened, requests, log, policy, interval=interval).awaitTermination()
+    lifecycle.track_enrollments(opened, requests, log, policy, interval=interval)
 
 
 @_command

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from issuemill.domain import DEFAULT_SEED
 from issuemill.jobs.outcome import Outcome, reported
 from issuemill.models.encoder import Encoder, issue_text
-from issuemill.operators import cells, feeds
+from issuemill.operators import cells, feeds, similarity
 from issuemill.sources import folders
 from issuemill.sources.scratch import materialize_measured
 from issuemill.sources.store import UPSERT, Change, Store
 from issuemill.sources.tables import TableSource
+from issuemill.sources.vector_index import VectorIndex
 
 
 def publish_feeds(tables: TableSource, output: str, size: int = feeds.FEED_SIZE) -> Outcome:
@@ -21,21 +22,39 @@ def publish_feeds(tables: TableSource, output: str, size: int = feeds.FEED_SIZE)
     return Outcome(folders.publish_parquet(rows, output))
 
 
+def publish_similarity_feeds(
+    tables: TableSource, issues: DataFrame, index_folder: str, output: str, exact: bool = True
+) -> Outcome:
+    """Write each user's candidates that are closest to their past work, from a saved index of the issues' vectors."""
+    users, enrollments = tables.read("app_users"), tables.read("enrollments")
+    ranked = similarity.rank_by_similarity(open_index(issues, index_folder), users, issues, enrollments, exact=exact)
+    return Outcome(folders.publish_parquet(ranked, output))
+
+
+def search_similar_issues(issues: DataFrame, index_folder: str, size: int = feeds.FEED_SIZE) -> Outcome:
+    """Find the open issues that are most like each issue, from a saved index of their vectors."""
+    return Outcome(similarity.similar_issues(open_index(issues, index_folder), issues, issues, size))
+
+
 def embed_issues(store: Store, encoder: Encoder) -> Outcome:
-    """Encode every issue that has no vector of this encoder for its present text, and keep it in ``sentence_vectors``.
+    """Encode every issue that has no row of this encoder in ``sentence_vectors``, and keep it there.
 
     ``issues.embedding`` comes from an outside encoder, whose vectors cannot be compared with these,
-    and is left alone. An issue that the encoder can make nothing of is noted with a null vector.
+    and is left alone. No job changes an issue's text, so a vector is never out of date.
     """
-    texts = store.read("issues").select(F.col("id").alias("issue_id"), issue_text().alias("text"))
-    texts = texts.withColumns({"encoder": F.lit(encoder.name), "text_hash": F.xxhash64("text")})
-    due = texts.join(store.read("sentence_vectors"), ["encoder", "issue_id", "text_hash"], "left_anti")
-    encoded = due.drop("text").join(encoder.encode(due.select("issue_id", "text")), "issue_id", "left")
+    known = store.read("sentence_vectors").where(F.col("encoder") == encoder.name).select(F.col("issue_id").alias("id"))
+    encoded = encoded_issues(store.read("issues").join(known, "id", "left_anti"), encoder)
     encoded, report = materialize_measured(encoded, issues=F.count("*"), with_vector=F.count("embedding"))
     store.commit(Change(UPSERT, "sentence_vectors", encoded))
     return reported("embed_issues", encoded, report)
 
 
+def encoded_issues(issues: DataFrame, encoder: Encoder) -> DataFrame:
+    """A row of ``sentence_vectors`` for each issue; one that the encoder can make nothing of has a null vector."""
+    texts = issues.select(F.col("id").alias("issue_id"), issue_text().alias("text"))
+    return texts.select("issue_id", F.lit(encoder.name).alias("encoder")).join(encoder.encode(texts), "issue_id", "left")
+
+
 def issues_as_encoded(store: Store, encoder_name: str) -> DataFrame:
     """The issues with one encoder's vectors as their ``embedding``, for ranking by similarity or indexing."""
     vectors = store.read("sentence_vectors").where(F.col("encoder") == encoder_name)
@@ -44,11 +63,35 @@ def issues_as_encoded(store: Store, encoder_name: str) -> DataFrame:
 
 
 def index_issue_vectors(
-    issues: DataFrame, output: str, count: int = cells.INDEX_CELLS, seed: int = DEFAULT_SEED
+    issues: DataFrame, output: str, count: int | None = cells.INDEX_CELLS, seed: int = DEFAULT_SEED
 ) -> Outcome:
-    """Divide the issues' vectors into cells, and write the ``centres`` and the ``vectors``, a folder per cell."""
+    """Divide the issues' vectors into cells (see ``cells.index_vectors``), and publish them as a ``VectorIndex``."""
     centres, members = cells.index_vectors(issues, count, seed)
-    with folders.new_version(issues.sparkSession, output) as path:
-        centres.write.parquet(f"{path}/centres")
-        members.hint("rebalance", "cell").write.partitionBy("cell").parquet(f"{path}/vectors")
-    return reported("index_issue_vectors", members, {"path": path})
+    return reported("index_issue_vectors", members, {"path": VectorIndex.save(centres, members, output)})
+
+
+def open_index(issues: DataFrame, folder: str, count: int | None = None) -> VectorIndex:
+    """The index that is saved in a folder. Only if there is none is one built from the issues first."""
+    if folders.current_version(issues.sparkSession, folder) is None:
+        index_issue_vectors(issues, folder, count)
+    return VectorIndex.load(issues.sparkSession, folder)
+
+
+def extend_index(issues: DataFrame, index: VectorIndex) -> Outcome:
+    """Add the issues with a usable vector that an index lacks, each to its nearest cell. Nothing is fitted."""
+    missing = issues.join(index.entries().select(F.col("issue_id").alias("id")), "id", "left_anti")
+    placed = cells.nearest_cells(missing if len(index.cells) else missing.limit(0), index)
+    placed, report = materialize_measured(placed, added=F.count("*"), first=F.min("issue_id"), last=F.max("issue_id"))
+    if report["added"]:
+        index.add(f"{report['first']}_{report['last']}", placed)
+    return reported("extend_index", placed, report)
+
+
+def index_encoded_issues(store: Store, encoder: Encoder, folder: str) -> VectorIndex:
+    """Encode the store's issues, index them unless an index is saved, and give the indexed ones their ``embedding_id``."""
+    embed_issues(store, encoder)
+    index = open_index(issues_as_encoded(store, encoder.name), folder, cells.INDEX_CELLS)
+    entries = index.entries().select(F.col("issue_id").alias("id"))
+    unlinked = store.read("issues").where(F.col("embedding_id").isNull()).join(entries, "id", "left_semi")
+    store.commit(Change(UPSERT, "issues", unlinked.withColumn("embedding_id", F.col("id"))))
+    return index

@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from issuemill.functions.vectors import elementwise, is_usable, unit_length
+from issuemill.functions.vectors import elementwise, is_usable
 from issuemill.operators.keyed import broadcast_if_few, first_per_key, lookup
 
-_WORD = r"[\p{L}\p{N}_]+"
+_WORD = "[a-z0-9_]+"
 _FEW_TOKENS = 500_000
 
 
@@ -28,23 +28,21 @@ class Encoder:
 
 def issue_text() -> Column:
     """An issue's whole title and description."""
-    return F.concat_ws("\n", "title", "description")
+    return F.concat_ws(" ", "title", "description")
 
 
 def word_averaging(tokens: DataFrame, name: str = "word-average") -> Encoder:
-    """The encoder of a ready-made table of word vectors: the direction of the mean vector of a text's words.
+    """The encoder of a ready-made table of word vectors: the mean vector of a text's known words.
 
-    Words are compared in lower case. Of a word's usable vectors, one listed in lower case is
-    preferred, then the lowest ``token_id``. A text without a known word gets no vector.
+    Words are the runs of a-z, 0-9 and _ in the lower-cased text, so a capitalised token never matches.
+    Of a token's usable vectors, that with the lowest ``token_id`` counts. A text without a known word gets none.
     """
-    usable = tokens.where(F.col("token").isNotNull() & is_usable("vector")).withColumn("word", F.lower("token"))
-    preferred = first_per_key(usable, ["word"], [F.col("token") != F.col("word"), "token_id"])
-    lexicon = broadcast_if_few(preferred.select("word", "vector"), _FEW_TOKENS)
+    usable = tokens.where(F.col("token").isNotNull() & is_usable("vector"))
+    lexicon = broadcast_if_few(first_per_key(usable, ["token"], ["token_id"]).select("token", "vector"), _FEW_TOKENS)
 
     def encode(texts: DataFrame) -> DataFrame:
         word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
-        known = lookup(texts.select("issue_id", word.alias("word")), lexicon, "word", "inner")
-        totals = known.groupBy("issue_id").agg(elementwise(F.sum, "vector").alias("total")).where(is_usable("total"))
-        return totals.select("issue_id", unit_length("total").cast("array<float>").alias("embedding"))
+        known = lookup(texts.select("issue_id", word.alias("token")), lexicon, "token", "inner")
+        return known.groupBy("issue_id").agg(elementwise(F.avg, "vector").cast("array<float>").alias("embedding"))
 
     return Encoder(name, encode)

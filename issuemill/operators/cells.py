@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import logging
+import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.domain import DEFAULT_SEED
-from issuemill.functions.vectors import EMBEDDING_SIZE, elementwise, is_usable, squared_distance, unit_length
+from issuemill.functions.arrays import matrix
+from issuemill.functions.hashing import draw, unit_interval
+from issuemill.functions.vectors import elementwise, is_usable, squared_distance, unit_length
 from issuemill.operators.keyed import in_fixed_order
 from issuemill.sources.scratch import materialize, materialize_counted
+from issuemill.sources.vector_index import VectorIndex
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +27,12 @@ INDEX_CELLS = 32
 # k-means stops by itself once no centre moves any more, which takes far fewer passes than this.
 _MAX_PASSES = 200
 
+# Cells that only speed a search up are fitted to a sample of so many vectors for each, in so many passes.
+_SAMPLED_PER_CELL, _SAMPLED_PASSES = 64, 5
+
+# So many distances between vectors and centres are held at a time.
+_BATCH_PAIRS = 1 << 21
+
 
 def unit_vectors(issues: DataFrame) -> DataFrame:
     """The issues with a usable embedding, which is added at length 1 as ``vector``."""
@@ -30,8 +41,8 @@ def unit_vectors(issues: DataFrame) -> DataFrame:
 
 def with_cells(
     vectors: DataFrame, fitted_to: DataFrame, cells: int, seed: int = DEFAULT_SEED, passes: int | None = None
-) -> tuple[DataFrame, np.ndarray]:
-    """Fit k-means to one ``vector`` column and add the nearest ``cell`` to the rows of another; also give the centres.
+) -> DataFrame:
+    """Fit k-means to one ``vector`` column and add the nearest ``cell`` to the rows of another.
 
     Copies of a vector enter the fit once, with their number as weight. Unless a number of ``passes``
     is given, the fit goes on until the cells settle.
@@ -39,8 +50,7 @@ def with_cells(
     distinct, total = materialize_counted(fitted_to.groupBy("vector").agg(F.count("*").alias("copies")))
     if total < 2:
         # MLlib needs two points to tell apart.
-        centre = distinct.first().vector if total else np.zeros(EMBEDDING_SIZE)
-        return vectors.withColumn("cell", F.lit(0)), np.array([centre])
+        return vectors.withColumn("cell", F.lit(0))
     features = array_to_vector("vector")
     points = materialize(in_fixed_order(distinct, ["vector"], total).withColumn("features", features))
     # The block solver fails when the seeding finds fewer than k centres, as it may among near copies.
@@ -48,18 +58,45 @@ def with_cells(
     model = learner.setMaxIter(passes or _MAX_PASSES).fit(points)
     if passes is None and model.summary.numIter >= _MAX_PASSES:
         log.warning("The cells may not have settled: k-means was stopped after %d passes", _MAX_PASSES)
-    return model.transform(vectors.withColumn("features", features)).drop("features"), np.array(model.clusterCenters())
+    return model.transform(vectors.withColumn("features", features)).drop("features")
+
 
+def index_vectors(
+    issues: DataFrame, cells: int | None = INDEX_CELLS, seed: int = DEFAULT_SEED
+) -> tuple[DataFrame, DataFrame]:
+    """The cells' centres, and each issue's unit vector with its cell and its squared distance from the centre.
 
-def index_vectors(issues: DataFrame, cells: int = INDEX_CELLS, seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
-    """The cells' centres, and each issue's unit vector with its cell and its squared distance from the centre."""
-    vectors = materialize(unit_vectors(issues).select(F.col("id").alias("issue_id"), "vector"))
-    members, _ = with_cells(vectors, vectors, cells, seed)
+    A given number of cells is refined until it settles. Without one, there are as many cells as issues
+    in each, which balances the work of choosing cells against that of scoring them.
+    """
+    vectors, total = materialize_counted(unit_vectors(issues).select(F.col("id").alias("issue_id"), "vector"))
+    if cells is None:
+        cells = math.isqrt(total) + 1
+        sample = vectors.where(unit_interval(draw(seed, "cells", "issue_id")) < _SAMPLED_PER_CELL / cells)
+        members = with_cells(vectors, sample, cells, seed, _SAMPLED_PASSES)
+    else:
+        members = with_cells(vectors, vectors, cells, seed)
     centres = materialize(
         members.groupBy("cell").agg(elementwise(F.avg, "vector").alias("centre"), F.count("*").alias("members"))
     )
     # The broadcast has at most ``cells`` rows.
     placed = members.join(F.broadcast(centres), "cell")
-    return centres, placed.select(
-        "issue_id", "cell", squared_distance("vector", "centre").alias("squared_distance"), "vector"
-    )
+    distance = squared_distance("vector", "centre").alias("squared_distance")
+    return centres, materialize(placed.select("issue_id", "cell", distance, "vector"))
+
+
+def nearest_cells(issues: DataFrame, index: VectorIndex) -> DataFrame:
+    """Like the members that ``index_vectors`` gives, but of the cells of an index that has some."""
+    cells, centres = index.cells, index.centres
+
+    @F.arrow_udf("struct<cell: int, squared_distance: double>")
+    def place(vectors: pa.Array) -> pa.Array:
+        points, offsets = matrix(vectors), (centres**2).sum(axis=1) / 2
+        steps = np.array_split(points, len(points) * len(centres) // _BATCH_PAIRS + 1)
+        # Unlike a matrix product, this gives a vector the same sums in a batch of any shape.
+        nearest = np.concatenate([(offsets - np.einsum("pd,cd->pc", step, centres)).argmin(axis=1) for step in steps])
+        distances = ((points - centres[nearest]) ** 2).sum(axis=1)
+        return pa.StructArray.from_arrays([cells[nearest], distances], ["cell", "squared_distance"])
+
+    placed = unit_vectors(issues).select(F.col("id").alias("issue_id"), place("vector").alias("place"), "vector")
+    return placed.select("issue_id", "place.*", "vector")

@@ -1,58 +1,18 @@
-"""Ranking each user's candidate issues by how close they are to what the user took on before.
-
-A user's candidates are one shelf (see ``shelves``). The issues are divided into cells, and a user is
-first scored against the nearest cells only. That is the approximate answer. The exact one goes on
-to those other cells that, by the triangle inequality, could still hold an issue as good as the
-user's last. There are as many cells as issues in each, which balances the work of choosing a
-user's cells against that of scoring them.
-"""
+"""Ranking issues from a saved index: by what a user took on before, or by their likeness to another issue."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from issuemill.domain import DEFAULT_SEED
-from issuemill.functions.arrays import matrix
-from issuemill.functions.hashing import draw, unit_interval
-from issuemill.functions.vectors import dot, elementwise, is_usable, unit_length
-from issuemill.operators.cells import unit_vectors, with_cells
+from issuemill.functions.vectors import elementwise, is_usable, unit_length
+from issuemill.operators.cell_search import CellSearch, Search
+from issuemill.operators.cells import unit_vectors
 from issuemill.operators.feeds import FEED_SIZE, feeds
 from issuemill.operators.keyed import lookup
-from issuemill.operators.sampling import sample_rows
 from issuemill.operators.shelves import ANY_LANGUAGE, SHELF, shelve
-from issuemill.operators.tiles import SCORE_DECIMALS, TileSize, best_matches, in_tiles, tile_matches
-from issuemill.session import in_parallel
 from issuemill.sources.scratch import materialize
-
-_CELL = (*SHELF, "cell")
-_VISITS = "query_id bigint, difficulty string, shelf_language string, vector array<double>, cell int"
-
-_CLUSTERING_PASSES = 5
-_CHOOSING_PAIRS = 1 << 20
-
-
-@dataclass(frozen=True)
-class Search:
-    """How the cells are fitted, and how good the first pass must be.
-
-    Their centres are fitted to a sample of about ``fitted_per_cell`` issues for each. The first pass
-    scores as many cells as it takes to find the share ``recall`` of the best issues of
-    ``checked_users`` random users.
-    """
-
-    fitted_per_cell: int = 64
-    recall: float = 0.96
-    checked_users: int = 1000
-    tile: TileSize = TileSize(queries=8192, items=32_768)
-    seed: int = DEFAULT_SEED
+from issuemill.sources.vector_index import VectorIndex
 
 
 def taste_profiles(enrollments: DataFrame, issues: DataFrame) -> DataFrame:
@@ -65,6 +25,7 @@ def taste_profiles(enrollments: DataFrame, issues: DataFrame) -> DataFrame:
 
 
 def rank_by_similarity(
+    index: VectorIndex,
     users: DataFrame,
     issues: DataFrame,
     enrollments: DataFrame,
@@ -73,9 +34,10 @@ def rank_by_similarity(
     search: Search = Search(),
     user_feeds: DataFrame | None = None,
 ) -> DataFrame:
-    """Each user's best candidates by ``match_score``, which is (1 + cosine) / 2; ties go to the lowest id.
+    """Each user's best indexed candidates by ``match_score``, which is (1 + cosine) / 2; ties go to the lowest id.
 
     The candidates are those of the rule-based feed before its cut; pass ``user_feeds`` if they are at hand.
+    They follow the issues' present state, so closing or rating an issue needs no new index.
     """
     user_feeds = feeds(users, issues, enrollments, size=1) if user_feeds is None else user_feeds
     profiled = users.withColumnRenamed("id", "user_id").join(taste_profiles(enrollments, issues), "user_id")
@@ -86,116 +48,23 @@ def rank_by_similarity(
         "vector",
         "load",
     )
-    stock = shelve(issues.where(is_usable("embedding")), "embedding").withColumnRenamed("issue_id", "item_id")
-    seekers, stock = in_parallel(users.sparkSession, materialize, [seekers, stock])
-
-    matches = _search_cells(seekers, *_divide(stock, search), enrollments, size, exact, search)
-    return best_matches(matches, size).select(
-        F.col("query_id").alias("user_id"),
-        "position",
-        F.col("item_id").alias("issue_id"),
-        F.greatest(F.least("score", F.lit(1.0)), F.lit(0.0)).alias("match_score"),
-    )
-
-
-def _divide(stock: DataFrame, search: Search) -> tuple[DataFrame, np.ndarray]:
-    """The stock with each issue's ``cell`` and its cosine ``to_axis``, and the cells' axes."""
-    vectors, is_own_row = unit_vectors(stock), F.col("shelf_language") == ANY_LANGUAGE
-    cell_count = math.isqrt(stock.where(is_own_row).count()) + 1
-    is_fitted = unit_interval(draw(search.seed, "cells", "item_id")) < search.fitted_per_cell / cell_count
-    placed, centres = with_cells(
-        vectors, vectors.where(is_own_row & is_fitted), cell_count, search.seed, passes=_CLUSTERING_PASSES
-    )
-    axes = np.array([centre if centre.any() else np.ones_like(centre) for centre in centres])
-    axes /= np.linalg.norm(axes, axis=1, keepdims=True)
-
-    # Even a billion issues have only some 30,000 axes.
-    axis_table = pa.table({"cell": np.arange(len(axes), dtype="int32"), "axis": list(axes)})
-    with_axes = placed.join(F.broadcast(stock.sparkSession.createDataFrame(axis_table)), "cell")
-    return materialize(with_axes.select(*stock.columns, "cell", dot("vector", "axis").alias("to_axis"))), axes
-
-
-def _search_cells(
-    seekers: DataFrame,
-    stock: DataFrame,
-    axes: np.ndarray,
-    enrollments: DataFrame,
-    size: int,
-    exact: bool,
-    search: Search,
-) -> DataFrame:
-    """The matches in each user's nearest cells and, if ``exact``, in all others that cannot be ruled out.
-
-    A cell's issues lie in a cone around its axis, whose ``rim`` is their lowest cosine to that axis.
-    """
-    cones = materialize(stock.groupBy(*_CELL).agg(F.count("*").alias("members"), F.min("to_axis").alias("rim")))
-    first_pass_cells = _cells_for_recall(seekers, stock, axes, enrollments, size, search)
-    choose_cells = partial(_choose_cells, axes, size, first_pass_cells)
-    # While cells are chosen, a tile holds all cells of a shelf.
-    choosing_tile = TileSize(queries=_CHOOSING_PAIRS // len(axes) + 1, items=len(axes))
-
-    def score_pass(queries: DataFrame) -> DataFrame:
-        tiles = in_tiles(queries, cones.withColumn("item_id", F.col("cell")), SHELF, choosing_tile)
-        visits = materialize(tiles.applyInArrow(choose_cells, _VISITS))
-        return _score(visits, stock, _CELL, enrollments, size, search)
-
-    near = score_pass(seekers)
-    if not exact:
-        return near
-    near = materialize(best_matches(near, size))
-    last_scores = near.where(F.col("position") == size).select("query_id", F.col("score").alias("score_to_beat"))
-    return near.drop("position").unionByName(score_pass(seekers.join(last_scores, "query_id")))
-
-
-def _cells_for_recall(
-    seekers: DataFrame, stock: DataFrame, axes: np.ndarray, enrollments: DataFrame, size: int, search: Search
-) -> int:
-    """Score a few users against their whole shelves, and see among how many nearest cells their best issues lie."""
-    checked = materialize(sample_rows(seekers, search.checked_users, "query_id", search.seed))
-    matches = _score(checked, stock, SHELF, enrollments, size, search)
-    best = materialize(best_matches(matches, size).join(checked, "query_id"))
-    # At most ``size`` rows per checked user are broadcast and collected.
-    found = stock.join(F.broadcast(best), ["item_id", *SHELF]).select("vector", "cell").toArrow()
-    if found.num_rows == 0:
-        return 1
-    closeness = matrix(found["vector"]) @ axes.T
-    of_own_cell = np.take_along_axis(closeness, found["cell"].to_numpy()[:, None], axis=1)
-    return int(np.quantile((closeness >= of_own_cell).sum(axis=1), search.recall, method="higher"))
-
-
-def _choose_cells(axes: np.ndarray, size: int, first_pass_cells: int, seekers: pa.Table, cones: pa.Table) -> pa.Table:
-    """Pair users with the cells of the first pass or, given their ``score_to_beat``, with those of the second."""
-    cones = cones.sort_by("cell")
-    chosen = np.zeros((seekers.num_rows, cones.num_rows), dtype=bool)
-    if seekers.num_rows:
-        angles = np.arccos((matrix(seekers["vector"]) @ axes[cones["cell"].to_numpy()].T).clip(-1, 1))
-        nearest_first = np.argsort(angles.round(9), axis=1, kind="stable")
-        members = cones["members"].to_numpy()[nearest_first]
-        # The first pass goes on until it fills the feed even if the user's own issues are all among those seen.
-        is_needed = members.cumsum(axis=1) - members < seekers["load"].to_numpy()[:, None] + size
-        np.put_along_axis(chosen, nearest_first, is_needed | (np.arange(cones.num_rows) < first_pass_cells), axis=1)
-        if "score_to_beat" in seekers.column_names:
-            least_angles = np.maximum(angles - np.arccos(cones["rim"].to_numpy().clip(-1, 1)), 0)
-            to_tie = seekers["score_to_beat"].to_numpy()[:, None] - 2 * 10.0**-SCORE_DECIMALS
-            chosen = ~chosen & ((1 + np.cos(least_angles)) / 2 >= to_tie)
-    rows, columns = np.nonzero(chosen)
-    return seekers.select(["query_id", *SHELF, "vector"]).take(rows).append_column("cell", cones["cell"].take(columns))
-
-
-def _score(
-    queries: DataFrame, stock: DataFrame, keys: tuple[str, ...], enrollments: DataFrame, size: int, search: Search
-) -> DataFrame:
-    """The ``tile_matches`` of users with the issues that share their keys and that they have not taken."""
     taken = enrollments.select(F.col("user_id").alias("query_id"), F.col("issue_id").alias("item_id")).distinct()
-    barred = lookup(taken, stock.select("item_id", *keys), "item_id", "inner")
-    queries, items = queries.select("query_id", *keys, "vector"), stock.select("item_id", *keys, "embedding")
-    return tile_matches(queries, items, keys, _match_scores, size, search.tile, barred)
+    shelves = CellSearch(index, shelve(issues).withColumnRenamed("issue_id", "item_id"), SHELF, taken, size, search)
+    return shelves.best(materialize(seekers), exact).toDF("user_id", "position", "issue_id", "match_score")
 
 
-def _match_scores(queries: pa.Table, items: pa.Table) -> Callable[[slice], np.ndarray]:
-    embeddings = matrix(items["embedding"]).astype(float)
-    directions = embeddings / np.linalg.norm(embeddings, axis=1, keepdims=True)
-    # With a 1 put before both sides' unit vectors, half their product is (1 + cosine) / 2.
-    profiles, issues = (np.insert(side, 0, 1.0, axis=1) for side in (matrix(queries["vector"]), directions))
-    halved = np.ascontiguousarray(issues.T / 2)
-    return lambda batch: profiles[batch] @ halved
+def similar_issues(
+    index: VectorIndex,
+    queries: DataFrame,
+    issues: DataFrame,
+    size: int = FEED_SIZE,
+    exact: bool = False,
+    search: Search = Search(),
+) -> DataFrame:
+    """For each ``id`` with a usable ``embedding``, the most similar indexed issues that are open and have another id."""
+    asked = unit_vectors(queries).select(F.col("id").alias("query_id"), "vector")
+    asked = materialize(asked).withColumns({"state": F.lit("open"), "load": F.lit(1)})
+    stock = issues.where(F.col("state") == "open").select(F.col("id").alias("item_id"), "state")
+    themselves = asked.select("query_id", F.col("query_id").alias("item_id"))
+    found = CellSearch(index, stock, ["state"], themselves, size, search, most_barred=1).best(asked, exact)
+    return found.toDF("issue_id", "position", "similar_issue_id", "match_score")

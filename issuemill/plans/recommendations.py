@@ -13,6 +13,7 @@ from issuemill.operators.users import with_latest_preferences
 from issuemill.plans.context import EXPORT_TIME, SAMPLE_POLICY, scratch_store, table, tables, webhook_log
 from issuemill.session import in_parallel
 from issuemill.sources.scratch import materialize, scratch_folder
+from issuemill.sources.vector_index import VectorIndex
 
 # The (difficulty, language) settings that ``filter_feed`` applies.
 FACETS = (("beginner", feeds.ALL), (feeds.ALL, "Python"), ("intermediate", "JavaScript"))
@@ -62,14 +63,24 @@ def recommend_by_language_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommended.select("user_id", "position", "issue_id", "language", "in_list")
 
 
-def rank_by_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's ten candidates that are closest to the issues they took on before."""
-    return similarity.rank_by_similarity(*tables(spark, data_dir, *_FEED_INPUTS))
+def rank_by_similarity(spark: SparkSession, data_dir: str, index_folder: str | None = None) -> DataFrame:
+    """Each user's ten candidates that are closest to the issues they took on before.
 
+    They are found in the index that is saved in ``index_folder``. Without one, an index is built and saved first.
+    """
+    return similarity.rank_by_similarity(_index(spark, data_dir, index_folder), *tables(spark, data_dir, *_FEED_INPUTS))
 
-def approx_rank_by_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def approx_rank_by_similarity(spark: SparkSession, data_dir: str, index_folder: str | None = None) -> DataFrame:
     """Like ``rank_by_similarity``, but only the cells nearest to the user are searched."""
-    return similarity.rank_by_similarity(*tables(spark, data_dir, *_FEED_INPUTS), exact=False)
+    index = _index(spark, data_dir, index_folder)
+    return similarity.rank_by_similarity(index, *tables(spark, data_dir, *_FEED_INPUTS), exact=False)
+
+
+def search_similar_issues(spark: SparkSession, data_dir: str, index_folder: str | None = None) -> DataFrame:
+    """The ten open issues that are most like each issue, approximately, from an index as in ``rank_by_similarity``."""
+    issues = table(spark, data_dir, "issues")
+    return jobs.search_similar_issues(issues, index_folder or scratch_folder(spark, "index")).rows
 
 
 def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,10 +117,15 @@ def index_issue_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome.rows.drop("vector")
 
 
+def _index(spark: SparkSession, data_dir: str, folder: str | None = None) -> VectorIndex:
+    return jobs.open_index(table(spark, data_dir, "issues"), folder or scratch_folder(spark, "index"))
+
+
 def _feeds_by_method(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     users, issues, enrollments = tables(spark, data_dir, *_FEED_INPUTS)
     user_feeds = materialize(feeds.feeds(users, issues, enrollments))
-    ranked = materialize(similarity.rank_by_similarity(users, issues, enrollments, user_feeds=user_feeds))
+    index = _index(spark, data_dir)
+    ranked = materialize(similarity.rank_by_similarity(index, users, issues, enrollments, user_feeds=user_feeds))
     return {"rules": feeds.recommendations(user_feeds), "similarity": feeds.with_fallback(ranked, user_feeds)}
 
 

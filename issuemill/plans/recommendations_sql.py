@@ -75,13 +75,23 @@ SELECT user_id, position, issue_id, language, in_list
 FROM {_first_ten(_candidates(_untaken(users=_ONBOARDED_USERS), _IS_LISTED))}
 """
 
-RANK_BY_SIMILARITY = f"""
-WITH usable AS MATERIALIZED (
+_USABLE_VECTORS = """(
     SELECT id AS issue_id, embedding::DOUBLE[] AS v
     FROM issues
     WHERE len(embedding) = 32 AND len([x FOR x IN embedding IF isfinite(x)]) = 32
       AND len([x FOR x IN embedding IF x <> 0]) > 0
-),
+)"""
+
+# Every pair that the search for similar issues can return, in the true order.
+ALL_SIMILAR_ISSUES = f"""
+SELECT q.issue_id, c.issue_id AS similar_issue_id, (1 + list_cosine_similarity(q.v, c.v)) / 2 AS match_score,
+       row_number() OVER (PARTITION BY q.issue_id ORDER BY round(match_score, 6) DESC, c.issue_id)::INT AS position
+FROM {_USABLE_VECTORS} q JOIN {_USABLE_VECTORS} c ON q.issue_id <> c.issue_id
+WHERE c.issue_id IN (SELECT id FROM issues WHERE state = 'open')
+"""
+
+RANK_BY_SIMILARITY = f"""
+WITH usable AS MATERIALIZED {_USABLE_VECTORS},
 profiles AS (
     SELECT user_id, list(mean ORDER BY dimension) AS p
     FROM (

@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from issuemill.jobs.recommendations import index_encoded_issues
 from issuemill.models.boosting import BoostingSettings, TextClassifier
-from issuemill.plans.context import CLOSING_TIME, SAMPLE_POLICY, scratch_store, stream
+from issuemill.models.encoder import word_averaging
+from issuemill.plans.context import CLOSING_TIME, SAMPLE_POLICY, scratch_store, stream, table
 from issuemill.plans.training import DEFAULTS, saved_classifier
-from issuemill.plans.views import issues_with_repos, with_stored_ids
+from issuemill.plans.views import indexed_issues, issues_with_repos, with_stored_ids
+from issuemill.sources.scratch import scratch_folder
+from issuemill.sources.store import Store
 from issuemill.streaming import aggregates, ingest, lifecycle
+from issuemill.streaming.indexing import Indexing
 
 
 def ingest_webhook_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,13 +35,23 @@ def classify_on_ingest(spark: SparkSession, data_dir: str, settings: BoostingSet
     return issues.select("github_issue_id", "stored_id", "state", "is_predicted", "difficulty")
 
 
+def index_on_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the stored issues' sentence vectors, then add those of the issues that the webhook stream brings in."""
+    store, encoder = scratch_store(spark, data_dir), word_averaging(table(spark, data_dir, "encoder_tokens"))
+    index = index_encoded_issues(store, encoder, scratch_folder(spark, "index"))
+    log = stream(spark, data_dir, "webhook_deliveries")
+    Indexing(encoder, index).start(store, log, SAMPLE_POLICY).awaitTermination()
+    return indexed_issues(store, encoder.name, index)
+
+
 def stream_enrollment_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track enrollments from the request and webhook streams up to the closing time."""
-    store = scratch_store(spark, data_dir)
-    requests, log = (stream(spark, data_dir, name) for name in ("app_requests", "webhook_deliveries"))
-    lifecycle.track_enrollments(store, requests, log, SAMPLE_POLICY, CLOSING_TIME).awaitTermination()
-    lifecycle.advance_clock(store, CLOSING_TIME)
-    return store.read("live_enrollments")
+    return _tracked_to_the_close(spark, data_dir).read("live_enrollments")
+
+
+def stream_enrollment_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outbox of that tracking: one nudge for each expiry, and one congratulation for each merge."""
+    return _tracked_to_the_close(spark, data_dir).read("enrollment_messages")
 
 
 def stream_contributor_experience(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +73,11 @@ def stream_delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark, data_dir)
     aggregates.track_deliveries(store, stream(spark, data_dir, "webhook_deliveries"), SAMPLE_POLICY).awaitTermination()
     return store.read("delivery_counts")
+
+
+def _tracked_to_the_close(spark: SparkSession, data_dir: str) -> Store:
+    store = scratch_store(spark, data_dir)
+    requests, log = (stream(spark, data_dir, name) for name in ("app_requests", "webhook_deliveries"))
+    lifecycle.track_enrollments(store, requests, log, SAMPLE_POLICY, CLOSING_TIME)
+    lifecycle.advance_clock(store, CLOSING_TIME)
+    return store

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from issuemill.operators.keyed import lookup
 from issuemill.sources.store import Store
+from issuemill.sources.vector_index import VectorIndex
 
 
 def with_stored_ids(store: Store, table: str) -> DataFrame:
@@ -23,3 +24,11 @@ def issues_with_repos(store: Store) -> DataFrame:
     details = ("title", "description", "difficulty", "language", "state", "github_url", "comment_count")
     issues = lookup(with_stored_ids(store, "issues"), repos, "repo_id")
     return issues.select("github_issue_id", "stored_id", "github_repo_id", *details, "repo_full_name")
+
+
+def indexed_issues(store: Store, encoder_name: str, index: VectorIndex) -> DataFrame:
+    """The store's issues with an encoder's vector and their entry in its index."""
+    vectors = store.read("sentence_vectors").where(F.col("encoder") == encoder_name).withColumnRenamed("issue_id", "id")
+    entries = index.entries().withColumnRenamed("issue_id", "embedding_id")
+    issues = lookup(with_stored_ids(store, "issues").drop("embedding").join(vectors, "id", "left"), entries, "embedding_id")
+    return issues.select("github_issue_id", "stored_id", "state", "embedding", "cell", "squared_distance", "embedding_id")

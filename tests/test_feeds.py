@@ -7,7 +7,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from issuemill.jobs.recommendations import open_index
 from issuemill.operators import feeds, shelves, similarity
+from issuemill.operators.cell_search import Search
 from issuemill.operators.tiles import TileSize
 from issuemill.plans import recommendations, recommendations_sql
 from tests.builders import at, frame, table_of, tuples
@@ -16,7 +18,7 @@ from tests.comparison import assert_same_rows, run_sql
 FEED_INPUTS = ("app_users", "issues", "enrollments")
 
 # Leaves most of the work to the second pass, and divides even the small cells of the test tables into tiles.
-IN_CELLS = similarity.Search(fitted_per_cell=8, recall=0.1, tile=TileSize(40, 10))
+IN_CELLS = Search(first_cells=1, tile=TileSize(40, 10))
 
 
 def feed_of(spark, language, taken=(), size=10):
@@ -93,21 +95,25 @@ def test_cards_in_a_chosen_language_show_the_same_page_as_its_list_of_ids(spark,
     assert expected and tuples(cards, "user_id", "position", "total", "issue_id") == sorted(expected)
 
 
-def test_the_exact_ranking_is_the_same_when_cells_are_pruned(samples, sample_dir):
-    ranked = similarity.rank_by_similarity(*map(samples.read, FEED_INPUTS), search=IN_CELLS)
+def test_the_exact_ranking_is_the_same_when_cells_are_pruned(samples, sample_dir, tmp_path):
+    index = open_index(samples.read("issues"), str(tmp_path))
+    ranked = similarity.rank_by_similarity(index, *map(samples.read, FEED_INPUTS), search=IN_CELLS)
     assert_same_rows(ranked, run_sql(sample_dir, recommendations_sql.RANK_BY_SIMILARITY))
 
 
-def test_pruning_keeps_ties_between_copies_of_a_vector(store, awkward_dir):
-    ranked = similarity.rank_by_similarity(*map(store.read, FEED_INPUTS), search=IN_CELLS)
+def test_pruning_keeps_ties_between_copies_of_a_vector(store, awkward_dir, tmp_path):
+    index = open_index(store.read("issues"), str(tmp_path))
+    ranked = similarity.rank_by_similarity(index, *map(store.read, FEED_INPUTS), search=IN_CELLS)
     assert_same_rows(ranked, run_sql(awkward_dir, recommendations_sql.RANK_BY_SIMILARITY))
 
 
-def test_a_large_shelf_of_one_vector_is_ranked_by_id(spark):
+def test_a_large_shelf_of_one_vector_is_ranked_by_id(spark, tmp_path):
     issue = {"difficulty": "beginner", "state": "open", "embedding": [0.5] * 32}
+    issues = table_of(spark, "issues", [{**issue, "id": number} for number in range(200)])
     ranked = similarity.rank_by_similarity(
+        open_index(issues, str(tmp_path)),
         table_of(spark, "app_users", [{"id": 1, "skill_level": "beginner"}]),
-        table_of(spark, "issues", [{**issue, "id": number} for number in range(200)]),
+        issues,
         table_of(spark, "enrollments", [{"user_id": 1, "issue_id": 1}]),
         size=3,
         search=IN_CELLS,

@@ -12,6 +12,7 @@ from issuemill.jobs import recommendations as jobs
 from issuemill.models.encoder import Encoder, word_averaging
 from issuemill.operators import cells
 from issuemill.plans import recommendations
+from issuemill.plans.catalog import QUERIES
 from issuemill.sources.store import UPSERT, Change
 from issuemill.sources.tables import Tables
 from tests.builders import frame, table_of, tuples
@@ -78,44 +79,44 @@ def test_cells_that_were_stopped_early_are_reported(samples, monkeypatch, caplog
     assert "may not have settled" in caplog.text
 
 
-def test_a_text_gets_the_direction_of_the_sum_of_its_words_vectors(spark):
+def test_a_text_gets_the_mean_of_its_known_words_vectors(spark):
     axes = np.eye(32).tolist()
-    listed = zip(["Slow", "slow", "slow", "slow", "Cache", None], [axes[5], None, axes[0], axes[6], axes[1], axes[7]])
+    words = ["Slow", "slow", "slow", "slow", "Cache", None, "caf", "a"]
+    listed = zip(words, [axes[5], None, axes[0], axes[6], axes[3], axes[7], axes[1], [-1.0, *[0.0] * 31]])
     tokens = [{"token_id": number, "token": word, "vector": vector} for number, (word, vector) in enumerate(listed)]
-    texts = [(1, "SLOW slow-slow cache: cache,\ncache cache unheard_of"), (2, "unheard_of"), (3, "")]
+    texts = [(1, "SLOW slow-slow Cache,\ncafé unheard_of"), (2, "unheard_of"), (3, ""), (4, "a slow")]
     encoder = word_averaging(table_of(spark, "encoder_tokens", tokens))
-    [(issue_id, vector)] = tuples(encoder.encode(frame(spark, "issue_id bigint, text string", texts)), "*")
-    assert issue_id == 1 and vector == pytest.approx([0.6, 0.8, *[0] * 30])
+    encoded = tuples(encoder.encode(frame(spark, "issue_id bigint, text string", texts)), "*")
+    assert encoded == [(1, [0.75, 0.25, *[0] * 30]), (4, [0] * 32)]
 
 
 def test_every_sample_issue_is_encoded_from_its_whole_text(spark, samples, sample_dir):
-    preferred_last = F.lower("token") == F.col("token"), -F.col("token_id")
-    listed = tuples(samples.read("encoder_tokens").dropna(), *preferred_last, "*")
-    by_word = {word.lower(): vector for *_, word, vector in listed if len(vector) == 32 and any(vector)}
+    listed = tuples(samples.read("encoder_tokens").dropna(), -F.col("token_id"), "token", "vector")
+    by_word = {word: vector for _, word, vector in listed if len(vector) == 32 and any(vector)}
     texts = tuples(samples.read("issues"), "id", "title", "description")
     encoded = tuples(recommendations.embed_issues(spark, sample_dir), "issue_id", "embedding")
     for (issue_id, title, description), (encoded_id, vector) in zip(texts, encoded, strict=True):
-        words = re.findall(r"\w+", f"{title} {description or ''}".lower())
+        words = re.findall(r"[a-z0-9_]+", f"{title} {description or ''}".lower())
         known = [by_word[word] for word in words if word in by_word]
-        total = np.sum(known, axis=0)
         assert encoded_id == issue_id
-        assert np.allclose(vector, total / np.linalg.norm(total), atol=1e-6) if known else vector is None
+        assert np.allclose(vector, np.mean(known, axis=0), atol=1e-6) if known else vector is None
 
 
-def test_an_issue_is_encoded_once_for_each_text_and_encoder_and_its_own_embedding_stays(store):
+def test_an_issue_is_encoded_once_for_each_encoder_and_its_own_embedding_stays(spark, store):
     stored, encoder = store.read("issues"), word_averaging(store.read("encoder_tokens"))
     first = jobs.embed_issues(store, encoder)
     assert first.report["issues"] == stored.count() and first.report["with_vector"] > 100
     assert_same_rows(store.read("issues").select("id", "embedding"), stored.select("id", "embedding"))
 
-    store.commit(Change(UPSERT, "issues", stored.where("id = 5").withColumn("title", F.lit("an edited title"))))
-    assert tuples(jobs.embed_issues(store, encoder).rows, "issue_id") == [(5,)]
+    store.commit(Change(UPSERT, "issues", table_of(spark, "issues", [{"id": 9000, "title": "a new issue"}])))
+    assert tuples(jobs.embed_issues(store, encoder).rows, "issue_id") == [(9000,)]
+    stored = store.read("issues")
     outside = Encoder("outside", lambda texts: texts.selectExpr("issue_id", "array_repeat(0.5D, 32) AS embedding"))
     assert jobs.embed_issues(store, outside).report["with_vector"] == stored.count()
     assert tuples(jobs.issues_as_encoded(store, "outside"), "embedding") == [([0.5] * 32,)] * stored.count()
     assert store.read("sentence_vectors").count() == 2 * stored.count()
 
 
-@pytest.mark.parametrize("query", [recommendations.index_issue_vectors, recommendations.embed_issues])
-def test_no_issues_give_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).isEmpty()
+@pytest.mark.parametrize("name", ["index_issue_vectors", "embed_issues", "search_similar_issues", "index_on_ingest"])
+def test_no_issues_give_no_rows(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).isEmpty()
