@@ -3,8 +3,8 @@
 A source that is to give 1.4 times its size gives every document once, and once more with
 probability 0.4. Independent draws would miss the target by chance. The cube method instead moves
 the probabilities at random towards 0 or 1, in directions that change neither the expected number
-of words nor that of documents (the flight). That leaves at most two documents undecided, which are
-rounded (the landing).
+of words nor that of documents (the flight). That could go on until two documents are left. It stops
+at a dozen, all of whose roundings are tried (the landing), so that a small source meets its target too.
 
 The flight runs on lots of bounded size, however large a source is. What the lots of a source leave
 undecided is pooled into new lots, until there is only one.
@@ -32,6 +32,9 @@ _CONSTRAINTS = 2
 # A team has at least so many units, which weigh so many times the largest unit, or they could not make up for it.
 _TEAM, _COUNTERWEIGHT = 32, 8
 _DECIDED = 1e-9
+_LANDED_UNITS = 12
+# Roundings that miss the size by less than this share are told apart by their number of units.
+_CLOSE_ENOUGH = 1e-3
 
 
 def weights_by_name(weights: Mapping[str | None, float]) -> Weights:
@@ -69,7 +72,7 @@ def plan_mix(
     ``copies``; the same rows and seed give the same plan on any cluster.
 
     A null text has size 0, and null is a source like any other. Rows that share ``doc_id`` and
-    ``source`` are one document, whose size is their sum. Other columns are ignored.
+    ``source`` are one document, whose size is their sum. Other columns are ignored, and no rows give no plan.
     """
     if lot_size < 2 * _CONSTRAINTS:
         raise ValueError(f"A lot must hold at least {2 * _CONSTRAINTS} documents")
@@ -131,20 +134,22 @@ def _fly_lots(units: DataFrame, lot_size: int, seed: int, level: int) -> DataFra
 def _fly_lot(lot: pa.Table) -> pa.Table:
     lot = lot.sort_by([("size", "descending"), ("draw", "ascending")])
     sizes, (fractions, wholes) = lot["size"].to_numpy().astype(float), np.modf(lot["copies"].to_numpy())
-    fractions = flight(fractions, sizes, np.random.default_rng(lot["draw"][0].as_py() % 2**64))
-    is_only_lot = lot["rivals"][0].as_py() == _CONSTRAINTS
-    copies = wholes + (landing(fractions, sizes) if is_only_lot else fractions)
-    return lot.drop_columns("copies").append_column("copies", pa.array(copies))
+    random = np.random.default_rng(lot["draw"][0].as_py() % 2**64)
+    if lot["rivals"][0].as_py() == _CONSTRAINTS:
+        fractions = landing(flight(fractions, sizes, random, _LANDED_UNITS), sizes)
+    else:
+        fractions = flight(fractions, sizes, random)
+    return lot.drop_columns("copies").append_column("copies", pa.array(wholes + fractions))
 
 
-def flight(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Move all but two chances to 0 or 1, keeping their sum, their sum weighted by size, and each one's expectation.
+def flight(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, left: int = _CONSTRAINTS) -> np.ndarray:
+    """Move all but ``left`` chances to 0 or 1, keeping their sum, their sum by size, and each one's expectation.
 
     The sizes must descend. The undecided units are dealt into teams that all take a step at once;
     a step goes as far as it can, forwards or backwards, and so decides a unit of each team.
     """
     chances = _snapped(chances)
-    while len(undecided := np.flatnonzero(chances % 1)) > _CONSTRAINTS:
+    while len(undecided := np.flatnonzero(chances % 1)) > left:
         counterweights = sizes[undecided].sum() // max(_COUNTERWEIGHT * sizes[undecided[0]], 1)
         teams = int(max(min(len(undecided) // _TEAM, counterweights), 1))
         members = undecided[: len(undecided) // teams * teams].reshape(-1, teams)
@@ -163,8 +168,9 @@ def landing(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     undecided = np.flatnonzero(chances % 1)
     roundings = np.array(list(product((0.0, 1.0), repeat=len(undecided))))
     errors = roundings - chances[undecided]
-    landed = chances.copy()
-    landed[undecided] = roundings[np.lexsort((abs(errors.sum(axis=1)), abs(errors @ sizes[undecided])))[0]]
+    misses, landed = abs(errors @ sizes[undecided]), chances.copy()
+    miscounts = abs(roundings.sum(axis=1) - chances[undecided].sum())
+    landed[undecided] = roundings[np.lexsort((misses, miscounts, misses.clip(_CLOSE_ENOUGH * chances @ sizes)))[0]]
     return landed
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -66,6 +68,15 @@ def test_the_sample_mix_meets_the_reshared_targets(spark, sample_dir):
     assert (abs(sources.copies.sum() - sources.size() * sources.target.first() / sources["size"].sum()) < 2).all()
 
 
+def test_a_small_source_gets_the_best_rounding_that_there_is(spark, sample_dir):
+    mix = queries.source_mix(spark, str(Path(sample_dir).with_name("sf0.001"))).toPandas()
+    for _, source in mix.groupby("source"):
+        target, sizes = source.target.iloc[0], source["size"].to_numpy()
+        epochs = target / sizes.sum()
+        roundings = np.array(list(product({np.floor(epochs), np.ceil(epochs)}, repeat=len(sizes))))
+        assert abs(source.taken.sum() - target) <= max(abs(roundings @ sizes - target).min() + 1e-6, 0.001 * target)
+
+
 def test_a_hot_source_is_flown_in_lots_and_lands_alike_in_any_layout(spark):
     dice = random.Random(3)
     sources = ("rare" if number % 50 == 0 else dice.choice(["hot", "hot", None]) for number in range(900))
