@@ -2,17 +2,22 @@
 
 A character is a UTF-16 code unit, so four of them are exactly one 64-bit number, the oldest in the
 lowest bits. Shifting a gram right drops its oldest character; masking it leaves its context.
+
+Above the lowest order, all that a gram is looked up under has the same last character of the context,
+the *pivot*. So a model can be cut into parts by pivot, each of which scores its own grams alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.llm import arrays
@@ -49,9 +54,11 @@ class HashArray:
     def of(cls, grams: np.ndarray, values: np.ndarray) -> HashArray:
         hashes = arrays.scramble(grams)
         order = np.argsort(hashes)
-        return cls(hashes[order], values[order].astype(np.float32))
+        return cls(hashes[order], values[order])
 
     def get(self, grams: np.ndarray, default: float) -> np.ndarray:
+        if not len(self.hashes):
+            return np.full(len(grams), default)
         hashes = arrays.scramble(grams)
         found = np.searchsorted(self.hashes, hashes).clip(max=len(self.hashes) - 1)
         return np.where(self.hashes[found] == hashes, self.values[found], default)
@@ -59,77 +66,79 @@ class HashArray:
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """For each order from 1 up, the grams' discounted probabilities and what contexts leave to the order below."""
+    """The part of a language's model for the grams whose pivot leaves a ``remainder`` by the number of ``parts``.
 
-    orders: tuple[tuple[HashArray, HashArray], ...]
+    For each order from 1 up, it has the grams' discounted probabilities and what contexts leave to the order below.
+    """
 
-    @classmethod
-    def fit(cls, grams: np.ndarray, counts: np.ndarray) -> CharacterModel:
-        """Estimate the model from at least one distinct gram of the highest order and their counts."""
-        orders = []
-        for order in range(ORDER, 0, -1):
-            once, twice = (counts == 1).sum(), (counts == 2).sum()
-            discount = np.clip(once / max(once + 2 * twice, 1), _LEAST_DISCOUNT, _MOST_DISCOUNT)
-            contexts, context = np.unique(_contexts(grams, order), return_inverse=True)
-            totals = np.bincount(context, counts)
-            kept, left = (counts - discount) / totals[context], discount * np.bincount(context) / totals
-            orders.append((HashArray.of(grams, kept), HashArray.of(contexts, left)))
-            # Below the highest order, a gram counts once for each character that it was seen after.
-            grams, counts = np.unique(grams >> _CHARACTER_BITS, return_counts=True)
-        return cls(tuple(reversed(orders)))
+    orders: tuple[tuple[HashArray, HashArray], ...]
+    remainder: int
+    parts: int
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
-        """The surprise at the last character of each gram."""
-        probabilities = np.full(len(grams), 2.0**-_CHARACTER_BITS)
+        """The surprise at the last character of each gram, or 0 for a gram of another part."""
+        is_own = (_contexts(grams, ORDER) >> _CHARACTER_BITS * (ORDER - 2)) % self.parts == self.remainder
+        probabilities, surprise = np.full(is_own.sum(), 2.0**-_CHARACTER_BITS), np.zeros(len(grams))
         for order, (kept, left) in enumerate(self.orders, 1):
-            recent = grams >> _CHARACTER_BITS * (ORDER - order)
+            recent = grams[is_own] >> _CHARACTER_BITS * (ORDER - order)
             probabilities = kept.get(recent, 0.0) + left.get(_contexts(recent, order), 1.0) * probabilities
-        return -np.log2(probabilities)
+        surprise[is_own] = -np.log2(probabilities)
+        return surprise
 
 
 @dataclass(frozen=True)
-class ModelTables:
-    """The very numbers of each language's ``CharacterModel``, in tables that no one machine has to hold."""
-
-    languages: tuple[str, ...]
-    orders: tuple[tuple[DataFrame, DataFrame], ...]
-
-    @classmethod
-    def fit(cls, counts: DataFrame) -> ModelTables:
-        """Estimate the models from the ``uses`` of each distinct ``lang`` and ``gram`` of the highest order."""
-        uses, recent, discount = F.col("uses"), F.col("recent"), F.col("discount")
-        counts, orders = counts.withColumnRenamed("gram", "recent"), []
-        for order in range(ORDER, 0, -1):
-            counts = counts.withColumn("context", recent.bitwiseAND(_context_mask(order)))
-            rare = F.count_if(uses == 1).alias("once"), F.count_if(uses == 2).alias("twice")
-            sums = F.sum(uses).alias("total"), F.count("*").alias("followers")
-            contexts = materialize(counts.groupBy("lang", "context").agg(*sums, *rare))
-
-            estimate = F.sum("once") / F.greatest(F.sum("once") + 2 * F.sum("twice"), F.lit(1))
-            clipped = F.least(F.greatest(estimate, F.lit(_LEAST_DISCOUNT)), F.lit(_MOST_DISCOUNT))
-            contexts = contexts.join(F.broadcast(contexts.groupBy("lang").agg(clipped.alias("discount"))), "lang")
-
-            kept = ((uses - discount) / F.col("total")).cast("float").alias("kept")
-            left = (discount * F.col("followers") / F.col("total")).cast("float").alias("left")
-            grams = materialize(lookup(counts, contexts, ["lang", "context"]).select("lang", recent, kept))
-            orders.append((grams, contexts.select("lang", "context", left)))
-            shorter = F.shiftrightunsigned(recent, _CHARACTER_BITS).alias("recent")
-            counts = grams.groupBy("lang", shorter).agg(F.count("*").alias("uses"))
-        # The lowest order has one context for each language.
-        return cls(tuple(sorted(lang for (lang,) in contexts.select("lang").collect())), tuple(reversed(orders)))
-
-    def probabilities(self, grams: DataFrame) -> DataFrame:
-        """Each distinct ``gram`` with the ``probabilities`` of its last character, in the order of ``languages``."""
-        found = grams.select("gram").distinct().withColumn("probability", F.lit(2.0**-_CHARACTER_BITS))
-        found = found.select("*", F.posexplode(F.lit(list(self.languages))).alias("place", "lang"))
-        mixed = F.coalesce("kept", F.lit(0.0)) + F.coalesce("left", F.lit(1.0)) * F.col("probability")
-        for order, (kept, left) in enumerate(self.orders, 1):
-            recent = F.shiftrightunsigned("gram", _CHARACTER_BITS * (ORDER - order))
-            found = found.withColumns({"recent": recent, "context": recent.bitwiseAND(_context_mask(order))})
-            found = lookup(lookup(found, kept, ["lang", "recent"]), left, ["lang", "context"])
-            found = found.select("gram", "place", "lang", mixed.alias("probability"))
-        in_order = F.sort_array(F.collect_list(F.struct("place", "probability")))["probability"]
-        return found.groupBy("gram").agg(in_order.alias("probabilities"))
+class Models:
+    """The ``estimate`` of some languages' models, in ``parts`` that are each small enough for one machine."""
+
+    entries: DataFrame
+    languages: Sequence[str]
+    parts: int
+
+    def part(self, number: int) -> list[CharacterModel]:
+        """One part of each language's model. Languages start at different remainders, to spread their spaces."""
+        shift = F.array_position(F.lit(list(self.languages)), F.col("lang"))
+        is_needed = F.col("pivot").isNull() | (F.col("pivot") % self.parts == (number + shift) % self.parts)
+        needed = self.entries.where(is_needed).select(shift.cast("int").alias("shift"), "table", "gram", "value")
+        loaded = needed.toArrow().sort_by([("shift", "ascending"), ("table", "ascending")])
+        shifts, tables, grams, values = (column.to_numpy() for column in loaded.columns)
+        bounds = np.searchsorted((shifts - 1) * 2 * ORDER + tables, np.arange(len(self.languages) * 2 * ORDER + 1))
+        hashed = (HashArray.of(grams[start:stop], values[start:stop]) for start, stop in pairwise(bounds))
+        return [
+            CharacterModel(tuple((next(hashed), next(hashed)) for _ in range(ORDER)), shift % self.parts, self.parts)
+            for shift in range(number + 1, number + len(self.languages) + 1)
+        ]
+
+
+def estimate(counts: DataFrame, model: Sequence[str]) -> DataFrame:
+    """Fit a model for each value of the columns ``model`` to the ``uses`` of its distinct highest-order ``gram``s.
+
+    Each row is the ``value`` of a ``gram`` in one ``table``: those of order 1 come first, and within an order
+    the grams before the contexts. Its ``pivot`` is null at the lowest order, which every part needs.
+    """
+    uses, order, discount = F.col("uses"), F.col("order"), F.col("discount")
+    levels = [counts.withColumn("order", F.lit(ORDER))]
+    for _ in range(ORDER - 1):
+        # Below the highest order, a gram counts once for each character that it was seen after.
+        shorter = F.shiftrightunsigned("gram", _CHARACTER_BITS).alias("gram"), (order - 1).alias("order")
+        levels.append(levels[-1].groupBy(*model, *shorter).agg(F.count("*").alias("uses")))
+    mask = F.element_at(F.lit([_context_mask(own) for own in range(1, ORDER + 1)]), order)
+    grams = materialize(reduce(DataFrame.unionByName, levels).withColumn("context", F.col("gram").bitwiseAND(mask)))
+
+    sums = F.sum(uses).alias("total"), F.count("*").alias("followers")
+    rare = F.count_if(uses == 1).alias("once"), F.count_if(uses == 2).alias("twice")
+    contexts = materialize(grams.groupBy(*model, "order", "context").agg(*sums, *rare))
+    raw = F.sum("once") / F.greatest(F.sum("once") + 2 * F.sum("twice"), F.lit(1))
+    clipped = F.least(F.greatest(raw, F.lit(_LEAST_DISCOUNT)), F.lit(_MOST_DISCOUNT)).alias("discount")
+    contexts = contexts.join(F.broadcast(contexts.groupBy(*model, "order").agg(clipped)), [*model, "order"])
+
+    def table(rows: DataFrame, number: Column, gram: str, value: Column) -> DataFrame:
+        pivot = F.when(order > 1, F.expr(f"shiftright(context, {_CHARACTER_BITS} * (`order` - 2))"))
+        entries = rows.select(*model, number.cast("byte"), gram, value.cast("float"), pivot)
+        return entries.toDF(*model, "table", "gram", "value", "pivot")
+
+    in_context = lookup(grams, contexts, [*model, "order", "context"])
+    kept = table(in_context, 2 * order - 2, "gram", (uses - discount) / F.col("total"))
+    return kept.union(table(contexts, 2 * order - 1, "context", discount * F.col("followers") / F.col("total")))
 
 
 def _contexts(grams: np.ndarray, order: int) -> np.ndarray:

@@ -7,8 +7,10 @@ even that model needs far more than it does for texts that really are in its lan
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -18,12 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.llm import arrays
-from issuemill.llm.columns import BATCH_BYTES, limit_arrow_batches, named, shard_count
-from issuemill.llm.kneser_ney import CharacterModel, ModelTables, gram_blocks
+from issuemill.llm.columns import limit_arrow_batches, named, text_or_empty
+from issuemill.llm.kneser_ney import CharacterModel, Models, estimate, gram_blocks
 from issuemill.operators.keyed import lookup
-from issuemill.sources.scratch import materialize, materialize_counted
-
-Models = Mapping[str, CharacterModel] | ModelTables
+from issuemill.sources.scratch import materialize, materialize_measured
 
 UNDETERMINED = "und"
 
@@ -34,8 +34,7 @@ _SHORT_TEXT = 200
 _BIT_FRACTION = 2.0**-20
 # A block's table of distinct grams starts at this size, not at the block's, and grows as needed.
 _USUAL_GRAMS = 1 << 16
-# A shard of texts is handed about this many probabilities if none of its grams repeats.
-_SHARD_PROBABILITIES = 1 << 24
+_USES = ("uses", "trial_uses")
 _BEST = "struct<lang: string, entropy: double, probability: double, characters: long>"
 
 
@@ -49,32 +48,39 @@ class LanguageIdentifier:
 
 
 def train_identifier(
-    labelled: DataFrame, false_rejections: float = 0.001, least_margin: float = 0.5, max_grams: int = 4_000_000
+    labelled: DataFrame, false_rejections: float = 0.001, least_margin: float = 0.5, part_entries: int = 4_000_000
 ) -> LanguageIdentifier:
     """Learn from the whole ``text`` and the ``lang`` of every row that has a language and a letter.
 
     The margins reject about ``false_rejections`` of a language's own texts at most, and are never
     below ``least_margin`` bits. All texts are counted, repeats included, and every gram is learned.
-    ``max_grams`` changes no result: models of up to that many grams in all travel to every task as
-    arrays, and larger ones stay in tables.
+    Spark fits the models. Tasks get them as arrays, in parts of about ``part_entries`` numbers; that
+    bounds their memory and changes no result, but each part takes one reading of the texts.
     """
     limit_arrow_batches(labelled.sparkSession)
     # Copies of a text fall into one fold, so the trial models have not seen what they are calibrated on.
     held_back = (F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0).alias("held_back")
-    rows = labelled.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text", held_back)
+    rows = labelled.where(F.col("lang").isNotNull() & has_letter()).select("lang", "text", held_back)
     counts = rows.mapInArrow(_count_grams, "lang string, gram long, uses long, trial_uses long")
-    counts = counts.groupBy("lang", "gram").agg(*(F.sum(name).alias(name) for name in ("uses", "trial_uses")))
-    counts, total = materialize_counted(counts)
-    fit = _fit_arrays if total <= max_grams else ModelTables.fit
-    trial_counts = counts.select("lang", "gram", F.col("trial_uses").alias("uses")).where(F.col("uses") > 0)
+    counts = counts.groupBy("lang", "gram").agg(*(F.sum(name).alias(name) for name in _USES))
+    fold = (F.struct(F.lit(name == "trial_uses").alias("trial"), F.col(name).alias("uses")) for name in _USES)
+    counts = materialize(counts.select("lang", "gram", F.inline(F.array(*fold))).where(F.col("uses") > 0))
+    entries, extent = materialize_measured(
+        estimate(counts, ["trial", "lang"]),
+        size=F.count_if(~F.col("trial")),
+        languages=F.collect_set("lang"),
+        tried=F.collect_set(F.when(F.col("trial"), F.col("lang"))),
+    )
+    parts = extent["size"] // part_entries + 1
+    trial_models = Models(entries.where("trial"), sorted(extent["tried"]), parts)
 
     typical_bits, margins = {}, {}
-    for lang, seen in _entropy_histogram(rows.where("held_back"), fit(trial_counts)).groupby("lang"):
+    for lang, seen in _entropy_histogram(rows.where("held_back"), trial_models).groupby("lang"):
         weighted = {"weights": seen["count"], "method": "inverted_cdf"}
         typical_bits[lang] = float(np.quantile(seen["entropy"], 0.5, **weighted))
         excess = (seen["entropy"] - typical_bits[lang]) / seen["leeway"]
         margins[lang] = max(float(np.quantile(excess, 1 - false_rejections, **weighted)), least_margin)
-    return LanguageIdentifier(fit(counts.drop("trial_uses")), typical_bits, margins)
+    return LanguageIdentifier(Models(entries.where("NOT trial"), sorted(extent["languages"]), parts), typical_bits, margins)
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -85,7 +91,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     text is rejected; a language without calibration texts rejects none. Ties go to the first
     language by name. A text that is null or has no letter is ``und`` with score 0 and is rejected,
     as is every text if no language was learned. Every row stays, with its other columns; any of
-    the four names is replaced. Nothing is shuffled unless the models are tables.
+    the four names is replaced. A text is never cut: a task needs a few times its size.
     """
     limit_arrow_batches(docs.sparkSession)
     # The struct waits in a column that is replaced anyway, where it can clash with no other.
@@ -114,13 +120,6 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def _fit_arrays(counts: DataFrame) -> dict[str, CharacterModel]:
-    return {
-        lang: CharacterModel.fit(own["gram"].to_numpy().view(np.uint64), own["uses"].to_numpy())
-        for lang, own in counts.toArrow().to_pandas(strings_to_categorical=True).groupby("lang", observed=True)
-    }
-
-
 def _entropy_histogram(labelled: DataFrame, models: Models) -> pd.DataFrame:
     """How many rightly identified texts of each language have which entropy and leeway, both rounded."""
     scored = _with_best_language(labelled, "best", models).select(F.col("lang").alias("label"), "best.*")
@@ -131,75 +130,55 @@ def _entropy_histogram(labelled: DataFrame, models: Models) -> pd.DataFrame:
 
 def _with_best_language(docs: DataFrame, name: str, models: Models) -> DataFrame:
     """Add the language of lowest cross-entropy with its figures, which are null for a text without a letter."""
-    in_tables = isinstance(models, ModelTables)
-    languages = models.languages if in_tables else sorted(models)
-    if not languages:
+    if not models.languages:
         return docs.withColumn(name, F.lit(None).cast(_BEST))
-    if in_tables:
-        rows = docs.select(_digest(), F.struct(*map(named, docs.columns)).alias("row"))
-        columns = {own: F.col("row")[own] for own in docs.columns} | {name: F.col("best")}
-        scored = lookup(rows, _best_by_digest(docs, models), "digest")
-        return scored.select(*(columns[own].alias(own) for own in docs.withColumn(name, F.lit(None)).columns))
-
-    @F.arrow_udf(_BEST)
-    def best_language(texts: pa.Array) -> pa.Array:
-        return _best_language(texts, languages, lambda grams: (models[language].bits(grams) for language in languages))
+    scored, bits = docs.withColumn(name, _surprise(models.part(0))), F.col(name)["bits"]
+    columns = list(map(named, scored.columns))
+    # Each further part reads the texts where they lie, and only its sums are shuffled.
+    digest, further = (f"{own}_{uuid.uuid4().hex}" for own in ("digest", "bits"))
+    sums = [
+        materialize(docs.select(_digest(), F.lit(number), _surprise(models.part(number))["bits"]).distinct())
+        for number in range(1, models.parts)
+    ]
+    if sums:
+        by_text = reduce(DataFrame.union, sums).toDF(digest, "part", "bits").groupBy(digest)
+        scored = lookup(scored.withColumn(digest, _digest()), by_text.agg(F.collect_list("bits").alias(further)), digest)
+        bits = F.aggregate(further, bits, lambda total, own: F.zip_with(total, own, lambda left, right: left + right))
+
+    characters = F.col(name)["characters"]
+    scored, bits = scored.withColumn(name, F.struct(bits.alias("bits"), characters)), F.col(name)["bits"]
+    fewest = F.array_min(bits)
+    best = F.struct(
+        F.element_at(F.lit(list(models.languages)), F.array_position(bits, fewest).cast("int")),
+        fewest / characters,
+        1 / F.aggregate(bits, F.lit(0.0), lambda total, own: total + F.pow(2.0, fewest - own)),
+        characters,
+    )
+    return scored.withColumn(name, F.when(characters > 0, best.cast(_BEST))).select(columns)
 
-    return docs.withColumn(name, best_language(F.when(_has_letter(), F.col("text"))))
 
+def _surprise(models: Sequence[CharacterModel]) -> Column:
+    """The ``bits`` that each model needs for its grams of the text, and the text's number of ``characters``."""
 
-def _best_by_digest(docs: DataFrame, models: ModelTables) -> DataFrame:
-    """The ``digest`` and ``best`` language of each distinct text that has a letter.
+    @F.arrow_udf("struct<bits: array<double>, characters: long>")
+    def surprise(texts: pa.Array) -> pa.Array:
+        bits, characters = np.zeros((len(texts), len(models))), np.zeros(len(texts), np.int64)
+        for grams, offsets in gram_blocks(texts):
+            numbers, distinct = pd.factorize(grams, size_hint=_USUAL_GRAMS)
+            characters += np.diff(offsets)
+            for total, model in zip(bits.T, models):
+                total += arrays.sums((np.round(model.bits(distinct) / _BIT_FRACTION) * _BIT_FRACTION)[numbers], offsets)
+        lists = arrays.pack_lists(bits.ravel(), np.arange(len(texts) + 1) * len(models))
+        return pa.StructArray.from_arrays([lists, characters], ["bits", "characters"])
 
-    The texts are dealt into small shards, and each shard fetches the probabilities of its own grams.
-    """
-    languages = models.languages
-
-    def list_grams(shard: pa.Table) -> pa.Table:
-        blocks = [pd.unique(grams) for grams, _ in gram_blocks(shard["text"])]
-        grams = pd.unique(np.concatenate(blocks)).view(np.int64)
-        return pa.table({"shard": pa.repeat(shard["shard"][0], len(grams)), "gram": grams})
-
-    def score(shard: pa.Table, fetched: pa.Table) -> pa.Table:
-        known = pd.Index(fetched["gram"].to_numpy().view(np.uint64))
-        bits = -np.log2(arrays.unpack_lists(fetched["probabilities"])[0]).reshape(len(known), len(languages))
-        best = _best_language(shard["text"], languages, lambda grams: bits[known.get_indexer(grams)].T)
-        return pa.table({"digest": shard["digest"], "best": best})
-
-    shards = shard_count(docs, min(BATCH_BYTES, _SHARD_PROBABILITIES // len(languages)))
-    texts = docs.where(_has_letter()).select("text").distinct()
-    texts = texts.select("text", _digest(), F.pmod(F.xxhash64("text"), F.lit(shards)).alias("shard")).groupBy("shard")
-    wanted = texts.applyInArrow(list_grams, "shard long, gram long")
-    fetched = lookup(wanted, models.probabilities(wanted), "gram").groupBy("shard")
-    return materialize(texts.cogroup(fetched).applyInArrow(score, f"digest binary, best {_BEST}"))
-
-
-def _best_language(
-    texts: arrays.ArrowColumn, languages: Sequence[str], bits_of: Callable[[np.ndarray], Iterable[np.ndarray]]
-) -> pa.Array:
-    """Score the texts by ``bits_of``, which gives the surprise at some grams for each language in turn."""
-    bits, characters = np.zeros((len(languages), len(texts))), np.zeros(len(texts), np.int64)
-    for grams, offsets in gram_blocks(texts):
-        numbers, distinct = pd.factorize(grams, size_hint=_USUAL_GRAMS)
-        characters += np.diff(offsets)
-        for total, own in zip(bits, bits_of(distinct)):
-            surprise = np.round(own / _BIT_FRACTION) * _BIT_FRACTION
-            total += arrays.sums(surprise[numbers], offsets)
-    fewest = bits.min(axis=0)
-    fields = {
-        "lang": np.array(languages, object)[bits.argmin(axis=0)],
-        "entropy": fewest / np.maximum(characters, 1),
-        "probability": 1 / np.exp2(fewest - bits).sum(axis=0),
-        "characters": characters,
-    }
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=pa.array(characters == 0))
+    return surprise(F.when(has_letter(), F.col("text")))
 
 
 def _digest() -> Column:
-    return F.unhex(F.sha2("text", 256)).alias("digest")
+    return F.unhex(F.sha2(text_or_empty(), 256))
 
 
-def _has_letter() -> Column:
+def has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +14,7 @@ import pytest
 
 from issuemill.llm import kneser_ney, language_id, queries
 from tests.builders import frame, tuples
+from tests.comparison import executed_plan
 from tests.llm.corpora import documents, prose, sample_rows, with_clashing_columns
 
 LABELLED = "lang string, text string"
@@ -22,6 +26,36 @@ def grams_of(*texts):
     return np.concatenate([grams for grams, _ in kneser_ney.gram_blocks(pa.array(texts))])
 
 
+def model_of(spark, *texts):
+    grams, uses = np.unique(grams_of(*texts).view(np.int64), return_counts=True)
+    counts = spark.createDataFrame(pa.table({"lang": ["aa"] * len(grams), "gram": grams, "uses": uses}))
+    return kneser_ney.Models(kneser_ney.estimate(counts, ["lang"]), ["aa"], 1).part(0)[0]
+
+
+def plain_entropy(training):
+    """Interpolated Kneser-Ney with dictionaries, as a function from a text to its bits per character."""
+
+    def grams(text):
+        return [f"   {text}"[start : start + 4] for start in range(len(text))]
+
+    counts, levels = Counter(gram for text in training for gram in grams(text)), []
+    for _ in range(4):
+        of_count, totals = Counter(counts.values()), Counter(gram[:-1] for gram in counts.elements())
+        discount = min(max(of_count[1] / max(of_count[1] + 2 * of_count[2], 1), 0.1), 0.9)
+        levels.insert(0, (counts, discount, totals, Counter(gram[:-1] for gram in counts)))
+        counts = Counter(gram[1:] for gram in counts)
+
+    def probability(gram):
+        if not gram:
+            return 2**-16
+        (own, discount, totals, followers), context, lower = levels[len(gram) - 1], gram[:-1], probability(gram[1:])
+        if context not in totals:
+            return lower
+        return (max(own[gram] - discount, 0) + discount * followers[context] * lower) / totals[context]
+
+    return lambda text: -sum(math.log2(probability(gram)) for gram in grams(text)) / len(text)
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     dice = random.Random(1)
@@ -35,23 +69,45 @@ def identifier(labelled):
     return language_id.train_identifier(labelled)
 
 
-def test_a_model_worked_out_by_hand():
+def test_a_model_worked_out_by_hand(spark):
     # After "ab" every gram was seen once, so each order gives away 0.9; the lowest order has seen two characters.
-    model, probability = kneser_ney.CharacterModel.fit(grams_of("ab"), np.array([1, 1])), 0.05 + 0.9 / 65536
+    model, probability = model_of(spark, "ab"), 0.05 + 0.9 / 65536
     for _ in range(3):
         probability = 0.1 + 0.9 * probability
     assert 2 ** -model.bits(grams_of("AB")) == pytest.approx([probability] * 2)
 
 
-@pytest.mark.parametrize("context", ["   ", "mal", "xta", "qqq"])
-def test_the_probabilities_of_all_next_characters_add_up_to_one(context):
-    model = kneser_ney.CharacterModel.fit(*np.unique(grams_of(prose(random.Random(2), 300)), return_counts=True))
-    grams = grams_of(context + "\0")[-1] | np.arange(65536, dtype=np.uint64) << 48
-    assert (2 ** -model.bits(grams)).sum() == pytest.approx(1, abs=1e-5)
+def test_the_probabilities_of_all_next_characters_add_up_to_one(spark):
+    model = model_of(spark, prose(random.Random(2), 300))
+    for context in ("   ", "mal", "xta", "qqq"):
+        grams = grams_of(context + "\0")[-1] | np.arange(65536, dtype=np.uint64) << 48
+        assert (2 ** -model.bits(grams)).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_entropies_and_languages_equal_those_of_plain_dictionaries(spark, labelled, identifier):
+    rows, dice = tuples(labelled, "lang", "text"), random.Random(5)
+    models = {lang: plain_entropy([text for own, text in rows if own == lang]) for lang in SYLLABLES}
+    texts = [prose(dice, size, own) for size in (1, 7, 90) for own in (*SYLLABLES.values(), "vix ta язык")]
+    best = [min((entropy(text), lang) for lang, entropy in models.items()) for text in texts]
+    found = language_id.identify_languages(documents(spark, list(enumerate(texts))), identifier)
+    expected = [(number, pytest.approx(entropy, rel=1e-5), lang) for number, (entropy, lang) in enumerate(best)]
+    assert tuples(found, "doc_id", "entropy", "lang_pred") == expected
+
+
+def test_the_labels_of_held_out_documents_change_no_prediction(spark, labelled, tmp_path):
+    def predictions(folder, held_out_label):
+        rows = [
+            (number, held_out_label if zlib.crc32(str(number).encode()) % 5 == 0 else lang, text)
+            for number, (lang, text) in enumerate(tuples(labelled, "lang", "text"))
+        ]
+        frame(spark, f"doc_id bigint, {LABELLED}", rows).write.parquet(str(tmp_path / folder / "documents.parquet"))
+        return tuples(queries.document_languages(spark, str(tmp_path / folder)), "*")
+
+    assert predictions("first", "aa") == predictions("second", "zz")
 
 
-def test_in_a_new_context_a_versatile_character_beats_a_frequent_one():
-    model = kneser_ney.CharacterModel.fit(*np.unique(grams_of("qu" * 50, "ae be ce de"), return_counts=True))
+def test_in_a_new_context_a_versatile_character_beats_a_frequent_one(spark):
+    model = model_of(spark, "qu" * 50, "ae be ce de")
     assert model.bits(grams_of("xe"))[-1] < model.bits(grams_of("xu"))[-1]
 
 
@@ -97,21 +153,24 @@ def test_the_margins_reject_about_the_asked_share_of_new_texts(spark, labelled):
     assert 0.08 < language_id.identify_languages(fresh, strict).where("rejected").count() / 300 < 0.45
 
 
-def test_a_small_max_grams_changes_no_result(spark, labelled, monkeypatch):
+def test_a_model_in_many_parts_changes_no_result_and_shuffles_no_text(spark, labelled, configure):
     # Characters that occur only once, some of which set the sign bit of their grams.
     training = labelled.select("lang", "text").union(frame(spark, LABELLED, [("aa", "tari 語 🐞 ß")]))
     whole = language_id.train_identifier(training)
-    assert set(whole.models) == set(whole.margins) == set(SYLLABLES)
-    assert min(len(model.orders[-1][0].hashes) for model in whole.models.values()) > 300
+    assert set(whole.models.languages) == set(whole.margins) == set(SYLLABLES)
+    assert min(len(model.orders[-1][0].hashes) for model in whole.models.part(0)) > 300
 
-    monkeypatch.setattr(kneser_ney.CharacterModel, "fit", lambda *_: pytest.fail("The counts were collected"))
-    small = language_id.train_identifier(training, max_grams=600)
+    small = language_id.train_identifier(training, part_entries=600)
+    assert small.models.parts > 2 and max(len(model.orders[-1][0].hashes) for model in small.models.part(0)) < 300
     assert (small.typical_bits, small.margins) == (whole.typical_bits, whole.margins)
 
     texts = [*(text for (text,) in training.select("text").collect()), "", "ß語🐞", "совсем другой язык"]
     docs = with_clashing_columns(documents(spark, list(enumerate(texts))))
     expected, found = (language_id.identify_languages(docs.union(docs), trained) for trained in (whole, small))
     assert found.dtypes == expected.dtypes and tuples(found, "*") == tuples(expected, "*")
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    shuffled = re.findall(r"Exchange hashpartitioning.*\n(.*)", executed_plan(found.select("doc_id", "lang_pred")))
+    assert shuffled and not any(re.search(r"(\[|, )text#\d+[,\]]", below) for below in shuffled)
 
 
 def test_a_tie_goes_to_the_first_language(spark):
