@@ -1,7 +1,8 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the
-folder of tables. All but the last return the columns that they were given.
+folder of tables. All but the last return the columns that they were given, whatever their names.
+Every stage reads whole texts of any length, and makes no rows of no rows.
 """
 
 from __future__ import annotations
@@ -17,22 +18,31 @@ from issuemill.sources.scratch import scratch_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop every document that fits none of them.
 
-    Texts that are null or have no letter go. A document without a label is judged like any other.
+    Texts that are null or have no letter go. A document without a label is judged like any other,
+    and repeated rows stay or go together. If there are texts but none has a label, nothing could be
+    kept, and the stage fails.
     """
+    identifier = language_id.train_identifier(docs)
+    if not identifier.models.languages and not docs.where(language_id.has_letter()).isEmpty():
+        raise ValueError("No language can be learned: none of the documents with a text has a lang")
     rows = docs.select("text", F.struct(*map(named, docs.columns)).alias("row"))
-    identified = language_id.identify_languages(rows, language_id.train_identifier(docs))
+    identified = language_id.identify_languages(rows, identifier)
     return identified.where(~F.col("rejected")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates. Null and empty texts are one group."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null and empty texts are one group, a null id comes last, and of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that a document with a smaller id holds, and count ``n_chars`` anew.
 
-    A document that loses its whole text goes. A null text becomes empty, and stays.
+    A document that loses its whole text goes. A null text becomes empty, and stays. Rows that share an
+    id cut nothing from each other.
     """
     others = F.struct(*(named(name) for name in docs.columns if name != "text")).alias("others")
     cut = repeats.remove_repeats(docs.select("doc_id", "text", others), queries.MIN_REPEAT_BYTES, whole_characters=True)
@@ -42,7 +52,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents, up to three times, so that each source has its share of the words."""
+    """Leave out or repeat whole documents, up to three times, so that each source has its share of the words.
+
+    Null is a source like any other, and a null text has no words. Repeated rows are taken together.
+    """
     return mixing.apply_mix(docs, mixing.plan_mix(docs, mixing.weights_in_turn(queries.SOURCE_WEIGHTS)))
 
 
