@@ -7,6 +7,7 @@ of the corpus. Neither documents nor queries pass through the driver.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -21,9 +22,10 @@ from pyspark.sql import functions as F
 from issuemill.llm import arrays
 from issuemill.llm.columns import ascii_lower, limit_arrow_batches
 from issuemill.llm.maxscore import Heap, Postings
+from issuemill.llm.query_blocks import with_every_block
 from issuemill.llm.runs import split_runs
 from issuemill.operators.keyed import broadcast_if_few, lookup, top_per_key
-from issuemill.sources.scratch import materialize_counted, materialize_measured
+from issuemill.sources.scratch import materialize_counted
 
 # A term is a run of ASCII letters and digits and of any characters beyond ASCII.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -31,7 +33,6 @@ TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _SHARDS = "doc_ids array<long>, terms array<string>, holders array<int>, " + ", ".join(
     f"{name} binary" for name in Postings.PARTS
 )
-_HITS = pa.schema({"query_id": pa.int64(), "doc_id": pa.int64(), "score": pa.int64()})
 _FEW_TERMS = 200_000
 # What a row costs a shard besides its text.
 _ROW_BYTES = 16
@@ -55,10 +56,10 @@ class Scoring:
 
 @dataclass(frozen=True)
 class LexicalIndex:
-    """One row for each shard, their size in all, and the statistics that their impacts were worked out with."""
+    """One row for each shard, their number, and the statistics that their impacts were worked out with."""
 
     shards: DataFrame
-    packed_bytes: int
+    shard_count: int
     scoring: Scoring
 
 
@@ -76,13 +77,10 @@ def build_lexical_index(
     totals = rows.select("text").mapInArrow(_count_terms, "documents long, terms long").groupBy().sum().first()
     scoring = Scoring(k1_tenths, b_percent, *(total or 0 for total in totals))
     shards = rows.mapInArrow(partial(_build_shards, scoring, shard_bytes), _SHARDS)
-    shards, size = materialize_measured(shards, packed=F.zeroifnull(F.sum(F.length("packed"))))
-    return LexicalIndex(shards, size["packed"], scoring)
+    return LexicalIndex(*materialize_counted(shards), scoring)
 
 
-def rank_documents(
-    index: LexicalIndex, queries: DataFrame, count: int = 20, block_terms: int = 1_000_000, lane_bytes: int = 16 << 20
-) -> DataFrame:
+def rank_documents(index: LexicalIndex, queries: DataFrame, count: int = 20, block_terms: int = 500_000) -> DataFrame:
     """``query_id``, ``rank``, ``doc_id`` and ``score`` of the ``count`` best documents for each query's whole ``text``.
 
     Each term of the query, repeats included, adds ``w * (10**9 * tf // (1000 * tf + k1 * m))``, where
@@ -90,23 +88,17 @@ def rank_documents(
     Only scores above 0 count, so a null or empty query has no rows. Ties go to the smaller ``doc_id``.
     The distinct texts of a ``query_id`` are one query; rows without one, and other columns, are ignored.
 
-    A task searches about ``lane_bytes`` of shards for a block of queries with about ``block_terms``
-    terms and wanted hits. Its heaps, and so its thresholds, carry over from one shard to the next.
+    Queries travel in blocks of about ``block_terms`` terms and wanted hits. A task's heaps, and so its
+    thresholds, carry over from one shard to the next.
     """
     if count < 1:
         raise ValueError("At least one document must be asked for")
     terms, load = _weighted_terms(index, queries, count)
-    blocks = load // block_terms + 1
-    lanes = max(index.packed_bytes // lane_bytes + 1, queries.sparkSession.sparkContext.defaultParallelism)
-
-    def in_tiles(rows: DataFrame, own: str, by: str, parts: int, other: str, others: int):
-        placed = rows.withColumn(own, F.pmod(F.hash(by), F.lit(parts)))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
-        return copied.repartition(lanes * blocks, "lane", "block").groupBy("lane", "block")
-
-    asked = in_tiles(terms, "block", "query_id", blocks, "lane", lanes)
-    tiles = asked.cogroup(in_tiles(index.shards.drop("holders"), "lane", "doc_ids", lanes, "block", blocks))
-    hits = tiles.applyInArrow(partial(_search_tile, count), "query_id long, doc_id long, score long")
+    block_count = load // block_terms + 1
+    block = F.pmod(F.hash("query_id"), F.lit(block_count)).alias("block")
+    blocks = terms.groupBy(block).agg(F.sort_array(F.collect_list(F.struct(*terms.columns))).alias("asked"))
+    tiles = with_every_block(index.shards.drop("holders"), index.shard_count, blocks, block_count, load)
+    hits = tiles.mapInArrow(partial(_search_tiles, count), "query_id long, doc_id long, score long")
     best = top_per_key(hits, "query_id", [F.desc("score"), "doc_id"], count)
     return best.select("query_id", F.col("position").alias("rank"), "doc_id", "score")
 
@@ -167,17 +159,16 @@ def _invert(
     )
 
 
-def _search_tile(count: int, asked: pa.Table, shards: pa.Table) -> pa.Table:
-    arrays.release_memory()
-    query_ids, order, offsets = arrays.group(asked["query_id"].to_numpy())
-    terms, weights = asked["term"].take(order), asked["weight"].to_numpy()[order]
-    heaps = [Heap(count) for _ in query_ids]
-    for shard in (shards.slice(row, 1) for row in range(len(shards))):
-        parts = {name: arrays.unpack_bytes(shard[name], kind)[0] for name, kind in Postings.PARTS.items()}
-        postings = Postings(arrays.unpack_lists(shard["doc_ids"])[0], parts)
-        lists = pc.index_in(terms, pc.list_flatten(shard["terms"])).fill_null(-1).to_numpy().astype(np.int64)
-        present = np.flatnonzero(lists >= 0)
-        for heap, (start, stop) in zip(heaps, pairwise(np.searchsorted(present, offsets))):
-            postings.search(lists[present[start:stop]], weights[present[start:stop]], heap)
-    hits = [(own, -negated, score) for own, heap in zip(query_ids.tolist(), heaps) for score, negated in heap.hits]
-    return pa.table(list(np.array(hits, np.int64).reshape(-1, 3).T), _HITS)
+def _search_tiles(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    heaps: dict[int, Heap] = defaultdict(partial(Heap, count))
+    for tile in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+        arrays.release_memory()
+        parts = {name: arrays.unpack_bytes(tile[name], kind)[0] for name, kind in Postings.PARTS.items()}
+        postings = Postings(arrays.unpack_lists(tile["doc_ids"])[0], parts)
+        query_ids, terms, weights = tile["asked"].flatten().flatten()
+        lists = pc.index_in(terms, tile["terms"].flatten()).cast(pa.int64())
+        query_ids, weights, lists = (own.filter(lists.is_valid()).to_numpy() for own in (query_ids, weights, lists))
+        for start, stop in pairwise(arrays.run_offsets(query_ids)):
+            postings.search(lists[start:stop], weights[start:stop], heaps[int(query_ids[start])])
+    hits = [(query_id, -negated, score) for query_id, heap in heaps.items() for score, negated in heap.hits]
+    yield pa.record_batch(list(np.array(hits, np.int64).reshape(-1, 3).T), ["query_id", "doc_id", "score"])

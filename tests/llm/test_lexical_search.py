@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from issuemill.llm import queries
+from issuemill.llm import queries, query_blocks
 from issuemill.llm.lexical_search import TERM, build_lexical_index, rank_documents
 from issuemill.llm.maxscore import BLOCK_POSTINGS, Heap, Postings
 from tests.builders import frame, tuples
@@ -55,7 +55,9 @@ def test_the_query_equals_brute_force(spark, sample_dir):
     assert tuples(queries.benchmark_matches(spark, sample_dir), "item_id", "rank", "doc_id", "score") == expected
 
 
-def test_many_shards_and_query_blocks_give_the_same_ranking_and_break_ties_by_id(spark, configure):
+@pytest.mark.parametrize("broadcast_terms", [0, 10**6])
+def test_many_shards_and_query_blocks_rank_alike_and_break_ties_by_id(spark, configure, monkeypatch, broadcast_terms):
+    monkeypatch.setattr(query_blocks, "BROADCAST_TERMS", broadcast_terms)
     dice = random.Random(1)
     texts = [prose(dice, dice.randint(1, 60)) for _ in range(900)] + [prose(dice, 12)] * 450
     docs = list(zip(dice.sample(range(-2000, 2000), len(texts)), texts))
