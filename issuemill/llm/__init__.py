@@ -2,4 +2,7 @@
 
 Documents are DataFrames with an integer ``doc_id`` and a string ``text``. The rest of the library
 does not depend on this package.
+
+No operator cuts a text. One that works in Python holds a text whole in one task, which then needs up
+to some tens of times its size. Every operator makes no rows of no rows.
 """

@@ -59,7 +59,8 @@ def build_search_index(docs: DataFrame, shard_terms: int = 5_000_000) -> SearchI
     """Index every whole ``text``. Rows form shards of about ``shard_terms`` where they lie, without a shuffle.
 
     A null or empty text is a document of length 0. Repeated rows are separate documents, rows
-    without a ``doc_id`` take no part, and other columns are ignored.
+    without a ``doc_id`` take no part, and other columns are ignored. No rows give an index that finds
+    nothing. A text of any length lies in one shard, and must fit its task's memory.
     """
     limit_arrow_batches(docs.sparkSession)
     rows = docs.where(F.col("doc_id").isNotNull())

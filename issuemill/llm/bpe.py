@@ -73,7 +73,8 @@ def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
     """Add ``ids``, the tokens of each whole ``text`` without special tokens. Nothing is shuffled.
 
     A null or empty text has no ids. Every row stays, repeated or not, with its other columns;
-    one that is called ``ids`` is replaced.
+    one that is called ``ids`` is replaced. No rows give no rows. A text of any length is encoded by
+    one task, and must fit its memory.
     """
 
     @F.arrow_udf("array<int>")

@@ -72,6 +72,7 @@ def train_identifier(
         tried=F.collect_set(F.when(F.col("trial"), F.col("lang"))),
     )
     parts = extent["size"] // part_entries + 1
+    models = Models(entries.where("NOT trial"), sorted(extent["languages"]), parts)
     trial_models = Models(entries.where("trial"), sorted(extent["tried"]), parts)
 
     typical_bits, margins = {}, {}
@@ -80,7 +81,7 @@ def train_identifier(
         typical_bits[lang] = float(np.quantile(seen["entropy"], 0.5, **weighted))
         excess = (seen["entropy"] - typical_bits[lang]) / seen["leeway"]
         margins[lang] = max(float(np.quantile(excess, 1 - false_rejections, **weighted)), least_margin)
-    return LanguageIdentifier(Models(entries.where("NOT trial"), sorted(extent["languages"]), parts), typical_bits, margins)
+    return LanguageIdentifier(models, typical_bits, margins)
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -91,7 +92,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     text is rejected; a language without calibration texts rejects none. Ties go to the first
     language by name. A text that is null or has no letter is ``und`` with score 0 and is rejected,
     as is every text if no language was learned. Every row stays, with its other columns; any of
-    the four names is replaced. A text is never cut: a task needs a few times its size.
+    the four names is replaced. No rows give no rows. A text is never cut: a task needs a few times its size.
     """
     limit_arrow_batches(docs.sparkSession)
     # The struct waits in a column that is replaced anyway, where it can clash with no other.
@@ -142,7 +143,8 @@ def _with_best_language(docs: DataFrame, name: str, models: Models) -> DataFrame
     ]
     if sums:
         by_text = reduce(DataFrame.union, sums).toDF(digest, "part", "bits").groupBy(digest)
-        scored = lookup(scored.withColumn(digest, _digest()), by_text.agg(F.collect_list("bits").alias(further)), digest)
+        gathered = by_text.agg(F.collect_list("bits").alias(further))
+        scored = lookup(scored.withColumn(digest, _digest()), gathered, digest)
         bits = F.aggregate(further, bits, lambda total, own: F.zip_with(total, own, lambda left, right: left + right))
 
     characters = F.col(name)["characters"]

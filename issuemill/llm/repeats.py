@@ -59,7 +59,8 @@ def remove_repeats(
 
     Every row stays. A null text is empty. Rows that share an id take nothing from each other, and a
     null id comes after all others. An anchor is hot from ``hot_anchor`` uses; like ``shard_bytes``,
-    that changes no result.
+    that changes no result. No rows give no rows. A text of any length lies in one shard, and must fit
+    its task's memory.
     """
     if not 1 <= min_bytes <= np.iinfo(np.uint16).max:
         raise ValueError("min_bytes must be from 1 to 65,535")

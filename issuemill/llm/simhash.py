@@ -49,7 +49,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is the
     smallest ``doc_id`` that links lead to; it is null only if no row of the group has an id. Null and
-    empty texts share fingerprint 0 and are linked like any other. Other columns are ignored.
+    empty texts share fingerprint 0 and are linked like any other. Other columns are ignored. No rows
+    give no rows. A text of any length is hashed by one task, and must fit its memory.
     """
     prints = materialize(fingerprints(docs, shingle_words))
     rooted = _rooted(prints, max_distance)

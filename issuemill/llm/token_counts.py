@@ -31,7 +31,7 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, common_pre_tokens: i
 
     No special token is added, and one that a text spells out counts as one token. A null or empty
     text has no tokens. Rows that share a ``doc_id``, or lack one, are added up as the parts of one
-    document. Other columns are ignored.
+    document. Other columns are ignored, no rows give no rows, and a text may be of any length.
 
     Up to ``common_pre_tokens`` of the most frequent short pre-tokens are broadcast, so that the hot
     ones are never shuffled. All others meet their counts in a shuffle; the result is the same.

@@ -58,7 +58,8 @@ def write_token_store(
     """Encode every whole text, append ``end_id`` to it, and publish the folder's next version, whose path is returned.
 
     A null or empty text is stored as the end id alone. Every row is stored: null ids come first,
-    and rows that share an id are ordered by their text. Other columns are ignored.
+    and rows that share an id are ordered by their text. Other columns are ignored. No rows give an
+    empty store. A text of any length is encoded by one task, and must fit its memory.
     """
     spark = docs.sparkSession
     limit_arrow_batches(spark)

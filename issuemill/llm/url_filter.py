@@ -59,6 +59,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, propagation: Propagation = Pr
 
     A url that is null or has no ``://`` has an empty host and path, and is allowed. Null html has no
     links. Every row is judged, repeated or not; other columns are ignored, as are rules with a null.
+    No pages give no rows, and html of any length is searched to its end.
     """
     urls = pages.select("page_id", _host().alias("host"), _url_part(2).alias("path"))
     fitting = materialize(_rules_by_host(urls.select("host").distinct(), rules))

@@ -31,9 +31,9 @@ def ranks_and_library(name=RANK_FILES[0]):
     return bpe.Ranks.load(tokenizer_path(name)), library.encode_ordinary
 
 
-def assert_encoded_as_by_the_library(texts, name=RANK_FILES[0]):
+def assert_encoded_as_by_the_library(texts, name=RANK_FILES[0], **limits):
     ranks, library = ranks_and_library(name)
-    encoder = words.WordEncoder(partial(bpe.encode_words, ranks=ranks))
+    encoder = words.WordEncoder(partial(bpe.encode_words, ranks=ranks), **limits)
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == list(map(library, texts))
 
 
@@ -57,8 +57,7 @@ def test_characters_of_all_planes_are_split_as_by_the_library():
 
 def test_an_encoder_that_must_forget_its_words_gives_the_same_ids(monkeypatch):
     monkeypatch.setattr(words, "_MAX_KNOWN_WORDS", 12)
-    monkeypatch.setattr(words, "BATCH_BYTES", 20)
-    assert_encoded_as_by_the_library([text or "" for text in ODD_TEXTS * 2])
+    assert_encoded_as_by_the_library([text or "" for text in ODD_TEXTS * 2], block_bytes=20)
 
 
 def test_ranks_that_are_no_merge_order_are_refused(tmp_path):
