@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 class TableSchema:
     """A table's columns, those that identify a row, those that are never null, and those that an input may lack.
 
-    Streams look rows up by the column ``found_by``, by default the last of the key.
+    Streams look rows up by the column ``found_by``, by default the last of the key. If that is a ``rising``
+    number, new rows come in runs of it, which are stored together.
     """
 
     ddl: str
@@ -20,6 +21,7 @@ class TableSchema:
     required: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
     lookup_column: str | None = None
+    rising: bool = False
 
     @property
     def found_by(self) -> str:
@@ -95,14 +97,17 @@ _ENTITIES = {
     "points_log": TableSchema(
         "id bigint, user_id bigint, points bigint, reason string, extra_data string, created_at timestamp",
         required=("id", "user_id", "points", "reason"),
+        rising=True,
     ),
     "user_badges": TableSchema(
         "id bigint, user_id bigint, badge string, earned_at timestamp",
         required=("id", "user_id", "badge"),
+        rising=True,
     ),
     "notifications": TableSchema(
         "id bigint, user_id bigint, message string, is_read boolean, created_at timestamp",
         required=("id", "user_id", "message", "is_read"),
+        rising=True,
     ),
 }
 
@@ -119,20 +124,24 @@ _DERIVED = {
     "enrollment_verdicts": TableSchema(
         "request_id bigint, user_id bigint, issue_id bigint, status_code int, enrolled_at timestamp",
         key=("request_id",),
+        rising=True,
     ),
     "rejected_deliveries": TableSchema(
         "seq bigint, delivery_id string, received_at timestamp, event string, reason string, body string",
         key=("seq",),
+        rising=True,
     ),
-    "applied_merges": TableSchema("delivery_id string, seq bigint", key=("seq",)),
-    "predicted_issues": TableSchema("id bigint"),
+    "applied_merges": TableSchema("delivery_id string, seq bigint", key=("seq",), rising=True),
+    "predicted_issues": TableSchema("id bigint", rising=True),
     "issue_observations": TableSchema("github_issue_id bigint, observed_at timestamp", key=("github_issue_id",)),
     "rejected_listing_items": TableSchema(
         "page_id bigint, item_no int, repo_id bigint, github_issue_id bigint, github_url string, reason string",
         key=("page_id", "item_no"),
+        lookup_column="page_id",
+        rising=True,
     ),
     "sentence_vectors": TableSchema(
-        "encoder string, issue_id bigint, embedding array<float>", key=("encoder", "issue_id")
+        "encoder string, issue_id bigint, embedding array<float>", key=("encoder", "issue_id"), rising=True
     ),
     "enrollment_commands": TableSchema(
         "user_id bigint, moment struct<micros: bigint, is_merge: boolean, id: bigint>, kind string, "

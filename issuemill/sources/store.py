@@ -33,6 +33,9 @@ REPLACE, INSERT, UPSERT, DELETE = "replace", "insert", "upsert", "delete"
 
 BUCKET_ROWS = 50_000
 
+# Rising numbers that differ only in so many lowest bits share a bucket, so that appending touches few.
+_RUN_BITS = 10
+
 
 class ConcurrentChange(RuntimeError):
     """Another job committed to the store after this one began to read it. Nothing was changed; run it again."""
@@ -105,11 +108,10 @@ class Store:
 
         The values prune the partitions before any is listed, which a join would do only afterwards.
         """
-        count, schema = len(self.buckets.get(table, ())), SCHEMAS[table]
+        count = len(self.buckets.get(table, ()))
         if count <= 1:
             return self.read(table)
-        value = F.col("value").cast(schema.struct[schema.found_by].dataType)
-        wanted = values.toDF("value").select(_bucket(value, count)).distinct()
+        wanted = conform(values.toDF(SCHEMAS[table].found_by), table).select(_bucket(table, count)).distinct()
         return self._scan(table, wanted.toArrow()["bucket"].to_pylist())
 
     def commit(self, *changes: Change | Counter) -> None:
@@ -138,7 +140,7 @@ class Store:
             return self._write_buckets(table, log.drop("_action"), log.count() // self.bucket_rows + 1, commit_id)
 
         buckets = self.buckets.get(table, [])
-        own_bucket = _bucket(F.col(SCHEMAS[table].found_by), max(len(buckets), 1))
+        own_bucket = _bucket(table, max(len(buckets), 1))
         log, extent = materialize_measured(log, total=F.count("*"), touched=F.collect_set(own_bucket))
         if not buckets:
             rows = self.read_or_empty(table)
@@ -152,7 +154,7 @@ class Store:
 
     def _write_buckets(self, table: str, rows: DataFrame, count: int, commit_id: str) -> list[str | None]:
         folder, column = f"{self.folder}/{table}/{commit_id}", SCHEMAS[table].found_by
-        dealt = rows.select("*", _bucket(F.col(column), count)).hint("rebalance", "bucket")
+        dealt = rows.select("*", _bucket(table, count)).hint("rebalance", "bucket")
         dealt.sortWithinPartitions("bucket", column).write.partitionBy("bucket").parquet(folder)
         filled = {int(path.rpartition("=")[2]) for path in folders.matching(self.spark, f"{folder}/bucket=*")}
         return [commit_id if number in filled else None for number in range(count)]
@@ -163,7 +165,9 @@ class Store:
         return self.spark.read.schema(SCHEMAS[table].ddl).parquet(*paths) if paths else empty_table(self.spark, table)
 
 
-def _bucket(value: Column, count: int) -> Column:
+def _bucket(table: str, count: int) -> Column:
+    schema = SCHEMAS[table]
+    value = F.shiftright(schema.found_by, _RUN_BITS) if schema.rising else F.col(schema.found_by)
     return F.pmod(F.xxhash64(value), F.lit(count)).alias("bucket")
 
 

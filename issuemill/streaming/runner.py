@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from issuemill.jobs.entities import resize_tables
 from issuemill.sources.scratch import materialize_counted
 from issuemill.sources.store import ConcurrentChange, Counter, Store
 
 log = logging.getLogger(__name__)
 
 _ATTEMPTS = 5
+_BATCHES_BETWEEN_RESIZES = 50
 
 
 def start(
@@ -25,13 +27,16 @@ def start(
     The stream's progress and state are kept in the store's folder under its name, so starting it
     again resumes it. Spark repeats the batch that was running at a stop, which ``apply_batch`` must
     therefore be able to see twice. A batch during which another job commits is worked out anew.
+    Now and then, tables that have outgrown their buckets are given more.
     """
 
-    def on_batch(batch: DataFrame, _: int) -> None:
+    def on_batch(batch: DataFrame, number: int) -> None:
         # Every further read of the batch would run the state store again.
         batch, rows = materialize_counted(batch)
         if rows:
             _until_committed(store, name, lambda: apply_batch(batch))
+        if (number + 1) % _BATCHES_BETWEEN_RESIZES == 0:
+            _until_committed(store, name, lambda: resize_tables(store))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

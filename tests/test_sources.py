@@ -169,6 +169,15 @@ def test_a_change_rewrites_only_the_bucket_of_its_key(spark, tmp_path):
     assert len(found.inputFiles()) == 1 and ("03", 7) in tuples(found, "contributor", "merged_prs")
 
 
+def test_appending_a_run_of_ids_rewrites_few_buckets(spark, tmp_path):
+    store = Store(spark, str(tmp_path), bucket_rows=4000)
+    store.commit(Change(INSERT, "notifications", spark.range(60_000)))
+    before = set(store.read("notifications").inputFiles())
+    store.commit(Change(INSERT, "notifications", spark.range(60_000, 61_000)))
+    assert len(before - set(store.read("notifications").inputFiles())) <= 2 and len(before) > 10
+    assert store.read("notifications").count() == 61_000
+
+
 def test_a_table_that_has_outgrown_its_buckets_gets_more(spark, tmp_path):
     store = Store(spark, str(tmp_path), bucket_rows=10)
     for ids in (spark.range(5), spark.range(5, 55)):

@@ -15,7 +15,7 @@ from issuemill.plans import archive_sql, enrollments_sql, entities_sql, rewards_
 from issuemill.plans.context import CLOSING_TIME, SAMPLE_POLICY
 from issuemill.plans.views import issues_with_repos
 from issuemill.sources.store import REPLACE, Change, Store
-from issuemill.streaming import aggregates, ingest
+from issuemill.streaming import aggregates, ingest, runner
 from tests.builders import delivery, issue_payload, merge_payload, tuples
 from tests.comparison import assert_same_rows, run_sql
 from tests.inbox import PIECES, Inbox, dying_after_a_commit
@@ -53,6 +53,15 @@ def test_contributor_experience(store, awkward_dir, run_with_a_crash):
     assert_same_rows(store.read("contributor_experience"), run_sql(awkward_dir, archive_sql.CONTRIBUTOR_EXPERIENCE))
 
 
+def test_a_stream_gives_its_growing_table_more_buckets(spark, tmp_path, inbox, monkeypatch):
+    monkeypatch.setattr(runner, "_BATCHES_BETWEEN_RESIZES", 2)
+    store = Store(spark, str(tmp_path / "store"), bucket_rows=10)
+    for users in (1, 45):
+        inbox.receive("points_log", [{"user_id": user, "points": 1} for user in range(users)])
+    aggregates.track_points(store, inbox.stream("points_log")).awaitTermination()
+    assert (len(store.buckets["points_totals"]), store.read("points_totals").count()) == (5, 45)
+
+
 def test_points_totals(store, awkward_dir, run_with_a_crash):
     run_with_a_crash(lambda ledger: aggregates.track_points(store, ledger), "points_log")
     assert_same_rows(aggregates.current_standings(store), run_sql(awkward_dir, rewards_sql.POINTS_STANDINGS))
@@ -116,7 +125,8 @@ def test_a_large_batch_finds_redeliveries_after_a_restart_without_reading_a_tabl
     for first in (0, 5000):
         log = [delivery(seq, "ping", {}, delivery_id=f"d{seq // 2 % 4000}") for seq in range(first, first + 5000)]
         inbox.receive("webhook_deliveries", log[::-1])
-        ingest.ingest_webhooks(store, inbox.stream("webhook_deliveries"), SAMPLE_POLICY, [note_routes]).awaitTermination()
+        stream = inbox.stream("webhook_deliveries")
+        ingest.ingest_webhooks(store, stream, SAMPLE_POLICY, [note_routes]).awaitTermination()
     assert routes == [(seq, "duplicate" if seq % 2 or seq >= 8000 else "ignored") for seq in range(10_000)]
     assert not opened_paths
 
