@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from issuemill.sources.store import UPSERT, Change, Store
 from issuemill.sources.tables import TableSource
 from issuemill.sources.vector_index import VectorIndex
 
+# Threads that miss the same index wait for the first one to build it.
+_BUILDING = threading.Lock()
+
 
 def publish_feeds(tables: TableSource, output: str, size: int = feeds.FEED_SIZE) -> Outcome:
     """Write the rule-based recommendations of all users as Parquet."""
@@ -52,7 +57,7 @@ def embed_issues(store: Store, encoder: Encoder) -> Outcome:
 def encoded_issues(issues: DataFrame, encoder: Encoder) -> DataFrame:
     """A row of ``sentence_vectors`` for each issue; one that the encoder can make nothing of has a null vector."""
     texts = issues.select(F.col("id").alias("issue_id"), issue_text().alias("text"))
-    return texts.select("issue_id", F.lit(encoder.name).alias("encoder")).join(encoder.encode(texts), "issue_id", "left")
+    return texts.drop("text").join(encoder.encode(texts), "issue_id", "left").withColumn("encoder", F.lit(encoder.name))
 
 
 def issues_as_encoded(store: Store, encoder_name: str) -> DataFrame:
@@ -72,8 +77,9 @@ def index_issue_vectors(
 
 def open_index(issues: DataFrame, folder: str, count: int | None = None) -> VectorIndex:
     """The index that is saved in a folder. Only if there is none is one built from the issues first."""
-    if folders.current_version(issues.sparkSession, folder) is None:
-        index_issue_vectors(issues, folder, count)
+    with _BUILDING:
+        if folders.current_version(issues.sparkSession, folder) is None:
+            index_issue_vectors(issues, folder, count)
     return VectorIndex.load(issues.sparkSession, folder)
 
 
@@ -88,7 +94,7 @@ def extend_index(issues: DataFrame, index: VectorIndex) -> Outcome:
 
 
 def index_encoded_issues(store: Store, encoder: Encoder, folder: str) -> VectorIndex:
-    """Encode the store's issues, index them unless an index is saved, and give the indexed ones their ``embedding_id``."""
+    """Encode the store's issues, index them unless an index is saved, and note their ``embedding_id``."""
     embed_issues(store, encoder)
     index = open_index(issues_as_encoded(store, encoder.name), folder, cells.INDEX_CELLS)
     entries = index.entries().select(F.col("issue_id").alias("id"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,7 +67,8 @@ def recommend_by_language_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_by_similarity(spark: SparkSession, data_dir: str, index_folder: str | None = None) -> DataFrame:
     """Each user's ten candidates that are closest to the issues they took on before.
 
-    They are found in the index that is saved in ``index_folder``. Without one, an index is built and saved first.
+    They are found in the index that is saved in ``index_folder``, which is only built if there is none.
+    By default, all of a session's queries on the same vectors share one.
     """
     return similarity.rank_by_similarity(_index(spark, data_dir, index_folder), *tables(spark, data_dir, *_FEED_INPUTS))
 
@@ -80,7 +82,7 @@ def approx_rank_by_similarity(spark: SparkSession, data_dir: str, index_folder:
 def search_similar_issues(spark: SparkSession, data_dir: str, index_folder: str | None = None) -> DataFrame:
     """The ten open issues that are most like each issue, approximately, from an index as in ``rank_by_similarity``."""
     issues = table(spark, data_dir, "issues")
-    return jobs.search_similar_issues(issues, index_folder or scratch_folder(spark, "index")).rows
+    return jobs.search_similar_issues(issues, index_folder or _shared_index_folder(issues)).rows
 
 
 def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +120,18 @@ def index_issue_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _index(spark: SparkSession, data_dir: str, folder: str | None = None) -> VectorIndex:
-    return jobs.open_index(table(spark, data_dir, "issues"), folder or scratch_folder(spark, "index"))
+    issues = table(spark, data_dir, "issues")
+    return jobs.open_index(issues, folder or _shared_index_folder(issues))
+
+
+def _shared_index_folder(issues: DataFrame) -> str:
+    checksum = issues.agg(F.bit_xor(F.xxhash64("id", "embedding"))).first()[0]
+    return f"{_session_indexes(issues.sparkSession)}/of_{checksum}"
+
+
+@lru_cache(maxsize=1)
+def _session_indexes(spark: SparkSession) -> str:
+    return scratch_folder(spark, "indexes")
 
 
 def _feeds_by_method(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

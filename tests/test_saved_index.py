@@ -37,10 +37,16 @@ def test_an_extended_index_ranks_exactly_without_any_fit(spark, samples, sample_
     assert first > 0 == second and files_of(tmp_path) == saved
 
 
+def test_a_sessions_queries_share_one_index(spark, awkward_dir, monkeypatch):
+    first = recommendations.search_similar_issues(spark, awkward_dir).toArrow()
+    monkeypatch.delattr(cells, "KMeans")
+    assert_same_rows(recommendations.search_similar_issues(spark, awkward_dir), first)
+
+
 def test_a_ranking_opens_only_the_cells_that_it_visits(spark, tmp_path):
     points = np.eye(32)[np.arange(160) % 8] + np.random.default_rng(1).normal(0, 0.02, (160, 32))
-    rows = [{"id": n, "difficulty": "beginner", "state": "open", "embedding": list(own)} for n, own in enumerate(points)]
-    issues = table_of(spark, "issues", rows)
+    offered = {"difficulty": "beginner", "state": "open"}
+    issues = table_of(spark, "issues", [{**offered, "id": n, "embedding": list(own)} for n, own in enumerate(points)])
     index = jobs.open_index(issues, str(tmp_path), count=8)
     [(own_cell,)] = tuples(index.entries().where("issue_id = 0"), "cell")
     for file in tmp_path.glob(f"*/vectors/cell=[!{own_cell}]/*.parquet"):
@@ -73,7 +79,7 @@ def test_the_exact_search_for_similar_issues_keeps_ties_between_copies(store, aw
     assert_same_rows(found, expected.select(found.columns))
 
 
-def test_new_issues_are_indexed_once_however_the_stream_is_stopped(spark, store, inbox, awkward_dir, tmp_path, monkeypatch):
+def test_a_stopped_stream_indexes_each_new_issue_once(spark, store, inbox, awkward_dir, tmp_path, monkeypatch):
     in_one_batch = streams.index_on_ingest(spark, awkward_dir).toArrow()
     encoder, add = word_averaging(store.read("encoder_tokens")), VectorIndex.add
     index = jobs.index_encoded_issues(store, encoder, str(tmp_path / "index"))
