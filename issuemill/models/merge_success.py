@@ -26,6 +26,8 @@ FEATURES = ("skill_level", "prior_merged", "difficulty", "language", "language_m
 # The answer when no model has been trained.
 DEFAULT_PROBABILITY = 0.75
 
+MAX_CATEGORIES = 100_000
+
 _FOLDS = 32
 
 
@@ -54,7 +56,7 @@ def fit_forest(train: DataFrame, trees: int = 100, depth: int = 6, seed: int = D
 
     The features take few values, so equal rows enter as one with their number as its weight. They
     are first dealt into ``_FOLDS`` piles, which leaves the trees' bootstrap something to vary.
-    Every value of a categorical feature that the rows hold gets an indicator.
+    Every value of a categorical feature that the rows hold gets an indicator; too many are an error.
     """
     fold = F.pmod(draw(seed, "fold", "enrollment_id"), F.lit(_FOLDS)).alias("fold")
     label = F.col("merged").cast("double").alias("label")
@@ -62,7 +64,9 @@ def fit_forest(train: DataFrame, trees: int = 100, depth: int = 6, seed: int = D
     if total == 0:
         return None
     rows = materialize(_with_categories(in_fixed_order(piles, [*FEATURES, "label", "fold"], total)))
-    categories = sorted(rows.select(F.explode("categories")).distinct().toArrow()["col"].to_pylist())
+    distinct = rows.select(F.explode("categories")).distinct().limit(MAX_CATEGORIES + 1)
+    if len(categories := sorted(distinct.toArrow()["col"].to_pylist())) > MAX_CATEGORIES:
+        raise ValueError(f"The features have over {MAX_CATEGORIES} distinct values; clean the issues' languages first")
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, minInstancesPerNode=10, seed=seed, weightCol="count", probabilityCol="chances"
     )
