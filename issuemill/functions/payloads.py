@@ -26,7 +26,8 @@ _TEXT_PATHS = {
     "merged": "pull_request.merged",
 }
 
-SHREDDED = f"fields struct<is_object: boolean, comments: bigint, {', '.join(f'{name}: string' for name in _TEXT_PATHS)}>"
+_TEXT_FIELDS = ", ".join(f"{name}: string" for name in _TEXT_PATHS)
+SHREDDED = f"fields struct<is_object: boolean, comments: bigint, {_TEXT_FIELDS}>"
 
 
 def shred(events: DataFrame) -> DataFrame:

@@ -110,7 +110,8 @@ class CellSearch:
         items = self._stock.select("item_id", *cell).join(opened, "item_id")
         if self._most_barred is not None:
             items = top_per_key(items, [*cell, "vector"], ["item_id"], self._size + self._most_barred).drop("position")
-        return tile_matches(visits, materialize(items), cell, _match_scores, self._size, self._search.tile, self._barred)
+        items = materialize(items)
+        return tile_matches(visits, items, cell, _match_scores, self._size, self._search.tile, self._barred)
 
 
 def _axes(centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

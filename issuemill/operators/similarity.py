@@ -61,7 +61,7 @@ def similar_issues(
     exact: bool = False,
     search: Search = Search(),
 ) -> DataFrame:
-    """For each ``id`` with a usable ``embedding``, the most similar indexed issues that are open and have another id."""
+    """For each ``id`` with a usable ``embedding``, the most similar other issues that are indexed and open."""
     asked = unit_vectors(queries).select(F.col("id").alias("query_id"), "vector")
     asked = materialize(asked).withColumns({"state": F.lit("open"), "load": F.lit(1)})
     stock = issues.where(F.col("state") == "open").select(F.col("id").alias("item_id"), "state")

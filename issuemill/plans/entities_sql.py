@@ -217,7 +217,8 @@ synced AS (
     SELECT coalesce(i.repo_id, l.repo_id) AS repo_id, coalesce(l.state, i.state) AS state,
            coalesce(l.comment_count, i.comment_count) AS comment_count, i.id IS NULL AS is_added,
            i.id IS NOT NULL AND l.state IS NOT NULL
-               AND (l.state IS DISTINCT FROM i.state OR l.comment_count IS DISTINCT FROM i.comment_count) AS is_corrected
+               AND (l.state IS DISTINCT FROM i.state
+                    OR l.comment_count IS DISTINCT FROM i.comment_count) AS is_corrected
     FROM issues i FULL JOIN listed l USING (github_issue_id)
 )
 SELECT id AS repo_id,

@@ -30,5 +30,7 @@ def indexed_issues(store: Store, encoder_name: str, index: VectorIndex) -> DataF
     """The store's issues with an encoder's vector and their entry in its index."""
     vectors = store.read("sentence_vectors").where(F.col("encoder") == encoder_name).withColumnRenamed("issue_id", "id")
     entries = index.entries().withColumnRenamed("issue_id", "embedding_id")
-    issues = lookup(with_stored_ids(store, "issues").drop("embedding").join(vectors, "id", "left"), entries, "embedding_id")
-    return issues.select("github_issue_id", "stored_id", "state", "embedding", "cell", "squared_distance", "embedding_id")
+    encoded = with_stored_ids(store, "issues").drop("embedding").join(vectors, "id", "left")
+    return lookup(encoded, entries, "embedding_id").select(
+        "github_issue_id", "stored_id", "state", "embedding", "cell", "squared_distance", "embedding_id"
+    )

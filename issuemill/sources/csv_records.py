@@ -21,6 +21,7 @@ from issuemill.operators.keyed import broadcast_if_few
 from issuemill.operators.running import accumulate, running_sum
 from issuemill.sources.scratch import materialize
 
+_SPLIT = ["modified", "file", "start"]
 _BLOCK = ("file", "start", "number")
 _CASE = ("is_standard", "first_end", "last_end")
 _BLOCKS = (
@@ -31,7 +32,7 @@ _RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
 _FEW_BLOCKS = 200_000
 _QUOTE, _LINE_FEED, _RETURN = b'"\n\r'
 # Spark's parser of single records takes this non-character for the end of a line.
-_RESERVED = "￿".encode()
+_RESERVED = "\uffff".encode()
 
 
 def split_records(spark: SparkSession, path: str) -> DataFrame | None:
@@ -43,7 +44,7 @@ def split_records(spark: SparkSession, path: str) -> DataFrame | None:
     origin = ("_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start")
     lines = spark.read.text(path, lineSep="\n").select(*origin, F.col("value").cast("binary"))
     # Kept, because a second scan might split the files elsewhere.
-    blocks = materialize(lines.toDF("modified", "file", "start", "line").mapInArrow(_survey, _BLOCKS))
+    blocks = materialize(lines.toDF(*_SPLIT, "line").mapInArrow(_survey, _BLOCKS))
 
     before = {"quotes_so_far": running_sum(F.col("quotes")), "crlf": running_sum(F.col("begins_with_crlf"))}
     counted = accumulate(materialize(blocks.drop("modified", "text")), "file", _BLOCK[1:], before)
@@ -95,7 +96,7 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One block for the lines that a batch has of one split of a file."""
     numbers: Counter[tuple[str, int]] = Counter()
     for batch in batches:
-        splits = pa.table(batch).group_by(["modified", "file", "start"], use_threads=False).aggregate([("line", "list")])
+        splits = pa.table(batch).group_by(_SPLIT, use_threads=False).aggregate([("line", "list")])
         for row, split in enumerate(zip(splits["file"].to_pylist(), splits["start"].to_pylist())):
             lines = splits["line_list"][row]
             text = pc.binary_join(lines, pa.scalar(b"\n")).as_py() + b"\n"
@@ -107,7 +108,7 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 **dict(zip(_CASE, zip(*_cases(text)))),
             }
             numbers[split] += 1
-            origin = {name: splits[name][row : row + 1].combine_chunks() for name in ("modified", "file", "start")}
+            origin = {name: splits[name][row : row + 1].combine_chunks() for name in _SPLIT}
             yield pa.record_batch(origin | {name: [value] for name, value in block.items()})
 
 

@@ -1,10 +1,11 @@
 """Each user's active enrollment as keyed streaming state, with an event-time timer for its expiry.
 
 Commands that follow all of their user's earlier ones are applied to the state, which tells what
-they changed. Otherwise the state asks for a replay of the log. It cannot learn the replay's result,
-so it remembers the user's latest commands and works its own standing out from those. If one is later
-still, the standing is unknown until the user's next merge or a whole period without an enrollment
-request, either of which leaves nothing active; until then every batch of that user is replayed.
+they changed. For a late one, or for more in one batch than a task should walk alone, the state asks
+for a replay of the log. It cannot learn the replay's result, so it remembers the user's latest
+commands and works its own standing out from those. If a command is older than all of them, the
+standing is unknown until the user's next merge or a whole period without an enrollment request,
+either of which leaves nothing active; until then every batch of that user is replayed.
 """
 
 from __future__ import annotations
@@ -133,7 +134,7 @@ def follow_users(commands: DataFrame, closing_micros: int, remembered: int = REM
         "pr_url",
     )
     thinned = flat.mapInArrow(partial(_thin_out, remembered), flat.schema)
-    # Spark drops rows that are behind the watermark. So a copy of each command moves it, and one without a time goes on.
+    # Spark drops rows behind the watermark. So a copy of each command moves it, and one without a time goes on.
     ticks = F.array(F.timestamp_micros(F.least("micros", F.lit(closing_micros))), F.lit(None))
     timed = thinned.withColumn("tick", F.explode(ticks)).withWatermark("tick", "0 seconds").where("tick IS NULL")
     return timed.groupBy("user_id").applyInPandasWithState(
@@ -150,7 +151,9 @@ def _thin_out(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         yield batch.filter((places == first) | (after - places <= size + 1))
 
 
-def _follow_user(size: int, key: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _follow_user(
+    size: int, key: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
     new: list[Command] = []
     for chunk in chunks:
         new = sorted([*new, *map(Command, *(chunk[name].tolist() for name in Command._fields))])

@@ -27,7 +27,9 @@ def in_order(spark, path):
     return [row[1:] for row in tuples(rows, FILE_ORDER, "title", "number", "body")]
 
 
-@pytest.mark.parametrize("ending, quoting", [("\n", csv.QUOTE_MINIMAL), ("\r\n", csv.QUOTE_MINIMAL), ("\n", csv.QUOTE_ALL)])
+@pytest.mark.parametrize(
+    "ending, quoting", [("\n", csv.QUOTE_MINIMAL), ("\r\n", csv.QUOTE_MINIMAL), ("\n", csv.QUOTE_ALL)]
+)
 def test_one_file_is_read_by_many_tasks(spark, tmp_path, caplog, ending, quoting):
     dice = random.Random(7)
 
@@ -46,7 +48,7 @@ def test_one_file_is_read_by_many_tasks(spark, tmp_path, caplog, ending, quoting
 
 
 def test_each_file_of_a_folder_has_its_own_header_and_last_record(spark, tmp_path, caplog):
-    (tmp_path / "a.csv").write_text('﻿Title,number,body\n\none,1,"no\nend"', encoding="utf-8")
+    (tmp_path / "a.csv").write_text('\ufeffTitle,number,body\n\none,1,"no\nend"', encoding="utf-8")
     (tmp_path / "b.csv").write_text("title,number,body")
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"title,number,body\r\ntwo,2, padded \r\n\r\n"))
     assert in_order(spark, tmp_path) == [("one", 1, "no\nend"), ("two", 2, " padded ")] and not caplog.text

@@ -108,9 +108,9 @@ def test_a_log_that_arrives_out_of_order_is_refused(store, inbox):
 def test_given_an_interval_both_streams_run_until_one_is_stopped(spark, store, inbox, request_of):
     inbox.receive("app_requests", [request_of(1, 7, 2)])
     inbox.receive("webhook_deliveries", [])
-    arguments = (store, *map(inbox.stream, LOGS), SAMPLE_POLICY)
+    arguments, deadline = (store, *map(inbox.stream, LOGS), SAMPLE_POLICY), time.time() + 120
     with ThreadPoolExecutor(1) as pool:
-        tracking, deadline = pool.submit(lifecycle.track_enrollments, *arguments, interval="1 second"), time.time() + 120
+        tracking = pool.submit(lifecycle.track_enrollments, *arguments, interval="1 second")
         while not (tracking.done() or Store(spark, store.folder).has("live_enrollments") or time.time() > deadline):
             time.sleep(0.5)
         for query in spark.streams.active[:1]:
@@ -127,8 +127,10 @@ _DRAWN = st.tuples(st.integers(0, 60), st.sampled_from(["enroll", "enroll", "che
 def test_the_state_is_bounded_and_never_wrong_about_what_it_knows(batches, size):
     memory, history = Memory(), []
     for drawn in batches:
-        numbered = enumerate(drawn, len(history))
-        new = sorted(Command(day * MICROS_PER_DAY, kind == "merge", n, kind, of, None) for n, (day, kind, of) in numbered)
+        new = sorted(
+            Command(day * MICROS_PER_DAY, kind == "merge", number, kind, subject, None)
+            for number, (day, kind, subject) in enumerate(drawn, len(history))
+        )
         memory, updates = memory.take(sorted({*new[:1], *new[-size - 1 :]}), size)
         if new and (len(new) > size or any(own > new[0] for own in history)):
             assert [(update.kind, update.start <= new[0].micros) for update in updates] == [(REPLAY, True)]

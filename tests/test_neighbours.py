@@ -186,3 +186,4 @@ def test_a_label_without_neighbours_is_not_grown(spark):
 
 def test_an_empty_corpus_needs_no_examples(spark, empty_dir):
     assert features.smote_oversample(spark, empty_dir).isEmpty()
+    assert features.approx_same_class_neighbours(spark, empty_dir).isEmpty()
