@@ -102,7 +102,8 @@ def _train(
     examples = real.join(chosen, _EXAMPLE, "left_semi").select(*_EXAMPLE, "features")
     if balanced_counts != real_counts:
         synthetic = _synthesize(materialize(draws.join(chosen, _EXAMPLE, "left_semi")), minority, settings.seed)
-        examples = examples.union(stages[-1].assemble(synthetic).select(examples.columns))
+        features = stages[-1].vector(F.col("term_indexes"), F.col("weights"))
+        examples = examples.union(synthetic.select(*_EXAMPLE, features))
     fitted_counts = oversampling.label_sizes(chosen)
     boosters = fit_boosters(fitting_rows(examples, _EXAMPLE, sum(fitted_counts.values())), labels, settings)
     return Training(TextClassifier.of(stages, labels, boosters), featured, real_counts, balanced_counts, fitted_counts)

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Transformer
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from issuemill.functions.vectors import sparse_vector, unit_length
+from issuemill.functions.vectors import sparse_vector
 from issuemill.models.evaluation import probability_column
 from issuemill.operators.terms import WORD
 
@@ -38,21 +38,22 @@ class TermWeights(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     idf = Param(Params._dummy(), "idf", "each term's inverse document frequency", TypeConverters.toListFloat)
     numeric = Param(Params._dummy(), "numeric", "the columns that follow the terms", TypeConverters.toListString)
 
-    def assemble(self, vectors: DataFrame) -> DataFrame:
-        """Replace finished ``term_indexes`` and ``weights`` by ``features``."""
-        terms, numeric = len(self.getOrDefault(self.idf)), self.getOrDefault(self.numeric)
-        size = terms + len(numeric)
-        indexes = F.concat("term_indexes", F.array(*map(F.lit, range(terms, size))))
-        values = F.concat("weights", F.array(*numeric).cast("array<double>"))
-        return vectors.withColumn("features", sparse_vector(size, indexes, values)).drop("term_indexes", "weights")
+    def vector(self, term_indexes: Column, values: Column) -> Column:
+        """The vector with these values for these terms."""
+        return sparse_vector(len(self.getOrDefault(self.idf)), term_indexes, values)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        # Catalyst folds this into one literal, whereas a list would cost a call to the JVM for each number.
-        idf = F.split(F.lit(",".join(map(repr, self.getOrDefault(self.idf)))), ",").cast("array<double>")
-        counts = F.unwrap_udt(_COUNTS)
-        raw = F.zip_with(counts["indices"], counts["values"], lambda term, tf: (1 + F.log(tf)) * F.get(idf, term))
-        weighted = dataset.withColumns({"term_indexes": counts["indices"], "weights": raw})
-        return self.assemble(weighted.withColumn("weights", unit_length("weights"))).drop(_TERMS, _COUNTS)
+        counts, numeric = F.unwrap_udt(_COUNTS), self.getOrDefault(self.numeric)
+        steps = [
+            ElementwiseProduct(scalingVec=self.getOrDefault(self.idf), inputCol=_COUNTS, outputCol="_raw"),
+            Normalizer(inputCol="_raw", outputCol="_unit" if numeric else "features"),
+        ]
+        if numeric:
+            # The hint spares the assembler a job to find the size.
+            steps.append(VectorSizeHint(inputCol="_unit", size=len(self.getOrDefault(self.idf))))
+            steps.append(VectorAssembler(inputCols=["_unit", *numeric], outputCol="features"))
+        damped = dataset.withColumn(_COUNTS, self.vector(counts["indices"], F.transform(counts["values"], _sublinear)))
+        return PipelineModel(steps).transform(damped).drop(_TERMS, _COUNTS, "_raw", "_unit")
 
 
 class LikeliestLabel(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -70,7 +71,8 @@ class LikeliestLabel(Transformer, DefaultParamsReadable, DefaultParamsWritable):
             "predicted": F.element_at(F.lit(labels), likeliest),
             **{probability_column(label): share / sum(own) for label, share in zip(labels, own)},
         }
-        answered = dataset.withColumn("_against_rest", against_rest).withColumns(answers)
+        # The one-element explode keeps a later filter on the answers from running all stages again.
+        answered = dataset.withColumn("_against_rest", F.explode(F.array(against_rest))).withColumns(answers)
         return answered.drop("features", "_against_rest", *inputs)
 
 
@@ -95,3 +97,7 @@ def configured(stage: Transformer, **values: object) -> Transformer:
     for name, value in values.items():
         stage.set(stage.getParam(name), value)
     return stage
+
+
+def _sublinear(tf: Column) -> Column:
+    return 1 + F.log(tf)

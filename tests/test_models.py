@@ -111,7 +111,8 @@ def test_the_feature_stages_give_the_weights_of_the_term_vectors(store):
     documents = materialize(terms.training_rows(store.read("labeled_issues")).select("row_no", "text"))
     vocabulary = materialize(terms.fit_vocabulary(documents, "row_no"))
     featured = PipelineModel(feature_stages(vocabulary)).transform(documents).drop("text")
-    assert_same_rows(with_term_vectors(featured), terms.term_vectors(documents, "row_no", vocabulary))
+    vectors = with_term_vectors(featured).withColumn("weights", F.col("weights").cast("array<double>"))
+    assert_same_rows(vectors, terms.term_vectors(documents, "row_no", vocabulary))
 
 
 def test_the_loss_curve_ends_at_the_saved_model(trained, classifier, clean):
