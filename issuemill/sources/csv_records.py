@@ -23,12 +23,10 @@ from issuemill.sources.scratch import materialize
 
 _SPLIT = ["modified", "file", "start"]
 _BLOCK = ("file", "start", "number")
-_CASE = ("is_standard", "first_end", "last_end")
 _BLOCKS = (
     "modified timestamp, file string, start long, number long, text binary, quotes long, begins_with_crlf boolean, "
-    "is_standard array<boolean>, first_end array<long>, last_end array<long>"
+    "is_standard array<boolean>, ends array<array<int>>"
 )
-_RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
 _FEW_BLOCKS = 200_000
 _QUOTE, _LINE_FEED, _RETURN = b'"\n\r'
 # Spark's parser of single records takes this non-character for the end of a line.
@@ -47,41 +45,45 @@ def split_records(spark: SparkSession, path: str) -> DataFrame | None:
     blocks = materialize(lines.toDF(*_SPLIT, "line").mapInArrow(_survey, _BLOCKS))
 
     before = {"quotes_so_far": running_sum(F.col("quotes")), "crlf": running_sum(F.col("begins_with_crlf"))}
-    counted = accumulate(materialize(blocks.drop("modified", "text")), "file", _BLOCK[1:], before)
-    begins_inside = ((F.col("quotes_so_far") - F.col("quotes")) % 2).cast("int")
-    decided = counted.select(*_BLOCK, "quotes", "crlf", *(F.get(name, begins_inside).alias(name) for name in _CASE))
+    summaries = blocks.withColumn("first_end", F.transform("ends", F.array_min)).drop("modified", "text", "ends")
+    counted = accumulate(materialize(summaries), "file", _BLOCK[1:], before)
+    case = ((F.col("quotes_so_far") - F.col("quotes")) % 2).cast("int")
+    in_that_case = (F.get(name, case).alias(name) for name in ("is_standard", "first_end"))
+    decided = counted.select(*_BLOCK, "quotes", "crlf", case.alias("case"), *in_that_case)
     seams = {"seams": running_sum(F.col("first_end") > 0)}
     decided = broadcast_if_few(accumulate(decided, "file", _BLOCK[1:], seams), _FEW_BLOCKS)
-    lacks_header = (F.col("start") == 0) & (F.col("number") == 0) & (F.col("first_end") == 1 + F.col("crlf"))
+    lacks_header = (F.col("start") == 0) & (F.col("number") == 0) & F.col("first_end").eqNullSafe(1 + F.col("crlf"))
     is_sound = F.every(F.col("is_standard") & ~lacks_header) & (F.sum("quotes") % 2 == 0)
     if not decided.groupBy("file").agg(is_sound.alias("is_sound")).where(~F.col("is_sound")).isEmpty():
         return None
 
-    blocks = blocks.select("modified", *_BLOCK, "text").join(decided, list(_BLOCK))
-    bare = F.regexp_replace("record", r"\r\z", "")
+    blocks = blocks.select("modified", *_BLOCK, "text", "ends").join(decided, list(_BLOCK))
+    blocks = blocks.withColumn("ends", F.get("ends", "case"))
+    bare = F.rtrim("record", F.lit("\r\n"))
     record = F.when(F.col("crlf") > 0, F.replace(bare, F.lit("\r\n"), F.lit("\n"))).otherwise(bare)
-    found = _whole_records(blocks).unionByName(_mended_records(blocks)).where(~F.col("record").isin("", "\r"))
+    found = _whole_records(blocks).unionByName(_mended_records(blocks)).where(~F.col("record").isin("\n", "\r\n"))
     return found.select(record.alias("record"), "is_header", "place")
 
 
 def _whole_records(blocks: DataFrame) -> DataFrame:
     """The records between each block's first and last end of a record."""
-    first, last = F.col("first_end").cast("int"), F.col("last_end").cast("int")
-    records = F.regexp_extract_all(F.substring("text", first + 1, last - first).cast("string"), F.lit(_RECORD))
+    following = F.slice("ends", 2, F.size("ends"))
+    cut = F.zip_with("ends", following, lambda start, end: F.substring("text", start + 1, end - start).cast("string"))
+    records = F.array_compact(cut)
     listed = blocks.select("modified", *_BLOCK, "crlf", F.posexplode(records).alias("index", "record"))
     return listed.select("record", "crlf", F.lit(False).alias("is_header"), _place())
 
 
 def _mended_records(blocks: DataFrame) -> DataFrame:
     """The others, each from the tail of one block, any blocks that it spans, and the head of the next."""
-    first, last, length = F.col("first_end").cast("int"), F.col("last_end").cast("int"), F.length("text")
+    first, last, length = F.array_min("ends"), F.zeroifnull(F.array_max("ends")), F.length("text")
     seam = F.col("seams")
     head = F.struct((seam - 1).alias("seam"), F.lit(-1).alias("index"), F.substring("text", 1, first).alias("piece"))
     tail = F.struct(seam.alias("seam"), length.alias("index"), F.substring("text", last + 1, length).alias("piece"))
     pieces = blocks.select("modified", *_BLOCK, "crlf", F.inline(F.array(head, tail))).where(F.length("piece") > 0)
     in_order = F.sort_array(F.collect_list(F.struct(_place(), F.col("piece").cast("string").alias("piece"))))
     return pieces.groupBy("file", "crlf", "seam").agg(in_order.alias("pieces")).select(
-        F.regexp_replace(F.array_join("pieces.piece", ""), r"\n\z", "").alias("record"),
+        F.array_join("pieces.piece", "").alias("record"),
         "crlf",
         (F.col("seam") == 0).alias("is_header"),
         F.col("pieces")[0]["place"].alias("place"),
@@ -100,19 +102,21 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, split in enumerate(zip(splits["file"].to_pylist(), splits["start"].to_pylist())):
             lines = splits["line_list"][row]
             text = pc.binary_join(lines, pa.scalar(b"\n")).as_py() + b"\n"
+            is_standard, ends = zip(*_cases(text))
             block = {
                 "number": numbers[split],
                 "text": text,
                 "quotes": text.count(_QUOTE),
                 "begins_with_crlf": split[1] == numbers[split] == 0 and lines[0].as_py().endswith(b"\r"),
-                **dict(zip(_CASE, zip(*_cases(text)))),
+                "is_standard": is_standard,
+                "ends": ends,
             }
             numbers[split] += 1
             origin = {name: splits[name][row : row + 1].combine_chunks() for name in _SPLIT}
             yield pa.record_batch(origin | {name: [value] for name, value in block.items()})
 
 
-def _cases(text: bytes) -> Iterator[tuple[bool, int, int]]:
+def _cases(text: bytes) -> Iterator[tuple[bool, np.ndarray]]:
     """If whole lines begin outside and if inside quotes: are they standard CSV, and where do their records end?"""
     data = np.frombuffer(text, np.uint8)
     quotes, feeds, returns = (np.flatnonzero(data == byte) for byte in (_QUOTE, _LINE_FEED, _RETURN))
@@ -125,5 +129,4 @@ def _cases(text: bytes) -> Iterator[tuple[bool, int, int]]:
             and (np.searchsorted(quotes, lone_returns) % 2 != inside).all()
             and _RESERVED not in text
         )
-        first_end, last_end = ends[[0, -1]].tolist() if len(ends) else (0, 0)
-        yield bool(is_standard), first_end, last_end
+        yield bool(is_standard), ends.astype(np.int32)
