@@ -87,14 +87,17 @@ class CellSearch:
         """Answer a few queries exactly, and see among how many nearest cells their best issues lie."""
         checked = materialize(sample_rows(queries, self._search.checked_queries, "query_id", self._search.seed))
         best = materialize(best_matches(self._exactly(checked), self._size).join(checked, "query_id"))
-        # At most ``size`` rows per checked query are broadcast and collected.
-        found = self._stock.join(F.broadcast(best), ["item_id", *self._keys]).select("vector", "cell").toArrow()
-        if found.num_rows == 0:
-            return 1
-        closeness = matrix(found["vector"]) @ _axes(self._index.centres)[0].T
-        own_cells = np.searchsorted(self._index.cells, found["cell"].to_numpy())
-        ranks = (closeness >= np.take_along_axis(closeness, own_cells[:, None], axis=1)).sum(axis=1)
-        return int(np.quantile(ranks, self._search.recall, method="higher"))
+        # At most ``size`` rows per checked query are broadcast, and one is collected.
+        placed = self._stock.join(F.broadcast(best), ["item_id", *self._keys])
+        found = placed.groupBy("query_id", *self._keys, "vector").agg(F.collect_list("cell").alias("found"))
+        stocked = self._cones.groupBy(*self._keys).agg(F.sort_array(F.collect_list("cell")).alias("stocked"))
+        answers = found.join(stocked, list(self._keys)).select("vector", "found", "stocked").toArrow()
+        axes, ranks = _axes(self._index.centres)[0], []
+        for lists in zip(*answers.columns):
+            vector, best_cells, cells = (own.values.to_numpy() for own in lists)
+            closeness = axes[np.searchsorted(self._index.cells, cells)] @ vector
+            ranks += [(closeness >= own).sum() for own in closeness[np.searchsorted(cells, best_cells)]]
+        return int(np.quantile(ranks or [1], self._search.recall, method="higher"))
 
     def _score_pass(self, queries: DataFrame, first_cells: int) -> DataFrame:
         """The matches in each query's first cells or, if it has a ``score_to_beat``, in the others that may do so."""
