@@ -48,7 +48,7 @@ def harvest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus as it is read back from CSV files."""
+    """The corpus as it is read back from CSV files, in pieces like those of any other tool."""
     return read_csv(spark, write_csv(_corpus(spark, data_dir), scratch_folder(spark, "corpus")), jobs.CORPUS.ddl)
 
 

@@ -51,17 +51,20 @@ def find_csv(spark: SparkSession, path: str) -> str | None:
     return folders.current_version(spark, path) or (path if any(plain_files) else None)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, with_file_order: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str, with_file_order: bool = False, split_files: bool = True
+) -> DataFrame:
     """Read CSV with a declared schema. Counts may be written like ``3.0``, as data frame tools do.
 
     The optional column ``FILE_ORDER`` sorts the rows as they were written, older files first.
-    The library's own files are small enough for a task each. Another tool's are read in pieces by many
-    tasks, unless their quoting is not standard.
+    The files in a folder of ``write_csv`` are small enough for a task each. Others are read in pieces by
+    many tasks, unless their quoting is not standard. That takes several times the work in all, so turn
+    ``split_files`` off if there are enough files to keep the cluster busy.
     """
     fields, files = StructType.fromDDL(schema).fields, _files(spark, path)
     as_text = StructType([StructField(field.name, StringType()) for field in fields])
-    rows = _read_in_pieces(spark, files, as_text) if files == path else _read_whole_files(spark, files, as_text)
-    return rows.select(*map(_typed, fields), *[FILE_ORDER] * with_file_order)
+    read = _read_in_pieces if split_files and files == path else _read_whole_files
+    return read(spark, files, as_text).select(*map(_typed, fields), *[FILE_ORDER] * with_file_order)
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:

@@ -67,10 +67,18 @@ def split_records(spark: SparkSession, path: str) -> DataFrame | None:
 
 def _whole_records(blocks: DataFrame) -> DataFrame:
     """The records between each block's first and last end of a record."""
-    following = F.slice("ends", 2, F.size("ends"))
-    cut = F.zip_with("ends", following, lambda start, end: F.substring("text", start + 1, end - start).cast("string"))
-    records = F.array_compact(cut)
-    listed = blocks.select("modified", *_BLOCK, "crlf", F.posexplode(records).alias("index", "record"))
+
+    @F.arrow_udf("array<binary>")
+    def cut(texts: pa.Array, ends: pa.Array) -> pa.Array:
+        def between(text: pa.Buffer, offsets: np.ndarray) -> pa.Array:
+            records = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), text])
+            return pa.ListArray.from_arrays([0, len(records)], records)
+
+        return pa.concat_arrays([between(text.as_buffer(), own.values.to_numpy()) for text, own in zip(texts, ends)])
+
+    records = cut("text", "ends").cast("array<string>")
+    filled = blocks.where(F.size("ends") > 1)
+    listed = filled.select("modified", *_BLOCK, "crlf", F.posexplode(records).alias("index", "record"))
     return listed.select("record", "crlf", F.lit(False).alias("is_header"), _place())
 
 
