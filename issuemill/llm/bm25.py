@@ -3,13 +3,18 @@
 Every shard is searched on its own by block-max WAND, but with the document count, mean length and
 document frequencies of the whole corpus. So scores are comparable, and the best of the shards'
 best are exactly the best of all.
+
+The queries are packed into blocks on the executors. A task reads one block and one part of the
+index from the shared folder, so neither is copied for the other, and no query reaches Spark's
+driver. The parts are searched in waves, each several times as large as the one before and starting
+from its thresholds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,34 +25,25 @@ from pyspark.sql import functions as F
 from issuemill.llm import arrays
 from issuemill.llm.columns import limit_arrow_batches, text_or_empty
 from issuemill.llm.wand import SCORE_STEP, PostingLists, TopHits
-from issuemill.operators.keyed import top_per_key
-from issuemill.sources.scratch import materialize
+from issuemill.operators.keyed import lookup, top_per_key
+from issuemill.sources.scratch import materialize, materialize_measured
 
 _SHARDS = "doc_ids array<long>, lengths array<long>, terms array<string>, holders array<int>, docs binary, uses binary"
+_BLOCKS = "query_ids array<long>, floors binary, offsets binary, numbers binary, asked array<string>, rarities binary"
 _HITS = "query_id long, doc_id long, score double"
-# One part of the index in so many is searched first, which gives the search of the others a threshold to start from.
-_SCOUTING = 8
+# With each wave, this many times as much of the index has been searched.
+_WAVE_GROWTH = 8
 
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """One row for each shard, the number of documents that hold each term, and the corpus's totals."""
+    """A row for each shard, in ``parts`` partitions; how many documents hold each term; and the corpus's totals."""
 
     shards: DataFrame
     holders: DataFrame
     n_docs: int
     mean_length: float
-
-
-@dataclass(frozen=True)
-class _QueryBlock:
-    """Queries as numbers into a list of their terms, with each term's inverse document frequency."""
-
-    ids: np.ndarray
-    offsets: np.ndarray
-    numbers: np.ndarray
-    terms: pa.Array
-    rarities: np.ndarray
+    parts: int
 
 
 def terms_of(text: Column) -> Column:
@@ -67,10 +63,11 @@ def build_search_index(docs: DataFrame, shard_terms: int = 5_000_000) -> SearchI
     rows = rows.select(F.col("doc_id").cast("long"), terms_of(text_or_empty()).alias("terms"))
     invert = partial(_shards, shard_terms=shard_terms)
     shards = materialize(rows.mapInArrow(invert, _SHARDS).withColumn("part", F.spark_partition_id()))
-    n_docs, mean_length = shards.select(F.explode("lengths")).agg(F.count("*"), F.avg("col")).first()
+    lengths = shards.select("part", F.explode("lengths").alias("length"))
+    n_docs, mean_length, parts = lengths.agg(F.count("*"), F.avg("length"), F.max("part") + 1).first()
     listed = shards.select(F.inline(F.arrays_zip("terms", "holders")).alias("term", "holders"))
     holders = materialize(listed.groupBy("term").agg(F.sum("holders").alias("holders")))
-    return SearchIndex(shards, holders, n_docs, mean_length or 0.0)
+    return SearchIndex(shards, holders, n_docs, mean_length or 0.0, parts or 1)
 
 
 def top_matches(
@@ -80,6 +77,7 @@ def top_matches(
     k1: float = 1.2,
     b: float = 0.75,
     block_terms: int = 5_000_000,
+    block_docs: int = 2,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``doc_id`` and ``score`` of the ``count`` best documents for each query's whole ``text``.
 
@@ -88,31 +86,25 @@ def top_matches(
     Ties go to the smaller ``doc_id``. A document that shares no term is no match, so a null or empty
     query has none. Rows that share a ``query_id`` are one query, and rows without one are ignored.
 
-    The queries are sent to the shards in blocks of about ``block_terms`` terms and wanted hits.
+    Neither of the last two settings changes a result. A block of queries holds at most about
+    ``block_terms`` terms and wanted hits. The lists have a maximum for every ``block_docs`` documents.
+    The default suits whole texts as queries, whose hundreds of maxima rule out little in wider blocks.
     """
-    worded = queries.where(F.col("query_id").isNotNull()).select(
-        F.col("query_id").cast("long"), F.explode(terms_of(text_or_empty())).alias("term")
-    )
-    worded = materialize(worded.groupBy("query_id").agg(F.collect_set("term").alias("terms")))
-    blocks = (worded.agg(F.sum(F.size("terms") + count)).first()[0] or 0) // block_terms + 1
-    search = partial(_search_shards, count=count, k1=k1, b=b, mean_length=index.mean_length)
-    is_scouted = F.col("part") % _SCOUTING == 0
-
-    def hits(shards: DataFrame, block: _QueryBlock, floors: np.ndarray) -> DataFrame:
-        return shards.mapInArrow(partial(search, block=block, floors=floors), _HITS)
-
-    def best(found: DataFrame) -> DataFrame:
-        return materialize(top_per_key(found, "query_id", [F.desc("score"), "doc_id"], count))
-
-    answers = []
-    for number in range(blocks):
-        block = _query_block(worded.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == number), index)
-        floors = np.zeros(len(block.ids))
-        scouted = best(hits(index.shards.where(is_scouted), block, floors))
-        last = scouted.where(F.col("position") == count).toArrow()
-        floors[np.searchsorted(block.ids, last["query_id"].to_numpy())] = last["score"].to_numpy()
-        answers.append(best(hits(index.shards.where(~is_scouted), block, floors).union(scouted.drop("position"))))
-    return reduce(DataFrame.union, answers).select("query_id", F.col("position").alias("rank"), "doc_id", "score")
+    if min(count, block_terms, block_docs) < 1:
+        raise ValueError("count, block_terms and block_docs must be at least 1")
+    asked, size = materialize_measured(_known_terms(index, queries), load=F.sum(F.size("terms") + count))
+    fewest_blocks = (size["load"] or 0) // block_terms + 1
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    search = partial(_search_part, count, partial(_search_shard, k1, b, index.mean_length, block_docs))
+
+    best = queries.sparkSession.createDataFrame([], f"{_HITS}, position int").limit(0)
+    for shards, parts in _waves(index):
+        floors = best.where(F.col("position") == count).select("query_id", F.col("score").alias("floor"))
+        # A wave of few parts gets smaller blocks, so that every core has a task.
+        blocks = _query_blocks(asked.join(floors, "query_id", "left"), max(fewest_blocks, -(-cores // parts)))
+        hits = shards.join(blocks.hint("shuffle_replicate_nl")).mapInArrow(search, _HITS).union(best.drop("position"))
+        best = materialize(top_per_key(hits, "query_id", [F.desc("score"), "doc_id"], count))
+    return best.select("query_id", F.col("position").alias("rank"), "doc_id", "score")
 
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_terms: int) -> Iterator[pa.RecordBatch]:
@@ -149,48 +141,93 @@ def _invert(rows: pa.Table) -> pa.RecordBatch:
     )
 
 
-def _query_block(queries: DataFrame, index: SearchIndex) -> _QueryBlock:
-    wanted = queries.select(F.explode("terms").alias("term")).distinct()
-    known = wanted.join(index.holders, "term", "left").fillna(0).toArrow()
-    terms, holders = known["term"].combine_chunks(), known["holders"].to_numpy()
-    rows = queries.toArrow().sort_by("query_id")
-    return _QueryBlock(
-        ids=rows["query_id"].to_numpy(),
-        offsets=arrays.offsets_of(pc.list_value_length(rows["terms"]).to_numpy()),
-        numbers=pc.index_in(pc.list_flatten(rows["terms"]), terms).to_numpy(),
-        terms=terms,
-        rarities=np.log1p((index.n_docs - holders + 0.5) / (holders + 0.5)),
+def _known_terms(index: SearchIndex, queries: DataFrame) -> DataFrame:
+    """Each query's distinct ``terms`` that some document holds, and their inverse document frequencies."""
+    term = F.explode(F.array_distinct(terms_of(text_or_empty()))).alias("term")
+    worded = queries.where(F.col("query_id").isNotNull()).select(F.col("query_id").cast("long"), term)
+    known = lookup(worded, index.holders, "term", "inner").repartition("query_id")
+    known = known.groupBy("query_id").agg(F.collect_set(F.struct("term", "holders")).alias("known"))
+    rarities = F.transform("known.holders", lambda holders: F.log1p((index.n_docs - holders + 0.5) / (holders + 0.5)))
+    return known.select("query_id", F.col("known.term").alias("terms"), rarities.alias("rarities"))
+
+
+def _waves(index: SearchIndex) -> Iterator[tuple[DataFrame, int]]:
+    """The shards of each wave, which are spread evenly over the index, and their number of partitions."""
+    stride, is_left = 1, F.lit(True)
+    while stride * _WAVE_GROWTH <= index.parts:
+        stride *= _WAVE_GROWTH
+    while stride > 1:
+        is_due, parts = F.col("part") % stride == 0, -(-index.parts // stride)
+        yield index.shards.where(is_due & is_left).repartitionById(parts, (F.col("part") / stride).cast("int")), parts
+        stride, is_left = stride // _WAVE_GROWTH, ~is_due
+    yield index.shards.where(is_left), index.parts
+
+
+def _query_blocks(asked: DataFrame, blocks: int) -> DataFrame:
+    """The queries as at most so many rows, each in a partition of its own."""
+    dealt = asked.repartitionById(blocks, F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
+    return materialize(dealt.mapInArrow(_pack_queries, _BLOCKS))
+
+
+def _pack_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's queries as one row. Their terms are ``numbers`` into the list of all that are ``asked``."""
+    held = [batch for batch in batches if len(batch)]
+    if not held:
+        return
+    rows = pa.Table.from_batches(held)
+    terms = pc.list_flatten(rows["terms"]).dictionary_encode().combine_chunks()
+    (own_rarities, offsets), numbers = arrays.unpack_lists(rows["rarities"]), terms.indices.to_numpy()
+    rarities = np.zeros(len(terms.dictionary))
+    rarities[numbers] = own_rarities
+    yield pa.record_batch(
+        {
+            "query_ids": arrays.pack_lists(rows["query_id"].to_numpy()),
+            "floors": arrays.pack_bytes(rows["floor"].fill_null(0).to_numpy()),
+            "offsets": arrays.pack_bytes(offsets),
+            "numbers": arrays.pack_bytes(numbers),
+            "asked": arrays.pack_lists(terms.dictionary),
+            "rarities": arrays.pack_bytes(rarities),
+        }
     )
 
 
-def _search_shards(
-    batches: Iterator[pa.RecordBatch],
-    block: _QueryBlock,
-    floors: np.ndarray,
-    count: int,
-    k1: float,
-    b: float,
-    mean_length: float,
+def _search_part(
+    count: int, search_shard: Callable[[pa.RecordBatch, TopHits], None], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The best hits, not below their queries' floors, in a task's shards. Thresholds carry over between shards."""
-    top = TopHits(floors, count)
-    for shard in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-        doc_ids, lengths, holders = (shard[name].flatten().to_numpy() for name in ("doc_ids", "lengths", "holders"))
-        (docs, _), (uses, _) = (arrays.unpack_bytes(shard[name], np.uint32) for name in ("docs", "uses"))
-        # Only the lists of terms that some query has are opened.
-        list_of = pc.index_in(block.terms, shard["terms"].flatten()).fill_null(-1).to_numpy()
-        is_listed = list_of >= 0
-        if not is_listed.any():
-            continue
-        starts, holders = arrays.offsets_of(holders)[list_of[is_listed]], holders[list_of[is_listed]]
-        opened = arrays.ranges(starts, holders)
-        docs, uses = docs[opened], uses[opened]
-        saturation = uses * (k1 + 1) / (uses + (k1 * (1 - b + b * lengths / mean_length))[docs])
-        impacts = np.ceil(np.repeat(block.rarities[is_listed], holders) * saturation / SCORE_STEP) * SCORE_STEP
-
-        present = np.flatnonzero(is_listed[block.numbers])
-        lists = (np.cumsum(is_listed, dtype=np.int32) - 1)[block.numbers[present]]
-        postings = PostingLists(doc_ids, arrays.offsets_of(holders), docs, impacts)
-        postings.search(lists, np.searchsorted(present, block.offsets), top)
-    found = np.nonzero(top.scores)
-    yield pa.record_batch({"query_id": block.ids[found[0]], "doc_id": top.doc_ids[found], "score": top.scores[found]})
+    """The best hits, not below their queries' floors, in a task's shards.
+
+    Each row is a shard beside the task's one block of queries, whose thresholds carry over.
+    """
+    top = query_ids = None
+    for tile in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+        arrays.release_memory()
+        if top is None:
+            query_ids = tile["query_ids"].flatten().to_numpy().copy()
+            top = TopHits(arrays.unpack_bytes(tile["floors"], np.float64)[0], count)
+        search_shard(tile, top)
+    if top is not None:
+        hit = np.nonzero(top.scores)
+        yield pa.record_batch({"query_id": query_ids[hit[0]], "doc_id": top.doc_ids[hit], "score": top.scores[hit]})
+
+
+def _search_shard(k1: float, b: float, mean_length: float, block_docs: int, tile: pa.RecordBatch, top: TopHits) -> None:
+    def packed(name: str, dtype: type) -> np.ndarray:
+        return arrays.unpack_bytes(tile[name], dtype)[0]
+
+    # Only the lists of terms that some query has are weighed.
+    list_of = pc.index_in(tile["asked"].flatten(), tile["terms"].flatten()).fill_null(-1).to_numpy()
+    is_listed = list_of >= 0
+    if not is_listed.any():
+        return
+    doc_ids, lengths, holders = (tile[name].flatten().to_numpy() for name in ("doc_ids", "lengths", "holders"))
+    starts, holders = arrays.offsets_of(holders)[list_of[is_listed]], holders[list_of[is_listed]]
+    wanted = arrays.ranges(starts, holders)
+    docs, uses = packed("docs", np.uint32)[wanted], packed("uses", np.uint32)[wanted]
+    impacts = uses * (k1 + 1) / (uses + (k1 * (1 - b + b * lengths / mean_length))[docs])
+    impacts *= np.repeat(packed("rarities", np.float64)[is_listed], holders)
+    impacts = np.ceil(impacts / SCORE_STEP) * SCORE_STEP
+    postings = PostingLists(doc_ids, arrays.offsets_of(holders), docs, impacts, block_docs)
+
+    lists = np.where(is_listed, np.cumsum(is_listed, dtype=np.int32) - 1, -1)[packed("numbers", np.int32)]
+    present = np.flatnonzero(lists >= 0)
+    postings.search(lists[present], np.searchsorted(present, packed("offsets", np.int64)), top)

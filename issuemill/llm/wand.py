@@ -3,13 +3,15 @@
 WAND scores a document only if upper bounds on its terms' scores reach the threshold, which is the
 k-th best score so far. Block-max WAND takes those bounds from the block of a list that the
 document falls in. A query here may be a whole document of hundreds of terms, so cursors are not
-advanced one posting at a time; the same tests are made for all of a shard's documents at once:
+advanced one posting at a time; the same tests are made for all of a shard's blocks at once:
 
 1. If the maxima of a query's lists do not add up to its threshold, the shard is skipped.
-2. The short lists are read. The long ones, which hold most of the postings that a query meets,
-   contribute only their block maxima (the shallow move).
-3. A document whose bound reaches the threshold is a pivot. Only for pivots are the long lists read
-   (the deep move). If there are many, the most promising go first and raise the threshold.
+2. Every list is cut into blocks at the same documents, and has a maximum for each. Where the
+   maxima of a query's lists do not reach the threshold, no posting is read (the shallow move).
+3. In the other blocks the short lists are read. A document that can still reach the threshold with
+   the block maxima of the long lists is a pivot.
+4. Only for pivots are the long lists read (the deep move). If there are many, the most promising
+   go first and raise the threshold.
 """
 
 from __future__ import annotations
@@ -21,8 +23,10 @@ from issuemill.llm import arrays
 # Scores are multiples of this. So their sums are exact in any order, and equal documents tie on any shard.
 SCORE_STEP = 2.0**-30
 
-_BLOCK_DOCS = 16
-_LONG_LISTS = 128
+# The longest lists are held as a table with a cell for every document, which these two bound.
+_LONG_LISTS, _TABLE_CELLS = 512, 1 << 22
+# Their maxima are added in single precision, and enlarged by more than that can lose.
+_ROUNDING = 1.0001
 _STEP_QUERIES = 256
 # Trying some pivots first, to raise the threshold, pays if there are this many times as many in all.
 _GROWTH = 4
@@ -57,62 +61,109 @@ class _PackedLists:
         return np.frombuffer(b"".join(self.packed[lists].tolist()), self.dtype)
 
 
+class _ShortLists:
+    """Posting lists with a directory, which has the number and the maximum of each block that holds a posting."""
+
+    def __init__(self, offsets: np.ndarray, docs: np.ndarray, impacts: np.ndarray, block_docs: int):
+        self.docs, self.impacts = docs, impacts
+        blocks = (docs // block_docs).astype(np.min_scalar_type(docs.max(initial=0)))
+        is_edge = np.ones(len(docs) + 1, bool)
+        is_edge[1:-1] = blocks[1:] != blocks[:-1]
+        is_edge[offsets] = True
+        edges = np.flatnonzero(is_edge)
+        self.edges, self.entries = edges.astype(np.int32), np.searchsorted(edges, offsets)
+        self.blocks = _PackedLists(blocks[edges[:-1]], self.entries)
+        self.maxima = _PackedLists(np.maximum.reduceat(impacts, edges[:-1]), self.entries)
+
+    def read(self, lists: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The documents and impacts of the blocks at these rising places in the lists' joined directories."""
+        origins = self.entries.take(lists)
+        joined = arrays.offsets_of(self.entries.take(lists + 1) - origins)
+        entries = places + np.repeat(origins - joined[:-1], np.diff(np.searchsorted(places, joined)))
+        starts = self.edges.take(entries)
+        postings = arrays.ranges(starts, self.edges.take(entries + 1) - starts)
+        return self.docs.take(postings), self.impacts.take(postings)
+
+
 class PostingLists:
-    """A shard's lists of postings, none empty. A posting is the number of a document and what it adds to its score."""
-
-    def __init__(self, doc_ids: np.ndarray, offsets: np.ndarray, docs: np.ndarray, impacts: np.ndarray):
-        # A block's documents are a column of this grid of slots, so that each row lines up with the block maxima.
-        grid = np.arange(-(-len(doc_ids) // _BLOCK_DOCS) * _BLOCK_DOCS).reshape(_BLOCK_DOCS, -1)
-        slot_of = grid.T.ravel()[: len(doc_ids)].astype(np.min_scalar_type(grid.size))
-        slots, self.doc_ids, self.pivots_scored = slot_of[docs], np.zeros(grid.size, np.int64), 0
-        self.doc_ids[slot_of] = doc_ids
-        self.list_maxima = np.maximum.reduceat(impacts, offsets[:-1])
-        self.slots, self.impacts = _PackedLists(slots, offsets), _PackedLists(impacts, offsets)
-
-        lengths = np.diff(offsets)
-        longest = np.argsort(-lengths, kind="stable")[:_LONG_LISTS]
+    """A shard's lists of postings, none empty, each in the order of its documents.
+
+    A posting is the number of a document and what it adds to its score. ``postings_read`` and
+    ``pivots_scored`` count what the searches so far could not skip.
+    """
+
+    def __init__(
+        self, doc_ids: np.ndarray, offsets: np.ndarray, docs: np.ndarray, impacts: np.ndarray, block_docs: int = 2
+    ):
+        # The last block is filled up with documents that hold nothing.
+        self.doc_ids, self.block_docs = np.pad(doc_ids, (0, -len(doc_ids) % block_docs)), block_docs
+        self.postings_read = self.pivots_scored = 0
+        self.list_maxima, lengths = np.maximum.reduceat(impacts, offsets[:-1]), np.diff(offsets)
+        longest = np.argsort(-lengths, kind="stable")[: min(_LONG_LISTS, _TABLE_CELLS // len(doc_ids) + 1)]
         self.long_number = np.full(len(lengths), -1, np.int16)
         self.long_number[longest] = np.arange(len(longest))
+
         postings = arrays.ranges(offsets[longest], lengths[longest])
-        self.long_impacts = np.zeros((grid.size, len(longest)))
-        self.long_impacts[slots[postings], np.repeat(np.arange(len(longest)), lengths[longest])] = impacts[postings]
-        self.block_maxima = self.long_impacts.reshape(*grid.shape, -1).max(axis=0).T
+        self.long_impacts = np.zeros((len(self.doc_ids), len(longest)))
+        self.long_impacts[docs[postings], np.repeat(np.arange(len(longest)), lengths[longest])] = impacts[postings]
+        maxima = self.long_impacts.reshape(-1, block_docs, len(longest)).max(axis=1)
+        self.long_maxima = (maxima.astype(np.float32) * _ROUNDING).T
+
+        is_short = self.long_number < 0
+        in_short = np.repeat(is_short, lengths)
+        self.short = _ShortLists(arrays.offsets_of(lengths * is_short), docs[in_short], impacts[in_short], block_docs)
 
     def search(self, lists: np.ndarray, offsets: np.ndarray, top: TopHits) -> None:
         """Offer every document that may be among the best of a query, given the numbers of each query's lists."""
         hopeful = np.flatnonzero(arrays.sums(self.list_maxima[lists], offsets) >= top.thresholds)
         counts = np.diff(offsets)
-        for part in arrays.steps(len(hopeful), _STEP_QUERIES):
+        for part in arrays.steps(len(hopeful), min(_STEP_QUERIES, _TABLE_CELLS // len(self.doc_ids) + 1)):
             queries = hopeful[part]
             owners = np.repeat(np.arange(len(queries)), counts[queries])
             self._search_some(queries, owners, lists[arrays.ranges(offsets[queries], counts[queries])], top)
 
     def _search_some(self, queries: np.ndarray, owners: np.ndarray, lists: np.ndarray, top: TopHits) -> None:
         is_long = self.long_number[lists] >= 0
-        uses_long = np.zeros((len(queries), len(self.block_maxima)))
+        uses_long = np.zeros((len(queries), len(self.long_maxima)), np.float32)
         uses_long[owners[is_long], self.long_number[lists[is_long]]] = 1
         short_lists = np.split(lists[~is_long], np.searchsorted(owners[~is_long], np.arange(1, len(queries))))
         found = [
             self._search_one(*query, top.scores.shape[1])
-            for query in zip(short_lists, uses_long, uses_long @ self.block_maxima, top.thresholds[queries])
+            for query in zip(short_lists, uses_long > 0, uses_long @ self.long_maxima, top.thresholds[queries])
         ]
-        slots, scores = map(np.concatenate, zip(*found))
-        top.offer(np.repeat(queries, [len(own) for own, _ in found]), self.doc_ids[slots], scores)
+        docs, scores = map(np.concatenate, zip(*found))
+        top.offer(np.repeat(queries, [len(own) for own, _ in found]), self.doc_ids[docs], scores)
 
     def _search_one(
-        self, short_lists: np.ndarray, uses_long: np.ndarray, block_bounds: np.ndarray, threshold: float, count: int
+        self, short_lists: np.ndarray, uses_long: np.ndarray, long_bounds: np.ndarray, threshold: float, count: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The slots of a query's pivots and their scores."""
-        partial = np.bincount(self.slots.join(short_lists), self.impacts.join(short_lists), len(self.doc_ids))
-        bounds = (partial.reshape(_BLOCK_DOCS, -1) + block_bounds).ravel()
-        pivots, step = np.flatnonzero(bounds >= threshold), 2 * count
-        slots, scores = pivots[:0], partial[:0]
-        while len(pivots) > _GROWTH * step:
-            pivots, likeliest = np.split(pivots[np.argpartition(partial[pivots] + bounds[pivots], -step)], [-step])
-            slots, scores = np.append(slots, likeliest), np.append(scores, self._score(likeliest, partial, uses_long))
-            pivots, step = pivots[bounds[pivots] >= np.sort(scores)[-count]], _GROWTH * step
-        return np.concatenate([slots, pivots]), np.concatenate([scores, self._score(pivots, partial, uses_long)])
-
-    def _score(self, slots: np.ndarray, partial: np.ndarray, uses_long: np.ndarray) -> np.ndarray:
-        self.pivots_scored += len(slots)
-        return partial[slots] + self.long_impacts.take(slots, axis=0) @ uses_long
+        """The numbers of a query's pivots and their scores."""
+        blocks = self.short.blocks.join(short_lists).astype(np.intp)
+        is_open = np.bincount(blocks, self.short.maxima.join(short_lists), len(long_bounds)) + long_bounds >= threshold
+        opened = np.flatnonzero(is_open)
+        if not len(opened):
+            return opened, np.zeros(0)
+        docs, impacts = self.short.read(short_lists, np.flatnonzero(is_open.take(blocks)))
+        self.postings_read += len(docs)
+        pivots = (opened[:, None] * self.block_docs + np.arange(self.block_docs)).ravel()
+        known = np.bincount(docs, impacts, len(self.long_impacts)).take(pivots)
+        bounds = known + long_bounds.take(opened).repeat(self.block_docs)
+        long_lists = np.flatnonzero(uses_long)
+
+        def score(chosen: np.ndarray) -> np.ndarray:
+            return known[chosen] + self._read_long(pivots[chosen], long_lists)
+
+        waiting, step = np.flatnonzero(bounds >= threshold), 2 * count
+        scored, scores = waiting[:0], np.zeros(0)
+        while len(waiting) > _GROWTH * step:
+            order = waiting[np.argpartition(known[waiting] + bounds[waiting], -step)]
+            waiting, likeliest = order[:-step], order[-step:]
+            scored, scores = np.append(scored, likeliest), np.append(scores, score(likeliest))
+            waiting, step = waiting[bounds[waiting] >= np.sort(scores)[-count]], _GROWTH * step
+        return pivots[np.concatenate([scored, waiting])], np.concatenate([scores, score(waiting)])
+
+    def _read_long(self, docs: np.ndarray, long_lists: np.ndarray) -> np.ndarray:
+        impacts = self.long_impacts.take(docs[:, None] * self.long_impacts.shape[1] + long_lists)
+        self.pivots_scored += len(docs)
+        self.postings_read += np.count_nonzero(impacts > 0)
+        return impacts.sum(axis=1)

@@ -61,13 +61,32 @@ def test_many_shards_and_query_blocks_with_copies_and_odd_texts(spark, configure
     assert found == ranked_by_brute_force(docs, asked, 4)
 
 
-def test_most_documents_are_never_scored_in_full():
+def test_waves_over_parts_of_several_shards_neither_collect_nor_broadcast_a_query(spark, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(bm25, "_WAVE_GROWTH", 3)
+    docs = [(number, prose(random.Random(number % 170), 25)) for number in range(220)]
+    index = bm25.build_search_index(documents(spark, docs).repartition(10), shard_terms=150)
+    assert len(list(bm25._waves(index))) == 3 and index.shards.count() > 2 * index.parts
+
+    asked = documents(spark, docs[::9]).withColumnRenamed("doc_id", "query_id")
+    with monkeypatch.context() as forbidden:
+        for action in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+            forbidden.setattr(type(asked), action, None)
+        found = bm25.top_matches(index, asked, 3, block_docs=5)
+    assert tuples(found, "*") == ranked_by_brute_force(docs, docs[::9], 3)
+
+
+@pytest.mark.parametrize("long_lists, block_docs", [(1, 2), (40, 3), (600, 2)])
+def test_most_postings_are_never_read_and_most_documents_never_scored_in_full(monkeypatch, long_lists, block_docs):
+    monkeypatch.setattr(wand, "_LONG_LISTS", long_lists)
     dice = np.random.default_rng(2)
     shares = 0.9 / np.arange(1, 601) ** 0.7
     is_held = dice.random((600, 4000)) < shares[:, None]
     impacts = is_held * np.ceil(-np.log(shares)[:, None] * dice.uniform(8, 16, 4000))
     terms, docs = np.nonzero(impacts)
-    postings = wand.PostingLists(np.arange(4000), arrays.offsets_of(np.bincount(terms)), docs, impacts[terms, docs])
+    offsets = arrays.offsets_of(np.bincount(terms))
+    postings = wand.PostingLists(np.arange(4000), offsets, docs, impacts[terms, docs], block_docs)
     asked = np.array([dice.choice(600, 12, replace=False, p=shares / shares.sum()) for _ in range(64)])
     top = wand.TopHits(np.zeros(64), 5)
     postings.search(asked.ravel(), np.arange(65) * 12, top)
@@ -76,6 +95,12 @@ def test_most_documents_are_never_scored_in_full():
     assert top.doc_ids.tolist() == np.argsort(-scores, axis=1, kind="stable")[:, :5].tolist()
     assert postings.pivots_scored < 0.5 * np.count_nonzero(scores)
 
+    # An eighth of the documents gives the floors, as an earlier wave would.
+    postings.postings_read, later = 0, wand.TopHits(np.sort(scores[:, ::8])[:, -5], 5)
+    postings.search(asked.ravel(), np.arange(65) * 12, later)
+    assert later.doc_ids.tolist() == top.doc_ids.tolist()
+    assert postings.postings_read < 0.5 * is_held[asked].sum()
+
 
 @pytest.mark.parametrize("docs, asked", [([], [(1, "word")]), ([(1, None)], [(1, "word")]), ([(1, "word")], [])])
 def test_nothing_to_search_or_to_search_for(spark, docs, asked):
