@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuemill.llm.columns import ascii_lower
+from issuemill.llm.page_rank import page_rank
 from issuemill.operators.keyed import lookup
 from issuemill.sources.scratch import materialize
 
@@ -30,7 +32,7 @@ class Propagation:
     """How scores spread and decide.
 
     A host hands on ``damping`` of what it gets, until less than ``tolerance`` of each signal is still
-    to arrive at all hosts together. A host is blocked if its distrust exceeds its trust by more than
+    to arrive at any host. A host is blocked if its distrust exceeds its trust by more than
     ``threshold``. All are in units of a seed.
     """
 
@@ -55,7 +57,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, propagation: Propagation = Pr
     ``pages`` has ``page_id``, ``url`` and ``html``; ``rules`` has ``verdict``, ``host`` and ``path`` and
     may be of any size. A rule fits its host and all subdomains if the page's path starts with its
     own. The longest rule wins, then that of the longer host, then a block. Without one the host's
-    scores decide.
+    scores decide. They spread only until no verdict can change; ``host_scores`` gives them in full.
 
     A url that is null or has no ``://`` has an empty host and path, and is allowed. Null html has no
     links. Every row is judged, repeated or not; other columns are ignored, as are rules with a null.
@@ -69,7 +71,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, propagation: Propagation = Pr
     # A host is a seed to the extent that rules allow or block its pages.
     trusted, blocked = (F.count_if(F.col("rule.verdict") == verdict) / F.count("*") for verdict in (ALLOW, BLOCK))
     seeds = materialize(ruled.groupBy("host").agg(trusted.alias("trust"), blocked.alias("distrust")))
-    scored = lookup(ruled, host_scores(host_links(pages), seeds, propagation), "host").fillna(0, _SIGNALS)
+    scores = host_scores(host_links(pages), seeds, propagation, until_decided=True)
+    scored = lookup(ruled, scores, "host").fillna(0, _SIGNALS)
 
     by_graph = F.when(F.col("distrust") - F.col("trust") > propagation.threshold, BLOCK).otherwise(ALLOW)
     rule, verdict = F.concat("rule.host", "rule.path"), F.coalesce("rule.verdict", by_graph)
@@ -84,32 +87,43 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.where((F.col("origin") != "") & (F.col("origin") != F.col("target"))).distinct()
 
 
-def host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:
+def host_scores(
+    links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation(), until_decided: bool = False
+) -> DataFrame:
     """``trust`` and ``distrust`` of each ``host`` that either reaches, from seeds with the same three columns.
 
     A score is the seed value plus all that arrives over paths of any length. That is personalised
     PageRank, scaled so that a seed keeps its value and one threshold suits graphs of every size.
+    ``until_decided`` lets a host's scores fall short by more than the tolerance, if the rest could
+    not take it across the threshold.
     """
     # The two signals spread in the same steps, over two copies of the graph.
     along = links.select(F.lit("trust").alias("signal"), F.col("origin").alias("host"), F.col("target").alias("next"))
     edges = along.union(links.select(F.lit("distrust"), "target", "origin"))
-    node = ["signal", "host"]
-    edges = materialize(lookup(edges, edges.groupBy(*node).agg(F.count("*").alias("degree")), node))
-
-    state = seeds.unpivot("host", _SIGNALS, "signal", "score").where(F.col("score") > 0)
-    state, to_come = state.select(*node, "score", F.col("score").alias("gain")), float("inf")
-    while to_come >= propagation.tolerance:
-        passed = propagation.damping * F.col("gain") / F.col("degree")
-        arrived = lookup(edges, state.where(F.col("gain") > 0), node, "inner").select("signal", "next", passed, passed)
-        steps = state.withColumn("gain", F.lit(0.0)).union(arrived)
-        state = materialize(steps.groupBy(*node).agg(F.sum("score").alias("score"), F.sum("gain").alias("gain")))
-        # Many small gains can meet in one host, so only their sum bounds what all later steps add to a score.
-        moving = state.groupBy("signal").agg(F.sum("gain").alias("gain")).agg(F.max("gain")).first()[0] or 0.0
-        to_come = moving * propagation.damping / (1 - propagation.damping)
-
+    seeds = seeds.unpivot("host", _SIGNALS, "signal", "score").where(F.col("score") > 0)
+    is_done = partial(_is_decided if until_decided else _is_settled, propagation)
+    scores = page_rank(edges, seeds, _SIGNALS, propagation.damping, is_done)
     # Rounding hides the order in which the tasks happened to add.
-    totals = {name: F.sum(F.when(F.col("signal") == name, F.col("score")).otherwise(0)) for name in _SIGNALS}
-    return state.groupBy("host").agg(*(F.round(total, 9).alias(name) for name, total in totals.items()))
+    return scores.groupBy("host").agg(*(F.round(F.zeroifnull(_of(name, "score")), 9).alias(name) for name in _SIGNALS))
+
+
+def _of(signal: str, column: str) -> Column:
+    """A host's value for one signal, which is null if that has not reached it."""
+    return F.sum(F.when(F.col("signal") == signal, F.col(column)))
+
+
+def _is_settled(propagation: Propagation, scores: DataFrame, to_unreached: float) -> bool:
+    return to_unreached < propagation.tolerance and scores.where(F.col("to_come") >= propagation.tolerance).isEmpty()
+
+
+def _is_decided(propagation: Propagation, scores: DataFrame, to_unreached: float) -> bool:
+    """Whether every host is either settled, or further from the threshold than all that could still push it there."""
+    if to_unreached >= max(abs(propagation.threshold), propagation.tolerance):
+        return False
+    excess = F.zeroifnull(_of("distrust", "score")) - F.zeroifnull(_of("trust", "score")) - propagation.threshold
+    push = F.when(excess > 0, _of("trust", "to_come")).otherwise(_of("distrust", "to_come"))
+    is_open = F.coalesce(push, F.lit(to_unreached)) >= F.greatest(F.abs(excess), F.lit(propagation.tolerance))
+    return scores.groupBy("host").agg(is_open.alias("is_open")).where("is_open").isEmpty()
 
 
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ import random
 import numpy as np
 import pytest
 
-from issuemill.llm import queries, url_filter
+from issuemill.llm import page_rank, queries, url_filter
+from issuemill.sources.scratch import materialize
 from tests.builders import frame, tuples
+from tests.comparison import executed_plan
 from tests.llm.corpora import sample_rows, with_clashing_columns
 
 PAGES = "page_id bigint, url string, html string"
@@ -77,7 +79,9 @@ def test_distrust_that_a_hub_spreads_thinly_still_adds_up_further_on(spark):
     assert tuples(feeder, "verdict", "distrust") == [("block", 0.7225)]
 
 
-def test_scores_solve_the_page_rank_equations_on_a_graph_with_cycles_and_a_hub(spark):
+@pytest.mark.parametrize("piece_edges", [3, 10_000])
+def test_scores_solve_the_page_rank_equations_on_a_graph_with_cycles_and_a_hub(spark, monkeypatch, piece_edges):
+    monkeypatch.setattr(page_rank, "_PIECE_EDGES", piece_edges)
     dice, size, damping = random.Random(4), 30, 0.3
     edges = {(dice.randrange(size), dice.choice([0, dice.randrange(size)])) for _ in range(90)}
     seeds = np.array([[dice.choice([0, 0, 0.5, 1]) for _ in range(2)] for _ in range(size)], float)
@@ -97,6 +101,44 @@ def test_scores_solve_the_page_rank_equations_on_a_graph_with_cycles_and_a_hub(s
         assert found[:, signal] == pytest.approx(exact, abs=2e-4)
 
 
+def pairs_of_hosts(spark, hosts):
+    """Edges by which each of so many hosts links to one other and back, and a seed for each."""
+    nodes = spark.range(hosts).selectExpr("'trust' AS signal", "string(id) AS host", "string(id ^ 1) AS next")
+    return nodes, nodes.selectExpr("signal", "host", "1d AS score")
+
+
+def test_the_bound_on_what_is_to_come_holds_and_does_not_grow_with_the_graph(spark):
+    seen = []
+
+    def is_done(scores, to_unreached):
+        seen.append((*scores.selectExpr("min(score + to_come)", "max(score + to_come)").first(), to_unreached))
+        return len(seen) == 2
+
+    page_rank.page_rank(*pairs_of_hosts(spark, 2000), ["trust"], 0.85, is_done)
+    assert seen == [pytest.approx((1 / 0.15, 1 / 0.15, 0))] * 2
+
+
+def test_a_step_shuffles_the_gains_but_not_the_edges(spark):
+    edges, seeds = pairs_of_hosts(spark, 50)
+    graph = page_rank._Graph.of(edges, 0.85)
+    plan = executed_plan(graph.step(materialize(seeds.withColumnRenamed("score", "gain"))))
+    graph.lists.unpersist()
+    assert "Exchange" not in plan[plan.index("SortMergeJoin") : plan.index("InMemoryTableScan")]
+
+
+def test_scores_stop_circling_once_no_verdict_can_change(spark):
+    pages = [(1, "http://bad.org/", "<a href=//ally.org>"), (2, "http://ally.org/", "<a href=//bad.org>")]
+    ally = judged(spark, pages, [("block", "bad.org", "/")]).where("page_id = 2")
+    assert tuples(ally, "verdict", "distrust") == [("block", pytest.approx(sum(0.85**hops for hops in (1, 3, 5, 7))))]
+
+
+def test_distrust_goes_on_to_hosts_that_it_has_not_reached_yet(spark):
+    links = frame(spark, "origin string, target string", [(str(host + 1), str(host)) for host in range(10)])
+    seeds = frame(spark, "host string, trust double, distrust double", [("0", 0.0, 1.0)])
+    scores = url_filter.host_scores(links, seeds, url_filter.Propagation(damping=0.95), until_decided=True)
+    assert tuples(scores.where("host = '10'"), "distrust") == [(pytest.approx(0.95**10),)]
+
+
 def test_no_pages_and_no_rules(spark):
     assert judged(spark, []).isEmpty()
     assert tuples(judged(spark, [(1, "http://a.org/", "")], []), "rule", "verdict") == [(None, "allow")]
