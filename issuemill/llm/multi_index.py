@@ -42,7 +42,8 @@ class IndexSettings:
     The codebooks are fitted on at most ``sample_rows`` vectors, and sized for cells of ``cell_rows``.
     For ``trial_queries`` of those, the true ``neighbours`` are found by brute force, and searches then
     visit as many entries as it takes to meet ``recall`` of them. A task ranks about ``block_rows``
-    entries for at most about as many queries.
+    entries for at most about as many queries. With ``exact`` a search visits every entry instead,
+    and finds the true neighbours at the cost of brute force.
     """
 
     neighbours: int = 5
@@ -52,6 +53,7 @@ class IndexSettings:
     cell_rows: int = 32
     block_rows: int = 4096
     seed: int = 42
+    exact: bool = False
 
 
 @dataclass(frozen=True)
@@ -91,7 +93,8 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
     filled = entries.groupBy("cell").count().toArrow()
     sizes = np.zeros(centroids**2, np.int64)
     sizes[filled["cell"].to_numpy()] = filled["count"].to_numpy()
-    visits = _visits_for_recall(entries, sample[: settings.trial_queries], codebooks, sizes, settings)
+    trials = sample[: settings.trial_queries]
+    visits = count if settings.exact else _visits_for_recall(entries, trials, codebooks, sizes, settings)
     return MultiIndex(entries, codebooks, arrays.offsets_of(sizes), visits, settings)
 
 

@@ -48,6 +48,13 @@ def test_clustered_vectors_are_found_by_visiting_few_entries_in_small_blocks(spa
     assert 0.9 <= recall(multi_index.search(index, rows), vectors.astype(float), range(3000)) < 1
 
 
+def test_the_exact_setting_finds_every_true_neighbour_whatever_the_recall_asked_for(spark):
+    vectors = np.random.default_rng(4).normal(size=(400, 24)).astype("f4")
+    rows = frame(spark, EMBEDDINGS, list(enumerate(vectors.tolist())))
+    index = multi_index.build_index(rows, multi_index.IndexSettings(recall=0.1, cell_rows=4, exact=True))
+    assert recall(multi_index.search(index, rows), vectors.astype(float), range(400)) == 1
+
+
 def test_a_crowd_of_copies_is_spread_over_blocks_and_ties_go_to_the_smaller_id(spark):
     dice = np.random.default_rng(3)
     vectors = [[0.3, -0.7, 0.1] if number % 2 else dice.normal(size=3).tolist() for number in range(400)]
