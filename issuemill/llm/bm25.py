@@ -19,6 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,7 @@ _BLOCKS = "query_ids array<long>, floors binary, offsets binary, numbers binary,
 _HITS = "query_id long, doc_id long, score double"
 # With each wave, this many times as much of the index has been searched.
 _WAVE_GROWTH = 8
+_STEP_TERMS = 200_000
 
 
 @dataclass(frozen=True)
@@ -117,6 +119,8 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_terms: int) -> Iterator[pa.
             held, terms = [], 0
     if held:
         yield _invert(pa.Table.from_batches(held))
+    held.clear()
+    arrays.release_memory()
 
 
 def _invert(rows: pa.Table) -> pa.RecordBatch:
@@ -135,8 +139,8 @@ def _invert(rows: pa.Table) -> pa.RecordBatch:
             "lengths": arrays.pack_lists(lengths[by_length]),
             "terms": arrays.pack_lists(terms.dictionary),
             "holders": arrays.pack_lists(np.bincount(postings >> 32).astype(np.int32)),
-            "docs": arrays.pack_bytes(postings.astype(np.uint32)),
-            "uses": arrays.pack_bytes(np.diff(runs).astype(np.uint32)),
+            "docs": _compressed(postings.astype(np.uint32)),
+            "uses": _compressed(np.diff(runs).astype(np.uint32)),
         }
     )
 
@@ -182,11 +186,11 @@ def _pack_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.record_batch(
         {
             "query_ids": arrays.pack_lists(rows["query_id"].to_numpy()),
-            "floors": arrays.pack_bytes(rows["floor"].fill_null(0).to_numpy()),
-            "offsets": arrays.pack_bytes(offsets),
-            "numbers": arrays.pack_bytes(numbers),
+            "floors": _compressed(rows["floor"].fill_null(0).to_numpy()),
+            "offsets": _compressed(offsets),
+            "numbers": _compressed(numbers),
             "asked": arrays.pack_lists(terms.dictionary),
-            "rarities": arrays.pack_bytes(rarities),
+            "rarities": _compressed(rarities),
         }
     )
 
@@ -203,7 +207,7 @@ def _search_part(
         arrays.release_memory()
         if top is None:
             query_ids = tile["query_ids"].flatten().to_numpy().copy()
-            top = TopHits(arrays.unpack_bytes(tile["floors"], np.float64)[0], count)
+            top = TopHits(_expanded(tile["floors"], np.float64), count)
         search_shard(tile, top)
     if top is not None:
         hit = np.nonzero(top.scores)
@@ -211,23 +215,41 @@ def _search_part(
 
 
 def _search_shard(k1: float, b: float, mean_length: float, block_docs: int, tile: pa.RecordBatch, top: TopHits) -> None:
-    def packed(name: str, dtype: type) -> np.ndarray:
-        return arrays.unpack_bytes(tile[name], dtype)[0]
-
-    # Only the lists of terms that some query has are weighed.
     list_of = pc.index_in(tile["asked"].flatten(), tile["terms"].flatten()).fill_null(-1).to_numpy()
     is_listed = list_of >= 0
     if not is_listed.any():
         return
-    doc_ids, lengths, holders = (tile[name].flatten().to_numpy() for name in ("doc_ids", "lengths", "holders"))
-    starts, holders = arrays.offsets_of(holders)[list_of[is_listed]], holders[list_of[is_listed]]
-    wanted = arrays.ranges(starts, holders)
-    docs, uses = packed("docs", np.uint32)[wanted], packed("uses", np.uint32)[wanted]
+    arrays.release_memory()
+    # Only the lists of terms that some query has are weighed.
+    rarities = _expanded(tile["rarities"], np.float64)[is_listed]
+    postings = PostingLists(*_weighed(tile, list_of[is_listed], rarities, k1, b, mean_length), block_docs)
+    arrays.release_memory()
+
+    list_of = np.where(is_listed, np.cumsum(is_listed) - 1, -1)
+    numbers, offsets = _expanded(tile["numbers"], np.int32), _expanded(tile["offsets"], np.int64)
+    for part in arrays.blocks(np.diff(offsets), _STEP_TERMS):
+        own = offsets[part.start : part.stop + 1]
+        lists = list_of[numbers[own[0] : own[-1]]]
+        present = np.flatnonzero(lists >= 0)
+        postings.search(lists[present], np.searchsorted(present, own - own[0]), top, part.start)
+
+
+def _weighed(
+    shard: pa.RecordBatch, lists: np.ndarray, rarities: np.ndarray, k1: float, b: float, mean_length: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A shard's document ids, and the offsets, documents and impacts of some of its lists."""
+    doc_ids, lengths, holders = (shard[name].flatten().to_numpy() for name in ("doc_ids", "lengths", "holders"))
+    wanted = arrays.ranges(arrays.offsets_of(holders)[lists], holders[lists])
+    docs, uses = (_expanded(shard[name], np.uint32)[wanted] for name in ("docs", "uses"))
     impacts = uses * (k1 + 1) / (uses + (k1 * (1 - b + b * lengths / mean_length))[docs])
-    impacts *= np.repeat(packed("rarities", np.float64)[is_listed], holders)
-    impacts = np.ceil(impacts / SCORE_STEP) * SCORE_STEP
-    postings = PostingLists(doc_ids, arrays.offsets_of(holders), docs, impacts, block_docs)
+    impacts *= np.repeat(rarities / SCORE_STEP, holders[lists])
+    return doc_ids, arrays.offsets_of(holders[lists]), docs, np.ceil(impacts, out=impacts) * SCORE_STEP
+
+
+def _compressed(numbers: np.ndarray) -> pa.Array:
+    """Numbers as one binary value. It is compressed because a row is copied several times on its way to Python."""
+    return pa.array([zstandard.compress(numbers.tobytes(), level=1)], pa.binary())
+
 
-    lists = np.where(is_listed, np.cumsum(is_listed, dtype=np.int32) - 1, -1)[packed("numbers", np.int32)]
-    present = np.flatnonzero(lists >= 0)
-    postings.search(lists[present], np.searchsorted(present, packed("offsets", np.int64)), top)
+def _expanded(column: pa.Array, dtype: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(column[0].as_buffer()), dtype)

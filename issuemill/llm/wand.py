@@ -103,24 +103,24 @@ class PostingLists:
         self.long_number = np.full(len(lengths), -1, np.int16)
         self.long_number[longest] = np.arange(len(longest))
 
-        postings = arrays.ranges(offsets[longest], lengths[longest])
-        self.long_impacts = np.zeros((len(self.doc_ids), len(longest)))
-        self.long_impacts[docs[postings], np.repeat(np.arange(len(longest)), lengths[longest])] = impacts[postings]
-        maxima = self.long_impacts.reshape(-1, block_docs, len(longest)).max(axis=1)
-        self.long_maxima = (maxima.astype(np.float32) * _ROUNDING).T
-
         is_short = self.long_number < 0
         in_short = np.repeat(is_short, lengths)
         self.short = _ShortLists(arrays.offsets_of(lengths * is_short), docs[in_short], impacts[in_short], block_docs)
 
-    def search(self, lists: np.ndarray, offsets: np.ndarray, top: TopHits) -> None:
-        """Offer every document that may be among the best of a query, given the numbers of each query's lists."""
-        hopeful = np.flatnonzero(arrays.sums(self.list_maxima[lists], offsets) >= top.thresholds)
+        self.long_impacts = np.zeros((len(self.doc_ids), len(longest)))
+        for column, own in enumerate(map(slice, offsets[longest], offsets[longest + 1])):
+            self.long_impacts[docs[own], column] = impacts[own]
+        blocks = self.long_impacts.reshape(-1, block_docs, len(longest))
+        self.long_maxima = (blocks.max(axis=1).astype(np.float32) * _ROUNDING).T
+
+    def search(self, lists: np.ndarray, offsets: np.ndarray, top: TopHits, first: int = 0) -> None:
+        """Offer every document that may be among the best of a query, given the lists of those from ``first`` on."""
         counts = np.diff(offsets)
+        hopeful = np.flatnonzero(arrays.sums(self.list_maxima[lists], offsets) >= top.thresholds[first:][: len(counts)])
         for part in arrays.steps(len(hopeful), min(_STEP_QUERIES, _TABLE_CELLS // len(self.doc_ids) + 1)):
             queries = hopeful[part]
             owners = np.repeat(np.arange(len(queries)), counts[queries])
-            self._search_some(queries, owners, lists[arrays.ranges(offsets[queries], counts[queries])], top)
+            self._search_some(queries + first, owners, lists[arrays.ranges(offsets[queries], counts[queries])], top)
 
     def _search_some(self, queries: np.ndarray, owners: np.ndarray, lists: np.ndarray, top: TopHits) -> None:
         is_long = self.long_number[lists] >= 0
