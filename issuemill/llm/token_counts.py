@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from issuemill.llm.bpe import SPLIT_PATTERN
 from issuemill.llm.columns import text_or_empty
 from issuemill.llm.tokenizer_files import TokenizerFile, ids_of
-from issuemill.operators.keyed import lookup
 from issuemill.sources.scratch import materialize
 
 # A word with the white space before it. It always consists of whole pre-tokens and special strings.
@@ -50,7 +49,10 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, common_pre_tokens: i
         .groupBy("doc_id", F.when(F.col("pieces").isNull(), F.col("pre_token")).alias("pre_token"))
         .agg(F.coalesce(F.sum("pieces"), F.count("pre_token")).alias("frequency"), F.sum("size").alias("size"))
     )
-    counted = lookup(frequencies, lexicon.select("pre_token", "pieces"), "pre_token")
+    # Those rows need no partner. They are routed by their document, or one task would get a row of each.
+    route = F.when(F.col("pre_token").isNull(), F.hash("doc_id")).otherwise(F.hash("pre_token"))
+    pieces = lexicon.select(F.hash("pre_token").alias("route"), "pre_token", "pieces")
+    counted = frequencies.withColumn("route", route).join(pieces, ["route", "pre_token"], "left")
     tokens = F.col("frequency") * F.coalesce("pieces", F.lit(1))
     return counted.groupBy("doc_id").agg(F.sum("size").alias("n_bytes"), F.sum(tokens).alias("n_tokens"))
 
