@@ -105,7 +105,8 @@ def _train(
         features = stages[-1].vector(F.col("term_indexes"), F.col("weights"))
         examples = examples.union(synthetic.select(*_EXAMPLE, features))
     fitted_counts = oversampling.label_sizes(chosen)
-    boosters = fit_boosters(fitting_rows(examples, _EXAMPLE, sum(fitted_counts.values())), labels, settings)
+    fitted = fitting_rows(examples, _EXAMPLE, sum(fitted_counts.values()), stages[-1].width())
+    boosters = fit_boosters(fitted, labels, settings)
     return Training(TextClassifier.of(stages, labels, boosters), featured, real_counts, balanced_counts, fitted_counts)
 
 

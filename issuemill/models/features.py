@@ -38,6 +38,10 @@ class TermWeights(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     idf = Param(Params._dummy(), "idf", "each term's inverse document frequency", TypeConverters.toListFloat)
     numeric = Param(Params._dummy(), "numeric", "the columns that follow the terms", TypeConverters.toListString)
 
+    def width(self) -> int:
+        """The number of features: the terms and the numeric columns."""
+        return len(self.getOrDefault(self.idf)) + len(self.getOrDefault(self.numeric))
+
     def vector(self, term_indexes: Column, values: Column) -> Column:
         """The vector with these values for these terms."""
         return sparse_vector(len(self.getOrDefault(self.idf)), term_indexes, values)
