@@ -18,15 +18,16 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.llm.columns import named, word_count
 from issuemill.operators.keyed import broadcast_if_few
-from issuemill.sources.scratch import materialize
+from issuemill.operators.running import number_rows
+from issuemill.sources.scratch import materialize, materialize_measured
 
-# Gives the weight of a source from its name, on a table that has one row for each source.
-Weights = Callable[[Column], Column]
+# Adds a ``weight``, which counts to 18 decimal places, to a table that has the ``name`` of each source.
+Weights = Callable[[DataFrame], DataFrame]
 
 _CONSTRAINTS = 2
 # A team has at least so many units, which weigh so many times the largest unit, or they could not make up for it.
@@ -39,20 +40,23 @@ _CLOSE_ENOUGH = 1e-3
 
 def weights_by_name(weights: Mapping[str | None, float]) -> Weights:
     """The given weights. A source that is not listed weighs nothing."""
-    return lambda source: F.coalesce(
-        *(F.when(source.eqNullSafe(name), float(weight)) for name, weight in weights.items()), F.lit(0.0)
-    )
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        listed = (F.when(F.col("name").eqNullSafe(name), float(weight)) for name, weight in weights.items())
+        return sources.withColumn("weight", F.coalesce(*listed, F.lit(0.0)))
+
+    return weigh
 
 
 def weights_in_turn(cycle: Sequence[float]) -> Weights:
     """Weights dealt from a repeating cycle to the sources in order of code points, the null source last."""
-    weights = F.lit([float(weight) for weight in cycle])
 
-    def weight(source: Column) -> Column:
-        place = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-        return F.get(weights, place % len(cycle))
+    def weigh(sources: DataFrame) -> DataFrame:
+        placed = number_rows(sources, [], [F.col("name").isNull(), "name"], "place")
+        weight = F.get(F.lit([float(weight) for weight in cycle]), ((F.col("place") - 1) % len(cycle)).cast("int"))
+        return placed.withColumn("weight", weight).drop("place")
 
-    return weight
+    return weigh
 
 
 def plan_mix(
@@ -78,7 +82,7 @@ def plan_mix(
         raise ValueError(f"A lot must hold at least {2 * _CONSTRAINTS} documents")
     size = word_count(F.col("text")) if size is None else F.coalesce(size.cast("long"), F.lit(0))
     units = materialize(docs.groupBy("doc_id", "source").agg(F.sum(size).alias("size")))
-    sources = broadcast_if_few(_targets(units, weights, share, max_epochs))
+    sources = broadcast_if_few(source_targets(units, weights, share, max_epochs))
     epochs = F.least(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), F.lit(float(max_epochs)))
     undecided = units.join(sources, F.col("source").eqNullSafe(F.col("name"))).select(
         *units.columns, "source_size", "target", "rivals", epochs.alias("copies")
@@ -102,25 +106,29 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
-def _targets(units: DataFrame, weights: Weights, share: float, max_epochs: float) -> DataFrame:
-    """Each source's ``name``, ``source_size``, ``target`` and number of documents (``rivals``).
+def source_targets(units: DataFrame, weights: Weights, share: float = 1.0, max_epochs: float = 3.0) -> DataFrame:
+    """Each source's ``name``, ``source_size``, ``target`` and number of rows (``rivals``), from their ``size``.
 
-    Sources reach their cap in the order of cap per weight. Supposing that all before a source are
-    capped gives a size per weight for the rest, and the true one is the largest of those.
+    A target is the source's weight times a common level, or its cap if that is less. Each pass over
+    the sources raises the level by what the capped ones cannot take, until no further one is capped.
+    That is Newton's method, so few passes are needed, and no task ever holds all sources.
     """
-    sources = units.groupBy(F.col("source").alias("name")).agg(
+    sizes = units.groupBy(F.col("source").alias("name")).agg(
         F.sum("size").alias("source_size"), F.count("*").alias("rivals")
     )
-    sources = sources.withColumn("weight", weights(F.col("name")))
-    cap = F.when(F.col("weight") > 0, F.col("source_size") * float(max_epochs)).otherwise(0.0)
-    order = Window.orderBy(F.try_divide(cap, "weight"), "name")
-    first, last = Window.unboundedPreceding, Window.unboundedFollowing
-    so_far, everything = order.rowsBetween(first, 0), order.rowsBetween(first, last)
-    size_left = F.sum("source_size").over(everything) * share - (F.sum(cap).over(so_far) - cap)
-    weight_left = F.sum("weight").over(everything) - (F.sum("weight").over(so_far) - F.col("weight"))
-    sources = sources.withColumn("level", F.try_divide(size_left, weight_left))
-    target = F.least(cap, F.max("level").over(everything) * F.col("weight"))
-    return sources.select("name", "source_size", target.alias("target"), "rivals")
+    # Decimals add up alike in any order, which a repeatable plan depends on.
+    size, weight = F.col("source_size"), F.col("weight").cast("decimal(38, 18)")
+    sources, whole = materialize_measured(weights(materialize(sizes)), size=F.sum(size), weight=F.sum(weight))
+    cap, wanted = size * float(max_epochs), share * (whole["size"] or 0)
+
+    level, capped_size, capped_weight = 0.0, 0, 0
+    while free_weight := (whole["weight"] or 0) - capped_weight:
+        level = max(level, (wanted - max_epochs * capped_size) / float(free_weight))
+        capped, earlier_weight = sources.where(level * F.col("weight") > cap), capped_weight
+        capped_size, capped_weight = capped.agg(F.zeroifnull(F.sum(size)), F.zeroifnull(F.sum(weight))).first()
+        if capped_weight == earlier_weight:
+            break
+    return sources.select("name", "source_size", F.least(cap, level * F.col("weight")).alias("target"), "rivals")
 
 
 def _fly_lots(units: DataFrame, lot_size: int, seed: int, level: int) -> DataFrame:

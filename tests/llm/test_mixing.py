@@ -95,6 +95,24 @@ def test_a_hot_source_is_flown_in_lots_and_lands_alike_in_any_layout(spark):
     assert dict(taken) == pytest.approx(reshared_targets(sizes, weights), abs=50)
 
 
+def test_many_sources_get_their_targets_without_meeting_in_one_task(spark, tiny_slices, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    dice = random.Random(8)
+    names = [*sorted(f"{dice.choice('aZé～😀')}{number}.org" for number in range(3000)), None]
+    sizes = {name: int(dice.paretovariate(0.8)) - 1 for name in names}
+    units = frame(spark, "source string, size bigint", list(sizes.items()))
+    targets = mixing.source_targets(units, mixing.weights_in_turn((5, 2, 1)))
+    expected = reshared_targets(sizes, {name: (5, 2, 1)[place % 3] for place, name in enumerate(names)})
+    assert dict(tuples(targets, "name", "target")) == pytest.approx(expected)
+    assert max(Counter(tuples(targets, F.spark_partition_id())).values()) < len(names) / 2
+
+
+def test_sources_that_cannot_fill_the_mix_all_stop_at_their_cap(spark):
+    units = frame(spark, "source string, size bigint", [("a", 1), ("b", 10), ("unlisted", 1000)])
+    targets = mixing.source_targets(units, mixing.weights_by_name({"a": 0.9, "b": 0.001}))
+    assert tuples(targets, "name", "target") == [("a", 3), ("b", 30), ("unlisted", 0)]
+
+
 def test_odd_rows_are_planned_and_repeated_whole(spark):
     rows = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", "z"), (2, "b", None), (3, "b", ""), (4, None, "w " * 95)]
     docs = with_clashing_columns(frame(spark, DOCS, rows))
