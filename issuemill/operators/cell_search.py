@@ -3,28 +3,50 @@
 A query is first scored against the nearest cells only. That is the approximate answer. The exact
 one goes on to those other cells that, by the triangle inequality, could still hold an issue as good
 as the query's last. Cells are chosen from the index's entries, and only the chosen ones are opened.
+
+No row is made for a query and a cell. Queries are packed into blocks and cells into parts, and each is
+written once to the shared folder. A task reads one block and one part, and works out which meet.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from issuemill.domain import DEFAULT_SEED
 from issuemill.functions.arrays import matrix
-from issuemill.operators.keyed import lookup, top_per_key
+from issuemill.operators.keyed import broadcast_if_few, lookup, top_per_key
 from issuemill.operators.sampling import sample_rows
-from issuemill.operators.tiles import SCORE_DECIMALS, TileSize, best_matches, in_tiles, tile_matches
-from issuemill.sources.scratch import materialize, materialize_measured
+from issuemill.operators.tiles import (
+    BATCH_CELLS,
+    MATCHES,
+    SCORE_DECIMALS,
+    TileSize,
+    best_columns,
+    best_matches,
+    best_pairs,
+    in_tiles,
+    match_table,
+)
+from issuemill.sources.scratch import materialize, materialize_counted, materialize_measured
 from issuemill.sources.vector_index import VectorIndex
 
-_CHOOSING_PAIRS = 1 << 20
+# A score that is this much below another may still be rounded to the same value.
+_TIE = 2 * 10.0**-SCORE_DECIMALS
+# Products of different shapes give cosines that differ by far less than this.
+_COSINE_ERROR = 1e-9
+_LEAST_TASK_ROWS = 2048
+_STEP_SCORES = 1 << 18
+# A task keeps only the best of its matches, and raises the floors, once it has this many lists for each query.
+_HELD_LISTS = 2
 # A centre that is shorter than this tells nothing about the directions of its members.
 _LEAST_CENTRE_LENGTH = 1e-3
 
@@ -34,13 +56,14 @@ class Search:
     """How many cells the first pass scores.
 
     An exact search starts with ``first_cells``. An approximate one scores as many as it takes to find
-    the share ``recall`` of the best issues of ``checked_queries`` random queries.
+    the share ``recall`` of the best issues of ``checked_queries`` random queries. A ``tile`` is one
+    block of queries and one part of the index, which spans many cells.
     """
 
     first_cells: int = 4
     recall: float = 0.96
     checked_queries: int = 1000
-    tile: TileSize = TileSize(queries=8192, items=32_768)
+    tile: TileSize = TileSize(queries=32_768, items=131_072)
     seed: int = DEFAULT_SEED
 
 
@@ -66,7 +89,13 @@ class CellSearch:
         self._stock = materialize(stock.join(index.entries().withColumnRenamed("issue_id", "item_id"), "item_id"))
         self._barred = lookup(barred, self._stock.drop("squared_distance"), "item_id", "inner")
         extent = F.count("*").alias("members"), F.max("squared_distance").alias("farthest")
-        self._cones = materialize(self._stock.groupBy(*keys, "cell").agg(*extent)).withColumn("item_id", F.col("cell"))
+        # A cell's members take the places after those of the cells before it, and every so many places make a part.
+        start = F.sum("members").over(Window.partitionBy(*keys).orderBy("cell")) - F.col("members")
+        cones = self._stock.groupBy(*keys, "cell").agg(*extent).withColumns({"item_id": F.col("cell"), "start": start})
+        self._cones, self._stocked = materialize_measured(
+            cones, total=F.zeroifnull(F.sum("members")), most=F.zeroifnull(F.max(F.col("start") + F.col("members")))
+        )
+        self._opened: tuple[set[int], DataFrame] | None = None
 
     def best(self, queries: DataFrame, exact: bool) -> DataFrame:
         """``query_id``, ``position``, ``item_id`` and ``match_score``, which is (1 + cosine) / 2.
@@ -74,14 +103,24 @@ class CellSearch:
         Queries have an id, the keys, a unit ``vector``, and as ``load`` a bound on their barred items.
         They are read several times. Ties go to the lowest id.
         """
-        found = self._exactly(queries) if exact else self._score_pass(queries, self._cells_for_recall(queries))
+        found = self._exactly(queries) if exact else self._approximately(queries)
         match_score = F.greatest(F.least("score", F.lit(1.0)), F.lit(0.0)).alias("match_score")
         return best_matches(found, self._size).select("query_id", "position", "item_id", match_score)
 
     def _exactly(self, queries: DataFrame) -> DataFrame:
-        near = materialize(best_matches(self._score_pass(queries, self._search.first_cells), self._size))
-        last = near.where(F.col("position") == self._size).select("query_id", F.col("score").alias("score_to_beat"))
-        return near.drop("position").union(self._score_pass(queries.join(last, "query_id"), self._search.first_cells))
+        return self._score_pass(self._with_floors(queries), len(self._index.cells))
+
+    def _approximately(self, queries: DataFrame) -> DataFrame:
+        cells = self._cells_for_recall(queries)
+        # Without floors, each part that a query visits would return a full list.
+        is_spread = cells > self._search.first_cells and self._stocked["most"] > self._search.tile.items
+        return self._score_pass(self._with_floors(queries) if is_spread else queries, cells)
+
+    def _with_floors(self, queries: DataFrame) -> DataFrame:
+        """Add as ``floor`` the last score of a full list from the first cells, which no final match falls below."""
+        near = best_matches(self._score_pass(queries, self._search.first_cells), self._size)
+        floors = near.where(F.col("position") == self._size).select("query_id", F.col("score").alias("floor"))
+        return queries.join(floors, "query_id", "left")
 
     def _cells_for_recall(self, queries: DataFrame) -> int:
         """Answer a few queries exactly, and see among how many nearest cells their best issues lie."""
@@ -99,22 +138,46 @@ class CellSearch:
             ranks += [(closeness >= own).sum() for own in closeness[np.searchsorted(cells, best_cells)]]
         return int(np.quantile(ranks or [1], self._search.recall, method="higher"))
 
-    def _score_pass(self, queries: DataFrame, first_cells: int) -> DataFrame:
-        """The matches in each query's first cells or, if it has a ``score_to_beat``, in the others that may do so."""
-        index, cell = self._index, [*self._keys, "cell"]
+    def _score_pass(self, queries: DataFrame, nearest: int) -> DataFrame:
+        """The best matches of each part in each query's ``nearest`` cells, none below its ``floor`` if it has one."""
+        index, keys, tile = self._index, list(self._keys), self._search.tile
+        floor = F.coalesce("floor", F.lit(-1.0)) if "floor" in queries.columns else F.lit(-1.0)
+        queries = queries.select("query_id", *keys, "vector", "load", floor.alias("floor"))
+        queries, asked = materialize_counted(queries)
+        # Few queries get smaller blocks, so that every core has a task.
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        block = min(tile.queries, max(asked // cores + 1, _LEAST_TASK_ROWS))
+
         # While cells are chosen, a tile holds all of them.
-        choosing_tile = TileSize(queries=_CHOOSING_PAIRS // (len(index.cells) + 1) + 1, items=len(index.cells) + 1)
-        visit = queries.select("query_id", *self._keys, "vector", F.lit(None).cast("int").alias("cell")).schema
-        choose = partial(_choose_cells, index.cells, index.centres, self._size, first_cells, visit.names[:-1])
-        visits = in_tiles(queries, self._cones, self._keys, choosing_tile).applyInArrow(choose, visit)
-        visits, visited = materialize_measured(visits, cells=F.collect_set("cell"))
+        tiles = in_tiles(queries, self._cones, keys, TileSize(block, len(index.cells) + 1), self._barred)
+        schema = queries.select(keys).schema.add("block", "binary").add("barred", "binary")
+        pack = partial(_pack_block, index.cells, index.centres, self._size, nearest, keys)
+        blocks = tiles.applyInArrow(pack, schema.add("cells", ArrayType(IntegerType())))
+        blocks = materialize(blocks.repartition(asked // max(block, _LEAST_TASK_ROWS) + 1))
+        visited = blocks.select(F.explode("cells").alias("cell")).agg(F.collect_set("cell")).first()[0]
 
-        opened = index.vectors(visited["cells"]).select(F.col("issue_id").alias("item_id"), "vector")
-        items = self._stock.select("item_id", *cell).join(opened, "item_id")
-        if self._most_barred is not None:
-            items = top_per_key(items, [*cell, "vector"], ["item_id"], self._size + self._most_barred).drop("position")
-        items = materialize(items)
-        return tile_matches(visits, items, cell, _match_scores, self._size, self._search.tile, self._barred)
+        pairs = self._parts(set(visited)).join(blocks.drop("cells").hint("shuffle_replicate_nl"), keys)
+        search = partial(_search_parts, index.cells, index.centres, self._size)
+        return pairs.select("block", "barred", "items").mapInArrow(search, MATCHES)
+
+    def _parts(self, cells: set[int]) -> DataFrame:
+        """The keys and packed ``items`` of each part, with at least these cells. Passes share them where they can."""
+        if self._opened is None or not cells <= self._opened[0]:
+            keys, cell, part_items = list(self._keys), [*self._keys, "cell"], self._search.tile.items
+            opened = self._index.vectors(sorted(cells)).select(F.col("issue_id").alias("item_id"), "vector")
+            items = self._stock.select("item_id", *cell, "squared_distance").join(opened, "item_id")
+            if self._most_barred is not None:
+                items = top_per_key(items, [*cell, "vector"], ["item_id"], self._size + self._most_barred)
+            place = F.col("start") + F.pmod(F.xxhash64("item_id"), F.col("members"))
+            placed = lookup(items, broadcast_if_few(self._cones.select(*cell, "start", "members")), cell, "inner")
+            part = F.floor(place / part_items).alias("part")
+            placed = placed.select(*cell, "item_id", "squared_distance", "vector", part)
+            partitions = self._stocked["total"] // max(part_items, _LEAST_TASK_ROWS) + 1
+            home = F.pmod(F.hash(*keys) + F.col("part"), F.lit(partitions)).cast("int")
+            parts = placed.withColumn("home", home).repartitionById(partitions, "home").groupBy("home", *keys, "part")
+            schema = placed.select(keys).schema.add("items", "binary")
+            self._opened = cells, materialize(parts.applyInArrow(lambda rows: _pack_part(keys, rows), schema))
+        return self._opened[1]
 
 
 def _axes(centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,37 +186,134 @@ def _axes(centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return centres / lengths[:, None], lengths
 
 
-def _choose_cells(
-    cells: np.ndarray,
-    centres: np.ndarray,
-    size: int,
-    first_cells: int,
-    columns: list[str],
-    queries: pa.Table,
-    cones: pa.Table,
+def _visits(
+    closeness: np.ndarray, reaches: np.ndarray, floors: np.ndarray, lengths: np.ndarray, farthest: np.ndarray
+) -> np.ndarray:
+    """Whether each cell is within each query's reach and may hold its floor, given the cosines of their axes.
+
+    A cell's issues lie in a cone around its axis, whose rim is the ``farthest`` one. Those that reach a
+    floor lie in a cone around the query. The two meet if the axes are no farther apart than both widths.
+    """
+    rims = np.where(lengths > _LEAST_CENTRE_LENGTH, (1 + lengths**2 - farthest) / (2 * lengths), -1).clip(-1, 1)
+    wanted = (2 * (floors[:, None] - _TIE) - 1).clip(-1, 1)
+    both_widths = wanted * rims - np.sqrt(1 - wanted**2) * np.sqrt(1 - rims**2)
+    return (closeness >= reaches[:, None]) & ((wanted <= -rims) | (closeness >= both_widths - _COSINE_ERROR))
+
+
+def _pack_block(
+    cells: np.ndarray, centres: np.ndarray, size: int, nearest: int, keys: list[str], queries: pa.Table, rows: pa.Table
 ) -> pa.Table:
-    """Pair queries with cells. A cell's issues lie in a cone around its axis, whose rim is the ``farthest`` one."""
-    cones = cones.sort_by("cell")
-    chosen = np.zeros((queries.num_rows, cones.num_rows), dtype=bool)
-    if queries.num_rows:
-        axes, lengths = _axes(centres[np.searchsorted(cells, cones["cell"].to_numpy())])
-        angles = np.arccos((matrix(queries["vector"]) @ axes.T).clip(-1, 1))
-        nearest_first = np.argsort(angles.round(9), axis=1, kind="stable")
-        members = cones["members"].to_numpy()[nearest_first]
-        # The first pass goes on until it has enough issues even if all barred ones are among them.
-        is_needed = members.cumsum(axis=1) - members < queries["load"].to_numpy()[:, None] + size
-        np.put_along_axis(chosen, nearest_first, is_needed | (np.arange(cones.num_rows) < first_cells), axis=1)
-        if "score_to_beat" in queries.column_names:
-            rims = (1 + lengths**2 - cones["farthest"].to_numpy()) / (2 * lengths)
-            widths = np.where(lengths > _LEAST_CENTRE_LENGTH, np.arccos(rims.clip(-1, 1)), np.pi)
-            to_tie = queries["score_to_beat"].to_numpy()[:, None] - 2 * 10.0**-SCORE_DECIMALS
-            chosen = ~chosen & ((1 + np.cos(np.maximum(angles - widths, 0))) / 2 >= to_tie)
-    rows, places = np.nonzero(chosen)
-    return queries.select(columns).take(rows).append_column("cell", cones["cell"].take(places))
-
-
-def _match_scores(queries: pa.Table, items: pa.Table) -> Callable[[slice], np.ndarray]:
+    """Queries as one row, with the cells that they visit. A query's ``reach`` is the cosine of its last cell."""
+    cones, barred = rows.filter(rows["query_id"].is_null()), rows.select(["query_id", "item_id"]).drop_null()
+    axes, lengths = _axes(centres[np.searchsorted(cells, cones["cell"].to_numpy())])
+    reaches, is_visited = np.full(len(queries), -np.inf), np.zeros(len(cones), bool)
+    farthest, step = cones["farthest"].to_numpy(), BATCH_CELLS // (len(cones) + 1) + 1
+    for first in range(0, len(queries), step):
+        some, reach = queries.slice(first, step), reaches[first : first + step]
+        closeness = matrix(some["vector"]) @ axes.T
+        if nearest < len(cones):
+            # A query goes on until it has enough issues even if all barred ones are among them.
+            needed = some["load"].to_numpy() + size
+            reach[:] = _last_cosines(closeness, cones["members"].to_numpy(), needed, nearest) - _COSINE_ERROR
+        if not is_visited.all():
+            is_visited |= _visits(closeness, reach, some["floor"].to_numpy(), lengths, farthest).any(axis=0)
+    block = queries.select(["query_id", "vector", "floor"]).append_column("reach", pa.array(reaches))
+    visited = pa.array([cones["cell"].to_numpy()[is_visited]], pa.list_(pa.int32()))
+    return _keyed_row(queries.select(keys), block=_packed(block), barred=_packed(barred), cells=visited)
+
+
+def _last_cosines(closeness: np.ndarray, members: np.ndarray, needed: np.ndarray, nearest: int) -> np.ndarray:
+    """For each query, the cosine of the last of its ``nearest`` cells, or of as many more as hold ``needed`` issues."""
+    last = max(nearest, 1) - 1
+    chosen = np.argpartition(-closeness, last, axis=1)[:, : last + 1]
+    last_cells, is_short = chosen[:, last].copy(), members[chosen].sum(axis=1) < needed
+    order = np.argsort(-closeness[is_short], axis=1)
+    places = (members[order].cumsum(axis=1) < needed[is_short, None]).sum(axis=1).clip(max=len(members) - 1)
+    last_cells[is_short] = order[np.arange(len(order)), places]
+    return closeness[np.arange(len(closeness)), last_cells]
+
+
+def _pack_part(keys: list[str], items: pa.Table) -> pa.Table:
+    ordered = items.select(["cell", "item_id", "squared_distance", "vector"])
+    ordered = ordered.sort_by([("cell", "ascending"), ("item_id", "ascending")])
+    return _keyed_row(items.select(keys), items=_packed(ordered))
+
+
+def _search_parts(
+    cells: np.ndarray, centres: np.ndarray, size: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for tile in zip(*batch.columns):
+            sides = (pa.ipc.open_stream(side.as_buffer()).read_all() for side in tile)
+            yield from _search_part(cells, centres, size, *sides).to_batches()
+
+
+def _search_part(
+    cells: np.ndarray, centres: np.ndarray, size: int, queries: pa.Table, barred: pa.Table, items: pa.Table
+) -> pa.Table:
+    """Each query's ``size`` best matches among the items, cell by cell."""
     # With a 1 put before both sides' unit vectors, half their product is (1 + cosine) / 2.
     left, right = (np.insert(matrix(side["vector"]), 0, 1.0, axis=1) for side in (queries, items))
-    halved = np.ascontiguousarray(right.T / 2)
-    return lambda batch: left[batch] @ halved
+    right /= 2
+    reaches, floors = queries["reach"].to_numpy(), queries["floor"].to_numpy().copy()
+    item_ids, (barred_rows, barred_columns) = items["item_id"].to_numpy(), _barred_scores(queries, barred, items)
+    own_cells, starts, members = np.unique(items["cell"].to_numpy(), return_index=True, return_counts=True)
+    axes, lengths = _axes(centres[np.searchsorted(cells, own_cells)])
+    rims = np.maximum.reduceat(items["squared_distance"].to_numpy(), starts)
+
+    found, held = [(np.empty(0, int), np.empty(0, int), np.empty(0))], 0
+    for start, end, axis, length, farthest in zip(starts, starts + members, axes, lengths, rims):
+        visitors = np.flatnonzero(_visits(left[:, 1:] @ axis[:, None], reaches, floors, length, farthest))
+        in_cell, step = slice(*np.searchsorted(barred_columns, [start, end])), _STEP_SCORES // (end - start) + 1
+        for first in range(0, len(visitors), step):
+            rows = visitors[first : first + step]
+            scores = left[rows] @ right[start:end].T
+            places = np.searchsorted(rows, barred_rows[in_cell]).clip(max=len(rows) - 1)
+            is_barred = rows[places] == barred_rows[in_cell]
+            scores[places[is_barred], barred_columns[in_cell][is_barred] - start] = -np.inf
+            places, columns = _contenders(scores, floors[rows] - _TIE, size)
+            found.append((rows[places], item_ids[start + columns], scores[places, columns]))
+            held += len(places)
+            if held > _HELD_LISTS * size * len(queries):
+                found, held = [best_pairs(*map(np.concatenate, zip(*found)), size)], 0
+                owners, _, best = found[0]
+                is_last = np.arange(len(owners)) - np.searchsorted(owners, owners) == size - 1
+                floors[owners[is_last]] = best[is_last]
+    owners, *matches = best_pairs(*map(np.concatenate, zip(*found)), size)
+    return match_table(queries["query_id"].to_numpy()[owners], *matches)
+
+
+def _contenders(scores: np.ndarray, least: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the scores that reach their row's ``least``; if they are many, only each row's best."""
+    is_good = scores >= least[:, None]
+    if np.count_nonzero(is_good) <= size * len(scores):
+        return np.divmod(np.flatnonzero(is_good), scores.shape[1])
+    columns, best = best_columns(scores, size)
+    rows, places = np.nonzero(best >= least[:, None])
+    return rows, columns[rows, places]
+
+
+def _barred_scores(queries: pa.Table, barred: pa.Table, items: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The places among the queries, and the ascending ones among the items, of the barred pairs of both."""
+    places = {
+        "row": pc.index_in(barred["query_id"], queries["query_id"]),
+        "column": pc.index_in(barred["item_id"], items["item_id"]),
+    }
+    present = pa.table(places).drop_null().sort_by("column")
+    return present["row"].to_numpy(), present["column"].to_numpy()
+
+
+def _packed(table: pa.Table) -> pa.Array:
+    """A table as one binary value."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table.combine_chunks())
+    return pa.array([sink.getvalue().to_pybytes()], pa.binary())
+
+
+def _keyed_row(keys: pa.Table, **values: pa.Array) -> pa.Table:
+    """One row of a group's keys and some values, or none for an empty group."""
+    row = keys.slice(0, 1)
+    for name, value in values.items():
+        row = row.append_column(name, value.slice(0, len(row)))
+    return row
