@@ -4,11 +4,15 @@ A neighbour's neighbour is likely to be a neighbour. In each pass, every row's n
 the rows that have it among theirs form a small *circle* whose members are compared with each other.
 Each pass also adds circles of rows that lie together in a fresh random ordering, which start the
 search and lead it out of dead ends. So a pass costs the same for each row at any size.
+
+A vector is shuffled once for each circle that it is in. So a large label starts with passes in which each
+row is in a single *wide* block of bounded size, and goes on to circles only if those stall.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count as counting
@@ -16,13 +20,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from issuemill.domain import DEFAULT_SEED
 from issuemill.functions.arrays import ragged, ranges
 from issuemill.functions.hashing import draw, unit_interval
-from issuemill.operators.keyed import lookup, top_per_key
+from issuemill.operators.keyed import broadcast_if_few, lookup, top_per_key
+from issuemill.operators.prefix_filter import nearest_in_tile
 from issuemill.operators.running import number_rows
 from issuemill.operators.tiles import MATCHES, best_matches, best_pairs, match_table
 from issuemill.session import shuffle_partitions
@@ -34,6 +39,11 @@ log = logging.getLogger(__name__)
 _LOT_MEMBERS = 40_000
 # A pass that takes less than this share off the excess distance has stalled.
 _LEAST_PROGRESS = 0.1
+# A label has at least so many wide blocks, of about so many rows at most. Each must fill so many lists of candidates.
+_WIDE_BLOCKS, _WIDE_ROWS, _WIDE_LISTS = 8, 8192, 25
+# Near rows mostly share their very heaviest terms, which this power of the weights favours.
+_WIDE_POWER = 8
+_FEW_WINNERS = 200_000
 
 
 class SearchStalled(RuntimeError):
@@ -65,13 +75,18 @@ def descend(vectors: DataFrame, exact: DataFrame, count: int, effort: Approximat
     checked = F.broadcast(materialize(labelled.join(F.broadcast(exact), "query_id", "left_semi")))
     least, excess, width = _distance_sums(exact, checked), np.inf, max(effort.width, count)
     graph, labels = None, list(least)
+    wide = {label for label in labels if min(sizes[label] // _WIDE_BLOCKS, _WIDE_ROWS) >= _WIDE_LISTS * width}
     for number in counting():
-        active = vectors.where(F.col("label").isin(labels))
-        circles = [_blocks(active, sizes, number, max(effort.block_rows, width + 1), effort.seed)]
-        circles.append(_copies(active) if graph is None else _neighbourhoods(graph, active, width, number - 1))
-        members = sum(sizes[label] for label in labels) * (2 * width + 2)
-        found = _compare(reduce(DataFrame.union, circles), active, width, members).withColumn("born", F.lit(number))
-        graph = _improved(graph, found, width)
+        found = []
+        if in_wide := {label: sizes[label] for label in labels if label in wide}:
+            found.append(_compare_wide(vectors, in_wide, number, width, effort.seed))
+        if in_circles := [label for label in labels if label not in wide]:
+            active = vectors.where(F.col("label").isin(in_circles))
+            circles = [_blocks(active, sizes, number, max(effort.block_rows, width + 1), effort.seed)]
+            circles.append(_copies(active) if graph is None else _neighbourhoods(graph, active, width, number - 1))
+            members = sum(sizes[label] for label in in_circles) * (2 * width + 2)
+            found.append(_compare(reduce(DataFrame.union, circles), active, width, members))
+        graph = _improved(graph, reduce(DataFrame.union, found).withColumn("born", F.lit(number)), width)
 
         best = graph.where(F.col("position") <= count).drop("born")
         sums = _distance_sums(best, checked)
@@ -81,9 +96,13 @@ def descend(vectors: DataFrame, exact: DataFrame, count: int, effort: Approximat
         before, excess = excess, max(sums[label] / (least[label] or np.finfo(float).tiny) - 1 for label in labels)
         log.info("Pass %d with %d candidates leaves %s up to %.1f%% too far", number, width, labels, 100 * excess)
         if excess >= before * (1 - _LEAST_PROGRESS):
-            if width >= effort.max_width:
+            if in_wide:
+                # No circle has seen any of these matches yet, so they all count as new.
+                wide, graph = set(), graph.withColumn("born", F.lit(number))
+            elif width >= effort.max_width:
                 break
-            width = min(2 * width, effort.max_width)
+            else:
+                width = min(2 * width, effort.max_width)
     if excess > effort.allowed_error:
         raise SearchStalled(f"The neighbours of {labels} stay {excess:.1%} farther than the exact ones")
     log.warning("The neighbours of %s miss their tolerance, but are only %.1f%% too far", labels, 100 * excess)
@@ -111,12 +130,7 @@ def _blocks(vectors: DataFrame, sizes: dict[str, int], ordering: int, block_rows
     It sorts by a weighted min-hash: the terms race with random times that shrink with their squared
     weight, and the first to finish make the sort key.
     """
-
-    def finish(term: Column, weight: Column) -> Column:
-        time = -F.log1p(-unit_interval(draw(seed, f"race {ordering}", term))) / (weight * weight)
-        return F.struct(time.alias("time"), term.alias("term"))
-
-    signature = F.slice(F.sort_array(F.zip_with("term_indexes", "weights", finish)), 1, 3)["term"]
+    signature = F.slice(F.sort_array(_race(ordering, seed, lambda weight: weight * weight)), 1, 3)["term"]
     signed = materialize(vectors.select("row_no", "label", signature.alias("signature")))
     numbered = number_rows(signed, "label", ["signature", draw(seed, f"tie {ordering}", "row_no")], "number")
     full_blocks = (F.when(F.col("label") == label, size // block_rows) for label, size in sizes.items())
@@ -124,6 +138,36 @@ def _blocks(vectors: DataFrame, sizes: dict[str, int], ordering: int, block_rows
     return numbered.select(F.xxhash64("label", block).alias("circle"), "row_no")
 
 
+def _race(ordering: int, seed: int, speed: Callable[[Column], Column]) -> Column:
+    """Each ``term`` of a row with the ``time`` at which it finishes, at a speed that follows from its weight."""
+
+    def finish(term: Column, weight: Column) -> Column:
+        time = F.try_divide(-F.log1p(-unit_interval(draw(seed, f"race {ordering}", term))), speed(weight))
+        return F.struct(F.coalesce(time, F.lit(np.inf)).alias("time"), term.alias("term"))
+
+    return F.zip_with("term_indexes", "weights", finish)
+
+
+def _compare_wide(vectors: DataFrame, sizes: dict[str, int], ordering: int, width: int, seed: int) -> DataFrame:
+    """The best matches of these labels' rows in their wide block, which gathers rows with the same winner of a race."""
+    keys, race = ["label", "winner"], _race(ordering, seed, lambda weight: F.pow(weight, _WIDE_POWER))
+    raced = materialize(vectors.where(F.col("label").isin(list(sizes))).withColumn("winner", F.array_min(race)["term"]))
+    # A winner's rows take the places after those of the winners before it, so a common one spans several blocks.
+    label = Window.partitionBy("label")
+    spans = {"start": F.sum("count").over(label.orderBy("winner")) - F.col("count"), "size": F.sum("count").over(label)}
+    winners = broadcast_if_few(raced.groupBy(keys).count().withColumns(spans), _FEW_WINNERS)
+    place = F.col("start") + F.pmod(draw(seed, f"place {ordering}", "term_indexes", "weights"), F.col("count"))
+    block = F.floor(place * F.greatest(F.ceil(F.col("size") / _WIDE_ROWS), F.lit(_WIDE_BLOCKS)) / F.col("size"))
+    placed = lookup(raced, winners, keys, "inner").select(*vectors.columns, block.alias("block"))
+    tasks = max(sum(sizes.values()) // _WIDE_ROWS + 1, shuffle_partitions(vectors.sparkSession))
+    blocks = placed.repartition(tasks, "label", "block").groupBy("label", "block")
+    return blocks.applyInArrow(lambda rows: _compare_block(width, rows), MATCHES)
+
+
+def _compare_block(width: int, rows: pa.Table) -> pa.Table:
+    return nearest_in_tile(width, *(rows.rename_columns({"row_no": name}) for name in ("query_id", "item_id")))
+
+
 def _compare(circles: DataFrame, vectors: DataFrame, width: int, most_members: int) -> DataFrame:
     """Each member's best matches in its circles. A vector goes once to each lot of circles that needs it."""
     lots = max(most_members // _LOT_MEMBERS + 1, shuffle_partitions(vectors.sparkSession))

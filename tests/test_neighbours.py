@@ -187,3 +187,32 @@ def test_a_label_without_neighbours_is_not_grown(spark):
 def test_an_empty_corpus_needs_no_examples(spark, empty_dir):
     assert features.smote_oversample(spark, empty_dir).isEmpty()
     assert features.approx_same_class_neighbours(spark, empty_dir).isEmpty()
+
+
+@pytest.fixture(scope="module")
+def large_label(spark):
+    """Each row has one heavy term of a hundred, a third of them the same one, and five light ones."""
+    dice, rows = np.random.default_rng(4), []
+    for number in range(2400):
+        light, weights = dice.choice(range(100, 900), 5, replace=False), np.array([1, *dice.uniform(0.4, 0.9, 5)])
+        indexes = [number % 100 if number % 3 else 0, *sorted(light.tolist())]
+        rows.append((number, "a", indexes, (weights / np.linalg.norm(weights)).tolist()))
+    return materialize(frame(spark, VECTORS, rows))
+
+
+def test_a_large_label_gets_near_neighbours_without_copying_vectors_into_circles(large_label, monkeypatch):
+    monkeypatch.delattr(descent, "_compare")
+    found, exact = neighbours.approximate_neighbours(large_label), neighbours.nearest_neighbours(large_label)
+    assert_same_rows(neighbours.approximate_neighbours(large_label.repartition(3)), found)
+    found, exact = found.toPandas(), exact.toPandas()
+    assert found.groupby("row_no").neighbour_row_no.nunique().tolist() == [5] * 2400
+    assert 1 <= found.squared_distance.sum() / exact.squared_distance.sum() <= 1.1
+
+
+def test_wide_blocks_that_stall_give_way_to_circles(large_label, monkeypatch):
+    compare, calls = descent._compare, []
+    monkeypatch.setattr(descent, "_compare", lambda *arguments: calls.append(1) or compare(*arguments))
+    monkeypatch.setattr(descent, "_LEAST_PROGRESS", 0.999)
+    effort = Approximation(width=5, max_width=5, tolerance=0, allowed_error=0.5)
+    assert neighbours.approximate_neighbours(large_label, effort=effort).count() == 5 * 2400
+    assert len(calls) == 1
