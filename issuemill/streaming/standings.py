@@ -6,10 +6,13 @@ for a replay of the log. It cannot learn the replay's result, so it remembers th
 commands and works its own standing out from those. If a command is older than all of them, the
 standing is unknown until the user's next merge or a whole period without an enrollment request,
 either of which leaves nothing active; until then every batch of that user is replayed.
+
+Handing a key to Python costs far more than applying a user's commands, so a few users share one key.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
 from typing import NamedTuple
@@ -31,7 +34,10 @@ REMEMBERED_COMMANDS = 64
 ACTIVE, REPLAY = "active", "replay"
 
 _COMMAND = "struct<micros: long, is_merge: boolean, id: long, kind: string, subject: long, pr_url: string>"
-_STATE = f"last {_COMMAND}, active {_COMMAND}, unknown_until long, recent array<{_COMMAND}>"
+_MEMORY = f"last: {_COMMAND}, active: {_COMMAND}, unknown_until: long, recent: array<{_COMMAND}>"
+_STATE = f"users array<struct<user_id: long, timer: long, {_MEMORY}>>"
+# Users whose ids differ only in so many last bits share a key, which bounds its state however many users there are.
+_SHARED_BITS = 5
 _UPDATES = "user_id long, kind string, start long, enrollment_id long, issue_id long, end long, pr_url string"
 
 
@@ -137,8 +143,9 @@ def follow_users(commands: DataFrame, closing_micros: int, remembered: int = REM
     # Spark drops rows behind the watermark. So a copy of each command moves it, and one without a time goes on.
     ticks = F.array(F.timestamp_micros(F.least("micros", F.lit(closing_micros))), F.lit(None))
     timed = thinned.withColumn("tick", F.explode(ticks)).withWatermark("tick", "0 seconds").where("tick IS NULL")
-    return timed.groupBy("user_id").applyInPandasWithState(
-        partial(_follow_user, remembered), _UPDATES, _STATE, "update", GroupStateTimeout.EventTimeTimeout
+    grouped = timed.withColumn("users", F.shiftright("user_id", _SHARED_BITS)).groupBy("users")
+    return grouped.applyInPandasWithState(
+        partial(_follow_group, remembered), _UPDATES, _STATE, "update", GroupStateTimeout.EventTimeTimeout
     )
 
 
@@ -151,28 +158,40 @@ def _thin_out(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         yield batch.filter((places == first) | (after - places <= size + 1))
 
 
-def _follow_user(
-    size: int, key: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState
+def _follow_group(
+    size: int, _: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    new: list[Command] = []
+    """Move on those of a key's users who have new commands, or whose timer has gone off."""
+    arrived: dict[int, list[Command]] = defaultdict(list)
     for chunk in chunks:
-        new = sorted([*new, *map(Command, *(chunk[name].tolist() for name in Command._fields))])
-        del new[1 : -size - 1]
-    memory, updates = _recall(state).take(new, size)
-    state.update((*memory.settled, list(memory.recent)))
-
-    standing, now = memory.standing(), max(state.getCurrentWatermarkMs(), 1)
+        for user_id, *fields in zip(*(chunk[name].tolist() for name in ("user_id", *Command._fields))):
+            arrived[user_id].append(Command(*fields))
+        for new in arrived.values():
+            new.sort()
+            del new[1 : -size - 1]
+
+    users = {user_id: (timer, _recall(*saved)) for user_id, timer, *saved in (state.get[0] if state.exists else ())}
+    now, rows = max(state.getCurrentWatermarkMs(), 1), []
+    woken = (user_id for user_id, (timer, _) in users.items() if timer is not None and timer < now)
+    for user_id in sorted({*arrived, *woken}):
+        memory, updates = users.get(user_id, (None, Memory()))[1].take(arrived[user_id], size)
+        users[user_id] = _timer(memory.standing(), now), memory
+        rows += ((user_id, *update) for update in updates)
+
+    state.update(([(user_id, timer, *own.settled, list(own.recent)) for user_id, (timer, own) in users.items()],))
+    if timers := [timer for timer, _ in users.values() if timer is not None]:
+        state.setTimeoutTimestamp(min(timers))
+    if rows:
+        yield pd.DataFrame(rows, columns=["user_id", *Update._fields])
+
+
+def _timer(standing: Standing, now: int) -> int | None:
+    """The millisecond after which a user must be looked at again even without a command, if there is one."""
     if standing.active and (due := (standing.active.micros + PERIOD_MICROS) // 1000) >= now:
-        state.setTimeoutTimestamp(due)
-    elif standing.unknown_until is not None and standing.unknown_until // 1000 >= now:
-        state.setTimeoutTimestamp(now)
-    if updates:
-        yield pd.DataFrame([(*key, *update) for update in updates], columns=["user_id", *Update._fields])
+        return due
+    return now if standing.unknown_until is not None and standing.unknown_until // 1000 >= now else None
 
 
-def _recall(state: GroupState) -> Memory:
-    if not state.exists:
-        return Memory()
-    last, active, unknown_until, recent = state.get
+def _recall(last: tuple | None, active: tuple | None, unknown_until: int | None, recent: list[tuple]) -> Memory:
     last, active = (fields and Command(*fields) for fields in (last, active))
     return Memory(Standing(last, active, unknown_until), tuple(Command(*fields) for fields in recent))

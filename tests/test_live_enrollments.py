@@ -137,3 +137,19 @@ def test_the_state_is_bounded_and_never_wrong_about_what_it_knows(batches, size)
         history = sorted(history + new)
         truth, standing = reduce(Standing.after, history, Standing()), memory.standing()
         assert len(memory.recent) <= size and (standing == truth or standing.unknown_until is not None)
+
+
+def test_users_who_share_a_key_of_the_state_expire_each_at_their_own_time(store, inbox, request_of):
+    inbox.receive("webhook_deliveries", [])
+
+    def after(*requests):
+        inbox.receive("app_requests", requests)
+        CommandLog(store).record(*map(inbox.stream, LOGS), SAMPLE_POLICY).awaitTermination()
+        following = lifecycle.follow_commands(store)
+        following.awaitTermination()
+        assert following.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+        return [status for _, status in tuples(store.read("live_enrollments"), "enrollment_id", "status")]
+
+    assert after(request_of(1, 7, 2), request_of(2, 10, 12)) == ["enrolled", "enrolled"]
+    assert after(request_of(3, 11, 20)) == ["stale", "enrolled", "enrolled"]
+    assert after(request_of(4, 11, 27)) == ["stale", "stale", "enrolled"]
