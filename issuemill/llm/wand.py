@@ -12,6 +12,9 @@ advanced one posting at a time; the same tests are made for all of a shard's blo
    the block maxima of the long lists is a pivot.
 4. Only for pivots are the long lists read (the deep move). If there are many, the most promising
    go first and raise the threshold.
+
+A short list has nearly as many maxima as postings, and the sum of many such maxima rules little out.
+So a query with many short lists reads them once instead of twice, and skips blocks of the long ones.
 """
 
 from __future__ import annotations
@@ -24,12 +27,15 @@ from issuemill.llm import arrays
 SCORE_STEP = 2.0**-30
 
 # The longest lists are held as a table with a cell for every document, which these two bound.
-_LONG_LISTS, _TABLE_CELLS = 512, 1 << 22
+_LONG_LISTS, _TABLE_CELLS = 256, 1 << 22
 # Their maxima are added in single precision, and enlarged by more than that can lose.
 _ROUNDING = 1.0001
 _STEP_QUERIES = 256
 # Trying some pivots first, to raise the threshold, pays if there are this many times as many in all.
 _GROWTH = 4
+# The directories of a query's short lists are used if it has no more lists than this.
+_FEW_LISTS = 16
+_POSTING = np.dtype([("impact", np.float64), ("doc", np.uint32)])
 
 
 class TopHits:
@@ -65,24 +71,27 @@ class _ShortLists:
     """Posting lists with a directory, which has the number and the maximum of each block that holds a posting."""
 
     def __init__(self, offsets: np.ndarray, docs: np.ndarray, impacts: np.ndarray, block_docs: int):
-        self.docs, self.impacts = docs, impacts
+        self.postings = np.empty(len(docs), _POSTING)
+        self.postings["impact"], self.postings["doc"] = impacts, docs
+        self.whole = _PackedLists(self.postings, offsets)
         blocks = (docs // block_docs).astype(np.min_scalar_type(docs.max(initial=0)))
         is_edge = np.ones(len(docs) + 1, bool)
         is_edge[1:-1] = blocks[1:] != blocks[:-1]
         is_edge[offsets] = True
         edges = np.flatnonzero(is_edge)
         self.edges, self.entries = edges.astype(np.int32), np.searchsorted(edges, offsets)
-        self.blocks = _PackedLists(blocks[edges[:-1]], self.entries)
-        self.maxima = _PackedLists(np.maximum.reduceat(impacts, edges[:-1]), self.entries)
+        self.blocks, self.maxima = blocks[edges[:-1]], np.maximum.reduceat(impacts, edges[:-1])
 
-    def read(self, lists: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The documents and impacts of the blocks at these rising places in the lists' joined directories."""
+    def read(self, lists: np.ndarray, needed: np.ndarray) -> np.ndarray:
+        """The lists' postings, at least in those blocks where their maxima add up to what is ``needed`` there."""
+        if len(lists) > _FEW_LISTS:
+            return self.whole.join(lists)
         origins = self.entries.take(lists)
-        joined = arrays.offsets_of(self.entries.take(lists + 1) - origins)
-        entries = places + np.repeat(origins - joined[:-1], np.diff(np.searchsorted(places, joined)))
+        entries = arrays.ranges(origins, self.entries.take(lists + 1) - origins)
+        blocks = self.blocks.take(entries)
+        entries = entries[(np.bincount(blocks, self.maxima.take(entries), len(needed)) >= needed).take(blocks)]
         starts = self.edges.take(entries)
-        postings = arrays.ranges(starts, self.edges.take(entries + 1) - starts)
-        return self.docs.take(postings), self.impacts.take(postings)
+        return self.postings.take(arrays.ranges(starts, self.edges.take(entries + 1) - starts))
 
 
 class PostingLists:
@@ -138,16 +147,16 @@ class PostingLists:
         self, short_lists: np.ndarray, uses_long: np.ndarray, long_bounds: np.ndarray, threshold: float, count: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of a query's pivots and their scores."""
-        blocks = self.short.blocks.join(short_lists).astype(np.intp)
-        is_open = np.bincount(blocks, self.short.maxima.join(short_lists), len(long_bounds)) + long_bounds >= threshold
-        opened = np.flatnonzero(is_open)
-        if not len(opened):
-            return opened, np.zeros(0)
-        docs, impacts = self.short.read(short_lists, np.flatnonzero(is_open.take(blocks)))
-        self.postings_read += len(docs)
-        pivots = (opened[:, None] * self.block_docs + np.arange(self.block_docs)).ravel()
-        known = np.bincount(docs, impacts, len(self.long_impacts)).take(pivots)
-        bounds = known + long_bounds.take(opened).repeat(self.block_docs)
+        needed = np.subtract(threshold, long_bounds, dtype=np.float64)
+        postings = self.short.read(short_lists, needed)
+        self.postings_read += len(postings)
+        known = np.bincount(postings["doc"], postings["impact"], len(self.long_impacts))
+        width = self.block_docs
+        pivots = np.concatenate([(known[lane::width] >= needed).nonzero()[0] * width + lane for lane in range(width)])
+        if not len(pivots):
+            return pivots, np.zeros(0)
+        known = known.take(pivots)
+        bounds = known + long_bounds.take(pivots // width)
         long_lists = np.flatnonzero(uses_long)
 
         def score(chosen: np.ndarray) -> np.ndarray:

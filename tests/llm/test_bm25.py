@@ -105,3 +105,20 @@ def test_most_postings_are_never_read_and_most_documents_never_scored_in_full(mo
 @pytest.mark.parametrize("docs, asked", [([], [(1, "word")]), ([(1, None)], [(1, "word")]), ([(1, "word")], [])])
 def test_nothing_to_search_or_to_search_for(spark, docs, asked):
     assert ranked(spark, docs, asked, 3) == []
+
+
+@pytest.mark.parametrize("block_docs", [1, 2, 7])
+def test_a_long_query_gathers_its_short_lists_once_and_still_skips_documents(monkeypatch, block_docs):
+    join, joins = wand._PackedLists.join, []
+    monkeypatch.setattr(wand._PackedLists, "join", lambda *arguments: joins.append(1) or join(*arguments))
+    monkeypatch.setattr(wand, "_LONG_LISTS", 20)
+    dice = np.random.default_rng(3)
+    impacts = (dice.random((300, 1000)) < 0.9 / np.arange(1, 301)[:, None] ** 0.5) * dice.integers(1, 9, (300, 1000))
+    terms, docs = np.nonzero(impacts)
+    offsets = arrays.offsets_of(np.bincount(terms))
+    postings = wand.PostingLists(np.arange(1000), offsets, docs, impacts[terms, docs].astype(float), block_docs)
+    asked, top = np.array([dice.choice(300, 100, replace=False) for _ in range(10)]), wand.TopHits(np.zeros(10), 5)
+    postings.search(asked.ravel(), np.arange(11) * 100, top)
+
+    assert top.doc_ids.tolist() == np.argsort(-impacts[asked].sum(axis=1), axis=1, kind="stable")[:, :5].tolist()
+    assert len(joins) == 10 and postings.pivots_scored < 0.2 * 10 * 1000
