@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.functions.vectors import elementwise, is_usable
-from issuemill.operators.keyed import broadcast_if_few, first_per_key, lookup
+from issuemill.operators.keyed import first_per_key
+from issuemill.sources.scratch import materialize, materialize_measured
 
 _WORD = "[a-z0-9_]+"
-_FEW_TOKENS = 500_000
+# At most so many tokens are broadcast. One that is longer than so many bytes counts as several.
+_FEW_TOKENS, _TOKEN_BYTES = 500_000, 128
+_TASK_TEXTS, _TASK_ROWS, _LEAST_TASK_ROWS = 50_000, 100_000, 1000
 
 
 @dataclass(frozen=True)
@@ -38,11 +41,37 @@ def word_averaging(tokens: DataFrame, name: str = "word-average") -> Encoder:
     Of a token's usable vectors, that with the lowest ``token_id`` counts. A text without a known word gets none.
     """
     usable = tokens.where(F.col("token").isNotNull() & is_usable("vector"))
-    lexicon = broadcast_if_few(first_per_key(usable, ["token"], ["token_id"]).select("token", "vector"), _FEW_TOKENS)
+    usable = usable.select("token_id", "token", "vector")
+    dealt = usable.repartition(_partitions(usable, usable.count(), _TASK_ROWS), "token")
+    lexicon = materialize(first_per_key(dealt, ["token"], ["token_id"]).select("token", "vector"))
 
     def encode(texts: DataFrame) -> DataFrame:
+        # A task holds a running sum for each issue that it sees, so none may see more than a bounded number.
+        texts = texts.select("issue_id", "text")
+        texts = materialize(texts.repartition(_partitions(texts, texts.count(), _TASK_TEXTS), "issue_id"))
         word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
-        known = lookup(texts.select("issue_id", word.alias("token")), lexicon, "token", "inner")
+        words = texts.select("issue_id", word.alias("token"))
+        used, totals = materialize_measured(
+            words.groupBy("token").agg(F.count("*").alias("uses")).join(lexicon, "token"),
+            uses=F.zeroifnull(F.sum("uses")),
+        )
+
+        # Common words meet their vectors where the texts lie. Only the others are shuffled, and none of them is hot.
+        length = F.greatest(F.octet_length("token") / _TOKEN_BYTES, F.lit(1.0))
+        is_common = F.col("uses") / length >= totals["uses"] / _FEW_TOKENS
+        common, rare = (used.where(which).drop("uses") for which in (is_common, ~is_common))
+        known = words.join(F.broadcast(common), "token")
+        if rare_uses := used.where(~is_common).agg(F.sum("uses")).first()[0]:
+            others = words.join(F.broadcast(common.select("token")), "token", "left_anti")
+            partitions = _partitions(texts, rare_uses, _TASK_ROWS)
+            others, rare = (side.repartition(partitions, "token") for side in (others, rare))
+            known = known.unionByName(others.join(rare.hint("shuffle_hash"), "token"))
         return known.groupBy("issue_id").agg(elementwise(F.avg, "vector").cast("array<float>").alias("embedding"))
 
     return Encoder(name, encode)
+
+
+def _partitions(rows: DataFrame, total: int, task_rows: int) -> int:
+    """Enough partitions to give each at most about ``task_rows``, and every core one unless the rows are few."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(total // task_rows + 1, min(total // _LEAST_TASK_ROWS, cores))

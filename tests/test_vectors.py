@@ -16,7 +16,7 @@ from issuemill.plans.catalog import QUERIES
 from issuemill.sources.store import UPSERT, Change
 from issuemill.sources.tables import Tables
 from tests.builders import frame, table_of, tuples
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, executed_plan
 
 
 def unit_vectors(issues):
@@ -120,3 +120,16 @@ def test_an_issue_is_encoded_once_for_each_encoder_and_its_own_embedding_stays(s
 @pytest.mark.parametrize("name", ["index_issue_vectors", "embed_issues", "search_similar_issues", "index_on_ingest"])
 def test_no_issues_give_no_rows(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).isEmpty()
+
+
+def test_a_large_lexicon_shuffles_no_hot_word_and_gives_the_same_vectors(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr("issuemill.models.encoder._FEW_TOKENS", 5)
+    axes = np.eye(32)
+    tokens = [{"token_id": number, "token": f"w{number}", "vector": list(axis)} for number, axis in enumerate(axes)]
+    texts = frame(spark, "issue_id bigint, text string", [(n, f"w0 w{n % 32} w0 unheard_of w0") for n in range(64)])
+    encoded = word_averaging(table_of(spark, "encoder_tokens", tokens)).encode(texts)
+    assert tuples(encoded, "*") == [(n, list((3 * axes[0] + axes[n % 32]) / 4)) for n in range(64)]
+    plan = executed_plan(encoded)
+    assert re.search("BroadcastHashJoin .* LeftAnti", plan) and "ShuffledHashJoin" in plan
+    assert "SortMergeJoin" not in plan
