@@ -80,7 +80,8 @@ def descend(vectors: DataFrame, exact: DataFrame, count: int, effort: Approximat
         found = []
         if in_wide := {label: sizes[label] for label in labels if label in wide}:
             found.append(_compare_wide(vectors, in_wide, number, width, effort.seed))
-        if in_circles := [label for label in labels if label not in wide]:
+        in_circles = [label for label in labels if label not in wide]
+        if in_circles or not labels:
             active = vectors.where(F.col("label").isin(in_circles))
             circles = [_blocks(active, sizes, number, max(effort.block_rows, width + 1), effort.seed)]
             circles.append(_copies(active) if graph is None else _neighbourhoods(graph, active, width, number - 1))
