@@ -2,7 +2,7 @@
 
 A query is first scored against the nearest cells only. That is the approximate answer. The exact
 one goes on to those other cells that, by the triangle inequality, could still hold an issue as good
-as the query's last. Cells are chosen from the index's entries, and only the chosen ones are opened.
+as the query's last. Cells are chosen from the index's entries, and if they are few, only those are opened.
 
 No row is made for a query and a cell. Queries are packed into blocks and cells into parts, and each is
 written once to the shared folder. A task reads one block and one part, and works out which meet.
@@ -49,6 +49,8 @@ _STEP_SCORES = 1 << 18
 _HELD_LISTS = 2
 # A centre that is shorter than this tells nothing about the directions of its members.
 _LEAST_CENTRE_LENGTH = 1e-3
+# A pass that visits over this share of the cells opens all, so that no later one shuffles them again for a few more.
+_MOST_CELLS = 0.5
 
 
 @dataclass(frozen=True)
@@ -163,6 +165,8 @@ class CellSearch:
     def _parts(self, cells: set[int]) -> DataFrame:
         """The keys and packed ``items`` of each part, with at least these cells. Passes share them where they can."""
         if self._opened is None or not cells <= self._opened[0]:
+            if len(cells) > _MOST_CELLS * len(self._index.cells):
+                cells = set(self._index.cells.tolist())
             keys, cell, part_items = list(self._keys), [*self._keys, "cell"], self._search.tile.items
             opened = self._index.vectors(sorted(cells)).select(F.col("issue_id").alias("item_id"), "vector")
             items = self._stock.select("item_id", *cell, "squared_distance").join(opened, "item_id")

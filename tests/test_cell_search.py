@@ -59,3 +59,10 @@ def test_an_approximate_search_copies_no_query_and_is_the_same_over_many_parts(i
     )
     assert_same_rows(in_parts, in_one)
     assert max(stored_vectors) <= len(POINTS)
+
+
+def test_passes_that_visit_most_cells_shuffle_the_index_once(index, issues, monkeypatch):
+    vectors, opened = type(index).vectors, []
+    monkeypatch.setattr(type(index), "vectors", lambda own, cells: opened.append(cells) or vectors(own, cells))
+    found = similarity.similar_issues(index, issues, issues, search=Search(checked_queries=12))
+    assert found.count() == 10 * len(POINTS) and len(opened) == 1
