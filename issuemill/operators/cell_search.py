@@ -36,7 +36,7 @@ from issuemill.operators.tiles import (
     in_tiles,
     match_table,
 )
-from issuemill.sources.scratch import materialize, materialize_counted, materialize_measured
+from issuemill.sources.scratch import materialize, materialize_measured
 from issuemill.sources.vector_index import VectorIndex
 
 # A score that is this much below another may still be rounded to the same value.
@@ -110,19 +110,19 @@ class CellSearch:
         return best_matches(found, self._size).select("query_id", "position", "item_id", match_score)
 
     def _exactly(self, queries: DataFrame) -> DataFrame:
-        return self._score_pass(self._with_floors(queries), len(self._index.cells))
+        return self._score_pass(queries, len(self._index.cells), self._floors(queries))
 
     def _approximately(self, queries: DataFrame) -> DataFrame:
         cells = self._cells_for_recall(queries)
         # Without floors, each part that a query visits would return a full list.
         is_spread = cells > self._search.first_cells and self._stocked["most"] > self._search.tile.items
-        return self._score_pass(self._with_floors(queries) if is_spread else queries, cells)
+        return self._score_pass(queries, cells, self._floors(queries) if is_spread else None)
 
-    def _with_floors(self, queries: DataFrame) -> DataFrame:
-        """Add as ``floor`` the last score of a full list from the first cells, which no final match falls below."""
+    def _floors(self, queries: DataFrame) -> DataFrame:
+        """As ``floor``, the last score of each full list from the first cells. No final match falls below it."""
         near = best_matches(self._score_pass(queries, self._search.first_cells), self._size)
         floors = near.where(F.col("position") == self._size).select("query_id", F.col("score").alias("floor"))
-        return queries.join(floors, "query_id", "left")
+        return materialize(queries.select("query_id", *self._keys).join(floors, "query_id"))
 
     def _cells_for_recall(self, queries: DataFrame) -> int:
         """Answer a few queries exactly, and see among how many nearest cells their best issues lie."""
@@ -140,18 +140,20 @@ class CellSearch:
             ranks += [(closeness >= own).sum() for own in closeness[np.searchsorted(cells, best_cells)]]
         return int(np.quantile(ranks or [1], self._search.recall, method="higher"))
 
-    def _score_pass(self, queries: DataFrame, nearest: int) -> DataFrame:
-        """The best matches of each part in each query's ``nearest`` cells, none below its ``floor`` if it has one."""
+    def _score_pass(self, queries: DataFrame, nearest: int, floors: DataFrame | None = None) -> DataFrame:
+        """The best matches of each part in each query's ``nearest`` cells, none below its floor if it has one."""
         index, keys, tile = self._index, list(self._keys), self._search.tile
-        floor = F.coalesce("floor", F.lit(-1.0)) if "floor" in queries.columns else F.lit(-1.0)
-        queries = queries.select("query_id", *keys, "vector", "load", floor.alias("floor"))
-        queries, asked = materialize_counted(queries)
+        queries, asked = queries.select("query_id", *keys, "vector", "load"), queries.count()
+        # A floor meets its query in the block, as the barred items do. A join would move all vectors once more.
+        limits = self._barred.withColumn("floor", F.lit(None).cast("double"))
+        if floors is not None:
+            limits = limits.unionByName(floors, allowMissingColumns=True)
         # Few queries get smaller blocks, so that every core has a task.
         cores = queries.sparkSession.sparkContext.defaultParallelism
         block = min(tile.queries, max(asked // cores + 1, _LEAST_TASK_ROWS))
 
         # While cells are chosen, a tile holds all of them.
-        tiles = in_tiles(queries, self._cones, keys, TileSize(block, len(index.cells) + 1), self._barred)
+        tiles = in_tiles(queries, self._cones, keys, TileSize(block, len(index.cells) + 1), limits)
         schema = queries.select(keys).schema.add("block", "binary").add("barred", "binary")
         pack = partial(_pack_block, index.cells, index.centres, self._size, nearest, keys)
         blocks = tiles.applyInArrow(pack, schema.add("cells", ArrayType(IntegerType())))
@@ -209,6 +211,9 @@ def _pack_block(
 ) -> pa.Table:
     """Queries as one row, with the cells that they visit. A query's ``reach`` is the cosine of its last cell."""
     cones, barred = rows.filter(rows["query_id"].is_null()), rows.select(["query_id", "item_id"]).drop_null()
+    known = rows.select(["query_id", "floor"]).drop_null()
+    floors = known["floor"].take(pc.index_in(queries["query_id"], known["query_id"]))
+    queries = queries.append_column("floor", floors.fill_null(-1.0))
     axes, lengths = _axes(centres[np.searchsorted(cells, cones["cell"].to_numpy())])
     reaches, is_visited = np.full(len(queries), -np.inf), np.zeros(len(cones), bool)
     farthest, step = cones["farthest"].to_numpy(), BATCH_CELLS // (len(cones) + 1) + 1

@@ -66,3 +66,16 @@ def test_passes_that_visit_most_cells_shuffle_the_index_once(index, issues, monk
     monkeypatch.setattr(type(index), "vectors", lambda own, cells: opened.append(cells) or vectors(own, cells))
     found = similarity.similar_issues(index, issues, issues, search=Search(checked_queries=12))
     assert found.count() == 10 * len(POINTS) and len(opened) == 1
+
+
+def test_the_passes_of_an_exact_ranking_share_one_table_of_profiles(spark, index, issues, stored_vectors):
+    users = table_of(spark, "app_users", [{"id": n, "skill_level": "beginner"} for n in range(30)])
+    taken = table_of(spark, "enrollments", [{"id": n, "user_id": n, "issue_id": n} for n in range(30)])
+    assert similarity.rank_by_similarity(index, users, issues, taken).count() == 300
+    assert stored_vectors == [30]
+
+
+def test_the_passes_of_a_search_over_many_parts_share_one_table_of_queries(index, issues, stored_vectors):
+    search = Search(checked_queries=80, tile=TileSize(900, 100))
+    assert similarity.similar_issues(index, issues, issues, search=search).count() == 10 * len(POINTS)
+    assert stored_vectors == [len(POINTS), 80]
