@@ -11,6 +11,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from issuemill.models.boosting import BoostingSettings, fit_boosters
+from issuemill.models.splits import ColumnBlock, Level
 from issuemill.sources.scratch import materialize
 
 LABELS, ROWS = ["a", "b", "c"], 900
@@ -82,3 +83,17 @@ def test_a_level_of_all_labels_takes_at_most_one_job(spark, rows, use_small_bloc
 def test_settings_that_cannot_be_met_are_refused():
     with pytest.raises(ValueError, match="shares"):
         BoostingSettings(row_share=0).tree_weights()
+
+
+def test_the_rows_of_the_largest_node_are_not_read_again():
+    dice = np.random.default_rng(4)
+    present = np.nonzero(dice.random((ROWS, 20)) < 0.3)
+    block = ColumnBlock.of(20, *present, dice.choice([-1.0, 1.0, 2.0], len(present[0])))
+    weights = (dice.integers(-8, 8, (1, ROWS)) / 4 + 1j) * (dice.random(ROWS) < 0.8)
+    places = dice.choice(4, (1, ROWS), p=[0.1, 0.1, 0.7, 0.1])
+    # The first node is a leaf, whose rows must not be taken for those of the largest.
+    totals = np.array([[0, *(weights[places == node].sum() for node in (1, 2, 3))]])
+    level = Level(places, totals, np.zeros((1, 4), int), 1.0, 0)
+    expected = block.histograms(weights, level, None)
+    spoiled = np.where(places == 2, np.nan + 1j, weights)
+    assert np.array_equal(block.histograms(spoiled, level, expected.sum(axis=1)), expected)
