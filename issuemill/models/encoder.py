@@ -51,14 +51,16 @@ def word_averaging(tokens: DataFrame, name: str = "word-average") -> Encoder:
         texts = materialize(texts.repartition(_partitions(texts, texts.count(), _TASK_TEXTS), "issue_id"))
         word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
         words = texts.select("issue_id", word.alias("token"))
+        length = F.greatest(F.octet_length("token") / _TOKEN_BYTES, F.lit(1.0))
         used, totals = materialize_measured(
             words.groupBy("token").agg(F.count("*").alias("uses")).join(lexicon, "token"),
             uses=F.zeroifnull(F.sum("uses")),
+            length=F.zeroifnull(F.sum(length)),
         )
 
         # Common words meet their vectors where the texts lie. Only the others are shuffled, and none of them is hot.
-        length = F.greatest(F.octet_length("token") / _TOKEN_BYTES, F.lit(1.0))
-        is_common = F.col("uses") / length >= totals["uses"] / _FEW_TOKENS
+        least_uses = totals["uses"] / _FEW_TOKENS if totals["length"] > _FEW_TOKENS else 0
+        is_common = F.col("uses") / length >= least_uses
         common, rare = (used.where(which).drop("uses") for which in (is_common, ~is_common))
         known = words.join(F.broadcast(common), "token")
         if rare_uses := used.where(~is_common).agg(F.sum("uses")).first()[0]:

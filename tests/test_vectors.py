@@ -133,3 +133,14 @@ def test_a_large_lexicon_shuffles_no_hot_word_and_gives_the_same_vectors(spark,
     plan = executed_plan(encoded)
     assert re.search("BroadcastHashJoin .* LeftAnti", plan) and "ShuffledHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_rare_words_stay_with_their_texts_while_the_used_tokens_are_few(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr("issuemill.models.encoder._FEW_TOKENS", 5)
+    axes = np.eye(32)
+    tokens = [{"token_id": number, "token": f"w{number}", "vector": list(axis)} for number, axis in enumerate(axes)]
+    texts = frame(spark, "issue_id bigint, text string", [(n, f"w0 w{n % 5} w0 w0") for n in range(64)])
+    encoded = word_averaging(table_of(spark, "encoder_tokens", tokens)).encode(texts)
+    assert tuples(encoded, "*") == [(n, list((3 * axes[0] + axes[n % 5]) / 4)) for n in range(64)]
+    assert not re.search("ShuffledHashJoin|SortMergeJoin", executed_plan(encoded))
