@@ -127,7 +127,8 @@ class Memory(NamedTuple):
 def follow_users(commands: DataFrame, closing_micros: int, remembered: int = REMEMBERED_COMMANDS) -> DataFrame:
     """The stream of each ``user_id`` and ``Update``. Timers follow the commands' times up to ``closing_micros``.
 
-    An enrollment whose timer goes off is reported as ``ACTIVE`` once more, and is then overdue.
+    An enrollment whose timer goes off is reported as ``ACTIVE`` once more, and is then overdue. One that a
+    command of the same batch shows to be overdue already may be reported only in that batch.
     """
     subject = F.when(F.col("kind") == "enroll", F.col("issue_id")).otherwise(F.col("enrollment_id"))
     names_nothing = subject.isNull() & ~F.col("moment.is_merge")
@@ -144,9 +145,8 @@ def follow_users(commands: DataFrame, closing_micros: int, remembered: int = REM
     ticks = F.array(F.timestamp_micros(F.least("micros", F.lit(closing_micros))), F.lit(None))
     timed = thinned.withColumn("tick", F.explode(ticks)).withWatermark("tick", "0 seconds").where("tick IS NULL")
     grouped = timed.withColumn("users", F.shiftright("user_id", _SHARED_BITS)).groupBy("users")
-    return grouped.applyInPandasWithState(
-        partial(_follow_group, remembered), _UPDATES, _STATE, "update", GroupStateTimeout.EventTimeTimeout
-    )
+    follow = partial(_follow_group, remembered, closing_micros)
+    return grouped.applyInPandasWithState(follow, _UPDATES, _STATE, "update", GroupStateTimeout.EventTimeTimeout)
 
 
 def _thin_out(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +159,7 @@ def _thin_out(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 
 def _follow_group(
-    size: int, _: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState
+    size: int, closing_micros: int, _: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Move on those of a key's users who have new commands, or whose timer has gone off."""
     arrived: dict[int, list[Command]] = defaultdict(list)
@@ -170,24 +170,29 @@ def _follow_group(
             new.sort()
             del new[1 : -size - 1]
 
-    users = {user_id: (timer, _recall(*saved)) for user_id, timer, *saved in (state.get[0] if state.exists else ())}
+    users = {user_id: (timer, saved) for user_id, timer, *saved in (state.get[0] if state.exists else ())}
     now, rows = max(state.getCurrentWatermarkMs(), 1), []
+    reached = max([now, *(min(new[-1].micros, closing_micros) // 1000 for new in arrived.values())])
     woken = (user_id for user_id, (timer, _) in users.items() if timer is not None and timer < now)
     for user_id in sorted({*arrived, *woken}):
-        memory, updates = users.get(user_id, (None, Memory()))[1].take(arrived[user_id], size)
-        users[user_id] = _timer(memory.standing(), now), memory
+        memory = _recall(*users[user_id][1]) if user_id in users else Memory()
+        memory, updates = memory.take(arrived[user_id], size)
+        users[user_id] = _timer(memory.standing(), now, reached), [*memory.settled, list(memory.recent)]
         rows += ((user_id, *update) for update in updates)
 
-    state.update(([(user_id, timer, *own.settled, list(own.recent)) for user_id, (timer, own) in users.items()],))
+    state.update(([(user_id, timer, *saved) for user_id, (timer, saved) in users.items()],))
     if timers := [timer for timer, _ in users.values() if timer is not None]:
         state.setTimeoutTimestamp(min(timers))
     if rows:
         yield pd.DataFrame(rows, columns=["user_id", *Update._fields])
 
 
-def _timer(standing: Standing, now: int) -> int | None:
-    """The millisecond after which a user must be looked at again even without a command, if there is one."""
-    if standing.active and (due := (standing.active.micros + PERIOD_MICROS) // 1000) >= now:
+def _timer(standing: Standing, now: int, reached: int) -> int | None:
+    """The millisecond after which a user must be looked at again even without a command, if there is one.
+
+    What is overdue at the time that the batch has ``reached`` expires when the batch is applied, and needs no timer.
+    """
+    if standing.active and (due := (standing.active.micros + PERIOD_MICROS) // 1000) >= reached:
         return due
     return now if standing.unknown_until is not None and standing.unknown_until // 1000 >= now else None
 

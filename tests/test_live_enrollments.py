@@ -153,3 +153,15 @@ def test_users_who_share_a_key_of_the_state_expire_each_at_their_own_time(store,
     assert after(request_of(1, 7, 2), request_of(2, 10, 12)) == ["enrolled", "enrolled"]
     assert after(request_of(3, 11, 20)) == ["stale", "enrolled", "enrolled"]
     assert after(request_of(4, 11, 27)) == ["stale", "stale", "enrolled"]
+
+
+def test_an_enrollment_that_expires_within_its_batch_is_written_once(request_of, statuses_after, monkeypatch):
+    changes, written = lifecycle._changes, []
+
+    def noting(store, changed, undone):
+        written.extend(tuples(changed, "enrollment_id"))
+        return changes(store, changed, undone)
+
+    monkeypatch.setattr(lifecycle, "_changes", noting)
+    assert statuses_after([request_of(1, 7, 2), request_of(2, 10, 20)]) == {1: "stale", 2: "enrolled"}
+    assert written == [(1,), (2,)]
