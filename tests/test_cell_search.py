@@ -78,4 +78,5 @@ def test_the_passes_of_an_exact_ranking_share_one_table_of_profiles(spark, index
 def test_the_passes_of_a_search_over_many_parts_share_one_table_of_queries(index, issues, stored_vectors):
     search = Search(checked_queries=80, tile=TileSize(900, 100))
     assert similarity.similar_issues(index, issues, issues, search=search).count() == 10 * len(POINTS)
-    assert stored_vectors == [len(POINTS), 80]
+    # All queries, the checked ones, and the best matches of those.
+    assert stored_vectors == [len(POINTS), 80, 800]
