@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -10,6 +12,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from issuemill.models import trees
 from issuemill.models.boosting import BoostingSettings, fit_boosters
 from issuemill.models.splits import ColumnBlock, Level
 from issuemill.sources.scratch import materialize
@@ -97,3 +100,32 @@ def test_the_rows_of_the_largest_node_are_not_read_again():
     expected = block.histograms(weights, level, None)
     spoiled = np.where(places == 2, np.nan + 1j, weights)
     assert np.array_equal(block.histograms(spoiled, level, expected.sum(axis=1)), expected)
+
+
+def test_a_process_that_has_searched_leaves_little_to_the_garbage_collector(spark):
+    dice = np.random.default_rng(6)
+    present = np.nonzero(dice.random((ROWS, 20)) < 0.3)
+    block = vars(ColumnBlock.of(20, *present, np.ones(len(present[0]))))
+    tracked = spark.sparkContext.accumulator(0)
+
+    def counting(own):
+        yield from own
+        tracked.add(len(gc.get_objects()))
+
+    def afresh(own):
+        gc.unfreeze()
+        return counting(own)
+
+    blocks = spark.sparkContext.parallelize([block, block], 2).mapPartitions(afresh)
+    trees.boost(blocks, dice.random((1, ROWS)) < 0.5, trees.TreeSettings(rounds=1, depth=1))
+    assert 0 < tracked.value < 10_000
+
+
+@pytest.mark.parametrize("depth", [0, 1, 5, 9])
+def test_a_level_travels_with_one_bit_for_each_row_and_split(monkeypatch, depth):
+    monkeypatch.setattr(trees, "search_blocks", lambda blocks, level, weights, roots: level)
+    monkeypatch.setattr(gc, "freeze", lambda: None)
+    places = np.random.default_rng(7).integers(2**depth, size=(3, 80_001), dtype=np.uint16)
+    packed = trees._packed_level(Level(places, np.ones((3, 2**depth)), np.zeros((3, 2**depth), int), 1.0, 0))
+    assert len(pickle.dumps(packed)) < (depth + 1) * places.size / 8
+    assert np.array_equal(trees._search_in_task([], packed, np.zeros(places.shape)).places, places)
