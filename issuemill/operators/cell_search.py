@@ -5,7 +5,8 @@ one goes on to those other cells that, by the triangle inequality, could still h
 as the query's last. Cells are chosen from the index's entries, and if they are few, only those are opened.
 
 No row is made for a query and a cell. Queries are packed into blocks and cells into parts, and each is
-written once to the shared folder. A task reads one block and one part, and works out which meet.
+written once to the shared folder. A task takes its blocks past the parts, one part at a time, and keeps
+one list for each query. So the matches that are shuffled do not grow with the number of parts.
 """
 
 from __future__ import annotations
@@ -44,6 +45,7 @@ _TIE = 2 * 10.0**-SCORE_DECIMALS
 # Products of different shapes give cosines that differ by far less than this.
 _COSINE_ERROR = 1e-9
 _LEAST_TASK_ROWS = 2048
+_TASKS_PER_CORE = 2
 _STEP_SCORES = 1 << 18
 # A task keeps only the best of its matches, and raises the floors, once it has this many lists for each query.
 _HELD_LISTS = 2
@@ -52,6 +54,10 @@ _LEAST_CENTRE_LENGTH = 1e-3
 # A pass that visits over this share of the cells opens all, so that no later one shuffles them again for a few more.
 _MOST_CELLS = 0.5
 
+# The query's place in its block, the item's id and the score of some matches.
+_Lists = tuple[np.ndarray, np.ndarray, np.ndarray]
+_NO_LISTS: _Lists = np.empty(0, int), np.empty(0, int), np.empty(0)
+
 
 @dataclass(frozen=True)
 class Search:
@@ -141,7 +147,7 @@ class CellSearch:
         return int(np.quantile(ranks or [1], self._search.recall, method="higher"))
 
     def _score_pass(self, queries: DataFrame, nearest: int, floors: DataFrame | None = None) -> DataFrame:
-        """The best matches of each part in each query's ``nearest`` cells, none below its floor if it has one."""
+        """The best matches of each task in each query's ``nearest`` cells, none below its floor if it has one."""
         index, keys, tile = self._index, list(self._keys), self._search.tile
         queries, asked = queries.select("query_id", *keys, "vector", "load"), queries.count()
         # A floor meets its query in the block, as the barred items do. A join would move all vectors once more.
@@ -157,12 +163,15 @@ class CellSearch:
         schema = queries.select(keys).schema.add("block", "binary").add("barred", "binary")
         pack = partial(_pack_block, index.cells, index.centres, self._size, nearest, keys)
         blocks = tiles.applyInArrow(pack, schema.add("cells", ArrayType(IntegerType())))
-        blocks = materialize(blocks.repartition(asked // max(block, _LEAST_TASK_ROWS) + 1))
+        partitions = asked // max(block, _LEAST_TASK_ROWS) + 1
+        blocks = materialize(blocks.repartition(partitions).withColumn("block_no", F.monotonically_increasing_id()))
         visited = blocks.select(F.explode("cells").alias("cell")).agg(F.collect_set("cell")).first()[0]
 
-        pairs = self._parts(set(visited)).join(blocks.drop("cells").hint("shuffle_replicate_nl"), keys)
+        # Every task that a block goes to returns lists of its own, so tasks share one only if cores would be idle.
+        parts = self._parts(set(visited)).coalesce(-(-_TASKS_PER_CORE * cores // partitions))
+        pairs = parts.join(blocks.drop("cells").hint("shuffle_replicate_nl"), keys)
         search = partial(_search_parts, index.cells, index.centres, self._size)
-        return pairs.select("block", "barred", "items").mapInArrow(search, MATCHES)
+        return pairs.select("block_no", "block", "barred", "items").mapInArrow(search, MATCHES)
 
     def _parts(self, cells: set[int]) -> DataFrame:
         """The keys and packed ``items`` of each part, with at least these cells. Passes share them where they can."""
@@ -251,16 +260,20 @@ def _pack_part(keys: list[str], items: pa.Table) -> pa.Table:
 def _search_parts(
     cells: np.ndarray, centres: np.ndarray, size: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    query_ids, lists = {}, {}
     for batch in batches:
-        for tile in zip(*batch.columns):
-            sides = (pa.ipc.open_stream(side.as_buffer()).read_all() for side in tile)
-            yield from _search_part(cells, centres, size, *sides).to_batches()
+        for number, *tile in zip(batch["block_no"].to_pylist(), *batch.columns[1:]):
+            queries, barred, items = (pa.ipc.open_stream(side.as_buffer()).read_all() for side in tile)
+            query_ids[number] = queries["query_id"].to_numpy().copy()
+            lists[number] = _search_part(cells, centres, size, queries, barred, items, lists.get(number, _NO_LISTS))
+    for number, (owners, *matches) in lists.items():
+        yield from match_table(query_ids[number][owners], *matches).to_batches()
 
 
 def _search_part(
-    cells: np.ndarray, centres: np.ndarray, size: int, queries: pa.Table, barred: pa.Table, items: pa.Table
-) -> pa.Table:
-    """Each query's ``size`` best matches among the items, cell by cell."""
+    cells: np.ndarray, centres: np.ndarray, size: int, queries: pa.Table, barred: pa.Table, items: pa.Table, had: _Lists
+) -> _Lists:
+    """Each query's ``size`` best matches among those that it ``had`` and the items, cell by cell."""
     # With a 1 put before both sides' unit vectors, half their product is (1 + cosine) / 2.
     left, right = (np.insert(matrix(side["vector"]), 0, 1.0, axis=1) for side in (queries, items))
     right /= 2
@@ -270,7 +283,8 @@ def _search_part(
     axes, lengths = _axes(centres[np.searchsorted(cells, own_cells)])
     rims = np.maximum.reduceat(items["squared_distance"].to_numpy(), starts)
 
-    found, held = [(np.empty(0, int), np.empty(0, int), np.empty(0))], 0
+    found, held = [had], 0
+    _raise_floors(floors, had, size)
     for start, end, axis, length, farthest in zip(starts, starts + members, axes, lengths, rims):
         visitors = np.flatnonzero(_visits(left[:, 1:] @ axis[:, None], reaches, floors, length, farthest))
         in_cell, step = slice(*np.searchsorted(barred_columns, [start, end])), _STEP_SCORES // (end - start) + 1
@@ -285,11 +299,15 @@ def _search_part(
             held += len(places)
             if held > _HELD_LISTS * size * len(queries):
                 found, held = [best_pairs(*map(np.concatenate, zip(*found)), size)], 0
-                owners, _, best = found[0]
-                is_last = np.arange(len(owners)) - np.searchsorted(owners, owners) == size - 1
-                floors[owners[is_last]] = best[is_last]
-    owners, *matches = best_pairs(*map(np.concatenate, zip(*found)), size)
-    return match_table(queries["query_id"].to_numpy()[owners], *matches)
+                _raise_floors(floors, found[0], size)
+    return best_pairs(*map(np.concatenate, zip(*found)), size) if held else found[0]
+
+
+def _raise_floors(floors: np.ndarray, lists: _Lists, size: int) -> None:
+    """Set the floor of each query whose sorted list is full to the last score of that."""
+    owners, _, scores = lists
+    is_last = np.arange(len(owners)) - np.searchsorted(owners, owners) == size - 1
+    floors[owners[is_last]] = scores[is_last]
 
 
 def _contenders(scores: np.ndarray, least: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

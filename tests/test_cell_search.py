@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from issuemill.jobs.recommendations import open_index
-from issuemill.operators import similarity
+from issuemill.operators import cell_search, similarity
 from issuemill.operators.cell_search import Search
 from issuemill.operators.tiles import TileSize
 from tests.builders import table_of, tuples
@@ -80,3 +80,18 @@ def test_the_passes_of_a_search_over_many_parts_share_one_table_of_queries(index
     assert similarity.similar_issues(index, issues, issues, search=search).count() == 10 * len(POINTS)
     # All queries, the checked ones, and the best matches of those.
     assert stored_vectors == [len(POINTS), 80, 800]
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    """The matches that each pass hands to the shuffle."""
+    best_matches, found = cell_search.best_matches, []
+    monkeypatch.setattr(cell_search, "best_matches", lambda rows, size: found.append(rows) or best_matches(rows, size))
+    return found
+
+
+def test_a_ranking_over_many_parts_shuffles_one_list_for_each_user(spark, index, issues, passes):
+    users = table_of(spark, "app_users", [{"id": n, "skill_level": "beginner"} for n in range(30)])
+    taken = table_of(spark, "enrollments", [{"id": n, "user_id": n, "issue_id": n} for n in range(30)])
+    similarity.rank_by_similarity(index, users, issues, taken, search=Search(tile=TileSize(20, 50)))
+    assert [matches.count() for matches in passes] == [300, 300]
