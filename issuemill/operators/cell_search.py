@@ -100,9 +100,7 @@ class CellSearch:
         # A cell's members take the places after those of the cells before it, and every so many places make a part.
         start = F.sum("members").over(Window.partitionBy(*keys).orderBy("cell")) - F.col("members")
         cones = self._stock.groupBy(*keys, "cell").agg(*extent).withColumns({"item_id": F.col("cell"), "start": start})
-        self._cones, self._stocked = materialize_measured(
-            cones, total=F.zeroifnull(F.sum("members")), most=F.zeroifnull(F.max(F.col("start") + F.col("members")))
-        )
+        self._cones, self._stocked = materialize_measured(cones, total=F.zeroifnull(F.sum("members")))
         self._opened: tuple[set[int], DataFrame] | None = None
 
     def best(self, queries: DataFrame, exact: bool) -> DataFrame:
@@ -119,10 +117,7 @@ class CellSearch:
         return self._score_pass(queries, len(self._index.cells), self._floors(queries))
 
     def _approximately(self, queries: DataFrame) -> DataFrame:
-        cells = self._cells_for_recall(queries)
-        # Without floors, each part that a query visits would return a full list.
-        is_spread = cells > self._search.first_cells and self._stocked["most"] > self._search.tile.items
-        return self._score_pass(queries, cells, self._floors(queries) if is_spread else None)
+        return self._score_pass(queries, self._cells_for_recall(queries))
 
     def _floors(self, queries: DataFrame) -> DataFrame:
         """As ``floor``, the last score of each full list from the first cells. No final match falls below it."""

@@ -95,3 +95,9 @@ def test_a_ranking_over_many_parts_shuffles_one_list_for_each_user(spark, index,
     taken = table_of(spark, "enrollments", [{"id": n, "user_id": n, "issue_id": n} for n in range(30)])
     similarity.rank_by_similarity(index, users, issues, taken, search=Search(tile=TileSize(20, 50)))
     assert [matches.count() for matches in passes] == [300, 300]
+
+
+def test_an_approximate_search_over_many_parts_takes_one_pass_over_its_queries(index, issues, passes):
+    similarity.similar_issues(index, issues, issues, search=Search(checked_queries=80, tile=TileSize(400, 50)))
+    # Two passes answer the checked queries exactly.
+    assert [matches.count() for matches in passes] == [800, 800, 10 * len(POINTS)]
